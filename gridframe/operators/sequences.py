@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gridframe.functions.calendar import HOURS_PER_DAY
 from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs, over
 
 # Bands per factor of e, which makes a band about three percent wide.
@@ -44,3 +45,31 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, ties: str)
     return banded.join(offsets, band).selectExpr(
         "* EXCEPT (band, higher)", f"higher + row_number() {over(band, f'{value} DESC, {ties}')} AS place"
     )
+
+
+def overlapping_blocks(cells: DataFrame, reach: int, block_rows: int) -> DataFrame:
+    """Add ``block`` and ``is_own``, copying the rows within ``reach`` of a block's edge into the neighbouring block.
+
+    A window over one block then sees ``reach`` rows to either side of every row that ``is_own``, and a long series is
+    spread over many tasks.
+    """
+    blocks = f"sequence(floor((row_idx - {reach}) / {block_rows}), floor((row_idx + {reach}) / {block_rows}))"
+    return cells.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+        "*", f"block = floor(row_idx / {block_rows}) AS is_own"
+    )
+
+
+def shifted(value: str, rows: int, window: str) -> str:
+    """``value`` exactly ``rows`` further on in a ``window`` ordered by ``row_idx``; null across absent rows."""
+    return f"if(lead(row_idx, {rows}) {window} = row_idx + {rows}, lead({value}, {rows}) {window}, NULL)"
+
+
+def whole_days(hours: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per key and ``day_date`` that has all 24 values, with them in time order as ``profile``."""
+    return (
+        hours.where(f"{value} IS NOT NULL")
+        .selectExpr("*", "date(ts) AS day_date")
+        .groupBy(*keys, "day_date")
+        .agg(*exprs(f"sort_array(collect_list(struct(ts, {value} AS value))).value AS profile"))
+        .where(f"size(profile) = {HOURS_PER_DAY}")
+    )

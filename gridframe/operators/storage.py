@@ -3,11 +3,14 @@
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, over
 from gridframe.functions.numeric import exceeds, positive_part, snap
 from gridframe.keys import ZONE, ZONE_YEAR
 
+_STORAGE_USE = StructType([StructField(name, DoubleType()) for name in ("charged", "discharged", "remaining")])
+
 
 def storage_energy_need(margins: DataFrame) -> DataFrame:
     """Size the lossless store, full at first, that would carry each zone through all its years without shortage.
@@ -58,10 +61,10 @@ def unserved_with_storage(margins: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("charged double, discharged double, remaining double")
+@F.pandas_udf(_STORAGE_USE)
 def _operate_stores(years: pd.Series, fleets: pd.Series) -> pd.DataFrame:
     totals = [(0, 0, 0) if stores is None else _operate(year.tolist(), stores) for year, stores in zip(years, fleets)]
-    return pd.DataFrame(totals, columns=["charged", "discharged", "remaining"], dtype=float)
+    return pd.DataFrame(totals, columns=_STORAGE_USE.names, dtype=float)
 
 
 def _operate(margins: list[float], stores: list[dict]) -> tuple[float, float, float]:

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, whole_hours_between
 from gridframe.functions.expressions import exprs
@@ -84,7 +85,7 @@ def _grids(case_ids: Iterable[int], packed_lines: Iterable[np.ndarray | None]) -
         yield None if packed is None else built[case_id]
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _relief(case_ids: pd.Series, packed_lines: pd.Series, zones: pd.Series, margins: pd.Series) -> pd.Series:
     """The most power that zones with a positive margin can bring to those with a negative one."""
 
@@ -96,7 +97,7 @@ def _relief(case_ids: pd.Series, packed_lines: pd.Series, zones: pd.Series, marg
     return pd.Series([relief(grid, *hour) if grid else 0.0 for grid, *hour in hours], dtype=float)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _least_cost(
     case_ids: pd.Series, packed_lines: pd.Series, zones: pd.Series, net_loads: pd.Series, offers: pd.Series
 ) -> pd.Series:

@@ -145,6 +145,12 @@ class GridModel:
         factors = timeseries.budgeted_capacity_factors if "hydro" in kinds else timeseries.capacity_factors
         return timeseries.available_power(factors(self.cells, units.where(one_of("kind", kinds)), self.cases))
 
+    @cached_property
+    def renewable_profiles(self) -> DataFrame:
+        """The variability cells of wind, solar and rooftop units over the whole file, with no calendar."""
+        names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
+        return self.cells.where("sheet = 'variability'").join(names, ["case_id", "series"], "left_semi")
+
     @cached_property
     def rooftop_output(self) -> DataFrame:
         """``availability`` of the must-run units, all of which is produced."""
