@@ -4,7 +4,8 @@ Spark's CSV source binds one schema to all files by position and keeps no line n
 header and the line number is the hour, so files are read as text and cut up with string functions.
 
 * A leading byte-order mark is dropped. Lines end in LF or CRLF; lines without characters are skipped.
-* A cell in double quotes may hold commas and doubled quotes. An open quote ends with its line. Text is not trimmed.
+* A cell in double quotes may hold commas and doubled quotes. An open quote ends with its line, and text after a
+  closing quote stays part of the cell. Text is not trimmed.
 * An empty cell is null, and so is a cell that cannot be read as the type asked for.
 """
 

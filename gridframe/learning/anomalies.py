@@ -40,8 +40,11 @@ def anomaly_scores(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
 
 
 def normal_behaviour(context: DataFrame) -> DataFrame:
-    """Per series, its usual hourly step and the chance that a new value is held for another hour."""
-    usual_step = "percentile_approx(if(step > 0, step, NULL), 0.5, 500)"
+    """Per series, its usual hourly step and the chance that a new value is held for another hour.
+
+    The usual step is taken among the larger ones, since a series that is flat at night still ramps every morning.
+    """
+    usual_step = "percentile_approx(if(step > 0, step, NULL), 0.8, 500)"
     floor = "0.01D * if(sheet = 'demand', greatest(percentile_approx(abs(cell_value), 0.5, 500), 1), 1)"
     repeats = "(count_if(opens AND stuck_hours > 1) + 1) / (count_if(opens) + 2)"
     return context.groupBy(*SERIES).agg(

@@ -14,8 +14,9 @@ from gridframe.operators.sequences import hourly_stretches
 from gridframe.sources.csv_lines import explode_lines
 from gridframe.sources.layout import RESULT_FILES, UNSERVED_MARK
 
+IS_STUDY_YEAR = "folder RLIKE " + literal(r"^results_?[0-9]{4}\z")
+
 _FOLDER_YEAR = [*RESULT_FOLDER, "weather_year"]
-_IS_STUDY_YEAR = "folder RLIKE " + literal(r"^results_?[0-9]{4}\z")
 
 
 def unserved_lines(result_files: DataFrame, *kept: str) -> DataFrame:
@@ -51,7 +52,10 @@ def folder_totals(lines: DataFrame, *kept: str) -> DataFrame:
 
 def report_lines(totals: DataFrame) -> DataFrame:
     """Add ``line``, a folder's total in words. A folder without a year goes by its name."""
-    return totals.selectExpr("*", "concat('nse for ', coalesce(string(weather_year), folder), ' is ', nse_mwh) AS line")
+    without_exponent = "format_number(nse_mwh, '0.0###############')"
+    return totals.selectExpr(
+        "*", f"concat('nse for ', coalesce(string(weather_year), folder), ' is ', {without_exponent}) AS line"
+    )
 
 
 def run_totals(totals: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def adequacy_metrics(lines: DataFrame) -> DataFrame:
     """
     short = exceeds("nse_mw")
     return (
-        lines.where(_IS_STUDY_YEAR)
+        lines.where(IS_STUDY_YEAR)
         .selectExpr("*", f"if({short}, date(ts), NULL) AS short_date")
         .groupBy(*_FOLDER_YEAR)
         .agg(*exprs("sum(nse_mw) AS mwh", f"count_if({short}) AS hours", "count(DISTINCT short_date) AS days"))
@@ -129,7 +133,7 @@ def expectation_confidence(totals: DataFrame, resamples: int = 4000, seed: int =
         return pd.DataFrame(bounds, columns=["low_mwh", "high_mwh"])
 
     return (
-        totals.where(_IS_STUDY_YEAR)
+        totals.where(IS_STUDY_YEAR)
         .groupBy("run_id")
         .agg(
             *exprs(

@@ -4,7 +4,8 @@ SELECT run_id, folder, file_name, variable, written_at, try_cast(regexp_extract(
        list_transform(
            list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> ''),
            lambda line: list_transform(
-               regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+               regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
                lambda raw: nullif(
-                   if(raw LIKE '"%', replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"'), raw), ''))) AS grid
+                   if(raw LIKE '"%', replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"')
+                                     || regexp_replace(raw, '^"(?:[^"]|"")*"?', ''), raw), ''))) AS grid
 FROM (SELECT DISTINCT * FROM result_files) JOIN expected_result_files USING (file_name)

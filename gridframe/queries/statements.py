@@ -1,12 +1,15 @@
 """Plain SQL statements (DuckDB dialect) of what the queries return, against which the tests compare them.
 
-Each file in ``sql/`` is one ``SELECT`` over the input tables and over other files, which it names like tables.
+Each file in ``sql/`` is one ``SELECT`` over the input tables and over other files, which it names like tables. One
+that begins with ``-- Over the raw cases`` sees the tables parsed from the case files in place of the loaded ones.
 """
 
 import re
 from functools import cache
 from importlib import resources
 
+_RAW_MARK = "-- Over the raw cases"
+
 
 @cache
 def _texts() -> dict[str, str]:
@@ -20,14 +23,23 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """A self-contained statement over the input tables, with everything it builds on as common table expressions."""
+    """A self-contained statement over the input tables for the query ``name``."""
+    return self_contained(f"SELECT * FROM {name}", over_raw_cases=_texts()[name].startswith(_RAW_MARK))
+
+
+def self_contained(select: str, over_raw_cases: bool = False) -> str:
+    """Prefix ``select`` with everything that it builds on, as common table expressions."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[step]):
+    def resolved(text: str, redirect: bool) -> str:
+        def include(match: re.Match) -> str:
+            keyword, used = match.groups()
+            used = f"raw_{used}" if redirect and has_statement(f"raw_{used}") else used
             if has_statement(used) and used not in steps:
-                include(used)
-        steps[step] = f"{step} AS MATERIALIZED (\n{_texts()[step]})"
+                steps[used] = resolved(_texts()[used], redirect and not used.startswith("raw_"))
+            return keyword + used
+
+        return re.sub(r"\b((?:FROM|JOIN)\s+)(\w+)", include, text)
 
-    include(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    select = resolved(select, over_raw_cases)
+    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\n{select}"

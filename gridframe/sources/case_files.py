@@ -1,5 +1,6 @@
 """Raw case folders: their CSV files as typed tables, and an account of what could not be read."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.functions.calendar import SETTINGS
 from gridframe.functions.csv_text import READERS, as_int, as_number, as_text, cell_under
 from gridframe.functions.expressions import exprs, literal, literals, one_of, recode
-from gridframe.functions.paths import decoded_path, folder_id
+from gridframe.functions.paths import folder_id
 from gridframe.keys import CASE
 from gridframe.operators.rows import first_rows
 from gridframe.sources import layout
@@ -41,6 +42,7 @@ class RawCases:
 
     cases: DataFrame
     lines: DataFrame
+    is_staged: bool = False
 
     @classmethod
     def from_deliveries(cls, case_files: DataFrame) -> "RawCases":
@@ -48,36 +50,41 @@ class RawCases:
         return cls(case_files.select("case_id").distinct(), explode_lines(latest_files(case_files)))
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, case_dirs: Sequence[str]) -> "RawCases":
+    def from_folders(cls, spark: SparkSession, case_dirs: Sequence[str], capacity_folder: str = "results") -> "RawCases":
         """From case folders on a file system, given as paths or glob patterns. Their names must differ.
 
         A folder ``case_<n>`` is case n; any other name is hashed. ``cases`` also has the ``case_name``.
+        ``capacity_folder`` is the subfolder in which the expansion run left the built capacities and lines.
         """
-        patterns = [f"{folder.rstrip('/')}/{{{','.join(layout.CASE_PATHS)}}}" for folder in case_dirs]
-        parts = literal(f"^(.*/([^/]+))/({'|'.join(layout.CASE_PATHS)})$")
-        lines = scan_lines(spark, patterns).selectExpr(
-            f"regexp_extract(location, {parts}, 1) AS case_dir",
-            f"{decoded_path(f'regexp_extract(location, {parts}, 2)')} AS case_name",
+        paths = {path.replace("results/", f"{capacity_folder}/"): path for path in layout.CASE_PATHS}
+        patterns = [f"{folder.rstrip('/')}/{{{','.join(paths)}}}" for folder in case_dirs]
+        parts = literal(f"^(.*/([^/]+))/({'|'.join(map(re.escape, paths))})$")
+        lines = scan_lines(
+            spark,
+            patterns,
+            f"regexp_extract(path, {parts}, 1) AS case_dir",
+            f"regexp_extract(path, {parts}, 2) AS case_name",
             f"{folder_id('case_name')} AS case_id",
-            f"regexp_extract(location, {parts}, 3) AS file_path",
+            f"{recode(f'regexp_extract(path, {parts}, 3)', paths)} AS file_path",
             "1 AS revision",
             _WIDE,
-            "header",
-            "row_idx",
-            "cells",
         )
+        lines = materialize(lines, "wide")
         clash = "raise_error(concat('Two case folders share a name: ', first_dir, ' and ', last_dir))"
         cases = (
-            lines.groupBy("case_id")
+            lines.where("row_idx = 0")
+            .groupBy("case_id")
             .agg(*exprs("min(case_name) AS case_name", "min(case_dir) AS first_dir", "max(case_dir) AS last_dir"))
             .where(f"if(first_dir = last_dir, true, {clash})")
         )
-        return cls(cases.select("case_id", "case_name"), lines.drop("case_dir", "case_name"))
+        return cls(materialize(cases.select("case_id", "case_name")), lines.drop("case_dir", "case_name"), is_staged=True)
 
     def staged(self) -> "RawCases":
         """Split the text once, keeping the small list files apart from the large hourly ones, for repeated use."""
+        if self.is_staged:
+            return self
         parts = [(self.cases,), (self.lines, "wide")]
-        return RawCases(*concurrently(self.cases.sparkSession, lambda part: materialize(*part), parts))
+        return RawCases(*concurrently(self.cases.sparkSession, lambda part: materialize(*part), parts), is_staged=True)
 
 
 def latest_files(case_files: DataFrame) -> DataFrame:

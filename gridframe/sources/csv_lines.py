@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.csv_text import split_cells, text_lines
 from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs, over
+from gridframe.functions.paths import decoded_path
 
 
 def explode_lines(files: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def explode_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of files on a file system, identified by ``location``. Files of zero bytes are not seen.
+def scan_lines(spark: SparkSession, paths: Sequence[str], *identity: str) -> DataFrame:
+    """The lines of files on a file system, identified by expressions over their ``path``. Empty files are not seen.
 
     A large file is read in splits. Each split numbers its own lines and adds the line counts of the splits before it,
     so no task needs a whole file.
@@ -49,12 +50,17 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             f"coalesce(sum(line_count) {over(file, 'split_start', BEFORE_CURRENT)}, 0) AS lines_before",
             f"first(first_line) {over(file, 'split_start', UP_TO_CURRENT)} AS header_line",
         )
-        .selectExpr(*split, "lines_before", f"{split_cells('header_line')} AS header")
+        .selectExpr("*", f"{decoded_path('location')} AS path")
+        .selectExpr(*split, *identity, "lines_before", f"{split_cells('header_line')} AS header")
     )
     return (
-        text.selectExpr("*", f"row_number() {over(split, 'arrival')} AS place")
+        text.selectExpr(*split, "line", f"row_number() {over(split, 'arrival')} AS place")
         .join(splits, split)
-        .selectExpr("location", "header", "lines_before + place - 1 AS row_idx", f"{split_cells('line')} AS cells")
+        .selectExpr(
+            "* EXCEPT (location, split_start, line, place, lines_before)",
+            "lines_before + place - 1 AS row_idx",
+            f"{split_cells('line')} AS cells",
+        )
     )
 
 
