@@ -35,15 +35,6 @@ def year_range(first: str, last: str) -> str:
     return f"if({first} <= {last}, sequence(int({first}), int({last})), NULL)"
 
 
-def candidate_years(row_idx: str) -> str:
-    """The years whose row range may hold ``row_idx``: all if every year restarts, otherwise one or two."""
-    earliest = f"first_year + ({row_idx} - 1) div coalesce({_FIXED_HOURS}, {LEAP_YEAR_HOURS})"
-    latest = f"first_year + ({row_idx} - 1) div coalesce({_FIXED_HOURS}, {COMMON_YEAR_HOURS})"
-    return year_range(
-        f"if(carry_rows, {earliest}, first_year)", f"if(carry_rows, least({latest}, last_year), last_year)"
-    )
-
-
 def hour_stamp(year: str, hours: str = "0") -> str:
     """The time ``hours`` after 1 January 00:00 of ``year``, free of time zones and daylight saving."""
     return f"timestampadd(HOUR, {hours}, CAST(make_date({year}, 1, 1) AS TIMESTAMP_NTZ))"

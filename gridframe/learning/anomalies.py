@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.calendar import HOURS_PER_DAY
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, literal, over
 from gridframe.keys import SERIES
+from gridframe.operators.joins import lookup
 from gridframe.operators.sequences import overlapping_blocks, shifted
 from gridframe.sources.layout import DEMAND_PREFIX, TIME_INDEX_HEADER
 from gridframe.workspace import materialize
@@ -25,7 +26,7 @@ def anomaly_scores(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
     Both norms are robust, so a fault does not hide itself. Zero, full availability and constant series are never stuck.
     """
     context = materialize(_context(cells.where(_SCORED), block_rows))
-    return context.join(normal_behaviour(context), SERIES).selectExpr(
+    return context.join(lookup(normal_behaviour(context)), SERIES).selectExpr(
         *SERIES,
         "row_idx",
         "cell_value",

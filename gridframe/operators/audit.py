@@ -10,6 +10,7 @@ from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs
 from gridframe.functions.numeric import exceeds, positive_part, snap, total
 from gridframe.keys import CASE_YEAR, HOUR, LINE, LINE_HOUR, UNIT, UNIT_HOUR, UNIT_YEAR, ZONE_HOUR
 from gridframe.operators.fleet import MINUTES_PER_HOUR
+from gridframe.operators.joins import lookup
 from gridframe.operators.schedule import ROUTE
 
 # How far a flow lies outside its two directional limits. ``greatest`` skips a limit that is null.
@@ -53,7 +54,7 @@ def area_balance(schedule: DataFrame, known: DataFrame, loads: DataFrame, must_r
 
 def flow_limit_audit(flows: DataFrame, limits: DataFrame) -> DataFrame:
     """Every scheduled flow against its directional limits and its line's rating."""
-    return flows.join(limits, LINE).selectExpr(
+    return flows.join(lookup(limits), LINE).selectExpr(
         *LINE_HOUR, "mw", f"{FLOW_EXCESS} AS excess_mw", f"{exceeds('abs(mw)', 'rating_mw')} AS over_rating"
     )
 
@@ -61,7 +62,7 @@ def flow_limit_audit(flows: DataFrame, limits: DataFrame) -> DataFrame:
 def interface_flows(flows: DataFrame, members: DataFrame) -> DataFrame:
     """The signed flow over each interface against its allowed range."""
     return (
-        flows.join(members.where("flow_sign IS NOT NULL AND line_known"), LINE)
+        flows.join(lookup(members.where("flow_sign IS NOT NULL AND line_known")), LINE)
         .groupBy(*HOUR, "flow_group")
         .agg(*exprs("int(count(*)) AS lines_reporting", f"{snap('sum(flow_sign * mw)')} AS mw", "max(max_mw) AS cap"))
         .selectExpr("* EXCEPT (cap)", f"{snap('greatest(0D, -mw, mw - cap)')} AS excess_mw")
@@ -77,7 +78,7 @@ def storage_state(schedule: DataFrame, stores: DataFrame, *kept: str) -> DataFra
     return (
         schedule.where("quantity IN ('charge', 'discharge')")
         .withColumnRenamed("component", "resource")
-        .join(stores, UNIT)
+        .join(lookup(stores), UNIT)
         .groupBy(*UNIT_HOUR)
         .agg(
             *exprs(
@@ -136,7 +137,7 @@ def output_limit_audit(outputs: DataFrame, units: DataFrame, availability: DataF
     generators = units.where("kind NOT IN ('must_run', 'storage')")
     return (
         outputs.join(hourly, UNIT_HOUR, "left")
-        .join(generators, UNIT)
+        .join(lookup(generators), UNIT)
         .selectExpr(
             *UNIT_HOUR,
             "kind",
@@ -161,7 +162,7 @@ def cycling_audit(outputs: DataFrame, thermal: DataFrame) -> DataFrame:
         f" OR {exceeds('before_mw - mw', ramp_limit.format('ramp_down_pu_min'))}"
     )
     return (
-        outputs.join(thermal, UNIT)
+        outputs.join(lookup(thermal), UNIT)
         .selectExpr("*", f"if(ts - lag(ts) {by_time} = INTERVAL 1 HOUR, lag(mw) {by_time}, NULL) AS before_mw")
         .selectExpr("*", f"{exceeds('mw')} AS is_on", f"if(before_mw IS NULL, NULL, {exceeds('before_mw')}) AS was_on")
         .selectExpr("*", f"last({opening}, true) {over(UNIT_YEAR, 'ts', BEFORE_CURRENT)} AS spell")

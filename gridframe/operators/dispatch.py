@@ -9,31 +9,15 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, over
 from gridframe.functions.numeric import positive_part, snap, total
 from gridframe.keys import CASE, CASE_YEAR, HOUR, ZONE, ZONE_HOUR, ZONE_YEAR
+from gridframe.operators.joins import lookup
 
 _IS_SUPPLY = "kind IN ('thermal', 'hydro', 'vre')"
 _FULL_OFFER = positive_part("capacity_mw")
 
 
-def net_load(loads: DataFrame, availability: DataFrame, *aggregates: str) -> DataFrame:
-    """Each zone's hourly demand less its fixed rooftop output, split into ``net_mw`` and ``surplus_mw``.
-
-    Further ``aggregates`` over the zone's availability rows are computed in the same shuffle.
-    """
-    difference = snap("demand_mw - must_run_mw")
-    return (
-        loads.selectExpr(*ZONE_HOUR, "demand_mw")
-        .unionByName(availability, allowMissingColumns=True)
-        .groupBy(*ZONE_HOUR)
-        .agg(
-            *exprs(
-                "max(demand_mw) AS demand_mw",
-                total("available_mw", "kind = 'must_run'") + " AS must_run_mw",
-                *aggregates,
-            )
-        )
-        .where("demand_mw IS NOT NULL")
-        .selectExpr("*", f"{positive_part(difference)} AS net_mw", f"net_mw - {difference} AS surplus_mw")
-    )
+def net_load(loads: DataFrame, availability: DataFrame) -> DataFrame:
+    """Each zone's hourly demand less its fixed rooftop output, split into ``net_mw`` and ``surplus_mw``."""
+    return _zone_hours(_stacked(loads, availability))
 
 
 def supply_stack(units: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -60,19 +44,19 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
     """One row per zone-hour and unit of the stack, with ``offer_mw``: what is available, else the full capacity.
 
     ``cautious_offer_mw`` reads hydro budgets hour by hour instead. A zone without units keeps one row with a null
-    ``resource``. The weather-dependent offers ride on the zone-hour as a map, so unit-hours are never shuffled.
+    ``resource``. One shuffle by zone and year serves to gather each hour's weather-dependent offers into a map, to join
+    the stack and to dispatch, so the far more numerous unit-hours are never shuffled.
     """
 
     def gathered(offer: str, where: str) -> str:
         return f"map_from_entries(collect_list(struct(unit_no, {positive_part(offer)})) FILTER (WHERE {where}))"
 
-    hours = net_load(
-        loads,
-        availability,
+    hours = _zone_hours(
+        _stacked(loads, availability).repartition(*ZONE_YEAR),
         gathered("available_mw", _IS_SUPPLY) + " AS offers",
         gathered("cf_hourly_min * capacity_mw", "kind = 'hydro'") + " AS cautious_offers",
     )
-    return hours.join(stack, ZONE_YEAR, "left").selectExpr(
+    return hours.join(lookup(stack), ZONE_YEAR, "left").selectExpr(
         "* EXCEPT (offers, cautious_offers)",
         f"coalesce(try_element_at(offers, unit_no), {_FULL_OFFER}) AS offer_mw",
         "coalesce(try_element_at(cautious_offers, unit_no), offer_mw) AS cautious_offer_mw",
@@ -104,8 +88,8 @@ def supply_margin(loads: DataFrame, availability: DataFrame, resources: DataFram
     withheld = total(f"{_FULL_OFFER} - {positive_part('available_mw')}", _IS_SUPPLY)
     installed = resources.where(_IS_SUPPLY).groupBy(*ZONE).agg(*exprs(f"sum({_FULL_OFFER}) AS installed_mw"))
     return _with_margin(
-        net_load(loads, availability, f"{withheld} AS withheld_mw")
-        .join(installed, ZONE, "left")
+        _zone_hours(_stacked(loads, availability), f"{withheld} AS withheld_mw")
+        .join(lookup(installed), ZONE, "left")
         .selectExpr("*", "must_run_mw + (coalesce(installed_mw, 0) - withheld_mw) AS supply_mw")
     )
 
@@ -148,6 +132,22 @@ def screening_totals(dispatch: DataFrame) -> DataFrame:
     )
 
 
+def _stacked(loads: DataFrame, availability: DataFrame) -> DataFrame:
+    return loads.selectExpr(*ZONE_HOUR, "demand_mw").unionByName(availability, allowMissingColumns=True)
+
+
+def _zone_hours(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """Net load and any further ``aggregates`` from demand and availability rows, in one aggregation and no join."""
+    must_run = total("available_mw", "kind = 'must_run'")
+    difference = snap("demand_mw - must_run_mw")
+    return (
+        rows.groupBy(*ZONE_HOUR)
+        .agg(*exprs("max(demand_mw) AS demand_mw", f"{must_run} AS must_run_mw", *aggregates))
+        .where("demand_mw IS NOT NULL")
+        .selectExpr("*", f"{positive_part(difference)} AS net_mw", f"net_mw - {difference} AS surplus_mw")
+    )
+
+
 def _with_margin(hours: DataFrame, *kept: str) -> DataFrame:
     return hours.selectExpr(
         *ZONE_HOUR,

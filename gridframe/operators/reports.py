@@ -5,7 +5,20 @@ from pyspark.sql import DataFrame
 from gridframe.functions.calendar import whole_hours_between
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, literal, over
 from gridframe.functions.numeric import TOLERANCE, exceeds, ratio, snap, total
-from gridframe.keys import CASE, CASE_YEAR, HOUR, LINE, LINE_YEAR, UNIT, UNIT_HOUR, UNIT_YEAR, ZONE, ZONE_HOUR, ZONE_YEAR
+from gridframe.keys import (
+    CASE,
+    CASE_YEAR,
+    HOUR,
+    LINE,
+    LINE_YEAR,
+    UNIT,
+    UNIT_HOUR,
+    UNIT_YEAR,
+    ZONE,
+    ZONE_HOUR,
+    ZONE_YEAR,
+)
+from gridframe.operators.joins import lookup
 from gridframe.operators.sequences import hourly_stretches
 from gridframe.sources.layout import UNSERVED_MARK
 
@@ -67,7 +80,7 @@ def fuel_consumption(outputs: DataFrame, thermal: DataFrame, calendar: DataFrame
     prices = cells.where("sheet = 'fuels'").selectExpr("case_id", "series AS fuel", "row_idx", "cell_value AS price")
     return (
         outputs.where(exceeds("mw"))
-        .join(thermal.where("fuel IS NOT NULL AND heat_rate IS NOT NULL AND no_load_fuel IS NOT NULL"), UNIT)
+        .join(lookup(thermal.where("fuel IS NOT NULL AND heat_rate IS NOT NULL AND no_load_fuel IS NOT NULL")), UNIT)
         .groupBy(*HOUR, "fuel")
         .agg(
             *exprs(
@@ -79,7 +92,7 @@ def fuel_consumption(outputs: DataFrame, thermal: DataFrame, calendar: DataFrame
         )
         .join(calendar, CASE_YEAR, "left")
         .selectExpr("*", f"start_row + {whole_hours_between('first_ts', 'ts')} + 1 AS row_idx")
-        .join(prices, ["case_id", "fuel", "row_idx"], "left")
+        .join(prices.hint("merge"), ["case_id", "fuel", "row_idx"], "left")
         .groupBy(*CASE_YEAR, "fuel")
         .agg(
             *exprs(
@@ -97,7 +110,7 @@ def line_congestion(flows: DataFrame, limits: DataFrame) -> DataFrame:
     """How heavily each line is used in a year, how often it sits at a limit and how often it turns around."""
     at_limit = f"heading IS NOT NULL AND abs(mw) >= if(heading > 0, forward_mw, reverse_mw) - {TOLERANCE}"
     return (
-        flows.join(limits, LINE)
+        flows.join(lookup(limits), LINE)
         .selectExpr("*", f"if({exceeds('abs(mw)')}, signum(mw), NULL) AS heading")
         .selectExpr("*", f"last(heading, true) {over(LINE_YEAR, 'ts', BEFORE_CURRENT)} AS heading_before")
         .groupBy(*LINE_YEAR)

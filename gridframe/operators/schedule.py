@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import exprs, literal
 from gridframe.functions.numeric import snap
 from gridframe.keys import CASE_YEAR, HOUR, SCHEDULE_VALUE, UNIT_HOUR
+from gridframe.operators.joins import lookup
 
 ROUTE = ["case_id", "component", "quantity"]
 
@@ -63,12 +64,13 @@ def yearly_energy(schedule: DataFrame, units: DataFrame) -> DataFrame:
         schedule.where("quantity <> 'flow'")
         .groupBy(*CASE_YEAR, "component", "quantity")
         .agg(*exprs("sum(mw) AS mwh", "count(*) AS hours"))
-        .join(unit_routes(units), ROUTE)
+        .join(lookup(unit_routes(units)), ROUTE)
     )
 
 
 def curtailment(outputs: DataFrame, availability: DataFrame) -> DataFrame:
     """The wind and solar power that a schedule left unused. Dispatch above availability gives a negative value."""
-    return outputs.join(availability.where("kind = 'vre' AND available_mw IS NOT NULL"), UNIT_HOUR).selectExpr(
+    possible = availability.where("kind = 'vre' AND available_mw IS NOT NULL")
+    return outputs.join(possible.hint("merge"), UNIT_HOUR).selectExpr(
         *UNIT_HOUR, "available_mw", "mw AS dispatched_mw", f"{snap('available_mw - mw')} AS curtailed_mw"
     )

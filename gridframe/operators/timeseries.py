@@ -1,24 +1,18 @@
 """Hourly series: from positional cells to stamped demand, availability and reserve requirements.
 
-A single case can hold a large share of all cells, so cells are never joined on ``case_id`` alone. The calendar settings
-are first attached to the zones or units, and reach the cells through a join on the column name.
+A single case can hold a large share of all cells, so cells are never joined on ``case_id`` alone. The calendar is first
+attached to the zones or units, and reaches the cells through a join on the column name.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import (
-    HOURS_PER_WEEK,
-    SETTINGS,
-    candidate_years,
-    hour_stamp,
-    rows_before,
-    year_hours,
-    year_range,
-)
+from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, rows_before, year_hours, year_range
 from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, over
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT_YEAR, ZONE, ZONE_HOUR, ZONE_YEAR
+from gridframe.operators.joins import lookup
+from gridframe.operators.lookups import attach_regulation_fraction
 from gridframe.sources.layout import DEMAND_PREFIX, LOAD_PREFIX
 
 DEMAND_SERIES = f"concat({literal(DEMAND_PREFIX)}, zone_no)"
@@ -40,51 +34,24 @@ def weather_year_calendar(cases: DataFrame) -> DataFrame:
 
 
 def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``weather_year`` and ``ts`` to every cell, once for each calendar row whose range holds it.
+    """Stamp every cell with its hour, once for each calendar row whose range holds it.
 
     The range join runs as an equi-join on blocks of a week's rows, which also spreads a large case over many tasks.
     """
-    blocks = calendar.selectExpr(
-        *CASE_YEAR,
-        "start_row",
-        "end_row",
-        "first_ts",
-        f"explode(sequence(start_row div {HOURS_PER_WEEK}, end_row div {HOURS_PER_WEEK})) AS block",
-    )
-    return (
-        cells.selectExpr("*", f"row_idx div {HOURS_PER_WEEK} AS block")
-        .join(blocks, ["case_id", "block"])
-        .where("row_idx BETWEEN start_row AND end_row")
-        .selectExpr(
-            "* EXCEPT (block, start_row, end_row, first_ts)", "timestampadd(HOUR, row_idx - start_row, first_ts) AS ts"
-        )
-    )
-
+    blocks = f"sequence(start_row div {HOURS_PER_WEEK}, end_row div {HOURS_PER_WEEK})"
+    weeks = calendar.selectExpr("*", f"explode({blocks}) AS block")
+    return _stamped(cells.selectExpr("*", f"row_idx div {HOURS_PER_WEEK} AS block"), weeks, "block").drop("block")
 
-def owned_series(cells: DataFrame, owners: DataFrame, cases: DataFrame, on: str) -> DataFrame:
-    """Join zones or units with the cells that match them in column ``on``, cut into weather years.
 
-    Adds ``weather_year``, ``ts``, ``hour_no`` (hours since the year began) and the year's ``hour_count``.
-    """
-    scheduled = owners.join(cases.selectExpr("case_id", *SETTINGS), CASE)
-    return (
-        cells.where("row_idx >= 1")
-        .join(scheduled, ["case_id", on])
-        .selectExpr("*", f"explode({candidate_years('row_idx')}) AS weather_year")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(SETTINGS)})",
-            f"row_idx - 1 - {rows_before('weather_year')} AS hour_no",
-            f"{year_hours('weather_year')} AS hour_count",
-            f"{hour_stamp('weather_year', 'hour_no')} AS ts",
-        )
-        .where("hour_no >= 0 AND hour_no < hour_count")
-    )
+def owned_series(cells: DataFrame, owners: DataFrame, calendar: DataFrame, on: str) -> DataFrame:
+    """Join zones or units with the cells that match them in column ``on``, cut into weather years by the same join."""
+    return _stamped(cells, owners.join(calendar, CASE), on)
 
 
-def zonal_loads(cells: DataFrame, zones: DataFrame, cases: DataFrame) -> DataFrame:
+def zonal_loads(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each zone's hourly demand, from the demand column that bears its number."""
     loads = zones.selectExpr(*ZONE, f"{DEMAND_SERIES} AS series")
-    return owned_series(cells.where("sheet = 'demand'"), loads, cases, "series").selectExpr(
+    return owned_series(cells.where("sheet = 'demand'"), loads, calendar, "series").selectExpr(
         *ZONE_HOUR,
         f"concat({literal(LOAD_PREFIX)}, zone_no) AS load_name",
         "cell_value AS demand_mw",
@@ -93,7 +60,7 @@ def zonal_loads(cells: DataFrame, zones: DataFrame, cases: DataFrame) -> DataFra
     )
 
 
-def demand_extract(cells: DataFrame, zones: DataFrame, cases: DataFrame) -> DataFrame:
+def demand_extract(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
     """The last columns of the demand file, one per zone, taken by position as the result folders want them."""
     demand = cells.where("sheet = 'demand'")
     columns = (
@@ -104,7 +71,7 @@ def demand_extract(cells: DataFrame, zones: DataFrame, cases: DataFrame) -> Data
         .selectExpr("case_id", "col_idx", "int(col_idx - width + count) AS slot")
         .where("slot >= 1")
     )
-    return owned_series(demand, columns, cases, "col_idx").selectExpr(
+    return owned_series(demand, columns, calendar, "col_idx").selectExpr(
         *HOUR,
         "series",
         "slot",
@@ -113,13 +80,13 @@ def demand_extract(cells: DataFrame, zones: DataFrame, cases: DataFrame) -> Data
     )
 
 
-def capacity_factors(cells: DataFrame, units: DataFrame, cases: DataFrame) -> DataFrame:
+def capacity_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add hourly ``cf`` to wind, solar and rooftop units: the variability column that bears their name."""
     profiles = cells.where("sheet = 'variability'").withColumnsRenamed({"series": "resource", "cell_value": "cf"})
-    return owned_series(profiles, units.drop("row_idx"), cases, "resource")
+    return owned_series(profiles, units.drop("row_idx"), calendar, "resource")
 
 
-def budgeted_capacity_factors(cells: DataFrame, units: DataFrame, cases: DataFrame) -> DataFrame:
+def budgeted_capacity_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
     """Like ``capacity_factors``, for a fleet that includes hydro units, which also have an energy budget.
 
     A hydro hour needs both cells. ``cf`` follows one sheet all year (``chosen_sheet``): the one that is lower in the
@@ -133,11 +100,11 @@ def budgeted_capacity_factors(cells: DataFrame, units: DataFrame, cases: DataFra
     by_hour = over(UNIT_YEAR, order)
     first_difference = "min_by(budget < cell_value, if(budget <> cell_value, hour_no, NULL))"
     return (
-        owned_series(profiles, units.drop("row_idx"), cases, "resource")
-        .where("kind = 'hydro' OR NOT is_budget")
+        owned_series(profiles, units.selectExpr("* EXCEPT (row_idx)", "kind = 'hydro' AS hydro"), calendar, "resource")
+        .where("hydro OR NOT is_budget")
         .selectExpr("*", f"lag(hour_no) {by_hour} = hour_no AS paired", f"lag(cell_value) {by_hour} AS before")
-        .where("NOT is_budget AND (paired OR kind <> 'hydro')")
-        .selectExpr("* EXCEPT (paired, before)", "if(paired, before, cell_value) AS budget")
+        .where("NOT is_budget AND (paired OR NOT hydro)")
+        .selectExpr("* EXCEPT (hydro, paired, before)", "if(paired, before, cell_value) AS budget")
         .selectExpr("*", f"{first_difference} {over(UNIT_YEAR, order, WHOLE_GROUP)} AS budget_wins")
         .selectExpr(
             "* EXCEPT (is_budget, cell_value, budget, budget_wins)",
@@ -153,8 +120,8 @@ def available_power(factors: DataFrame, factor: str = "cf") -> DataFrame:
     return factors.selectExpr("*", f"{factor} * capacity_mw AS available_mw")
 
 
-def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, cases: DataFrame) -> DataFrame:
-    """The hourly regulation reserve: a fraction of the listed zones' demand. ``cases`` must carry ``reg_fraction``.
+def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The hourly regulation reserve: a fraction of the listed zones' demand.
 
     A zone listed twice counts twice, and an hour in which any listed zone lacks its demand has no requirement.
     """
@@ -163,11 +130,11 @@ def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, cases: Dat
         .groupBy(*ZONE)
         .count()
         .selectExpr("case_id", f"{DEMAND_SERIES} AS series", "count AS weight", f"sum(count) {over(CASE)} AS listed")
-        .join(cases.selectExpr("case_id", "reg_fraction"), CASE)
+        .transform(attach_regulation_fraction, reserve_rows)
     )
     complete = "sum(weight) FILTER (WHERE cell_value IS NOT NULL) = max(listed)"
     return (
-        owned_series(cells.where("sheet = 'demand'"), listings, cases, "series")
+        owned_series(cells.where("sheet = 'demand'"), listings, calendar, "series")
         .groupBy(*HOUR)
         .agg(*exprs(f"if({complete}, sum(weight * cell_value), NULL) AS basis_mw", "max(reg_fraction) AS fraction"))
         .selectExpr(*HOUR, "basis_mw", "basis_mw * fraction AS requirement_mw")
@@ -205,3 +172,16 @@ def forecast_windows(
             "demand_mw",
         )
     )
+
+
+def _stamped(cells: DataFrame, years: DataFrame, on: str) -> DataFrame:
+    """Adds ``weather_year``, ``ts``, ``hour_no`` (hours since the year began) and the year's ``hour_count``."""
+    return (
+        cells.join(lookup(years), ["case_id", on])
+        .where("row_idx BETWEEN start_row AND end_row")
+        .selectExpr(
+            "* EXCEPT (start_row, end_row, first_ts, last_ts)",
+            "row_idx - start_row AS hour_no",
+            "timestampadd(HOUR, hour_no, first_ts) AS ts",
+        )
+    )

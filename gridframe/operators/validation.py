@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import exprs, literal, one_of
 from gridframe.keys import CASE, SERIES, UNIT, ZONE
 from gridframe.operators.fleet import IS_SUPPORTED, unserved_rows
+from gridframe.operators.joins import lookup
 from gridframe.operators.network import FLOW_SIGN
 from gridframe.operators.rows import leading_rows
 from gridframe.operators.timeseries import DEMAND_SERIES
@@ -147,7 +148,8 @@ def series_findings(
     ).join(checked, CASE)
     in_range = "row_idx BETWEEN 1 AND last_row"
     columns = (
-        needed.join(cells.where("sheet <> 'fuels'"), SERIES, "left")
+        lookup(needed)
+        .join(cells.where("sheet <> 'fuels'"), SERIES, "left")
         .groupBy(*SERIES)
         .agg(
             *exprs(

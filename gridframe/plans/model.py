@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import one_of
 from gridframe.operators import adequacy, dispatch, fleet, lookups, network, timeseries, validation
+from gridframe.operators.joins import lookup
 from gridframe.sources.tables import Tables
 
 WEATHER_KINDS = ("vre", "must_run", "hydro")
@@ -120,20 +121,17 @@ class GridModel:
     @cached_property
     def loads(self) -> DataFrame:
         """Hourly demand per zone."""
-        return timeseries.zonal_loads(self.cells, self.zones, self.cases)
+        return timeseries.zonal_loads(self.cells, self.zones, self.calendar)
 
     @cached_property
     def demand_extract(self) -> DataFrame:
         """The demand columns that result folders hold."""
-        return timeseries.demand_extract(self.cells, self.zones, self.cases)
+        return timeseries.demand_extract(self.cells, self.zones, self.calendar)
 
     @cached_property
     def requirement(self) -> DataFrame:
         """The hourly regulation requirement."""
-        reserves = self.tables["reserve_rows"]
-        return timeseries.regulation_requirement(
-            self.cells, reserves, lookups.attach_regulation_fraction(self.cases, reserves)
-        )
+        return timeseries.regulation_requirement(self.cells, self.tables["reserve_rows"], self.calendar)
 
     @cached_property
     def availability(self) -> DataFrame:
@@ -143,13 +141,13 @@ class GridModel:
     def availability_of(self, units: DataFrame, *kinds: str) -> DataFrame:
         """``availability`` for those of ``units`` that are of the given kinds. Without hydro it needs no window."""
         factors = timeseries.budgeted_capacity_factors if "hydro" in kinds else timeseries.capacity_factors
-        return timeseries.available_power(factors(self.cells, units.where(one_of("kind", kinds)), self.cases))
+        return timeseries.available_power(factors(self.cells, units.where(one_of("kind", kinds)), self.calendar))
 
     @cached_property
     def renewable_profiles(self) -> DataFrame:
         """The variability cells of wind, solar and rooftop units over the whole file, with no calendar."""
         names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
-        return self.cells.where("sheet = 'variability'").join(names, ["case_id", "series"], "left_semi")
+        return self.cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
 
     @cached_property
     def rooftop_output(self) -> DataFrame:

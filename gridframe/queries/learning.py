@@ -42,7 +42,7 @@ def series_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spike and stuck-value score for every demand and availability hour that a study would use."""
     model = GridModel.from_parquet(spark, data_dir)
     scores = slice_series(anomalies.anomaly_scores(model.cells), model.calendar)
-    return scores.selectExpr(*HOUR, f"* EXCEPT ({', '.join(HOUR)})")
+    return scores.selectExpr(*HOUR, f"* EXCEPT ({', '.join(HOUR)}, hour_no, hour_count)")
 
 
 def synthetic_weather_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hourly tables compress to about two bytes per row, so even a file of a few MB is worth splitting.
+    "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Most jobs share their first stages. Keeping that generated code lets them share its compiled form, too.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

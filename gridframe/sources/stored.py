@@ -18,6 +18,7 @@ from gridframe.sources.filesystem import Folder, qualified
 from gridframe.workspace import concurrently
 
 BYTES_PER_BUCKET = 1 << 30
+MIN_BUCKETS = 4
 MAX_BUCKETS = 16384
 
 
@@ -127,4 +128,4 @@ def publish_by_case(
 def bucket_count_for(spark: SparkSession, source_path: str) -> int:
     """A bucket count that suits a table about as large as the data at ``source_path``."""
     size = Folder(qualified(spark, source_path)).size()
-    return min(max(2, math.ceil(size / BYTES_PER_BUCKET)), MAX_BUCKETS)
+    return min(max(MIN_BUCKETS, math.ceil(size / BYTES_PER_BUCKET)), MAX_BUCKETS)
