@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.jobs.conversion import convert_cases, screen_cases
-from gridframe.jobs.study import run_study
+from gridframe.jobs.study import coupled_values, run_study, screening_values
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
 from gridframe.operators import exports, unserved
 from gridframe.plans.solved import SolvedStudy
@@ -19,6 +19,8 @@ from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.stored import StoredTable
 from gridframe.workspace import materialize
 
+_DISPATCHERS = {"merit": screening_values, "coupled": coupled_values}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if it found a rejected case, a failed audit or an incomplete folder."""
@@ -33,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _study(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Take case folders through validation and dispatch to seven result files per weather year."""
     raw, settings = _read_cases(spark, options)
-    _show(run_study(raw, settings, options.out, resume=options.resume), options, CASE_YEAR, raw)
+    dispatcher = _DISPATCHERS[options.dispatch]
+    _show(run_study(raw, settings, options.out, dispatcher, options.resume), options, CASE_YEAR, raw)
     return _all_converted(spark, f"{options.out}/conversion", options, raw)
 
 
@@ -142,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
 
     study = add("study", _study, cases)
     study.add_argument("--resume", action="store_true", help="keep finished year folders and complete the others")
+    study.add_argument(
+        "--dispatch", choices=_DISPATCHERS, default="merit", help="isolated zones (default), or with trade and storage"
+    )
     add("convert", _convert, cases)
     add("validate", _validate, cases)
     add("audit", _audit, cases, results)

@@ -8,14 +8,12 @@ import numpy as np
 # Amounts below this many MW are rounding residue and open no path.
 _RESIDUE_MW = 1e-9
 
-# A case's usable lines as one flat array, in a fixed order: from zone, to zone, forward limit and reverse limit.
-PACKED_LINES = (
-    "flatten(sort_array(collect_list(struct(line_name, array(from_zone, to_zone, forward_mw, reverse_mw) AS line))).line)"
-)
-
 
 class Grid:
-    """Zones joined by lines. Line i has arc 2i in its forward direction and arc 2i + 1 in reverse."""
+    """Zones joined by lines. Line i has arc 2i in its forward direction and arc 2i + 1 in reverse.
+
+    ``packed_lines`` holds four numbers per line: start zone, end zone, forward limit and reverse limit.
+    """
 
     def __init__(self, packed_lines: np.ndarray):
         self._limits: list[float] = []

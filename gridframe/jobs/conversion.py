@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import exprs
 from gridframe.functions.numeric import total
 from gridframe.jobs.ingest import ingest_cases
-from gridframe.keys import CASE, UNIT_HOUR, ZONE_HOUR
+from gridframe.keys import UNIT_HOUR, ZONE_HOUR
 from gridframe.operators import fleet, network, validation
 from gridframe.plans.model import GridModel
 from gridframe.sources.case_files import RawCases, missing_files
-from gridframe.sources.stored import publish_by_case
+from gridframe.sources.stored import StoredTable, clustered, publish_all
 from gridframe.sources.tables import Tables
-from gridframe.workspace import materialize_all
 
 _HOURLY_TABLES = ("load", "availability", "requirement")
 
@@ -23,24 +22,17 @@ def screen_cases(raw: RawCases, settings: DataFrame, out_dir: str) -> tuple[Grid
 
     Stores the ingested tables under ``inputs/``, and the tables ``findings`` and ``verdicts``.
     """
+    spark = settings.sparkSession
     inputs = ingest_cases(raw, f"{out_dir}/inputs", settings)
-    model = GridModel(Tables(inputs.__getitem__))
-    model.zones, model.lines, model.resources = materialize_all(model.zones, model.lines, model.resources)
+    model = GridModel(Tables(inputs.__getitem__)).with_stored_entities()
 
     of_files = validation.file_findings(
         missing_files(inputs["file_account"]), inputs["missing_columns"], inputs["unreadable_numbers"]
     )
     findings = validation.combined_findings({"files": of_files}).unionByName(model.findings)
-    findings = publish_by_case({"findings": findings}, out_dir)["findings"]
-    verdicts = publish_by_case({"verdicts": validation.verdicts(model.cases, findings)}, out_dir)["verdicts"]
-
-    def passed(rows: DataFrame) -> DataFrame:
-        return rows.join(verdicts.where("status = 'converted'"), CASE, "left_semi")
-
-    # Cells reach the model only through the zones and units that own them, so they need no filter of their own.
-    accepted = GridModel(Tables(lambda table: inputs[table] if table == "series_cells" else passed(inputs[table])))
-    accepted.zones, accepted.lines, accepted.resources = map(passed, (model.zones, model.lines, model.resources))
-    return accepted, verdicts
+    findings = StoredTable(spark, f"{out_dir}/findings").publish(clustered(findings))
+    verdicts = StoredTable(spark, f"{out_dir}/verdicts").publish(validation.verdicts(model.cases, findings))
+    return model.restricted_to(verdicts.where("status = 'converted'")), verdicts
 
 
 def model_tables(model: GridModel) -> dict[str, DataFrame]:
@@ -63,7 +55,8 @@ def convert_cases(raw: RawCases, settings: DataFrame, out_dir: str) -> DataFrame
     """Store the model of every valid case under ``model/``, and return one summary row per delivered case."""
     model, verdicts = screen_cases(raw, settings, out_dir)
     by_year = dict.fromkeys(_HOURLY_TABLES, ["weather_year"])
-    return _summary(verdicts, publish_by_case(model_tables(model), f"{out_dir}/model", by_year))
+    tables = {name: clustered(rows, *by_year.get(name, [])) for name, rows in model_tables(model).items()}
+    return _summary(verdicts, publish_all(tables, f"{out_dir}/model", by_year))
 
 
 def _summary(verdicts: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 
 from gridframe.sources import case_files
-from gridframe.sources.case_files import CASE_TABLES, RawCases
-from gridframe.sources.stored import publish_by_case
+from gridframe.sources.case_files import RawCases
+from gridframe.sources.layout import FIELDS
+from gridframe.sources.stored import clustered, publish_all
+
+_PARTITIONS = {"series_cells": ["sheet"]}
 
 
 def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -15,10 +18,12 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
     """
     raw = raw.staged()
     tables = {
-        **{table: case_files.case_table(raw.lines, table) for table in CASE_TABLES},
+        **{table: case_files.list_table(raw.lines, table) for table in FIELDS},
         "unreadable_numbers": case_files.unreadable_numbers(raw.lines),
         "missing_columns": case_files.missing_columns(raw.lines),
         "study_cases": case_files.case_settings(raw, settings),
         "file_account": case_files.file_account(raw),
     }
-    return publish_by_case(tables, out_dir, {"series_cells": ["sheet"]})
+    # The cells of a file lie together as they are, so the largest table is written without a shuffle.
+    cells = {"series_cells": case_files.addressable_cells(raw.lines)}
+    return publish_all(cells | {name: clustered(rows) for name, rows in tables.items()}, out_dir, _PARTITIONS)

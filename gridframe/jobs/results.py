@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from gridframe.functions.paths import folder_year
 from gridframe.keys import RESULT_FOLDER
 from gridframe.operators import unserved
 from gridframe.sources import result_files as files
-from gridframe.sources.stored import StoredTable
-from gridframe.workspace import concurrently, materialize
+from gridframe.sources.stored import publish_all
+from gridframe.workspace import materialize
 
 
 def report_unserved_energy(result_files: DataFrame, report_dir: str) -> DataFrame:
@@ -19,12 +20,10 @@ def report_unserved_energy(result_files: DataFrame, report_dir: str) -> DataFram
 def load_results(result_files: DataFrame, out_dir: str) -> DataFrame:
     """Store all result files as the long table ``result_values`` and return it. A rerun replaces it.
 
-    The table has a folder per variable and is sorted by year. ``suspect_lines`` lists the lines worth a look.
+    The table has a folder per variable and year. The files are sorted into these while they are still text, which is far
+    smaller than their cells. The table ``suspect_lines`` lists the lines that are worth a look.
     """
-    spark = result_files.sparkSession
-    lines = files.result_lines(files.distinct_files(result_files))
-    writes = {
-        "result_values": (files.result_values(lines), ["variable"], ["weather_year"]),
-        "suspect_lines": (files.suspect_lines(lines), [], ["run_id"]),
-    }
-    return concurrently(spark, lambda name: StoredTable(spark, f"{out_dir}/{name}").publish(*writes[name]), writes)[0]
+    texts = files.distinct_files(result_files).selectExpr("*", f"{folder_year('folder')} AS year")
+    lines = files.result_lines(texts.hint("rebalance", "file_name", "year"))
+    tables = {"result_values": files.result_values(lines), "suspect_lines": files.suspect_lines(lines).hint("rebalance")}
+    return publish_all(tables, out_dir, {"result_values": ["variable", "weather_year"]})["result_values"]

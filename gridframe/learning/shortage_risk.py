@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, literal, over
 from gridframe.functions.numeric import exceeds, positive_part
 from gridframe.keys import HOUR, ZONE, ZONE_HOUR
-from gridframe.sources.stored import StoredTable
-from gridframe.workspace import concurrently, materialize
+from gridframe.sources.stored import publish_all
+from gridframe.workspace import materialize
 
 
 def _uncovered(lack: str, cover: str) -> str:
@@ -72,7 +72,7 @@ def learn_shortage_risk(features: DataFrame, unserved: DataFrame, out_dir: str)
         "coefficients": spark.sql(f"SELECT explode(map({terms})) AS (feature, coefficient)"),
         "test_quality": quality(scored.where("data_role = 'test'")),
     }
-    concurrently(spark, lambda name: StoredTable(spark, f"{out_dir}/{name}").publish(tables[name]), tables)
+    publish_all(tables, out_dir)
     return scored.selectExpr(*ZONE_HOUR, "is_short", "data_role", "probability")
 
 

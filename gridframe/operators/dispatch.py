@@ -20,11 +20,21 @@ def net_load(loads: DataFrame, availability: DataFrame) -> DataFrame:
     return _zone_hours(_stacked(loads, availability))
 
 
-def supply_stack(units: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Rank each zone's dispatchable units by cost, ties by name.
+def with_extra_demand(loads: DataFrame, extra: DataFrame) -> DataFrame:
+    """Add the ``mw`` of all ``extra`` rows, which may be negative, to the demand of their zone and hour."""
+    return (
+        _stacked(loads, extra.selectExpr(*ZONE_HOUR, "mw"))
+        .groupBy(*ZONE_HOUR)
+        .agg(*exprs(f"max(demand_mw) + {total('mw')} AS demand_mw"))
+    )
+
+
+def supply_stack(units: DataFrame, calendar: DataFrame, shed_last: bool = False) -> DataFrame:
+    """Rank each zone's dispatchable units by cost, ties by name; with ``shed_last``, unmet demand after all others.
 
     The stack is repeated per weather year, so that the hours of a large zone do not meet in one task.
     """
+    order = f"{shed_last} AND kind = 'unserved', marginal_cost NULLS LAST, resource"
     return (
         units.where(f"{_IS_SUPPLY} OR kind = 'unserved'")
         .selectExpr(
@@ -34,7 +44,7 @@ def supply_stack(units: DataFrame, calendar: DataFrame) -> DataFrame:
             "kind",
             "capacity_mw",
             "marginal_cost",
-            f"row_number() {over(ZONE, 'marginal_cost NULLS LAST, resource')} AS merit_rank",
+            f"row_number() {over(ZONE, order)} AS merit_rank",
         )
         .join(calendar.selectExpr(*CASE_YEAR), CASE)
     )
@@ -132,6 +142,29 @@ def screening_totals(dispatch: DataFrame) -> DataFrame:
     )
 
 
+def shortfall_by_pass(margins: DataFrame, exports: DataFrame, storage_moves: DataFrame) -> DataFrame:
+    """Each weather year's lacking energy in ``margins``, after the zones' ``exports``, and after storage as well."""
+
+    def lacking(margin: str) -> str:
+        return snap(f"sum({positive_part(f'-({margin})')})")
+
+    return (
+        margins.selectExpr(*ZONE_HOUR, "margin_mw")
+        .unionByName(exports.selectExpr(*ZONE_HOUR, "mw AS sent_mw"), allowMissingColumns=True)
+        .unionByName(storage_moves.selectExpr(*ZONE_HOUR, "mw AS stored_mw"), allowMissingColumns=True)
+        .groupBy(*ZONE_HOUR)
+        .agg(*exprs(*(f"{total(name)} AS {name}" for name in ("margin_mw", "sent_mw", "stored_mw"))))
+        .groupBy(*CASE_YEAR)
+        .agg(
+            *exprs(
+                f"{lacking('margin_mw')} AS isolated_nse_mwh",
+                f"{lacking('margin_mw - sent_mw')} AS traded_nse_mwh",
+                f"{lacking('margin_mw - sent_mw - stored_mw')} AS coupled_nse_mwh",
+            )
+        )
+    )
+
+
 def _stacked(loads: DataFrame, availability: DataFrame) -> DataFrame:
     return loads.selectExpr(*ZONE_HOUR, "demand_mw").unionByName(availability, allowMissingColumns=True)
 

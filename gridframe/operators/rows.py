@@ -4,21 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.expressions import WHOLE_GROUP, over
+from gridframe.functions.expressions import BEFORE_CURRENT, WHOLE_GROUP, exprs, over
 from gridframe.keys import CASE
+from gridframe.workspace import fits_one_task
+
+_BLOCK_ROWS = 65536
 
 
 def leading_rows(rows: DataFrame, marker: str, file: Sequence[str] = CASE) -> DataFrame:
     """Keep the first n rows of each file, where n counts its non-null ``marker`` cells.
 
     That is how lists of different length share a file, and how trailing blank lines fall away. A blank row in between
-    stays and pushes out the last real one, which validation reports as a gap. The window spans one list file, whose
-    length does not depend on the number of hours.
+    stays and pushes out the last real one, which validation reports as a gap.
+
+    A file is numbered in one window only if even the whole table would fit into one task.
     """
+    if not fits_one_task(rows):
+        return leading_rows_by_block(rows, marker, file)
     listed = f"row_number() {over(file, 'row_idx')} <= count({marker}) {over(file, 'row_idx', WHOLE_GROUP)}"
     return rows.selectExpr("*", f"{listed} AS listed").where("listed").drop("listed")
 
 
+def leading_rows_by_block(rows: DataFrame, marker: str, file: Sequence[str], size: int = _BLOCK_ROWS) -> DataFrame:
+    """``leading_rows`` for files of any length: counts per block of rows tell each block how many it may keep."""
+    block = [*file, "block"]
+    blocked = rows.selectExpr("*", f"floor(row_idx / {size}) AS block")
+    earlier = f"coalesce(sum(held) {over(file, 'block', BEFORE_CURRENT)}, 0)"
+    quotas = (
+        blocked.groupBy(*block)
+        .agg(*exprs("count(*) AS held", f"count({marker}) AS marked"))
+        .selectExpr(*block, f"sum(marked) {over(file)} - {earlier} AS quota")
+    )
+    numbered = blocked.join(quotas, block).selectExpr("*", f"row_number() {over(block, 'row_idx')} AS place")
+    return numbered.where("place <= quota").select(*rows.columns)
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the first whole row per key. Spark applies the limit on both sides of the shuffle."""
     return rows.selectExpr("*", f"row_number() {over(keys, order)} AS place").where("place = 1").drop("place")

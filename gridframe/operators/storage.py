@@ -1,15 +1,21 @@
-"""What storage can do for a zone's hourly supply margins."""
+"""What storage can do for a zone's hourly supply margins.
 
+The zone's real stores are run for reliability: they start each year empty, charge from any spare supply and discharge
+only in shortage, one after another by name. Their levels are clamped at both ends, which no window function expresses,
+so Spark packs the margins of one zone and one weather year into an array and a small loop walks it.
+"""
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, over
 from gridframe.functions.numeric import exceeds, positive_part, snap
-from gridframe.keys import ZONE, ZONE_YEAR
+from gridframe.keys import ZONE, ZONE_HOUR, ZONE_YEAR
+from gridframe.operators.joins import lookup
 
-_STORAGE_USE = StructType([StructField(name, DoubleType()) for name in ("charged", "discharged", "remaining")])
+_RATINGS = ("capacity_mw", "energy_mwh", "eff_in", "eff_out")
 
 
 def storage_energy_need(margins: DataFrame) -> DataFrame:
@@ -35,54 +41,73 @@ def storage_energy_need(margins: DataFrame) -> DataFrame:
 
 
 def unserved_with_storage(margins: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each zone's yearly unserved energy if its stores charge from any spare supply and discharge only in shortage.
+    """Each zone's yearly shortfall, what its stores take and give, and the unserved energy that remains."""
+
+    @F.pandas_udf("charged double, discharged double, remaining double")
+    def yearly_use(years: pd.Series, fleets: pd.Series) -> pd.DataFrame:
+        runs = (_operate(year, fleet) for year, fleet in zip(years, fleets))
+        totals = [(moves[moves > 0].sum(), -moves[moves < 0].sum(), remaining) for moves, remaining in runs]
+        return pd.DataFrame(totals, columns=["charged", "discharged", "remaining"])
 
-    Levels are clamped at both ends, which no window function expresses. Spark packs the margins of one zone and one
-    weather year into an array, and a small loop walks it.
-    """
-    fleets = (
-        stores.where("capacity_mw > 0 AND energy_mwh > 0 AND eff_in > 0 AND eff_out > 0")
-        .groupBy(*ZONE)
-        .agg(*exprs("sort_array(collect_list(struct(resource, capacity_mw, energy_mwh, eff_in, eff_out))) AS stores"))
-    )
     return (
-        margins.groupBy(*ZONE_YEAR)
-        .agg(*exprs("sum(shortfall_mw) AS short_mwh", "sort_array(collect_list(struct(ts, margin_mw))) AS hours"))
-        .join(fleets, ZONE, "left")
-        .withColumn("used", _operate_stores(F.expr("if(stores IS NULL, NULL, hours.margin_mw)"), "stores"))
+        _zone_years(margins)
+        .join(_fleets(stores), ZONE, "left")
+        .withColumn("used", yearly_use("hours.margin_mw", F.expr("coalesce(stores, array())")))
         .selectExpr(
             *ZONE_YEAR,
-            "short_mwh AS shortfall_mwh",
+            "shortfall_mwh",
             f"{snap('used.charged')} AS charged_mwh",
             f"{snap('used.discharged')} AS discharged_mwh",
-            f"{snap('short_mwh - used.discharged')} AS nse_mwh",
+            f"{snap('shortfall_mwh - used.discharged')} AS nse_mwh",
             f"{snap('used.remaining')} AS end_level_mwh",
         )
     )
 
 
-@F.pandas_udf(_STORAGE_USE)
-def _operate_stores(years: pd.Series, fleets: pd.Series) -> pd.DataFrame:
-    totals = [(0, 0, 0) if stores is None else _operate(year.tolist(), stores) for year, stores in zip(years, fleets)]
-    return pd.DataFrame(totals, columns=_STORAGE_USE.names, dtype=float)
+def storage_schedule(margins: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each store's hourly ``mw``: positive while it charges, negative while it discharges. Idle hours give no row."""
+
+    @F.pandas_udf("array<double>")
+    def hourly_use(years: pd.Series, fleets: pd.Series) -> pd.Series:
+        return pd.Series([_operate(year, fleet)[0] for year, fleet in zip(years, fleets)], dtype=object)
+
+    return (
+        _zone_years(margins)
+        .join(_fleets(stores), ZONE)
+        .select(*ZONE_YEAR, "hours", "stores", hourly_use("hours.margin_mw", "stores").alias("moves"))
+        .selectExpr("*", "posexplode_outer(moves) AS (position, mw)")
+        .where("mw <> 0")
+        .selectExpr("*", "hours[position % size(hours)].ts AS ts", "stores[int(position div size(hours))] AS store")
+        .selectExpr(*ZONE_HOUR, "store.resource", "mw")
+    )
+
+
+def _zone_years(margins: DataFrame) -> DataFrame:
+    return margins.groupBy(*ZONE_YEAR).agg(
+        *exprs("sum(shortfall_mw) AS shortfall_mwh", "sort_array(collect_list(struct(ts, margin_mw))) AS hours")
+    )
+
+
+def _fleets(stores: DataFrame) -> DataFrame:
+    working = stores.where(" AND ".join(f"{rating} > 0" for rating in _RATINGS))
+    by_name = f"sort_array(collect_list(struct(resource, {', '.join(_RATINGS)}))) AS stores"
+    return lookup(working.groupBy(*ZONE).agg(*exprs(by_name)))
 
 
-def _operate(margins: list[float], stores: list[dict]) -> tuple[float, float, float]:
-    """Run the stores one after another through the year, each on the margins that the earlier ones leave."""
-    charged = discharged = remaining = 0.0
+def _operate(year: np.ndarray, stores: np.ndarray) -> tuple[np.ndarray, float]:
+    """All hourly moves of the first store, then of the second and so on, and the energy left at the end of the year."""
+    margins, moves, remaining = year.tolist(), [], 0.0
     for store in stores:
-        power, energy, eff_in, eff_out = (store[name] for name in ("capacity_mw", "energy_mwh", "eff_in", "eff_out"))
+        power, energy, eff_in, eff_out = (store[rating] for rating in _RATINGS)
         level = 0.0
         for hour, margin in enumerate(margins):
-            if margin > 0:
-                charge = min(margin, power, (energy - level) / eff_in)
-                level += charge * eff_in
-                charged += charge
-                margins[hour] -= charge
-            elif margin < 0:
-                discharge = min(-margin, power, level * eff_out)
-                level -= discharge / eff_out
-                discharged += discharge
-                margins[hour] += discharge
+            if margin >= 0:
+                move = min(margin, power, (energy - level) / eff_in)
+                level = min(energy, level + move * eff_in)
+            else:
+                move = -min(-margin, power, level * eff_out)
+                level = max(0.0, level + move / eff_out)
+            margins[hour] -= move
+            moves.append(move)
         remaining += level
-    return charged, discharged, remaining
+    return np.array(moves), remaining

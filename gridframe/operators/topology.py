@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import exprs
 from gridframe.functions.numeric import snap
-from gridframe.functions.power_flow import PACKED_LINES, Grid
+from gridframe.functions.power_flow import Grid
 from gridframe.keys import CASE, ZONE
 from gridframe.workspace import materialize, materialize_all, spread
 
@@ -20,8 +20,14 @@ _NO_LINES = np.empty(0)
 
 
 def packed_grids(lines: DataFrame) -> DataFrame:
-    """One row per case that has usable lines, holding them in column ``grid`` at 32 bytes per line."""
-    return lines.groupBy("case_id").agg(*exprs(f"{PACKED_LINES} AS grid"))
+    """One row per case that has usable lines: the ``grid`` at 32 bytes per line, and the ``lines`` in its order."""
+    numbers = "array(from_zone, to_zone, forward_mw, reverse_mw) AS numbers"
+    return lines.groupBy("case_id").agg(
+        *exprs(
+            f"flatten(sort_array(collect_list(struct(line_name, {numbers}))).numbers) AS grid",
+            "sort_array(collect_list(struct(line_name, from_zone, to_zone))) AS lines",
+        )
+    )
 
 
 def grid_islands(zones: DataFrame, lines: DataFrame, max_task_rows: int = 200_000) -> DataFrame:

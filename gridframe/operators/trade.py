@@ -1,22 +1,20 @@
 """Hourly results when zones trade within their line limits.
 
-Each hour of each case is a small network-flow problem of its own. Spark gathers the hour's zones or offers into one row,
-joins the case's lines to it and spreads the rows over the cluster; ``Grid.serve`` solves each exactly.
+Each hour of each case is a small network-flow problem of its own. Spark gathers the hour's zones or offers into one
+row, joins the case's lines to it and spreads the rows over the cluster; ``Grid.serve`` solves each exactly.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, whole_hours_between
 from gridframe.functions.expressions import exprs
 from gridframe.functions.numeric import TOLERANCE, positive_part, snap, total
 from gridframe.functions.power_flow import Grid
 from gridframe.keys import CASE, CASE_YEAR, HOUR
+from gridframe.operators.joins import lookup
 from gridframe.operators.topology import packed_grids
 
 _ONCE_PER_ZONE = "coalesce(merit_rank, 1) = 1"
@@ -27,89 +25,96 @@ def unserved_with_trade(margins: DataFrame, lines: DataFrame, calendar: DataFram
     hours = margins.groupBy(*HOUR).agg(
         *exprs(
             "sum(shortfall_mw) AS isolated_nse_mw",
-            "sum(margin_mw) AS pooled_mw",
-            "min(margin_mw) < 0 AND max(margin_mw) > 0 AS can_help",
-            "collect_list(struct(zone_no, margin_mw)) AS zones",
+            f"least({snap(positive_part('-sum(margin_mw)'))}, sum(shortfall_mw)) AS pooled_nse_mw",
+            f"{_gathered('zone_no, shortfall_mw', 'margin_mw < 0')} AS needs",
+            f"{_gathered('0, zone_no, margin_mw', 'margin_mw > 0')} AS offers",
         )
     )
-    helped = _relief("case_id", F.expr("if(can_help, grid, NULL)"), "zones.zone_no", "zones.margin_mw")
-    return (
-        _with_grid(hours, lines, calendar)
-        .withColumn("helped_mw", helped)
-        .selectExpr(
-            *HOUR,
-            "isolated_nse_mw",
-            f"{snap('isolated_nse_mw - helped_mw')} AS traded_nse_mw",
-            f"{snap(positive_part('-pooled_mw'))} AS pooled_nse_mw",
-        )
-        .selectExpr(
-            *HOUR,
-            "isolated_nse_mw",
-            "least(greatest(traded_nse_mw, pooled_nse_mw), isolated_nse_mw) AS traded_nse_mw",
-            "least(pooled_nse_mw, isolated_nse_mw) AS pooled_nse_mw",
-        )
+    return _cleared(hours, lines, calendar).selectExpr(
+        *HOUR,
+        "isolated_nse_mw",
+        f"greatest({snap('least(market.unmet_mw, isolated_nse_mw)')}, pooled_nse_mw) AS traded_nse_mw",
+        "pooled_nse_mw",
     )
 
 
 def cost_with_trade(dispatch: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each hour's least dispatch cost without and with trade, null where the priced offers cannot meet the net load."""
-    priced = "marginal_cost IS NOT NULL"
+    priced = "marginal_cost IS NOT NULL AND offer_mw > 0"
     unmet = f"{total('net_mw', _ONCE_PER_ZONE)} - {total('mw', priced)}"
     hours = dispatch.groupBy(*HOUR).agg(
         *exprs(
             f"if({unmet} > {TOLERANCE}, NULL, {snap(total('mw * marginal_cost'))}) AS isolated_cost",
-            f"collect_list(struct(zone_no, net_mw)) FILTER (WHERE {_ONCE_PER_ZONE}) AS zones",
-            f"flatten(collect_list(array(marginal_cost, zone_no, offer_mw)) FILTER (WHERE {priced} AND offer_mw > 0)) AS offers",
+            f"{_gathered('zone_no, net_mw', _ONCE_PER_ZONE)} AS needs",
+            f"{_gathered('marginal_cost, zone_no, offer_mw', priced)} AS offers",
         )
     )
-    return (
-        _with_grid(hours, lines, calendar)
-        .withColumn("cost", _least_cost("case_id", "grid", "zones.zone_no", "zones.net_mw", "offers"))
-        .selectExpr(*HOUR, "isolated_cost", f"least({snap('cost')}, isolated_cost) AS traded_cost")
+    traded = f"if(market.unmet_mw <= {TOLERANCE}, {snap('market.cost')}, NULL)"
+    return _cleared(hours, lines, calendar).selectExpr(
+        *HOUR, "isolated_cost", f"least({traded}, isolated_cost) AS traded_cost"
     )
 
 
-def _with_grid(hours: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the case's packed ``grid``, if any. It is copied once per week, so no join key holds more than 168 hours."""
-    weeks = calendar.selectExpr(*CASE_YEAR, f"explode(sequence(0, (hour_count - 1) div {HOURS_PER_WEEK})) AS week")
-    week = f"{whole_hours_between(hour_stamp('weather_year'), 'ts')} div {HOURS_PER_WEEK} AS week"
-    return hours.selectExpr("*", week).join(packed_grids(lines).join(weeks, CASE), [*CASE_YEAR, "week"], "left")
+def least_cost_flows(offers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The non-zero line flows with which the real units serve as much load as they can, at the least cost.
+
+    Rooftop surplus is sent first and units without a cost last. Demand that stays unmet remains in its own zone.
+    """
+    surplus = _gathered("double('-Infinity'), zone_no, surplus_mw", f"{_ONCE_PER_ZONE} AND surplus_mw > 0")
+    supply = _gathered("coalesce(marginal_cost, double('Infinity')), zone_no, offer_mw", "kind <> 'unserved'")
+    hours = offers.groupBy(*HOUR).agg(
+        *exprs(f"{_gathered('zone_no, net_mw', _ONCE_PER_ZONE)} AS needs", f"concat({surplus}, {supply}) AS offers")
+    )
+    return (
+        _cleared(hours, lines, calendar)
+        .selectExpr(*HOUR, "lines", "posexplode_outer(market.flows) AS (position, mw)")
+        .where("mw <> 0")
+        .selectExpr(*HOUR, "lines[position] AS line", "mw")
+        .selectExpr(*HOUR, "line.*", "mw")
+    )
+
 
+def net_exports(flows: DataFrame) -> DataFrame:
+    """Each flow twice: as ``mw`` that leaves its start zone, and negated for its end zone."""
+    return flows.selectExpr(*HOUR, "stack(2, from_zone, mw, to_zone, -mw) AS (zone_no, mw)")
 
-def _grids(case_ids: Iterable[int], packed_lines: Iterable[np.ndarray | None]) -> Iterator[Grid | None]:
-    """The grid of each row of a batch, built once per case."""
-    built: dict[int, Grid] = {}
-    for case_id, packed in zip(case_ids, packed_lines):
-        if packed is not None and case_id not in built:
-            built[case_id] = Grid(packed)
-        yield None if packed is None else built[case_id]
 
+def _gathered(numbers: str, where: str) -> str:
+    """Aggregate: the ``numbers`` of all rows that meet ``where``, one row after another in a flat array."""
+    return f"flatten(collect_list(array({numbers})) FILTER (WHERE {where}))"
 
-@F.pandas_udf(DoubleType())
-def _relief(case_ids: pd.Series, packed_lines: pd.Series, zones: pd.Series, margins: pd.Series) -> pd.Series:
-    """The most power that zones with a positive margin can bring to those with a negative one."""
 
-    def relief(grid: Grid, zone_nos: np.ndarray, margin_mw: np.ndarray) -> float:
-        balances = sorted(zip(zone_nos.tolist(), margin_mw.tolist()))
-        return sum(grid.serve({zone: -mw for zone, mw in balances}, balances)[0])
+def _cleared(hours: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``market``: the outcome of serving ``needs`` (zone, MW) from ``offers`` (cost, zone, MW), cheapest first.
 
-    hours = zip(_grids(case_ids, packed_lines), zones, margins)
-    return pd.Series([relief(grid, *hour) if grid else 0.0 for grid, *hour in hours], dtype=float)
+    Its fields are null where nothing can be traded, for want of lines or needs. The case's lines are copied once per
+    week, so that no join key holds more than 168 hours.
+    """
 
+    @F.pandas_udf("unmet_mw double, cost double, flows array<double>")
+    def clear(case_ids: pd.Series, packed_lines: pd.Series, needs: pd.Series, offers: pd.Series) -> pd.DataFrame:
+        grids, outcomes = {}, []
+        for case_id, packed, needed, offered in zip(case_ids, packed_lines, needs, offers):
+            if packed is None:
+                outcomes.append((None, None, None))
+                continue
+            if case_id not in grids:
+                grids[case_id] = Grid(packed)
+            outcomes.append(_clear_hour(grids[case_id], needed, offered))
+        return pd.DataFrame(outcomes, columns=["unmet_mw", "cost", "flows"])
 
-@F.pandas_udf(DoubleType())
-def _least_cost(
-    case_ids: pd.Series, packed_lines: pd.Series, zones: pd.Series, net_loads: pd.Series, offers: pd.Series
-) -> pd.Series:
-    """The cost of the cheapest offers that can reach the load; null without lines or if some load stays unmet."""
+    weeks = calendar.selectExpr(*CASE_YEAR, f"explode(sequence(0, (hour_count - 1) div {HOURS_PER_WEEK})) AS week")
+    week = f"{whole_hours_between(hour_stamp('weather_year'), 'ts')} div {HOURS_PER_WEEK} AS week"
+    return (
+        hours.selectExpr("*", week)
+        .join(lookup(packed_grids(lines).join(weeks, CASE)), [*CASE_YEAR, "week"], "left")
+        .withColumn("market", clear("case_id", F.expr("if(size(needs) > 0, grid, NULL)"), "needs", "offers"))
+    )
 
-    def least_cost(grid: Grid, zone_nos: np.ndarray, net_mw: np.ndarray, offered: np.ndarray) -> float | None:
-        stack = sorted(offered.reshape(-1, 3).tolist())
-        need = dict(zip(zone_nos.tolist(), net_mw.tolist()))
-        taken, _ = grid.serve(need, [(int(zone), mw) for _, zone, mw in stack])
-        if sum(need.values()) - sum(taken) > TOLERANCE:
-            return None
-        return sum(offer[0] * mw for offer, mw in zip(stack, taken))
 
-    hours = zip(_grids(case_ids, packed_lines), zones, net_loads, offers)
-    return pd.Series([least_cost(grid, *hour) if grid else None for grid, *hour in hours], dtype=float)
+def _clear_hour(grid: Grid, needed: np.ndarray, offered: np.ndarray) -> tuple[float, float, list[float]]:
+    need = {int(zone): mw for zone, mw in needed.reshape(-1, 2).tolist()}
+    stack = sorted(offered.reshape(-1, 3).tolist())
+    taken, flows = grid.serve(need, [(int(zone), mw) for _, zone, mw in stack])
+    cost = sum(offer[0] * mw for offer, mw in zip(stack, taken) if mw)
+    return sum(need.values()) - sum(taken), cost, flows

@@ -128,8 +128,9 @@ def expectation_confidence(totals: DataFrame, resamples: int = 4000, seed: int =
     def interval(run_ids: pd.Series, yearly: pd.Series) -> pd.DataFrame:
         bounds = []
         for run_id, years in zip(run_ids, yearly):
-            draws = np.random.default_rng([seed, run_id % 2**64]).integers(len(years), size=(resamples, len(years)))
-            bounds.append(np.quantile(years[draws].mean(axis=1), [0.05, 0.95], method="inverted_cdf"))
+            random = np.random.default_rng([seed, run_id % 2**64])
+            means = sum(random.choice(years, resamples) for _ in years) / len(years)
+            bounds.append(np.quantile(means, [0.05, 0.95], method="inverted_cdf"))
         return pd.DataFrame(bounds, columns=["low_mwh", "high_mwh"])
 
     return (

@@ -5,9 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import one_of
+from gridframe.keys import CASE, CASE_YEAR
 from gridframe.operators import adequacy, dispatch, fleet, lookups, network, timeseries, validation
 from gridframe.operators.joins import lookup
 from gridframe.sources.tables import Tables
+from gridframe.workspace import materialize, materialize_all
 
 WEATHER_KINDS = ("vre", "must_run", "hydro")
 
@@ -15,7 +17,7 @@ WEATHER_KINDS = ("vre", "must_run", "hydro")
 class GridModel:
     """Each attribute is a logical plan, built on first use; nothing runs until an action does.
 
-    A job that uses an attribute several times may assign a materialized copy to it, and later plans build on the copy.
+    Assigning to an attribute, say another calendar or a materialized copy, makes later plans build on that instead.
     """
 
     def __init__(self, tables: Tables):
@@ -26,6 +28,25 @@ class GridModel:
         """The model of the loaded cases in ``data_dir``."""
         return cls(Tables.from_parquet(spark, data_dir))
 
+    def with_stored_entities(self) -> "GridModel":
+        """The same model with its zones, lines and units computed once, for jobs that run several actions on it."""
+        return _assembled(self.tables, *materialize_all(self.zones, self.lines, self.priced_units))
+
+    def restricted_to(self, cases: DataFrame) -> "GridModel":
+        """The model of the given cases alone. Cells reach a model only through their owners, and need no filter."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows.join(cases, CASE, "left_semi")
+
+        tables = Tables(lambda table: self.cells if table == "series_cells" else chosen(self.tables[table]))
+        return _assembled(tables, chosen(self.zones), chosen(self.lines), chosen(self.priced_units))
+
+    def for_years(self, years: DataFrame) -> "GridModel":
+        """The same model with a calendar of only the given cases and weather years."""
+        model = _assembled(self.tables, self.zones, self.lines, self.priced_units)
+        model.calendar = materialize(self.calendar.join(years, CASE_YEAR, "left_semi"))
+        return model
+
     @property
     def cases(self) -> DataFrame:
         """One row per case with its run settings."""
@@ -211,3 +232,11 @@ class GridModel:
                 "series": self.series_findings,
             }
         )
+
+
+def _assembled(tables: Tables, zones: DataFrame, lines: DataFrame, priced_units: DataFrame) -> GridModel:
+    model = GridModel(tables)
+    model.zones, model.lines = zones, lines
+    model.units = model.priced_units = priced_units
+    model.resources = priced_units.where("kind <> 'unserved'")
+    return model

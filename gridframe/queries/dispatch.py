@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.keys import UNIT_HOUR
+from gridframe.keys import HOUR, UNIT_HOUR
 from gridframe.operators import dispatch, storage, trade
+from gridframe.plans.coupled import CoupledDispatch
 from gridframe.plans.model import GridModel
 
 
@@ -45,3 +46,14 @@ def dispatch_cost_with_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's least dispatch cost with trade, against that of isolated zones."""
     model = GridModel.from_parquet(spark, data_dir)
     return trade.cost_with_trade(model.dispatch, model.usable_lines, model.calendar)
+
+
+def coupled_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feasible hourly schedule with trade and storage: output, curtailment, charge, discharge and flow."""
+    values = CoupledDispatch(GridModel.from_parquet(spark, data_dir)).values
+    return values.selectExpr(*HOUR, "variable", "name AS component", "mw")
+
+
+def coupled_unserved_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather year's unserved energy with isolated zones, with trade, and with trade and storage together."""
+    return CoupledDispatch(GridModel.from_parquet(spark, data_dir)).unserved_by_pass

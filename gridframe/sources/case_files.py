@@ -18,7 +18,6 @@ from gridframe.sources.tables import SCHEMAS
 from gridframe.workspace import concurrently, materialize
 
 FILE = ["case_id", "file_path"]
-CASE_TABLES = ("series_cells", *layout.FIELDS)
 
 _SPECIAL_CELLS = {
     ("network_rows", "zone_name"): "get(cells, 0)",
@@ -114,13 +113,11 @@ def series_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def case_table(lines: DataFrame, table: str) -> DataFrame:
-    """Any of the ``CASE_TABLES``, ready for the model: of repeated series headers only the first keeps its name."""
-    if table != "series_cells":
-        return list_table(lines, table)
+def addressable_cells(lines: DataFrame) -> DataFrame:
+    """``series_cells`` as the model needs them: of repeated headers only the first keeps its name."""
     first_only = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, ''))"
     header = f"if(size(array_distinct(header)) = size(header), header, {first_only}) AS header"
-    return series_cells(lines.selectExpr("* EXCEPT (header)", header)).selectExpr(*SCHEMAS[table])
+    return series_cells(lines.selectExpr("* EXCEPT (header)", header)).selectExpr(*SCHEMAS["series_cells"])
 
 
 def case_settings(raw: RawCases, settings: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridframe.keys import CASE
 from gridframe.sources.filesystem import Folder, qualified
 from gridframe.workspace import concurrently
 
@@ -60,15 +59,8 @@ class _CommittedFolders:
 class StoredTable(_CommittedFolders):
     """A table that is always written as a whole."""
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table by ``rows`` and return it.
-
-        ``partition_by`` columns become folders. Rows with equal ``cluster_by`` values are stored together, so that
-        Parquet statistics skip the others; Spark splits a value that is too large for one file.
-        """
-        layout = [*partition_by, *cluster_by]
-        if layout:
-            rows = rows.hint("rebalance", *(partition_by or cluster_by)).sortWithinPartitions(*layout)
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table by ``rows``, with a folder for each value of ``partition_by``, and return it."""
         self._commit(self._last_commit(), rows.schema, {"all": self._write(rows, partition_by)})
         return self.read()
 
@@ -113,18 +105,26 @@ class BucketedTable(_CommittedFolders):
         self._commit(previous, rows.schema, parts, bucket_count=self.bucket_count)
 
 
-def publish_by_case(
+def publish_all(
     tables: Mapping[str, DataFrame], out_dir: str, partition_by: Mapping[str, Sequence[str]] | None = None
 ) -> dict[str, DataFrame]:
-    """Publish ``tables`` side by side under their names, clustered by case, and return the stored ones."""
+    """Publish ``tables`` side by side under their names, and return the stored ones."""
     spark = next(iter(tables.values())).sparkSession
 
     def publish(name: str) -> DataFrame:
-        return StoredTable(spark, f"{out_dir}/{name}").publish(tables[name], (partition_by or {}).get(name, ()), CASE)
+        return StoredTable(spark, f"{out_dir}/{name}").publish(tables[name], (partition_by or {}).get(name, ()))
 
     return dict(zip(tables, concurrently(spark, publish, tables)))
 
 
+def clustered(rows: DataFrame, key: str = "case_id") -> DataFrame:
+    """Bring rows of equal ``key`` together in order of case, so that Parquet statistics let readers skip the rest.
+
+    Spark splits a key that is too large for one file, and packs small ones together.
+    """
+    return rows.hint("rebalance", key).sortWithinPartitions(*dict.fromkeys([key, "case_id"]))
+
+
 def bucket_count_for(spark: SparkSession, source_path: str) -> int:
     """A bucket count that suits a table about as large as the data at ``source_path``."""
     size = Folder(qualified(spark, source_path)).size()

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_JOBS = 8
+_CONCURRENT_JOBS = 12
+_ONE_TASK_BYTES = 32 << 20
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,6 +44,11 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the optimiser's size estimate, for a scan the size of its files, is small. No job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are small but stand for much work or I/O.
 

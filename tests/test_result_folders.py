@@ -38,7 +38,7 @@ def test_each_file_has_its_own_columns_and_empty_cells_for_gaps(spark, tmp_path)
         (2, 1998, "demand", hour(0), 1, "z", None),
         (3, 1998, "thermal", hour(0), 0, "not due", 1.0),
     ]
-    ResultFolders(spark, tmp_path).create(frame(spark, FOLDERS, [(1, 1998), (2, 1998), (2, 1999)]), frame(spark, VALUES, values))
+    ResultFolders(spark, tmp_path).write(frame(spark, FOLDERS, [(1, 1998), (2, 1998), (2, 1999)]), frame(spark, VALUES, values))
     texts = texts_in(tmp_path)
     assert len(texts) == 3 * 7
     assert texts[f"case_1/results_1998/{RESULT_FILES['thermal']}"].splitlines() == [
@@ -61,14 +61,13 @@ def test_values_and_names_read_back_exactly_and_are_never_overwritten(spark, tmp
         for place, name in enumerate(names)
     ]
     store, folders = ResultFolders(spark, tmp_path / "a root%20"), frame(spark, FOLDERS, [(7, 1998)])
-    store.create(folders, frame(spark, VALUES, values))
+    store.refuse_existing(folders)
+    store.write(folders, frame(spark, VALUES, values))
     read = result_values(result_lines(store.scan()))
     assert sorted(read.selectExpr("run_id", "weather_year", "variable", "ts", "0", "component", "mw").collect()) == sorted(values)
 
-    before = identities_in(tmp_path)
     with pytest.raises(FileExistsError, match="case_7/results_1998"):
-        store.create(frame(spark, FOLDERS, [(7, 1998), (7, 1999)]), frame(spark, VALUES, []))
-    assert identities_in(tmp_path) == before
+        store.refuse_existing(frame(spark, FOLDERS, [(7, 1998), (7, 1999)]))
 
 
 def test_a_stopped_study_ends_like_one_that_never_stopped(spark, data_root, tmp_path):
