@@ -36,14 +36,15 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Take case folders through validation and dispatch to seven result files per weather year."""
     raw, settings = _read_cases(spark, options)
     dispatcher = _DISPATCHERS[options.dispatch]
-    _show(run_study(raw, settings, options.out, dispatcher, options.resume), options, CASE_YEAR, raw)
+    years = run_study(raw, settings, options.out, dispatcher, options.resume, options.hourly_budget)
+    _show(years, options, CASE_YEAR, raw)
     return _all_converted(spark, f"{options.out}/conversion", options, raw)
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Convert case folders into stored grid models."""
     raw, settings = _read_cases(spark, options)
-    _show(convert_cases(raw, settings, options.out), options, CASE, raw)
+    _show(convert_cases(raw, settings, options.out, options.hourly_budget), options, CASE, raw)
     return _all_converted(spark, options.out, options, raw)
 
 
@@ -57,7 +58,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check result folders against the cases that they were solved for."""
     raw, settings = _read_cases(spark, options)
-    model, _ = screen_cases(raw, settings, options.out)
+    model, _ = screen_cases(raw, settings, options.out, options.hourly_budget)
     files = ResultFolders(spark, options.results).scan().where(unserved.IS_STUDY_YEAR)
     case_ids = raw.cases.take(2)
     if len(case_ids) == 1:
@@ -130,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     cases.add_argument("--last-year", type=int, help="last weather year (default: the first)")
     cases.add_argument("--hours-per-year", type=int, help="series rows per year (default: whole years)")
     cases.add_argument("--same-rows", action="store_true", help="start every year at row 1 instead of back to back")
+    cases.add_argument("--hourly-budget", action="store_true", help="limit hydro by its lower series in each hour")
     cases.add_argument("--capacity-folder", default="results", help="subfolder with the built capacities")
 
     results = argparse.ArgumentParser(add_help=False)

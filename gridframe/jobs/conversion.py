@@ -17,14 +17,16 @@ from gridframe.sources.tables import Tables
 _HOURLY_TABLES = ("load", "availability", "requirement")
 
 
-def screen_cases(raw: RawCases, settings: DataFrame, out_dir: str) -> tuple[GridModel, DataFrame]:
+def screen_cases(
+    raw: RawCases, settings: DataFrame, out_dir: str, hourly_budget: bool = False
+) -> tuple[GridModel, DataFrame]:
     """Ingest and validate all cases. Returns the model of those that pass, and every case's verdict.
 
     Stores the ingested tables under ``inputs/``, and the tables ``findings`` and ``verdicts``.
     """
     spark = settings.sparkSession
     inputs = ingest_cases(raw, f"{out_dir}/inputs", settings)
-    model = GridModel(Tables(inputs.__getitem__)).with_stored_entities()
+    model = GridModel(Tables(inputs.__getitem__), hourly_budget).with_stored_entities()
 
     of_files = validation.file_findings(
         missing_files(inputs["file_account"]), inputs["missing_columns"], inputs["unreadable_numbers"]
@@ -51,9 +53,9 @@ def model_tables(model: GridModel) -> dict[str, DataFrame]:
     }
 
 
-def convert_cases(raw: RawCases, settings: DataFrame, out_dir: str) -> DataFrame:
+def convert_cases(raw: RawCases, settings: DataFrame, out_dir: str, hourly_budget: bool = False) -> DataFrame:
     """Store the model of every valid case under ``model/``, and return one summary row per delivered case."""
-    model, verdicts = screen_cases(raw, settings, out_dir)
+    model, verdicts = screen_cases(raw, settings, out_dir, hourly_budget)
     by_year = dict.fromkeys(_HOURLY_TABLES, ["weather_year"])
     tables = {name: clustered(rows, *by_year.get(name, [])) for name, rows in model_tables(model).items()}
     return _summary(verdicts, publish_all(tables, f"{out_dir}/model", by_year))

@@ -20,10 +20,13 @@ def report_unserved_energy(result_files: DataFrame, report_dir: str) -> DataFram
 def load_results(result_files: DataFrame, out_dir: str) -> DataFrame:
     """Store all result files as the long table ``result_values`` and return it. A rerun replaces it.
 
-    The table has a folder per variable and year. The files are sorted into these while they are still text, which is far
-    smaller than their cells. The table ``suspect_lines`` lists the lines that are worth a look.
+    The table has a folder per variable and year. The files are sorted into these while they are still text, which is
+    far smaller than their cells. The table ``suspect_lines`` lists the lines that are worth a look.
     """
     texts = files.distinct_files(result_files).selectExpr("*", f"{folder_year('folder')} AS year")
     lines = files.result_lines(texts.hint("rebalance", "file_name", "year"))
-    tables = {"result_values": files.result_values(lines), "suspect_lines": files.suspect_lines(lines).hint("rebalance")}
+    tables = {
+        "result_values": files.result_values(lines),
+        "suspect_lines": files.suspect_lines(lines).hint("rebalance"),
+    }
     return publish_all(tables, out_dir, {"result_values": ["variable", "weather_year"]})["result_values"]

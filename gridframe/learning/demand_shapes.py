@@ -55,7 +55,8 @@ def cluster_demand_shapes(loads: DataFrame, out_dir: str, cluster_count: int = 4
             "mean_shape": pa.array(found.means.tolist(), pa.list_(pa.float64())),
         }
     )
-    StoredTable(days.sparkSession, f"{out_dir}/mean_shapes").publish(days.sparkSession.createDataFrame(means).coalesce(1))
+    spark = days.sparkSession
+    StoredTable(spark, f"{out_dir}/mean_shapes").publish(spark.createDataFrame(means))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +86,7 @@ def _settle(days: DataFrame, cluster_count: int, slack: float) -> _Clustering:
 
 
 def _measure(days: DataFrame, labeller: Labeller, earlier: Labeller, centres: np.ndarray | None) -> _Clustering:
-    """Tasks send one partial row per cluster and batch, and Spark adds them up; only one row per cluster is collected."""
+    """Tasks send partial sums, and Spark adds them up; only one row per cluster is collected."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shapes in map(_shapes, batches):

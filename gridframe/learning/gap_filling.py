@@ -1,8 +1,8 @@
 """Filling empty wind and solar cells from their surroundings, with the error proved on hidden cells.
 
 A straight line between a gap's ends misses how the profile bends. For a single missing hour, a linear model learns that
-bend from the hours further out and from the same hour of the adjacent days. In a wide gap, the line is pulled towards the
-usual value at that hour by a learned share.
+bend from the hours further out and from the same hour of the adjacent days. In a wide gap, the line is pulled towards
+the usual value at that hour by a learned share.
 """
 
 from dataclasses import dataclass
@@ -54,7 +54,11 @@ def fill_gaps(profiles: DataFrame, out_dir: str, hide_every: int = 17, block_row
     )
     StoredTable(profiles.sparkSession, f"{out_dir}/fill_error").publish(error)
     return filled.selectExpr(
-        *_PROFILE, "row_idx", "if(cell_value IS NULL, 'gap', 'test') AS data_role", "cell_value AS actual_cf", "filled_cf"
+        *_PROFILE,
+        "row_idx",
+        "if(cell_value IS NULL, 'gap', 'test') AS data_role",
+        "cell_value AS actual_cf",
+        "filled_cf",
     )
 
 
@@ -71,7 +75,9 @@ def _surroundings(profiles: DataFrame, hide_every: int, block_rows: int) -> Data
 
     return (
         overlapping_blocks(profiles, HOURS_PER_WEEK, block_rows)
-        .selectExpr("*", f"if({hidden}, NULL, {_as_factor('cell_value')}) AS visible", f"if({hidden}, NULL, row_idx) AS seen")
+        .selectExpr(
+            "*", f"if({hidden}, NULL, {_as_factor('cell_value')}) AS visible", f"if({hidden}, NULL, row_idx) AS seen"
+        )
         .selectExpr(
             "*",
             f"lag(visible) IGNORE NULLS {by_row} AS before",
@@ -133,7 +139,8 @@ def _estimate(features: DataFrame, model: FillModel) -> DataFrame:
     bend = " + ".join(f"{weight}D * {name}" for name, weight in model.bend_weights.items())
     lean = f"{model.daily_share}D * (coalesce(daily, hourly_mean, straight) - straight)"
     estimate = f"coalesce(straight + if({is_wide}, {lean}, {bend}), hourly_mean, 0)"
-    return hours.where("visible IS NULL").join(usual, hour, "left").selectExpr("*", f"{_as_factor(estimate)} AS filled_cf")
+    gaps = hours.where("visible IS NULL").join(usual, hour, "left")
+    return gaps.selectExpr("*", f"{_as_factor(estimate)} AS filled_cf")
 
 
 def _as_factor(value: str) -> str:

@@ -33,7 +33,7 @@ FEATURES = {
 
 
 def risk_features(margins: DataFrame, stores: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``FEATURES`` of each zone and hour: its margin, and how far neighbours and storage could cover a shortfall."""
+    """The ``FEATURES`` of each zone and hour: its margin, and how far imports and storage could cover a shortfall."""
     ends = "stack(2, to_zone, existing_mw * profile_forward, from_zone, existing_mw * profile_reverse)"
     support = (
         lines.where("from_zone <> to_zone")
@@ -77,7 +77,7 @@ def learn_shortage_risk(features: DataFrame, unserved: DataFrame, out_dir: str)
 
 
 def train(examples: DataFrame) -> dict[str, float]:
-    """The ``intercept`` and feature weights of a logistic regression; a smoothed base rate unless both outcomes occur."""
+    """The ``intercept`` and weights of a logistic regression; a smoothed base rate unless both outcomes occur."""
     short, served = examples.selectExpr("count_if(is_short)", "count_if(NOT is_short)").first()
     if not (short and served):
         return {"intercept": math.log((short + 0.5) / (served + 0.5))}
@@ -99,13 +99,17 @@ def quality(scored: DataFrame) -> DataFrame:
 
     Scores are counted in steps of 0.001, so the window runs over a histogram of bounded size.
     """
-    scorers = "stack(2, 'model', log_odds, probability, 'margin', -margin, double(margin < 0)) AS (scorer, score, chance)"
+    scorers = "stack(2, 'model', log_odds, probability, 'margin', -margin, double(margin < 0))"
     return (
-        scored.selectExpr("is_short", scorers)
+        scored.selectExpr("is_short", f"{scorers} AS (scorer, score, chance)")
         .selectExpr("*", "rint(greatest(-50, least(50, score)) * 1000) AS step")
         .groupBy("scorer", "step")
         .agg(
-            *exprs("count_if(is_short) AS short", "count_if(NOT is_short) AS served", "sum(pow(chance - int(is_short), 2)) AS error")
+            *exprs(
+                "count_if(is_short) AS short",
+                "count_if(NOT is_short) AS served",
+                "sum(pow(chance - int(is_short), 2)) AS error",
+            )
         )
         .selectExpr("*", f"sum(served) {over(['scorer'], 'step', UP_TO_CURRENT)} - served / 2 AS outranked")
         .groupBy("scorer")

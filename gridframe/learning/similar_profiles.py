@@ -71,7 +71,9 @@ def _signatures(pieces: DataFrame, min_hours: int, tile_profiles: int) -> DataFr
         .selectExpr(*_PROFILE, "cells.row_idx AS rows", "cells.cell_value AS profile")
         .where(f"size(rows) >= {min_hours} AND array_min(profile) < array_max(profile)")
         .withColumn("signature", sign("rows", "profile"))
-        .selectExpr(*_PROFILE, "signature.*", "size(rows) AS filled", "array_min(rows) AS low", "array_max(rows) AS high")
+        .selectExpr(
+            *_PROFILE, "signature.*", "size(rows) AS filled", "array_min(rows) AS low", "array_max(rows) AS high"
+        )
         .selectExpr(
             *_PROFILE,
             "keys",
@@ -96,9 +98,11 @@ def _band_keys(row_idx: np.ndarray, profile: np.ndarray, rows_at_once: int = 409
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """The pairs that share a band, or of which one is patchy. The tile is part of the join key, to split full buckets."""
+    """The pairs that share a band, or of which one is patchy. Joining by tile as well splits full buckets."""
     bucket = ["case_id", "band", "key", "probe_tile"]
-    banded = signed.selectExpr("*", "struct(series, tile) AS profile", "posexplode(array_append(keys, 0)) AS (band, key)")
+    banded = signed.selectExpr(
+        "*", "struct(series, tile) AS profile", "posexplode(array_append(keys, 0)) AS (band, key)"
+    )
     probes = banded.where(f"band < {BANDS} OR patchy").selectExpr("*", "tile AS probe_tile", "profile AS probe")
     partners = banded.selectExpr("*", "explode(sequence(0, tile_count - 1)) AS probe_tile")
     return (
@@ -106,14 +110,18 @@ def _candidates(signed: DataFrame) -> DataFrame:
         .join(partners.selectExpr(*bucket, "profile"), bucket)
         .where(f"probe.series < profile.series OR band = {BANDS} AND probe.series > profile.series")
         .selectExpr("case_id", "least(probe, profile) AS a", "greatest(probe, profile) AS b")
-        .selectExpr("case_id", "a.series AS resource_a", "b.series AS resource_b", "a.tile AS tile_a", "b.tile AS tile_b")
+        .selectExpr(
+            "case_id", "a.series AS resource_a", "b.series AS resource_b", "a.tile AS tile_a", "b.tile AS tile_b"
+        )
         .distinct()
     )
 
 
 def _shared_sums(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
     """For each candidate, the count, sums and sums of products over the rows that both profiles have."""
-    tiles = pieces.groupBy("case_id", "tile", "chunk").agg(*exprs("collect_list(struct(series, median, cells)) AS content"))
+    tiles = pieces.groupBy("case_id", "tile", "chunk").agg(
+        *exprs("collect_list(struct(series, median, cells)) AS content")
+    )
     work = (
         candidates.groupBy("case_id", "tile_a", "tile_b")
         .agg(*exprs("collect_list(struct(resource_a, resource_b)) AS pairs"))

@@ -1,9 +1,9 @@
 """Further plausible weather years, drawn from the ones that a case has.
 
-Each series is its seasonal daily cycle plus an anomaly. A synthetic block of days mixes the anomalies of two real blocks
-of the same season with weights cos(a) and sin(a). All series of a case share the donors and the weights, which keeps the
-means, the variances, the links between demand, wind, sun and water, and their persistence over the block. Unlike plain
-resampling, it also yields combinations and extremes that the record does not hold.
+Each series is its seasonal daily cycle plus an anomaly. A synthetic block of days mixes the anomalies of two real
+blocks of the same season with weights cos(a) and sin(a). All series of a case share the donors and the weights, which
+keeps the means, the variances, the links between demand, wind, sun and water, and their persistence over the block.
+Unlike plain resampling, it also yields combinations and extremes that the record does not hold.
 """
 
 from pyspark.sql import DataFrame

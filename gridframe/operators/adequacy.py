@@ -45,7 +45,8 @@ def duration_curve(residual: DataFrame) -> DataFrame:
 def residual_quantiles(residual: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
     """Points of each case's duration curve from a mergeable sketch, without sorting its hours."""
     percents = f"array({', '.join(map(str, levels))})"
-    sketch = f"percentile_approx(residual_mw, array({', '.join(f'{level}D / 100' for level in levels)}), {_SKETCH_ACCURACY})"
+    shares = ", ".join(f"{level}D / 100" for level in levels)
+    sketch = f"percentile_approx(residual_mw, array({shares}), {_SKETCH_ACCURACY})"
     return (
         residual.groupBy("case_id")
         .agg(*exprs("count(*) AS hour_count", f"{sketch} AS points"))
@@ -132,9 +133,9 @@ def _ranked(residual: DataFrame) -> DataFrame:
 def _least_relief(hours: DataFrame, keys: Sequence[str], deficit: str, basis: str, allowance: str) -> DataFrame:
     """The least ``relief_mw`` x for which the hourly deficits, each lowered by x, add up to at most the allowance.
 
-    The k largest deficits alone demand x >= (their sum - allowance) / k, and the answer is the greatest of these bounds,
-    so no search is needed. Equal deficits are counted before the shuffle, which folds all hours without one into a
-    single row. ``allowance`` is an expression over ``basis_mwh``, the group's sum of ``basis``.
+    The k largest deficits alone demand x >= (their sum - allowance) / k, and the answer is the greatest of these
+    bounds, so no search is needed. Equal deficits are counted before the shuffle, which folds all hours without one
+    into a single row. ``allowance`` is an expression over ``basis_mwh``, the group's sum of ``basis``.
     """
     largest_first = over(keys, "deficit DESC", UP_TO_CURRENT)
     return (

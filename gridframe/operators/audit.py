@@ -182,7 +182,7 @@ def cycling_audit(outputs: DataFrame, thermal: DataFrame) -> DataFrame:
 
 
 def audit_summary(current: DataFrame, faults: Mapping[str, DataFrame], notes: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows of each named finding per delivered year. A year passes without ``faults``; ``notes`` only inform."""
+    """Count the rows of each finding per delivered year. A year passes without ``faults``; ``notes`` only inform."""
     findings = {**faults, **notes}
     tagged = [rows.selectExpr(*CASE_YEAR, f"{literal(name)} AS finding") for name, rows in findings.items()]
     return (

@@ -61,7 +61,8 @@ def expanded_lines(lines: DataFrame, expansion_rows: DataFrame) -> DataFrame:
 
 def named_lines(rated_lines: DataFrame, zones: DataFrame) -> DataFrame:
     """The rated lines with the names of the zones at both ends."""
-    return attach_zone(attach_zone(rated_lines, zones, "from_zone", "from_name"), zones, "to_zone", "to_name").selectExpr(
+    with_start = attach_zone(rated_lines, zones, "from_zone", "from_name")
+    return attach_zone(with_start, zones, "to_zone", "to_name").selectExpr(
         "case_id",
         "line_name",
         "from_zone",

@@ -12,8 +12,8 @@ _BLOCK = [*SERIES, "block"]
 def series_profile(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
     """Gaps, range, impossible values, the largest jump and the longest stuck stretch of each series.
 
-    Cells are sorted only within blocks of ``block_rows``. The block summaries are then stitched together, so a series of
-    any length is spread over many tasks.
+    Cells are sorted only within blocks of ``block_rows``. The block summaries are then stitched together, so a series
+    of any length is spread over many tasks.
     """
     by_block = over(SERIES, "block")
     return (

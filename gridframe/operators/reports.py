@@ -182,7 +182,7 @@ def screening_gap(dispatch: DataFrame, outputs: DataFrame) -> DataFrame:
     """How far the merit-order estimate lies from a solver's output, per year and kind of unit."""
     return (
         dispatch.selectExpr(*UNIT_HOUR, "kind", "mw AS estimate_mw")
-        .join(outputs, UNIT_HOUR)
+        .join(outputs.hint("merge"), UNIT_HOUR)
         .groupBy(*CASE_YEAR, "kind")
         .agg(
             *exprs(

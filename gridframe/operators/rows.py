@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import BEFORE_CURRENT, WHOLE_GROUP, exprs, over
 from gridframe.keys import CASE
-from gridframe.workspace import fits_one_task
+from gridframe.workspace import is_small
 
 _BLOCK_ROWS = 65536
 
@@ -17,9 +17,9 @@ def leading_rows(rows: DataFrame, marker: str, file: Sequence[str] = CASE) -> Da
     That is how lists of different length share a file, and how trailing blank lines fall away. A blank row in between
     stays and pushes out the last real one, which validation reports as a gap.
 
-    A file is numbered in one window only if even the whole table would fit into one task.
+    A file is numbered in one window only if the whole table is small.
     """
-    if not fits_one_task(rows):
+    if not is_small(rows):
         return leading_rows_by_block(rows, marker, file)
     listed = f"row_number() {over(file, 'row_idx')} <= count({marker}) {over(file, 'row_idx', WHOLE_GROUP)}"
     return rows.selectExpr("*", f"{listed} AS listed").where("listed").drop("listed")

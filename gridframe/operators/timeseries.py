@@ -86,12 +86,15 @@ def capacity_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame) ->
     return owned_series(profiles, units.drop("row_idx"), calendar, "resource")
 
 
-def budgeted_capacity_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
+def budgeted_capacity_factors(
+    cells: DataFrame, units: DataFrame, calendar: DataFrame, hourly_budget: bool = False
+) -> DataFrame:
     """Like ``capacity_factors``, for a fleet that includes hydro units, which also have an energy budget.
 
     A hydro hour needs both cells. ``cf`` follows one sheet all year (``chosen_sheet``): the one that is lower in the
-    first hour in which they differ. ``cf_hourly_min`` is the other reading, the lower value of each hour. Pairing the
-    sheets by a window reuses the partitioning of the join, so the cells are scanned and shuffled once.
+    first hour in which they differ. ``cf_hourly_min`` is the other reading, the lower value of each hour, and
+    ``hourly_budget`` makes it the ``cf``. Pairing the sheets by a window reuses the partitioning of the join, so the
+    cells are scanned and shuffled once.
     """
     profiles = cells.where("sheet IN ('variability', 'budget')").selectExpr(
         "case_id", "series AS resource", "row_idx", "sheet = 'budget' AS is_budget", "cell_value"
@@ -109,15 +112,15 @@ def budgeted_capacity_factors(cells: DataFrame, units: DataFrame, calendar: Data
         .selectExpr(
             "* EXCEPT (is_budget, cell_value, budget, budget_wins)",
             "if(budget_wins, 'budget', 'variability') AS chosen_sheet",
-            "if(budget_wins, budget, cell_value) AS cf",
             "CASE WHEN budget < cell_value THEN budget WHEN budget >= cell_value THEN cell_value END AS cf_hourly_min",
+            "cf_hourly_min AS cf" if hourly_budget else "if(budget_wins, budget, cell_value) AS cf",
         )
     )
 
 
-def available_power(factors: DataFrame, factor: str = "cf") -> DataFrame:
-    """Add ``available_mw``, the capacity scaled by column ``factor``. Nothing is clamped."""
-    return factors.selectExpr("*", f"{factor} * capacity_mw AS available_mw")
+def available_power(factors: DataFrame) -> DataFrame:
+    """Add ``available_mw``, the capacity scaled by the hour's factor. Nothing is clamped."""
+    return factors.selectExpr("*", "cf * capacity_mw AS available_mw")
 
 
 def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar: DataFrame) -> DataFrame:

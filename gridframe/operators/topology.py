@@ -42,9 +42,9 @@ def grid_islands(zones: DataFrame, lines: DataFrame, max_task_rows: int = 200_00
     if large.isEmpty():
         labels = _search_islands(zones, lines)
     else:
-        labels = _search_islands(zones.join(large, CASE, "left_anti"), lines.join(large, CASE, "left_anti")).unionByName(
-            _propagate_islands(zones.join(large, CASE, "left_semi"), lines.join(large, CASE, "left_semi"))
-        )
+        searched = _search_islands(zones.join(large, CASE, "left_anti"), lines.join(large, CASE, "left_anti"))
+        joined = _propagate_islands(zones.join(large, CASE, "left_semi"), lines.join(large, CASE, "left_semi"))
+        labels = searched.unionByName(joined)
     return labels.selectExpr(*ZONE, "island_no", "island_size", "hops", f"island_no = {SLACK_ZONE} AS has_reference")
 
 
@@ -100,9 +100,8 @@ def _search_islands(zones: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _propagate_islands(zones: DataFrame, lines: DataFrame) -> DataFrame:
     """Pass each improved (island, hops) label on to the neighbours until none improves."""
-    links = materialize(
-        lines.selectExpr("case_id", "stack(2, from_zone, to_zone, to_zone, from_zone) AS (zone_no, neighbour)").distinct()
-    )
+    both_ways = "stack(2, from_zone, to_zone, to_zone, from_zone) AS (zone_no, neighbour)"
+    links = materialize(lines.selectExpr("case_id", both_ways).distinct())
     labels = zones.selectExpr(*ZONE, "zone_no AS island_no", "0 AS hops", "true AS improved")
     while not labels.where("improved").isEmpty():
         heard = labels.where("improved").join(links, ZONE)

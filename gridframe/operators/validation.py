@@ -155,13 +155,11 @@ def series_findings(
             *exprs(
                 "if(count(row_idx) = 0, 'missing_series', 'short_series') AS lack",
                 f"max(last_row) - count_if({in_range}) AS lacking",
+                "if(sheet = 'demand', 'null_demand', 'null_factor') AS gap",
                 f"count_if({in_range} AND cell_value IS NULL) AS blank",
             )
         )
-        .selectExpr(
-            *SERIES,
-            "stack(2, lack, lacking, if(sheet = 'demand', 'null_demand', 'null_factor'), blank) AS (rule_name, bad_cells)",
-        )
+        .selectExpr(*SERIES, "stack(2, lack, lacking, gap, blank) AS (rule_name, bad_cells)")
     )
     scalars = parameters.join(checked, CASE, "left_semi").selectExpr(
         "case_id",
@@ -170,9 +168,8 @@ def series_findings(
                      'requirement', {literal(REGULATION_HEADER)}, bigint(reg_fraction IS NULL))
             AS (sheet, series, bad_cells)""",
     )
-    return (
-        _union(columns, scalars).where("bad_cells > 0").selectExpr("case_id", "rule_name", "sheet", "series", "bad_cells")
-    )
+    findings = _union(columns, scalars).where("bad_cells > 0")
+    return findings.selectExpr("case_id", "rule_name", "sheet", "series", "bad_cells")
 
 
 def combined_findings(checks: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from gridframe.keys import CASE, CASE_YEAR
 from gridframe.operators import adequacy, dispatch, fleet, lookups, network, timeseries, validation
 from gridframe.operators.joins import lookup
 from gridframe.sources.tables import Tables
-from gridframe.workspace import materialize, materialize_all
+from gridframe.workspace import is_small, materialize, materialize_all
 
 WEATHER_KINDS = ("vre", "must_run", "hydro")
 
@@ -18,10 +18,12 @@ class GridModel:
     """Each attribute is a logical plan, built on first use; nothing runs until an action does.
 
     Assigning to an attribute, say another calendar or a materialized copy, makes later plans build on that instead.
+    With ``hourly_budget``, hydro is limited by the lower of its two series in each hour, not by one series all year.
     """
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, hourly_budget: bool = False):
         self.tables = tables
+        self.hourly_budget = hourly_budget
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "GridModel":
@@ -30,7 +32,7 @@ class GridModel:
 
     def with_stored_entities(self) -> "GridModel":
         """The same model with its zones, lines and units computed once, for jobs that run several actions on it."""
-        return _assembled(self.tables, *materialize_all(self.zones, self.lines, self.priced_units))
+        return self._assembled(self.tables, *materialize_all(self.zones, self.lines, self.priced_units))
 
     def restricted_to(self, cases: DataFrame) -> "GridModel":
         """The model of the given cases alone. Cells reach a model only through their owners, and need no filter."""
@@ -39,11 +41,11 @@ class GridModel:
             return rows.join(cases, CASE, "left_semi")
 
         tables = Tables(lambda table: self.cells if table == "series_cells" else chosen(self.tables[table]))
-        return _assembled(tables, chosen(self.zones), chosen(self.lines), chosen(self.priced_units))
+        return self._assembled(tables, chosen(self.zones), chosen(self.lines), chosen(self.priced_units))
 
     def for_years(self, years: DataFrame) -> "GridModel":
         """The same model with a calendar of only the given cases and weather years."""
-        model = _assembled(self.tables, self.zones, self.lines, self.priced_units)
+        model = self._assembled(self.tables, self.zones, self.lines, self.priced_units)
         model.calendar = materialize(self.calendar.join(years, CASE_YEAR, "left_semi"))
         return model
 
@@ -161,8 +163,17 @@ class GridModel:
 
     def availability_of(self, units: DataFrame, *kinds: str) -> DataFrame:
         """``availability`` for those of ``units`` that are of the given kinds. Without hydro it needs no window."""
-        factors = timeseries.budgeted_capacity_factors if "hydro" in kinds else timeseries.capacity_factors
-        return timeseries.available_power(factors(self.cells, units.where(one_of("kind", kinds)), self.calendar))
+        of_kinds, cells, listed = one_of("kind", kinds), self.cells, self.tables["resource_rows"]
+        if is_small(listed):
+            # Spark can then broadcast the names and drop the columns of all other units before the shuffle.
+            names = listed.where(of_kinds).selectExpr("case_id", "resource AS series")
+            cells = cells.join(names, ["case_id", "series"], "left_semi")
+        units = units.where(of_kinds)
+        if "hydro" in kinds:
+            factors = timeseries.budgeted_capacity_factors(cells, units, self.calendar, self.hourly_budget)
+        else:
+            factors = timeseries.capacity_factors(cells, units, self.calendar)
+        return timeseries.available_power(factors)
 
     @cached_property
     def renewable_profiles(self) -> DataFrame:
@@ -211,7 +222,9 @@ class GridModel:
         """Faults in zones, lines, expansion and flow groups."""
         tables = self.tables
         return validation.network_findings(
-            tables["network_rows"], self.zones, self.lines, tables["expansion_rows"], tables["flow_group_rows"], self.cases
+            tables["network_rows"], self.zones, self.lines, tables["expansion_rows"], tables[
+                "flow_group_rows"
+            ], self.cases
         )
 
     @cached_property
@@ -233,10 +246,9 @@ class GridModel:
             }
         )
 
-
-def _assembled(tables: Tables, zones: DataFrame, lines: DataFrame, priced_units: DataFrame) -> GridModel:
-    model = GridModel(tables)
-    model.zones, model.lines = zones, lines
-    model.units = model.priced_units = priced_units
-    model.resources = priced_units.where("kind <> 'unserved'")
-    return model
+    def _assembled(self, tables: Tables, zones: DataFrame, lines: DataFrame, priced_units: DataFrame) -> "GridModel":
+        model = GridModel(tables, self.hourly_budget)
+        model.zones, model.lines = zones, lines
+        model.units = model.priced_units = priced_units
+        model.resources = priced_units.where("kind <> 'unserved'")
+        return model

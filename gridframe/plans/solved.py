@@ -100,12 +100,12 @@ class SolvedStudy:
 
         The fleet, the lines and the current values feed several checks each, so they are computed once up front.
         """
-        model = GridModel(self.model.tables)
+        model = GridModel(self.model.tables, self.model.hourly_budget)
         study = SolvedStudy(model, self.feed)
         model.zones, model.units, model.lines, study.current = materialize_all(
             self.model.zones, self.model.units, self.model.lines, self.current.drop("attempt", "written_at")
         )
-        model.resources = model.units.where("kind <> 'unserved'")
+        model.calendar, model.resources = self.model.calendar, model.units.where("kind <> 'unserved'")
         study.outputs = schedule.of_quantity(study.values, "output", "resource")
         study.flows = schedule.of_quantity(study.values, "flow", "line_name")
         faults = {

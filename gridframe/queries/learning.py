@@ -23,7 +23,9 @@ def representative_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone-day assigned to one of four typical demand shapes, which are learned over all cases."""
-    return demand_shapes.cluster_demand_shapes(GridModel.from_parquet(spark, data_dir).loads, new_folder(spark, "shapes"))
+    return demand_shapes.cluster_demand_shapes(
+        GridModel.from_parquet(spark, data_dir).loads, new_folder(spark, "shapes")
+    )
 
 
 def shortage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

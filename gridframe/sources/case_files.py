@@ -49,7 +49,9 @@ class RawCases:
         return cls(case_files.select("case_id").distinct(), explode_lines(latest_files(case_files)))
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, case_dirs: Sequence[str], capacity_folder: str = "results") -> "RawCases":
+    def from_folders(
+        cls, spark: SparkSession, case_dirs: Sequence[str], capacity_folder: str = "results"
+    ) -> "RawCases":
         """From case folders on a file system, given as paths or glob patterns. Their names must differ.
 
         A folder ``case_<n>`` is case n; any other name is hashed. ``cases`` also has the ``case_name``.
@@ -76,7 +78,9 @@ class RawCases:
             .agg(*exprs("min(case_name) AS case_name", "min(case_dir) AS first_dir", "max(case_dir) AS last_dir"))
             .where(f"if(first_dir = last_dir, true, {clash})")
         )
-        return cls(materialize(cases.select("case_id", "case_name")), lines.drop("case_dir", "case_name"), is_staged=True)
+        return cls(
+            materialize(cases.select("case_id", "case_name")), lines.drop("case_dir", "case_name"), is_staged=True
+        )
 
     def staged(self) -> "RawCases":
         """Split the text once, keeping the small list files apart from the large hourly ones, for repeated use."""

@@ -73,5 +73,7 @@ def explode_cells(lines: DataFrame) -> DataFrame:
         lines.where("row_idx > 0")
         .selectExpr("*", "posexplode(arrays_zip(header, cells)) AS (position, pair)")
         .where("pair.header IS NOT NULL")
-        .selectExpr("* EXCEPT (position, pair)", "position + 1 AS col_idx", "pair.header AS heading", "pair.cells AS cell")
+        .selectExpr(
+            "* EXCEPT (position, pair)", "position + 1 AS col_idx", "pair.header AS heading", "pair.cells AS cell"
+        )
     )

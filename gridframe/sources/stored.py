@@ -32,7 +32,9 @@ class _CommittedFolders:
     def superseded(self) -> list[str]:
         """The data folders that the table no longer uses."""
         used = {part.split("/")[1] for part in self._last_commit()["parts"].values()}
-        return sorted(f"{self.path}/data/{e.base_name}" for e in self._folder.entries("data") if e.base_name not in used)
+        return sorted(
+            f"{self.path}/data/{e.base_name}" for e in self._folder.entries("data") if e.base_name not in used
+        )
 
     def _last_commit(self) -> dict:
         names = [entry.base_name for entry in self._folder.entries("commits") if entry.extension == "json"]

@@ -29,7 +29,9 @@ def catch_up(monitor: Monitor, stream: DataFrame) -> None:
     monitor.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(monitor: Monitor, deliveries: DataFrame, table: str, inbox: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay(
+    monitor: Monitor, deliveries: DataFrame, table: str, inbox: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Backfill a monitor from past deliveries in the order of their arrival, and return its result.
 
     The stream stops after each batch and resumes for the next, as it does when run on a schedule.

@@ -19,9 +19,9 @@ Step = Callable[[DataFrame], DataFrame]
 class LedgerRule:
     """How a summary follows from deliveries.
 
-    ``select`` narrows the stream without state, where filters still reach the scan. ``record`` turns a batch into ledger
-    rows, ``resolve`` reduces old and new ledger rows regardless of order and repeats, and ``summarize`` gives the
-    summary. No summary row may span two values of ``bucket_by``.
+    ``select`` narrows the stream without state, where filters still reach the scan. ``record`` turns a batch into
+    ledger rows, ``resolve`` reduces old and new ledger rows regardless of order and repeats, and ``summarize`` gives
+    the summary. No summary row may span two values of ``bucket_by``.
     """
 
     bucket_by: Sequence[str]

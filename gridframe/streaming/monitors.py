@@ -35,7 +35,7 @@ def _readiness(arrivals: DataFrame) -> DataFrame:
             "required_seen",
             "ready_at",
             "size(filter(revision_times, revised_at -> revised_at > ready_at)) AS late_revisions",
-            "CASE WHEN ready_at IS NULL THEN 'waiting' WHEN late_revisions > 0 THEN 'revised' ELSE 'ready' END AS status",
+            "if(ready_at IS NULL, 'waiting', if(late_revisions > 0, 'revised', 'ready')) AS status",
         )
     )
 

@@ -13,7 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 12
-_ONE_TASK_BYTES = 32 << 20
+_SMALL_BYTES = 8 << 20
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,9 +44,9 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the optimiser's size estimate, for a scan the size of its files, is small. No job is run."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimiser's size estimate, for a scan the size of its files, is a few MB at most. No job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -54,7 +54,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their bytes and would gather such rows in a few tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

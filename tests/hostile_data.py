@@ -1,7 +1,7 @@
 """Made-up, deliberately corrupted input tables that keep nothing but their keys intact.
 
-They hold NaN and infinity, negative ratings, gaps in row numbers, clashing names, empty calendars, off-hour times, rows of
-cases that do not exist, and CSV text that is cut, ragged or wrongly quoted.
+They hold NaN and infinity, negative ratings, gaps in row numbers, clashing names, empty calendars, off-hour times, rows
+of cases that do not exist, and CSV text that is cut, ragged or wrongly quoted.
 """
 
 import math
@@ -15,10 +15,11 @@ from tests.tables import delivered, hour
 
 FIRST_ID = 900_000
 
-_NAMES = ["VoLL_1", "VoLL_2", "old_VoLL", "voll_1", "Customer_PV_a", 'a,"b"', "Ærø", "unit", "Unit", "unit ", "1", "𝒜", "ｚ"]
-_NAMES += [f"plant_{number}" for number in range(14)]
+_NAMES = ["VoLL_1", "VoLL_2", "old_VoLL", "voll_1", "Customer_PV_a", 'a,"b"', "Ærø", "unit", "Unit", "unit ", "1"]
+_NAMES += ["𝒜", "ｚ", *(f"plant_{number}" for number in range(14))]
 _FUELS = ["Gas", "gas", "Oil", "Peat"]
-_BAD_CELLS = ["", '""', " ", "NaN", "inf", "1e999", "1d", "0x10", " 2.0 ", "+.5e1", "3000000000", '"7"', '"1,5"', "1.5", '"open']
+_BAD_CELLS = ["", '""', " ", "NaN", "inf", "1e999", "1d", "0x10", " 2.0 ", "+.5e1", "3000000000"]
+_BAD_CELLS += ['"7"', '"1,5"', "1.5", '"open']
 
 
 def tables(seed: int, case_count: int = 40) -> dict[str, list[dict]]:
@@ -65,7 +66,9 @@ def _loaded_case(dice: _Dice, case_id: int) -> dict[str, list[dict]]:
         "hours_per_year": dice.choice([None, 0, -3, 1, 9, 9, 13, 24, 37]),
         "carry_rows": not dice.one_in(3),
         "has_expansion": dice.or_null(True, False),
-        "thermal_header": dice.or_null([layout.PLAIN_HEAT_RATE], [None], [layout.PLAIN_HEAT_RATE, layout.SECOND_FUEL_SEGMENT]),
+        "thermal_header": dice.or_null(
+            [layout.PLAIN_HEAT_RATE], [None], [layout.PLAIN_HEAT_RATE, layout.SECOND_FUEL_SEGMENT]
+        ),
     }
 
     def resource(kind: str) -> dict:
@@ -110,7 +113,9 @@ def _loaded_case(dice: _Dice, case_id: int) -> dict[str, list[dict]]:
         "resource_rows": resources,
         "capacity_rows": dice.numbered(70, capacity),
         "network_rows": dice.numbered(max(zone_count, line_count), network),
-        "expansion_rows": dice.numbered(4, lambda _: {"line_no": dice.or_null(*lines), "new_trans_capacity": dice.number(8)}),
+        "expansion_rows": dice.numbered(
+            4, lambda _: {"line_no": dice.or_null(*lines), "new_trans_capacity": dice.number(8)}
+        ),
         "flow_group_rows": dice.numbered(6, flow_group),
         "reserve_rows": parts(reserve, ["requirement", "zones", "other"], 3),
         "mapping_rows": parts(mapping, ["mover", "fuel", "storage", "renewable", "fuels"], 40),
@@ -121,7 +126,9 @@ def _loaded_case(dice: _Dice, case_id: int) -> dict[str, list[dict]]:
 
 def _series_cells(dice: _Dice, zone_count: int) -> list[dict]:
     sheets = {
-        "demand": (["Voll", "Time_Index", *(f"Demand_MW_z{zone + 1}" for zone in range(zone_count)), "demand_mw_z1"], 128),
+        "demand": (
+            ["Voll", "Time_Index", *(f"Demand_MW_z{zone + 1}" for zone in range(zone_count)), "demand_mw_z1"], 128
+        ),
         "fuels": (["Time_Index", *_FUELS[:3]], 8),
         "variability": (["Time_Index", *_NAMES], dice.choice([1, 1, 0.125])),
         "budget": (["Time_Index", *_NAMES], 1),
@@ -134,7 +141,9 @@ def _series_cells(dice: _Dice, zone_count: int) -> list[dict]:
                 if not dice.one_in(3):
                     value = dice.randint(1, 8) * scale / 8 if is_clean else dice.number(scale)
                 if is_clean or not dice.one_in(15):
-                    cells.append({"sheet": sheet, "series": name, "col_idx": col_idx, "row_idx": row_idx, "cell_value": value})
+                    cells.append(
+                        {"sheet": sheet, "series": name, "col_idx": col_idx, "row_idx": row_idx, "cell_value": value}
+                    )
     return cells
 
 
@@ -149,10 +158,16 @@ def _feed(dice: _Dice, year: int, resources: list[dict], lines: list[int]) -> li
         for (component, quantity), number in ((track, number) for track in sorted(tracks) for number in hours):
             if number == 4.5 and any(row["resource"] == component and row["kind"] == "thermal" for row in resources):
                 continue
-            key = {"weather_year": weather_year, "ts": hour(number, weather_year), "component": component, "quantity": quantity}
+            key = {
+                "weather_year": weather_year,
+                "ts": hour(number, weather_year),
+                "component": component,
+                "quantity": quantity,
+            }
             for attempt in dice.choice([[], *[[1]] * 8, [1, 2], [2, 3]]):
                 mw = dice.choice([0.0, 2**-30, -(2**-30)]) if dice.one_in(3) else dice.number(64)
-                rows += [{**key, "mw": mw, "attempt": attempt, "written_at": delivered(dice.randrange(50_000))}] * dice.choice([1, 1, 2])
+                row = {**key, "mw": mw, "attempt": attempt, "written_at": delivered(dice.randrange(50_000))}
+                rows += [row] * dice.choice([1, 1, 2])
     return rows
 
 
@@ -189,14 +204,19 @@ def _raw_case(dice: _Dice, case_id: int) -> dict[str, list[dict]]:
     for row in list(rows["case_files"]):
         if dice.one_in(3 if row["file_path"] == layout.CAPACITY_PATH else 30):
             text = _corrupted(dice, example_case.CASE.get(row["file_path"], "x\n"))
-            revised = {"revision": dice.choice([0, 2]), "csv_text": text, "written_at": delivered(dice.randrange(50_000))}
+            revised = {
+                "revision": dice.choice([0, 2]),
+                "csv_text": text,
+                "written_at": delivered(dice.randrange(50_000)),
+            }
             rows["case_files"] += [row, {**row, **revised}]
     return {**rows, "study_cases": []} if dice.one_in(12) else rows
 
 
 def _result_files(dice: _Dice, run_id: int) -> list[dict]:
     rows = []
-    for folder in dice.sample(["results_1998", "results1998", "results_1999", "results_20001", "copy", "results_2001_rerun"], 4):
+    folders = ["results_1998", "results1998", "results_1999", "results_20001", "copy", "results_2001_rerun"]
+    for folder in dice.sample(folders, 4):
         for name in [*layout.RESULT_FILES.values(), "job.out"]:
             times = [hour(number + 20).isoformat(dice.choice("T ")) for number in dice.choices([*range(9), 3.5], k=12)]
             times[0] = dice.choice([times[0] + ".250", "1998-02-30T00:00:00", "1998-01-01", "1998-01-01T24:00:00"])

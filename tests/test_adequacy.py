@@ -30,7 +30,9 @@ def test_storage_matches_an_hour_by_hour_simulation(spark, mixed_dir):
     assert len(rows) == len(years) and any(row.discharged_mwh > 0 for row in rows)
     for row in rows:
         stores = sorted(fleets[row.case_id, row.zone_no], key=lambda store: store.resource)
-        stores = [s for s in stores if all((value or 0) > 0 for value in (s.capacity_mw, s.energy_mwh, s.eff_in, s.eff_out))]
+        stores = [
+            s for s in stores if all((value or 0) > 0 for value in (s.capacity_mw, s.energy_mwh, s.eff_in, s.eff_out))
+        ]
         levels, short, charged, discharged = defaultdict(float), 0, 0, 0
         for now in sorted(years[row[:3]], key=lambda margin: margin.ts):
             spare, lack = max(now.margin_mw, 0), now.shortfall_mw
@@ -39,8 +41,11 @@ def test_storage_matches_an_hour_by_hour_simulation(spark, mixed_dir):
                 charge = min(spare, store.capacity_mw, (store.energy_mwh - levels[store.resource]) / store.eff_in)
                 discharge = min(lack, store.capacity_mw, levels[store.resource] * store.eff_out)
                 levels[store.resource] += charge * store.eff_in - discharge / store.eff_out
-                spare, lack, charged, discharged = spare - charge, lack - discharge, charged + charge, discharged + discharge
-        assert row[3:] == pytest.approx((short, charged, discharged, short - discharged, sum(levels.values())), abs=1e-6)
+                spare, lack = spare - charge, lack - discharge
+                charged, discharged = charged + charge, discharged + discharge
+        assert row[3:] == pytest.approx(
+            (short, charged, discharged, short - discharged, sum(levels.values())), abs=1e-6
+        )
 
 
 def test_firm_capacity_leaves_exactly_the_allowance(spark, mixed_dir):
@@ -51,7 +56,9 @@ def test_firm_capacity_leaves_exactly_the_allowance(spark, mixed_dir):
 
 
 def test_whole_years_lie_back_to_back_and_2020_is_short(spark, tmp_path):
-    edges = [start + step for start in np.cumsum([0, 8760, 8784, 8760, 8760, 8760, 8760, 8760]).tolist() for step in (0, 1)]
+    edges = [
+        start + step for start in np.cumsum([0, 8760, 8784, 8760, 8760, 8760, 8760, 8760]).tolist() for step in (0, 1)
+    ]
     cell = {"case_id": 1, "sheet": "demand", "series": "Demand_MW_z1", "col_idx": 1}
     tables = {
         "study_cases": [{"case_id": 1, "first_year": 2015, "last_year": 2021, "carry_rows": True}],
@@ -59,7 +66,9 @@ def test_whole_years_lie_back_to_back_and_2020_is_short(spark, tmp_path):
         "series_cells": [{**cell, "row_idx": row_idx, "cell_value": row_idx} for row_idx in edges],
     }
     stamps = [hour(number, year) for year in range(2015, 2022) for number in (0, 8783 if year == 2016 else 8759)]
-    assert rows_of(series.zonal_loads(spark, write_tables(tmp_path, tables)), "ts", "demand_mw") == list(zip(stamps, edges[1:]))
+    assert rows_of(series.zonal_loads(spark, write_tables(tmp_path, tables)), "ts", "demand_mw") == list(
+        zip(stamps, edges[1:])
+    )
 
 
 def test_ranks_by_band_equal_a_plain_sort(spark):
@@ -106,7 +115,9 @@ def test_bootstrap_bounds_match_the_exact_resampling_distribution(spark, sample_
     intervals = results.unserved_energy_confidence(spark, sample_dir)
     assert rows_of(intervals) == rows_of(results.unserved_energy_confidence(spark, sample_dir))
     for row in intervals.collect():
-        years = [f.nse_mwh for f in runs[row[:1]] if f.folder in (f"results{f.weather_year}", f"results_{f.weather_year}")]
+        years = [
+            f.nse_mwh for f in runs[row[:1]] if f.folder in (f"results{f.weather_year}", f"results_{f.weather_year}")
+        ]
         assert (row.year_count, row.eue_mwh) == pytest.approx((len(years), np.mean(years)))
         assert row.std_error_mwh == pytest.approx(np.std(years) / math.sqrt(len(years)))
         assert min(years) - 1e-6 <= row.low_mwh <= row.high_mwh <= max(years) + 1e-6

@@ -85,11 +85,17 @@ def test_only_valid_cases_get_a_model(stored, table):
 
 
 def test_unreadable_numbers_are_quarantined_with_their_place(stored):
-    assert rows_of(stored("inputs/unreadable_numbers")) == [(IDS["bad_number"], THERMAL, 1, 5, "Min_Power", "a quarter")]
+    assert rows_of(stored("inputs/unreadable_numbers")) == [
+        (IDS["bad_number"], THERMAL, 1, 5, "Min_Power", "a quarter")
+    ]
 
 
 def test_optional_files_may_be_absent(stored):
-    assert rows_of(stored("model/lines", "no_expansion"), "line_name", "rating_mw") == [("1", 100), ("2", 40), ("3", 20)]
+    assert rows_of(stored("model/lines", "no_expansion"), "line_name", "rating_mw") == [
+        ("1", 100),
+        ("2", 40),
+        ("3", 20),
+    ]
     assert stored("model/units", "no_rooftop").count() == 7
 
 

@@ -38,7 +38,8 @@ def test_quoted_names_read_back_unchanged(spark, names):
 
 def test_numbers(spark):
     readable = {"1": 1, " -2.50 ": -2.5, "+.5": 0.5, "5.": 5, "1E-7": 1e-7, "2e+3": 2000}
-    unreadable = ["", " ", ".", "e5", "1e", "NaN", "Infinity", "1e999", "1d", "1f", "0x1p3", "1,5", "1 0", "\t1", "1\r", "١"]
+    unreadable = ["", " ", ".", "e5", "1e", "NaN", "Infinity", "1e999", "1d", "1f", "0x1p3"]
+    unreadable += ["1,5", "1 0", "\t1", "1\r", "١"]
     assert evaluate(spark, as_number("text"), [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -48,8 +49,17 @@ def test_ints(spark):
 
 
 def test_times_know_no_zone(spark):
-    readable = {"1998-04-05T02:00:00": datetime(1998, 4, 5, 2), "1998-01-01 00:00:00.5": datetime(1998, 1, 1, 0, 0, 0, 500000)}
-    unreadable = ["1998-01-01", "1998-1-1 00:00:00", "1998-02-30 00:00:00", "1998-01-01 24:00:00", "1998-01-01T00:00:00Z"]
+    readable = {
+        "1998-04-05T02:00:00": datetime(1998, 4, 5, 2),
+        "1998-01-01 00:00:00.5": datetime(1998, 1, 1, 0, 0, 0, 500000),
+    }
+    unreadable = [
+        "1998-01-01",
+        "1998-1-1 00:00:00",
+        "1998-02-30 00:00:00",
+        "1998-01-01 24:00:00",
+        "1998-01-01T00:00:00Z",
+    ]
     assert evaluate(spark, as_time("text"), [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -66,7 +76,9 @@ def test_a_file_without_lines_keeps_a_header_row(spark):
 
 def test_lines_keep_their_number_across_splits(spark, tmp_path):
     body = "".join(f"{number},x\r\n" + "\n" * (number % 3) for number in range(1, 5001))
-    example_case.write_folder(tmp_path, {"a b+c.csv": BYTE_ORDER_MARK + "n,name\n" + body, "d.csv": "\n" * 9000 + "m\n1"})
+    example_case.write_folder(
+        tmp_path, {"a b+c.csv": BYTE_ORDER_MARK + "n,name\n" + body, "d.csv": "\n" * 9000 + "m\n1"}
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         lines = scan_lines(spark, [str(tmp_path)], "substring_index(path, '/', -1) AS name").where("row_idx > 0")
         assert rows_of(lines, "name", "row_idx", "header", "cells") == [

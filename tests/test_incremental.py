@@ -16,7 +16,9 @@ from tests.tables import delivered, frame, hour, rows_of
 
 def feed(spark, *values, component="VoLL_1", quantity="output"):
     """Feed rows from (hour, MW, attempt)."""
-    rows = [(1, 1998, hour(number), component, quantity, mw, attempt, delivered(attempt)) for number, mw, attempt in values]
+    rows = [
+        (1, 1998, hour(number), component, quantity, mw, attempt, delivered(attempt)) for number, mw, attempt in values
+    ]
     return frame(spark, schema_of("schedule_feed"), rows)
 
 
@@ -62,14 +64,21 @@ def test_the_highest_attempt_wins_even_without_a_value(spark, tmp_path):
 
 def test_an_empty_revision_still_holds_off_older_ones(spark, tmp_path):
     def files(*revisions):
-        rows = [(case, CAPACITY_PATH, revision, "Resource,EndCap\n" + body, delivered(0)) for case, revision, body in revisions]
+        rows = [
+            (case, CAPACITY_PATH, revision, "Resource,EndCap\n" + body, delivered(0))
+            for case, revision, body in revisions
+        ]
         return frame(spark, schema_of("case_files"), rows)
 
     table = CapacityTable(spark, str(tmp_path), 2)
     first = files((1, 1, "a,1\nb,2\n"), (2, 1, "c,3\nd,4\n"), (3, 1, "e,5\ne,5\n"))
     for batch in (first, files((1, 3, ""), (2, 2, "d,9\n")), first):
         table.merge(batch)
-    assert rows_of(table.read(), "case_id", "row_idx", "resource", "endcap") == [(2, 1, "d", 9), (3, 1, "e", 5), (3, 2, "e", 5)]
+    assert rows_of(table.read(), "case_id", "row_idx", "resource", "endcap") == [
+        (2, 1, "d", 9),
+        (3, 1, "e", 5),
+        (3, 2, "e", 5),
+    ]
 
 
 def test_late_hours_join_episodes_and_corrections_split_or_remove_them(spark, tmp_path):
@@ -104,7 +113,9 @@ def test_a_stop_between_ledger_and_summary_loses_and_doubles_nothing(spark, tmp_
 
 
 def test_a_repeated_flow_alerts_once_across_restarts(spark, tmp_path):
-    limits = frame(spark, "case_id bigint, line_name string, forward_mw double, reverse_mw double", [(1, "4", 10.0, None)])
+    limits = frame(
+        spark, "case_id bigint, line_name string, forward_mw double, reverse_mw double", [(1, "4", 10.0, None)]
+    )
     for values in ([(0, 12.0, 1), (1, -99.0, 1), (2, 10.0, 1)], [(0, 12.0, 1), (0, 11.0, 2), (3, float("nan"), 1)]):
         alerts = FlowAlerts(limits, str(tmp_path))
         deliver(alerts, feed(spark, *values, component="4", quantity="flow"), tmp_path)

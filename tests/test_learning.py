@@ -116,16 +116,21 @@ def test_demand_shapes_settle_and_beat_grouping_by_peak(spark, sample_dir, tmp_p
     distances = ((shapes.to_numpy()[:, None] - means) ** 2).sum(axis=2)
     assert len(means) == 4 and np.allclose(found.distance_sq, distances[np.arange(len(found)), found.cluster_no])
     assert (distances.argmin(axis=1) == found.cluster_no).mean() >= 0.98
-    assert found.distance_sq.sum() <= ((shapes - shapes.groupby(shapes.idxmax(axis=1) // 6).transform("mean")) ** 2).sum().sum()
+    by_peak = shapes.groupby(shapes.idxmax(axis=1) // 6).transform("mean")
+    assert found.distance_sq.sum() <= ((shapes - by_peak) ** 2).sum().sum()
     assert np.allclose([row[-1] for row in rows_of(StoredTable(spark, f"{tmp_path}/mean_shapes").read())], means)
 
-    again = demand_shapes.cluster_demand_shapes(loads.repartition(5), str(tmp_path)).toPandas().set_index(day).sort_index()
-    assert again.cluster_no.equals(found.cluster_no)
+    again = demand_shapes.cluster_demand_shapes(loads.repartition(5), str(tmp_path)).toPandas()
+    assert again.set_index(day).sort_index().cluster_no.equals(found.cluster_no)
 
 
-@pytest.mark.parametrize(("peaks", "cluster_count"), [([2, 2, 2], 1), ([2, 3, 3, 5], 3), ([2] * 200 + [3, 4, 9, 10], 4)])
+@pytest.mark.parametrize(
+    ("peaks", "cluster_count"), [([2, 2, 2], 1), ([2, 3, 3, 5], 3), ([2] * 200 + [3, 4, 9, 10], 4)]
+)
 def test_clusters_are_as_many_as_the_distinct_shapes_allow(spark, tmp_path, peaks, cluster_count):
-    rows = [(1, 1998, zone, hour(h), float(peak if h == 0 else 1)) for zone, peak in enumerate(peaks) for h in range(24)]
+    rows = [
+        (1, 1998, zone, hour(h), float(peak if h == 0 else 1)) for zone, peak in enumerate(peaks) for h in range(24)
+    ]
     found = demand_shapes.cluster_demand_shapes(frame(spark, LOADS, rows), str(tmp_path))
     assert rows_of(found.select("cluster_no").distinct()) == [(number,) for number in range(cluster_count)]
 
@@ -153,7 +158,8 @@ def test_shortage_risk_holds_up_on_years_it_never_saw(spark, sample_dir, tmp_pat
 
 
 def test_filling_beats_interpolation_without_seeing_the_hidden_cells(spark, sample_dir, tmp_path):
-    profiles, key = materialize(GridModel.from_parquet(spark, sample_dir).renewable_profiles), ["case_id", "series", "row_idx"]
+    key = ["case_id", "series", "row_idx"]
+    profiles = materialize(GridModel.from_parquet(spark, sample_dir).renewable_profiles)
     filled = gap_filling.fill_gaps(profiles, str(tmp_path)).toPandas().set_index(key).sort_index()
     values = profiles.toPandas().set_index(key).sort_index().cell_value
     visible = values.where(values.index.get_level_values("row_idx") % 17 != 0)
@@ -161,7 +167,9 @@ def test_filling_beats_interpolation_without_seeing_the_hidden_cells(spark, samp
 
     by_series = visible.groupby(key[:2])
     yardstick = pd.concat([by_series.ffill(), by_series.bfill()], axis=1).mean(axis=1).fillna(0)[filled.index]
-    error, yardstick_error = (math.sqrt(((guess - filled.actual_cf) ** 2).mean()) for guess in (filled.filled_cf, yardstick))
+    error, yardstick_error = (
+        math.sqrt(((guess - filled.actual_cf) ** 2).mean()) for guess in (filled.filled_cf, yardstick)
+    )
     assert error < 0.9 * yardstick_error
     assert StoredTable(spark, f"{tmp_path}/fill_error").read().first().rmse == pytest.approx(error)
 
@@ -173,8 +181,12 @@ def test_filling_beats_interpolation_without_seeing_the_hidden_cells(spark, samp
 def test_wide_gaps_follow_the_daily_cycle(spark, tmp_path):
     sun = sunshine(480)
     holed = np.where((np.arange(480) >= 144) & (np.arange(480) < 264), np.nan, sun)
-    filled = gap_filling.fill_gaps(cells(spark, sun=holed, empty=[np.nan] * 3), str(tmp_path)).where("data_role = 'gap'")
-    assert [row[2] for row in rows_of(filled, "series", "row_idx", "filled_cf")] == pytest.approx([0] * 3 + [*sun[144:264]], abs=0.01)
+    filled = gap_filling.fill_gaps(cells(spark, sun=holed, empty=[np.nan] * 3), str(tmp_path)).where(
+        "data_role = 'gap'"
+    )
+    assert [row[2] for row in rows_of(filled, "series", "row_idx", "filled_cf")] == pytest.approx(
+        [0] * 3 + [*sun[144:264]], abs=0.01
+    )
 
 
 @pytest.mark.parametrize("block_rows", [4096, 50])
@@ -196,14 +208,18 @@ def test_planted_spikes_and_stuck_values_are_the_only_anomalies(spark, block_row
 def test_synthetic_years_keep_the_statistics_but_not_the_values(spark):
     hours = 24 * 60
     wind = breeze(3 * hours, 6)
-    history = pd.DataFrame({"Load_z1": 900 - 400 * wind, "sun": sunshine(3 * hours) * breeze(3 * hours, 7), "wind": wind})
+    history = pd.DataFrame(
+        {"Load_z1": 900 - 400 * wind, "sun": sunshine(3 * hours) * breeze(3 * hours, 7), "wind": wind}
+    )
     place = "case_id bigint, weather_year int, zone_no int, hour_no bigint"
 
     def rows(name, *kind):
         return [(1, 1998 + row // hours, 1, row % hours, *kind, name, value) for row, value in enumerate(history[name])]
 
     loads = frame(spark, f"{place}, load_name string, demand_mw double", rows("Load_z1"))
-    factors = frame(spark, f"{place}, kind string, resource string, cf double", rows("sun", "vre") + rows("wind", "vre"))
+    factors = frame(
+        spark, f"{place}, kind string, resource string, cf double", rows("sun", "vre") + rows("wind", "vre")
+    )
     years = weather_years.synthetic_years(loads, factors, draws=8)
     assert rows_of(years) == rows_of(weather_years.synthetic_years(loads.repartition(3), factors, draws=8))
 

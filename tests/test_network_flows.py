@@ -62,7 +62,8 @@ def test_serving_in_order_of_cost_beats_every_other_flow_pattern(lines, need, of
     def cost_of(flows):
         steps = [[cost for cost, home, mw in offers if home == zone for _ in range(mw)] for zone in range(4)]
         pairs = list(zip(steps, production(flows)))
-        return sum(sum(costs[:mw]) for costs, mw in pairs) if all(0 <= mw <= len(costs) for costs, mw in pairs) else np.inf
+        possible = all(0 <= mw <= len(costs) for costs, mw in pairs)
+        return sum(sum(costs[:mw]) for costs, mw in pairs) if possible else np.inf
 
     taken, flows = Grid(np.array(lines, dtype=float)).serve(dict(enumerate(need)), [offer[1:] for offer in offers])
     patterns = product(*(range(-reverse, forward + 1) for _, _, forward, reverse in lines))
@@ -103,7 +104,8 @@ def test_dispatch_cost_pays_each_offer_for_the_load_it_newly_reaches(spark, mixe
     def least_cost(case_cuts, loads, offers):
         balance, cost = defaultdict(float, {zone.zone_no: -zone.net_mw for zone in loads}), 0
         unmet = least_unmet(case_cuts, balance)
-        for offer in sorted((offer for offer in offers if offer.marginal_cost is not None), key=lambda o: o.marginal_cost):
+        priced = [offer for offer in offers if offer.marginal_cost is not None]
+        for offer in sorted(priced, key=lambda offer: offer.marginal_cost):
             balance[offer.zone_no] += offer.offer_mw
             before, unmet = unmet, least_unmet(case_cuts, balance)
             cost += offer.marginal_cost * (before - unmet)
@@ -114,5 +116,7 @@ def test_dispatch_cost_pays_each_offer_for_the_load_it_newly_reaches(spark, mixe
     assert len(rows) == len(loads) and any(row.isolated_cost is None for row in rows)
     for row in rows:
         without_lines = [(inside, 0) for inside, _ in cuts[row.case_id]]
-        expected = [least_cost(case_cuts, loads[row[:3]], offers[row[:3]]) for case_cuts in (without_lines, cuts[row.case_id])]
+        expected = [
+            least_cost(case_cuts, loads[row[:3]], offers[row[:3]]) for case_cuts in (without_lines, cuts[row.case_id])
+        ]
         assert np.array(row[3:], dtype=float) == pytest.approx(expected, rel=1e-9, abs=1e-5, nan_ok=True)

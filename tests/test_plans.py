@@ -68,7 +68,7 @@ def test_leading_rows_are_the_same_block_by_block(spark, mixed_dir):
 
 @pytest.mark.parametrize("name", ["screening_unserved_energy", "area_balance"])
 def test_results_are_the_same_under_the_plans_of_a_large_cluster(spark, mixed_dir, monkeypatch, name):
-    monkeypatch.setattr(workspace, "_ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(workspace, "_SMALL_BYTES", 0)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -38,7 +38,9 @@ def test_each_file_has_its_own_columns_and_empty_cells_for_gaps(spark, tmp_path)
         (2, 1998, "demand", hour(0), 1, "z", None),
         (3, 1998, "thermal", hour(0), 0, "not due", 1.0),
     ]
-    ResultFolders(spark, tmp_path).write(frame(spark, FOLDERS, [(1, 1998), (2, 1998), (2, 1999)]), frame(spark, VALUES, values))
+    ResultFolders(spark, tmp_path).write(
+        frame(spark, FOLDERS, [(1, 1998), (2, 1998), (2, 1999)]), frame(spark, VALUES, values)
+    )
     texts = texts_in(tmp_path)
     assert len(texts) == 3 * 7
     assert texts[f"case_1/results_1998/{RESULT_FILES['thermal']}"].splitlines() == [
@@ -64,7 +66,9 @@ def test_values_and_names_read_back_exactly_and_are_never_overwritten(spark, tmp
     store.refuse_existing(folders)
     store.write(folders, frame(spark, VALUES, values))
     read = result_values(result_lines(store.scan()))
-    assert sorted(read.selectExpr("run_id", "weather_year", "variable", "ts", "0", "component", "mw").collect()) == sorted(values)
+    assert sorted(
+        read.selectExpr("run_id", "weather_year", "variable", "ts", "0", "component", "mw").collect()
+    ) == sorted(values)
 
     with pytest.raises(FileExistsError, match="case_7/results_1998"):
         store.refuse_existing(frame(spark, FOLDERS, [(7, 1998), (7, 1999)]))
@@ -80,7 +84,10 @@ def test_a_stopped_study_ends_like_one_that_never_stopped(spark, data_root, tmp_
     before = identities_in(stopped)
 
     outcomes = complete_study(model, str(stopped)).where("outcome <> 'written'")
-    assert rows_of(outcomes, "case_id", "weather_year", "outcome", "file_count") == [(1, 1998, "kept", 7), (1, 1999, "redone", 7)]
+    assert rows_of(outcomes, "case_id", "weather_year", "outcome", "file_count") == [
+        (1, 1998, "kept", 7),
+        (1, 1999, "redone", 7),
+    ]
     assert texts_in(stopped) == texts_in(whole)
     after = identities_in(stopped)
     assert all(after[path] == before[path] for path in left_behind)
@@ -100,7 +107,8 @@ def test_load_lists_suspect_lines_and_can_be_repeated(spark, tmp_path):
     text = "DateTime,1\n1998-01-01 00:00:00,5\nnoon,6\n1998-01-01 02:00:00\n"
     files = frame(spark, FILES, [(1, "results_1998", "flows.csv", text)] * 2 + [(1, "copy", "demand.csv", "z\n1\n")])
     assert rows_of(load_results(files, str(tmp_path))) == rows_of(load_results(files, str(tmp_path)))
-    assert StoredTable(spark, f"{tmp_path}/result_values").read().where("variable = 'flow' AND weather_year = 1998").count() == 3
+    values = StoredTable(spark, f"{tmp_path}/result_values").read()
+    assert values.where("variable = 'flow' AND weather_year = 1998").count() == 3
     suspects = StoredTable(spark, f"{tmp_path}/suspect_lines").read()
     assert rows_of(suspects, "row_idx", "unreadable_time", "cell_count") == [(2, True, 2), (3, False, 1)]
 

@@ -4,6 +4,7 @@ import pytest
 
 from gridframe.jobs.conversion import screen_cases
 from gridframe.operators import dispatch, exports, fleet, reports, schedule, timeseries, unserved
+from gridframe.plans.model import GridModel
 from gridframe.plans.solved import SolvedStudy
 from gridframe.sources.case_files import RawCases
 from gridframe.sources.result_files import result_lines, result_values
@@ -45,7 +46,11 @@ def test_network(model):
         ("2", "South", 40, 0.4),
         ("3", "North", 30, 0.3),
     ]
-    assert rows_of(model.limits, "line_name", "forward_mw", "reverse_mw") == [("1", 150, 75), ("2", 30, 40), ("3", 30, 30)]
+    assert rows_of(model.limits, "line_name", "forward_mw", "reverse_mw") == [
+        ("1", 150, 75),
+        ("2", 30, 40),
+        ("3", 30, 30),
+    ]
     assert rows_of(model.interface_members, "flow_group", "line_name", "flow_sign", "max_mw") == [
         ("NS", "1", 1, 120),
         ("NS", "2", -1, 120),
@@ -57,7 +62,15 @@ def test_fleet(model):
     assert rows_of(model.fuel_prices, "fuel", "price") == [("Gas", 4), ("Oil", 12)]
     assert rows_of(model.parameters, "voll", "reg_fraction") == [(5000, 0.05)]
     units = fleet.unit_specifications(model.priced_units, model.mappings)
-    columns = ["resource", "capacity_mw", "prime_mover", "marginal_cost", "startup_cost", "ramp_down_pu_min", "technology"]
+    columns = [
+        "resource",
+        "capacity_mw",
+        "prime_mover",
+        "marginal_cost",
+        "startup_cost",
+        "ramp_down_pu_min",
+        "technology",
+    ]
     assert rows_of(units, *columns) == [
         ("Customer_PV_s", 20, "PVe", None, 0, None, None),
         ("VoLL_1", 1e6, "CC", 5000, 0, 1000, None),
@@ -87,6 +100,11 @@ def test_hydro_follows_one_sheet_all_year_unless_read_hour_by_hour(model):
     assert series_of(model.availability, "resource", "cf_hourly_min * capacity_mw")["hydro_n"] == [20, 10, 10, 20]
 
 
+def test_the_hourly_reading_of_the_budget_can_drive_the_whole_model(model):
+    cautious = GridModel(model.tables, hourly_budget=True).with_stored_entities()
+    assert rows_of(cautious.margins, "sum(shortfall_mw)") == [(140,)]
+
+
 def test_forecast_windows_of_any_layout(model):
     windows = timeseries.forecast_windows(model.loads.where("zone_no = 1"), {"overlap": (3, 1), "gaps": (1, 3)})
     assert rows_of(windows, "layout", "window_idx", "step_no", "demand_mw") == [
@@ -126,5 +144,7 @@ def test_audits_find_the_planted_faults(study):
     assert series_of(study.interface_flows, "flow_group", "excess_mw") == {"NS": [0, 0, 10, 0], "Spur": [0, 0, 0, 10]}
     assert series_of(study.storage_state, "resource", "soc_mwh") == {"batt_s": [9, 4, 4, -2]}
     assert series_of(study.regulation_headroom, "case_id", "headroom_mw") == {0: [140, 6, 10, 48]}
-    assert rows_of(study.output_audit.where("excess_mw > 0"), "resource", "hour(ts)", "excess_mw") == [("hydro_n", 3, 5)]
+    assert rows_of(study.output_audit.where("excess_mw > 0"), "resource", "hour(ts)", "excess_mw") == [
+        ("hydro_n", 3, 5)
+    ]
     assert rows_of(study.audit_summary()) == [(0, 1998, 0, 0, 1, 1, 1, 1, 2, 2, False)]
