@@ -90,18 +90,25 @@ def merit_order_dispatch(offers: DataFrame) -> DataFrame:
 
 
 def supply_margin(loads: DataFrame, availability: DataFrame, resources: DataFrame) -> DataFrame:
-    """Each zone's hourly spare or lacking supply.
+    """Each zone's hourly spare or lacking supply, and ``eligible_mw``, the part of its supply that may regulate.
 
     Supply is the zone's whole capacity less what the weather withholds, so this needs neither costs nor a row per
     thermal unit and hour.
     """
-    withheld = total(f"{_FULL_OFFER} - {positive_part('available_mw')}", _IS_SUPPLY)
-    installed = resources.where(_IS_SUPPLY).groupBy(*ZONE).agg(*exprs(f"sum({_FULL_OFFER}) AS installed_mw"))
-    return _with_margin(
-        _zone_hours(_stacked(loads, availability), f"{withheld} AS withheld_mw")
-        .join(lookup(installed), ZONE, "left")
-        .selectExpr("*", "must_run_mw + (coalesce(installed_mw, 0) - withheld_mw) AS supply_mw")
+    groups = {"all": _IS_SUPPLY, "members": f"{_IS_SUPPLY} AND reg_max > 0"}
+    lost = f"{_FULL_OFFER} - {positive_part('available_mw')}"
+    withheld = (f"{total(lost, units)} AS {name}_withheld" for name, units in groups.items())
+    installed = (f"{total(_FULL_OFFER, units)} AS {name}_installed" for name, units in groups.items())
+    hours = (
+        _zone_hours(_stacked(loads, availability), *withheld)
+        .join(lookup(resources.groupBy(*ZONE).agg(*exprs(*installed))), ZONE, "left")
+        .selectExpr(
+            "*",
+            "must_run_mw + (coalesce(all_installed, 0) - all_withheld) AS supply_mw",
+            f"{positive_part('members_installed - members_withheld')} AS eligible_mw",
+        )
     )
+    return _with_margin(hours, "eligible_mw")
 
 
 def priced_supply_margin(dispatch: DataFrame) -> DataFrame:

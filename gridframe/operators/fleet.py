@@ -240,6 +240,12 @@ def reserve_members(resources: DataFrame) -> DataFrame:
     )
 
 
+def storage_reserve(resources: DataFrame) -> DataFrame:
+    """Per case, ``storage_mw``: the regulation that its member stores can hold while they stand idle."""
+    members = resources.where("kind = 'storage' AND reg_max > 0 AND capacity_mw > 0")
+    return members.groupBy("case_id").agg(*exprs("sum(capacity_mw) AS storage_mw"))
+
+
 def fleet_diff(resources: DataFrame, cases: DataFrame) -> DataFrame:
     """The units that a scenario adds, removes or changes compared with its direct base case.
 

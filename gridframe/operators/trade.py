@@ -4,6 +4,8 @@ Each hour of each case is a small network-flow problem of its own. Spark gathers
 row, joins the case's lines to it and spreads the rows over the cluster; ``Grid.serve`` solves each exactly.
 """
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from gridframe.keys import CASE, CASE_YEAR, HOUR
 from gridframe.operators.joins import lookup
 from gridframe.operators.topology import packed_grids
 
+_RESERVE_NODE = 0
 _ONCE_PER_ZONE = "coalesce(merit_rank, 1) = 1"
 
 
@@ -38,6 +41,43 @@ def unserved_with_trade(margins: DataFrame, lines: DataFrame, calendar: DataFram
     )
 
 
+def unserved_with_reserve(
+    margins: DataFrame, requirement: DataFrame, storage_reserve: DataFrame, lines: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Each hour's least unserved power with trade, if regulation is held back before any load is served.
+
+    ``margins`` carries ``eligible_mw``, the part of a zone's supply that may hold regulation. The case's idle stores
+    hold ``storage_reserve`` for free. The rest of the requirement is the demand of an extra node, which every zone can
+    feed up to its eligible supply, so that load and reserve compete for the same megawatts in one maximum flow.
+    """
+    from_units = positive_part("coalesce(requirement_mw, 0) - coalesce(storage_mw, 0)")
+    hours = (
+        margins.groupBy(*HOUR)
+        .agg(
+            *exprs(
+                "sum(shortfall_mw) AS short_mw",
+                "sum(eligible_mw) AS eligible_mw",
+                f"sum(least(eligible_mw, {positive_part('margin_mw')})) AS idle_mw",
+                f"{_gathered('zone_no, greatest(shortfall_mw, eligible_mw - margin_mw)')} AS loads",
+                f"{_gathered('0, zone_no, greatest(margin_mw, eligible_mw)')} AS offers",
+                f"{_gathered(f'zone_no, {_RESERVE_NODE}, eligible_mw, 0')} AS feeders",
+            )
+        )
+        .join(requirement.join(lookup(storage_reserve), CASE, "left"), HOUR, "left")
+        .selectExpr(
+            "*",
+            f"least({from_units}, eligible_mw) AS held_mw",
+            f"if(short_mw > 0 OR idle_mw < held_mw, concat(loads, array({_RESERVE_NODE}, held_mw)), array()) AS needs",
+        )
+    )
+    return _cleared(hours, lines, calendar, "concat(coalesce(grid, array()), feeders)").selectExpr(
+        *HOUR,
+        "requirement_mw",
+        f"{snap(f'{from_units} - held_mw')} AS reserve_shortfall_mw",
+        f"{snap('coalesce(market.unmet_mw, 0)')} AS nse_mw",
+    )
+
+
 def cost_with_trade(dispatch: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each hour's least dispatch cost without and with trade, null where the priced offers cannot meet the net load."""
     priced = "marginal_cost IS NOT NULL AND offer_mw > 0"
@@ -79,28 +119,25 @@ def net_exports(flows: DataFrame) -> DataFrame:
     return flows.selectExpr(*HOUR, "stack(2, from_zone, mw, to_zone, -mw) AS (zone_no, mw)")
 
 
-def _gathered(numbers: str, where: str) -> str:
+def _gathered(numbers: str, where: str = "true") -> str:
     """Aggregate: the ``numbers`` of all rows that meet ``where``, one row after another in a flat array."""
     return f"flatten(collect_list(array({numbers})) FILTER (WHERE {where}))"
 
 
-def _cleared(hours: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def _cleared(hours: DataFrame, lines: DataFrame, calendar: DataFrame, network: str = "grid") -> DataFrame:
     """Add ``market``: the outcome of serving ``needs`` (zone, MW) from ``offers`` (cost, zone, MW), cheapest first.
 
-    Its fields are null where nothing can be traded, for want of lines or needs. The case's lines are copied once per
-    week, so that no join key holds more than 168 hours.
+    Its fields are null where nothing can be traded, for want of a ``network`` or of needs. The case's ``grid`` is
+    copied once per week, so that no join key holds more than 168 hours.
     """
 
     @F.pandas_udf("unmet_mw double, cost double, flows array<double>")
-    def clear(case_ids: pd.Series, packed_lines: pd.Series, needs: pd.Series, offers: pd.Series) -> pd.DataFrame:
-        grids, outcomes = {}, []
-        for case_id, packed, needed, offered in zip(case_ids, packed_lines, needs, offers):
-            if packed is None:
-                outcomes.append((None, None, None))
-                continue
-            if case_id not in grids:
-                grids[case_id] = Grid(packed)
-            outcomes.append(_clear_hour(grids[case_id], needed, offered))
+    def clear(networks: pd.Series, needs: pd.Series, offers: pd.Series) -> pd.DataFrame:
+        grid_of = lru_cache(maxsize=256)(lambda packed: Grid(np.frombuffer(packed)))
+        outcomes = [
+            (None, None, None) if packed is None else _clear_hour(grid_of(packed.tobytes()), needed, offered)
+            for packed, needed, offered in zip(networks, needs, offers)
+        ]
         return pd.DataFrame(outcomes, columns=["unmet_mw", "cost", "flows"])
 
     weeks = calendar.selectExpr(*CASE_YEAR, f"explode(sequence(0, (hour_count - 1) div {HOURS_PER_WEEK})) AS week")
@@ -108,7 +145,7 @@ def _cleared(hours: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFra
     return (
         hours.selectExpr("*", week)
         .join(lookup(packed_grids(lines).join(weeks, CASE)), [*CASE_YEAR, "week"], "left")
-        .withColumn("market", clear("case_id", F.expr("if(size(needs) > 0, grid, NULL)"), "needs", "offers"))
+        .withColumn("market", clear(F.expr(f"if(size(needs) > 0, {network}, NULL)"), "needs", "offers"))
     )
 
 

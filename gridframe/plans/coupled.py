@@ -23,7 +23,7 @@ class CoupledDispatch:
 
     def __init__(self, model: GridModel):
         self._model = model
-        weather = [*UNIT_HOUR, "zone_no", "unit_no", "kind", "capacity_mw", "cf_hourly_min", "available_mw"]
+        weather = [*UNIT_HOUR, "zone_no", "unit_no", "kind", "capacity_mw", "reg_max", "cf_hourly_min", "available_mw"]
         self._loads, self._availability, self._stack = materialize_all(
             model.loads.selectExpr(*ZONE_HOUR, "demand_mw"),
             model.availability.selectExpr(*weather),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.keys import HOUR, UNIT_HOUR
-from gridframe.operators import dispatch, storage, trade
+from gridframe.operators import dispatch, fleet, storage, trade
 from gridframe.plans.coupled import CoupledDispatch
 from gridframe.plans.model import GridModel
 
@@ -42,6 +42,14 @@ def unserved_energy_with_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade.unserved_with_trade(model.margins, model.usable_lines, model.calendar)
 
 
+def unserved_energy_with_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's unserved power with trade when the regulation requirement must be held back first."""
+    model = GridModel.from_parquet(spark, data_dir)
+    return trade.unserved_with_reserve(
+        model.margins, model.requirement, fleet.storage_reserve(model.resources), model.usable_lines, model.calendar
+    )
+
+
 def dispatch_cost_with_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's least dispatch cost with trade, against that of isolated zones."""
     model = GridModel.from_parquet(spark, data_dir)

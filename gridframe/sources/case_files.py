@@ -14,6 +14,7 @@ from gridframe.keys import CASE
 from gridframe.operators.rows import first_rows
 from gridframe.sources import layout
 from gridframe.sources.csv_lines import explode_cells, explode_lines, scan_lines
+from gridframe.sources.filesystem import qualified
 from gridframe.sources.tables import SCHEMAS
 from gridframe.workspace import concurrently, materialize
 
@@ -58,11 +59,12 @@ class RawCases:
         ``capacity_folder`` is the subfolder in which the expansion run left the built capacities and lines.
         """
         paths = {path.replace("results/", f"{capacity_folder}/"): path for path in layout.CASE_PATHS}
-        patterns = [f"{folder.rstrip('/')}/{{{','.join(paths)}}}" for folder in case_dirs]
-        parts = literal(f"^(.*/([^/]+))/({'|'.join(map(re.escape, paths))})$")
+        parents = "|".join(sorted({_parent_pattern(qualified(spark, folder)) for folder in case_dirs}))
+        parts = literal(f"^((?:{parents})/([^/]+))/({'|'.join(map(re.escape, paths))})$")
         lines = scan_lines(
             spark,
-            patterns,
+            case_dirs,
+            "{" + ",".join(path.rpartition("/")[2] for path in paths) + "}",
             f"regexp_extract(path, {parts}, 1) AS case_dir",
             f"regexp_extract(path, {parts}, 2) AS case_name",
             f"{folder_id('case_name')} AS case_id",
@@ -70,7 +72,7 @@ class RawCases:
             "1 AS revision",
             _WIDE,
         )
-        lines = materialize(lines, "wide")
+        lines = materialize(lines.where("file_path IS NOT NULL"), "wide")
         clash = "raise_error(concat('Two case folders share a name: ', first_dir, ' and ', last_dir))"
         cases = (
             lines.where("row_idx = 0")
@@ -184,6 +186,12 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
     return in_lists.selectExpr(*place).unionByName(in_series.selectExpr(*place)).where("cell_text <> ''")
 
 
+def _parent_pattern(case_dir: str) -> str:
+    """A regular expression for the folder above a case, so that a copy nested inside a case is not taken for one."""
+    scheme, *segments = filter(None, case_dir.split("/")[:-1])
+    return scheme + "".join("/+" + ("[^/]+" if re.search(r"[*?\[{]", name) else re.escape(name)) for name in segments)
+
+
 def _lines_of(lines: DataFrame, table: str) -> DataFrame:
     rows = lines.where(f"wide = {table == 'series_cells'} AND {_holds(table)}")
     if table not in layout.PART_COLUMNS:

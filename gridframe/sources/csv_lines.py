@@ -25,15 +25,17 @@ def explode_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str], *identity: str) -> DataFrame:
-    """The lines of files on a file system, identified by expressions over their ``path``. Empty files are not seen.
+def scan_lines(spark: SparkSession, folders: Sequence[str], names: str, *identity: str) -> DataFrame:
+    """The lines of the files below ``folders`` that match the glob ``names``. Files of zero bytes are not seen.
+
+    ``identity`` gives the columns that identify a file, as expressions over its ``path``.
 
     A large file is read in splits. Each split numbers its own lines and adds the line counts of the splits before it,
     so no task needs a whole file.
     """
     file, split = ["location"], ["location", "split_start"]
     text = (
-        spark.read.text(list(paths), lineSep="\n")
+        spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
         .selectExpr(
             "_metadata.file_path AS location",
             "_metadata.file_block_start AS split_start",

@@ -80,8 +80,8 @@ def test_lines_keep_their_number_across_splits(spark, tmp_path):
         tmp_path, {"a b+c.csv": BYTE_ORDER_MARK + "n,name\n" + body, "d.csv": "\n" * 9000 + "m\n1"}
     )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        lines = scan_lines(spark, [str(tmp_path)], "substring_index(path, '/', -1) AS name").where("row_idx > 0")
-        assert rows_of(lines, "name", "row_idx", "header", "cells") == [
+        lines = scan_lines(spark, [str(tmp_path)], "*.csv", "substring_index(path, '/', -1) AS name")
+        assert rows_of(lines.where("row_idx > 0"), "name", "row_idx", "header", "cells") == [
             *(("a b+c.csv", number, ["n", "name"], [str(number), "x"]) for number in range(1, 5001)),
             ("d.csv", 1, ["m"], ["1"]),
         ]

@@ -100,6 +100,29 @@ def test_trade_leaves_what_the_tightest_cut_leaves(spark, mixed_dir, cuts):
         assert row[3:] == pytest.approx((isolated, least_unmet(cuts[row.case_id], margins), pooled), abs=1e-6)
 
 
+def test_reserve_and_load_share_what_the_tightest_cut_leaves(spark, mixed_dir, cuts):
+    zones, offers = grouped(mixed_dir, "zonal_supply_margin", *HOUR), grouped(mixed_dir, "accepted_offers", *HOUR)
+    requirements = grouped(mixed_dir, "regulation_requirement", *HOUR)
+    fleets = grouped(mixed_dir, "built_resources", "case_id")
+    rows, costly_hours = dispatch.unserved_energy_with_reserve(spark, mixed_dir).collect(), 0
+    for row in rows:
+        members = {unit.resource: unit for unit in fleets[row[:1]] if (unit.reg_max or 0) > 0}
+        eligible = [offer for offer in offers[row[:3]] if offer.resource in members]
+        stored = sum(max(unit.capacity_mw or 0, 0) for unit in members.values() if unit.kind == "storage")
+        wanted = max(sum(now.requirement_mw or 0 for now in requirements[row[:3]]) - stored, 0)
+        held = min(wanted, sum(offer.offer_mw for offer in eligible))
+
+        # A set of zones must itself hold whatever reserve the units outside it cannot.
+        tightened = [
+            (inside, inflow - max(held - sum(offer.offer_mw for offer in eligible if offer.zone_no not in inside), 0))
+            for inside, inflow in cuts[row.case_id]
+        ]
+        margins = {zone.zone_no: zone.margin_mw for zone in zones[row[:3]]}
+        assert row[4:] == pytest.approx((wanted - held, least_unmet(tightened, margins)), abs=1e-6)
+        costly_hours += row.nse_mw > least_unmet(cuts[row.case_id], margins) + 1e-6
+    assert len(rows) == len(zones) and costly_hours > 10
+
+
 def test_dispatch_cost_pays_each_offer_for_the_load_it_newly_reaches(spark, mixed_dir, cuts):
     def least_cost(case_cuts, loads, offers):
         balance, cost = defaultdict(float, {zone.zone_no: -zone.net_mw for zone in loads}), 0
