@@ -71,16 +71,17 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Print the non-served energy of every result folder."""
-    totals = unserved.folder_totals(unserved.unserved_lines(ResultFolders(spark, options.results).scan(["thermal"])))
-    for row in unserved.report_lines(totals).orderBy(*RESULT_FOLDER).toLocalIterator():
-        print(f"run {row.run_id}: {row.line}" if row.run_id else row.line)
+    lines = unserved.unserved_lines(ResultFolders(spark, options.results).scan(["thermal"]), "run_name")
+    report = unserved.report_lines(materialize(unserved.folder_totals(lines, "run_name")))
+    for row in report.orderBy("run_name", "folder").toLocalIterator():
+        print(f"{row.run_name}: {row.line}" if row.run_name else row.line)
     return True
 
 
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> bool:
     """List the result folders that are incomplete."""
-    incomplete = result_files.folder_inventory(ResultFolders(spark, options.results).scan()).where("NOT is_complete")
-    incomplete = materialize(incomplete)
+    inventory = result_files.folder_inventory(ResultFolders(spark, options.results).scan(), "run_name")
+    incomplete = materialize(inventory.where("NOT is_complete"))
     _show(incomplete, options, RESULT_FOLDER)
     return incomplete.isEmpty()
 

@@ -1,7 +1,4 @@
-"""What folder names say, and the names that this library gives its own result folders."""
-
-YEAR_FOLDER = "concat('results_', weather_year)"
-CASE_YEAR_PATH = f"concat('case_', case_id, '/', {YEAR_FOLDER})"
+"""What folder names say."""
 
 
 def folder_year(folder: str) -> str:

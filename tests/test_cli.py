@@ -10,25 +10,25 @@ FOUR_HOURS = ["--hours-per-year", "4"]
 
 @pytest.fixture
 def case_dir(spark, tmp_path):
-    return example_case.write_folder(tmp_path / "cases" / "case_3", example_case.CASE)
+    return example_case.write_folder(tmp_path / "cases" / "base", example_case.CASE)
 
 
 def test_a_study_is_written_once_resumed_on_request_and_reported(case_dir, tmp_path, capsys):
     out = tmp_path / "out"
     study = ["study", case_dir, "--out", str(out), *FOUR_HOURS, "--same-rows"]
     assert main(study) == 0
-    first_flows = (out / "case_3/results_1998/flows.csv").read_text()
+    first_flows = (out / "base/results_1998/flows.csv").read_text()
 
     longer = [*study, "--last-year", "1999", "--dispatch", "coupled"]
     assert main(longer) == 2
-    assert "exists already" in capsys.readouterr().err and not (out / "case_3/results_1999").exists()
+    assert "exists already" in capsys.readouterr().err and not (out / "base/results_1999").exists()
     assert main([*longer, "--resume"]) == 0
-    assert (out / "case_3/results_1998/flows.csv").read_text() == first_flows
+    assert (out / "base/results_1998/flows.csv").read_text() == first_flows
 
     capsys.readouterr()
     assert main(["report", "--results", str(out)]) == 0
     # Trade brings 10 MW north in the third hour, and the battery returns 10 * 0.9 * 0.8 MWh in the second.
-    assert capsys.readouterr().out == "run 3: nse for 1998 is 110.0\nrun 3: nse for 1999 is 92.8\n"
+    assert capsys.readouterr().out == "base: nse for 1998 is 110.0\nbase: nse for 1999 is 92.8\n"
     assert main(["inventory", "--results", str(out)]) == 0
 
 
@@ -41,9 +41,12 @@ def test_validation_names_the_fault_and_fails(case_dir, tmp_path, capsys):
 def test_foreign_result_folders_are_audited_against_their_case(case_dir, tmp_path, capsys):
     results = example_case.write_folder(tmp_path / "solver", example_case.RESULTS)
     assert main(["audit", case_dir, "--results", results, "--out", f"{tmp_path}/out", *FOUR_HOURS]) == 1
-    assert "|3|case_3|1998|0|0|1|1|1|1|2|2|false|" in capsys.readouterr().out.replace(" ", "")
+    assert "|base|1998|0|0|1|1|1|1|2|2|false|" in capsys.readouterr().out.replace(" ", "")
+
+    (tmp_path / "solver" / "results_2000").mkdir()
     assert main(["inventory", "--results", results]) == 1
-    assert "curtailment.csv,demand.csv" in capsys.readouterr().out
+    listing = capsys.readouterr().out.replace(" ", "")
+    assert "|1998|5|curtailment.csv,demand.csv|" in listing and "|results_2000||2000|0|" in listing
 
 
 def test_a_query_is_written_as_parquet(spark, sample_dir, tmp_path):
