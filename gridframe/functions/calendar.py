@@ -40,6 +40,11 @@ def hour_stamp(year: str, hours: str = "0") -> str:
     return f"timestampadd(HOUR, {hours}, CAST(make_date({year}, 1, 1) AS TIMESTAMP_NTZ))"
 
 
+def week_of(ts: str) -> str:
+    """A running week number: the salt that spreads the hours of a large case or zone over many tasks."""
+    return f"unix_date(date({ts})) div 7"
+
+
 def whole_hours_between(start: str, end: str) -> str:
     """Hours from ``start`` to ``end``, rounded down. ``timestampdiff`` would consult the session time zone."""
     return f"bigint(floor(CAST({end} - {start} AS DECIMAL(20, 6)) / 3600))"

@@ -11,7 +11,7 @@ from gridframe.keys import UNIT_HOUR, ZONE_HOUR
 from gridframe.operators import fleet, network, validation
 from gridframe.plans.model import GridModel
 from gridframe.sources.case_files import RawCases, missing_files
-from gridframe.sources.stored import StoredTable, clustered, publish_all
+from gridframe.sources.stored import StoredTable, bucket_count_for, gathered, publish_all
 from gridframe.sources.tables import Tables
 
 _HOURLY_TABLES = ("load", "availability", "requirement")
@@ -32,7 +32,7 @@ def screen_cases(
         missing_files(inputs["file_account"]), inputs["missing_columns"], inputs["unreadable_numbers"]
     )
     findings = validation.combined_findings({"files": of_files}).unionByName(model.findings)
-    findings = StoredTable(spark, f"{out_dir}/findings").publish(clustered(findings))
+    findings = StoredTable(spark, f"{out_dir}/findings").publish(findings.hint("rebalance", "case_id"))
     verdicts = StoredTable(spark, f"{out_dir}/verdicts").publish(validation.verdicts(model.cases, findings))
     return model.restricted_to(verdicts.where("status = 'converted'")), verdicts
 
@@ -57,8 +57,9 @@ def convert_cases(raw: RawCases, settings: DataFrame, out_dir: str, hourly_budge
     """Store the model of every valid case under ``model/``, and return one summary row per delivered case."""
     model, verdicts = screen_cases(raw, settings, out_dir, hourly_budget)
     by_year = dict.fromkeys(_HOURLY_TABLES, ["weather_year"])
-    tables = {name: clustered(rows, *by_year.get(name, [])) for name, rows in model_tables(model).items()}
-    return _summary(verdicts, publish_all(tables, f"{out_dir}/model", by_year))
+    buckets = bucket_count_for(model.cells, at_least=1)
+    tables = {name: gathered(rows, buckets, *by_year.get(name, [])) for name, rows in model_tables(model).items()}
+    return _summary(verdicts, publish_all(tables, f"{out_dir}/model", by_year, buckets))
 
 
 def _summary(verdicts: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:

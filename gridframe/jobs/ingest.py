@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame
 from gridframe.sources import case_files
 from gridframe.sources.case_files import RawCases
 from gridframe.sources.layout import FIELDS
-from gridframe.sources.stored import clustered, publish_all
-
-_PARTITIONS = {"series_cells": ["sheet"]}
+from gridframe.sources.stored import bucket_count_for, gathered, publish_all
 
 
 def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -17,6 +15,7 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
     ``unreadable_numbers`` and ``missing_columns``. ``study_cases`` takes its calendar from ``settings`` if given.
     """
     raw = raw.staged()
+    buckets = bucket_count_for(raw.lines, at_least=1)
     tables = {
         **{table: case_files.list_table(raw.lines, table) for table in FIELDS},
         "unreadable_numbers": case_files.unreadable_numbers(raw.lines),
@@ -24,6 +23,8 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
         "study_cases": case_files.case_settings(raw, settings),
         "file_account": case_files.file_account(raw),
     }
-    # The cells of a file lie together as they are, so the largest table is written without a shuffle.
-    cells = {"series_cells": case_files.addressable_cells(raw.lines)}
-    return publish_all(cells | {name: clustered(rows) for name, rows in tables.items()}, out_dir, _PARTITIONS)
+    tables = {name: gathered(rows, buckets) for name, rows in tables.items()}
+    # The hourly files are gathered as lines, which are far fewer than their cells.
+    wide_lines = gathered(raw.lines, buckets, "file_path") if buckets > 1 else raw.lines
+    tables["series_cells"] = case_files.addressable_cells(wide_lines)
+    return publish_all(tables, out_dir, {"series_cells": ["sheet"]}, buckets)

@@ -4,16 +4,24 @@ This is the least-cost schedule only without storage, trade and binding reserves
 Hours are independent: the largest group any step sorts or gathers is the units of one zone in one hour.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, over
 from gridframe.functions.numeric import positive_part, snap, total
 from gridframe.keys import CASE, CASE_YEAR, HOUR, ZONE, ZONE_HOUR, ZONE_YEAR
 from gridframe.operators.joins import lookup
+from gridframe.operators.timeseries import calendar_weeks
 
 _IS_SUPPLY = "kind IN ('thermal', 'hydro', 'vre')"
 _FULL_OFFER = positive_part("capacity_mw")
 
+# Offers are partitioned by zone and week. Naming the week beside the hour lets Spark see that no shuffle is needed.
+_ZONE_WEEK = [*ZONE_YEAR, "week"]
+_AUCTION = [*ZONE_HOUR, "week"]
+
 
 def net_load(loads: DataFrame, availability: DataFrame) -> DataFrame:
     """Each zone's hourly demand less its fixed rooftop output, split into ``net_mw`` and ``surplus_mw``."""
@@ -32,7 +40,7 @@ def with_extra_demand(loads: DataFrame, extra: DataFrame) -> DataFrame:
 def supply_stack(units: DataFrame, calendar: DataFrame, shed_last: bool = False) -> DataFrame:
     """Rank each zone's dispatchable units by cost, ties by name; with ``shed_last``, unmet demand after all others.
 
-    The stack is repeated per weather year, so that the hours of a large zone do not meet in one task.
+    The stack is repeated per week, so that the hours of a large zone do not meet in one task.
     """
     order = f"{shed_last} AND kind = 'unserved', marginal_cost NULLS LAST, resource"
     return (
@@ -46,7 +54,7 @@ def supply_stack(units: DataFrame, calendar: DataFrame, shed_last: bool = False)
             "marginal_cost",
             f"row_number() {over(ZONE, order)} AS merit_rank",
         )
-        .join(calendar.selectExpr(*CASE_YEAR), CASE)
+        .join(calendar_weeks(calendar), CASE)
     )
 
 
@@ -54,7 +62,7 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
     """One row per zone-hour and unit of the stack, with ``offer_mw``: what is available, else the full capacity.
 
     ``cautious_offer_mw`` reads hydro budgets hour by hour instead. A zone without units keeps one row with a null
-    ``resource``. One shuffle by zone and year serves to gather each hour's weather-dependent offers into a map, to join
+    ``resource``. One shuffle by zone and week serves to gather each hour's weather-dependent offers into a map, to join
     the stack and to dispatch, so the far more numerous unit-hours are never shuffled.
     """
 
@@ -62,11 +70,12 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
         return f"map_from_entries(collect_list(struct(unit_no, {positive_part(offer)})) FILTER (WHERE {where}))"
 
     hours = _zone_hours(
-        _stacked(loads, availability).repartition(*ZONE_YEAR),
+        _stacked(loads, availability).selectExpr("*", f"{week_of('ts')} AS week").repartition(*_ZONE_WEEK),
         gathered("available_mw", _IS_SUPPLY) + " AS offers",
         gathered("cf_hourly_min * capacity_mw", "kind = 'hydro'") + " AS cautious_offers",
+        keys=_AUCTION,
     )
-    return hours.join(lookup(stack), ZONE_YEAR, "left").selectExpr(
+    return hours.join(lookup(stack), _ZONE_WEEK, "left").selectExpr(
         "* EXCEPT (offers, cautious_offers)",
         f"coalesce(try_element_at(offers, unit_no), {_FULL_OFFER}) AS offer_mw",
         "coalesce(try_element_at(cautious_offers, unit_no), offer_mw) AS cautious_offer_mw",
@@ -75,7 +84,7 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
 
 def merit_order_dispatch(offers: DataFrame) -> DataFrame:
     """Add ``mw``: the net load that the earlier units leave over, up to the unit's offer. Likewise ``cautious_mw``."""
-    earlier = over(ZONE_HOUR, "merit_rank", BEFORE_CURRENT)
+    earlier = over(_AUCTION, "merit_rank", BEFORE_CURRENT)
 
     def accepted(offer: str, ahead: str) -> str:
         return snap(f"least({offer}, {positive_part(f'net_mw - coalesce({ahead}, 0)')})")
@@ -114,7 +123,7 @@ def supply_margin(loads: DataFrame, availability: DataFrame, resources: DataFram
 def priced_supply_margin(dispatch: DataFrame) -> DataFrame:
     """``supply_margin`` with the unit that sets the zone's price: the last one that runs."""
     marginal = "if(mw > 0, merit_rank, NULL)"
-    hours = dispatch.groupBy(*ZONE_HOUR).agg(
+    hours = dispatch.groupBy(*_AUCTION).agg(
         *exprs(
             "max(demand_mw) AS demand_mw",
             f"max(must_run_mw) + {total('offer_mw', _IS_SUPPLY)} AS supply_mw",
@@ -127,7 +136,7 @@ def priced_supply_margin(dispatch: DataFrame) -> DataFrame:
 
 def offers_with_margin(offers: DataFrame) -> DataFrame:
     """Each unit's hourly offer beside the supply margin of its zone."""
-    supply = f"must_run_mw + sum(if({_IS_SUPPLY}, offer_mw, 0)) {over(ZONE_HOUR)} AS supply_mw"
+    supply = f"must_run_mw + sum(if({_IS_SUPPLY}, offer_mw, 0)) {over(_AUCTION)} AS supply_mw"
     return _with_margin(offers.selectExpr("*", supply), "resource", "kind", "capacity_mw", "offer_mw")
 
 
@@ -140,7 +149,7 @@ def screening_totals(dispatch: DataFrame) -> DataFrame:
         "curtailed_mwh": total("offer_mw - mw", "kind = 'vre'"),
     }
     return (
-        dispatch.groupBy(*ZONE_HOUR)
+        dispatch.groupBy(*_AUCTION)
         .agg(*exprs(*(f"{measure} AS {name}" for name, measure in measures.items())))
         .groupBy(*HOUR)
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in measures)))
@@ -176,12 +185,12 @@ def _stacked(loads: DataFrame, availability: DataFrame) -> DataFrame:
     return loads.selectExpr(*ZONE_HOUR, "demand_mw").unionByName(availability, allowMissingColumns=True)
 
 
-def _zone_hours(rows: DataFrame, *aggregates: str) -> DataFrame:
+def _zone_hours(rows: DataFrame, *aggregates: str, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:
     """Net load and any further ``aggregates`` from demand and availability rows, in one aggregation and no join."""
     must_run = total("available_mw", "kind = 'must_run'")
     difference = snap("demand_mw - must_run_mw")
     return (
-        rows.groupBy(*ZONE_HOUR)
+        rows.groupBy(*keys)
         .agg(*exprs("max(demand_mw) AS demand_mw", f"{must_run} AS must_run_mw", *aggregates))
         .where("demand_mw IS NOT NULL")
         .selectExpr("*", f"{positive_part(difference)} AS net_mw", f"net_mw - {difference} AS surplus_mw")

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, rows_before, year_hours, year_range
+from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, rows_before, week_of, year_hours, year_range
 from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, over
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT_YEAR, ZONE, ZONE_HOUR, ZONE_YEAR
 from gridframe.operators.joins import lookup
@@ -33,6 +33,11 @@ def weather_year_calendar(cases: DataFrame) -> DataFrame:
     )
 
 
+def calendar_weeks(calendar: DataFrame) -> DataFrame:
+    """One row per weather year and ``week`` in it, to copy what belongs to a case to where each week's hours are."""
+    return calendar.selectExpr(*CASE_YEAR, f"explode(sequence({week_of('first_ts')}, {week_of('last_ts')})) AS week")
+
+
 def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
     """Stamp every cell with its hour, once for each calendar row whose range holds it.
 

@@ -11,12 +11,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, whole_hours_between
+from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import exprs
 from gridframe.functions.numeric import TOLERANCE, positive_part, snap, total
 from gridframe.functions.power_flow import Grid
 from gridframe.keys import CASE, CASE_YEAR, HOUR
 from gridframe.operators.joins import lookup
+from gridframe.operators.timeseries import calendar_weeks
 from gridframe.operators.topology import packed_grids
 
 _RESERVE_NODE = 0
@@ -140,11 +141,10 @@ def _cleared(hours: DataFrame, lines: DataFrame, calendar: DataFrame, network: s
         ]
         return pd.DataFrame(outcomes, columns=["unmet_mw", "cost", "flows"])
 
-    weeks = calendar.selectExpr(*CASE_YEAR, f"explode(sequence(0, (hour_count - 1) div {HOURS_PER_WEEK})) AS week")
-    week = f"{whole_hours_between(hour_stamp('weather_year'), 'ts')} div {HOURS_PER_WEEK} AS week"
+    weekly_grids = packed_grids(lines).join(calendar_weeks(calendar), CASE)
     return (
-        hours.selectExpr("*", week)
-        .join(lookup(packed_grids(lines).join(weeks, CASE)), [*CASE_YEAR, "week"], "left")
+        hours.selectExpr("*", f"{week_of('ts')} AS week")
+        .join(lookup(weekly_grids), [*CASE_YEAR, "week"], "left")
         .withColumn("market", clear(F.expr(f"if(size(needs) > 0, {network}, NULL)"), "needs", "offers"))
     )
 

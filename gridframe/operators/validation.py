@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import exprs, literal, one_of
 from gridframe.keys import CASE, SERIES, UNIT, ZONE
 from gridframe.operators.fleet import IS_SUPPORTED, unserved_rows
-from gridframe.operators.joins import lookup
 from gridframe.operators.network import FLOW_SIGN
 from gridframe.operators.rows import leading_rows
 from gridframe.operators.timeseries import DEMAND_SERIES
@@ -146,17 +145,18 @@ def series_findings(
             "case_id", f"explode({sheets}) AS sheet", "resource AS series"
         ),
     ).join(checked, CASE)
-    in_range = "row_idx BETWEEN 1 AND last_row"
+    wanted = """CASE WHEN word < 0 OR word * 64 >= last_row THEN 0L
+                     ELSE shiftrightunsigned(-1L, int(greatest(0, (word + 1) * 64 - last_row))) END"""
     columns = (
-        lookup(needed)
-        .join(cells.where("sheet <> 'fuels'"), SERIES, "left")
+        needed.join(_row_bitmaps(cells.where("sheet <> 'fuels'")), SERIES, "left")
+        .selectExpr("*", f"{wanted} AS wanted")
         .groupBy(*SERIES)
         .agg(
             *exprs(
-                "if(count(row_idx) = 0, 'missing_series', 'short_series') AS lack",
-                f"max(last_row) - count_if({in_range}) AS lacking",
+                "if(count(word) = 0, 'missing_series', 'short_series') AS lack",
+                "max(last_row) - coalesce(sum(bit_count(present & wanted)), 0) AS lacking",
                 "if(sheet = 'demand', 'null_demand', 'null_factor') AS gap",
-                f"count_if({in_range} AND cell_value IS NULL) AS blank",
+                "sum(bit_count(empty & wanted)) AS blank",
             )
         )
         .selectExpr(*SERIES, "stack(2, lack, lacking, gap, blank) AS (rule_name, bad_cells)")
@@ -193,6 +193,15 @@ def verdicts(cases: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def _row_bitmaps(cells: DataFrame) -> DataFrame:
+    """Which rows of each series are ``present`` and which ``empty``, 64 to a ``word``, so that no cell is shuffled."""
+    return (
+        cells.selectExpr("*", "shiftright(row_idx - 1, 6) AS word", "shiftleft(1L, int((row_idx - 1) & 63)) AS bit")
+        .groupBy(*SERIES, "word")
+        .agg(*exprs("bit_or(bit) AS present", "bit_or(if(cell_value IS NULL, bit, 0)) AS empty"))
+    )
+
+
 def _broken(rows: DataFrame, **rules: tuple[str, str]) -> DataFrame:
     """Check all ``rules``, each a condition and a subject, in one pass over ``rows``."""
     checks = ", ".join(

@@ -9,7 +9,7 @@ from gridframe.jobs.study import run_study
 from gridframe.sources.case_files import RawCases, list_table, series_cells
 from gridframe.sources.deliveries import delivery_batches
 from gridframe.sources.stored import bucket_count_for
-from gridframe.sources.tables import read_table, table_path
+from gridframe.sources.tables import read_table
 from gridframe.workspace import new_folder
 
 
@@ -40,9 +40,9 @@ def weather_year_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered capacity files, batch by batch, into a stored table, and return that table."""
-    buckets = bucket_count_for(spark, table_path(data_dir, "case_files"))
-    table = CapacityTable(spark, new_folder(spark, "capacity"), buckets)
-    for batch in delivery_batches(read_table(spark, data_dir, "case_files")):
+    files = read_table(spark, data_dir, "case_files")
+    table = CapacityTable(spark, new_folder(spark, "capacity"), bucket_count_for(files))
+    for batch in delivery_batches(files):
         table.merge(batch)
     return table.read()
 

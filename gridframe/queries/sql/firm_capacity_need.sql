@@ -9,5 +9,6 @@ WITH zones AS (
     SELECT case_id, zone_no, first((energy - allowed) / hours ORDER BY shortfall_mw) AS added
     FROM corners JOIN zones USING (case_id, zone_no) WHERE energy - hours * shortfall_mw <= allowed + 1e-9 GROUP BY ALL
 )
-SELECT case_id, zone_no, nse_mwh, if(abs(allowed) > 1e-6, allowed, 0) AS allowed_mwh, if(added > 1e-6, added, 0) AS firm_mw
+SELECT case_id, zone_no, nse_mwh, if(abs(allowed) > 1e-6, allowed, 0) AS allowed_mwh,
+       if(added > 1e-6, added, 0) AS firm_mw
 FROM zones JOIN solved USING (case_id, zone_no)

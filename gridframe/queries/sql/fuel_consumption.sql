@@ -9,5 +9,6 @@ SELECT b.case_id, weather_year, fuel, count(*) AS running_hours, sum(mw) AS ener
        sum(burn * fuel_price) AS mean_price_cost,
        if(bool_and(cell_value IS NOT NULL), sum(burn * cell_value), NULL) AS hourly_price_cost
 FROM burns b
-LEFT JOIN finite_cells c ON c.case_id = b.case_id AND c.sheet = 'fuels' AND c.series = b.fuel AND c.row_idx = b.price_row
+LEFT JOIN finite_cells c ON c.case_id = b.case_id AND c.sheet = 'fuels' AND c.series = b.fuel
+    AND c.row_idx = b.price_row
 GROUP BY ALL

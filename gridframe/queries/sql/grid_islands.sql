@@ -6,7 +6,8 @@ WITH RECURSIVE usable AS (
 ), links AS (
     SELECT case_id, from_zone AS here, to_zone AS there FROM usable UNION SELECT case_id, to_zone, from_zone FROM usable
 ), walks AS (
-    SELECT case_id, zone_no AS origin, zone_no, 0 AS hops, count(*) OVER (PARTITION BY case_id) AS longest FROM grid_zones
+    SELECT case_id, zone_no AS origin, zone_no, 0 AS hops, count(*) OVER (PARTITION BY case_id) AS longest
+    FROM grid_zones
     UNION
     SELECT w.case_id, w.origin, l.there, w.hops + 1, w.longest
     FROM walks w JOIN links l ON l.case_id = w.case_id AND l.here = w.zone_no

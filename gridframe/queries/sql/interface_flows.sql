@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT case_id, weather_year, ts, flow_group, max_mw, CAST(count(*) AS INT) AS lines_reporting, sum(flow_sign * mw) AS net
+    SELECT case_id, weather_year, ts, flow_group, max_mw, CAST(count(*) AS INT) AS lines_reporting,
+           sum(flow_sign * mw) AS net
     FROM line_results JOIN transmission_interfaces USING (case_id, line_name)
     WHERE flow_sign IS NOT NULL AND line_known GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH rooftop AS (
-    SELECT case_id, weather_year, ts, zone_no, sum(available_mw) AS mw FROM available_power WHERE kind = 'must_run' GROUP BY ALL
+    SELECT case_id, weather_year, ts, zone_no, sum(available_mw) AS mw FROM available_power WHERE kind = 'must_run'
+    GROUP BY ALL
 )
 SELECT case_id, weather_year, ts, zone_no, demand_mw, coalesce(mw, 0) AS must_run_mw,
        if(demand_mw - must_run_mw > 1e-6, demand_mw - must_run_mw, 0) AS net_mw,

@@ -1,8 +1,10 @@
 -- Each result file once, as a list of lines, each a list of cells.
-SELECT run_id, folder, file_name, variable, written_at, try_cast(regexp_extract(folder, '\d{4}') AS INT) AS weather_year,
+SELECT run_id, folder, file_name, variable, written_at,
+       try_cast(regexp_extract(folder, '\d{4}') AS INT) AS weather_year,
        NOT ends_with(csv_text, chr(10)) AS cut,
        list_transform(
-           list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> ''),
+           list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'),
+               lambda line: line <> ''),
            lambda line: list_transform(
                regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
                lambda raw: nullif(

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT case_id, weather_year, ts, resource, sum(if(variable = 'charge', -mw, mw)) AS mw FROM unit_results GROUP BY ALL
+    SELECT case_id, weather_year, ts, resource, sum(if(variable = 'charge', -mw, mw)) AS mw FROM unit_results
+    GROUP BY ALL
 ), members AS (
     SELECT case_id, resource, capacity_mw FROM reserve_members JOIN built_resources USING (case_id, resource)
     WHERE service = 'regulation'

@@ -1,5 +1,6 @@
 WITH listings AS (
-    SELECT *, count(*) OVER (PARTITION BY case_id) AS listed FROM reserve_rows WHERE sheet = 'zones' AND zone_no IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY case_id) AS listed FROM reserve_rows
+    WHERE sheet = 'zones' AND zone_no IS NOT NULL
 ), bases AS (
     SELECT l.case_id, weather_year, ts, if(count(cell_value) = max(listed), sum(cell_value), NULL) AS basis_mw
     FROM listings l

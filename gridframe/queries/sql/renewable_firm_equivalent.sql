@@ -7,7 +7,8 @@ WITH hours AS (
     SELECT *, count(*) OVER deeper AS hour_count, sum(deficit) OVER deeper AS energy
     FROM hours WINDOW deeper AS (PARTITION BY case_id, resource ORDER BY deficit DESC)
 ), solved AS (
-    SELECT case_id, resource, max(base_nse_mwh) AS base, first((energy - base_nse_mwh) / hour_count ORDER BY deficit) AS added
+    SELECT case_id, resource, max(base_nse_mwh) AS base,
+           first((energy - base_nse_mwh) / hour_count ORDER BY deficit) AS added
     FROM corners WHERE energy - hour_count * deficit <= base_nse_mwh + 1e-7 GROUP BY ALL
 )
 SELECT case_id, resource, zone_no, capacity_mw, base AS base_nse_mwh, if(added > 1e-6, added, 0) AS equivalent_mw,

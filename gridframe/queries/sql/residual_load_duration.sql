@@ -6,7 +6,8 @@ WITH demand AS (
     SELECT demand.*, coalesce(mw, 0) AS renewable_mw, round(demand_mw - renewable_mw, 6) AS residual_mw
     FROM demand LEFT JOIN weather USING (case_id, weather_year, ts)
 )
-SELECT h.*, row_number() OVER (PARTITION BY h.case_id ORDER BY h.residual_mw DESC, h.weather_year, h.ts) AS duration_rank,
+SELECT h.*,
+       row_number() OVER (PARTITION BY h.case_id ORDER BY h.residual_mw DESC, h.weather_year, h.ts) AS duration_rank,
        duration_rank / count(*) OVER (PARTITION BY h.case_id) AS exceedance,
        round(h.residual_mw - p.residual_mw, 6) AS ramp_mw
 FROM hours h

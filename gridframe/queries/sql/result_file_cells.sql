@@ -10,7 +10,8 @@ WITH lines AS (
                 THEN try_cast(cells[1] AS TIMESTAMP) END AS ts
     FROM lines
 )
-SELECT run_id, folder, variable, row_idx, col_idx, weather_year, ts, header[col_idx] AS component, cells[col_idx] AS cell,
+SELECT run_id, folder, variable, row_idx, col_idx, weather_year, ts, header[col_idx] AS component,
+       cells[col_idx] AS cell,
        if(regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(cell AS DOUBLE)),
           try_cast(cell AS DOUBLE), NULL) AS mw
 FROM spread

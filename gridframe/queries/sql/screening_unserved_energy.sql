@@ -1,5 +1,6 @@
 WITH demand AS (
-    SELECT case_id, weather_year, count(DISTINCT ts) AS hour_count, sum(demand_mw) AS demanded FROM net_load GROUP BY ALL
+    SELECT case_id, weather_year, count(DISTINCT ts) AS hour_count, sum(demand_mw) AS demanded FROM net_load
+    GROUP BY ALL
 ), dispatched AS (
     SELECT case_id, weather_year, sum(mw) FILTER (kind = 'unserved') AS unmet,
            sum(low_mw) FILTER (kind = 'unserved') AS low_unmet, sum(offer_mw - mw) FILTER (kind = 'vre') AS unused

@@ -10,10 +10,12 @@ WITH measures AS (
     GROUP BY ALL
 ), stretches AS (
     SELECT case_id, sheet, series, count(*) AS length
-    FROM (SELECT *, row_idx - row_number() OVER (PARTITION BY case_id, sheet, series, cell_value ORDER BY row_idx) AS lead_in
+    FROM (SELECT *, row_idx - row_number() OVER (PARTITION BY case_id, sheet, series,
+        cell_value ORDER BY row_idx) AS lead_in
           FROM finite_cells WHERE cell_value <> 0)
     GROUP BY case_id, sheet, series, cell_value, lead_in
 )
 SELECT measures.*, coalesce(length, 0) AS longest_stuck
 FROM measures
-LEFT JOIN (SELECT case_id, sheet, series, max(length) AS length FROM stretches GROUP BY ALL) USING (case_id, sheet, series)
+LEFT JOIN (SELECT case_id, sheet, series, max(length) AS length FROM stretches GROUP BY ALL) USING (case_id, sheet,
+    series)

@@ -18,7 +18,8 @@ WITH hours AS (
                AND count(*) < max(if(running, up_time_h, down_time_h)) AS too_short
     FROM hours GROUP BY ALL
 )
-SELECT case_id, weather_year, resource, CAST(sum(starts) AS BIGINT) AS start_count, sum(starts * startup_cost) AS start_cost,
+SELECT case_id, weather_year, resource, CAST(sum(starts) AS BIGINT) AS start_count,
+       sum(starts * startup_cost) AS start_cost,
        CAST(sum(steep) AS BIGINT) AS ramp_faults, CAST(sum(low) AS BIGINT) AS below_min_hours,
        count(*) FILTER (too_short AND running) AS short_up_spells,
        count(*) FILTER (too_short AND NOT running) AS short_down_spells

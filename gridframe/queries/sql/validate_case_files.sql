@@ -2,7 +2,8 @@ WITH needs AS (
     SELECT case_id, file_path, grid[1] AS header,
            unnest(needed || CASE WHEN file_path <> 'resources/Thermal.csv' THEN []
                                  WHEN list_contains(grid[1], 'Heat_Rate_MMBTU_per_MWh') THEN ['Heat_Rate_MMBTU_per_MWh']
-                                 ELSE ['PWFU_Heat_Rate_MMBTU_per_MWh_1', 'PWFU_Fuel_Usage_Zero_Load_MMBTU_per_h'] END) AS heading
+                                 ELSE ['PWFU_Heat_Rate_MMBTU_per_MWh_1', 'PWFU_Fuel_Usage_Zero_Load_MMBTU_per_h'] END)
+                                     AS heading
     FROM parsed_case_files WHERE len(grid) > 0
 )
 SELECT case_id, 'missing_file' AS rule_name, file_path, '' AS column_name, CAST(0 AS BIGINT) AS row_idx
@@ -17,4 +18,5 @@ SELECT case_id, 'bad_number', file_path, heading, row_idx
 FROM case_file_cells JOIN needs USING (case_id, file_path, heading)
 WHERE first_of_name AND cell IS NOT NULL
   AND heading NOT IN ('Resource', 'Fuel', 'Network_zones', 'Simultaneous Flow Group', 'Direction', 'Key', 'Value')
-  AND if(heading IN ('Zone', 'Line', 'Network_Lines', 'Start_Zone', 'End_Zone', 'Line_Number'), whole_number, number) IS NULL
+  AND if(heading IN ('Zone', 'Line', 'Network_Lines', 'Start_Zone', 'End_Zone', 'Line_Number'), whole_number,
+      number) IS NULL

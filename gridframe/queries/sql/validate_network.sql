@@ -9,7 +9,8 @@ SELECT case_id, 'duplicate_name', 'line ' || network_lines FROM listed_line_rows
 GROUP BY case_id, network_lines HAVING count(network_lines) > 1
 UNION
 SELECT case_id, 'unknown_zone', line_name
-FROM (SELECT *, unnest([from_zone, to_zone]) AS zone_no FROM expanded_lines) ANTI JOIN grid_zones USING (case_id, zone_no)
+FROM (SELECT *, unnest([from_zone, to_zone]) AS zone_no FROM expanded_lines)
+ANTI JOIN grid_zones USING (case_id, zone_no)
 UNION
 SELECT l.case_id, 'missing_expansion', line_name
 FROM first_line_rows l JOIN study_cases c ON c.case_id = l.case_id AND c.has_expansion

@@ -1,8 +1,10 @@
 WITH checked AS (
-    SELECT case_id, max(end_row) AS last_row FROM weather_year_calendar SEMI JOIN grid_zones USING (case_id) GROUP BY ALL
+    SELECT case_id, max(end_row) AS last_row FROM weather_year_calendar SEMI JOIN grid_zones USING (case_id)
+    GROUP BY ALL
 ), needed AS (
     SELECT case_id, 'demand' AS sheet, 'Demand_MW_z' || zone_no AS series FROM grid_zones
-    UNION SELECT case_id, 'demand', 'Demand_MW_z' || zone_no FROM reserve_rows WHERE sheet = 'zones' AND zone_no IS NOT NULL
+    UNION SELECT case_id, 'demand', 'Demand_MW_z' || zone_no FROM reserve_rows
+    WHERE sheet = 'zones' AND zone_no IS NOT NULL
     UNION SELECT case_id, 'variability', resource FROM built_resources WHERE kind IN ('vre', 'must_run', 'hydro')
     UNION SELECT case_id, 'budget', resource FROM built_resources WHERE kind = 'hydro'
 ), counts AS (

@@ -1,5 +1,6 @@
 WITH supply AS (
-    SELECT case_id, weather_year, ts, zone_no, sum(offer_mw) AS offered FROM accepted_offers WHERE kind <> 'unserved' GROUP BY ALL
+    SELECT case_id, weather_year, ts, zone_no, sum(offer_mw) AS offered FROM accepted_offers WHERE kind <> 'unserved'
+    GROUP BY ALL
 ), marginal AS (
     SELECT case_id, weather_year, ts, zone_no, resource, marginal_cost FROM accepted_offers WHERE mw > 0
     QUALIFY place = max(place) OVER (PARTITION BY case_id, weather_year, ts, zone_no)

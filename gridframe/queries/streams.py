@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.plans.model import GridModel
 from gridframe.sources.stored import bucket_count_for
-from gridframe.sources.tables import read_table, table_path
+from gridframe.sources.tables import read_table
 from gridframe.streaming import monitors
 from gridframe.streaming.inbox import replay
 from gridframe.streaming.ledger import LedgerMonitor, LedgerRule
@@ -39,6 +39,6 @@ def stream_flow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_rule(spark: SparkSession, data_dir: str, table: str, rule: LedgerRule) -> DataFrame:
-    state_dir = new_folder(spark, "monitor")
-    monitor = LedgerMonitor(spark, rule, state_dir, bucket_count_for(spark, table_path(data_dir, table)))
-    return replay(monitor, read_table(spark, data_dir, table), table, f"{state_dir}/inbox")
+    deliveries, state_dir = read_table(spark, data_dir, table), new_folder(spark, "monitor")
+    monitor = LedgerMonitor(spark, rule, state_dir, bucket_count_for(deliveries))
+    return replay(monitor, deliveries, table, f"{state_dir}/inbox")

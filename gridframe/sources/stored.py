@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridframe.sources.filesystem import Folder, qualified
-from gridframe.workspace import concurrently
+from gridframe.workspace import concurrently, estimated_bytes
 
 BYTES_PER_BUCKET = 1 << 30
-MIN_BUCKETS = 4
 MAX_BUCKETS = 16384
 
 
@@ -31,44 +30,58 @@ class _CommittedFolders:
 
     def superseded(self) -> list[str]:
         """The data folders that the table no longer uses."""
+        written = {entry.base_name for entry in self._folder.entries("data")}
         used = {part.split("/")[1] for part in self._last_commit()["parts"].values()}
-        return sorted(
-            f"{self.path}/data/{e.base_name}" for e in self._folder.entries("data") if e.base_name not in used
-        )
+        return [f"{self.path}/data/{name}" for name in sorted(written - used)]
 
     def _last_commit(self) -> dict:
         names = [entry.base_name for entry in self._folder.entries("commits") if entry.extension == "json"]
         return json.loads(self._folder.read(f"commits/{max(names)}")) if names else {"number": 0, "parts": {}}
 
-    def _commit(self, previous: dict, schema: StructType, parts: dict[str, str], **details: object) -> None:
-        note = {"number": previous["number"] + 1, "schema": schema.jsonValue(), "parts": parts, **details}
+    def _commit(self, previous: dict, schema: StructType, parts: dict[str, str], bucket_count: int) -> None:
+        number = previous["number"] + 1
+        note = {"number": number, "schema": schema.jsonValue(), "parts": parts, "bucket_count": bucket_count}
+        name = f"commits/{number:012d}.json"
+        if self._folder.exists(name):
+            raise RuntimeError(f"Another job has changed {self.path} in the meantime.")
         self._folder.create("commits")
-        self._folder.write(f"commits/{note['number']:012d}.json", [json.dumps(note).encode()])
+        self._folder.write(name, [json.dumps(note).encode()])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _scan(self, commit: dict, parts: Collection[str]) -> DataFrame:
+    def _scan(self, commit: dict, parts: Collection[str], condition: str = "true") -> DataFrame:
         if not commit["number"]:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         schema = StructType.fromJson(commit["schema"])
         folders = [f"{self.path}/{folder}" for part, folder in commit["parts"].items() if part in parts]
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(*folders).where(condition).selectExpr(*schema.names)
 
 
 class StoredTable(_CommittedFolders):
     """A table that is always written as a whole."""
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table by ``rows``, with a folder for each value of ``partition_by``, and return it."""
-        self._commit(self._last_commit(), rows.schema, {"all": self._write(rows, partition_by)})
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), case_buckets: int = 0) -> DataFrame:
+        """Replace the table by ``rows``, with a folder for each value of ``partition_by``, and return it.
+
+        With ``case_buckets``, the cases are dealt into that many folders and sorted, so that one can be read alone.
+        """
+        previous = self._last_commit()
+        if case_buckets:
+            partition_by = ["case_bucket", *partition_by]
+            rows = _with_case_bucket(rows, case_buckets).sortWithinPartitions(*partition_by, "case_id")
+        self._commit(previous, rows.schema, {"all": self._write(rows, partition_by)}, case_buckets)
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self._last_commit(), ["all"])
+    def read(self, case_id: int | None = None) -> DataFrame:
+        """The current rows, or only those of one case."""
+        commit = self._last_commit()
+        condition = "true" if case_id is None else f"case_id = {case_id}"
+        if case_id is not None and commit.get("bucket_count"):
+            condition += f" AND case_bucket = {case_id % commit['bucket_count']}"
+        return self._scan(commit, ["all"], condition).drop("case_bucket")
 
 
 class BucketedTable(_CommittedFolders):
@@ -104,30 +117,34 @@ class BucketedTable(_CommittedFolders):
         written = (entry.base_name for entry in self._folder.entries(folder) if entry.base_name.startswith("bucket="))
         parts = {bucket: part for bucket, part in previous["parts"].items() if bucket not in buckets}
         parts |= {name.removeprefix("bucket="): f"{folder}/{name}" for name in written}
-        self._commit(previous, rows.schema, parts, bucket_count=self.bucket_count)
+        self._commit(previous, rows.schema, parts, self.bucket_count)
 
 
 def publish_all(
-    tables: Mapping[str, DataFrame], out_dir: str, partition_by: Mapping[str, Sequence[str]] | None = None
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+    case_buckets: int = 0,
 ) -> dict[str, DataFrame]:
     """Publish ``tables`` side by side under their names, and return the stored ones."""
     spark = next(iter(tables.values())).sparkSession
 
     def publish(name: str) -> DataFrame:
-        return StoredTable(spark, f"{out_dir}/{name}").publish(tables[name], (partition_by or {}).get(name, ()))
+        table = StoredTable(spark, f"{out_dir}/{name}")
+        return table.publish(tables[name], (partition_by or {}).get(name, ()), case_buckets)
 
     return dict(zip(tables, concurrently(spark, publish, tables)))
 
 
-def clustered(rows: DataFrame, key: str = "case_id") -> DataFrame:
-    """Bring rows of equal ``key`` together in order of case, so that Parquet statistics let readers skip the rest.
+def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFrame:
+    """Bring the rows of each future folder together, so that it gets few files. Spark splits those that are large."""
+    return _with_case_bucket(rows, case_buckets).hint("rebalance", "case_bucket", *partition_by).drop("case_bucket")
 
-    Spark splits a key that is too large for one file, and packs small ones together.
-    """
-    return rows.hint("rebalance", key).sortWithinPartitions(*dict.fromkeys([key, "case_id"]))
+
+def bucket_count_for(source: DataFrame, at_least: int = 4) -> int:
+    """A bucket count that suits a table about as large as the files that ``source`` scans."""
+    return min(max(at_least, math.ceil(estimated_bytes(source) / BYTES_PER_BUCKET)), MAX_BUCKETS)
 
 
-def bucket_count_for(spark: SparkSession, source_path: str) -> int:
-    """A bucket count that suits a table about as large as the data at ``source_path``."""
-    size = Folder(qualified(spark, source_path)).size()
-    return min(max(MIN_BUCKETS, math.ceil(size / BYTES_PER_BUCKET)), MAX_BUCKETS)
+def _with_case_bucket(rows: DataFrame, case_buckets: int) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(case_id, {case_buckets}) AS case_bucket")

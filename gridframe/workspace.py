@@ -44,9 +44,14 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, which for a scan follows from the size of its files. No job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimiser's size estimate, for a scan the size of its files, is a few MB at most. No job is run."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES
+    """Whether ``rows`` is known to take a few MB at most."""
+    return estimated_bytes(rows) <= _SMALL_BYTES
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -64,11 +64,13 @@ def data_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def stored(spark, data_dir):
     raw = RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))
-    convert_cases(raw, read_table(spark, data_dir, "study_cases"), f"{data_dir}/out")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gridframe.sources.stored.BYTES_PER_BUCKET", 1)
+        patch.setattr("gridframe.sources.stored.MAX_BUCKETS", 3)
+        convert_cases(raw, read_table(spark, data_dir, "study_cases"), f"{data_dir}/out")
 
     def read(table: str, case: str | None = None):
-        rows = StoredTable(spark, f"{data_dir}/out/{table}").read()
-        return rows if case is None else rows.where(f"case_id = {IDS[case]}")
+        return StoredTable(spark, f"{data_dir}/out/{table}").read(IDS[case] if case else None)
 
     return read
 
@@ -90,6 +92,12 @@ def test_unreadable_numbers_are_quarantined_with_their_place(stored):
     ]
 
 
+@pytest.mark.parametrize("table", ["inputs/series_cells", "model/load"])
+def test_a_case_lies_in_one_bucket(stored, table):
+    files = rows_of(stored(table, "no_rooftop").selectExpr("input_file_name()").distinct())
+    assert files and all("/case_bucket=2/" in file for (file,) in files)
+
+
 def test_optional_files_may_be_absent(stored):
     assert rows_of(stored("model/lines", "no_expansion"), "line_name", "rating_mw") == [
         ("1", 100),

@@ -20,6 +20,11 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_evenly_spread(rows):
+    sizes = [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
@@ -56,9 +61,19 @@ def test_a_case_that_holds_all_cells_is_spread_over_all_tasks(spark, sample_dir)
     model = GridModel.from_parquet(spark, sample_dir)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         for rows in (model.dispatch, model.residual_load):
-            tasks = rows.where("case_id = 1").selectExpr("spark_partition_id() AS task").groupBy("task").count()
-            sizes = [size for _, size in rows_of(tasks)]
-            assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+            assert_evenly_spread(rows.where("case_id = 1"))
+
+
+def test_a_zone_that_holds_all_cells_is_spread_over_all_tasks(spark, tmp_path):
+    cell = {"case_id": 1, "sheet": "demand", "series": "Demand_MW_z1", "col_idx": 1, "cell_value": 5}
+    tables = {
+        "study_cases": [{"case_id": 1, "first_year": 1998, "last_year": 1998, "carry_rows": True}],
+        "network_rows": [{"case_id": 1, "row_idx": 1, "network_zones": "z1"}],
+        "series_cells": [{**cell, "row_idx": row_idx} for row_idx in range(1, 8761)],
+    }
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = GridModel.from_parquet(spark, write_tables(tmp_path, tables)).dispatch.where("mw = 5")
+        assert_evenly_spread(rows)
 
 
 def test_leading_rows_are_the_same_block_by_block(spark, mixed_dir):
