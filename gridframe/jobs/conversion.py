@@ -1,7 +1,5 @@
 """Convert raw case folders into stored grid models, rejecting the cases that have faults."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import exprs
@@ -9,6 +7,7 @@ from gridframe.functions.numeric import total
 from gridframe.jobs.ingest import ingest_cases
 from gridframe.keys import UNIT_HOUR, ZONE_HOUR
 from gridframe.operators import fleet, network, validation
+from gridframe.operators.joins import stacked
 from gridframe.plans.model import GridModel
 from gridframe.sources.case_files import RawCases, missing_files
 from gridframe.sources.stored import StoredTable, bucket_count_for, gathered, publish_all
@@ -63,32 +62,34 @@ def convert_cases(raw: RawCases, settings: DataFrame, out_dir: str, hourly_budge
 
 
 def _summary(verdicts: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Measure the stored tables in a single aggregation, each column fed by a table of its own."""
-    count, mean = "count({})".format, "avg({})".format
-    measures = {
-        "zone_count": ("zones", "1", count),
-        "line_count": ("lines", "1", count),
-        "unit_count": ("units", "1", count),
-        "interface_count": ("interfaces", "1", count),
-        "regulation_count": ("reserve_members", "if(service = 'regulation', 1, NULL)", count),
-        "forward_mw": ("interchanges", "forward_mw", total),
-        "mean_thermal_cost": ("units", "if(kind = 'thermal', marginal_cost, NULL)", mean),
-        "demand_mwh": ("load", "demand_mw", total),
-        "available_mwh": ("availability", "available_mw", total),
-        "requirement_mwh": ("requirement", "requirement_mw", total),
+    """Measure the stored tables in a single aggregation, to which each table brings columns of its own."""
+    rows = stacked(
+        verdicts.selectExpr("case_id", "status = 'converted' AS converted", "finding_count"),
+        stored["zones"].selectExpr("case_id", "true AS zone"),
+        stored["interchanges"].selectExpr("case_id", "true AS line", "forward_mw"),
+        stored["units"].selectExpr("case_id", "kind = 'thermal' AS thermal", "marginal_cost"),
+        stored["interfaces"].selectExpr("case_id", "true AS interface"),
+        stored["reserve_members"].selectExpr("case_id", "service = 'regulation' AS regulating"),
+        stored["load"].selectExpr("case_id", "demand_mw"),
+        stored["availability"].selectExpr("case_id", "available_mw"),
+        stored["requirement"].selectExpr("case_id", "requirement_mw"),
+    )
+    figures = {
+        "zone_count": "count(zone)",
+        "line_count": "count(line)",
+        "unit_count": "count(thermal)",
+        "interface_count": "count(interface)",
+        "regulation_count": "count_if(regulating)",
+        "forward_mw": total("forward_mw"),
+        "mean_thermal_cost": "avg(marginal_cost) FILTER (WHERE thermal)",
+        "demand_mwh": total("demand_mw"),
+        "available_mwh": total("available_mw"),
+        "requirement_mwh": total("requirement_mw"),
     }
-    parts = (stored[table].selectExpr("case_id", f"{value} AS {name}") for name, (table, value, _) in measures.items())
-    figures = (f"if(max(converted), {how(name)}, NULL) AS {name}" for name, (_, _, how) in measures.items())
-    return (
-        reduce(
-            lambda rows, part: rows.unionByName(part, allowMissingColumns=True),
-            parts,
-            verdicts.selectExpr("case_id", "status = 'converted' AS converted", "finding_count"),
-        )
-        .groupBy("case_id")
-        .agg(
-            *exprs(
-                "if(max(converted), 'converted', 'rejected') AS status", "max(finding_count) AS finding_count", *figures
-            )
+    return rows.groupBy("case_id").agg(
+        *exprs(
+            "if(max(converted), 'converted', 'rejected') AS status",
+            "max(finding_count) AS finding_count",
+            *(f"if(max(converted), {figure}, NULL) AS {name}" for name, figure in figures.items()),
         )
     )

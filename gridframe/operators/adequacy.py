@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import UP_TO_CURRENT, WHOLE_GROUP, exprs, over
 from gridframe.functions.numeric import positive_part, ratio, snap, total
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT, ZONE
+from gridframe.operators.joins import stacked
 from gridframe.operators.sequences import hourly_stretches, rank_descending
 
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
@@ -18,8 +19,7 @@ _SKETCH_ACCURACY = 2000
 def residual_load(loads: DataFrame, renewables: DataFrame) -> DataFrame:
     """Each case's hourly demand less the availability of its ``renewables``, over all zones."""
     return (
-        loads.selectExpr(*HOUR, "demand_mw")
-        .unionByName(renewables.selectExpr(*HOUR, "available_mw"), allowMissingColumns=True)
+        stacked(loads.selectExpr(*HOUR, "demand_mw"), renewables.selectExpr(*HOUR, "available_mw"))
         .groupBy(*HOUR)
         .agg(*exprs("sum(demand_mw) AS demand_mw", f"{total('available_mw')} AS renewable_mw"))
         .where("demand_mw IS NOT NULL")

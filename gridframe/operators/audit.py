@@ -1,7 +1,6 @@
 """Checks of a schedule against the model: balance, flow limits, storage, reserves, output limits and cycling."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +9,7 @@ from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs
 from gridframe.functions.numeric import exceeds, positive_part, snap, total
 from gridframe.keys import CASE_YEAR, HOUR, LINE, LINE_HOUR, UNIT, UNIT_HOUR, UNIT_YEAR, ZONE_HOUR
 from gridframe.operators.fleet import MINUTES_PER_HOUR
-from gridframe.operators.joins import lookup
+from gridframe.operators.joins import lookup, stacked
 from gridframe.operators.schedule import ROUTE
 
 # How far a flow lies outside its two directional limits. ``greatest`` skips a limit that is null.
@@ -30,8 +29,7 @@ def area_balance(schedule: DataFrame, known: DataFrame, loads: DataFrame, must_r
         *HOUR, "booked_zone AS zone_no", "quantity", "sign * mw AS mw"
     )
     return (
-        booked.unionByName(loads.selectExpr(*ZONE_HOUR, "demand_mw"), allowMissingColumns=True)
-        .unionByName(must_run.selectExpr(*ZONE_HOUR, "available_mw"), allowMissingColumns=True)
+        stacked(booked, loads.selectExpr(*ZONE_HOUR, "demand_mw"), must_run.selectExpr(*ZONE_HOUR, "available_mw"))
         .groupBy(*ZONE_HOUR)
         .agg(
             *exprs(
@@ -116,7 +114,7 @@ def regulation_headroom(
     )
     installed = members.groupBy("case_id").agg(*exprs(f"sum({positive_part('capacity_mw')}) AS installed_mw"))
     return (
-        used.unionByName(withheld, allowMissingColumns=True)
+        stacked(used, withheld)
         .groupBy(*HOUR)
         .agg(*exprs(f"sum(used_mw) + {total('withheld_mw')} AS taken_mw"))
         .where("taken_mw IS NOT NULL")
@@ -186,7 +184,7 @@ def audit_summary(current: DataFrame, faults: Mapping[str, DataFrame], notes: Ma
     findings = {**faults, **notes}
     tagged = [rows.selectExpr(*CASE_YEAR, f"{literal(name)} AS finding") for name, rows in findings.items()]
     return (
-        reduce(DataFrame.unionByName, tagged, current.selectExpr(*CASE_YEAR, "'' AS finding"))
+        stacked(current.selectExpr(*CASE_YEAR), *tagged)
         .groupBy(*CASE_YEAR)
         .agg(*exprs(*(f"count_if(finding = {literal(name)}) AS {name}" for name in findings)))
         .selectExpr("*", f"{' + '.join(faults)} = 0 AS passed")

@@ -12,7 +12,7 @@ from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, over
 from gridframe.functions.numeric import positive_part, snap, total
 from gridframe.keys import CASE, CASE_YEAR, HOUR, ZONE, ZONE_HOUR, ZONE_YEAR
-from gridframe.operators.joins import lookup
+from gridframe.operators.joins import lookup, stacked
 from gridframe.operators.timeseries import calendar_weeks
 
 _IS_SUPPLY = "kind IN ('thermal', 'hydro', 'vre')"
@@ -25,13 +25,13 @@ _AUCTION = [*ZONE_HOUR, "week"]
 
 def net_load(loads: DataFrame, availability: DataFrame) -> DataFrame:
     """Each zone's hourly demand less its fixed rooftop output, split into ``net_mw`` and ``surplus_mw``."""
-    return _zone_hours(_stacked(loads, availability))
+    return _zone_hours(_with_demand(loads, availability))
 
 
 def with_extra_demand(loads: DataFrame, extra: DataFrame) -> DataFrame:
     """Add the ``mw`` of all ``extra`` rows, which may be negative, to the demand of their zone and hour."""
     return (
-        _stacked(loads, extra.selectExpr(*ZONE_HOUR, "mw"))
+        _with_demand(loads, extra.selectExpr(*ZONE_HOUR, "mw"))
         .groupBy(*ZONE_HOUR)
         .agg(*exprs(f"max(demand_mw) + {total('mw')} AS demand_mw"))
     )
@@ -70,7 +70,7 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
         return f"map_from_entries(collect_list(struct(unit_no, {positive_part(offer)})) FILTER (WHERE {where}))"
 
     hours = _zone_hours(
-        _stacked(loads, availability).selectExpr("*", f"{week_of('ts')} AS week").repartition(*_ZONE_WEEK),
+        _with_demand(loads, availability).selectExpr("*", f"{week_of('ts')} AS week").repartition(*_ZONE_WEEK),
         gathered("available_mw", _IS_SUPPLY) + " AS offers",
         gathered("cf_hourly_min * capacity_mw", "kind = 'hydro'") + " AS cautious_offers",
         keys=_AUCTION,
@@ -109,7 +109,7 @@ def supply_margin(loads: DataFrame, availability: DataFrame, resources: DataFram
     withheld = (f"{total(lost, units)} AS {name}_withheld" for name, units in groups.items())
     installed = (f"{total(_FULL_OFFER, units)} AS {name}_installed" for name, units in groups.items())
     hours = (
-        _zone_hours(_stacked(loads, availability), *withheld)
+        _zone_hours(_with_demand(loads, availability), *withheld)
         .join(lookup(resources.groupBy(*ZONE).agg(*exprs(*installed))), ZONE, "left")
         .selectExpr(
             "*",
@@ -165,9 +165,11 @@ def shortfall_by_pass(margins: DataFrame, exports: DataFrame, storage_moves: Dat
         return snap(f"sum({positive_part(f'-({margin})')})")
 
     return (
-        margins.selectExpr(*ZONE_HOUR, "margin_mw")
-        .unionByName(exports.selectExpr(*ZONE_HOUR, "mw AS sent_mw"), allowMissingColumns=True)
-        .unionByName(storage_moves.selectExpr(*ZONE_HOUR, "mw AS stored_mw"), allowMissingColumns=True)
+        stacked(
+            margins.selectExpr(*ZONE_HOUR, "margin_mw"),
+            exports.selectExpr(*ZONE_HOUR, "mw AS sent_mw"),
+            storage_moves.selectExpr(*ZONE_HOUR, "mw AS stored_mw"),
+        )
         .groupBy(*ZONE_HOUR)
         .agg(*exprs(*(f"{total(name)} AS {name}" for name in ("margin_mw", "sent_mw", "stored_mw"))))
         .groupBy(*CASE_YEAR)
@@ -181,8 +183,8 @@ def shortfall_by_pass(margins: DataFrame, exports: DataFrame, storage_moves: Dat
     )
 
 
-def _stacked(loads: DataFrame, availability: DataFrame) -> DataFrame:
-    return loads.selectExpr(*ZONE_HOUR, "demand_mw").unionByName(availability, allowMissingColumns=True)
+def _with_demand(loads: DataFrame, rows: DataFrame) -> DataFrame:
+    return stacked(loads.selectExpr(*ZONE_HOUR, "demand_mw"), rows)
 
 
 def _zone_hours(rows: DataFrame, *aggregates: str, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:

@@ -1,4 +1,6 @@
-"""How hourly rows meet the units, zones or lines that describe them."""
+"""How hourly rows meet the units, zones or lines that describe them, and each other."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,3 +12,11 @@ def lookup(entities: DataFrame) -> DataFrame:
     the hours. With this hint neither side is broadcast, since both grow with the data, and a skewed key is still split.
     """
     return entities.hint("shuffle_hash")
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of ``parts``, with null where a part lacks a column.
+
+    Aggregating stacked rows by a common key does the work of several outer joins in one shuffle.
+    """
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -87,35 +87,26 @@ def demand_extract(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> D
 
 def capacity_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add hourly ``cf`` to wind, solar and rooftop units: the variability column that bears their name."""
-    profiles = cells.where("sheet = 'variability'").withColumnsRenamed({"series": "resource", "cell_value": "cf"})
-    return owned_series(profiles, units.drop("row_idx"), calendar, "resource")
+    return _profiles(cells, units, calendar).selectExpr("* EXCEPT (is_budget, cell_value)", "cell_value AS cf")
 
 
-def budgeted_capacity_factors(
-    cells: DataFrame, units: DataFrame, calendar: DataFrame, hourly_budget: bool = False
-) -> DataFrame:
-    """Like ``capacity_factors``, for a fleet that includes hydro units, which also have an energy budget.
+def hydro_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame, hourly_budget: bool = False) -> DataFrame:
+    """Add hourly ``cf`` to hydro units, for the hours that have both a variability and an energy-budget cell.
 
-    A hydro hour needs both cells. ``cf`` follows one sheet all year (``chosen_sheet``): the one that is lower in the
-    first hour in which they differ. ``cf_hourly_min`` is the other reading, the lower value of each hour, and
-    ``hourly_budget`` makes it the ``cf``. Pairing the sheets by a window reuses the partitioning of the join, so the
-    cells are scanned and shuffled once.
+    ``cf`` follows one sheet all year (``chosen_sheet``): the one that is lower in the first hour in which they differ.
+    ``cf_hourly_min`` is the other reading, the lower value of each hour, and ``hourly_budget`` makes it the ``cf``.
+    Pairing the sheets by a window reuses the partitioning of the join, where a second join would shuffle again.
     """
-    profiles = cells.where("sheet IN ('variability', 'budget')").selectExpr(
-        "case_id", "series AS resource", "row_idx", "sheet = 'budget' AS is_budget", "cell_value"
-    )
     order = "hour_no, is_budget DESC"
     by_hour = over(UNIT_YEAR, order)
     first_difference = "min_by(budget < cell_value, if(budget <> cell_value, hour_no, NULL))"
     return (
-        owned_series(profiles, units.selectExpr("* EXCEPT (row_idx)", "kind = 'hydro' AS hydro"), calendar, "resource")
-        .where("hydro OR NOT is_budget")
-        .selectExpr("*", f"lag(hour_no) {by_hour} = hour_no AS paired", f"lag(cell_value) {by_hour} AS before")
-        .where("NOT is_budget AND (paired OR NOT hydro)")
-        .selectExpr("* EXCEPT (hydro, paired, before)", "if(paired, before, cell_value) AS budget")
+        _profiles(cells, units, calendar)
+        .selectExpr("*", f"lag(hour_no) {by_hour} = hour_no AS paired", f"lag(cell_value) {by_hour} AS budget")
+        .where("paired")
         .selectExpr("*", f"{first_difference} {over(UNIT_YEAR, order, WHOLE_GROUP)} AS budget_wins")
         .selectExpr(
-            "* EXCEPT (is_budget, cell_value, budget, budget_wins)",
+            "* EXCEPT (is_budget, cell_value, paired, budget, budget_wins)",
             "if(budget_wins, 'budget', 'variability') AS chosen_sheet",
             "CASE WHEN budget < cell_value THEN budget WHEN budget >= cell_value THEN cell_value END AS cf_hourly_min",
             "cf_hourly_min AS cf" if hourly_budget else "if(budget_wins, budget, cell_value) AS cf",
@@ -182,6 +173,18 @@ def forecast_windows(
     )
 
 
+def _profiles(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each unit's variability cells, and a hydro unit's budget cells as well.
+
+    The cell side is the same whatever the units, so a plan that asks for several kinds scans and shuffles it once.
+    """
+    profiles = cells.where("sheet IN ('variability', 'budget')").selectExpr(
+        "case_id", "series AS resource", "row_idx", "sheet = 'budget' AS is_budget", "cell_value"
+    )
+    owners = units.selectExpr("* EXCEPT (row_idx)", "kind = 'hydro' AS has_budget")
+    return owned_series(profiles, owners, calendar, "resource").where("has_budget OR NOT is_budget").drop("has_budget")
+
+
 def _stamped(cells: DataFrame, years: DataFrame, on: str) -> DataFrame:
     """Adds ``weather_year``, ``ts``, ``hour_no`` (hours since the year began) and the year's ``hour_count``."""
     return (

@@ -1,13 +1,13 @@
 """The faults on which a conversion must stop. Every rule returns rows, so one bad case never halts the others."""
 
 from collections.abc import Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import exprs, literal, one_of
 from gridframe.keys import CASE, SERIES, UNIT, ZONE
 from gridframe.operators.fleet import IS_SUPPORTED, unserved_rows
+from gridframe.operators.joins import stacked
 from gridframe.operators.network import FLOW_SIGN
 from gridframe.operators.rows import leading_rows
 from gridframe.operators.timeseries import DEMAND_SERIES
@@ -26,7 +26,7 @@ def file_findings(absent_files: DataFrame, absent_columns: DataFrame, unreadable
             "case_id", f"'{rule}' AS rule_name", "file_path", f"{column} AS column_name", f"{row} AS row_idx"
         )
 
-    return _union(
+    return stacked(
         finding(absent_files, "missing_file", "''", "0L"),
         finding(absent_columns, "missing_column", "column_name", "0L"),
         finding(unreadable, "bad_number", "column_name", "row_idx").distinct(),
@@ -37,7 +37,7 @@ def fleet_findings(rows: DataFrame, resources: DataFrame, zones: DataFrame, case
     """Gaps and repeated names among the listed ``rows``, and ``resources`` that cannot be built."""
     segmented = cases.selectExpr("case_id", f"array_contains(thermal_header, {literal(SECOND_FUEL_SEGMENT)}) AS curved")
     names = rows.selectExpr(*UNIT).unionByName(unserved_rows(zones).selectExpr(*UNIT))
-    return _union(
+    return stacked(
         _broken(rows, ragged_gap=("resource IS NULL", "kind")),
         _repeated(names, "resource"),
         _broken(
@@ -64,7 +64,7 @@ def mapping_findings(
     lookups = resources.selectExpr(*UNIT, "fuel", f"explode({sheets}) AS sheet").selectExpr(
         "*", "if(sheet IN ('fuel', 'fuels'), fuel, resource) AS map_key"
     )
-    answers = _union(
+    answers = stacked(
         mappings.where("sheet <> 'fuels'").selectExpr("case_id", "sheet", "map_key", "map_value"),
         prices.selectExpr("case_id", "'fuels' AS sheet", "fuel AS map_key", "string(price) AS map_value"),
     )
@@ -96,7 +96,7 @@ def network_findings(
 ) -> DataFrame:
     """Gaps, repeated names and dangling references among zones, lines, expansion rows and flow groups."""
     numbered = ["case_id", "line_no"]
-    listed = _union(
+    listed = stacked(
         leading_rows(network_rows, "network_zones").selectExpr(
             "case_id", "'zones' AS list", "network_zones IS NULL AS blank", "concat('zone ', zone_name) AS name"
         ),
@@ -109,7 +109,7 @@ def network_findings(
         .join(expansion_rows.selectExpr(*numbered, "true AS expanded").distinct(), numbered, "left")
         .join(cases.selectExpr("case_id", "has_expansion"), CASE, "left")
     )
-    return _union(
+    return stacked(
         _broken(listed, ragged_gap=("blank", "list")),
         _repeated(listed, "name"),
         _broken(
@@ -135,11 +135,11 @@ def series_findings(
 ) -> DataFrame:
     """Needed hourly columns and parameters that are absent, too short or incomplete for the case's weather years."""
     checked = calendar.groupBy("case_id").agg(*exprs("max(end_row) AS last_row")).join(zones, CASE, "left_semi")
-    loaded_zones = _union(
+    loaded_zones = stacked(
         zones.selectExpr(*ZONE), reserve_rows.where("sheet = 'zones' AND zone_no IS NOT NULL").selectExpr(*ZONE)
     )
     sheets = "if(kind = 'hydro', array('variability', 'budget'), array('variability'))"
-    needed = _union(
+    needed = stacked(
         loaded_zones.distinct().selectExpr("case_id", "'demand' AS sheet", f"{DEMAND_SERIES} AS series"),
         resources.where("kind IN ('vre', 'must_run', 'hydro')").selectExpr(
             "case_id", f"explode({sheets}) AS sheet", "resource AS series"
@@ -168,7 +168,7 @@ def series_findings(
                      'requirement', {literal(REGULATION_HEADER)}, bigint(reg_fraction IS NULL))
             AS (sheet, series, bad_cells)""",
     )
-    findings = _union(columns, scalars).where("bad_cells > 0")
+    findings = stacked(columns, scalars).where("bad_cells > 0")
     return findings.selectExpr("case_id", "rule_name", "sheet", "series", "bad_cells")
 
 
@@ -181,7 +181,7 @@ def combined_findings(checks: Mapping[str, DataFrame]) -> DataFrame:
             "case_id", f"{literal(name)} AS check_name", "rule_name", f"to_json(struct({rest})) AS detail"
         )
 
-    return _union(*(reshaped(name, findings) for name, findings in checks.items()))
+    return stacked(*(reshaped(name, findings) for name, findings in checks.items()))
 
 
 def verdicts(cases: DataFrame, findings: DataFrame) -> DataFrame:
@@ -218,7 +218,3 @@ def _repeated(rows: DataFrame, name: str) -> DataFrame:
 def _mark_known(rows: DataFrame, zones: DataFrame, column: str) -> DataFrame:
     known = zones.selectExpr("case_id", f"zone_no AS {column}", f"true AS {column}_known")
     return rows.join(known, ["case_id", column], "left")
-
-
-def _union(*parts: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

@@ -1,5 +1,6 @@
 """The grid model of any number of cases, as lazy DataFrames over their input tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.functions.expressions import one_of
 from gridframe.keys import CASE, CASE_YEAR
 from gridframe.operators import adequacy, dispatch, fleet, lookups, network, timeseries, validation
-from gridframe.operators.joins import lookup
+from gridframe.operators.joins import lookup, stacked
 from gridframe.sources.tables import Tables
 from gridframe.workspace import is_small, materialize, materialize_all
 
@@ -162,24 +163,22 @@ class GridModel:
         return self.availability_of(self.resources, *WEATHER_KINDS)
 
     def availability_of(self, units: DataFrame, *kinds: str) -> DataFrame:
-        """``availability`` for those of ``units`` that are of the given kinds. Without hydro it needs no window."""
-        of_kinds, cells, listed = one_of("kind", kinds), self.cells, self.tables["resource_rows"]
-        if is_small(listed):
-            # Spark can then broadcast the names and drop the columns of all other units before the shuffle.
-            names = listed.where(of_kinds).selectExpr("case_id", "resource AS series")
-            cells = cells.join(names, ["case_id", "series"], "left_semi")
-        units = units.where(of_kinds)
+        """``availability`` for those of ``units`` that are of the given kinds."""
+        parts = []
+        if unbudgeted := [kind for kind in kinds if kind != "hydro"]:
+            cells, renewable = self._cells_and_units(units, unbudgeted)
+            parts.append(timeseries.capacity_factors(cells, renewable, self.calendar))
         if "hydro" in kinds:
-            factors = timeseries.budgeted_capacity_factors(cells, units, self.calendar, self.hourly_budget)
-        else:
-            factors = timeseries.capacity_factors(cells, units, self.calendar)
-        return timeseries.available_power(factors)
+            cells, hydro = self._cells_and_units(units, ["hydro"])
+            parts.append(timeseries.hydro_factors(cells, hydro, self.calendar, self.hourly_budget))
+        return timeseries.available_power(stacked(*parts))
 
     @cached_property
     def renewable_profiles(self) -> DataFrame:
         """The variability cells of wind, solar and rooftop units over the whole file, with no calendar."""
-        names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
-        return self.cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
+        cells, units = self._cells_and_units(self.resources, ["vre", "must_run"])
+        names = units.selectExpr("case_id", "resource AS series")
+        return cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
 
     @cached_property
     def rooftop_output(self) -> DataFrame:
@@ -246,6 +245,14 @@ class GridModel:
             }
         )
 
+    def _cells_and_units(self, units: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        of_kinds, cells, listed = one_of("kind", kinds), self.cells, self.tables["resource_rows"]
+        if is_small(listed):
+            # Spark can then broadcast the names and drop the columns of all other units before the shuffle.
+            names = listed.where(of_kinds).selectExpr("case_id", "resource AS series")
+            cells = cells.join(names, ["case_id", "series"], "left_semi")
+        return cells, units.where(of_kinds)
+
     def _assembled(self, tables: Tables, zones: DataFrame, lines: DataFrame, priced_units: DataFrame) -> "GridModel":
         model = GridModel(tables, self.hourly_budget)
         model.zones, model.lines = zones, lines

@@ -48,8 +48,9 @@ def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, monkeyp
         assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
 
 
-def test_dispatch_scans_only_its_sheets_and_never_shuffles_unit_hours(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+def test_dispatch_scans_each_sheet_once_and_never_shuffles_unit_hours(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "_SMALL_BYTES", 0)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000, "spark.sql.adaptive.enabled": False}):
         plan = plan_of(QUERIES["merit_order_dispatch"](spark, sample_dir))
     scans = [line for line in plan.splitlines() if "series_cells.parquet" in line]
     assert all(re.search(r"PushedFilters: \[.*(EqualTo|In)\(sheet", scan) for scan in scans)
