@@ -8,9 +8,12 @@ Unlike plain resampling, it also yields combinations and extremes that the recor
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import HOURS_PER_DAY
+from gridframe.functions.calendar import HOURS_PER_DAY, hour_stamp
 from gridframe.functions.expressions import exprs, over
-from gridframe.keys import CASE_YEAR
+from gridframe.keys import CASE_YEAR, HOUR, UNIT, ZONE_HOUR
+from gridframe.operators.dispatch import supply_margin
+from gridframe.operators.joins import lookup
+from gridframe.operators.timeseries import available_power
 
 _SERIES = ["case_id", "kind", "series"]
 _BLOCK = [*CASE_YEAR, "block"]
@@ -39,6 +42,24 @@ def synthetic_years(
     )
 
 
+def synthetic_shortfalls(years: DataFrame, resources: DataFrame) -> DataFrame:
+    """For each case and drawn year, the hours in which a zone lacks supply and the energy that it lacks.
+
+    Zones are isolated and stores idle, as in the screening of real years, with which the figures can be compared.
+    """
+    hours = years.selectExpr("*", "draw_no AS weather_year", f"{hour_stamp('2001', 'hour_no')} AS ts")
+    loads = hours.where("kind = 'demand'").selectExpr(*ZONE_HOUR, "value AS demand_mw")
+    factors = hours.where("kind <> 'demand'").selectExpr(*HOUR, "series AS resource", "value AS cf")
+    return (
+        supply_margin(loads, available_power(factors.join(lookup(resources), UNIT)), resources)
+        .groupBy(*HOUR)
+        .agg(*exprs("sum(shortfall_mw) AS mw"))
+        .groupBy(*CASE_YEAR)
+        .agg(*exprs("count(*) AS hour_count", "count_if(mw > 0) AS short_hours", "sum(mw) AS nse_mwh"))
+        .withColumnRenamed("weather_year", "draw_no")
+    )
+
+
 def _donors(demand: DataFrame, draws: int, season_blocks: int, seed: int) -> DataFrame:
     """For each draw and block of the year, two real blocks of that season that are long enough, with their weights."""
 

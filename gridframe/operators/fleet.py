@@ -246,20 +246,26 @@ def storage_reserve(resources: DataFrame) -> DataFrame:
     return members.groupBy("case_id").agg(*exprs("sum(capacity_mw) AS storage_mw"))
 
 
-def fleet_diff(resources: DataFrame, cases: DataFrame) -> DataFrame:
+def fleet_diff(resources: DataFrame, cases: DataFrame, scenarios_per_task: int = 256) -> DataFrame:
     """The units that a scenario adds, removes or changes compared with its direct base case.
 
-    Many scenarios may share one base. Their rows are spread before the join that copies the base's fleet to each.
+    Very many scenarios may share one base, so the join that copies a base's fleet to them is salted by their number.
     """
-    spread = 16
-    scenarios = cases.selectExpr("case_id", "base_case_id", f"pmod(hash(case_id), {spread}) AS salt").join(
-        cases.selectExpr("case_id AS base_case_id"), "base_case_id", "left_semi"
+    bases = (
+        cases.groupBy("base_case_id")
+        .agg(*exprs(f"ceil(count(*) / {scenarios_per_task}) AS salts"))
+        .join(cases.selectExpr("case_id AS base_case_id"), "base_case_id", "left_semi")
+    )
+    scenarios = cases.join(bases, "base_case_id").selectExpr(
+        "case_id", "base_case_id", "pmod(xxhash64(case_id), salts) AS salt"
     )
     state = "struct(kind, zone_no, capacity_mw, energy_mwh)"
-    own = resources.selectExpr(*UNIT, f"{state} AS own").join(scenarios, CASE).drop("salt")
-    base = resources.selectExpr(
-        "case_id AS base_case_id", "resource", f"{state} AS base", f"explode(sequence(0, {spread - 1})) AS salt"
-    ).join(scenarios, ["base_case_id", "salt"])
+    own = resources.selectExpr(*UNIT, f"{state} AS own").join(scenarios.drop("salt"), CASE)
+    base = (
+        resources.selectExpr("case_id AS base_case_id", "resource", f"{state} AS base")
+        .join(bases.selectExpr("base_case_id", "explode(sequence(0, salts - 1)) AS salt"), "base_case_id")
+        .join(scenarios, ["base_case_id", "salt"])
+    )
     return (
         own.join(base, [*UNIT, "base_case_id"], "full")
         .where("NOT own <=> base")

@@ -10,10 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.expressions import UP_TO_CURRENT, exprs, over
+from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs, over
 from gridframe.functions.numeric import exceeds, positive_part, snap
 from gridframe.keys import ZONE, ZONE_HOUR, ZONE_YEAR
 from gridframe.operators.joins import lookup
+from gridframe.workspace import materialize
 
 _RATINGS = ("capacity_mw", "energy_mwh", "eff_in", "eff_out")
 
@@ -22,12 +23,25 @@ def storage_energy_need(margins: DataFrame) -> DataFrame:
     """Size the lossless store, full at first, that would carry each zone through all its years without shortage.
 
     Its depletion is how far the running sum of margins lies below the highest it has been, which turns the hourly
-    recurrence into two running aggregates. They span one zone's calendar: one narrow row per hour.
+    recurrence into running aggregates. Every year is scanned on its own; the same scan over the years' totals then
+    gives the depletion that each year inherits.
     """
-    so_far = over(ZONE, "weather_year, ts", UP_TO_CURRENT)
+    this_year = over(ZONE_YEAR, "ts", UP_TO_CURRENT)
+    earlier_years = over(ZONE, "weather_year", BEFORE_CURRENT)
+    hours = materialize(
+        margins.selectExpr(*ZONE_HOUR, "shortfall_mw", f"sum(margin_mw) {this_year} AS balance").selectExpr(
+            "*", f"max(balance) {this_year} AS highest"
+        )
+    )
+    inherited = (
+        hours.groupBy(*ZONE_YEAR)
+        .agg(*exprs("max_by(balance, ts) AS change", "max(balance) AS peak"))
+        .selectExpr("*", f"coalesce(sum(change) {earlier_years}, 0) AS opening")
+        .selectExpr(*ZONE_YEAR, f"{positive_part(f'max(opening + peak) {earlier_years}')} - opening AS inherited")
+    )
     return (
-        margins.selectExpr("*", f"sum(margin_mw) {so_far} AS balance")
-        .selectExpr("*", f"{positive_part(f'max(balance) {so_far}')} - balance AS depletion")
+        hours.join(lookup(inherited), ZONE_YEAR)
+        .selectExpr("*", "greatest(highest, inherited) - balance AS depletion")
         .groupBy(*ZONE)
         .agg(
             *exprs(

@@ -8,7 +8,7 @@ from gridframe.learning import representative_days as days
 from gridframe.operators.timeseries import slice_series
 from gridframe.plans.model import GridModel
 from gridframe.plans.solved import SolvedStudy
-from gridframe.workspace import new_folder
+from gridframe.workspace import materialize, new_folder
 
 
 def correlated_renewable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,8 @@ def representative_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone-day assigned to one of four typical demand shapes, which are learned over all cases."""
-    return demand_shapes.cluster_demand_shapes(
-        GridModel.from_parquet(spark, data_dir).loads, new_folder(spark, "shapes")
-    )
+    loads = GridModel.from_parquet(spark, data_dir).loads
+    return demand_shapes.cluster_demand_shapes(loads, new_folder(spark, "shapes"))
 
 
 def shortage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +50,10 @@ def synthetic_weather_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three further plausible years of demand, wind, solar and hydro per case, for studying rare shortages."""
     model = GridModel.from_parquet(spark, data_dir)
     return weather_years.synthetic_years(model.loads, model.availability)
+
+
+def synthetic_unserved_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortage that each case's fleet would see in its synthetic weather years."""
+    model = GridModel.from_parquet(spark, data_dir)
+    years = materialize(weather_years.synthetic_years(model.loads, model.availability))
+    return weather_years.synthetic_shortfalls(years, model.resources)

@@ -42,11 +42,6 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.get_file_info(self._full(path)).type != fs.FileType.NotFound
 
-    def size(self, path: str = "") -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        info = self._files.get_file_info(self._full(path))
-        return info.size if info.is_file else sum(entry.size or 0 for entry in self.entries(path, recursive=True))
-
     def read(self, path: str) -> bytes:
         """A file's content."""
         with self._files.open_input_stream(self._full(path)) as stream:

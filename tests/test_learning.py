@@ -230,3 +230,18 @@ def test_synthetic_years_keep_the_statistics_but_not_the_values(spark):
     assert drawn.wind.autocorr() == pytest.approx(history.wind.autocorr(), abs=0.03)
     assert (drawn.sun[drawn.index.get_level_values("hour_no") % 24 == 0] == 0).all()
     assert drawn.wind.round(9).isin(history.wind.round(9)).mean() < 0.01
+
+
+def test_drawn_years_are_screened_with_the_real_fleet(spark):
+    units = "case_id bigint, resource string, kind string, zone_no int, capacity_mw double, reg_max double"
+    resources = frame(spark, units, [(1, "gas", "thermal", 1, 50, 0), (1, "wind", "vre", 1, 40, 0)])
+    drawn = {1: [(80, 0.5), (80, 1)], 2: [(95, 0), (55, 0)]}
+    years = [
+        (1, draw_no, hour_no, kind, series, 1, value)
+        for draw_no, hours in drawn.items()
+        for hour_no, values in enumerate(hours)
+        for kind, series, value in zip(("demand", "vre"), ("Load_z1", "wind"), values)
+    ]
+    columns = "case_id bigint, draw_no int, hour_no bigint, kind string, series string, zone_no int, value double"
+    shortfalls = weather_years.synthetic_shortfalls(frame(spark, columns, years), resources)
+    assert rows_of(shortfalls) == [(1, 1, 2, 1, 10), (1, 2, 2, 2, 50)]

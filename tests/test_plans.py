@@ -1,12 +1,14 @@
 """Properties of the physical plans that matter on a large cluster, and behaviour at the extremes of size."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridframe import workspace
+from gridframe.operators.fleet import fleet_diff
 from gridframe.operators.rows import leading_rows, leading_rows_by_block
 from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
@@ -15,6 +17,8 @@ from gridframe.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import rows_of, settings, write_tables
 
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -31,7 +35,7 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, monkeypatch, name):
+def test_empty_tables_give_the_documented_columns_by_plans_that_scale(spark, empty_dir, monkeypatch, name):
     plans, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, path):
@@ -43,6 +47,7 @@ def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, monkeyp
         rows = QUERIES[name](spark, empty_dir)
         plans.append(plan_of(rows))
         assert rows.collect() == []
+    assert f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(rows.columns)} |" in QUERY_GUIDE.read_text()
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
         assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
@@ -77,6 +82,12 @@ def test_a_zone_that_holds_all_cells_is_spread_over_all_tasks(spark, tmp_path):
         assert_evenly_spread(rows)
 
 
+def test_salting_does_not_change_the_fleet_diff(spark, mixed_dir):
+    model = GridModel.from_parquet(spark, mixed_dir)
+    salted = fleet_diff(model.resources, model.cases, scenarios_per_task=1)
+    assert_same_rows(salted.toArrow(), run_sql(mixed_dir, statement("case_fleet_diff")))
+
+
 def test_leading_rows_are_the_same_block_by_block(spark, mixed_dir):
     rows, file = read_table(spark, mixed_dir, "resource_rows"), ["case_id", "kind"]
     assert rows_of(leading_rows_by_block(rows, "resource", file, 2)) == rows_of(leading_rows(rows, "resource", file))

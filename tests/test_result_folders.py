@@ -8,6 +8,7 @@ from gridframe.jobs.results import load_results, report_unserved_energy
 from gridframe.jobs.study import complete_study, export_schedules
 from gridframe.plans.model import GridModel
 from gridframe.plans.solved import SolvedStudy
+from gridframe.sources.filesystem import Folder, qualified
 from gridframe.sources.layout import RESULT_FILES
 from gridframe.sources.result_files import result_lines, result_values
 from gridframe.sources.result_folders import ResultFolders
@@ -74,6 +75,19 @@ def test_values_and_names_read_back_exactly_and_are_never_overwritten(spark, tmp
         store.refuse_existing(frame(spark, FOLDERS, [(7, 1998), (7, 1999)]))
 
 
+def test_a_task_that_dies_while_writing_leaves_no_file_that_counts(spark, tmp_path):
+    def dying_lines():
+        yield b"DateTime\n"
+        raise ConnectionError
+
+    folder = Folder(qualified(spark, tmp_path))
+    folder.create("case_1/results_1998")
+    with pytest.raises(ConnectionError):
+        folder.write("case_1/results_1998/flows.csv", dying_lines())
+    found = ResultFolders(spark, tmp_path).inspect(frame(spark, FOLDERS, [(1, 1998), (1, 1999)]))
+    assert rows_of(found, "weather_year", "started", "file_count") == [(1998, True, 0), (1999, False, 0)]
+
+
 def test_a_stopped_study_ends_like_one_that_never_stopped(spark, data_root, tmp_path):
     model = GridModel.from_parquet(spark, str(data_root / "sf0.001"))
     whole, stopped = tmp_path / "whole", tmp_path / "stopped"
