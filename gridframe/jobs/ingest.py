@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from gridframe.sources import case_files
 from gridframe.sources.case_files import RawCases
+from gridframe.sources.csv_lines import explode_lines
 from gridframe.sources.layout import FIELDS
 from gridframe.sources.stored import bucket_count_for, gathered, publish_all
 
@@ -24,7 +25,7 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
         "file_account": case_files.file_account(raw),
     }
     tables = {name: gathered(rows, buckets) for name, rows in tables.items()}
-    # The hourly files are gathered as lines, which are far fewer than their cells.
-    wide_lines = gathered(raw.lines, buckets, "file_path") if buckets > 1 else raw.lines
-    tables["series_cells"] = case_files.addressable_cells(wide_lines)
+    # The hourly files are gathered while they are still text, which is far smaller than their cells.
+    texts = gathered(raw.texts, buckets, "file_path") if buckets > 1 else raw.texts
+    tables["series_cells"] = case_files.addressable_cells(explode_lines(texts))
     return publish_all(tables, out_dir, {"series_cells": ["sheet"]}, buckets)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Most jobs share their first stages. Keeping that generated code lets them share its compiled form, too.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Rows reach partitioned tables already gathered by folder, so the writer need not sort them again.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Alert keys are remembered for good, so they belong on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from gridframe.functions.paths import folder_id
 from gridframe.keys import CASE
 from gridframe.operators.rows import first_rows
 from gridframe.sources import layout
-from gridframe.sources.csv_lines import explode_cells, explode_lines, scan_lines
+from gridframe.sources.csv_lines import explode_cells, explode_lines, scan_texts
 from gridframe.sources.filesystem import qualified
 from gridframe.sources.tables import SCHEMAS
 from gridframe.workspace import concurrently, materialize
@@ -35,19 +36,19 @@ _WIDE = f"{_holds('series_cells')} AS wide"
 
 @dataclass(frozen=True)
 class RawCases:
-    """The ``case_id`` of all delivered cases, and the lines of their known files.
+    """The ``case_id`` of all delivered cases, and the ``texts`` of their known files.
 
-    Lines carry ``file_path``, ``revision`` and ``wide``, which tells the hourly files from the list files.
+    Texts carry ``file_path``, ``revision`` and ``wide``, which tells the hourly files from the list files.
     """
 
     cases: DataFrame
-    lines: DataFrame
+    texts: DataFrame
     is_staged: bool = False
 
     @classmethod
     def from_deliveries(cls, case_files: DataFrame) -> "RawCases":
         """From a table with one row per delivered file, of which only the highest revision counts."""
-        return cls(case_files.select("case_id").distinct(), explode_lines(latest_files(case_files)))
+        return cls(case_files.select("case_id").distinct(), latest_files(case_files))
 
     @classmethod
     def from_folders(
@@ -58,37 +59,23 @@ class RawCases:
         A folder ``case_<n>`` is case n; any other name is hashed. ``cases`` also has the ``case_name``.
         ``capacity_folder`` is the subfolder in which the expansion run left the built capacities and lines.
         """
-        paths = {path.replace("results/", f"{capacity_folder}/"): path for path in layout.CASE_PATHS}
-        parents = "|".join(sorted({_parent_pattern(qualified(spark, folder)) for folder in case_dirs}))
-        parts = literal(f"^((?:{parents})/([^/]+))/({'|'.join(map(re.escape, paths))})$")
-        lines = scan_lines(
-            spark,
-            case_dirs,
-            "{" + ",".join(path.rpartition("/")[2] for path in paths) + "}",
-            f"regexp_extract(path, {parts}, 1) AS case_dir",
-            f"regexp_extract(path, {parts}, 2) AS case_name",
-            f"{folder_id('case_name')} AS case_id",
-            f"{recode(f'regexp_extract(path, {parts}, 3)', paths)} AS file_path",
-            "1 AS revision",
-            _WIDE,
-        )
-        lines = materialize(lines.where("file_path IS NOT NULL"), "wide")
-        clash = "raise_error(concat('Two case folders share a name: ', first_dir, ' and ', last_dir))"
-        cases = (
-            lines.where("row_idx = 0")
-            .groupBy("case_id")
-            .agg(*exprs("min(case_name) AS case_name", "min(case_dir) AS first_dir", "max(case_dir) AS last_dir"))
-            .where(f"if(first_dir = last_dir, true, {clash})")
-        )
-        return cls(
-            materialize(cases.select("case_id", "case_name")), lines.drop("case_dir", "case_name"), is_staged=True
-        )
+        texts = materialize(_folder_texts(spark, case_dirs, capacity_folder), "wide")
+        cases = materialize(texts.select("case_id", "case_name", "case_dir").distinct())
+        clash = cases.groupBy("case_id").agg(*exprs("count(*) AS folders", "min(case_name) AS name"))
+        if repeated := clash.where("folders > 1").first():
+            raise ValueError(f"Two case folders share a name: {repeated.name}")
+        return cls(cases.drop("case_dir"), texts.drop("case_dir", "case_name"), is_staged=True)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The numbered lines of all files."""
+        return explode_lines(self.texts)
 
     def staged(self) -> "RawCases":
-        """Split the text once, keeping the small list files apart from the large hourly ones, for repeated use."""
+        """Settle the revisions once and keep the small list files apart from the hourly ones, for repeated use."""
         if self.is_staged:
             return self
-        parts = [(self.cases,), (self.lines, "wide")]
+        parts = [(self.cases,), (self.texts, "wide")]
         return RawCases(*concurrently(self.cases.sparkSession, lambda part: materialize(*part), parts), is_staged=True)
 
 
@@ -186,6 +173,26 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
     return in_lists.selectExpr(*place).unionByName(in_series.selectExpr(*place)).where("cell_text <> ''")
 
 
+def _folder_texts(spark: SparkSession, case_dirs: Sequence[str], capacity_folder: str) -> DataFrame:
+    paths = {path.replace("results/", f"{capacity_folder}/"): path for path in layout.CASE_PATHS}
+    names = ",".join(path.rpartition("/")[2] for path in paths)
+    parents = "|".join(sorted({_parent_pattern(qualified(spark, folder)) for folder in case_dirs}))
+    parts = literal(f"^((?:{parents})/([^/]+))/({'|'.join(map(re.escape, paths))})$")
+    return (
+        scan_texts(spark, case_dirs, f"{{{names}}}")
+        .where(f"path RLIKE {parts}")
+        .selectExpr(
+            "* EXCEPT (path)",
+            f"regexp_extract(path, {parts}, 1) AS case_dir",
+            f"regexp_extract(path, {parts}, 2) AS case_name",
+            f"{folder_id('case_name')} AS case_id",
+            f"{recode(f'regexp_extract(path, {parts}, 3)', paths)} AS file_path",
+            "1 AS revision",
+            _WIDE,
+        )
+    )
+
+
 def _parent_pattern(case_dir: str) -> str:
     """A regular expression for the folder above a case, so that a copy nested inside a case is not taken for one."""
     scheme, *segments = filter(None, case_dir.split("/")[:-1])

@@ -11,58 +11,66 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.functions.csv_text import split_cells, text_lines
 from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs, over
 from gridframe.functions.paths import decoded_path
+from gridframe.operators.joins import lookup
 
+_BLOCK_BYTES = 1 << 20
 
-def explode_lines(files: DataFrame) -> DataFrame:
-    """The lines of files that are held whole in column ``csv_text``. Needs no shuffle."""
+
+def explode_lines(texts: DataFrame) -> DataFrame:
+    """The lines of the files in column ``csv_text``, whole or in the blocks of ``scan_texts``. Needs no shuffle."""
+    if "lines_before" not in texts.columns:
+        texts = texts.selectExpr("*", "0L AS lines_before")
     return (
-        files.selectExpr("* EXCEPT (csv_text)", f"{text_lines('csv_text')} AS lines")
+        texts.selectExpr("* EXCEPT (csv_text)", f"{text_lines('csv_text')} AS lines")
         .selectExpr("*", f"{split_cells('get(lines, 0)')} AS header")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
+        .where("lines_before = 0 OR position > 0")
         .selectExpr(
-            "* EXCEPT (position, line)", "bigint(coalesce(position, 0)) AS row_idx", f"{split_cells('line')} AS cells"
+            "* EXCEPT (lines_before, position, line)",
+            "greatest(lines_before - 1, 0) + coalesce(position, 0) AS row_idx",
+            f"{split_cells('line')} AS cells",
         )
     )
 
 
-def scan_lines(spark: SparkSession, folders: Sequence[str], names: str, *identity: str) -> DataFrame:
-    """The lines of the files below ``folders`` that match the glob ``names``. Files of zero bytes are not seen.
+def scan_texts(spark: SparkSession, folders: Sequence[str], names: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """The files below ``folders`` that match the glob ``names``, by ``path``. Files without lines are not seen.
 
-    ``identity`` gives the columns that identify a file, as expressions over its ``path``.
-
-    A large file is read in splits. Each split numbers its own lines and adds the line counts of the splits before it,
-    so no task needs a whole file.
+    A file of any size becomes blocks of ``csv_text``, each beginning with the file's header, and ``lines_before``
+    counts the lines ahead of the block's own. Each split of the file numbers its lines itself and adds the line counts
+    of the splits before it, so no task needs a whole file.
     """
     file, split = ["location"], ["location", "split_start"]
-    text = (
+    so_far = over(split, "arrival", UP_TO_CURRENT)
+    lines = (
         spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        .where(r"value NOT IN ('', '\r')")
         .selectExpr(
             "_metadata.file_path AS location",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS arrival",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            r"concat(value, '\n') AS line",
         )
-        .where("line <> ''")
     )
     splits = (
-        text.groupBy(*split)
+        lines.groupBy(*split)
         .agg(*exprs("count(*) AS line_count", "min_by(line, arrival) AS first_line"))
         .selectExpr(
             *split,
-            f"coalesce(sum(line_count) {over(file, 'split_start', BEFORE_CURRENT)}, 0) AS lines_before",
+            f"coalesce(sum(line_count) {over(file, 'split_start', BEFORE_CURRENT)}, 0) AS in_earlier_splits",
             f"first(first_line) {over(file, 'split_start', UP_TO_CURRENT)} AS header_line",
         )
-        .selectExpr("*", f"{decoded_path('location')} AS path")
-        .selectExpr(*split, *identity, "lines_before", f"{split_cells('header_line')} AS header")
     )
-    return (
-        text.selectExpr(*split, "line", f"row_number() {over(split, 'arrival')} AS place")
-        .join(splits, split)
-        .selectExpr(
-            "* EXCEPT (location, split_start, line, place, lines_before)",
-            "lines_before + place - 1 AS row_idx",
-            f"{split_cells('line')} AS cells",
-        )
+    blocks = (
+        lines.selectExpr("*", f"count(*) {so_far} AS place", f"sum(octet_length(line)) {so_far} AS size")
+        .selectExpr("*", f"size div {block_bytes} AS block")
+        .groupBy(*split, "block")
+        .agg(*exprs("sort_array(collect_list(struct(place, line))) AS own"))
+    )
+    return blocks.join(lookup(splits), split).selectExpr(
+        f"{decoded_path('location')} AS path",
+        "in_earlier_splits + own[0].place - 1 AS lines_before",
+        "concat(if(lines_before > 0, header_line, ''), array_join(own.line, '')) AS csv_text",
     )
 
 

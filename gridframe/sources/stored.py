@@ -63,15 +63,14 @@ class _CommittedFolders:
 class StoredTable(_CommittedFolders):
     """A table that is always written as a whole."""
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), case_buckets: int = 0) -> DataFrame:
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), case_buckets: int = 1) -> DataFrame:
         """Replace the table by ``rows``, with a folder for each value of ``partition_by``, and return it.
 
-        With ``case_buckets``, the cases are dealt into that many folders and sorted, so that one can be read alone.
+        With ``case_buckets``, the cases are dealt into that many folders, so that one can be read alone.
         """
         previous = self._last_commit()
-        if case_buckets:
-            partition_by = ["case_bucket", *partition_by]
-            rows = _with_case_bucket(rows, case_buckets).sortWithinPartitions(*partition_by, "case_id")
+        if case_buckets > 1:
+            rows, partition_by = _with_case_bucket(rows, case_buckets), ["case_bucket", *partition_by]
         self._commit(previous, rows.schema, {"all": self._write(rows, partition_by)}, case_buckets)
         return self.read()
 
@@ -79,7 +78,7 @@ class StoredTable(_CommittedFolders):
         """The current rows, or only those of one case."""
         commit = self._last_commit()
         condition = "true" if case_id is None else f"case_id = {case_id}"
-        if case_id is not None and commit.get("bucket_count"):
+        if case_id is not None and commit.get("bucket_count", 1) > 1:
             condition += f" AND case_bucket = {case_id % commit['bucket_count']}"
         return self._scan(commit, ["all"], condition).drop("case_bucket")
 
@@ -124,7 +123,7 @@ def publish_all(
     tables: Mapping[str, DataFrame],
     out_dir: str,
     partition_by: Mapping[str, Sequence[str]] | None = None,
-    case_buckets: int = 0,
+    case_buckets: int = 1,
 ) -> dict[str, DataFrame]:
     """Publish ``tables`` side by side under their names, and return the stored ones."""
     spark = next(iter(tables.values())).sparkSession
@@ -137,8 +136,10 @@ def publish_all(
 
 
 def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFrame:
-    """Bring the rows of each future folder together, so that it gets few files. Spark splits those that are large."""
-    return _with_case_bucket(rows, case_buckets).hint("rebalance", "case_bucket", *partition_by).drop("case_bucket")
+    """Bring the rows of each future folder together in order of case. Spark splits a folder that is large."""
+    folder = ["case_bucket", *partition_by]
+    together = _with_case_bucket(rows, case_buckets).hint("rebalance", *folder)
+    return together.sortWithinPartitions(*folder, "case_id").drop("case_bucket")
 
 
 def bucket_count_for(source: DataFrame, at_least: int = 4) -> int:

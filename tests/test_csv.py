@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from gridframe.functions.csv_text import as_int, as_number, as_time, quote_cell, split_cells
 from gridframe.sources.case_files import RawCases, list_table
-from gridframe.sources.csv_lines import explode_lines, scan_lines
+from gridframe.sources.csv_lines import explode_lines, scan_texts
 from tests import example_case
 from tests.tables import frame, rows_of, settings
 
@@ -74,13 +74,16 @@ def test_a_file_without_lines_keeps_a_header_row(spark):
     ]
 
 
-def test_lines_keep_their_number_across_splits(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [1, 1000])
+def test_lines_keep_their_number_across_splits_and_blocks(spark, tmp_path, block_bytes):
     body = "".join(f"{number},x\r\n" + "\n" * (number % 3) for number in range(1, 5001))
     example_case.write_folder(
         tmp_path, {"a b+c.csv": BYTE_ORDER_MARK + "n,name\n" + body, "d.csv": "\n" * 9000 + "m\n1"}
     )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        lines = scan_lines(spark, [str(tmp_path)], "*.csv", "substring_index(path, '/', -1) AS name")
+        texts = scan_texts(spark, [str(tmp_path)], "*.csv", block_bytes)
+        lines = explode_lines(texts.selectExpr("*", "substring_index(path, '/', -1) AS name"))
+        assert rows_of(lines.where("row_idx = 0"), "name") == [("a b+c.csv",), ("d.csv",)]
         assert rows_of(lines.where("row_idx > 0"), "name", "row_idx", "header", "cells") == [
             *(("a b+c.csv", number, ["n", "name"], [str(number), "x"]) for number in range(1, 5001)),
             ("d.csv", 1, ["m"], ["1"]),
@@ -98,5 +101,5 @@ def test_case_folders_ignore_stray_files_and_take_capacities_from_the_chosen_fol
 
 def test_case_folders_of_the_same_name_are_refused(spark, tmp_path):
     folders = [example_case.write_folder(tmp_path / parent / "base", example_case.CASE) for parent in "ab"]
-    with pytest.raises(Exception, match="Two case folders share a name"):
+    with pytest.raises(ValueError, match="Two case folders share a name"):
         RawCases.from_folders(spark, folders)
