@@ -1,7 +1,7 @@
 """Weather-year arithmetic.
 
-Hourly files carry no usable time column: an hour is a row position. The expressions here convert between rows and
-hours in closed form. They read a case's run settings from the columns named in ``SETTINGS``.
+Hourly files carry no usable time column: an hour is a row position. The expressions here place a year among the
+rows in closed form. They read a case's run settings from the columns named in ``SETTINGS``.
 """
 
 SETTINGS = ["first_year", "last_year", "hours_per_year", "carry_rows"]
@@ -14,6 +14,9 @@ SHORT_LEAP_YEAR = 2020
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
 
+# Week numbers that serve as salts repeat after this many, which bounds the copies even for an absurdly long year.
+WEEK_SALTS = 2048
+
 _FIXED_HOURS = "if(hours_per_year > 0, bigint(hours_per_year), NULL)"
 
 
@@ -42,7 +45,17 @@ def hour_stamp(year: str, hours: str = "0") -> str:
 
 def week_of(ts: str) -> str:
     """A running week number: the salt that spreads the hours of a large case or zone over many tasks."""
-    return f"unix_date(date({ts})) div 7"
+    return f"pmod(unix_date(date({ts})) div 7, {WEEK_SALTS})"
+
+
+def weeks_between(first_ts: str, last_ts: str) -> str:
+    """The array of the values that ``week_of`` takes from one time to another."""
+    return salts_between(f"unix_date(date({first_ts})) div 7", f"unix_date(date({last_ts})) div 7")
+
+
+def salts_between(first: str, last: str) -> str:
+    """The distinct remainders modulo ``WEEK_SALTS`` of the numbers from ``first`` to ``last``."""
+    return f"transform(sequence({first}, least({last}, {first} + {WEEK_SALTS - 1})), n -> pmod(n, {WEEK_SALTS}))"
 
 
 def whole_hours_between(start: str, end: str) -> str:

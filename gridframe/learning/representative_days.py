@@ -57,11 +57,13 @@ def _medoids(days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gaps[medoids] = -1
         medoids.append(int(gaps.argmax()))
 
+    tried = []
     while True:
+        tried.append(medoids)
         chosen = np.array(medoids)[np.argmin([_squared(days, days[medoid]) for medoid in medoids], axis=0)]
         chosen[medoids] = medoids
         central = [_most_central(days, np.flatnonzero(chosen == medoid), medoid) for medoid in medoids]
-        if central == medoids:
+        if central in tried:
             return chosen, np.sqrt(_squared(days, days[chosen])), np.bincount(chosen, minlength=len(days))
         medoids = central
 

@@ -149,7 +149,7 @@ def output_limit_audit(outputs: DataFrame, units: DataFrame, availability: DataF
 def cycling_audit(outputs: DataFrame, thermal: DataFrame) -> DataFrame:
     """Starts, and the ramp, minimum-power and minimum-time breaches that a dispatch without commitment hides.
 
-    A step links two values exactly one hour apart. A spell on or off is judged only if steps from the other state both
+    A step links two values exactly one hour apart. A spell on or off counts only if steps from the other state both
     begin and end it, because the length of any other spell is unknown.
     """
     by_time = over(UNIT_YEAR, "ts")

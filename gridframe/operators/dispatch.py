@@ -1,7 +1,7 @@
 """Screening dispatch: every zone serves its own net load from its own units, cheapest first.
 
 This is the least-cost schedule only without storage, trade and binding reserves, so it is an estimate and not a bound.
-Hours are independent: the largest group any step sorts or gathers is the units of one zone in one hour.
+Hours are independent: the largest group that any step gathers is the units of one zone in one hour.
 """
 
 from collections.abc import Sequence

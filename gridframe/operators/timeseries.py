@@ -8,7 +8,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import HOURS_PER_WEEK, hour_stamp, rows_before, week_of, year_hours, year_range
+from gridframe.functions.calendar import (
+    HOURS_PER_WEEK,
+    WEEK_SALTS,
+    hour_stamp,
+    rows_before,
+    salts_between,
+    weeks_between,
+    year_hours,
+    year_range,
+)
 from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, over
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT_YEAR, ZONE, ZONE_HOUR, ZONE_YEAR
 from gridframe.operators.joins import lookup
@@ -35,7 +44,7 @@ def weather_year_calendar(cases: DataFrame) -> DataFrame:
 
 def calendar_weeks(calendar: DataFrame) -> DataFrame:
     """One row per weather year and ``week`` in it, to copy what belongs to a case to where each week's hours are."""
-    return calendar.selectExpr(*CASE_YEAR, f"explode(sequence({week_of('first_ts')}, {week_of('last_ts')})) AS week")
+    return calendar.selectExpr(*CASE_YEAR, f"explode({weeks_between('first_ts', 'last_ts')}) AS week")
 
 
 def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -43,9 +52,10 @@ def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The range join runs as an equi-join on blocks of a week's rows, which also spreads a large case over many tasks.
     """
-    blocks = f"sequence(start_row div {HOURS_PER_WEEK}, end_row div {HOURS_PER_WEEK})"
-    weeks = calendar.selectExpr("*", f"explode({blocks}) AS block")
-    return _stamped(cells.selectExpr("*", f"row_idx div {HOURS_PER_WEEK} AS block"), weeks, "block").drop("block")
+    blocks = salts_between(f"start_row div {HOURS_PER_WEEK}", f"end_row div {HOURS_PER_WEEK}")
+    years = calendar.selectExpr("*", f"explode({blocks}) AS block")
+    blocked = cells.selectExpr("*", f"pmod(row_idx div {HOURS_PER_WEEK}, {WEEK_SALTS}) AS block")
+    return _stamped(blocked, years, "block").drop("block")
 
 
 def owned_series(cells: DataFrame, owners: DataFrame, calendar: DataFrame, on: str) -> DataFrame:

@@ -94,7 +94,7 @@ def network_findings(
     flow_group_rows: DataFrame,
     cases: DataFrame,
 ) -> DataFrame:
-    """Gaps, repeated names and dangling references among zones, lines, expansion rows and flow groups."""
+    """Gaps, repeated names and unknown numbers among zones, lines, expansion rows and flow groups."""
     numbered = ["case_id", "line_no"]
     listed = stacked(
         leading_rows(network_rows, "network_zones").selectExpr(

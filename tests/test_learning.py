@@ -67,7 +67,7 @@ def test_correlated_pairs_are_exact_and_nearly_complete(spark, mixed_dir, tiles)
         assert row[3:] == pytest.approx(expected[row[:3]], abs=1e-9)
 
 
-def test_patchy_profiles_are_judged_on_their_shared_rows(spark):
+def test_patchy_profiles_are_compared_on_their_shared_rows(spark):
     wind, missing = breeze(400, 1), np.full(370, np.nan)
     profiles = cells(
         spark,

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a large cluster, and behaviour at the extremes of size."""
 
 import re
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from gridframe.queries.catalog import QUERIES
 from gridframe.queries.statements import statement
 from gridframe.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.running import run_selected
 from tests.tables import rows_of, settings, write_tables
 
 QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
@@ -30,24 +32,31 @@ def assert_evenly_spread(rows):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_the_documented_columns_by_plans_that_scale(spark, empty_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+def empty_runs(request, spark, tmp_path_factory):
+    """For each query on empty tables: its columns, the plans of its result and of all that it wrote, and its rows."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    plans, write = defaultdict(list), DataFrameWriter.parquet
 
     def recording_write(writer, path):
-        plans.append(plan_of(writer._df))
+        plans[spark.sparkContext.getLocalProperty("query")].append(plan_of(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}):
+    def run(name):
+        spark.sparkContext.setLocalProperty("query", name)
         rows = QUERIES[name](spark, empty_dir)
-        plans.append(plan_of(rows))
-        assert rows.collect() == []
-    assert f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(rows.columns)} |" in QUERY_GUIDE.read_text()
+        return rows.columns, [plan_of(rows), *plans[name]], rows.collect()
+
+    nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, nothing_is_small):
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        return run_selected(request, run)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_the_documented_columns_by_plans_that_scale(empty_runs, name):
+    columns, plans, rows = empty_runs[name].result()
+    assert rows == []
+    assert f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(columns)} |" in QUERY_GUIDE.read_text()
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
         assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
@@ -70,10 +79,13 @@ def test_a_case_that_holds_all_cells_is_spread_over_all_tasks(spark, sample_dir)
             assert_evenly_spread(rows.where("case_id = 1"))
 
 
-def test_a_zone_that_holds_all_cells_is_spread_over_all_tasks(spark, tmp_path):
+@pytest.mark.parametrize("hours_per_year", [None, 2**31 - 1])
+def test_a_zone_that_holds_all_cells_is_spread_over_all_tasks(spark, tmp_path, hours_per_year):
     cell = {"case_id": 1, "sheet": "demand", "series": "Demand_MW_z1", "col_idx": 1, "cell_value": 5}
     tables = {
-        "study_cases": [{"case_id": 1, "first_year": 1998, "last_year": 1998, "carry_rows": True}],
+        "study_cases": [
+            {"case_id": 1, "first_year": 1998, "last_year": 1998, "hours_per_year": hours_per_year, "carry_rows": True}
+        ],
         "network_rows": [{"case_id": 1, "row_idx": 1, "network_zones": "z1"}],
         "series_cells": [{**cell, "row_idx": row_idx} for row_idx in range(1, 8761)],
     }

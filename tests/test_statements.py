@@ -5,10 +5,16 @@ import pytest
 from gridframe.queries.catalog import QUERIES
 from gridframe.queries.statements import has_statement, statement
 from tests.comparison import assert_same_rows, run_sql
+from tests.running import run_selected
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, mixed_dir):
+    return run_selected(request, lambda name: QUERIES[name](spark, mixed_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
-def test_query_matches_its_statement(spark, mixed_dir, name):
+def test_query_matches_its_statement(answers, mixed_dir, name):
     expected = run_sql(mixed_dir, statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, mixed_dir).toArrow(), expected)
+    assert_same_rows(answers[name].result(), expected)
