@@ -10,7 +10,7 @@ from gridframe.operators import fleet, network, validation
 from gridframe.operators.joins import stacked
 from gridframe.plans.model import GridModel
 from gridframe.sources.case_files import RawCases, missing_files
-from gridframe.sources.stored import StoredTable, bucket_count_for, gathered, publish_all
+from gridframe.sources.stored import StoredTable, case_buckets_for, gathered, publish_all
 from gridframe.sources.tables import Tables
 
 _HOURLY_TABLES = ("load", "availability", "requirement")
@@ -56,7 +56,7 @@ def convert_cases(raw: RawCases, settings: DataFrame, out_dir: str, hourly_budge
     """Store the model of every valid case under ``model/``, and return one summary row per delivered case."""
     model, verdicts = screen_cases(raw, settings, out_dir, hourly_budget)
     by_year = dict.fromkeys(_HOURLY_TABLES, ["weather_year"])
-    buckets = bucket_count_for(model.cells, at_least=1)
+    buckets = case_buckets_for(model.cells)
     tables = {name: gathered(rows, buckets, *by_year.get(name, [])) for name, rows in model_tables(model).items()}
     return _summary(verdicts, publish_all(tables, f"{out_dir}/model", by_year, buckets))
 

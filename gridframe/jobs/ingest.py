@@ -6,7 +6,7 @@ from gridframe.sources import case_files
 from gridframe.sources.case_files import RawCases
 from gridframe.sources.csv_lines import explode_lines
 from gridframe.sources.layout import FIELDS
-from gridframe.sources.stored import bucket_count_for, gathered, publish_all
+from gridframe.sources.stored import case_buckets_for, gathered, publish_all
 
 
 def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -16,7 +16,7 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
     ``unreadable_numbers`` and ``missing_columns``. ``study_cases`` takes its calendar from ``settings`` if given.
     """
     raw = raw.staged()
-    buckets = bucket_count_for(raw.lines, at_least=1)
+    buckets = case_buckets_for(raw.texts)
     tables = {
         **{table: case_files.list_table(raw.lines, table) for table in FIELDS},
         "unreadable_numbers": case_files.unreadable_numbers(raw.lines),

@@ -8,7 +8,7 @@ from gridframe.jobs.merges import CapacityTable
 from gridframe.jobs.study import run_study
 from gridframe.sources.case_files import RawCases, list_table, series_cells
 from gridframe.sources.deliveries import delivery_batches
-from gridframe.sources.stored import bucket_count_for
+from gridframe.sources.stored import merge_buckets_for
 from gridframe.sources.tables import read_table
 from gridframe.workspace import new_folder
 
@@ -41,7 +41,7 @@ def weather_year_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered capacity files, batch by batch, into a stored table, and return that table."""
     files = read_table(spark, data_dir, "case_files")
-    table = CapacityTable(spark, new_folder(spark, "capacity"), bucket_count_for(files))
+    table = CapacityTable(spark, new_folder(spark, "capacity"), merge_buckets_for(files))
     for batch in delivery_batches(files):
         table.merge(batch)
     return table.read()

@@ -8,7 +8,7 @@ from gridframe.keys import CASE_YEAR
 from gridframe.operators import audit, fleet, lookups, reports, schedule
 from gridframe.plans.solved import SolvedStudy
 from gridframe.sources.deliveries import delivery_batches
-from gridframe.sources.stored import bucket_count_for
+from gridframe.sources.stored import merge_buckets_for
 from gridframe.sources.tables import read_table
 from gridframe.workspace import new_folder
 
@@ -16,7 +16,7 @@ from gridframe.workspace import new_folder
 def schedule_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, batch by batch, into a stored table of current values, and return that table."""
     feed = read_table(spark, data_dir, "schedule_feed")
-    table = ScheduleTable(spark, new_folder(spark, "schedule"), bucket_count_for(feed))
+    table = ScheduleTable(spark, new_folder(spark, "schedule"), merge_buckets_for(feed))
     for batch in delivery_batches(feed):
         table.merge(batch)
     return table.read()

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridframe.sources.filesystem import Folder, qualified
-from gridframe.workspace import concurrently, estimated_bytes
+from gridframe.workspace import concurrently, estimated_bytes, splittable_writer
 
-BYTES_PER_BUCKET = 1 << 30
+# A merge rewrites whole buckets, so they are kept small. Case buckets are cut up further, by sheet or year.
+MERGE_BUCKET_BYTES = 128 << 20
+CASE_BUCKET_BYTES = 1 << 30
+MIN_MERGE_BUCKETS = 4
 MAX_BUCKETS = 16384
 
 
@@ -49,7 +52,7 @@ class _CommittedFolders:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        splittable_writer(rows).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _scan(self, commit: dict, parts: Collection[str], condition: str = "true") -> DataFrame:
@@ -142,9 +145,14 @@ def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFram
     return together.sortWithinPartitions(*folder, "case_id").drop("case_bucket")
 
 
-def bucket_count_for(source: DataFrame, at_least: int = 4) -> int:
-    """A bucket count that suits a table about as large as the files that ``source`` scans."""
-    return min(max(at_least, math.ceil(estimated_bytes(source) / BYTES_PER_BUCKET)), MAX_BUCKETS)
+def merge_buckets_for(source: DataFrame) -> int:
+    """The bucket count for a ``BucketedTable`` about as large as the files that ``source`` scans."""
+    return min(max(MIN_MERGE_BUCKETS, math.ceil(estimated_bytes(source) / MERGE_BUCKET_BYTES)), MAX_BUCKETS)
+
+
+def case_buckets_for(source: DataFrame) -> int:
+    """The number of case buckets for tables that are made from the files that ``source`` scans."""
+    return min(max(1, math.ceil(estimated_bytes(source) / CASE_BUCKET_BYTES)), MAX_BUCKETS)
 
 
 def _with_case_bucket(rows: DataFrame, case_buckets: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridframe.sources.deliveries import DEFAULT_BATCHES, delivery_batches
 from gridframe.sources.tables import conform, schema_of
+from gridframe.workspace import splittable_writer
 
 
 class Monitor(Protocol):
@@ -37,6 +38,6 @@ def replay(
     The stream stops after each batch and resumes for the next, as it does when run on a schedule.
     """
     for batch in delivery_batches(deliveries, batches):
-        batch.write.mode("append").parquet(inbox)
+        splittable_writer(batch).mode("append").parquet(inbox)
         catch_up(monitor, read_inbox(deliveries.sparkSession, inbox, table))
     return monitor.read()

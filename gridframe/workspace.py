@@ -7,12 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 12
+_ROW_GROUP_ROWS = 1_000_000
 _SMALL_BYTES = 8 << 20
 
 
@@ -28,6 +29,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/gridframe-{purpose}-{uuid.uuid4().hex}"
 
 
+def splittable_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose Parquet row groups are bounded by rows.
+
+    Hourly data compresses so well that a group of the usual 128 MB would hand one reading task tens of millions.
+    """
+    return rows.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored copy.
 
@@ -35,7 +44,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    splittable_writer(rows).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

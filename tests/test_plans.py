@@ -4,7 +4,9 @@ import re
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -124,6 +126,11 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_well_compressed_results_can_still_be_split(spark):
+    (file,) = workspace.materialize(spark.range(0, 2_500_000, 1, 1).selectExpr("id % 2 AS bit")).inputFiles()
+    assert pq.ParquetFile(urlsplit(file).path).num_row_groups == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
