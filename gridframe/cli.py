@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.jobs.conversion import convert_cases, screen_cases
-from gridframe.jobs.study import coupled_values, run_study, screening_values
+from gridframe.jobs.study import coupled_values, run_study, screening_values, store_study
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
 from gridframe.operators import exports, unserved
 from gridframe.plans.solved import SolvedStudy
@@ -36,7 +36,10 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Take case folders through validation and dispatch to seven result files per weather year."""
     raw, settings = _read_cases(spark, options)
     dispatcher = _DISPATCHERS[options.dispatch]
-    years = run_study(raw, settings, options.out, dispatcher, options.resume, options.hourly_budget)
+    if options.parquet:
+        years = store_study(raw, settings, options.out, dispatcher, options.hourly_budget)
+    else:
+        years = run_study(raw, settings, options.out, dispatcher, options.resume, options.hourly_budget)
     _show(years, options, CASE_YEAR, raw)
     return _all_converted(spark, f"{options.out}/conversion", options, raw)
 
@@ -147,7 +150,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     study = add("study", _study, cases)
-    study.add_argument("--resume", action="store_true", help="keep finished year folders and complete the others")
+    output = study.add_mutually_exclusive_group()
+    output.add_argument("--resume", action="store_true", help="keep finished year folders and complete the others")
+    output.add_argument("--parquet", action="store_true", help="store one long table instead of year folders")
     study.add_argument(
         "--dispatch", choices=_DISPATCHERS, default="merit", help="isolated zones (default), or with trade and storage"
     )

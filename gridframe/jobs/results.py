@@ -24,9 +24,8 @@ def load_results(result_files: DataFrame, out_dir: str) -> DataFrame:
     far smaller than their cells. The table ``suspect_lines`` lists the lines that are worth a look.
     """
     texts = files.distinct_files(result_files).selectExpr("*", f"{folder_year('folder')} AS year")
-    lines = files.result_lines(texts.hint("rebalance", "file_name", "year"))
     tables = {
-        "result_values": files.result_values(lines),
-        "suspect_lines": files.suspect_lines(lines).hint("rebalance"),
+        "result_values": files.result_values(files.result_lines(texts.hint("rebalance", "file_name", "year"))),
+        "suspect_lines": files.suspect_lines(files.result_lines(files.known_files(result_files))).distinct(),
     }
     return publish_all(tables, out_dir, {"result_values": ["variable", "weather_year"]})["result_values"]

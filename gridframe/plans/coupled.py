@@ -17,8 +17,9 @@ class CoupledDispatch:
     2. Each zone's stores then charge from its remaining spare supply and discharge into its remaining shortage.
     3. Each zone covers what results by merit order, shedding load last.
 
-    The schedule respects all balance, line, storage and availability limits. It does not shift energy for profit and
-    holds back no reserves, so its unserved energy is an upper bound on the least possible without reserves.
+    The schedule respects all line, storage and availability limits, and balances but for rooftop surplus that has
+    nowhere to go. It does not shift energy for profit and holds back no reserves, so its unserved energy is an upper
+    bound on the least possible without reserves.
     """
 
     def __init__(self, model: GridModel):

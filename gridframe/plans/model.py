@@ -33,7 +33,7 @@ class GridModel:
 
     def with_stored_entities(self) -> "GridModel":
         """The same model with its zones, lines and units computed once, for jobs that run several actions on it."""
-        return self._assembled(self.tables, *materialize_all(self.zones, self.lines, self.priced_units))
+        return self._assembled(self.tables, self.calendar, *materialize_all(self.zones, self.lines, self.priced_units))
 
     def restricted_to(self, cases: DataFrame) -> "GridModel":
         """The model of the given cases alone. Cells reach a model only through their owners, and need no filter."""
@@ -42,13 +42,12 @@ class GridModel:
             return rows.join(cases, CASE, "left_semi")
 
         tables = Tables(lambda table: self.cells if table == "series_cells" else chosen(self.tables[table]))
-        return self._assembled(tables, chosen(self.zones), chosen(self.lines), chosen(self.priced_units))
+        return self._assembled(tables, *map(chosen, (self.calendar, self.zones, self.lines, self.priced_units)))
 
     def for_years(self, years: DataFrame) -> "GridModel":
         """The same model with a calendar of only the given cases and weather years."""
-        model = self._assembled(self.tables, self.zones, self.lines, self.priced_units)
-        model.calendar = materialize(self.calendar.join(years, CASE_YEAR, "left_semi"))
-        return model
+        calendar = materialize(self.calendar.join(years, CASE_YEAR, "left_semi"))
+        return self._assembled(self.tables, calendar, self.zones, self.lines, self.priced_units)
 
     @property
     def cases(self) -> DataFrame:
@@ -253,9 +252,11 @@ class GridModel:
             cells = cells.join(names, ["case_id", "series"], "left_semi")
         return cells, units.where(of_kinds)
 
-    def _assembled(self, tables: Tables, zones: DataFrame, lines: DataFrame, priced_units: DataFrame) -> "GridModel":
+    def _assembled(
+        self, tables: Tables, calendar: DataFrame, zones: DataFrame, lines: DataFrame, priced_units: DataFrame
+    ) -> "GridModel":
         model = GridModel(tables, self.hourly_budget)
-        model.zones, model.lines = zones, lines
+        model.calendar, model.zones, model.lines = calendar, zones, lines
         model.units = model.priced_units = priced_units
         model.resources = priced_units.where("kind <> 'unserved'")
         return model

@@ -10,6 +10,12 @@ from gridframe.operators.audit import FLOW_EXCESS
 from gridframe.operators.schedule import latest_attempts, of_quantity
 from gridframe.sources.layout import CASE_PATHS, REQUIRED_PATHS, RESULT_FILES
 from gridframe.streaming.ledger import LedgerRule
+from gridframe.workspace import materialize
+
+
+def _folder_totals(files: DataFrame) -> DataFrame:
+    """A merge reads its batch twice, and the text is worth parsing only once."""
+    return materialize(unserved.folder_totals(unserved.unserved_lines(files, "written_at"), "written_at"))
 
 
 def _file_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ CASE_READINESS = LedgerRule(
 RUN_UNSERVED_ENERGY = LedgerRule(
     bucket_by=["run_id"],
     select=lambda files: files.where(f"file_name = {literal(RESULT_FILES['thermal'])}"),
-    record=lambda files: unserved.folder_totals(unserved.unserved_lines(files, "written_at"), "written_at"),
+    record=_folder_totals,
     resolve=lambda totals: totals.dropDuplicates(RESULT_FOLDER),
     summarize=unserved.run_totals,
 )

@@ -3,7 +3,9 @@
 import pytest
 
 from gridframe.cli import main
+from gridframe.sources.stored import StoredTable
 from tests import example_case
+from tests.tables import series_of
 
 FOUR_HOURS = ["--hours-per-year", "4"]
 
@@ -32,6 +34,13 @@ def test_a_study_is_written_once_resumed_on_request_and_reported(case_dir, tmp_p
     assert main(["inventory", "--results", str(out)]) == 0
 
 
+def test_a_study_can_be_stored_as_one_long_table(spark, case_dir, tmp_path, capsys):
+    assert main(["study", case_dir, "--out", f"{tmp_path}/out", *FOUR_HOURS, "--parquet", "--hourly-budget"]) == 0
+    assert "|base|1998|4|720.0|520.0|160.0|40.0|140.0|" in capsys.readouterr().out.replace(" ", "")
+    values = StoredTable(spark, f"{tmp_path}/out/result_values").read()
+    assert series_of(values.where("variable = 'thermal'"), "component", "mw")["VoLL_1"] == [0, 0, 130, 0]
+
+
 def test_validation_names_the_fault_and_fails(case_dir, tmp_path, capsys):
     example_case.write_folder(tmp_path / "cases" / "biomass", example_case.renamed("Customer_PV_s", "biomass_s"))
     assert main(["validate", f"{tmp_path}/cases/*", "--out", f"{tmp_path}/out", *FOUR_HOURS]) == 1
