@@ -15,6 +15,7 @@ from gridframe.functions.numeric import finite
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _NEXT_CELL = literal(rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)')
 _QUOTED_CELL = literal(rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)')
+_PLAIN_NUMBER = literal(r"^-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z")
 _NUMBER = literal(r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
 _TIME = literal(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z")
 _NEEDS_QUOTES = literal(r'[",\r\n\x{FEFF}]')
@@ -45,8 +46,12 @@ def as_text(cell: str) -> str:
 
 
 def as_number(cell: str) -> str:
-    """The cell as a finite decimal number. A plain cast would also accept ``NaN``, ``1d`` and ``0x1p3``."""
-    return f"if({cell} RLIKE {_NUMBER}, {finite(f'try_cast({cell} AS DOUBLE)')}, NULL)"
+    """The cell as a finite decimal number. A bare cast would also accept ``NaN``, ``1d`` and ``0x1p3``.
+
+    Nearly all cells are short plain decimals, which cannot overflow and need only be cast once.
+    """
+    careful = f"if({cell} RLIKE {_NUMBER}, {finite(f'try_cast({cell} AS DOUBLE)')}, NULL)"
+    return f"if({cell} RLIKE {_PLAIN_NUMBER}, double({cell}), {careful})"
 
 
 def as_int(cell: str) -> str:

@@ -46,7 +46,7 @@ def normal_behaviour(context: DataFrame) -> DataFrame:
     The usual step is taken among the larger ones, since a series that is flat at night still ramps every morning.
     """
     usual_step = "percentile_approx(if(step > 0, step, NULL), 0.8, 500)"
-    floor = "0.01D * if(sheet = 'demand', greatest(percentile_approx(abs(cell_value), 0.5, 500), 1), 1)"
+    floor = "0.01D * if(sheet = 'demand', exp(avg(log1p(abs(cell_value)))), 1)"
     repeats = "(count_if(opens AND stuck_hours > 1) + 1) / (count_if(opens) + 2)"
     return context.groupBy(*SERIES).agg(
         *exprs(
@@ -59,12 +59,12 @@ def normal_behaviour(context: DataFrame) -> DataFrame:
 def _context(cells: DataFrame, block_rows: int) -> DataFrame:
     """Each cell's ``expected_value``, and ``stuck_hours``: its stretch of equal values, counted a day either way.
 
-    The expected value is the median of five cells around it, which follows any ramp and ignores up to two spikes.
+    The expected value is the median of five cells around it, which follows any ramp and ignores up to two spikes. It is
+    found without sorting, by clamping the cell between the two inner values of its four neighbours.
     """
     block = [*SERIES, "block"]
     by_row = over(block, "row_idx")
     neighbours = {"before_2": -2, "before": -1, "after": 1, "after_2": 2}
-    nearby = f"array_compact(array(cell_value, {', '.join(neighbours)}))"
     may_rest = "cell_value = 0 OR cell_value = 1 AND sheet <> 'demand'"
     return (
         overlapping_blocks(cells, HOURS_PER_DAY, block_rows)
@@ -76,14 +76,18 @@ def _context(cells: DataFrame, block_rows: int) -> DataFrame:
             f"coalesce(closing, lead(closing) IGNORE NULLS {by_row}) AS last_row",
         )
         .where("is_own")
-        .selectExpr("*", f"sort_array({nearby}) AS nearby")
+        .selectExpr(
+            "*",
+            "greatest(least(before, after), least(before_2, after_2)) AS inner_a",
+            "least(greatest(before, after), greatest(before_2, after_2)) AS inner_b",
+        )
         .selectExpr(
             *SERIES,
             "row_idx",
             "cell_value",
             "opens",
             "abs(cell_value - before) AS step",
-            "(nearby[int((size(nearby) - 1) div 2)] + nearby[int(size(nearby) div 2)]) / 2 AS expected_value",
+            "greatest(least(inner_a, inner_b), least(cell_value, greatest(inner_a, inner_b))) AS expected_value",
             f"""if({may_rest}, 1, least(last_row - row_idx, {HOURS_PER_DAY})
                                   + least(row_idx - first_row, {HOURS_PER_DAY}) + 1) AS stuck_hours""",
         )

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, literal, over
 from gridframe.functions.numeric import exceeds, positive_part
 from gridframe.keys import HOUR, ZONE, ZONE_HOUR
-from gridframe.sources.stored import publish_all
+from gridframe.sources.stored import StoredTable, publish_all
 from gridframe.workspace import materialize
 
 
@@ -88,6 +88,11 @@ def train(examples: DataFrame) -> dict[str, float]:
     return {name: round(float(weight), 8) for name, weight in weights.items()}
 
 
+def stored_model(spark: SparkSession, out_dir: str) -> dict[str, float]:
+    """The coefficients that ``learn_shortage_risk`` stored, with which to ``score`` further cases."""
+    return dict(StoredTable(spark, f"{out_dir}/coefficients").read().collect())
+
+
 def score(features: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
     """Add ``log_odds`` and ``probability`` as plain column arithmetic."""
     terms = (f"{weight}D" if name == "intercept" else f"{weight}D * {name}" for name, weight in coefficients.items())

@@ -135,7 +135,8 @@ def _least_relief(hours: DataFrame, keys: Sequence[str], deficit: str, basis: st
 
     The k largest deficits alone demand x >= (their sum - allowance) / k, and the answer is the greatest of these
     bounds, so no search is needed. Equal deficits are counted before the shuffle, which folds all hours without one
-    into a single row. ``allowance`` is an expression over ``basis_mwh``, the group's sum of ``basis``.
+    into a single row. The window thus holds one row per short hour of one zone or unit. ``allowance`` is an expression
+    over ``basis_mwh``, the group's sum of ``basis``.
     """
     largest_first = over(keys, "deficit DESC", UP_TO_CURRENT)
     return (

@@ -29,7 +29,7 @@ def file_findings(absent_files: DataFrame, absent_columns: DataFrame, unreadable
     return stacked(
         finding(absent_files, "missing_file", "''", "0L"),
         finding(absent_columns, "missing_column", "column_name", "0L"),
-        finding(unreadable, "bad_number", "column_name", "row_idx").distinct(),
+        finding(unreadable.where("needed"), "bad_number", "column_name", "row_idx").distinct(),
     )
 
 

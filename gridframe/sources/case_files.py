@@ -160,17 +160,21 @@ def missing_columns(lines: DataFrame) -> DataFrame:
 
 
 def unreadable_numbers(lines: DataFrame) -> DataFrame:
-    """The filled cells that should hold a number and do not, with their place and ``cell_text``."""
+    """The filled cells that should hold a number and do not: their place, ``cell_text`` and whether ``needed``."""
     fields = [field for table_fields in layout.FIELDS.values() for field in table_fields]
     ints, doubles = (sorted({field.header for field in fields if field.type == kind}) for kind in ("int", "double"))
     in_lists = explode_cells(lines.where("NOT wide")).where(
         f"""CASE WHEN {one_of("heading", ints)} THEN {as_int("cell")} IS NULL
                  WHEN {one_of("heading", doubles)} THEN {as_number("cell")} IS NULL END
-            AND array_position(header, heading) = col_idx AND array_contains({_needed_headers()}, heading)"""
+            AND array_position(header, heading) = col_idx"""
     )
     in_series = explode_cells(lines.where("wide")).where(f"heading <> '' AND {as_number('cell')} IS NULL")
     place = [*FILE, "row_idx", "col_idx", "heading AS column_name", "cell AS cell_text"]
-    return in_lists.selectExpr(*place).unionByName(in_series.selectExpr(*place)).where("cell_text <> ''")
+    return (
+        in_lists.selectExpr(*place, f"array_contains({_needed_headers()}, heading) AS needed")
+        .unionByName(in_series.selectExpr(*place, "true AS needed"))
+        .where("cell_text <> ''")
+    )
 
 
 def _folder_texts(spark: SparkSession, case_dirs: Sequence[str], capacity_folder: str) -> DataFrame:

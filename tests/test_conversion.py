@@ -50,6 +50,7 @@ VARIATIONS = {
     "zone_twice": changed("oprsv_zones.csv", "1\n", "1\n1\n"),
     "low_budget": changed("system/Hourly_energy_budget.csv", "1,0.5", "1,0.25"),
     "unbuilt_wind": changed("results/capacity.csv", "wind_n,80", "wind_n,0"),
+    "unused_bad_number": changed(THERMAL, "0.2,30", "0.2,n/a", changed(THERMAL, "Spare", "Eff_Up")),
     "repeated_header": changed(VARIABILITY, "gas_n", "wind_n"),
 }
 IDS = {name: number for number, name in enumerate([*VARIATIONS, *FAULTS])}
@@ -88,7 +89,8 @@ def test_only_valid_cases_get_a_model(stored, table):
 
 def test_unreadable_numbers_are_quarantined_with_their_place(stored):
     assert rows_of(stored("inputs/unreadable_numbers")) == [
-        (IDS["bad_number"], THERMAL, 1, 5, "Min_Power", "a quarter")
+        (IDS["unused_bad_number"], THERMAL, 1, 13, "Eff_Up", "n/a", False),
+        (IDS["bad_number"], THERMAL, 1, 5, "Min_Power", "a quarter", True),
     ]
 
 

@@ -150,7 +150,8 @@ def test_shortage_risk_holds_up_on_years_it_never_saw(spark, sample_dir, tmp_pat
     assert error < ((train.is_short.mean() - test.is_short) ** 2).mean()
     reported = StoredTable(spark, f"{tmp_path}/test_quality").read().where("scorer = 'model'").first()
     assert (reported.roc_area, reported.mean_squared_error) == pytest.approx((area, error), abs=1e-3)
-    assert StoredTable(spark, f"{tmp_path}/coefficients").read().count() == len(shortage_risk.FEATURES) + 1
+    reloaded = shortage_risk.score(features, shortage_risk.stored_model(spark, str(tmp_path)))
+    assert rows_of(reloaded, *key, "probability") == rows_of(scored, *key, "probability")
 
     other_tests = unserved.selectExpr(*key, "if(weather_year % 2 = 0, unserved_mw, 1 - unserved_mw) AS unserved_mw")
     rescored = shortage_risk.learn_shortage_risk(features, other_tests, str(tmp_path))
