@@ -23,13 +23,18 @@ _DISPATCHERS = {"merit": screening_values, "coupled": coupled_values}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if it found a rejected case, a failed audit or an incomplete folder."""
+    """Run one command and return its exit code.
+
+    That is 1 if it found a rejected case, a failed audit or an incomplete folder, and 2 if it could not start.
+    """
     options = _parser().parse_args(arguments)
     try:
         return 0 if options.command(build_session(options.master), options) else 1
     except FileExistsError as error:
         print(f"{error} Choose another --out, or pass --resume.", file=sys.stderr)
-        return 2
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+    return 2
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> bool:

@@ -61,6 +61,8 @@ class RawCases:
         """
         texts = materialize(_folder_texts(spark, case_dirs, capacity_folder), "wide")
         cases = materialize(texts.select("case_id", "case_name", "case_dir").distinct())
+        if cases.isEmpty():
+            raise FileNotFoundError(f"No case files lie in {', '.join(case_dirs)}.")
         clash = cases.groupBy("case_id").agg(*exprs("count(*) AS folders", "min(case_name) AS name"))
         if repeated := clash.where("folders > 1").first():
             raise ValueError(f"Two case folders share a name: {repeated.name}")

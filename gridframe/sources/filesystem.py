@@ -65,4 +65,6 @@ class Folder:
         self._files.move(draft, target)
 
     def _full(self, path: str) -> str:
+        if ".." in path.split("/"):
+            raise ValueError(f"The path {path} leads out of {self._base}.")
         return f"{self._base}/{path}" if path else self._base

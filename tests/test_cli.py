@@ -47,6 +47,11 @@ def test_validation_names_the_fault_and_fails(case_dir, tmp_path, capsys):
     assert any("biomass " in line and "unsupported_must_run" in line for line in capsys.readouterr().out.splitlines())
 
 
+def test_a_folder_that_is_no_case_is_an_error(case_dir, tmp_path, capsys):
+    assert main(["validate", f"{tmp_path}/cases", "--out", f"{tmp_path}/out"]) == 2
+    assert "No case files" in capsys.readouterr().err
+
+
 def test_foreign_result_folders_are_audited_against_their_case(case_dir, tmp_path, capsys):
     results = example_case.write_folder(tmp_path / "solver", example_case.RESULTS)
     assert main(["audit", case_dir, "--results", results, "--out", f"{tmp_path}/out", *FOUR_HOURS]) == 1

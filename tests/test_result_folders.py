@@ -88,6 +88,11 @@ def test_a_task_that_dies_while_writing_leaves_no_file_that_counts(spark, tmp_pa
     assert rows_of(found, "weather_year", "started", "file_count") == [(1998, True, 0), (1999, False, 0)]
 
 
+def test_nothing_is_written_outside_the_root(spark, tmp_path):
+    with pytest.raises(ValueError, match="leads out of"):
+        Folder(qualified(spark, tmp_path / "root")).write("../flows.csv", [])
+
+
 def test_a_stopped_study_ends_like_one_that_never_stopped(spark, data_root, tmp_path):
     model = GridModel.from_parquet(spark, str(data_root / "sf0.001"))
     whole, stopped = tmp_path / "whole", tmp_path / "stopped"
