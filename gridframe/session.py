@@ -13,20 +13,29 @@ RECOMMENDED_SETTINGS = {
     # Hourly tables compress to about two bytes per row, so even a file of a few MB is worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.files.maxPartitionBytes": "32m",
-    # Most jobs share their first stages. Keeping that generated code lets them share its compiled form, too.
-    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Most jobs share their first stages. Under equal class names they share the compiled code, too.
     "spark.sql.codegen.useIdInClassName": "false",
     # Rows reach partitioned tables already gathered by folder, so the writer need not sort them again.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Alert keys are remembered for good, so they belong on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Under ``spark-submit``, leave ``master`` to the command line."""
-    builder = SparkSession.builder.appName("gridframe").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. ``settings`` and the cluster's own configuration override the recommended ones."""
+    builder = SparkSession.builder.appName("gridframe").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark

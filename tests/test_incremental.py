@@ -44,6 +44,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert len(table.superseded()) == 1
 
 
+def test_a_second_writer_cannot_commit_over_the_first(spark, tmp_path, monkeypatch):
+    slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    write = slow._write
+
+    def overtaken(*arguments):
+        fast.publish(spark.range(1))
+        return write(*arguments)
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.publish(spark.range(5))
+    assert rows_of(slow.read()) == [(0,)]
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), ["id"], 4)
     table.merge(spark.range(40), lambda rows: rows.distinct())

@@ -16,6 +16,7 @@ from gridframe.operators.rows import leading_rows, leading_rows_by_block
 from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
 from gridframe.queries.statements import statement
+from gridframe.session import RECOMMENDED_SETTINGS, build_session
 from gridframe.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.running import run_selected
@@ -131,6 +132,12 @@ def test_well_compressed_results_can_still_be_split(spark):
     assert pq.ParquetFile(urlsplit(file).path).num_row_groups == 3
 
 
+def test_recommended_settings_give_way_to_chosen_ones(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
+        assert build_session().conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert all(spark.conf.get(name) == value for name, value in RECOMMENDED_SETTINGS.items())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
