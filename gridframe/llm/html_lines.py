@@ -7,9 +7,8 @@ from html.parser import HTMLParser
 from itertools import accumulate
 
 # HTML element names by the part they play in a page.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
+PROSE = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary ul".split()
 )
 TABLE = frozenset("table tbody td tfoot th thead tr".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -45,7 +44,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element, the range of lines that it spans, and the nearest ``block`` at or above it."""
+    """An element, the range of lines that it spans, and the nearest ``block`` and ``article`` at or above it."""
 
     tag: str
     parent: "Element | None"
@@ -56,7 +55,14 @@ class Element:
     furniture: bool | None = None
     invisible: bool = False
     link: bool = False
+    in_main: bool = False
     block: "Element | None" = None
+    article: "Element | None" = None
+
+    @property
+    def make(self) -> tuple[str, str]:
+        """What elements from the same place in a template have in common."""
+        return self.tag, self.classes
 
 
 @dataclass
@@ -157,11 +163,13 @@ class _LineReader(HTMLParser):
         parent = self._open
         element = Element(tag, parent, len(self._lines), classes=attrs.get("class") or "")
         named = bool(attrs) and tag not in ("html", "body", "main") and _names_furniture(attrs)
-        heads_article = tag == "header" and (self._open_tags["article"] or self._open_tags["main"])
+        heads_article = tag == "header" and (parent.article or parent.in_main)
         element.marked = not heads_article and (tag in _FURNITURE or named)
         element.invisible = parent.invisible or tag in _INVISIBLE or named and tag not in BLOCKS or _is_hidden(attrs)
         element.link = parent.link or tag == "a" and "href" in attrs
         element.block = element if tag in BLOCKS and not element.invisible else parent.block
+        element.article = element if tag == "article" else parent.article
+        element.in_main = parent.in_main or tag == "main" or attrs.get("role") == "main"
         self._open = element
         self._open_tags[tag] += 1
 

@@ -7,16 +7,18 @@ region that holds most of it is widened to its element, so that the headings and
 """
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridframe.llm.frames import derive
-from gridframe.llm.html_lines import BLOCKS, HEADINGS, PROSE, TABLE, Element, Line, read_lines
+from gridframe.llm.html_lines import BLOCKS, PROSE, TABLE, Element, Line, read_lines
 
 _ARTICLES = ("article", "main")
 _PAGE = ("", "html", "body")
+_FAVOUR = 3
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -43,12 +45,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     ratios = smooth(np.log1p(prose / [max(line.tags, 1) for line in lines]), sigma) * (prose > 0)
     content = ratios >= cluster_threshold(ratios)
-    return "\n\n".join(
-        line.text
-        for home in _main_region(lines, prose * content)
-        for line, is_content in zip(lines[home.first : home.end], content[home.first : home.end])
-        if not line.block.furniture and _belongs(line, is_content or home.tag not in _PAGE)
-    )
+    chosen = []
+    for home in _main_region(lines, prose * content):
+        if not chosen and (title := _title_before(lines, home)):
+            chosen.append(title)
+        chosen += _article_lines(home, lines[home.first : home.end], content[home.first : home.end])
+    return "\n\n".join(line.text for line in chosen)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -68,32 +70,49 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _container(line: Line) -> Element:
     """The element in which a line is one paragraph among others."""
     element = line.block
-    if element.parent and element.end - element.first == 1 and element.tag not in _ARTICLES:
-        element = element.parent
-    while element.parent and (element.tag in PROSE or element.tag not in BLOCKS):
+    while element.parent and element.tag not in _ARTICLES:
+        if element.tag in BLOCKS and element.tag not in PROSE and element.end - element.first > 1:
+            break
         element = element.parent
     return element
 
 
 def _main_region(lines: list[Line], content: np.ndarray) -> list[Element]:
-    """The article with the most content, or else the container with the most together with its like siblings."""
+    """The container with the most content, widened to the article around it or else to its like siblings.
+
+    Content counts for more where the page declares an article, and under a main heading.
+    """
     weights: Counter[Element] = Counter()
     for at in np.flatnonzero(content):
         weights[_container(lines[at])] += content[at]
-    regions: dict[object, Counter[Element]] = {}
-    for container, weight in weights.items():
-        article = container
-        while article and article.tag not in _ARTICLES:
-            article = article.parent
-        has_likes = container.classes or container.tag == "section"
-        key = article or ((container.parent, container.tag, container.classes) if has_likes else container)
-        regions.setdefault(key, Counter())[article or container] += weight * (3 if article else 1)
-    return list(max(regions.values(), key=Counter.total))
-
-
-def _belongs(line: Line, amid_content: bool) -> bool:
-    """Whether a line of the main region is part of the article, and not a list of links or a stray label."""
-    tag, plain_share = line.block.tag, line.plain_chars / len(line.text)
-    if tag in HEADINGS or tag == "p" and plain_share > 0.2:
-        return True
-    return plain_share > 0.5 and (amid_content or tag in PROSE or tag in TABLE)
+
+    def merit(container: Element) -> float:
+        headed = (_title_before(lines, container) or lines[container.first]).block.tag == "h1"
+        return weights[container] * _FAVOUR ** (bool(container.article) + container.in_main + headed)
+
+    best = max(weights, key=merit)
+    if best.article or not (best.classes or best.tag == "section"):
+        return [best.article or best]
+    return [other for other in weights if other.parent is best.parent and other.make == best.make]
+
+
+def _title_before(lines: list[Line], home: Element) -> Line | None:
+    """The main heading that stands right before an element which has none of its own."""
+    if home.first and lines[home.first].block.tag != "h1":
+        line = lines[home.first - 1]
+        if line.block.tag == "h1" and line.plain_chars and not line.block.furniture:
+            return line
+    return None
+
+
+def _article_lines(home: Element, lines: list[Line], content: np.ndarray) -> Iterator[Line]:
+    """The content of a region, and the headings, paragraphs and cells between, but no links or nested articles."""
+    content_makes = {line.block.make for line, is_content in zip(lines, content) if is_content}
+    for line, is_content in zip(lines, content):
+        block, plain_share = line.block, line.plain_chars / len(line.text)
+        if block.furniture or block.article is not home.article:
+            continue
+        looks_like_content = home.tag not in _PAGE and block.make in content_makes
+        is_text = is_content or looks_like_content or block.tag in PROSE or block.tag in TABLE
+        if block.tag == "h1" or is_text and plain_share > (0.2 if block.tag == "p" else 0.5):
+            yield line
