@@ -64,7 +64,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, group_count: int = 512, small_share: float = 1 / 8
+    pieces: DataFrame, capacity: int = 2048, group_count: int = 512, small_share: float = 1 / 4
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to pieces that have ``doc_id``, ``piece`` and ``length``.
 
