@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that each store what they keep.
 
 A stage is a function ``(spark, docs, sf_dir)``. ``sf_dir`` is the folder of Parquet tables that holds ``documents`` and
-``labels``. All stages but the last return the columns of their input.
+``labels``. All stages but the last return the columns of their input. Decisions grow with the corpus, so they are
+merged with the documents and never broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that read unlike those labelled good, and those with null or empty text."""
     rejected = classify_quality(docs, trusted_ids(spark, sf_dir)).where("NOT keep").select("doc_id", "text_hash")
     same_row = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
-    return unwrap(wrap(docs).join(rejected, same_row, "left_anti"))
+    return unwrap(wrap(docs).join(rejected.hint("merge"), same_row, "left_anti"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows with the same id the first by text stays, and rows without an id go.
     """
     firsts = jaccard_classes(docs, ngram=5, threshold=0.8).where("doc_id = component_id").select("doc_id")
-    kept = wrap(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id").join(firsts, "doc_id", "left_semi")
+    kept = wrap(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id").join(firsts.hint("merge"), "doc_id", "semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
     return unwrap(kept.withColumn("copy", copy).where("copy = 1"))
 
