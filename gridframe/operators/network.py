@@ -33,10 +33,15 @@ def attach_zone(rows: DataFrame, zones: DataFrame, number: str = "zone_no", name
     return rows.join(names, ["case_id", number], "left")
 
 
+def line_rows(network_rows: DataFrame) -> DataFrame:
+    """The first row that lists each line number."""
+    numbered = leading_rows(network_rows, "network_lines").where("network_lines IS NOT NULL")
+    return first_rows(numbered, ["case_id", "network_lines"], "row_idx")
+
+
 def listed_lines(network_rows: DataFrame) -> DataFrame:
     """One row per line number, from the first row that lists it. Parallel lines stay apart."""
-    numbered = leading_rows(network_rows, "network_lines").where("network_lines IS NOT NULL")
-    return first_rows(numbered, ["case_id", "network_lines"], "row_idx").selectExpr(
+    return line_rows(network_rows).selectExpr(
         "case_id",
         "network_lines AS line_no",
         "string(network_lines) AS line_name",

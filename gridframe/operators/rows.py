@@ -4,31 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.expressions import BEFORE_CURRENT, WHOLE_GROUP, exprs, over
+from gridframe.functions.expressions import BEFORE_CURRENT, exprs, over
 from gridframe.keys import CASE
-from gridframe.workspace import is_small
 
-_BLOCK_ROWS = 65536
 
-
-def leading_rows(rows: DataFrame, marker: str, file: Sequence[str] = CASE) -> DataFrame:
+def leading_rows(rows: DataFrame, marker: str, file: Sequence[str] = CASE, block_rows: int = 65536) -> DataFrame:
     """Keep the first n rows of each file, where n counts its non-null ``marker`` cells.
 
     That is how lists of different length share a file, and how trailing blank lines fall away. A blank row in between
     stays and pushes out the last real one, which validation reports as a gap.
 
-    A file is numbered in one window only if the whole table is small.
+    No task sorts a whole file: counts per block of rows tell each block how many it may keep.
     """
-    if not is_small(rows):
-        return leading_rows_by_block(rows, marker, file)
-    listed = f"row_number() {over(file, 'row_idx')} <= count({marker}) {over(file, 'row_idx', WHOLE_GROUP)}"
-    return rows.selectExpr("*", f"{listed} AS listed").where("listed").drop("listed")
-
-
-def leading_rows_by_block(rows: DataFrame, marker: str, file: Sequence[str], size: int = _BLOCK_ROWS) -> DataFrame:
-    """``leading_rows`` for files of any length: counts per block of rows tell each block how many it may keep."""
     block = [*file, "block"]
-    blocked = rows.selectExpr("*", f"floor(row_idx / {size}) AS block")
+    blocked = rows.selectExpr("*", f"floor(row_idx / {block_rows}) AS block")
     earlier = f"coalesce(sum(held) {over(file, 'block', BEFORE_CURRENT)}, 0)"
     quotas = (
         blocked.groupBy(*block)

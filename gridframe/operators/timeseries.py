@@ -4,7 +4,7 @@ A single case can hold a large share of all cells, so cells are never joined on
 attached to the zones or units, and reaches the cells through a join on the column name.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,7 @@ from gridframe.functions.calendar import (
     year_range,
 )
 from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, over
-from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT_YEAR, ZONE, ZONE_HOUR, ZONE_YEAR
+from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT_YEAR, ZONE, ZONE_HOUR
 from gridframe.operators.joins import lookup
 from gridframe.operators.lookups import attach_regulation_fraction
 from gridframe.sources.layout import DEMAND_PREFIX, LOAD_PREFIX
@@ -47,20 +47,30 @@ def calendar_weeks(calendar: DataFrame) -> DataFrame:
     return calendar.selectExpr(*CASE_YEAR, f"explode({weeks_between('first_ts', 'last_ts')}) AS week")
 
 
-def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Stamp every cell with its hour, once for each calendar row whose range holds it.
+def slice_series(cells: DataFrame, calendar: DataFrame, *on: str) -> DataFrame:
+    """Stamp every cell with its hour, once for each calendar row whose range holds it and that matches it ``on``.
 
-    The range join runs as an equi-join on blocks of a week's rows, which also spreads a large case over many tasks.
+    Adds ``weather_year``, ``ts``, ``hour_no`` (hours since the year began) and the year's ``hour_count``. The range
+    join runs as an equi-join on blocks of a week's rows, so a cell meets only the years that reach into its block, and
+    a large case is spread over many tasks.
     """
     blocks = salts_between(f"start_row div {HOURS_PER_WEEK}", f"end_row div {HOURS_PER_WEEK}")
     years = calendar.selectExpr("*", f"explode({blocks}) AS block")
-    blocked = cells.selectExpr("*", f"pmod(row_idx div {HOURS_PER_WEEK}, {WEEK_SALTS}) AS block")
-    return _stamped(blocked, years, "block").drop("block")
+    return (
+        cells.selectExpr("*", f"pmod(row_idx div {HOURS_PER_WEEK}, {WEEK_SALTS}) AS block")
+        .join(lookup(years), ["case_id", *on, "block"])
+        .where("row_idx BETWEEN start_row AND end_row")
+        .selectExpr(
+            "* EXCEPT (block, start_row, end_row, first_ts, last_ts)",
+            "row_idx - start_row AS hour_no",
+            "timestampadd(HOUR, hour_no, first_ts) AS ts",
+        )
+    )
 
 
 def owned_series(cells: DataFrame, owners: DataFrame, calendar: DataFrame, on: str) -> DataFrame:
     """Join zones or units with the cells that match them in column ``on``, cut into weather years by the same join."""
-    return _stamped(cells, owners.join(calendar, CASE), on)
+    return slice_series(cells, owners.join(calendar, CASE), on)
 
 
 def zonal_loads(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -129,8 +139,8 @@ def available_power(factors: DataFrame) -> DataFrame:
     return factors.selectExpr("*", "cf * capacity_mw AS available_mw")
 
 
-def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The hourly regulation reserve: a fraction of the listed zones' demand.
+def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar: DataFrame, *kept: str) -> DataFrame:
+    """The hourly regulation reserve, a fraction of the listed zones' demand, with any ``kept`` columns of the hour.
 
     A zone listed twice counts twice, and an hour in which any listed zone lacks its demand has no requirement.
     """
@@ -144,18 +154,22 @@ def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar:
     complete = "sum(weight) FILTER (WHERE cell_value IS NOT NULL) = max(listed)"
     return (
         owned_series(cells.where("sheet = 'demand'"), listings, calendar, "series")
-        .groupBy(*HOUR)
+        .groupBy(*HOUR, *kept)
         .agg(*exprs(f"if({complete}, sum(weight * cell_value), NULL) AS basis_mw", "max(reg_fraction) AS fraction"))
-        .selectExpr(*HOUR, "basis_mw", "basis_mw * fraction AS requirement_mw")
+        .selectExpr(*HOUR, "basis_mw", "basis_mw * fraction AS requirement_mw", *kept)
     )
 
 
 def forecast_windows(
-    loads: DataFrame, layouts: Mapping[str, tuple[int | None, int | None]] = FORECAST_LAYOUTS
+    hours: DataFrame,
+    series: Sequence[str],
+    values: Sequence[str],
+    layouts: Mapping[str, tuple[int | None, int | None]] = FORECAST_LAYOUTS,
 ) -> DataFrame:
-    """Cut zonal load into look-ahead windows of ``horizon`` hours that start every ``interval`` hours.
+    """Cut any hourly ``values`` into look-ahead windows of ``horizon`` hours that start every ``interval`` hours.
 
-    Only windows that fit into their weather year exist. Each hour works out its own windows, so nothing is shuffled.
+    ``hours`` has ``hour_no`` and ``hour_count``, and the columns in ``series`` tell its series apart. Only windows that
+    fit into their weather year exist. Each hour works out its own windows, so nothing is shuffled.
     """
     shapes = ", ".join(
         f"struct({literal(name)} AS layout, bigint({horizon or 'hour_count'}) AS horizon,"
@@ -163,7 +177,7 @@ def forecast_windows(
         for name, (horizon, interval) in layouts.items()
     )
     return (
-        loads.selectExpr("*", f"inline(array({shapes}))")
+        hours.selectExpr("*", f"inline(array({shapes}))")
         .where("horizon <= hour_count")
         .selectExpr(
             "*",
@@ -172,13 +186,14 @@ def forecast_windows(
         )
         .selectExpr("*", "explode(if(earliest <= latest, sequence(int(earliest), int(latest)), NULL)) AS window_idx")
         .selectExpr(
-            *ZONE_YEAR,
+            *CASE_YEAR,
+            *series,
             "layout",
             "window_idx",
             "int(hour_no - window_idx * stride) AS step_no",
             f"{hour_stamp('weather_year', 'window_idx * stride')} AS window_start",
             "ts",
-            "demand_mw",
+            *values,
         )
     )
 
@@ -193,16 +208,3 @@ def _profiles(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFr
     )
     owners = units.selectExpr("* EXCEPT (row_idx)", "kind = 'hydro' AS has_budget")
     return owned_series(profiles, owners, calendar, "resource").where("has_budget OR NOT is_budget").drop("has_budget")
-
-
-def _stamped(cells: DataFrame, years: DataFrame, on: str) -> DataFrame:
-    """Adds ``weather_year``, ``ts``, ``hour_no`` (hours since the year began) and the year's ``hour_count``."""
-    return (
-        cells.join(lookup(years), ["case_id", on])
-        .where("row_idx BETWEEN start_row AND end_row")
-        .selectExpr(
-            "* EXCEPT (start_row, end_row, first_ts, last_ts)",
-            "row_idx - start_row AS hour_no",
-            "timestampadd(HOUR, hour_no, first_ts) AS ts",
-        )
-    )

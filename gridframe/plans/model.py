@@ -1,16 +1,15 @@
 """The grid model of any number of cases, as lazy DataFrames over their input tables."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import one_of
 from gridframe.keys import CASE, CASE_YEAR
-from gridframe.operators import adequacy, dispatch, fleet, lookups, network, timeseries, validation
+from gridframe.operators import adequacy, attributes, dispatch, fleet, lookups, network, timeseries, validation
 from gridframe.operators.joins import lookup, stacked
 from gridframe.sources.tables import Tables
-from gridframe.workspace import is_small, materialize, materialize_all
+from gridframe.workspace import materialize, materialize_all
 
 WEATHER_KINDS = ("vre", "must_run", "hydro")
 
@@ -165,19 +164,18 @@ class GridModel:
         """``availability`` for those of ``units`` that are of the given kinds."""
         parts = []
         if unbudgeted := [kind for kind in kinds if kind != "hydro"]:
-            cells, renewable = self._cells_and_units(units, unbudgeted)
-            parts.append(timeseries.capacity_factors(cells, renewable, self.calendar))
+            renewable = units.where(one_of("kind", unbudgeted))
+            parts.append(timeseries.capacity_factors(self.cells, renewable, self.calendar))
         if "hydro" in kinds:
-            cells, hydro = self._cells_and_units(units, ["hydro"])
-            parts.append(timeseries.hydro_factors(cells, hydro, self.calendar, self.hourly_budget))
+            hydro = units.where("kind = 'hydro'")
+            parts.append(timeseries.hydro_factors(self.cells, hydro, self.calendar, self.hourly_budget))
         return timeseries.available_power(stacked(*parts))
 
     @cached_property
     def renewable_profiles(self) -> DataFrame:
         """The variability cells of wind, solar and rooftop units over the whole file, with no calendar."""
-        cells, units = self._cells_and_units(self.resources, ["vre", "must_run"])
-        names = units.selectExpr("case_id", "resource AS series")
-        return cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
+        names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
+        return self.cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
 
     @cached_property
     def rooftop_output(self) -> DataFrame:
@@ -218,12 +216,8 @@ class GridModel:
     @cached_property
     def network_findings(self) -> DataFrame:
         """Faults in zones, lines, expansion and flow groups."""
-        tables = self.tables
-        return validation.network_findings(
-            tables["network_rows"], self.zones, self.lines, tables["expansion_rows"], tables[
-                "flow_group_rows"
-            ], self.cases
-        )
+        rows, expansion, groups = (self.tables[f"{name}_rows"] for name in ("network", "expansion", "flow_group"))
+        return validation.network_findings(rows, self.zones, self.lines, expansion, groups, self.cases)
 
     @cached_property
     def series_findings(self) -> DataFrame:
@@ -232,6 +226,13 @@ class GridModel:
             self.cells, self.zones, self.resources, self.tables["reserve_rows"], self.calendar, self.parameters
         )
 
+    @cached_property
+    def blank_attributes(self) -> DataFrame:
+        """Needed attributes that are blank. They do not stop a conversion, and so are not among the ``findings``."""
+        rows, expansion, groups = (self.tables[f"{name}_rows"] for name in ("network", "expansion", "flow_group"))
+        of_units = attributes.blank_unit_attributes(fleet.listed_resources(self.listed_rows), self.cases)
+        return of_units.unionByName(attributes.blank_network_attributes(rows, self.zones, expansion, groups))
+
     @cached_property
     def findings(self) -> DataFrame:
         """The findings of all four checks in one list."""
@@ -244,14 +245,6 @@ class GridModel:
             }
         )
 
-    def _cells_and_units(self, units: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        of_kinds, cells, listed = one_of("kind", kinds), self.cells, self.tables["resource_rows"]
-        if is_small(listed):
-            # Spark can then broadcast the names and drop the columns of all other units before the shuffle.
-            names = listed.where(of_kinds).selectExpr("case_id", "resource AS series")
-            cells = cells.join(names, ["case_id", "series"], "left_semi")
-        return cells, units.where(of_kinds)
-
     def _assembled(
         self, tables: Tables, calendar: DataFrame, zones: DataFrame, lines: DataFrame, priced_units: DataFrame
     ) -> "GridModel":

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.keys import HOUR, UNIT_HOUR, ZONE_HOUR
 from gridframe.operators import quality, timeseries
+from gridframe.operators.joins import stacked
 from gridframe.plans.model import GridModel
 
 
@@ -48,7 +49,18 @@ def regulation_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zonal load in look-ahead blocks: one per year, and overlapping days."""
-    return timeseries.forecast_windows(GridModel.from_parquet(spark, data_dir).loads)
+    return timeseries.forecast_windows(GridModel.from_parquet(spark, data_dir).loads, ["zone_no"], ["demand_mw"])
+
+
+def availability_reserve_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit's availability and the regulation requirement, in the same look-ahead blocks as the load."""
+    model, place = GridModel.from_parquet(spark, data_dir), ["hour_no", "hour_count"]
+    reserve = timeseries.regulation_requirement(model.cells, model.tables["reserve_rows"], model.calendar, *place)
+    hours = stacked(
+        model.availability.selectExpr(*HOUR, *place, "kind", "resource AS series", "cf", "available_mw AS mw"),
+        reserve.selectExpr(*HOUR, *place, "'requirement' AS kind", "'regulation' AS series", "requirement_mw AS mw"),
+    )
+    return timeseries.forecast_windows(hours, ["kind", "series"], ["cf", "mw"])
 
 
 def series_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,4 @@
-WITH windows AS (
-    SELECT case_id, weather_year, 'whole' AS layout, 0 AS window_idx, first_ts AS window_start, hour_count AS horizon
-    FROM weather_year_calendar
-    UNION ALL
-    SELECT case_id, weather_year, 'rolling', CAST(shift // 12 AS INT), first_ts + to_hours(shift), 24
-    FROM (SELECT *, unnest(generate_series(0, hour_count - 24, 12)) AS shift FROM weather_year_calendar)
-)
 SELECT case_id, weather_year, zone_no, layout, window_idx, CAST(date_diff('hour', window_start, ts) AS INT) AS step_no,
        window_start, ts, demand_mw
-FROM windows JOIN zonal_loads USING (case_id, weather_year)
+FROM look_ahead_windows JOIN zonal_loads USING (case_id, weather_year)
 WHERE ts >= window_start AND ts < window_start + to_hours(horizon)

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -14,19 +15,19 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 12
 _ROW_GROUP_ROWS = 1_000_000
-_SMALL_BYTES = 8 << 20
+_ONE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir``. Only a local session may fall back to a temporary folder."""
+    """A fresh path under ``spark.checkpoint.dir``.
+
+    Only a session within one process may leave that unset and use the temporary folder. The session is not changed.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridframe-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/gridframe-{purpose}-{uuid.uuid4().hex}"
+    if not root and not _ONE_MACHINE.fullmatch(context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"{(root or tempfile.gettempdir()).rstrip('/')}/gridframe-{purpose}-{uuid.uuid4().hex}"
 
 
 def splittable_writer(rows: DataFrame) -> DataFrameWriter:
@@ -58,11 +59,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is known to take a few MB at most."""
-    return estimated_bytes(rows) <= _SMALL_BYTES
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are small but stand for much work or I/O.
 
