@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import HOURS_PER_DAY
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, literal, over
 from gridframe.keys import SERIES
 from gridframe.operators.joins import lookup
-from gridframe.operators.sequences import overlapping_blocks, shifted
+from gridframe.operators.sequences import beyond_blocks, overlapping_blocks, shifted
 from gridframe.sources.layout import DEMAND_PREFIX, TIME_INDEX_HEADER
 from gridframe.workspace import materialize
 
@@ -14,6 +13,7 @@ from gridframe.workspace import materialize
 SPIKE_FACTOR = 6
 STUCK_ODDS = 1e6
 
+_BLOCK = [*SERIES, "block"]
 _SCORED = f"""if(sheet = 'demand', startswith(series, {literal(DEMAND_PREFIX)}), series <> {literal(TIME_INDEX_HEADER)})
               AND sheet IN ('demand', 'variability', 'budget') AND cell_value IS NOT NULL"""
 
@@ -25,7 +25,7 @@ def anomaly_scores(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
     ``stuck_score`` weighs the stretch of equal values around it against how often the series repeats a value at all.
     Both norms are robust, so a fault does not hide itself. Zero, full availability and constant series are never stuck.
     """
-    context = materialize(_context(cells.where(_SCORED), block_rows))
+    context = _with_stretches(materialize(_context(cells.where(_SCORED), block_rows)))
     return context.join(lookup(normal_behaviour(context)), SERIES).selectExpr(
         *SERIES,
         "row_idx",
@@ -41,38 +41,39 @@ def anomaly_scores(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
 
 
 def normal_behaviour(context: DataFrame) -> DataFrame:
-    """Per series, its usual hourly step and the chance that a new value is held for another hour.
+    """Per series, its usual hourly step and the chance that a value is held for another hour.
 
-    The usual step is taken among the larger ones, since a series that is flat at night still ramps every morning.
+    The usual step is taken among the larger ones, since a series that is flat at night still ramps every morning. The
+    chance follows from the geometric mean length of its stretches, which a few long ones hardly move. In a constant
+    series, or one that changes once a month, long stretches are the rule and so are not stuck.
     """
     usual_step = "percentile_approx(if(step > 0, step, NULL), 0.8, 500)"
     floor = "0.01D * if(sheet = 'demand', exp(avg(log1p(abs(cell_value)))), 1)"
-    repeats = "(count_if(opens AND stuck_hours > 1) + 1) / (count_if(opens) + 2)"
     return context.groupBy(*SERIES).agg(
         *exprs(
-            f"greatest(if(count_if(step > 0) > count(*) / 5, {usual_step}, 0), {floor}) AS roughness",
-            f"if(count_if(opens) > count(*) / 5, {repeats}, 1) AS repeat_chance",
+            f"greatest({usual_step}, {floor}) AS roughness",
+            "-expm1(-(1 + sum(if(opens, ln(stuck_hours), 0))) / count_if(opens)) AS repeat_chance",
         )
     )
 
 
 def _context(cells: DataFrame, block_rows: int) -> DataFrame:
-    """Each cell's ``expected_value``, and ``stuck_hours``: its stretch of equal values, counted a day either way.
+    """Each cell's ``expected_value`` and ``step``, and the ends of its stretch of equal values that lie in its block.
 
     The expected value is the median of five cells around it, which follows any ramp and ignores up to two spikes. It is
-    found without sorting, by clamping the cell between the two inner values of its four neighbours.
+    found without sorting, by clamping the cell between the two inner values of its four neighbours. A step counts only
+    as far as it lasts, so the way up to a spike and back is none.
     """
-    block = [*SERIES, "block"]
-    by_row = over(block, "row_idx")
+    by_row = over(_BLOCK, "row_idx")
     neighbours = {"before_2": -2, "before": -1, "after": 1, "after_2": 2}
-    may_rest = "cell_value = 0 OR cell_value = 1 AND sheet <> 'demand'"
     return (
-        overlapping_blocks(cells, HOURS_PER_DAY, block_rows)
+        overlapping_blocks(cells, 2, block_rows)
         .selectExpr("*", *(f"{shifted('cell_value', rows, by_row)} AS {name}" for name, rows in neighbours.items()))
-        .selectExpr("*", "NOT before <=> cell_value AS opens", "if(after = cell_value, NULL, row_idx) AS closing")
+        .selectExpr("*", "is_own AND NOT before <=> cell_value AS opens")
+        .selectExpr("*", "if(is_own AND NOT after <=> cell_value, row_idx, NULL) AS closing")
         .selectExpr(
             "*",
-            f"max(if(opens, row_idx, NULL)) {over(block, 'row_idx', UP_TO_CURRENT)} AS first_row",
+            f"max(if(opens, row_idx, NULL)) {over(_BLOCK, 'row_idx', UP_TO_CURRENT)} AS first_row",
             f"coalesce(closing, lead(closing) IGNORE NULLS {by_row}) AS last_row",
         )
         .where("is_own")
@@ -82,13 +83,21 @@ def _context(cells: DataFrame, block_rows: int) -> DataFrame:
             "least(greatest(before, after), greatest(before_2, after_2)) AS inner_b",
         )
         .selectExpr(
-            *SERIES,
+            *_BLOCK,
             "row_idx",
             "cell_value",
             "opens",
-            "abs(cell_value - before) AS step",
+            "first_row",
+            "last_row",
+            "least(abs(cell_value - before), abs(after - before), abs(cell_value - before_2)) AS step",
             "greatest(least(inner_a, inner_b), least(cell_value, greatest(inner_a, inner_b))) AS expected_value",
-            f"""if({may_rest}, 1, least(last_row - row_idx, {HOURS_PER_DAY})
-                                  + least(row_idx - first_row, {HOURS_PER_DAY}) + 1) AS stuck_hours""",
         )
     )
+
+
+def _with_stretches(context: DataFrame) -> DataFrame:
+    """Add ``stuck_hours``, the whole length of each cell's stretch, over however many blocks it runs."""
+    may_rest = "cell_value = 0 OR cell_value = 1 AND sheet <> 'demand'"
+    return context.join(lookup(beyond_blocks(context, SERIES, "first_row", "last_row")), _BLOCK).selectExpr(
+        "*", f"if({may_rest}, 1, coalesce(last_row, later) - coalesce(first_row, earlier) + 1) AS stuck_hours"
+    )

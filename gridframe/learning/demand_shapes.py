@@ -22,7 +22,6 @@ from gridframe.workspace import materialize
 Labeller = Callable[[np.ndarray], np.ndarray]
 
 _SAME_SHAPE = 1e-18
-_MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -37,17 +36,20 @@ class _Clustering:
     outliers: list[list[float]]
 
 
-def cluster_demand_shapes(loads: DataFrame, out_dir: str, cluster_count: int = 4, slack: float = 0.01) -> DataFrame:
+def cluster_demand_shapes(
+    loads: DataFrame, out_dir: str, cluster_count: int = 4, slack: float = 0.01, max_passes: int = 1000
+) -> DataFrame:
     """Assign every whole zone-day to a cluster, and store the clusters' mean shapes in the table ``mean_shapes``.
 
     A shape is a day's demand divided by its mean. At most the share ``slack`` ends up nearer to another cluster's mean.
+    If ``max_passes`` do not get that far, ``RuntimeError`` is raised and nothing is stored.
     """
     days = materialize(
         whole_days(loads, ZONE_YEAR, "demand_mw")
         .selectExpr("*", f"aggregate(profile, 0D, (so_far, mw) -> so_far + mw) / {HOURS_PER_DAY} AS mean_mw")
         .where("mean_mw > 0")
     )
-    found = _settle(days, cluster_count, slack)
+    found = _settle(days, cluster_count, slack, max_passes)
     means = pa.table(
         {
             "cluster_no": pa.array(range(len(found.means)), pa.int32()),
@@ -69,20 +71,20 @@ def cluster_demand_shapes(loads: DataFrame, out_dir: str, cluster_count: int = 4
     return days.mapInArrow(assign, days.selectExpr("* EXCEPT (profile)", "0 AS cluster_no", "0D AS distance_sq").schema)
 
 
-def _settle(days: DataFrame, cluster_count: int, slack: float) -> _Clustering:
+def _settle(days: DataFrame, cluster_count: int, slack: float, max_passes: int) -> _Clustering:
     """Lloyd's algorithm with one Spark job per pass. An empty cluster restarts from the worst-fitting shape."""
     by_peak = partial(_by_peak, cluster_count)
     current = _measure(days, by_peak, by_peak, None)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         if not len(current.means):
-            break
+            return current
         centres = np.array([*current.means, *current.outliers[: cluster_count - len(current.means)]])
         following = _measure(days, partial(_nearest, centres), current.labeller, centres)
         is_full = len(current.means) == cluster_count or (len(centres) == len(current.means) and not following.outliers)
         if is_full and following.relabelled_share <= slack:
-            break
+            return current
         current = following
-    return current
+    raise RuntimeError(f"The demand shapes did not settle within {max_passes} passes.")
 
 
 def _measure(days: DataFrame, labeller: Labeller, earlier: Labeller, centres: np.ndarray | None) -> _Clustering:

@@ -11,10 +11,11 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK
+from gridframe.functions.calendar import HOURS_PER_DAY
 from gridframe.functions.expressions import exprs, over
 from gridframe.functions.numeric import total
-from gridframe.operators.sequences import overlapping_blocks, shifted
+from gridframe.operators.joins import lookup
+from gridframe.operators.sequences import beyond_blocks, overlapping_blocks, shifted
 from gridframe.sources.stored import StoredTable
 from gridframe.workspace import materialize
 
@@ -45,6 +46,7 @@ def fill_gaps(profiles: DataFrame, out_dir: str, hide_every: int = 17, block_row
 
     The test error and that of plain interpolation are stored in the table ``fill_error``.
     """
+    profiles = materialize(profiles.select(*_PROFILE, "row_idx", "cell_value"))
     features = materialize(_surroundings(profiles, hide_every, block_rows))
     filled = _estimate(features, _fit(features.where("visible IS NOT NULL")))
     error = filled.where("cell_value IS NOT NULL").selectExpr(
@@ -63,7 +65,10 @@ def fill_gaps(profiles: DataFrame, out_dir: str, hide_every: int = 17, block_row
 
 
 def _surroundings(profiles: DataFrame, hide_every: int, block_rows: int) -> DataFrame:
-    """Describe each cell by the other visible cells around it, so that visible cells can serve as examples."""
+    """Describe each cell by the other visible cells around it, so that visible cells can serve as examples.
+
+    The ends of a gap are found however wide it is, so ``block_rows`` never changes an estimate.
+    """
     by_row = over([*_PROFILE, "block"], "row_idx")
     hidden = f"cell_value IS NULL OR row_idx % {hide_every} = 0"
 
@@ -73,17 +78,17 @@ def _surroundings(profiles: DataFrame, hide_every: int, block_rows: int) -> Data
     def middle(rows: int, around: int = 0) -> str:
         return f"({at(around - rows)} + {at(around + rows)}) / 2"
 
+    blocks = overlapping_blocks(profiles, HOURS_PER_DAY + 1, block_rows).selectExpr(
+        "*",
+        f"if({hidden}, NULL, {_as_factor('cell_value')}) AS visible",
+        f"if({hidden}, NULL, struct(row_idx AS row, visible AS value)) AS seen",
+    )
     return (
-        overlapping_blocks(profiles, HOURS_PER_WEEK, block_rows)
-        .selectExpr(
-            "*", f"if({hidden}, NULL, {_as_factor('cell_value')}) AS visible", f"if({hidden}, NULL, row_idx) AS seen"
-        )
+        blocks.join(lookup(beyond_blocks(blocks.where("is_own"), _PROFILE, "seen", "seen")), [*_PROFILE, "block"])
         .selectExpr(
             "*",
-            f"lag(visible) IGNORE NULLS {by_row} AS before",
-            f"lag(seen) IGNORE NULLS {by_row} AS row_before",
-            f"lead(visible) IGNORE NULLS {by_row} AS after",
-            f"lead(seen) IGNORE NULLS {by_row} AS row_after",
+            f"coalesce(lag(seen) IGNORE NULLS {by_row}, earlier) AS seen_before",
+            f"coalesce(lead(seen) IGNORE NULLS {by_row}, later) AS seen_after",
             f"{middle(2)} AS middle_2",
             f"{middle(3)} AS middle_3",
             f"{middle(_WIDE_ROWS // 2)} AS wide_middle",
@@ -93,6 +98,13 @@ def _surroundings(profiles: DataFrame, hide_every: int, block_rows: int) -> Data
             f"{at(HOURS_PER_DAY)} - {middle(1, HOURS_PER_DAY)} AS bend_after",
         )
         .where("is_own")
+        .selectExpr(
+            "*",
+            "seen_before.row AS row_before",
+            "seen_before.value AS before",
+            "seen_after.row AS row_after",
+            "seen_after.value AS after",
+        )
         .selectExpr(
             "*",
             "row_after - row_before AS width",

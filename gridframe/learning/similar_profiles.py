@@ -3,8 +3,13 @@
 Random-hyperplane signatures (Charikar, 2002) propose candidates, so unrelated profiles are hardly ever paired, and the
 candidates' correlation is then computed exactly. For that, profiles are cut into tiles of a bounded number of profiles
 and rows, which keeps every task small however wide or long a case is.
+
+A pair is judged on the rows that it shares, so its signatures must not depend on the others. Each profile names a
+window, its longest run of rows, and every profile of the case is signed on each distinct window. Missing rows are
+interpolated, and half of the bands see the values with their extremes clipped, where a lone spike cannot turn them.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.expressions import exprs, over
+from gridframe.functions.calendar import HOURS_PER_DAY
+from gridframe.functions.expressions import exprs
 from gridframe.keys import CASE
 from gridframe.workspace import materialize
 
-# Profiles that correlate at 0.95 share one of these bands with a chance of 99.8 percent, unrelated ones of 0.5 percent.
-BANDS = 20
+# Profiles that correlate at 0.95 share one of these bands with a chance of 99.96 percent, unrelated ones of 0.6.
+BANDS = 24
 BITS_PER_BAND = 12
 
-# A signature says little about the rows that a patchy profile shares with another, so it is checked against them all.
-MIN_COVERAGE = 0.95
+_CLIPPED_SHARE = 0.02
+_BRIDGED_ROWS = 6
+_WINDOW_STEPS = 16
 
 _PROFILE = ["case_id", "series"]
 _PAIR = ["case_id", "resource_a", "resource_b"]
@@ -42,10 +49,13 @@ def correlated_pairs(
         .groupBy(*_PROFILE, "chunk")
         .agg(*exprs("collect_list(struct(row_idx, cell_value)) AS cells"))
     )
-    signed = materialize(_signatures(pieces, min_hours, tile_profiles))
+    whole = materialize(_whole_profiles(pieces, min_hours, tile_profiles))
+    candidates = materialize(_candidates(materialize(_signatures(whole, min_hours))))
+    paired = candidates.selectExpr("case_id", "explode(array(resource_a, resource_b)) AS series").distinct()
+    needed = whole.select(*_PROFILE, "median", "tile").join(paired, _PROFILE, "left_semi")
     scatter = "sum_{0}{1} - sum_{0} * sum_{1} / n".format
     return (
-        _shared_sums(_candidates(signed), pieces.join(signed, _PROFILE))
+        _shared_sums(candidates, pieces.join(needed, _PROFILE))
         .where(f"n >= {min_hours}")
         .selectExpr("*", f"{scatter('a', 'a')} AS aa", f"{scatter('b', 'b')} AS bb", f"{scatter('a', 'b')} AS ab")
         .selectExpr(
@@ -57,58 +67,80 @@ def correlated_pairs(
     )
 
 
-def _signatures(pieces: DataFrame, min_hours: int, tile_profiles: int) -> DataFrame:
-    """One slim row per profile that varies: its band ``keys``, ``median``, ``tile`` and whether it is ``patchy``."""
+def _whole_profiles(pieces: DataFrame, min_hours: int, tile_profiles: int) -> DataFrame:
+    """One row per profile that varies: its ``rows`` and values in order, its ``median``, ``window`` and ``tile``."""
 
-    @F.pandas_udf("keys array<int>, median double")
-    def sign(rows: pd.Series, values: pd.Series) -> pd.DataFrame:
-        signs = [(_band_keys(row_idx, profile), np.median(profile)) for row_idx, profile in zip(rows, values)]
-        return pd.DataFrame(signs, columns=["keys", "median"])
+    @F.pandas_udf("median double, window array<bigint>")
+    def describe(rows: pd.Series, values: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"median": values.map(np.median), "window": rows.map(_window)})
 
+    tiles = pieces.groupBy("case_id").agg(*exprs(f"int(ceil(count(DISTINCT series) / {tile_profiles})) AS tile_count"))
     return (
         pieces.groupBy(*_PROFILE)
-        .agg(*exprs("flatten(collect_list(cells)) AS cells"))
+        .agg(*exprs("sort_array(flatten(collect_list(cells))) AS cells"))
         .selectExpr(*_PROFILE, "cells.row_idx AS rows", "cells.cell_value AS profile")
         .where(f"size(rows) >= {min_hours} AND array_min(profile) < array_max(profile)")
-        .withColumn("signature", sign("rows", "profile"))
-        .selectExpr(
-            *_PROFILE, "signature.*", "size(rows) AS filled", "array_min(rows) AS low", "array_max(rows) AS high"
-        )
-        .selectExpr(
-            *_PROFILE,
-            "keys",
-            "median",
-            f"filled < {MIN_COVERAGE}D * (max(high) {over(CASE)} - min(low) {over(CASE)} + 1) AS patchy",
-            f"int(ceil(count(*) {over(CASE)} / {tile_profiles})) AS tile_count",
-        )
-        .selectExpr("*", "pmod(hash(series), tile_count) AS tile")
+        .join(pieces.select(*_PROFILE).distinct().join(tiles, CASE), _PROFILE)
+        .withColumn("described", describe("rows", "profile"))
+        .selectExpr("* EXCEPT (described)", "described.*", "pmod(hash(series), tile_count) AS tile")
     )
 
 
-def _band_keys(row_idx: np.ndarray, profile: np.ndarray, rows_at_once: int = 4096) -> np.ndarray:
+def _window(row_idx: np.ndarray) -> list[int]:
+    """The first and last row of the longest run without a wide gap, rounded outwards so that like runs coincide."""
+    run = max(np.split(row_idx, np.flatnonzero(np.diff(row_idx) > _BRIDGED_ROWS + 1) + 1), key=len)
+    run = run if len(run) >= min(len(row_idx) / 2, HOURS_PER_DAY) else row_idx
+    step = 1 << max(int((run[-1] - run[0] + 1) // _WINDOW_STEPS).bit_length() - 1, 0)
+    return [(run[0] - 1) // step * step + 1, -(-run[-1] // step) * step]
+
+
+def _signatures(whole: DataFrame, min_hours: int) -> DataFrame:
+    """The band ``keys`` of each profile on every ``window`` of its case that it reaches, and whether it is its own."""
+
+    @F.pandas_udf("array<int>")
+    def sign(rows: pd.Series, values: pd.Series, windows: pd.Series) -> pd.Series:
+        return pd.Series([_band_keys(*profile) for profile in zip(rows, values, windows)], dtype=object)
+
+    spans = whole.selectExpr(*_PROFILE, "rows[0] AS low", "element_at(rows, -1) AS high", "window AS own")
+    reached = spans.join(whole.select("case_id", "window").distinct(), CASE).where(
+        f"window = own OR least(high, window[1]) - greatest(low, window[0]) + 1 >= {min_hours // 2}"
+    )
+    return (
+        whole.drop("window")
+        .join(reached.selectExpr(*_PROFILE, "window", "window = own AS is_own"), _PROFILE)
+        .select(*_PROFILE, "tile", "tile_count", "window", "is_own", sign("rows", "profile", "window").alias("keys"))
+    )
+
+
+def _band_keys(row_idx: np.ndarray, profile: np.ndarray, window: np.ndarray, rows_at_once: int = 4096) -> np.ndarray:
     """On which side of each hyperplane the centred profile lies. A plane's signs are hashes of the row numbers."""
+    rows, ordered = np.arange(window[0], window[1] + 1), np.sort(profile)
+    if len(rows) > _WINDOW_STEPS * len(row_idx):
+        rows = row_idx
+    extremes = math.ceil(_CLIPPED_SHARE * len(profile))
+    clipped = np.clip(profile, ordered[extremes], ordered[-1 - extremes])
+    views = np.array([np.interp(rows, row_idx, values) for values in (profile, clipped)])
+    views -= views.mean(axis=1, keepdims=True)
     bit_count = BANDS * BITS_PER_BAND
-    centred, sides = profile - profile.mean(), np.zeros(bit_count)
-    words = np.arange(-(-bit_count // 64))
-    for start in range(0, len(profile), rows_at_once):
+    words, sides = np.arange(-(-bit_count // 64)), np.zeros((2, bit_count))
+    for start in range(0, len(rows), rows_at_once):
         part = slice(start, start + rows_at_once)
-        hashes = pd.util.hash_array((row_idx[part, None] * len(words) + words).ravel())
-        sides += centred[part] @ np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64 * len(words))[:, :bit_count]
+        hashes = pd.util.hash_array((rows[part, None] * len(words) + words).ravel())
+        sides += views[:, part] @ np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64 * len(words))[:, :bit_count]
+    sides = np.concatenate([sides[0, : bit_count // 2], sides[1, bit_count // 2 :]])
     return (sides > 0).reshape(BANDS, BITS_PER_BAND) @ (1 << np.arange(BITS_PER_BAND))
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """The pairs that share a band, or of which one is patchy. Joining by tile as well splits full buckets."""
-    bucket = ["case_id", "band", "key", "probe_tile"]
-    banded = signed.selectExpr(
-        "*", "struct(series, tile) AS profile", "posexplode(array_append(keys, 0)) AS (band, key)"
-    )
-    probes = banded.where(f"band < {BANDS} OR patchy").selectExpr("*", "tile AS probe_tile", "profile AS probe")
+    """The pairs that share a band on the window of either. Joining by tile as well splits full buckets."""
+    bucket = ["case_id", "window", "band", "key", "probe_tile"]
+    banded = signed.selectExpr("*", "struct(series, tile) AS profile", "posexplode(keys) AS (band, key)")
+    probes = banded.where("is_own").selectExpr("*", "tile AS probe_tile", "profile AS probe")
     partners = banded.selectExpr("*", "explode(sequence(0, tile_count - 1)) AS probe_tile")
     return (
         probes.selectExpr(*bucket, "probe")
-        .join(partners.selectExpr(*bucket, "profile"), bucket)
-        .where(f"probe.series < profile.series OR band = {BANDS} AND probe.series > profile.series")
+        .join(partners.selectExpr(*bucket, "profile", "is_own"), bucket)
+        .where("probe.series < profile.series OR NOT is_own")
         .selectExpr("case_id", "least(probe, profile) AS a", "greatest(probe, profile) AS b")
         .selectExpr(
             "case_id", "a.series AS resource_a", "b.series AS resource_b", "a.tile AS tile_a", "b.tile AS tile_b"
@@ -150,10 +182,10 @@ def _multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(columns, names=[*_PAIR, *_SUMS])
 
 
-def _matrix(tile: pa.StructArray, rows: np.ndarray, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """A tile's values less their medians, where it has any, and the lines of the ``wanted`` profiles.
+def _matrix(tile: pa.StructArray, rows: np.ndarray, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of the ``wanted`` profiles less their medians, where they have any, and the line of each.
 
-    The last line stays empty and stands for the profiles that have no cell in this tile.
+    An empty line stands for the profiles that have no cell in this tile.
     """
     line = tile.field("cells").value_parent_indices().to_numpy()
     column = np.searchsorted(rows, _cells(tile, "row_idx"))
@@ -161,7 +193,8 @@ def _matrix(tile: pa.StructArray, rows: np.ndarray, wanted: pa.Array) -> tuple[n
     values[line, column] = _cells(tile, "cell_value") - tile.field("median").to_numpy()[line]
     present[line, column] = 1
     lines = {name: number for number, name in enumerate(tile.field("series").to_pylist())}
-    return values, present, [lines.get(name, len(tile)) for name in wanted.to_pylist()]
+    used, places = np.unique([lines.get(name, len(tile)) for name in wanted.to_pylist()], return_inverse=True)
+    return values[used], present[used], places
 
 
 def _cells(tile: pa.StructArray, field: str) -> np.ndarray:

@@ -4,16 +4,24 @@ Each series is its seasonal daily cycle plus an anomaly. A synthetic block of da
 blocks of the same season with weights cos(a) and sin(a). All series of a case share the donors and the weights, which
 keeps the means, the variances, the links between demand, wind, sun and water, and their persistence over the block.
 Unlike plain resampling, it also yields combinations and extremes that the record does not hold.
+
+Anomalies around a cycle that was fitted to n days lack one nth of the true variance, and all of it if there is only one
+day. That part is drawn afresh from a typical spread, so that even a short record gives different years.
 """
 
 from pyspark.sql import DataFrame
 
 from gridframe.functions.calendar import HOURS_PER_DAY, hour_stamp
-from gridframe.functions.expressions import exprs, over
-from gridframe.keys import CASE_YEAR, HOUR, UNIT, ZONE_HOUR
+from gridframe.functions.expressions import exprs, literal, over
+from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT, ZONE_HOUR
 from gridframe.operators.dispatch import supply_margin
 from gridframe.operators.joins import lookup
 from gridframe.operators.timeseries import available_power
+from gridframe.workspace import materialize
+
+# How far a day's level typically lies from its seasonal mean, as a share of that mean.
+DEMAND_SPREAD = 0.05
+WEATHER_SPREAD = 0.2
 
 _SERIES = ["case_id", "kind", "series"]
 _BLOCK = [*CASE_YEAR, "block"]
@@ -24,21 +32,40 @@ def synthetic_years(
 ) -> DataFrame:
     """``draws`` new years per case: one ``value`` per ``draw_no``, ``hour_no`` and series, in MW or as capacity factor.
 
-    Draws are hashes of the seed and the block, so the same input gives the same years on any cluster.
+    Every series has every hour that its case has demand for. ``sample_days`` counts the real days behind a value; with
+    few, its spread is mostly assumed. Draws are hashes of the seed and the block, so the same input gives the same
+    years on any cluster.
     """
     block_hours = block_days * HOURS_PER_DAY
     place = [*CASE_YEAR, "zone_no", f"hour_no div {block_hours} AS block", f"hour_no % {block_hours} AS hour"]
     demand = loads.selectExpr(*place, "'demand' AS kind", "load_name AS series", "demand_mw AS value")
-    weather = factors.selectExpr(*place, "kind", "resource AS series", "cf AS value")
-    cycle = over([*_SERIES, f"block div {season_blocks}", f"hour % {HOURS_PER_DAY}"])
-    history = demand.unionByName(weather).where("value IS NOT NULL").selectExpr("*", f"avg(value) {cycle} AS normal")
+    weather = factors.selectExpr(*place, "kind", "resource AS series", "coalesce(cf, 0D) AS value")
+    recorded = materialize(
+        demand.where("value IS NOT NULL")
+        .unionByName(weather)
+        .groupBy(*_SERIES, "zone_no", "weather_year", "block")
+        .agg(*exprs("map_from_entries(collect_list(struct(hour, value))) AS by_hour", "avg(value) AS level"))
+    )
+    blocks = recorded.where("kind = 'demand'").groupBy(*_BLOCK)
+    blocks = materialize(blocks.agg(*exprs("max(array_max(map_keys(by_hour))) + 1 AS hours")))
+    surprise = f"({_uniform(seed, 'kind')} - 0.5) * sqrt(12) * if(kind = 'demand', {DEMAND_SPREAD}, {WEATHER_SPREAD})"
     return (
-        history.join(_donors(demand.where("value IS NOT NULL"), draws, season_blocks, seed), _BLOCK)
+        _history(recorded, blocks, season_blocks)
+        .join(_donors(blocks, draws, season_blocks, seed), _BLOCK)
         .where("hour < target_hours")
-        .selectExpr("*", f"target_block * {block_hours} + hour AS hour_no")
-        .groupBy("case_id", "draw_no", "hour_no", "kind", "series", "zone_no")
-        .agg(*exprs("greatest(0D, max(normal) + sum(weight * (value - normal))) AS drawn"))
-        .selectExpr("* EXCEPT (drawn)", "if(kind = 'demand', drawn, least(1D, drawn)) AS value")
+        .groupBy("case_id", "draw_no", "target_block", "hour", "kind", "series", "zone_no")
+        .agg(*exprs("max(normal) AS normal", "sum(weight * (value - normal)) AS anomaly", "max(days) AS sample_days"))
+        .selectExpr("*", f"greatest(0D, normal * (1 + {surprise} / sqrt(greatest(sample_days, 1))) + anomaly) AS drawn")
+        .selectExpr(
+            "case_id",
+            "draw_no",
+            f"target_block * {block_hours} + hour AS hour_no",
+            "kind",
+            "series",
+            "zone_no",
+            "if(kind = 'demand', drawn, least(1D, drawn)) AS value",
+            "sample_days",
+        )
     )
 
 
@@ -60,18 +87,38 @@ def synthetic_shortfalls(years: DataFrame, resources: DataFrame) -> DataFrame:
     )
 
 
-def _donors(demand: DataFrame, draws: int, season_blocks: int, seed: int) -> DataFrame:
-    """For each draw and block of the year, two real blocks of that season that are long enough, with their weights."""
+def _history(recorded: DataFrame, blocks: DataFrame, season_blocks: int) -> DataFrame:
+    """Every hour of every series with its ``value`` and its ``normal``, the season's mean at that time of day.
+
+    An empty factor was recorded as no output, as in the screening of real years. An hour that a series lacks takes
+    the normal value, and a time of day that it never has takes the mean level of the series.
+    """
+    series, cycle = [*_SERIES, "zone_no"], over([*_SERIES, f"block div {season_blocks}", f"hour % {HOURS_PER_DAY}"])
+    return (
+        recorded.groupBy(*series)
+        .agg(*exprs("round(avg(level), 9) AS mean_level"))
+        .join(blocks, CASE)
+        .join(recorded.hint("merge"), [*series, "weather_year", "block"], "left")
+        .selectExpr("*", "explode(sequence(0, hours - 1)) AS hour")
+        .selectExpr(*series, "weather_year", "block", "hour", "mean_level", "try_element_at(by_hour, hour) AS real")
+        .selectExpr("*", f"coalesce(avg(real) {cycle}, mean_level) AS normal", f"count(real) {cycle} AS days")
+        .selectExpr("*", "coalesce(real, normal) AS value")
+    )
+
 
-    def uniform(purpose: str) -> str:
-        return f"pmod(xxhash64({seed}, case_id, draw_no, target_block, '{purpose}'), 1000000) / 1e6"
+def _uniform(seed: int, purpose: str) -> str:
+    return f"pmod(xxhash64({seed}, case_id, draw_no, target_block, {purpose}), 1000000) / 1e6"
+
+
+def _donors(blocks: DataFrame, draws: int, season_blocks: int, seed: int) -> DataFrame:
+    """For each draw and block of the year, two real blocks of that season that are long enough, with their weights."""
 
     def donor(purpose: str, weight: str) -> str:
-        return f"fitting[int({uniform(purpose)} * size(fitting))], {weight}(({uniform('angle')} - 0.5) * pi() / 2)"
+        angle = f"({_uniform(seed, literal('angle'))} - 0.5) * pi() / 2"
+        return f"fitting[int({_uniform(seed, literal(purpose))} * size(fitting))], {weight}({angle})"
 
     return (
-        demand.groupBy(*_BLOCK)
-        .agg(*exprs("max(hour) + 1 AS hours", f"block div {season_blocks} AS season"))
+        blocks.selectExpr("*", f"block div {season_blocks} AS season")
         .groupBy("case_id", "season")
         .agg(*exprs("sort_array(collect_list(struct(weather_year, block, hours))) AS pool"))
         .selectExpr("*", "explode(array_distinct(pool.block)) AS target_block")

@@ -59,6 +59,23 @@ def overlapping_blocks(cells: DataFrame, reach: int, block_rows: int) -> DataFra
     )
 
 
+def beyond_blocks(cells: DataFrame, keys: Sequence[str], earlier: str, later: str) -> DataFrame:
+    """Per key and ``block``: the greatest ``earlier`` of all blocks before it and the least ``later`` of all after it.
+
+    Joined back to the blocks, this carries a row number, or a struct that begins with one, over any distance.
+    """
+    return (
+        cells.groupBy(*keys, "block")
+        .agg(*exprs(f"max({earlier}) AS own_last", f"min({later}) AS own_first"))
+        .selectExpr(
+            *keys,
+            "block",
+            f"max(own_last) {over(keys, 'block', BEFORE_CURRENT)} AS earlier",
+            f"min(own_first) {over(keys, 'block DESC', BEFORE_CURRENT)} AS later",
+        )
+    )
+
+
 def shifted(value: str, rows: int, window: str) -> str:
     """``value`` exactly ``rows`` further on in a ``window`` ordered by ``row_idx``; null across absent rows."""
     return f"if(lead(row_idx, {rows}) {window} = row_idx + {rows}, lead({value}, {rows}) {window}, NULL)"

@@ -15,11 +15,13 @@ from gridframe.queries import learning
 from gridframe.queries.statements import statement
 from gridframe.sources.stored import StoredTable
 from gridframe.workspace import materialize, materialize_all
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.small_cases import Cases
 from tests.tables import frame, grouped, hour, rows_of
 
 CELLS = "case_id bigint, sheet string, series string, row_idx bigint, cell_value double"
 LOADS = "case_id bigint, weather_year int, zone_no int, ts timestamp_ntz, demand_mw double"
+FILL = ("row_idx", "filled_cf")
 
 
 def cells(spark, sheet="variability", **profiles):
@@ -80,6 +82,22 @@ def test_patchy_profiles_are_compared_on_their_shared_rows(spark):
     assert rows_of(similar_profiles.correlated_pairs(profiles, tile_rows=64)) == [(1, "short_copy", "whole", 30, 1)]
 
 
+def test_a_spike_or_a_hole_in_rows_that_are_not_shared_hides_no_pair(spark):
+    profiles = {}
+    for number in range(20):
+        spiked, gapped, whole, holed = (breeze(400, 2 * number + twin // 2) for twin in range(4))
+        spiked[10 * number], gapped[10 * number], holed[100 + number : 300] = 9.0, np.nan, np.nan
+        profiles |= {f"a{number}": spiked, f"b{number}": gapped, f"c{number}": whole, f"d{number}": holed}
+    expected = sorted((f"{a}{number}", f"{b}{number}", 1) for a, b in ("ab", "cd") for number in range(20))
+    pairs = similar_profiles.correlated_pairs(cells(spark, **profiles))
+    assert rows_of(pairs, "resource_a", "resource_b", "correlation") == expected
+
+
+def test_one_longer_profile_does_not_make_every_pair_a_candidate(spark):
+    profiles = cells(spark, longer=breeze(440, 99), **{f"wind{number}": breeze(400, number) for number in range(40)})
+    assert similar_profiles.correlated_pairs(profiles, threshold=-1).count() < 30
+
+
 def test_representative_days_are_nearest_and_central(spark, sample_dir):
     profiles = defaultdict(list)
     for now in sorted(grouped(sample_dir, "residual_load_duration")[()], key=lambda row: row.ts):
@@ -135,6 +153,13 @@ def test_clusters_are_as_many_as_the_distinct_shapes_allow(spark, tmp_path, peak
     assert rows_of(found.select("cluster_no").distinct()) == [(number,) for number in range(cluster_count)]
 
 
+def test_a_clustering_that_has_not_settled_is_not_returned(spark, tmp_path):
+    rows = [(1, 1998, zone, hour(h), float(zone + 2 if h == 0 else 1)) for zone in range(9) for h in range(24)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        demand_shapes.cluster_demand_shapes(frame(spark, LOADS, rows), str(tmp_path), max_passes=1)
+    assert not StoredTable(spark, f"{tmp_path}/mean_shapes").exists()
+
+
 def test_shortage_risk_holds_up_on_years_it_never_saw(spark, sample_dir, tmp_path):
     study, key = SolvedStudy.from_parquet(spark, sample_dir), ["case_id", "weather_year", "ts", "zone_no"]
     features, unserved = materialize_all(
@@ -190,6 +215,29 @@ def test_wide_gaps_follow_the_daily_cycle(spark, tmp_path):
     )
 
 
+def test_a_gap_of_600_hours_is_filled_alike_for_any_block_size(spark, tmp_path):
+    wind = breeze(5000, 8)
+    wind[3800:4400] = np.nan
+    whole, *blocked = (
+        [cf for _, cf in rows_of(gap_filling.fill_gaps(cells(spark, wind=wind), str(tmp_path), 17, rows), *FILL)]
+        for rows in (10**6, 4096, 20)
+    )
+    assert blocked == [pytest.approx(whole, abs=1e-8)] * 2
+
+
+@pytest.mark.parametrize("block_rows", [4096, 50])
+def test_long_stuck_stretches_are_flagged_with_their_whole_length(spark, block_rows):
+    mostly, partly, flat = breeze(1000, 9), breeze(1000, 10), np.full(1000, 0.4)
+    mostly[100:950], partly[650:950], flat[500] = 0.37, 0.42, 0.9
+    series = cells(spark, mostly=mostly, partly=partly, flat=flat, monthly=np.repeat(breeze(6, 11), 720))
+    scores = anomalies.anomaly_scores(series, block_rows)
+    assert rows_of(scores.where("anomaly IS NOT NULL").groupBy("series", "anomaly", "stuck_hours").count()) == [
+        ("flat", "spike", 1, 1),
+        ("mostly", "stuck", 850, 850),
+        ("partly", "stuck", 300, 300),
+    ]
+
+
 @pytest.mark.parametrize("block_rows", [4096, 50])
 def test_planted_spikes_and_stuck_values_are_the_only_anomalies(spark, block_rows):
     wind, sun = breeze(300, 3), sunshine(300) * breeze(300, 4)
@@ -246,3 +294,25 @@ def test_drawn_years_are_screened_with_the_real_fleet(spark):
     columns = "case_id bigint, draw_no int, hour_no bigint, kind string, series string, zone_no int, value double"
     shortfalls = weather_years.synthetic_shortfalls(frame(spark, columns, years), resources)
     assert rows_of(shortfalls) == [(1, 1, 2, 1, 10), (1, 2, 2, 2, 50)]
+
+
+def test_hours_without_a_factor_yield_nothing_in_drawn_years_either(spark, tmp_path):
+    cases = Cases().case(1, hours=24).demand([50] * 24).unit("wind", "vre", 100, factors=[None] * 6 + [0.9] * 18)
+    drawn = rows_of(learning.synthetic_unserved_energy(spark, cases.write(tmp_path)), "short_hours", "nse_mwh")
+    assert drawn == [(6, pytest.approx(300, rel=0.1))] * 3 and len(set(drawn)) == 3
+
+
+def test_drawn_years_differ_and_have_every_hour_of_every_series(spark, mixed_dir):
+    years = learning.synthetic_weather_years(spark, mixed_dir).toPandas()
+    assert years.value.notna().all() and years.case_id.nunique() > 20
+    for _, case in years.groupby("case_id"):
+        draws = case.pivot(index=["kind", "series", "hour_no"], columns="draw_no", values="value")
+        assert draws.shape == (len(case.groupby(["kind", "series"])) * case.hour_no.nunique(), 3)
+        assert draws.notna().all().all() and (not draws.T.duplicated().any() or (draws == 0).all().all())
+
+
+def test_every_filled_cell_of_a_study_gets_a_score(spark, mixed_dir):
+    scored = "cell_value IS NOT NULL AND if(sheet = 'demand', series LIKE 'Demand_MW_z%', series <> 'Time_Index')"
+    expected = run_sql(mixed_dir, f"{statement('hourly_series')} WHERE {scored}")
+    scores = learning.series_anomaly_scores(spark, mixed_dir).where("anomaly_score BETWEEN 0 AND 1e300")
+    assert_same_rows(scores.select(*expected.column_names).toArrow(), expected)
