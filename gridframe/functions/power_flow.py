@@ -1,7 +1,7 @@
 """Lossless transport of power over one case's lines in one hour: the small kernel behind the trade operators."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 import numpy as np
 
@@ -23,31 +23,33 @@ class Grid:
             self._arcs[int(end)].append((len(self._limits) + 1, int(start)))
             self._limits += (forward_mw, reverse_mw)
 
-    def hops_from(self, origin: int) -> dict[int, int]:
-        """The fewest lines, in either direction, between ``origin`` and every zone connected to it."""
-        hops, queue = {origin: 0}, [origin]
-        for zone in queue:
-            for _, neighbour in self._arcs[zone]:
-                if neighbour not in hops:
-                    hops[neighbour] = hops[zone] + 1
-                    queue.append(neighbour)
-        return hops
-
-    def serve(self, need: dict[int, float], offers: Iterable[tuple[int, float]]) -> tuple[list[float], list[float]]:
+    def serve(
+        self, need: dict[int, float], offers: Iterable[tuple[int, float]], yielding: Collection[int] = ()
+    ) -> tuple[list[float], list[float]]:
         """Take as much of each (zone, MW) offer in turn as can reach a zone in ``need``.
 
         Returns the MW taken of each offer and the flow on each line. Earlier deliveries may be rerouted but are never
         cut, so the total is a maximum flow; and as transport is free, offers in order of cost give the least cost.
+        If some need stays unmet, the ``yielding`` zones pass their imports on to the others, which changes neither.
         """
         need = {zone: mw for zone, mw in need.items() if mw > _RESIDUE_MW}
-        room, stranded, taken = list(self._limits), set(), []
+        room = list(self._limits)
+        taken = self._send(offers, need, room)
+        if yielding and (urgent := {zone: mw for zone, mw in need.items() if zone not in yielding}):
+            imports = [(zone, sum(room[arc] - self._limits[arc] for arc, _ in self._arcs[zone])) for zone in yielding]
+            self._send(sorted(imports), urgent, room)
+        return taken, [limit - left for limit, left in zip(self._limits[::2], room[::2])]
+
+    def _send(self, offers: Iterable[tuple[int, float]], need: dict[int, float], room: list[float]) -> list[float]:
+        """How much of each offer arrives, using up ``need`` and ``room``."""
+        stranded, taken = set(), []
         for origin, offer in offers:
             sent = 0.0
             while need and offer - sent > _RESIDUE_MW and origin not in stranded:
                 target, path = (origin, []) if origin in need else self._nearest(origin, need, room, stranded)
                 if target is None:
                     break
-                amount = min(offer - sent, need[target], *(room[arc] for arc in path))
+                amount = min(offer - sent, need[target], *[room[arc] for arc in path])
                 for arc in path:
                     room[arc] -= amount
                     room[arc ^ 1] += amount
@@ -56,7 +58,7 @@ class Grid:
                 if need[target] <= _RESIDUE_MW:
                     del need[target]
             taken.append(sent)
-        return taken, [limit - left for limit, left in zip(self._limits[::2], room[::2])]
+        return taken
 
     def _nearest(
         self, origin: int, need: dict[int, float], room: list[float], stranded: set[int]

@@ -66,7 +66,8 @@ def unserved_with_storage(margins: DataFrame, stores: DataFrame) -> DataFrame:
     return (
         _zone_years(margins)
         .join(_fleets(stores), ZONE, "left")
-        .withColumn("used", yearly_use("hours.margin_mw", F.expr("coalesce(stores, array())")))
+        .selectExpr("*", "if(stores IS NULL, array(), hours.margin_mw) AS stored_margins")
+        .withColumn("used", yearly_use("stored_margins", F.expr("coalesce(stores, array())")))
         .selectExpr(
             *ZONE_YEAR,
             "shortfall_mwh",
@@ -96,6 +97,11 @@ def storage_schedule(margins: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def working(stores: DataFrame) -> DataFrame:
+    """The stores whose power, energy and efficiencies are all positive."""
+    return stores.where(" AND ".join(f"{rating} > 0" for rating in _RATINGS))
+
+
 def _zone_years(margins: DataFrame) -> DataFrame:
     return margins.groupBy(*ZONE_YEAR).agg(
         *exprs("sum(shortfall_mw) AS shortfall_mwh", "sort_array(collect_list(struct(ts, margin_mw))) AS hours")
@@ -103,9 +109,8 @@ def _zone_years(margins: DataFrame) -> DataFrame:
 
 
 def _fleets(stores: DataFrame) -> DataFrame:
-    working = stores.where(" AND ".join(f"{rating} > 0" for rating in _RATINGS))
     by_name = f"sort_array(collect_list(struct(resource, {', '.join(_RATINGS)}))) AS stores"
-    return lookup(working.groupBy(*ZONE).agg(*exprs(by_name)))
+    return lookup(working(stores).groupBy(*ZONE).agg(*exprs(by_name)))
 
 
 def _operate(year: np.ndarray, stores: np.ndarray) -> tuple[np.ndarray, float]:

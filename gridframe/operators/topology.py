@@ -1,10 +1,11 @@
 """What the lines connect: islands, and the power that can move between zone 1 and every other zone."""
 
+import heapq
 import math
-from collections.abc import Iterator
+from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import exprs
@@ -14,103 +15,89 @@ from gridframe.keys import CASE, ZONE
 from gridframe.workspace import materialize, materialize_all, spread
 
 SLACK_ZONE = 1
+LINE_NUMBERS = ["from_zone", "to_zone", "forward_mw", "reverse_mw"]
 
 _ISLAND = ["case_id", "island_no"]
-_NO_LINES = np.empty(0)
+_SHARE = ["case_id", "share"]
 
 
-def packed_grids(lines: DataFrame) -> DataFrame:
-    """One row per case that has usable lines: the ``grid`` at 32 bytes per line, and the ``lines`` in its order."""
-    numbers = "array(from_zone, to_zone, forward_mw, reverse_mw) AS numbers"
-    return lines.groupBy("case_id").agg(
-        *exprs(
-            f"flatten(sort_array(collect_list(struct(line_name, {numbers}))).numbers) AS grid",
-            "sort_array(collect_list(struct(line_name, from_zone, to_zone))) AS lines",
-        )
-    )
+def ordered_lines(lines: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A case's lines in order of their ends and limits, so that their names decide nothing, and their numbers."""
+    lines = lines.sort_by([(name, "ascending") for name in (*LINE_NUMBERS, "line_name")])
+    return lines, np.column_stack([lines[name].to_numpy() for name in LINE_NUMBERS]).ravel()
 
 
-def grid_islands(zones: DataFrame, lines: DataFrame, max_task_rows: int = 200_000) -> DataFrame:
+def grid_islands(zones: DataFrame, lines: DataFrame, zones_per_task: int = 65536) -> DataFrame:
     """Each zone's island, named by its lowest zone number, with its size and the zone's distance from that zone.
 
-    A network of at most ``max_task_rows`` zones and lines is searched within one task. A larger one is labelled by
-    repeated joins, which never hold it in one place.
+    A task settles the labels within one share of a case's zones. The lines between shares then carry better labels
+    across, and the shares that heard of one are settled again, so no network has to fit into one task.
     """
-    zones, lines = materialize_all(zones.selectExpr(*ZONE), lines)
-    sizes = zones.select("case_id").unionByName(lines.select("case_id")).groupBy("case_id").count()
-    large = sizes.where(f"count > {max_task_rows}")
-    if large.isEmpty():
-        labels = _search_islands(zones, lines)
-    else:
-        searched = _search_islands(zones.join(large, CASE, "left_anti"), lines.join(large, CASE, "left_anti"))
-        joined = _propagate_islands(zones.join(large, CASE, "left_semi"), lines.join(large, CASE, "left_semi"))
-        labels = searched.unionByName(joined)
-    return labels.selectExpr(*ZONE, "island_no", "island_size", "hops", f"island_no = {SLACK_ZONE} AS has_reference")
-
-
-def transfer_capability(zones: DataFrame, lines: DataFrame, zones_per_task: int = 16) -> DataFrame:
+    share = f"zone_no div {zones_per_task} AS share"
+    both_ways = "stack(2, from_zone, to_zone, to_zone, from_zone) AS (zone_no, neighbour)"
+    links = materialize(lines.selectExpr("case_id", both_ways).distinct().selectExpr("*", share))
+    is_inner = f"neighbour div {zones_per_task} = share"
+
+    def settled(offers: DataFrame, among: DataFrame) -> DataFrame:
+        by_share = offers.selectExpr(*ZONE, "island_no", "hops", share).groupBy(*_SHARE)
+        schema = "case_id bigint, zone_no int, island_no int, hops int"
+        return by_share.cogroup(among.where(is_inner).groupBy(*_SHARE)).applyInArrow(_settle_labels, schema)
+
+    def improvements(labels: DataFrame) -> DataFrame:
+        heard = labels.join(links.where(f"NOT {is_inner}"), ZONE)
+        heard = heard.selectExpr("case_id", "neighbour AS zone_no", "struct(island_no, hops + 1 AS hops) AS heard")
+        return heard.join(labels, ZONE).where("heard < struct(island_no, hops)").selectExpr(*ZONE, "heard.*", share)
+
+    labels = materialize(settled(zones.selectExpr(*ZONE, "zone_no AS island_no", "0 AS hops"), links))
+    while not (better := materialize(improvements(labels))).isEmpty():
+        shared = labels.selectExpr("*", share)
+        offers = shared.join(better, _SHARE, "left_semi").unionByName(better)
+        changed = settled(offers, links.join(better, _SHARE, "left_semi"))
+        labels = materialize(changed.unionByName(shared.join(better, _SHARE, "left_anti").drop("share")))
+    sizes = labels.groupBy(*_ISLAND).agg(*exprs("int(count(*)) AS island_size"))
+    return labels.join(sizes, _ISLAND).selectExpr(
+        *ZONE, "island_no", "island_size", "hops", f"island_no = {SLACK_ZONE} AS has_reference"
+    )
+
+
+def transfer_capability(zones: DataFrame, lines: DataFrame, zones_per_task: int = 64) -> DataFrame:
     """The most power each zone can receive from zone 1, and send to it, over all paths of an otherwise empty grid.
 
     Every figure is a maximum flow of its own, so a large network's zones are dealt out to many tasks.
     """
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def most(grid: Grid, origin: int, target: int) -> float:
+    def measure(targets: pa.Table, case_lines: pa.Table) -> pa.Table:
+        grid, numbers = Grid(ordered_lines(case_lines)[1]), targets["zone_no"].to_pylist()
+
+        def most(origin: int, target: int) -> float:
             return grid.serve({target: math.inf}, [(origin, math.inf)])[0][0]
 
-        for batch in batches:
-            rows = []
-            for case_id, targets, packed in zip(batch["case_id"], batch["targets"], batch["grid"]):
-                grid = Grid(_NO_LINES if packed is None else packed)
-                rows += [(case_id, z, most(grid, SLACK_ZONE, z), most(grid, z, SLACK_ZONE)) for z in targets.tolist()]
-            yield pd.DataFrame(rows, columns=[*ZONE, "inward", "outward"])
+        inward, outward = [most(SLACK_ZONE, zone) for zone in numbers], [most(zone, SLACK_ZONE) for zone in numbers]
+        return targets.select(ZONE).append_column("inward", [inward]).append_column("outward", [outward])
 
+    targets = zones.where(f"zone_no <> {SLACK_ZONE}").selectExpr(*ZONE, f"zone_no div {zones_per_task} AS share")
+    targets, lines = materialize_all(targets, lines)
+    copies = lines.join(targets.select(*_SHARE).distinct().toDF(*_SHARE), CASE)
     return (
-        zones.where(f"zone_no <> {SLACK_ZONE}")
-        .selectExpr(*ZONE, f"zone_no div {zones_per_task} AS share")
-        .groupBy("case_id", "share")
-        .agg(*exprs("collect_list(zone_no) AS targets"))
-        .join(packed_grids(lines), CASE, "left")
-        .transform(spread, "case_id", "share")
-        .mapInPandas(measure, "case_id bigint, zone_no int, inward double, outward double")
+        spread(targets, *_SHARE)
+        .groupBy(*_SHARE)
+        .cogroup(spread(copies, *_SHARE).groupBy(*_SHARE))
+        .applyInArrow(measure, "case_id bigint, zone_no int, inward double, outward double")
         .selectExpr(*ZONE, f"{snap('inward')} AS import_mw", f"{snap('outward')} AS export_mw")
     )
 
 
-def _search_islands(zones: DataFrame, lines: DataFrame) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for case_id, numbers, packed in zip(batch["case_id"], batch["numbers"], batch["grid"]):
-                grid, placed = Grid(_NO_LINES if packed is None else packed), set()
-                for lowest in numbers.tolist():
-                    if lowest not in placed:
-                        island = grid.hops_from(lowest)
-                        placed.update(island)
-                        rows += [(case_id, zone, lowest, len(island), hops) for zone, hops in island.items()]
-            yield pd.DataFrame(rows, columns=[*ZONE, "island_no", "island_size", "hops"])
-
-    return (
-        zones.groupBy("case_id")
-        .agg(*exprs("sort_array(collect_list(zone_no)) AS numbers"))
-        .join(packed_grids(lines), CASE, "left")
-        .mapInPandas(search, "case_id bigint, zone_no int, island_no int, island_size int, hops int")
-    )
-
-
-def _propagate_islands(zones: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pass each improved (island, hops) label on to the neighbours until none improves."""
-    both_ways = "stack(2, from_zone, to_zone, to_zone, from_zone) AS (zone_no, neighbour)"
-    links = materialize(lines.selectExpr("case_id", both_ways).distinct())
-    labels = zones.selectExpr(*ZONE, "zone_no AS island_no", "0 AS hops", "true AS improved")
-    while not labels.where("improved").isEmpty():
-        heard = labels.where("improved").join(links, ZONE)
-        labels = materialize(
-            heard.selectExpr("case_id", "neighbour AS zone_no", "island_no", "hops + 1 AS hops", "improved")
-            .unionByName(labels.selectExpr(*ZONE, "island_no", "hops", "false AS improved"))
-            .groupBy(*ZONE)
-            .agg(*exprs("min(struct(island_no, hops, improved)) AS best"))
-            .selectExpr(*ZONE, "best.*")
-        )
-    sizes = labels.groupBy(*_ISLAND).agg(*exprs("int(count(*)) AS island_size"))
-    return labels.join(sizes, _ISLAND).drop("improved")
+def _settle_labels(offers: pa.Table, links: pa.Table) -> pa.Table:
+    """The least (island, hops) that reaches each zone of a share from the labels on offer, by Dijkstra's search."""
+    neighbours, labels = defaultdict(list), {}
+    for zone, neighbour in zip(links["zone_no"].to_pylist(), links["neighbour"].to_pylist()):
+        neighbours[zone].append(neighbour)
+    queue = sorted(zip(*(offers[name].to_pylist() for name in ("island_no", "hops", "zone_no"))))
+    while queue:
+        island, hops, zone = heapq.heappop(queue)
+        if zone not in labels:
+            labels[zone] = (zone, island, hops)
+            for neighbour in neighbours[zone]:
+                heapq.heappush(queue, (island, hops + 1, neighbour))
+    columns = np.array(list(labels.values()), np.int32).T
+    return pa.table([offers["case_id"][: len(labels)], *columns], names=[*ZONE, "island_no", "hops"])

@@ -1,30 +1,35 @@
 """Hourly results when zones trade within their line limits.
 
 Each hour of each case is a small network-flow problem of its own. Spark gathers the hour's zones or offers into one
-row, joins the case's lines to it and spreads the rows over the cluster; ``Grid.serve`` solves each exactly.
+row and settles the hours in which trade can change nothing. The others are grouped by week with the case's lines, so a
+grid crosses into Python once for up to 168 hours, and ``Grid.serve`` solves each exactly.
 """
 
-from functools import lru_cache
+from collections.abc import Callable, Collection, Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import exprs
 from gridframe.functions.numeric import TOLERANCE, positive_part, snap, total
 from gridframe.functions.power_flow import Grid
 from gridframe.keys import CASE, CASE_YEAR, HOUR
-from gridframe.operators.joins import lookup
-from gridframe.operators.timeseries import calendar_weeks
-from gridframe.operators.topology import packed_grids
+from gridframe.operators.joins import lookup, stacked
+from gridframe.operators.topology import ordered_lines
+from gridframe.workspace import materialize_all, spread
 
 _RESERVE_NODE = 0
 _ONCE_PER_ZONE = "coalesce(merit_rank, 1) = 1"
+_WEEK = [*CASE_YEAR, "week"]
 
+# An hour's problem, as flat arrays: (zone, MW), then (cost, zone, MW), and optionally further lines of that hour alone.
+_PROBLEM = ("needs", "offers", "feeders")
 
-def unserved_with_trade(margins: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+
+def unserved_with_trade(margins: DataFrame, lines: DataFrame) -> DataFrame:
     """Each hour's unserved power with isolated zones, with trade within line limits, and with unlimited trade."""
     hours = margins.groupBy(*HOUR).agg(
         *exprs(
@@ -34,16 +39,16 @@ def unserved_with_trade(margins: DataFrame, lines: DataFrame, calendar: DataFram
             f"{_gathered('0, zone_no, margin_mw', 'margin_mw > 0')} AS offers",
         )
     )
-    return _cleared(hours, lines, calendar).selectExpr(
+    return _cleared(hours, lines, "size(needs) > 0 AND size(offers) > 0").selectExpr(
         *HOUR,
         "isolated_nse_mw",
-        f"greatest({snap('least(market.unmet_mw, isolated_nse_mw)')}, pooled_nse_mw) AS traded_nse_mw",
+        f"greatest({snap('least(unmet_mw, isolated_nse_mw)')}, pooled_nse_mw) AS traded_nse_mw",
         "pooled_nse_mw",
     )
 
 
 def unserved_with_reserve(
-    margins: DataFrame, requirement: DataFrame, storage_reserve: DataFrame, lines: DataFrame, calendar: DataFrame
+    margins: DataFrame, requirement: DataFrame, storage_reserve: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """Each hour's least unserved power with trade, if regulation is held back before any load is served.
 
@@ -68,51 +73,77 @@ def unserved_with_reserve(
         .selectExpr(
             "*",
             f"least({from_units}, eligible_mw) AS held_mw",
-            f"if(short_mw > 0 OR idle_mw < held_mw, concat(loads, array({_RESERVE_NODE}, held_mw)), array()) AS needs",
+            f"concat(loads, array({_RESERVE_NODE}, held_mw)) AS needs",
         )
+        .drop("loads")
     )
-    return _cleared(hours, lines, calendar, "concat(coalesce(grid, array()), feeders)").selectExpr(
+    return _cleared(hours, lines, "short_mw > 0 OR idle_mw < held_mw").selectExpr(
         *HOUR,
         "requirement_mw",
         f"{snap(f'{from_units} - held_mw')} AS reserve_shortfall_mw",
-        f"{snap('coalesce(market.unmet_mw, 0)')} AS nse_mw",
+        f"{snap('coalesce(unmet_mw, 0)')} AS nse_mw",
     )
 
 
-def cost_with_trade(dispatch: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each hour's least dispatch cost without and with trade, null where the priced offers cannot meet the net load."""
+def cost_with_trade(dispatch: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each hour's least dispatch cost without and with trade, null where the priced offers cannot meet the net load.
+
+    If the zones can serve themselves, trade pays only where a unit has room that is cheaper than one that runs.
+    """
     priced = "marginal_cost IS NOT NULL AND offer_mw > 0"
-    unmet = f"{total('net_mw', _ONCE_PER_ZONE)} - {total('mw', priced)}"
-    hours = dispatch.groupBy(*HOUR).agg(
+    zones = dispatch.groupBy(*HOUR, "zone_no", "week").agg(
         *exprs(
-            f"if({unmet} > {TOLERANCE}, NULL, {snap(total('mw * marginal_cost'))}) AS isolated_cost",
-            f"{_gathered('zone_no, net_mw', _ONCE_PER_ZONE)} AS needs",
+            "max(net_mw) AS net_mw",
+            f"max(net_mw) - {total('mw', priced)} AS lacking_mw",
+            f"{total('mw * marginal_cost')} AS own_cost",
+            "max(marginal_cost) FILTER (WHERE mw > 0) AS dearest_used",
+            "min(marginal_cost) FILTER (WHERE mw < offer_mw) AS cheapest_spare",
             f"{_gathered('marginal_cost, zone_no, offer_mw', priced)} AS offers",
         )
     )
-    traded = f"if(market.unmet_mw <= {TOLERANCE}, {snap('market.cost')}, NULL)"
-    return _cleared(hours, lines, calendar).selectExpr(
+    hours = zones.groupBy(*HOUR).agg(
+        *exprs(
+            f"if(sum(lacking_mw) > {TOLERANCE}, NULL, {snap('sum(own_cost)')}) AS isolated_cost",
+            f"count(*) > 1 AND (sum(lacking_mw) > {TOLERANCE} OR min(cheapest_spare) < max(dearest_used)) AS may_gain",
+            f"{_gathered('zone_no, net_mw')} AS needs",
+            "flatten(collect_list(offers)) AS offers",
+        )
+    )
+    traded = f"if(unmet_mw <= {TOLERANCE}, {snap('cost')}, NULL)"
+    return _cleared(hours, lines, "may_gain").selectExpr(
         *HOUR, "isolated_cost", f"least({traded}, isolated_cost) AS traded_cost"
     )
 
 
-def least_cost_flows(offers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def least_cost_flows(offers: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
     """The non-zero line flows with which the real units serve as much load as they can, at the least cost.
 
-    Rooftop surplus is sent first and units without a cost last. Demand that stays unmet remains in its own zone.
+    Rooftop surplus is sent first and units without a cost last. Demand that stays unmet remains in its own zone. Scarce
+    imports go first to the zones without any of ``stores``, since the others may help themselves, and then to the
+    nearest zone and the lowest zone number. Line numbers play no part.
     """
+
+    def route(hours: pa.Table, case_lines: pa.Table) -> pa.Table:
+        case_lines, packed = ordered_lines(case_lines)
+        stocked = set(case_lines["stocked"].combine_chunks().flatten().to_pylist())
+        flows = np.array([flows for _, _, flows in _solve(hours, packed, stocked)]).reshape(len(hours), len(case_lines))
+        hour, line = np.nonzero(flows)
+        columns = {name: hours[name].take(hour) for name in HOUR}
+        columns |= {name: case_lines[name].take(line) for name in ("line_name", "from_zone", "to_zone")}
+        return pa.table(columns | {"mw": flows[hour, line]})
+
     surplus = _gathered("double('-Infinity'), zone_no, surplus_mw", f"{_ONCE_PER_ZONE} AND surplus_mw > 0")
     supply = _gathered("coalesce(marginal_cost, double('Infinity')), zone_no, offer_mw", "kind <> 'unserved'")
     hours = offers.groupBy(*HOUR).agg(
         *exprs(f"{_gathered('zone_no, net_mw', _ONCE_PER_ZONE)} AS needs", f"concat({surplus}, {supply}) AS offers")
     )
-    return (
-        _cleared(hours, lines, calendar)
-        .selectExpr(*HOUR, "lines", "posexplode_outer(market.flows) AS (position, mw)")
-        .where("mw <> 0")
-        .selectExpr(*HOUR, "lines[position] AS line", "mw")
-        .selectExpr(*HOUR, "line.*", "mw")
-    )
+    for end in ("from_zone", "to_zone"):
+        stocked_ends = stores.selectExpr("case_id", f"zone_no AS {end}", f"zone_no AS stocked_{end}").distinct()
+        lines = lines.join(stocked_ends, ["case_id", end], "left")
+    lines = lines.selectExpr("*", "array_compact(array(stocked_from_zone, stocked_to_zone)) AS stocked")
+    hours, lines = materialize_all(hours.where("size(needs) > 2"), lines)
+    shape = hours.selectExpr(*HOUR, "'' AS line_name", "0 AS from_zone", "0 AS to_zone", "0D AS mw")
+    return _week_by_week(hours, lines, route, shape)
 
 
 def net_exports(flows: DataFrame) -> DataFrame:
@@ -125,33 +156,47 @@ def _gathered(numbers: str, where: str = "true") -> str:
     return f"flatten(collect_list(array({numbers})) FILTER (WHERE {where}))"
 
 
-def _cleared(hours: DataFrame, lines: DataFrame, calendar: DataFrame, network: str = "grid") -> DataFrame:
-    """Add ``market``: the outcome of serving ``needs`` (zone, MW) from ``offers`` (cost, zone, MW), cheapest first.
+def _cleared(hours: DataFrame, lines: DataFrame, tradable: str) -> DataFrame:
+    """Replace each hour's problem by ``unmet_mw`` and ``cost``, which are null unless the hour is ``tradable``."""
+    kept = [name for name in hours.columns if name not in _PROBLEM]
 
-    Its fields are null where nothing can be traded, for want of a ``network`` or of needs. The case's ``grid`` is
-    copied once per week, so that no join key holds more than 168 hours.
-    """
+    def clear(week: pa.Table, case_lines: pa.Table) -> pa.Table:
+        unmet, cost, _ = zip(*_solve(week, ordered_lines(case_lines)[1]))
+        return week.select(kept).append_column("unmet_mw", [unmet]).append_column("cost", [cost])
 
-    @F.pandas_udf("unmet_mw double, cost double, flows array<double>")
-    def clear(networks: pd.Series, needs: pd.Series, offers: pd.Series) -> pd.DataFrame:
-        grid_of = lru_cache(maxsize=256)(lambda packed: Grid(np.frombuffer(packed)))
-        outcomes = [
-            (None, None, None) if packed is None else _clear_hour(grid_of(packed.tobytes()), needed, offered)
-            for packed, needed, offered in zip(networks, needs, offers)
-        ]
-        return pd.DataFrame(outcomes, columns=["unmet_mw", "cost", "flows"])
-
-    weekly_grids = packed_grids(lines).join(calendar_weeks(calendar), CASE)
-    return (
-        hours.selectExpr("*", f"{week_of('ts')} AS week")
-        .join(lookup(weekly_grids), [*CASE_YEAR, "week"], "left")
-        .withColumn("market", clear(F.expr(f"if(size(needs) > 0, {network}, NULL)"), "needs", "offers"))
-    )
+    problem = (f"if({tradable}, {name}, NULL) AS {name}" for name in hours.columns if name in _PROBLEM)
+    hours, lines = materialize_all(hours.selectExpr(*kept, *problem), lines)
+    shape = hours.selectExpr(*kept, "0D AS unmet_mw", "0D AS cost")
+    solved = _week_by_week(hours.where("needs IS NOT NULL"), lines, clear, shape)
+    return stacked(solved, hours.where("needs IS NULL").select(*kept))
 
 
-def _clear_hour(grid: Grid, needed: np.ndarray, offered: np.ndarray) -> tuple[float, float, list[float]]:
-    need = {int(zone): mw for zone, mw in needed.reshape(-1, 2).tolist()}
-    stack = sorted(offered.reshape(-1, 3).tolist())
-    taken, flows = grid.serve(need, [(int(zone), mw) for _, zone, mw in stack])
-    cost = sum(offer[0] * mw for offer, mw in zip(stack, taken) if mw)
-    return sum(need.values()) - sum(taken), cost, flows
+def _week_by_week(
+    hours: DataFrame, lines: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], shape: DataFrame
+) -> DataFrame:
+    """Apply ``solve`` to the hours of each week and the lines of their case. It returns the columns of ``shape``."""
+    hours = hours.selectExpr("*", f"{week_of('ts')} AS week")
+    weekly_lines = lines.join(hours.select(*_WEEK).distinct().toDF(*_WEEK), CASE)
+    weeks = spread(hours, *_WEEK).groupBy(*_WEEK).cogroup(spread(weekly_lines, *_WEEK).groupBy(*_WEEK))
+    return weeks.applyInArrow(solve, shape.schema.toNullable())
+
+
+def _solve(
+    hours: pa.Table, packed_lines: np.ndarray, yielding: Collection[int] = ()
+) -> Iterator[tuple[float, float, list[float]]]:
+    """For each hour: the MW left unmet, the cost and the line flows when the offers are taken cheapest first."""
+    grid = Grid(packed_lines)
+    feeders = _arrays(hours["feeders"]) if "feeders" in hours.column_names else None
+    for needed, offered in zip(_arrays(hours["needs"]), _arrays(hours["offers"])):
+        if feeders:
+            grid = Grid(np.concatenate([packed_lines, next(feeders)]))
+        need = dict(needed.reshape(-1, 2).tolist())
+        stack = sorted(offered.reshape(-1, 3).tolist())
+        taken, flows = grid.serve(need, [offer[1:] for offer in stack], yielding)
+        yield sum(need.values()) - sum(taken), sum([offer[0] * mw for offer, mw in zip(stack, taken) if mw], 0.0), flows
+
+
+def _arrays(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    for chunk in column.chunks:
+        numbers = chunk.values.to_numpy()
+        yield from (numbers[start:end] for start, end in pairwise(chunk.offsets.to_pylist()))

@@ -13,7 +13,7 @@ from gridframe.workspace import materialize, materialize_all
 class CoupledDispatch:
     """Three passes, each of which hands its result to the next as a change in zonal demand.
 
-    1. Every hour's flows are chosen to serve as much load as possible at the least cost.
+    1. Every hour's flows are chosen to serve as much load as possible at the least cost, zones without storage first.
     2. Each zone's stores then charge from its remaining spare supply and discharge into its remaining shortage.
     3. Each zone covers what results by merit order, shedding load last.
 
@@ -35,7 +35,8 @@ class CoupledDispatch:
     def flows(self) -> DataFrame:
         """The non-zero flows."""
         offers = dispatch.hourly_offers(self._loads, self._availability, self._stack)
-        return materialize(trade.least_cost_flows(offers, self._model.usable_lines, self._model.calendar))
+        stores = storage.working(self._model.stores)
+        return materialize(trade.least_cost_flows(offers, self._model.usable_lines, stores))
 
     @cached_property
     def storage_moves(self) -> DataFrame:

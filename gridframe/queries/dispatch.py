@@ -39,21 +39,21 @@ def unserved_energy_with_storage(spark: SparkSession, data_dir: str) -> DataFram
 def unserved_energy_with_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's unserved power when zones help each other within line limits."""
     model = GridModel.from_parquet(spark, data_dir)
-    return trade.unserved_with_trade(model.margins, model.usable_lines, model.calendar)
+    return trade.unserved_with_trade(model.margins, model.usable_lines)
 
 
 def unserved_energy_with_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's unserved power with trade when the regulation requirement must be held back first."""
     model = GridModel.from_parquet(spark, data_dir)
     return trade.unserved_with_reserve(
-        model.margins, model.requirement, fleet.storage_reserve(model.resources), model.usable_lines, model.calendar
+        model.margins, model.requirement, fleet.storage_reserve(model.resources), model.usable_lines
     )
 
 
 def dispatch_cost_with_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's least dispatch cost with trade, against that of isolated zones."""
     model = GridModel.from_parquet(spark, data_dir)
-    return trade.cost_with_trade(model.dispatch, model.usable_lines, model.calendar)
+    return trade.cost_with_trade(model.dispatch, model.usable_lines)
 
 
 def coupled_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,9 +72,9 @@ def test_serving_in_order_of_cost_beats_every_other_flow_pattern(lines, need, of
     assert production(flows) == [sum(mw for offer, mw in zip(offers, taken) if offer[1] == zone) for zone in range(4)]
 
 
-def test_large_networks_get_the_same_islands_by_joins(spark, mixed_dir):
+def test_networks_that_span_many_tasks_get_the_same_islands(spark, mixed_dir):
     model = GridModel.from_parquet(spark, mixed_dir)
-    islands = topology.grid_islands(model.zones, model.usable_lines, max_task_rows=4)
+    islands = topology.grid_islands(model.zones, model.usable_lines, zones_per_task=2)
     assert_same_rows(islands.toArrow(), run_sql(mixed_dir, statement("grid_islands")))
 
 
