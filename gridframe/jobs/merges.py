@@ -12,14 +12,14 @@ from gridframe.sources.tables import conform
 
 
 class ScheduleTable:
-    """The current schedule: the highest attempt of every value. A delivery rewrites only its case-years' buckets."""
+    """The current schedule: the highest attempt of every value. A delivery costs what it holds."""
 
     def __init__(self, spark: SparkSession, path: str, bucket_count: int):
-        self._table = BucketedTable(spark, path, CASE_YEAR, bucket_count)
+        self._table = BucketedTable(spark, path, [*CASE_YEAR, "date(ts)"], bucket_count, latest_attempts)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new values, update corrected ones and ignore lower attempts."""
-        self._table.merge(conform(feed, "schedule_feed"), latest_attempts)
+        self._table.merge(conform(feed, "schedule_feed"))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -33,14 +33,14 @@ class CapacityTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_count: int):
-        self._table = BucketedTable(spark, path, CASE, bucket_count)
+        self._table = BucketedTable(spark, path, CASE, bucket_count, _highest_revision)
 
     def merge(self, case_files: DataFrame) -> None:
         """Replace all rows of each case for which ``case_files`` holds a higher revision of the capacity file."""
         lines = RawCases.from_deliveries(case_files.where(f"file_path = {literal(CAPACITY_PATH)}")).lines
         markers = lines.where("row_idx = 0").selectExpr("case_id", "row_idx", "revision")
         rows = list_table(lines, "capacity_rows", "revision").unionByName(markers, allowMissingColumns=True)
-        self._table.merge(rows, _highest_revision)
+        self._table.merge(rows)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -200,7 +200,7 @@ def screening_gap(dispatch: DataFrame, outputs: DataFrame) -> DataFrame:
 def daily_energy(current: DataFrame) -> DataFrame:
     """Energy, peak and completeness per component, quantity and day, from the latest attempts."""
     return (
-        current.selectExpr("*", "date(ts) AS energy_date")
+        current.selectExpr(*CASE_YEAR, "date(ts) AS energy_date", "component", "quantity", "mw", "attempt")
         .groupBy(*CASE_YEAR, "energy_date", "component", "quantity")
         .agg(
             *exprs(

@@ -1,10 +1,12 @@
 """Plain file access on shared storage, for the files that Spark's writers cannot name themselves."""
 
+import os
 import uuid
 from collections.abc import Iterable
 from urllib.parse import quote, urlsplit
 
-from pyarrow import fs
+from py4j.protocol import Py4JJavaError
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 # Hadoop's names for object stores that Arrow knows under another scheme.
@@ -22,6 +24,7 @@ class Folder:
     """A folder given by a qualified path. Its methods take paths relative to it."""
 
     def __init__(self, location: str):
+        self._location = location
         scheme, _, rest = location.partition(":")
         if scheme == "file":
             self._files, self._base = fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -30,21 +33,25 @@ class Folder:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{host}{quote(rest.removeprefix(host))}"
             self._files, self._base = fs.FileSystem.from_uri(uri)
 
-    def entries(self, path: str = "", recursive: bool = False) -> list[fs.FileInfo]:
+    def entries(self, path: str = "") -> list[fs.FileInfo]:
         """What lies in a subfolder; nothing if it does not exist."""
-        return self._files.get_file_info(fs.FileSelector(self._full(path), allow_not_found=True, recursive=recursive))
-
-    def relative(self, entry: fs.FileInfo) -> str:
-        """The path of one of the ``entries`` within this folder."""
-        return entry.path.removeprefix(self._base).lstrip("/")
+        return self._files.get_file_info(fs.FileSelector(self._full(path), allow_not_found=True))
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.get_file_info(self._full(path)).type != fs.FileType.NotFound
 
+    def size(self, path: str) -> int:
+        """A file's length in bytes."""
+        return self._files.get_file_info(self._full(path)).size or 0
+
+    def open(self, path: str) -> NativeFile:
+        """A file, for reading at any position."""
+        return self._files.open_input_file(self._full(path))
+
     def read(self, path: str) -> bytes:
-        """A file's content."""
-        with self._files.open_input_stream(self._full(path)) as stream:
+        """A small file's content."""
+        with self.open(path) as stream:
             return stream.read()
 
     def create(self, path: str) -> None:
@@ -56,13 +63,38 @@ class Folder:
 
         A file that is visible is therefore whole, and a retried or speculative task cannot interleave with another.
         """
-        target = self._full(path)
-        folder, _, name = target.rpartition("/")
+        self._files.move(self._draft(path, chunks), self._full(path))
+
+    def write_new(self, spark: SparkSession, path: str, content: bytes) -> None:
+        """Write a file whole, or raise ``FileExistsError``. Of writers that race for a name, only one succeeds.
+
+        On a mounted file system a hard link decides the race, and elsewhere Hadoop's rename without overwriting.
+        """
+        draft = self._draft(path, [content])
+        if isinstance(self._files, fs.LocalFileSystem):
+            try:
+                os.link(draft, self._full(path))
+            finally:
+                self._files.delete_file(draft)
+            return
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        target = hadoop.Path(f"{self._location}/{path}")
+        context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+        no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            context.rename(hadoop.Path(target.getParent(), draft.rpartition("/")[2]), target, no_options)
+        except Py4JJavaError as error:
+            if self.exists(path):
+                raise FileExistsError(path) from error
+            raise
+
+    def _draft(self, path: str, chunks: Iterable[bytes]) -> str:
+        folder, _, name = self._full(path).rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         with self._files.open_output_stream(draft, buffer_size=_WRITE_BUFFER_BYTES) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        self._files.move(draft, target)
+        return draft
 
     def _full(self, path: str) -> str:
         if ".." in path.split("/"):

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode first deletes what is there, so a job that stops midway loses the table. Here every write goes to
 a new folder under ``data/``, and becomes current only when a small note under ``commits/`` names it. Nothing is ever
-deleted, and ``superseded`` tells what housekeeping may remove. A table has one writer at a time.
+deleted, and ``superseded`` tells what housekeeping may remove. Of two writers at once, the later one fails.
 """
 
 import json
@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 from gridframe.sources.filesystem import Folder, qualified
 from gridframe.workspace import concurrently, estimated_bytes, splittable_writer
 
-# A merge rewrites whole buckets, so they are kept small. Case buckets are cut up further, by sheet or year.
+# Merge buckets are read and compacted whole, so they are kept small. Case buckets are cut up further, by sheet or year.
 MERGE_BUCKET_BYTES = 128 << 20
 CASE_BUCKET_BYTES = 1 << 30
 MIN_MERGE_BUCKETS = 4
-MAX_BUCKETS = 16384
+MAX_CASE_BUCKETS = 16384
 
 
 class _CommittedFolders:
@@ -30,25 +30,37 @@ class _CommittedFolders:
         self.spark = spark
         self.path = qualified(spark, path)
         self._folder = Folder(self.path)
+        self._known = {"number": 0, "parts": {}}
+
+    def exists(self) -> bool:
+        """Whether anything has been committed yet."""
+        return self._last_commit()["number"] > 0
 
     def superseded(self) -> list[str]:
         """The data folders that the table no longer uses."""
         written = {entry.base_name for entry in self._folder.entries("data")}
-        used = {part.split("/")[1] for part in self._last_commit()["parts"].values()}
+        used = {folder.split("/")[1] for folders in self._last_commit()["parts"].values() for folder in folders}
         return [f"{self.path}/data/{name}" for name in sorted(written - used)]
 
     def _last_commit(self) -> dict:
-        names = [entry.base_name for entry in self._folder.entries("commits") if entry.extension == "json"]
-        return json.loads(self._folder.read(f"commits/{max(names)}")) if names else {"number": 0, "parts": {}}
-
-    def _commit(self, previous: dict, schema: StructType, parts: dict[str, str], bucket_count: int) -> None:
+        """The notes are numbered without gaps, so the last is found in doubling steps, without listing them."""
+        number, step = self._known["number"], 1
+        while step:
+            found = self._folder.exists(_note_name(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._known["number"]:
+            self._known = json.loads(self._folder.read(_note_name(number)))
+        return self._known
+
+    def _commit(self, previous: dict, schema: StructType, parts: dict[str, list[str]], bucket_count: int) -> None:
         number = previous["number"] + 1
         note = {"number": number, "schema": schema.jsonValue(), "parts": parts, "bucket_count": bucket_count}
-        name = f"commits/{number:012d}.json"
-        if self._folder.exists(name):
-            raise RuntimeError(f"Another job has changed {self.path} in the meantime.")
         self._folder.create("commits")
-        self._folder.write(name, [json.dumps(note).encode()])
+        try:
+            self._folder.write_new(self.spark, _note_name(number), json.dumps(note).encode())
+        except FileExistsError as error:
+            raise RuntimeError(f"Another job has changed {self.path} in the meantime.") from error
+        self._known = note
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"data/{uuid.uuid4().hex}"
@@ -59,7 +71,7 @@ class _CommittedFolders:
         if not commit["number"]:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         schema = StructType.fromJson(commit["schema"])
-        folders = [f"{self.path}/{folder}" for part, folder in commit["parts"].items() if part in parts]
+        folders = [f"{self.path}/{folder}" for part in parts for folder in commit["parts"].get(part, [])]
         return self.spark.read.schema(schema).parquet(*folders).where(condition).selectExpr(*schema.names)
 
 
@@ -74,7 +86,7 @@ class StoredTable(_CommittedFolders):
         previous = self._last_commit()
         if case_buckets > 1:
             rows, partition_by = _with_case_bucket(rows, case_buckets), ["case_bucket", *partition_by]
-        self._commit(previous, rows.schema, {"all": self._write(rows, partition_by)}, case_buckets)
+        self._commit(previous, rows.schema, {"all": [self._write(rows, partition_by)]}, case_buckets)
         return self.read()
 
     def read(self, case_id: int | None = None) -> DataFrame:
@@ -87,39 +99,48 @@ class StoredTable(_CommittedFolders):
 
 
 class BucketedTable(_CommittedFolders):
-    """A table cut into hash buckets of its ``bucket_by`` columns, so that a merge rewrites only those it touches.
+    """A table cut into hash buckets of its ``bucket_by`` expressions, to which a merge only appends its own rows.
 
-    ``bucket_count`` applies to a new table; an existing one keeps the count it was made with.
+    ``resolve`` reduces old and new rows to those that count when they are read. A bucket that has gathered more than
+    ``max_appends`` folders is rewritten as one. An existing table keeps the ``bucket_count`` it was made with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str], bucket_count: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_by: Sequence[str],
+        bucket_count: int,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_appends: int = 8,
+    ):
         super().__init__(spark, path)
         self.bucket_count = self._last_commit().get("bucket_count", bucket_count)
         self._bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {self.bucket_count}) AS bucket"
+        self._resolve, self._max_appends = resolve, max_appends
 
-    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given buckets, or of all."""
+    def read(self, buckets: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of the given buckets, or of all, and of these only the ones that match ``keys`` if given."""
         commit = self._last_commit()
-        return self._scan(commit, commit["parts"] if buckets is None else buckets)
-
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """Add ``batch``, let ``resolve`` reduce old and new rows to those that stay, and return the touched buckets.
-
-        If ``resolve`` ignores repeated rows, then merging a batch again after a stop changes nothing.
-        """
-        buckets = {str(row.bucket) for row in batch.selectExpr(self._bucket).distinct().collect()}
-        stored = buckets & self._last_commit()["parts"].keys()
-        self.replace(buckets, resolve(self.read(stored).unionByName(batch) if stored else batch))
-        return buckets
-
-    def replace(self, buckets: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``buckets``, keeping all others."""
+        rows = self._scan(commit, commit["parts"] if buckets is None else buckets)
+        return self._resolve(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def merge(self, batch: DataFrame) -> set[str]:
+        """Add ``batch`` and return the buckets it touched. If ``resolve`` ignores repeats, so does the table."""
+        touched = self.replace((), self._resolve(batch))
+        if crowded := {bucket for bucket in touched if len(self._known["parts"][bucket]) > self._max_appends}:
+            self.replace(crowded, self.read(crowded))
+        return touched
+
+    def replace(self, buckets: Collection[str], rows: DataFrame) -> set[str]:
+        """Empty ``buckets`` and add ``rows`` in one step. Returns the buckets that got rows."""
         previous = self._last_commit()
         folder = self._write(rows.selectExpr("*", self._bucket).hint("rebalance", "bucket"), ["bucket"])
-        written = (entry.base_name for entry in self._folder.entries(folder) if entry.base_name.startswith("bucket="))
-        parts = {bucket: part for bucket, part in previous["parts"].items() if bucket not in buckets}
-        parts |= {name.removeprefix("bucket="): f"{folder}/{name}" for name in written}
+        written = {entry.base_name.partition("bucket=")[2] for entry in self._folder.entries(folder)} - {""}
+        parts = {bucket: folders for bucket, folders in previous["parts"].items() if bucket not in buckets}
+        parts |= {bucket: [*parts.get(bucket, []), f"{folder}/bucket={bucket}"] for bucket in written}
         self._commit(previous, rows.schema, parts, self.bucket_count)
+        return written
 
 
 def publish_all(
@@ -147,12 +168,16 @@ def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFram
 
 def merge_buckets_for(source: DataFrame) -> int:
     """The bucket count for a ``BucketedTable`` about as large as the files that ``source`` scans."""
-    return min(max(MIN_MERGE_BUCKETS, math.ceil(estimated_bytes(source) / MERGE_BUCKET_BYTES)), MAX_BUCKETS)
+    return max(MIN_MERGE_BUCKETS, math.ceil(estimated_bytes(source) / MERGE_BUCKET_BYTES))
 
 
 def case_buckets_for(source: DataFrame) -> int:
     """The number of case buckets for tables that are made from the files that ``source`` scans."""
-    return min(max(1, math.ceil(estimated_bytes(source) / CASE_BUCKET_BYTES)), MAX_BUCKETS)
+    return min(max(1, math.ceil(estimated_bytes(source) / CASE_BUCKET_BYTES)), MAX_CASE_BUCKETS)
+
+
+def _note_name(number: int) -> str:
+    return f"commits/{number:012d}.json"
 
 
 def _with_case_bucket(rows: DataFrame, case_buckets: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Stored summaries that stay exact under late, repeated and corrected deliveries.
 
 No row may be dropped for being late, so no watermark could ever bound a state store. The state is therefore a stored
-*ledger* with one row per thing that can be delivered, from which the summary is rebuilt bucket by bucket.
+*ledger* with one row per thing that can be delivered, to which a batch is appended. Only the summary rows that it
+touches are worked out again.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridframe.sources.stored import BucketedTable
+from gridframe.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -21,7 +23,7 @@ class LedgerRule:
 
     ``select`` narrows the stream without state, where filters still reach the scan. ``record`` turns a batch into
     ledger rows, ``resolve`` reduces old and new ledger rows regardless of order and repeats, and ``summarize`` gives
-    the summary. No summary row may span two values of ``bucket_by``.
+    the summary. The ledger and the summary both have the columns in ``bucket_by``.
     """
 
     bucket_by: Sequence[str]
@@ -37,7 +39,7 @@ class LedgerMonitor:
     def __init__(self, spark: SparkSession, rule: LedgerRule, state_dir: str, bucket_count: int):
         self._rule = rule
         self._checkpoint = f"{state_dir}/checkpoint"
-        self._ledger = BucketedTable(spark, f"{state_dir}/ledger", rule.bucket_by, bucket_count)
+        self._ledger = BucketedTable(spark, f"{state_dir}/ledger", rule.bucket_by, bucket_count, rule.resolve)
         self._summary = BucketedTable(spark, f"{state_dir}/summary", rule.bucket_by, self._ledger.bucket_count)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -51,5 +53,10 @@ class LedgerMonitor:
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Both steps are atomic and idempotent, so a batch that is cut off anywhere can simply run again."""
-        touched = self._ledger.merge(self._rule.record(batch), self._rule.resolve)
-        self._summary.replace(touched, self._rule.summarize(self._ledger.read(touched)))
+        rule = self._rule
+        records = materialize(rule.record(batch))
+        touched, keys = self._ledger.merge(records), records.select(*rule.bucket_by).distinct()
+        summary = rule.summarize(self._ledger.read(touched, keys))
+        if self._summary.exists():
+            summary = summary.unionByName(self._summary.read(touched).join(keys, keys.columns, "left_anti"))
+        self._summary.replace(touched, summary)

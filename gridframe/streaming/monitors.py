@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridframe.functions.expressions import exprs, literal, one_of
-from gridframe.keys import CASE, CASE_YEAR, LINE, LINE_HOUR, RESULT_FOLDER
+from gridframe.keys import CASE, CASE_YEAR, LINE, LINE_HOUR, RESULT_FOLDER, SCHEDULE_VALUE
 from gridframe.operators import reports, unserved
 from gridframe.operators.audit import FLOW_EXCESS
 from gridframe.operators.schedule import latest_attempts, of_quantity
 from gridframe.sources.layout import CASE_PATHS, REQUIRED_PATHS, RESULT_FILES
 from gridframe.streaming.ledger import LedgerRule
-from gridframe.workspace import materialize
 
 
 def _folder_totals(files: DataFrame) -> DataFrame:
-    """A merge reads its batch twice, and the text is worth parsing only once."""
-    return materialize(unserved.folder_totals(unserved.unserved_lines(files, "written_at"), "written_at"))
+    return unserved.folder_totals(unserved.unserved_lines(files, "written_at"), "written_at")
 
 
 def _file_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -66,11 +64,16 @@ RUN_UNSERVED_ENERGY = LedgerRule(
 )
 
 # Over the solver's feed: energy per component and day, with corrections replacing what they correct.
-DAILY_ENERGY = LedgerRule(bucket_by=CASE_YEAR, resolve=latest_attempts, summarize=reports.daily_energy)
+DAILY_ENERGY = LedgerRule(
+    bucket_by=[*CASE_YEAR, "energy_date"],
+    select=lambda feed: feed.selectExpr("*", "date(ts) AS energy_date"),
+    resolve=lambda feed: latest_attempts(feed, [*SCHEDULE_VALUE, "energy_date"]),
+    summarize=reports.daily_energy,
+)
 
 # Over the solver's feed: episodes of unmet demand, which late hours may join and corrections may split.
 SHORTAGE_EPISODES = LedgerRule(
-    bucket_by=CASE_YEAR,
+    bucket_by=[*CASE_YEAR, "component"],
     select=lambda feed: feed.where(reports.IS_UNSERVED_OUTPUT),
     resolve=latest_attempts,
     summarize=reports.shortage_episodes,

@@ -67,7 +67,7 @@ def stored(spark, data_dir):
     raw = RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("gridframe.sources.stored.CASE_BUCKET_BYTES", 1)
-        patch.setattr("gridframe.sources.stored.MAX_BUCKETS", 3)
+        patch.setattr("gridframe.sources.stored.MAX_CASE_BUCKETS", 3)
         convert_cases(raw, read_table(spark, data_dir, "study_cases"), f"{data_dir}/out")
 
     def read(table: str, case: str | None = None):

@@ -1,5 +1,10 @@
 """Merges and monitors give the batch answer whatever the order of deliveries, and survive a stop at any point."""
 
+import dataclasses
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -58,14 +63,38 @@ def test_a_second_writer_cannot_commit_over_the_first(spark, tmp_path, monkeypat
     assert rows_of(slow.read()) == [(0,)]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), ["id"], 4)
-    table.merge(spark.range(40), lambda rows: rows.distinct())
+def test_of_commits_that_race_only_one_succeeds(spark, tmp_path):
+    writers, start = [StoredTable(spark, str(tmp_path)) for _ in range(8)], Barrier(8)
+    schema = spark.range(0).schema
+
+    def commit(writer, number):
+        start.wait()
+        writer._commit({"number": number}, schema, {}, 1)
+
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(20):
+            errors = [attempt.exception() for attempt in [pool.submit(commit, writer, number) for writer in writers]]
+            assert Counter(map(type, errors)) == {type(None): 1, RuntimeError: 7}
+
+
+def test_a_corrected_hour_is_all_that_its_merge_writes(spark, tmp_path):
+    table = ScheduleTable(spark, str(tmp_path), 8)
+    table.merge(feed(spark, *((number, 1.0, 1) for number in range(8760))))
+    before = set(table.read().inputFiles())
+    table.merge(feed(spark, (4000, 5.0, 2)))
+    after = set(table.read().inputFiles())
+    assert len(before) == 8 and before < after and spark.read.parquet(*after - before).count() == 1
+    assert rows_of(table.read(), "count(*)", "sum(mw)") == [(8760, 8764)]
+
+
+def test_only_a_crowded_bucket_is_rewritten(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["id"], 4, lambda rows: rows.distinct())
+    table.merge(spark.range(40))
     before = set(table.read().inputFiles())
-    reopened = BucketedTable(spark, str(tmp_path), ["id"], 99)
-    assert len(reopened.merge(spark.range(40, 41), lambda rows: rows.distinct())) == 1
-    assert len(before - set(reopened.read().inputFiles())) == 1
-    assert reopened.read().count() == 41
+    reopened = BucketedTable(spark, str(tmp_path), ["id"], 99, lambda rows: rows.distinct(), max_appends=2)
+    assert [len(reopened.merge(spark.range(40, 41))) for _ in range(2)] == [1, 1]
+    after = set(reopened.read().inputFiles())
+    assert (len(after), len(before - after), table.read().count()) == (4, 1, 41)
 
 
 def test_the_highest_attempt_wins_even_without_a_value(spark, tmp_path):
@@ -115,7 +144,7 @@ def test_a_stop_between_ledger_and_summary_loses_and_doubles_nothing(spark, tmp_
     def stop_before_summary(table, buckets, rows):
         if table.path.endswith("summary"):
             raise RuntimeError("stopped")
-        replace(table, buckets, rows)
+        return replace(table, buckets, rows)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(BucketedTable, "replace", stop_before_summary)
@@ -126,6 +155,20 @@ def test_a_stop_between_ledger_and_summary_loses_and_doubles_nothing(spark, tmp_
     assert rows_of(monitor.read(), "value_count", "corrected_count", "energy_mwh") == [(3, 1, 16)]
 
 
+def test_only_the_days_that_a_batch_touches_are_summed_again(spark, tmp_path):
+    summed = []
+
+    def summarize(current):
+        summed.append(current.count())
+        return DAILY_ENERGY.summarize(current)
+
+    monitor = LedgerMonitor(spark, dataclasses.replace(DAILY_ENERGY, summarize=summarize), str(tmp_path), 1)
+    deliver(monitor, feed(spark, *((number, 1.0, 1) for number in range(72))), tmp_path)
+    deliver(monitor, feed(spark, (30, 5.0, 2)), tmp_path)
+    assert summed == [72, 24]
+    assert rows_of(monitor.read(), "day(energy_date)", "energy_mwh") == [(1, 24), (2, 28), (3, 24)]
+
+
 def test_a_repeated_flow_alerts_once_across_restarts(spark, tmp_path):
     limits = frame(
         spark, "case_id bigint, line_name string, forward_mw double, reverse_mw double", [(1, "4", 10.0, None)]
