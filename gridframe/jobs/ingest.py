@@ -6,7 +6,8 @@ from gridframe.sources import case_files
 from gridframe.sources.case_files import RawCases
 from gridframe.sources.csv_lines import explode_lines
 from gridframe.sources.layout import FIELDS
-from gridframe.sources.stored import case_buckets_for, gathered, publish_all
+from gridframe.sources.stored import StoredTable, case_buckets_for, gathered, publish_all
+from gridframe.workspace import concurrently
 
 
 def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -14,18 +15,29 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
 
     Beside the model's input tables there are ``file_account``, with a row for every expected file, and the quarantine:
     ``unreadable_numbers`` and ``missing_columns``. ``study_cases`` takes its calendar from ``settings`` if given.
+    The hourly files are parsed once, and what else is known of them comes from their stored cells.
     """
-    raw = raw.staged()
+    raw, spark = raw.staged(), raw.cases.sparkSession
     buckets = case_buckets_for(raw.texts)
-    tables = {
+    lists = {
         **{table: case_files.list_table(raw.lines, table) for table in FIELDS},
-        "unreadable_numbers": case_files.unreadable_numbers(raw.lines),
         "missing_columns": case_files.missing_columns(raw.lines),
         "study_cases": case_files.case_settings(raw, settings),
-        "file_account": case_files.file_account(raw),
     }
-    tables = {name: gathered(rows, buckets) for name, rows in tables.items()}
-    # The hourly files are gathered while they are still text, which is far smaller than their cells.
-    texts = gathered(raw.texts, buckets, "file_path") if buckets > 1 else raw.texts
-    tables["series_cells"] = case_files.addressable_cells(explode_lines(texts))
-    return publish_all(tables, out_dir, {"series_cells": ["sheet"]}, buckets)
+
+    def publish(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return publish_all({name: gathered(rows, buckets) for name, rows in tables.items()}, out_dir, None, buckets)
+
+    def publish_hourly() -> dict[str, DataFrame]:
+        # The hourly files are gathered while they are still text, which is far smaller than their cells.
+        texts = gathered(raw.texts, buckets, "file_path") if buckets > 1 else raw.texts
+        table = StoredTable(spark, f"{out_dir}/series_cells")
+        cells = table.publish(case_files.checked_cells(explode_lines(texts)), ["sheet"], buckets)
+        derived = {
+            "unreadable_numbers": case_files.unreadable_numbers(raw.lines, cells),
+            "file_account": case_files.file_account(raw, cells),
+        }
+        return publish(derived) | {"series_cells": cells.drop("unreadable", "ragged")}
+
+    hourly, listed = concurrently(spark, lambda job: job(), [publish_hourly, lambda: publish(lists)])
+    return hourly | listed

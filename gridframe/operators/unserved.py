@@ -11,7 +11,7 @@ from gridframe.functions.numeric import exceeds
 from gridframe.functions.paths import folder_year
 from gridframe.keys import RESULT_FOLDER
 from gridframe.operators.sequences import hourly_stretches
-from gridframe.sources.csv_lines import explode_lines
+from gridframe.sources.csv_lines import explode_lines, in_blocks
 from gridframe.sources.layout import RESULT_FILES, UNSERVED_MARK
 
 IS_STUDY_YEAR = "folder RLIKE " + literal(r"^results_?[0-9]{4}\z")
@@ -26,8 +26,8 @@ def unserved_lines(result_files: DataFrame, *kept: str) -> DataFrame:
     and copies of a file are dropped afterwards, so no text is shuffled.
     """
     marked = f"filter(cells, (cell, i) -> row_idx > 0 AND i > 0 AND contains(get(header, i), {literal(UNSERVED_MARK)}))"
-    thermal = result_files.where(f"file_name = {literal(RESULT_FILES['thermal'])}").selectExpr(
-        *RESULT_FOLDER, f"{folder_year('folder')} AS weather_year", "csv_text", *kept
+    thermal = in_blocks(result_files.where(f"file_name = {literal(RESULT_FILES['thermal'])}")).selectExpr(
+        *RESULT_FOLDER, f"{folder_year('folder')} AS weather_year", "csv_text", "lines_before", *kept
     )
     return (
         explode_lines(thermal)

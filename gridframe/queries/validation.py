@@ -11,10 +11,11 @@ from gridframe.sources.tables import read_table
 def validate_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, missing columns and unreadable numbers in the raw cases."""
     raw = case_files.RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))
+    cells = case_files.checked_cells(raw.lines)
     return validation.file_findings(
-        case_files.missing_files(case_files.file_account(raw)),
+        case_files.missing_files(case_files.file_account(raw, cells.limit(0))),
         case_files.missing_columns(raw.lines),
-        case_files.unreadable_numbers(raw.lines),
+        case_files.unreadable_numbers(raw.lines, cells),
     )
 
 
@@ -38,6 +39,11 @@ def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return GridModel.from_parquet(spark, data_dir).series_findings
 
 
+def validate_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blank attributes of units, lines, zones and interfaces that the conversion needs."""
+    return GridModel.from_parquet(spark, data_dir).blank_attributes
+
+
 def validate_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each loaded case breaks each rule of all four checks: the list to work through before a study."""
     findings = GridModel.from_parquet(spark, data_dir).findings

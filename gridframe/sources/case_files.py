@@ -1,7 +1,6 @@
 """Raw case folders: their CSV files as typed tables, and an account of what could not be read."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,10 +11,11 @@ from gridframe.functions.csv_text import READERS, as_int, as_number, as_text, ce
 from gridframe.functions.expressions import exprs, literal, literals, one_of, recode
 from gridframe.functions.paths import folder_id
 from gridframe.keys import CASE
+from gridframe.operators.joins import stacked
 from gridframe.operators.rows import first_rows
 from gridframe.sources import layout
 from gridframe.sources.csv_lines import explode_cells, explode_lines, scan_texts
-from gridframe.sources.filesystem import qualified
+from gridframe.sources.file_tasks import matching_folders
 from gridframe.sources.tables import SCHEMAS
 from gridframe.workspace import concurrently, materialize
 
@@ -32,6 +32,8 @@ def _holds(table: str) -> str:
 
 
 _WIDE = f"{_holds('series_cells')} AS wide"
+_SHEET_PATHS = {file.part: file.path for file in layout.files_of("series_cells")}
+_SHEET_FILE = ["case_id", f"{recode('sheet', _SHEET_PATHS)} AS file_path"]
 
 
 @dataclass(frozen=True)
@@ -59,14 +61,19 @@ class RawCases:
         A folder ``case_<n>`` is case n; any other name is hashed. ``cases`` also has the ``case_name``.
         ``capacity_folder`` is the subfolder in which the expansion run left the built capacities and lines.
         """
-        texts = materialize(_folder_texts(spark, case_dirs, capacity_folder), "wide")
-        cases = materialize(texts.select("case_id", "case_name", "case_dir").distinct())
-        if cases.isEmpty():
+        paths = {path.replace("results/", f"{capacity_folder}/"): path for path in layout.CASE_PATHS}
+        folders = materialize(
+            matching_folders(spark, case_dirs, list(paths)).selectExpr(
+                "*", "substring_index(folder, '/', -1) AS case_name", f"{folder_id('case_name')} AS case_id"
+            )
+        )
+        if folders.where("size(present) > 0").isEmpty():
             raise FileNotFoundError(f"No case files lie in {', '.join(case_dirs)}.")
-        clash = cases.groupBy("case_id").agg(*exprs("count(*) AS folders", "min(case_name) AS name"))
+        clash = folders.groupBy("case_id").agg(*exprs("count(*) AS folders", "min(case_name) AS name"))
         if repeated := clash.where("folders > 1").first():
             raise ValueError(f"Two case folders share a name: {repeated.name}")
-        return cls(cases.drop("case_dir"), texts.drop("case_dir", "case_name"), is_staged=True)
+        texts = materialize(_folder_texts(folders, case_dirs, paths), "wide")
+        return cls(folders.select("case_id", "case_name"), texts, is_staged=True)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -108,11 +115,28 @@ def series_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def addressable_cells(lines: DataFrame) -> DataFrame:
-    """``series_cells`` as the model needs them: of repeated headers only the first keeps its name."""
+def checked_cells(lines: DataFrame) -> DataFrame:
+    """``series_cells`` as the model needs them, with all that the quarantine and the account need to know as well.
+
+    Of repeated headers only the first keeps its name. ``unreadable`` holds the ``column_name`` and ``cell_text`` of a
+    filled cell that is no number, and ``ragged`` marks the cells of a line that is not as wide as its header.
+    """
     first_only = "transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, ''))"
-    header = f"if(size(array_distinct(header)) = size(header), header, {first_only}) AS header"
-    return series_cells(lines.selectExpr("* EXCEPT (header)", header)).selectExpr(*SCHEMAS["series_cells"])
+    described = _lines_of(lines, "series_cells").selectExpr(
+        "*",
+        f"if(size(array_distinct(header)) = size(header), NULL, {first_only}) AS first_names",
+        "size(cells) <> size(header) AS ragged",
+    )
+    return (
+        explode_cells(described)
+        .selectExpr("*", "coalesce(first_names[col_idx - 1], heading) AS name", f"{as_number('cell')} AS cell_value")
+        .selectExpr("*", f"{as_text('name')} AS series")
+        .selectExpr(
+            *SCHEMAS["series_cells"],
+            "if(cell_value IS NULL AND cell <> '', struct(heading AS column_name, cell AS cell_text), NULL) unreadable",
+            "ragged",
+        )
+    )
 
 
 def case_settings(raw: RawCases, settings: DataFrame | None = None) -> DataFrame:
@@ -133,16 +157,31 @@ def case_settings(raw: RawCases, settings: DataFrame | None = None) -> DataFrame
     return cases if settings is None else cases.join(settings.selectExpr("case_id", *SETTINGS), CASE, "left")
 
 
-def file_account(raw: RawCases) -> DataFrame:
-    """For every case and expected file, the revision read and its size and gaps; nulls for an absent file."""
+def file_account(raw: RawCases, cells: DataFrame) -> DataFrame:
+    """For every case and expected file, the revision read and its size and gaps; nulls for an absent file.
+
+    The hourly files are measured from their ``checked_cells``, so that they need not be cut up again.
+    """
     filled = "size(array_remove(slice(cells, 1, size(header)), ''))"
-    found = raw.lines.groupBy(*FILE).agg(
-        *exprs(
-            "max(revision) AS revision",
-            "coalesce(max(array_size(header)), 0) AS column_count",
-            "count_if(row_idx > 0) AS row_count",
-            f"sum(if(row_idx > 0, size(header) - {filled}, 0)) AS null_cells",
-            "count_if(size(cells) <> size(header)) AS ragged_rows",
+    found = (
+        stacked(
+            raw.lines.where("row_idx = 0").selectExpr(*FILE, "revision", "array_size(header) AS width"),
+            raw.lines.where("row_idx > 0 AND NOT wide").selectExpr(
+                *FILE, "true AS opens", f"size(header) - {filled} AS gaps", "size(cells) <> size(header) AS ragged"
+            ),
+            cells.selectExpr(
+                *_SHEET_FILE, "col_idx = 1 AS opens", "int(cell_value IS NULL AND unreadable IS NULL) AS gaps", "ragged"
+            ),
+        )
+        .groupBy(*FILE)
+        .agg(
+            *exprs(
+                "max(revision) AS revision",
+                "coalesce(max(width), 0) AS column_count",
+                "count_if(opens) AS row_count",
+                "coalesce(sum(gaps), 0) AS null_cells",
+                "count_if(opens AND ragged) AS ragged_rows",
+            )
         )
     )
     expected = raw.cases.selectExpr("case_id", f"explode(array({literals(layout.CASE_PATHS)})) AS file_path")
@@ -161,8 +200,11 @@ def missing_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_numbers(lines: DataFrame) -> DataFrame:
-    """The filled cells that should hold a number and do not: their place, ``cell_text`` and whether ``needed``."""
+def unreadable_numbers(lines: DataFrame, cells: DataFrame) -> DataFrame:
+    """The filled cells that should hold a number and do not: their place, ``cell_text`` and whether ``needed``.
+
+    Those of the hourly files are taken from their ``checked_cells``.
+    """
     fields = [field for table_fields in layout.FIELDS.values() for field in table_fields]
     ints, doubles = (sorted({field.header for field in fields if field.type == kind}) for kind in ("int", "double"))
     in_lists = explode_cells(lines.where("NOT wide")).where(
@@ -170,41 +212,35 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
                  WHEN {one_of("heading", doubles)} THEN {as_number("cell")} IS NULL END
             AND array_position(header, heading) = col_idx"""
     )
-    in_series = explode_cells(lines.where("wide")).where(f"heading <> '' AND {as_number('cell')} IS NULL")
-    place = [*FILE, "row_idx", "col_idx", "heading AS column_name", "cell AS cell_text"]
-    return (
-        in_lists.selectExpr(*place, f"array_contains({_needed_headers()}, heading) AS needed")
-        .unionByName(in_series.selectExpr(*place, "true AS needed"))
-        .where("cell_text <> ''")
+    in_lists = in_lists.where("cell <> ''").selectExpr(
+        *FILE,
+        "row_idx",
+        "col_idx",
+        "heading AS column_name",
+        "cell AS cell_text",
+        f"array_contains({_needed_headers()}, heading) AS needed",
     )
+    in_series = cells.where("unreadable.column_name <> ''")
+    return in_lists.union(in_series.selectExpr(*_SHEET_FILE, "row_idx", "col_idx", "unreadable.*", "true AS needed"))
 
 
-def _folder_texts(spark: SparkSession, case_dirs: Sequence[str], capacity_folder: str) -> DataFrame:
-    paths = {path.replace("results/", f"{capacity_folder}/"): path for path in layout.CASE_PATHS}
+def _folder_texts(folders: DataFrame, case_dirs: Sequence[str], paths: Mapping[str, str]) -> DataFrame:
+    """The text of every file that is present. The listing decides that, since a scan overlooks files without lines."""
+
+    def plain(path: str) -> str:
+        return f"regexp_replace({path}, '/+', '/') AS path"
+
     names = ",".join(path.rpartition("/")[2] for path in paths)
-    parents = "|".join(sorted({_parent_pattern(qualified(spark, folder)) for folder in case_dirs}))
-    parts = literal(f"^((?:{parents})/([^/]+))/({'|'.join(map(re.escape, paths))})$")
+    blocks = scan_texts(folders.sparkSession, case_dirs, f"{{{names}}}").selectExpr("* EXCEPT (path)", plain("path"))
     return (
-        scan_texts(spark, case_dirs, f"{{{names}}}")
-        .where(f"path RLIKE {parts}")
-        .selectExpr(
-            "* EXCEPT (path)",
-            f"regexp_extract(path, {parts}, 1) AS case_dir",
-            f"regexp_extract(path, {parts}, 2) AS case_name",
-            f"{folder_id('case_name')} AS case_id",
-            f"{recode(f'regexp_extract(path, {parts}, 3)', paths)} AS file_path",
-            "1 AS revision",
-            _WIDE,
-        )
+        folders.selectExpr("case_id", "folder", "explode(present) AS found")
+        .selectExpr("case_id", plain("concat(folder, '/', found)"), f"{recode('found', paths)} AS file_path")
+        .join(blocks, "path", "left")
+        .fillna({"lines_before": 0, "csv_text": ""})
+        .selectExpr("* EXCEPT (path)", "1 AS revision", _WIDE)
     )
 
 
-def _parent_pattern(case_dir: str) -> str:
-    """A regular expression for the folder above a case, so that a copy nested inside a case is not taken for one."""
-    scheme, *segments = filter(None, case_dir.split("/")[:-1])
-    return scheme + "".join("/+" + ("[^/]+" if re.search(r"[*?\[{]", name) else re.escape(name)) for name in segments)
-
-
 def _lines_of(lines: DataFrame, table: str) -> DataFrame:
     rows = lines.where(f"wide = {table == 'series_cells'} AND {_holds(table)}")
     if table not in layout.PART_COLUMNS:

@@ -16,12 +16,16 @@ from gridframe.operators.joins import lookup
 _BLOCK_BYTES = 1 << 20
 
 
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``lines_before``: files that are whole count as one block each."""
+    return texts if "lines_before" in texts.columns else texts.selectExpr("*", "0L AS lines_before")
+
+
 def explode_lines(texts: DataFrame) -> DataFrame:
     """The lines of the files in column ``csv_text``, whole or in the blocks of ``scan_texts``. Needs no shuffle."""
-    if "lines_before" not in texts.columns:
-        texts = texts.selectExpr("*", "0L AS lines_before")
     return (
-        texts.selectExpr("* EXCEPT (csv_text)", f"{text_lines('csv_text')} AS lines")
+        in_blocks(texts)
+        .selectExpr("* EXCEPT (csv_text)", f"{text_lines('csv_text')} AS lines")
         .selectExpr("*", f"{split_cells('get(lines, 0)')} AS header")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
         .where("lines_before = 0 OR position > 0")

@@ -10,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from gridframe.functions.csv_text import as_int, as_number, as_time, quote_cell, split_cells
-from gridframe.sources.case_files import RawCases, list_table
+from gridframe.sources.case_files import RawCases, case_settings, checked_cells, file_account, list_table
 from gridframe.sources.csv_lines import explode_lines, scan_texts
 from tests import example_case
 from tests.tables import frame, rows_of, settings
@@ -99,6 +99,16 @@ def test_case_folders_ignore_stray_files_and_take_capacities_from_the_chosen_fol
     assert rows_of(list_table(raw.lines, "capacity_rows"), "resource", "endcap", "endenergycap") == [("x", 5, None)] * 2
 
 
+def test_an_empty_file_on_disk_is_present_and_has_no_lines(spark, tmp_path):
+    expansion = "results/network_expansion.csv"
+    for name, files in {"case_1": {expansion: ""}, "case_2": {expansion: "\r\n"}, "case_3": {"notes": "x"}}.items():
+        example_case.write_folder(tmp_path / "group" / name, files)
+    raw = RawCases.from_folders(spark, [f"{tmp_path}/g*/case_{{1,2}}", f"{tmp_path}/group/case_3"])
+    assert rows_of(case_settings(raw), "case_id", "has_expansion") == [(1, True), (2, True), (3, False)]
+    account = file_account(raw, checked_cells(raw.lines)).where(f"file_path = '{expansion}'")
+    assert rows_of(account, "case_id", "column_count", "row_count") == [(1, 0, 0), (2, 0, 0), (3, None, None)]
+
+
 def test_case_folders_of_the_same_name_are_refused(spark, tmp_path):
     folders = [example_case.write_folder(tmp_path / parent / "base", example_case.CASE) for parent in "ab"]
     with pytest.raises(ValueError, match="Two case folders share a name"):

@@ -6,11 +6,12 @@ import pytest
 
 from gridframe.jobs.results import load_results, report_unserved_energy
 from gridframe.jobs.study import complete_study, export_schedules
+from gridframe.operators.unserved import unserved_lines
 from gridframe.plans.model import GridModel
 from gridframe.plans.solved import SolvedStudy
 from gridframe.sources.filesystem import Folder, qualified
 from gridframe.sources.layout import RESULT_FILES
-from gridframe.sources.result_files import result_lines, result_values
+from gridframe.sources.result_files import folder_inventory, result_lines, result_values
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.stored import StoredTable
 from tests.example_case import write_folder
@@ -75,6 +76,18 @@ def test_values_and_names_read_back_exactly_and_are_never_overwritten(spark, tmp
         store.refuse_existing(frame(spark, FOLDERS, [(7, 1998), (7, 1999)]))
 
 
+def test_large_files_are_read_in_splits_with_the_same_lines(spark, tmp_path):
+    body = "".join(f"{hour(number)},{number},1\r\n" + "\n" * (number % 3) for number in range(500))
+    text = "\N{BYTE ORDER MARK}" + "\n" * 300 + "DateTime,VoLL_1,gas\n" + body + "cut,of"
+    write_folder(tmp_path, {f"deep/run_3/results_1998/{RESULT_FILES['thermal']}": text})
+    blocks = ResultFolders(spark, tmp_path, split_bytes=256).scan().where("file_name <> ''")
+    blocks = blocks.selectExpr("* EXCEPT (run_id)", "3L AS run_id").cache()
+    whole = frame(spark, FILES, [(3, "results_1998", RESULT_FILES["thermal"], text)])
+    assert blocks.count() > 40
+    for read in (result_lines, unserved_lines, folder_inventory):
+        assert rows_of(read(blocks)) == rows_of(read(whole))
+
+
 def test_a_task_that_dies_while_writing_leaves_no_file_that_counts(spark, tmp_path):
     def dying_lines():
         yield b"DateTime\n"
