@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.jobs.audit import UnknownCaseError, audit_results, of_cases
 from gridframe.jobs.conversion import convert_cases, screen_cases
 from gridframe.jobs.study import coupled_values, run_study, screening_values, store_study
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
-from gridframe.operators import exports, unserved
-from gridframe.plans.solved import SolvedStudy
+from gridframe.operators import unserved
 from gridframe.queries.catalog import QUERIES
 from gridframe.session import build_session
 from gridframe.sources import result_files
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0 if options.command(build_session(options.master), options) else 1
     except FileExistsError as error:
         print(f"{error} Choose another --out, or pass --resume.", file=sys.stderr)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, UnknownCaseError) as error:
         print(error, file=sys.stderr)
     return 2
 
@@ -64,17 +64,16 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Check result folders against the cases that they were solved for."""
+    """Check result folders against the cases that they were solved for. Every planned value must be there."""
     raw, settings = _read_cases(spark, options)
     model, _ = screen_cases(raw, settings, options.out, options.hourly_budget)
-    files = ResultFolders(spark, options.results).scan().where(unserved.IS_STUDY_YEAR)
-    case_ids = raw.cases.take(2)
-    if len(case_ids) == 1:
-        files = files.selectExpr("* EXCEPT (run_id)", f"if(run_id = 0, {case_ids[0].case_id}L, run_id) AS run_id")
-    feed = exports.as_feed(result_files.result_values(result_files.result_lines(files)))
-    summary = StoredTable(spark, f"{options.out}/audit").publish(SolvedStudy(model, feed).audit_summary())
-    _show(summary, options, CASE_YEAR, raw)
-    return _all_converted(spark, options.out, options, raw) and summary.where("NOT passed").isEmpty()
+    files = ResultFolders(spark, options.results).scan()
+    audit = audit_results(model, of_cases(files, raw.cases, options.case), options.out)
+    _show(audit.summary, options, CASE_YEAR, raw)
+    for faults in (audit.incomplete_years, audit.untimed_lines):
+        if not faults.isEmpty():
+            _show(faults, options, CASE_YEAR, raw)
+    return _all_converted(spark, options.out, options, raw) and audit.passed()
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -163,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("convert", _convert, cases)
     add("validate", _validate, cases)
-    add("audit", _audit, cases, results)
+    audit = add("audit", _audit, cases, results)
+    audit.add_argument("--case", help="name of the case that year folders directly under --results belong to")
     add("report", _report, results)
     add("inventory", _inventory, results)
     query = add("query", _query)

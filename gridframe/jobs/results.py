@@ -1,12 +1,14 @@
-"""Jobs over delivered result folders: the non-served energy report and the load into one long table."""
+"""Jobs over delivered result folders: the non-served energy report, the load into one table, and reconciliation."""
 
 from pyspark.sql import DataFrame
 
+from gridframe.functions.expressions import recode
 from gridframe.functions.paths import folder_year
 from gridframe.keys import RESULT_FOLDER
-from gridframe.operators import unserved
+from gridframe.operators import reconciliation, unserved
 from gridframe.sources import result_files as files
-from gridframe.sources.stored import publish_all
+from gridframe.sources.layout import RESULT_FILES
+from gridframe.sources.stored import StoredTable, publish_all
 from gridframe.workspace import materialize
 
 
@@ -29,3 +31,13 @@ def load_results(result_files: DataFrame, out_dir: str) -> DataFrame:
         "suspect_lines": files.suspect_lines(files.result_lines(files.known_files(result_files))).distinct(),
     }
     return publish_all(tables, out_dir, {"result_values": ["variable", "weather_year"]})["result_values"]
+
+
+def reconcile_results(result_files: DataFrame, out_dir: str) -> DataFrame:
+    """Reconcile the files of every result folder. The lines set aside are stored in the table ``quarantined_lines``."""
+    values = files.result_values(files.result_lines(files.distinct_files(result_files)))
+    lines = materialize(reconciliation.judged_lines(values))
+    place = [*RESULT_FOLDER, f"{recode('variable', RESULT_FILES)} AS file_name", "row_idx"]
+    set_aside = lines.where("reason IS NOT NULL").selectExpr(*place, "reason")
+    StoredTable(lines.sparkSession, f"{out_dir}/quarantined_lines").publish(set_aside)
+    return reconciliation.folder_reconciliation(lines)

@@ -137,7 +137,7 @@ def priced_supply_margin(dispatch: DataFrame) -> DataFrame:
 def offers_with_margin(offers: DataFrame) -> DataFrame:
     """Each unit's hourly offer beside the supply margin of its zone."""
     supply = f"must_run_mw + sum(if({_IS_SUPPLY}, offer_mw, 0)) {over(_AUCTION)} AS supply_mw"
-    return _with_margin(offers.selectExpr("*", supply), "resource", "kind", "capacity_mw", "offer_mw")
+    return _with_margin(offers.selectExpr("*", supply), "week", "resource", "kind", "capacity_mw", "offer_mw")
 
 
 def screening_totals(dispatch: DataFrame) -> DataFrame:

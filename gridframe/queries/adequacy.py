@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import adequacy, dispatch, fleet, storage
+from gridframe.operators import adequacy, dispatch, fleet, outages, storage
 from gridframe.plans.model import WEATHER_KINDS, GridModel
 from gridframe.workspace import materialize
 
@@ -49,3 +49,8 @@ def firm_capacity_need(spark: SparkSession, data_dir: str) -> DataFrame:
 def renewable_firm_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm capacity that could replace each wind or solar unit without raising unserved energy."""
     return adequacy.firm_equivalent(dispatch.offers_with_margin(GridModel.from_parquet(spark, data_dir).offers))
+
+
+def forced_outage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's yearly loss-of-load hours and expected unserved energy when plants can fail at random."""
+    return outages.outage_risk(dispatch.offers_with_margin(GridModel.from_parquet(spark, data_dir).offers))

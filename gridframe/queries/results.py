@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.jobs.results import load_results, report_unserved_energy
+from gridframe.jobs.results import load_results, reconcile_results, report_unserved_energy
 from gridframe.operators import unserved
 from gridframe.sources.result_files import folder_inventory
 from gridframe.sources.tables import read_table
@@ -44,5 +44,10 @@ def result_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_inventory(read_table(spark, data_dir, "result_files"))
 
 
+def result_folder_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folder's files held against each other hour by hour, without badly timed and repeated lines."""
+    return reconcile_results(read_table(spark, data_dir, "result_files"), new_folder(spark, "reconciliation"))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return unserved.unserved_lines(read_table(spark, data_dir, "result_files"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.jobs.coverage import check_coverage
 from gridframe.jobs.merges import ScheduleTable
 from gridframe.jobs.study import export_schedules
 from gridframe.keys import CASE_YEAR
@@ -27,6 +28,11 @@ def split_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return SolvedStudy.from_parquet(spark, data_dir).results
 
 
+def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries against the study plan: unsolved years, missing hours and stray values."""
+    return check_coverage(SolvedStudy.from_parquet(spark, data_dir), new_folder(spark, "coverage"))
+
+
 def result_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the schedules as seven wide CSV files per case and year, and measure the files."""
     return export_schedules(SolvedStudy.from_parquet(spark, data_dir), new_folder(spark, "export"))

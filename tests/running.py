@@ -10,4 +10,4 @@ def run_selected(request: pytest.FixtureRequest, run: Callable[[str], object]) -
     """Call ``run`` for the ``name`` of every selected test that uses the requesting fixture, and wait for all."""
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}

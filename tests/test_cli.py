@@ -3,11 +3,13 @@
 import pytest
 
 from gridframe.cli import main
+from gridframe.jobs.audit import Audit
 from gridframe.sources.stored import StoredTable
 from tests import example_case
-from tests.tables import series_of
+from tests.tables import rows_of, series_of
 
 FOUR_HOURS = ["--hours-per-year", "4"]
+OF_BASE = [*FOUR_HOURS, "--case", "base"]
 
 
 @pytest.fixture
@@ -54,7 +56,7 @@ def test_a_folder_that_is_no_case_is_an_error(case_dir, tmp_path, capsys):
 
 def test_foreign_result_folders_are_audited_against_their_case(case_dir, tmp_path, capsys):
     results = example_case.write_folder(tmp_path / "solver", example_case.RESULTS)
-    assert main(["audit", case_dir, "--results", results, "--out", f"{tmp_path}/out", *FOUR_HOURS]) == 1
+    assert main(["audit", case_dir, "--results", results, "--out", f"{tmp_path}/out", *OF_BASE]) == 1
     assert "|base|1998|0|0|1|1|1|1|2|2|false|" in capsys.readouterr().out.replace(" ", "")
 
     (tmp_path / "solver" / "results_2000").mkdir()
@@ -63,6 +65,23 @@ def test_foreign_result_folders_are_audited_against_their_case(case_dir, tmp_pat
     assert "|1998|5|curtailment.csv,demand.csv|" in listing and "|results_2000||2000|0|" in listing
 
 
+def test_an_audit_fails_on_missing_years_unknown_cases_and_unreadable_times(spark, case_dir, tmp_path, capsys):
+    def audit(name, files, options):
+        results = example_case.write_folder(tmp_path / name, files)
+        return main(["audit", case_dir, "--results", results, "--out", f"{tmp_path}/{name}_out", *options])
+
+    assert audit("nothing", {"notes.txt": ""}, FOUR_HOURS) == 1
+    assert "|base|1998|unsolved|" in capsys.readouterr().out.replace(" ", "")
+
+    assert audit("ownerless", example_case.RESULTS, FOUR_HOURS) == 2
+    assert "none of the given cases" in capsys.readouterr().err
+
+    assert audit("untimed", {"base/results1998/flows.csv": "DateTime,1\nnoon,5\n"}, FOUR_HOURS) == 1
+    untimed = StoredTable(spark, f"{tmp_path}/untimed_out/untimed_lines").read()
+    assert rows_of(untimed, "weather_year", "file_name", "row_idx") == [(1998, "flows.csv", 1)]
+    assert not Audit(untimed.selectExpr("true AS passed"), untimed.limit(0), untimed).passed()
+
+
 def test_a_query_is_written_as_parquet(spark, sample_dir, tmp_path):
     assert main(["query", "grid_zones", "--data", sample_dir, "--out", f"{tmp_path}/zones"]) == 0
     assert spark.read.parquet(f"{tmp_path}/zones").where("bus_type = 'REF'").count() > 0

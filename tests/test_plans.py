@@ -11,13 +11,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridframe import workspace
+from gridframe.jobs.study import folder_values
+from gridframe.operators import exports
 from gridframe.operators.fleet import fleet_diff
-from gridframe.operators.rows import leading_rows, leading_rows_by_block
+from gridframe.operators.rows import leading_rows
 from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
 from gridframe.queries.statements import statement
 from gridframe.session import RECOMMENDED_SETTINGS, build_session
+from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.tables import read_table
+from gridframe.sources.wide_csv import wide_lines
 from tests.comparison import assert_same_rows, run_sql
 from tests.running import run_selected
 from tests.tables import rows_of, settings, write_tables
@@ -29,6 +33,10 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def detailed_plan_of(rows) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_evenly_spread(rows):
     sizes = [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
@@ -36,18 +44,22 @@ def assert_evenly_spread(rows):
 
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, tmp_path_factory):
-    """For each query on empty tables: its columns, the plans of its result and of all that it wrote, and its rows."""
+    """For each query on empty tables: its columns, the plans of its result and of all that it wrote, its rows, and
+    those plans in detail.
+    """
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
-    plans, write = defaultdict(list), DataFrameWriter.parquet
+    written, write = defaultdict(list), DataFrameWriter.parquet
 
     def recording_write(writer, path):
-        plans[spark.sparkContext.getLocalProperty("query")].append(plan_of(writer._df))
+        written[spark.sparkContext.getLocalProperty("query")].append(writer._df)
         write(writer, path)
 
     def run(name):
         spark.sparkContext.setLocalProperty("query", name)
         rows = QUERIES[name](spark, empty_dir)
-        return rows.columns, [plan_of(rows), *plans[name]], rows.collect()
+        frames = [rows, *written[name]]
+        plans, details = list(map(plan_of, frames)), list(map(detailed_plan_of, frames))
+        return rows.columns, plans, rows.collect(), details
 
     nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}
     with pytest.MonkeyPatch.context() as patch, settings(spark, nothing_is_small):
@@ -57,7 +69,7 @@ def empty_runs(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_the_documented_columns_by_plans_that_scale(empty_runs, name):
-    columns, plans, rows = empty_runs[name].result()
+    columns, plans, rows, _ = empty_runs[name].result()
     assert rows == []
     assert f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(columns)} |" in QUERY_GUIDE.read_text()
     for plan in plans:
@@ -65,8 +77,14 @@ def test_empty_tables_give_the_documented_columns_by_plans_that_scale(empty_runs
         assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
 
 
-def test_dispatch_scans_each_sheet_once_and_never_shuffles_unit_hours(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(workspace, "_SMALL_BYTES", 0)
+@pytest.mark.parametrize("name", ["weather_year_study", "result_folder_export", "coupled_dispatch"])
+def test_hourly_rows_are_never_gathered_by_case_and_year_alone(empty_runs, name):
+    by_case_year = r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(case_id#\w+, (?:weather_year#\w+, )?\d+\)"
+    shuffled = re.findall(by_case_year, "".join(empty_runs[name].result()[3]))
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(ts|cell_value)#", columns)]
+
+
+def test_dispatch_scans_each_sheet_once_and_never_shuffles_unit_hours(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000, "spark.sql.adaptive.enabled": False}):
         plan = plan_of(QUERIES["merit_order_dispatch"](spark, sample_dir))
     scans = [line for line in plan.splitlines() if "series_cells.parquet" in line]
@@ -97,6 +115,21 @@ def test_a_zone_that_holds_all_cells_is_spread_over_all_tasks(spark, tmp_path, h
         assert_evenly_spread(rows)
 
 
+def test_one_large_year_is_spread_over_all_tasks_until_its_files_are_written(spark, tmp_path):
+    cell = {"case_id": 1, "sheet": "demand", "series": "Demand_MW_z1", "col_idx": 1, "cell_value": 5}
+    tables = {
+        "study_cases": [{"case_id": 1, "first_year": 1998, "last_year": 1998, "carry_rows": True}],
+        "network_rows": [{"case_id": 1, "row_idx": n, "network_zones": "z", "network_lines": n} for n in range(1, 9)],
+        "series_cells": [{**cell, "row_idx": row_idx} for row_idx in range(1, 8761)],
+    }
+    model = GridModel.from_parquet(spark, write_tables(tmp_path, tables))
+    files = ResultFolders.files_of(model.calendar.select("case_id", "weather_year"))
+    assert_evenly_spread(exports.idle_values(model.loads, model.stores, model.lines, model.calendar))
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, large):
+        assert_evenly_spread(wide_lines(files, folder_values(model)).where("ts IS NOT NULL"))
+
+
 def test_salting_does_not_change_the_fleet_diff(spark, mixed_dir):
     model = GridModel.from_parquet(spark, mixed_dir)
     salted = fleet_diff(model.resources, model.cases, scenarios_per_task=1)
@@ -105,12 +138,11 @@ def test_salting_does_not_change_the_fleet_diff(spark, mixed_dir):
 
 def test_leading_rows_are_the_same_block_by_block(spark, mixed_dir):
     rows, file = read_table(spark, mixed_dir, "resource_rows"), ["case_id", "kind"]
-    assert rows_of(leading_rows_by_block(rows, "resource", file, 2)) == rows_of(leading_rows(rows, "resource", file))
+    assert rows_of(leading_rows(rows, "resource", file, 2)) == rows_of(leading_rows(rows, "resource", file))
 
 
 @pytest.mark.parametrize("name", ["screening_unserved_energy", "area_balance"])
-def test_results_are_the_same_under_the_plans_of_a_large_cluster(spark, mixed_dir, monkeypatch, name):
-    monkeypatch.setattr(workspace, "_SMALL_BYTES", 0)
+def test_results_are_the_same_under_the_plans_of_a_large_cluster(spark, mixed_dir, name):
     large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -138,7 +170,8 @@ def test_recommended_settings_give_way_to_chosen_ones(spark):
     assert all(spark.conf.get(name) == value for name, value in RECOMMENDED_SETTINGS.items())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
