@@ -20,21 +20,22 @@ from gridframe.llm.arrays import binaries, flat_bytes, opens_run
 from gridframe.llm.frames import task_count
 
 _PACKETS = "shard int, block int, records binary"
+_GROUPS_PER_TASK = 64
 _ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows dealt into ``count`` partitions by their column ``block``. Both passes read this one shuffle."""
+    """Rows dealt into ``count`` blocks, named in their column ``block``. Both passes read this one shuffle."""
 
-    rows: DataFrame
+    grouped: GroupedData
     count: int
 
     @classmethod
     def deal(cls, rows: DataFrame, keys: Iterable[str], count: int) -> "Blocks":
         """Deal ``rows`` by a hash of ``keys``."""
         block = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
-        return cls(rows.withColumn("block", block).repartitionById(count, "block"), count)
+        return cls(by_task(rows.withColumn("block", block), "block", count), count)
 
     def ask(self, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """The packets of all blocks. ``question`` gives the shards of a block's records, sorted, and the records."""
@@ -50,7 +51,7 @@ class Blocks:
                 }
             )
 
-        return self.rows.groupBy("block").applyInArrow(send, _PACKETS)
+        return self.grouped.applyInArrow(send, _PACKETS)
 
     def meet(
         self, answers: DataFrame, value: np.dtype, finish: Callable[[pa.Table, np.ndarray], dict], schema: str
@@ -62,7 +63,7 @@ class Blocks:
             values, _ = flat_bytes(packets.sort_by("shard")["records"])
             return pa.table(finish(block, values.view(value)), schema=result)
 
-        return self.rows.groupBy("block").cogroup(by_task(answers, "block", self.count)).applyInArrow(receive, schema)
+        return self.grouped.cogroup(by_task(answers, "block", self.count)).applyInArrow(receive, schema)
 
 
 def block_count(texts: DataFrame, block_bytes: int) -> int:
@@ -72,8 +73,8 @@ def block_count(texts: DataFrame, block_bytes: int) -> int:
 
 
 def by_task(rows: DataFrame, key: str, count: int) -> GroupedData:
-    """Group by a ``key`` from 0 to ``count``, one task each, whatever the size of the rows suggests."""
-    return rows.repartitionById(count, key).groupBy(key)
+    """Group by a ``key`` from 0 to ``count``. The groups are dealt to the tasks in turn, and held one at a time."""
+    return rows.repartitionById(min(count, task_count(rows.sparkSession, count, _GROUPS_PER_TASK)), key).groupBy(key)
 
 
 def answer(
