@@ -41,7 +41,7 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``size`` bytes or list elements. No value is cut."""
     for batch in batches:
         values = batch[column]
@@ -63,18 +63,20 @@ def derive(
     first source sizes the slices. Other columns pass through, unless a new column has their name.
     """
     new = StructType.fromDDL(added)
-    passed = [field for field in rows.schema if field.name.lower() not in {*sources, *new.names}]
-    passed_names, new_fields = [field.name for field in passed], to_arrow_schema(new)
+    new_fields, read = to_arrow_schema(new), [list(map(str.lower, rows.columns)).index(name) for name in sources]
+    passed = {at: name for at, name in enumerate(rows.columns) if name.lower() not in {*sources, *new.names}}
+    by_place = rows.toDF(*map(str, range(len(rows.columns))))
+    schema = StructType([*(by_place.schema[at] for at in passed), *new])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
-        for batch in slices(batches, sources[0], slice_size):
+        for batch in slices(batches, read[0], slice_size):
             compute = compute or prepare()
-            results = compute(*(batch[name] for name in sources))
+            results = compute(*(batch[at] for at in read))
             columns = [pa.array(values, field.type) for values, field in zip(results, new_fields)]
-            yield pa.record_batch([batch[name] for name in passed_names] + columns, passed_names + new_fields.names)
+            yield pa.record_batch([batch[at] for at in passed] + columns, schema.names)
 
-    return rows.mapInArrow(extend, StructType([*passed, *new]))
+    return by_place.mapInArrow(extend, schema).toDF(*passed.values(), *new.names)
 
 
 def numbered(rows: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:

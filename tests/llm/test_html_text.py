@@ -67,7 +67,7 @@ def test_broken_markup_gives_some_text(parts):
 def test_pages_keep_their_rows_and_other_columns(spark):
     deep, long = "<div>" * 20_000 + "deep", "<article>" + "<p>some words</p>" * 20_000
     rows = [(1, None), (2, ""), (3, "<nav>Menu</nav>"), (4, "plain 🙂"), (4, "plain 🙂"), (5, deep), (None, long)]
-    pages = cluttered(table(spark, "page_id long, html string", rows), "text", "url")
+    pages = cluttered(table(spark, "page_id long, html string", rows), "text", "url", "a.b", "twice", "twice")
     assert rows_of(extract_main_text(pages), "page_id", "url", "left(text, 14)", "n_chars") == [
         *((page_id, "url", "", 0) for page_id in (1, 2, 3)),
         (4, "url", "plain 🙂", 7),
