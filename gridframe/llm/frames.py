@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -94,6 +95,27 @@ def numbered(rows: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:
     return dealt.join(starts, ["key", "share"]).select("row", "key", number.alias("number"))
 
 
+def among(rows: DataFrame, ids: DataFrame, key: str, max_words: int = 1 << 21) -> DataFrame:
+    """The wide ``rows`` whose integer ``key`` occurs in ``ids``, without shuffling most of the others.
+
+    A bitmap of hashed ids, of at most ``max_words`` 64-bit words, drops rows where they are read. An exact join
+    follows, which is all that remains if there are so many ids that the bitmap fills up.
+    """
+    ids, hashed = ids.select(key), F.xxhash64(F.col(key).cast("long"))
+    bitmap = np.zeros(min(ids.count() + 1, max_words), np.int64)
+    bit = F.pmod(hashed, F.lit(64 * len(bitmap)))
+    words = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 64"))
+    places, masks = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow().columns
+    bitmap[numbers(places)] = numbers(masks)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_set(bits: pa.Array) -> pa.Array:
+        return pa.array(shared.value[numbers(bits) >> 6] >> (numbers(bits) & 63) & 1 == 1)
+
+    return rows.where(is_set(bit)).join(ids.hint("merge"), key, "left_semi")
+
+
 def wrap(rows: DataFrame) -> DataFrame:
     """Each row as one struct ``row``, so that none of its columns can clash with a working column."""
     return rows.select(F.struct("*").alias("row"))

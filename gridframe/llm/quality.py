@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.frames import store
+from gridframe.llm.frames import among, store
 from gridframe.llm.kneser_ney import KneserNeyModel
 
 _STEPS_PER_BIT = 1000
@@ -32,15 +32,13 @@ def classify_quality(
     def held_out(text_hash: Column) -> Column:
         return F.pmod(text_hash, F.lit(folds)) == 0
 
-    def trusted(rows: DataFrame) -> DataFrame:
-        return rows.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-
-    training = trusted(documents.select("doc_id", "text").where(~held_out(F.xxhash64("text"))))
+    trusted_ids = trusted_ids.select("doc_id")
+    training = among(documents.select("doc_id", "text").where(~held_out(F.xxhash64("text"))), trusted_ids, "doc_id")
     keyed = documents.selectExpr("struct(doc_id, lang, xxhash64(text) AS text_hash) AS key", "text")
     scored = KneserNeyModel.fit(training, order).score(keyed)
     scores = store(scored.selectExpr("key.*", "try_divide(bits, symbols) AS entropy"))
 
-    samples = trusted(scores.where(held_out(F.col("text_hash"))).dropna(subset="entropy"))
+    samples = scores.where(held_out(F.col("text_hash")) & F.isnotnull("entropy")).join(trusted_ids, "doc_id", "semi")
     own_and_all = samples.selectExpr("explode(array_distinct(array(lang, NULL))) AS lang", "entropy")
     usual = store(_quantiles(own_and_all, quantile))
     overall = usual.where("lang IS NULL").agg(F.max("usual")).first()[0]
