@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney model of byte n-grams (Chen and Goodman, 1998), kept as a table of counts.
 
 Bytes need no vocabulary or word boundaries, so one model serves every script. The counts are sharded by the two bytes
-before the predicted one (Brants and others, 2007): all that a prediction needs of order 3 and above then lies in one
-shard. Orders 1 and 2, which have at most 65,792 entries, are broadcast.
+before the predicted one (Brants and others, 2007), salted by the byte before those so that a common pair is split.
+Order 3 is copied to every salt, and all that a prediction needs then lies in one shard, but for orders 1 and 2, which
+have at most 65,792 entries and are broadcast.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,8 @@ from gridframe.llm.words import fingerprint_words, word_bounds
 
 _BROADCAST_ORDER = 2
 _DITTO = 0xFE
-_SHARD_FACTOR, _SHARD_MODULUS = 40_503, 65_537
+_SALTS = 16
+_SHARD_FACTOR, _SHARD_MODULUS = 1_327_217_885, 2**31 - 1
 
 # The discounts of counts 0, 1, 2 and more where a corpus is too small or too regular to estimate them.
 _DEFAULT_DISCOUNTS = (0, 0.5, 1.0, 1.5)
@@ -81,7 +83,7 @@ class KneserNeyModel:
             asked = np.zeros(0, np.int64)
             for grams, _ in _block_grams(block, order):
                 asked = distinct(np.concatenate([asked, grams]))
-            shards = (asked >> 8 & 0xFFFF) * _SHARD_FACTOR % _SHARD_MODULUS % shard_count
+            shards = (asked >> 8) % (_SALTS << 16) * _SHARD_FACTOR % _SHARD_MODULUS % shard_count
             by_shard = np.argsort(shards, kind="stable")
             return shards[by_shard], asked[by_shard]
 
@@ -106,11 +108,14 @@ class KneserNeyModel:
 
         packed = derive(rows.select("key", "text"), ["text"], "size long, packed binary", _compressor)
         blocks = Blocks.deal(packed, ["key", "size"], count)
-        home = f"(shiftright(gram, 8) & 65535) * {_SHARD_FACTOR} % {_SHARD_MODULUS} % {shard_count}"
+        context = f"(shiftright(gram, 8) + shiftleft(salt, 16)) % {_SALTS << 16}"
+        home = f"{context} * {_SHARD_FACTOR} % {_SHARD_MODULUS} % {shard_count}"
+        homes = f"array_distinct(transform(sequence(0, if(n = 3, {_SALTS - 1}, 0)), salt -> {home}))"
         shards = (
             self.counts.where(f"n > {_BROADCAST_ORDER}")
+            .selectExpr("*", f"explode({homes}) AS shard")
             .selectExpr("*", f"explode(sequence(0, {replicas - 1})) AS replica")
-            .selectExpr("n", "gram", "count", f"int(replica * {shard_count} + {home}) AS task")
+            .selectExpr("n", "gram", "count", f"int(replica * {shard_count} + shard) AS task")
         )
         packets = blocks.ask(question).selectExpr("*", f"block % {replicas} * {shard_count} + shard AS task")
         tasks = shard_count * replicas
