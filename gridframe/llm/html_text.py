@@ -19,6 +19,7 @@ from gridframe.llm.html_lines import BLOCKS, PROSE, TABLE, Element, Line, read_l
 _ARTICLES = ("article", "main")
 _PAGE = ("", "html", "body")
 _FAVOUR = 3
+_BOX_LINES = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -44,12 +45,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not prose.any():
         return ""
     ratios = smooth(np.log1p(prose / [max(line.tags, 1) for line in lines]), sigma) * (prose > 0)
-    content = ratios >= cluster_threshold(ratios)
+    content = prose * (ratios >= cluster_threshold(ratios))
     chosen = []
-    for home in _main_region(lines, prose * content):
+    for home in _main_region(lines, content):
         if not chosen and (title := _title_before(lines, home)):
             chosen.append(title)
-        chosen += _article_lines(home, lines[home.first : home.end], content[home.first : home.end])
+        chosen += _article_lines(lines, content, home)
     return "\n\n".join(line.text for line in chosen)
 
 
@@ -91,9 +92,34 @@ def _main_region(lines: list[Line], content: np.ndarray) -> list[Element]:
         return weights[container] * _FAVOUR ** (bool(container.article) + container.in_main + headed)
 
     best = max(weights, key=merit)
-    if best.article or not (best.classes or best.tag == "section"):
-        return [best.article or best]
-    return [other for other in weights if other.parent is best.parent and other.make == best.make]
+    if best.article:
+        return [best.article]
+    with_paragraphs = {lines[at].block.parent for at in np.flatnonzero(content) if lines[at].block.tag == "p"}
+    while best.parent and best.parent.tag not in _PAGE and (best.parent in with_paragraphs or _only_wraps(best)):
+        best = best.parent
+    return _like_siblings(lines, best) if best.parent else [best]
+
+
+def _only_wraps(element: Element) -> bool:
+    return (element.parent.first, element.parent.end) == (element.first, element.end)
+
+
+def _like_siblings(lines: list[Line], best: Element) -> list[Element]:
+    """The parts of an article that stands in several elements of one make.
+
+    Elements without a class are too common to go by, unless they hold no links and share a parent within the page.
+    """
+    parts, at, parent = [], best.parent.first, best.parent
+    while at < parent.end:
+        child = lines[at].block
+        while child and child.parent is not parent:
+            child = child.parent
+        if child and child.make == best.make:
+            plain = parent.tag not in _PAGE and not any(map(_is_link, lines[child.first : child.end]))
+            if child is best or best.classes or best.tag == "section" or plain and best.tag == "div":
+                parts.append(child)
+        at = max(child.end if child else 0, at + 1)
+    return parts or [best]
 
 
 def _title_before(lines: list[Line], home: Element) -> Line | None:
@@ -105,14 +131,25 @@ def _title_before(lines: list[Line], home: Element) -> Line | None:
     return None
 
 
-def _article_lines(home: Element, lines: list[Line], content: np.ndarray) -> Iterator[Line]:
-    """The content of a region, and the headings, paragraphs and cells between, but no links or nested articles."""
-    content_makes = {line.block.make for line, is_content in zip(lines, content) if is_content}
-    for line, is_content in zip(lines, content):
-        block, plain_share = line.block, line.plain_chars / len(line.text)
-        if block.furniture or block.article is not home.article:
+def _article_lines(lines: list[Line], content: np.ndarray, home: Element) -> Iterator[Line]:
+    """The lines of a region that read as its text, going by the characters of ``content`` in each.
+
+    Links are left out, and so are nested articles, small boxes around a link (teasers and comments), and stray labels
+    in elements of a kind that carries little of the content.
+    """
+    own, carried = range(home.first, home.end), Counter()
+    for at in own:
+        carried[lines[at].block.tag] += content[at]
+    for at in own:
+        line, block, box = lines[at], lines[at].block, _container(lines[at])
+        is_small = box.end - box.first <= _BOX_LINES and 2 * content[box.first : box.end].sum() < carried.total()
+        is_boxed = is_small and any(map(_is_link, lines[box.first : box.end])) and block.tag not in TABLE
+        if block.furniture or block.article is not home.article or block.tag != "h1" and (is_boxed or _is_link(line)):
             continue
-        looks_like_content = home.tag not in _PAGE and block.make in content_makes
-        is_text = is_content or looks_like_content or block.tag in PROSE or block.tag in TABLE
-        if block.tag == "h1" or is_text and plain_share > (0.2 if block.tag == "p" else 0.5):
+        carries_text = 4 * carried[block.tag] >= carried.total() and (content[at] or home.tag not in _PAGE)
+        if block.tag in PROSE or block.tag in TABLE or carries_text or block is home and content[at]:
             yield line
+
+
+def _is_link(line: Line) -> bool:
+    return line.plain_chars <= len(line.text) * (0.2 if line.block.tag == "p" else 0.5)

@@ -32,6 +32,10 @@ LAYOUTS = {
     "inside_a_form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
     "bare": f"{LINKS}{BODY}<div><a href='/'>Home</a> | <a href='/'>Imprint</a></div>",
     "sections": f"<div>{LINKS}</div><div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
+    "parts": f"<div>{LINKS}</div><div><div>{BODY.replace('<h2>', f'</div><div>{LINKS}</div><div><h2>')}</div></div>",
+    "wrapped_paragraphs": f"{LINKS}<div>{''.join(f'<div><p>{text}</p></div>' for text in BLOCKS)}</div>",
+    "title_outside": f"<div>{LINKS}</div>{BODY.replace('</h1>', '</h1><div>')}</div>",
+    "comments_inside": f"<article>{BODY.replace('<h2>', '<div>Buy now</div><h2>')}<div>{COMMENT * 3}</div></article>",
     "comments_beside": f"<main><div>{BODY}</div><div>{COMMENT * 3}</div></main>",
     "interrupted": "<article>"
     + BODY.replace("<h2>", f'<div class="ad-slot">{REMARK}</div><form>Your mail <input></form>{LINKS}<h2>')
