@@ -1,12 +1,12 @@
 """Removing passages that an earlier document holds too, found by level-wise doubling.
 
 A window of words can recur only if every shorter window inside it does. The first level therefore looks at all short
-windows, and keeps just the fragments of text in which each of them recurs in another document. Every further level
-looks at windows of twice the length in the fragments that survived, until none is left. One level is shortened to land
-on the length that decides what is removed. The levels beyond it measure how long the shared passages are.
+windows, and keeps just the fragments of text in which each of them recurs. Every further level looks at windows of
+twice the length in the fragments that survived, until none is left. One level is shortened to land on the length that
+decides what is removed. The levels beyond it measure how long the shared passages are.
 
-Windows are compared by fingerprint: 96 bits within a shard at the deciding length, 64 above it, and 32 below it, where
-a chance match only passes on a fragment that the next level drops.
+Windows are compared by fingerprint: 96 bits within a shard at the deciding length and 64 above it. The levels below it
+only sift, with 32 bits and without asking where a window recurs, since all that they pass on is looked at again.
 """
 
 import numpy as np
@@ -23,31 +23,31 @@ from gridframe.llm.words import marked_runs, window_fingerprints, word_bounds, w
 _TEXT = ["doc_id", "text_hash"]
 _RUNS = "doc_id long, text_hash long, start int, end int, removed boolean, text binary"
 
-# What a block tells a shard about a window: below, at and above the deciding length.
-_SIFTING = np.dtype([("key", "<u4"), ("shared", "?")])
-_DECIDING = np.dtype([("key", "<u8"), ("check", "<u4"), ("shared", "?"), ("first_doc", "<i8")])
-_MEASURING = np.dtype([("key", "<u8"), ("shared", "?")])
-
-# What the shard answers: only one document has the window, several do, or another block has an earlier one.
+# What a shard answers: only one document has the window, several do, or another block has an earlier one.
 _ALONE, _SHARED, _PRECEDED = 0, 1, 2
 
 
 def strip_repeats(
-    documents: DataFrame, window: int = 50, max_length: int | None = None, block_bytes: int = 6 << 20
+    documents: DataFrame,
+    window: int = 50,
+    first_length: int = 7,
+    max_length: int | None = None,
+    block_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Remove from ``text`` each word in a run of ``window`` words that a document with a smaller ``doc_id`` has too.
 
     Words are runs of bytes without ASCII white space, compared unchanged. Windows are judged on the input. A removed
     word takes the white space after it along, and all else stays as it is. Adds ``n_words``, ``n_removed`` and
     ``longest_shared``: the greatest of ``window``, twice that and so on at which the document shares a passage with
-    any other, or 0. The doubling ends when nothing recurs, or at ``max_length``, which never changes what is removed.
+    any other, or 0. The doubling runs from ``first_length`` until nothing recurs or ``max_length`` is reached; neither
+    changes what is removed.
 
     Null text stays null and has no words. Rows with the same ``doc_id`` take nothing from each other, and a row
     without one takes no part and stays whole. Every row is returned, and other columns pass through unless a result
     column has their name. No rows give no rows.
     """
     keyed = wrap(documents).selectExpr("bigint(row.doc_id) AS doc_id", "xxhash64(row.text) AS text_hash", "row")
-    marked = keyed.join(find_repeats(documents, window, max_length, block_bytes), _TEXT, "left").select(
+    marked = keyed.join(find_repeats(documents, window, first_length, max_length, block_bytes), _TEXT, "left").select(
         F.col("row").withField("text", F.lit("")).alias("row"),
         F.coalesce("longest_shared", F.lit(0)).alias("longest_shared"),
         F.col("row.text").alias("text"),
@@ -59,90 +59,169 @@ def strip_repeats(
 
 
 def find_repeats(
-    documents: DataFrame, window: int = 50, max_length: int | None = None, block_bytes: int = 6 << 20
+    documents: DataFrame, window: int, first_length: int, max_length: int | None, block_bytes: int
 ) -> DataFrame:
     """Per ``doc_id`` and ``text_hash`` that shares a window: the ``spans`` of words to remove, and ``longest_shared``.
 
     A span runs from word ``start`` (counted from 0) up to ``end``. See ``strip_repeats`` for the rules.
     """
-    if window < 1:
+    if min(window, first_length) < 1:
         raise ValueError("a window holds at least one word")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text")
     fragments = texts.dropna().selectExpr(*_TEXT, "0 AS start", "text")
     found = fragments.limit(0).selectExpr(*_TEXT, "start", "0 AS end", "false AS removed", "0L AS length")
-    length = -(-window // 4)
+    length = min(first_length, window)
     while length <= max(window, max_length or length) and (count := block_count(fragments, block_bytes)):
         doubled = min(2 * length, window) if length < window else 2 * length
-        record = _SIFTING if length < window else _DECIDING if length == window else _MEASURING
-        runs = store(_recurring_runs(Blocks.deal(fragments, ["doc_id"], count), length, doubled, record))
+        level = _Sifting if length < window else _Deciding if length == window else _Measuring
+        runs = store(_recurring_runs(Blocks.deal(fragments, ["doc_id"], count), level, length, doubled))
         if length >= window:
             found = found.union(runs.drop("text").withColumn("length", F.lit(length)))
-        fragments, length = runs.dropna(subset="text").select(*_TEXT, "start", "text"), doubled
+        fragments = runs.dropna(subset="text")
+        if length == window and max_length is None:
+            fragments, twins = _without_twins(fragments)
+            reach = F.expr(f"shiftleft({window}L, length(bin((end - start) div {window})) - 1)")
+            found = found.union(twins.withColumn("length", reach))
+        fragments, length = fragments.select(*_TEXT, "start", "text"), doubled
     return found.groupBy(*_TEXT).agg(
         F.sort_array(F.collect_set(F.when(F.col("removed"), F.struct("start", "end")))).alias("spans"),
         F.max("length").alias("longest_shared"),
     )
 
 
-class _Windows:
-    """The windows of one length in a block of fragments, sorted so that equal ones form a group."""
+def _without_twins(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments that have to go on, and those that another document has word for word, without their text.
+
+    Such twins recur at every length that fits into them. One document's copy goes on, for other fragments to meet.
+    """
+    named = fragments.withColumn("digest", F.unhex(F.md5("text")))
+    holders = named.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    marked = named.join(holders.where("first < last").hint("merge"), "digest", "left")
+    marked = store(marked.withColumn("text", F.expr("if(doc_id > first, NULL, text)")).drop("digest", "last"))
+    return marked.dropna(subset="text").drop("first"), marked.dropna(subset="first").drop("first", "text")
+
+
+class _Level:
+    """The windows of one length in a block of fragments. Each distinct one has a record and a route."""
+
+    record: np.dtype
+    routes: np.ndarray
+    records: np.ndarray
 
-    def __init__(self, block: pa.Table, length: int, record: np.dtype):
+    def __init__(self, block: pa.Table, length: int):
         self.data, self.offsets = flat_bytes(block["text"])
-        words, self.word_offsets = word_fingerprints(self.data, self.offsets)
-        self.length, counts = length, np.maximum(np.diff(self.word_offsets) - length + 1, 0)
-        places = ranges(self.word_offsets[:-1], counts)
-        routes = window_fingerprints(words, length)[places]
-        order = np.argsort(routes)
-        self.places, routes = places[order], routes[order]
-        self.doc_ids = np.repeat(numbers(block["doc_id"]), counts)[order]
-        keys = routes if record == _SIFTING else window_fingerprints(~words, length)[self.places]
-        if (opens_run(keys) & ~opens_run(routes)).any():
-            order = np.lexsort([keys, routes])
-            self.places, self.doc_ids, keys = self.places[order], self.doc_ids[order], keys[order]
-        starts = np.flatnonzero(opens_run(routes, keys))
-        self.group_sizes, self.routes = np.diff(starts, append=len(routes)), routes[starts]
-        self.first_docs = np.minimum.reduceat(self.doc_ids, starts)
-        self.records = np.empty(len(starts), record)
-        self.records["key"] = keys[starts]
-        self.records["shared"] = np.maximum.reduceat(self.doc_ids, starts) > self.first_docs
-        if record == _DECIDING:
-            self.records["check"], self.records["first_doc"] = self.routes, self.first_docs
+        self.words, self.word_offsets = word_fingerprints(self.data, self.offsets)
+        self.length, self.counts = length, np.maximum(np.diff(self.word_offsets) - length + 1, 0)
+        self.places = ranges(self.word_offsets[:-1], self.counts)
+        self.prints = window_fingerprints(self.words, length)[self.places]
 
     def runs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words under each run of consecutive ``chosen`` windows start and end."""
-        marks = np.zeros(self.word_offsets[-1], bool)
+        marks = np.zeros(len(self.words), bool)
         marks[self.places[chosen]] = True
         starts, ends = marked_runs(marks, self.word_offsets)
         return starts, ends + self.length - 1
 
+    def removed(self, verdicts: np.ndarray) -> np.ndarray:
+        """The windows that an earlier document has."""
+        return np.zeros(0, int)
+
+
+class _Sifting(_Level):
+    """Below the deciding length: a cheap test that may pass a window too many, but never one too few."""
+
+    record = np.dtype([("key", "<u4"), ("shared", "?")])
+
+    def __init__(self, block: pa.Table, length: int):
+        super().__init__(block, length)
+        ordered = np.sort(self.prints)
+        opens = opens_run(ordered)
+        self.routes = ordered[opens]
+        self.records = np.empty(len(self.routes), self.record)
+        self.records["key"], self.records["shared"] = self.routes, ~np.roll(opens, -1)[opens]
+
+    def recurring(self, verdicts: np.ndarray) -> np.ndarray:
+        """The windows that occur more than once, and about one in a hundred of the others."""
+        shared = self.routes[verdicts != _ALONE].view(np.int64)
+        slots = np.zeros(1 << min((64 * len(shared)).bit_length(), 24), bool)
+        slots[shared & len(slots) - 1] = True
+        return slots[self.prints.view(np.int64) & len(slots) - 1]
+
+
+class _Measuring(_Level):
+    """Above the deciding length: which windows another document has."""
+
+    record = np.dtype([("key", "<u8"), ("shared", "?")])
+
+    def __init__(self, block: pa.Table, length: int):
+        super().__init__(block, length)
+        keys = self._keys()
+        self.order, starts = _grouped(self.prints, keys)
+        self.doc_ids = np.repeat(numbers(block["doc_id"]), self.counts)[self.order]
+        self.group_sizes, self.routes = np.diff(starts, append=len(keys)), self.prints[self.order[starts]]
+        self.first_docs = np.minimum.reduceat(self.doc_ids, starts)
+        self.records = np.empty(len(starts), self.record)
+        self.records["key"] = keys[self.order[starts]]
+        self.records["shared"] = np.maximum.reduceat(self.doc_ids, starts) > self.first_docs
+
+    def recurring(self, verdicts: np.ndarray) -> np.ndarray:
+        """The windows that another document has."""
+        return self.order[np.repeat(verdicts != _ALONE, self.group_sizes)]
+
+    def _keys(self) -> np.ndarray:
+        return self.prints
+
+
+class _Deciding(_Measuring):
+    """At the deciding length: under a second fingerprint, also which document has each window first."""
+
+    record = np.dtype([("key", "<u8"), ("check", "<u4"), ("shared", "?"), ("first_doc", "<i8")])
+
+    def __init__(self, block: pa.Table, length: int):
+        super().__init__(block, length)
+        self.records["check"], self.records["first_doc"] = self.routes, self.first_docs
+
+    def removed(self, verdicts: np.ndarray) -> np.ndarray:
+        """The windows that an earlier document has."""
+        later = self.doc_ids > np.repeat(self.first_docs, self.group_sizes)
+        return self.order[later | np.repeat(verdicts == _PRECEDED, self.group_sizes)]
+
+    def _keys(self) -> np.ndarray:
+        return window_fingerprints(~self.words, self.length)[self.places]
+
+
+def _grouped(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal pairs together, and where each group starts. The first key nearly always suffices."""
+    order = np.argsort(first)
+    opens = opens_run(first[order])
+    if second is not first and (opens_run(second[order]) & ~opens).any():
+        order = np.lexsort([second, first])
+        opens = opens_run(first[order], second[order])
+    return order, np.flatnonzero(opens)
+
 
-def _recurring_runs(blocks: Blocks, length: int, next_length: int, record: np.dtype) -> DataFrame:
-    """One level: the runs of words whose windows all recur elsewhere, with their text if the next level needs it.
+def _recurring_runs(blocks: Blocks, level: type[_Level], length: int, next_length: int) -> DataFrame:
+    """One level: the runs of words whose windows all recur, with their text if the next level needs it.
 
     The deciding level adds the runs that are ``removed``.
     """
     shard_count = blocks.count
 
     def question(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        windows = _Windows(block, length, record)
+        windows = level(block, length)
         return fingerprint_shards(windows.routes, shard_count), windows.records
 
     def finish(block: pa.Table, verdicts: np.ndarray) -> dict:
-        windows = _Windows(block, length, record)
-        verdicts = np.repeat(verdicts, windows.group_sizes)
-        starts, ends = windows.runs(verdicts != _ALONE)
-        if record == _SIFTING:
+        windows = level(block, length)
+        starts, ends = windows.runs(windows.recurring(verdicts))
+        if level is _Sifting:
             starts, ends = starts[ends - starts >= next_length], ends[ends - starts >= next_length]
         word_starts, word_ends, _ = word_bounds(windows.data, windows.offsets)
         texts = [
             windows.data[word_starts[start] : word_ends[end - 1]].tobytes() if end - start >= next_length else None
             for start, end in zip(starts.tolist(), ends.tolist())
         ]
-        if record == _DECIDING:
-            later = windows.doc_ids > np.repeat(windows.first_docs, windows.group_sizes)
-            removed_starts, removed_ends = windows.runs(later | (verdicts == _PRECEDED))
-            starts, ends = np.concatenate([starts, removed_starts]), np.concatenate([ends, removed_ends])
+        starts, ends = np.concatenate([(starts, ends), windows.runs(windows.removed(verdicts))], axis=1)
         fragment = np.searchsorted(windows.word_offsets, starts, "right") - 1
         shift = numbers(block["start"])[fragment] - windows.word_offsets[fragment]
         return {
@@ -153,23 +232,19 @@ def _recurring_runs(blocks: Blocks, length: int, next_length: int, record: np.dt
             "text": texts + [None] * (len(starts) - len(texts)),
         }
 
-    return blocks.meet(answer(blocks.ask(question), shard_count, record, _verdicts), np.uint8, finish, _RUNS)
+    return blocks.meet(answer(blocks.ask(question), shard_count, level.record, _verdicts), np.uint8, finish, _RUNS)
 
 
 def _verdicts(records: np.ndarray) -> np.ndarray:
     """What each block has to know about a window, from the records that all blocks sent for it."""
-    deciding, keys = records.dtype == _DECIDING, np.ascontiguousarray(records["key"])
-    order = np.argsort(keys)
-    opens = opens_run(keys[order])
-    if deciding and (opens_run(records["check"][order]) & ~opens).any():
-        order = np.lexsort([records["check"], keys])
-        opens = opens_run(keys[order], records["check"][order])
+    deciding, keys = "check" in records.dtype.names, np.ascontiguousarray(records["key"])
+    order, starts = _grouped(keys, records["check"] if deciding else keys)
+    sizes = np.diff(starts, append=len(records))
     verdicts = np.where(records["shared"], np.uint8(_SHARED), np.uint8(_ALONE))
-    verdicts[order[~(opens & np.append(opens[1:], True))]] = _SHARED
+    verdicts[order[np.repeat(sizes > 1, sizes)]] = _SHARED
     if deciding:
-        first_docs, starts = records["first_doc"][order], np.flatnonzero(opens)
-        earliest = np.repeat(np.minimum.reduceat(first_docs, starts), np.diff(starts, append=len(records)))
-        verdicts[order[first_docs > earliest]] = _PRECEDED
+        first_docs = records["first_doc"][order]
+        verdicts[order[first_docs > np.repeat(np.minimum.reduceat(first_docs, starts), sizes)]] = _PRECEDED
     return verdicts
 
 

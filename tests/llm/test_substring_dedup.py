@@ -35,7 +35,7 @@ def brute_force(rows, window):
 
 
 def assert_like_brute_force(spark, rows, window):
-    stripped = strip_repeats(table(spark, TEXTS, rows), window).collect()
+    stripped = strip_repeats(table(spark, TEXTS, rows), window, first_length=2, block_bytes=1000).collect()
     found = {row.doc_id: (words_of(row.text), row.n_words, row.n_removed, row.longest_shared) for row in stripped}
     assert len(stripped) == len(rows) and found == brute_force(rows, window)
 
