@@ -22,6 +22,7 @@ from gridframe.llm.frames import task_count
 _PACKETS = "shard int, block int, records binary"
 _GROUPS_PER_TASK = 64
 _ROW_BYTES = 64
+_MAX_SHRINKING = 16
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,12 @@ class Blocks:
 
 
 def block_count(texts: DataFrame, block_bytes: int) -> int:
-    """How many blocks of at most about ``block_bytes`` the ``text`` column needs; 0 if there are no rows."""
-    size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
-    return task_count(texts.sparkSession, size, block_bytes) if size else 0
+    """How many blocks of at most about ``block_bytes`` the ``text`` column needs; 0 if there are no rows.
+
+    Blocks shrink to keep the cluster busy, but only so far, since there is a packet for every block and shard.
+    """
+    size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
+    return min(task_count(texts.sparkSession, size, block_bytes), -(-size * _MAX_SHRINKING // block_bytes))
 
 
 def by_task(rows: DataFrame, key: str, count: int) -> GroupedData:

@@ -38,7 +38,7 @@ def test_classes_match_all_pairs(spark, ngram, threshold, tile_sets):
     sets = {doc_id: shingles(text, ngram) for doc_id, text in enumerate(texts, start=-9)}
     links = [pair for pair in combinations(sets, 2) if alike(*map(sets.get, pair), Fraction(threshold))]
     expected = [(doc_id, len(sets[doc_id]), *found) for doc_id, found in linked_classes(sets, links).items()]
-    classes = jaccard_classes(table(spark, TEXTS, zip(sets, texts)), ngram, float(threshold), tile_sets=tile_sets)
+    classes = jaccard_classes(table(spark, TEXTS, zip(sets, texts)), ngram, float(threshold), 40_000, tile_sets)
     assert rows_of(classes, "doc_id", "n_shingles", "n_links", "component_id") == expected
 
 

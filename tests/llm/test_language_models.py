@@ -81,7 +81,8 @@ def test_sharded_scores_equal_textbook_kneser_ney(spark, order, blocks_per_repli
     probability = textbook_kneser_ney(list(map(as_modelled, trusted)), order)
     assert sum(probability(b"kave"[5 - order :] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     model = KneserNeyModel.fit(table(spark, TEXTS, enumerate(trusted)), order)
-    scores = model.score(table(spark, "key long, text string", enumerate(texts)), blocks_per_replica=blocks_per_replica)
+    rows = table(spark, "key long, text string", enumerate(texts))
+    scores = model.score(rows, block_bytes=1000, blocks_per_replica=blocks_per_replica)
     expected = [
         (key, len(data), pytest.approx(-sum(math.log2(probability(gram)) for gram in grams_of(data, order))))
         for key, data in enumerate(map(as_modelled, texts))
