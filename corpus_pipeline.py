@@ -50,7 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and drop documents that lose every word."""
     texts = wrap(docs).select("row.doc_id", "row.text", F.col("row").withField("text", F.lit("")).alias("row"))
-    left = strip_repeats(texts, PASSAGE_WORDS, max_length=PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_words")
+    stripped = strip_repeats(texts, PASSAGE_WORDS, first_length=13, max_length=PASSAGE_WORDS)
+    left = stripped.where("n_removed = 0 OR n_removed < n_words")
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return unwrap(left.select(row.alias("row")))
 
