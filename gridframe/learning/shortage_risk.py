@@ -102,7 +102,8 @@ def score(features: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve and mean squared error of the model, beside those of trusting the margin alone.
 
-    Scores are counted in steps of 0.001, so the window runs over a histogram of bounded size.
+    Scores are counted in steps of 0.001, so the window runs over a histogram of bounded size. The area is therefore
+    approximate: scores within one step, or beyond 50 either way, count as tied. The error is exact.
     """
     scorers = "stack(2, 'model', log_odds, probability, 'margin', -margin, double(margin < 0))"
     return (
