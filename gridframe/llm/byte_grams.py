@@ -1,6 +1,6 @@
 """Byte n-grams as whole numbers: the last byte is the lowest, so ``gram >> 8`` is the context that precedes it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,6 @@ MAX_ORDER = 7
 
 _TALLY_ROWS = 1 << 20
 
-# Texts in; the bytes to model, and the offsets of each text, out.
-Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 def last_bytes(order: int) -> int:
     """The mask that keeps the last ``order`` bytes of a gram."""
@@ -34,7 +31,7 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
-def count_grams(texts: DataFrame, order: int, read: Reader = flat_bytes) -> DataFrame:
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """The ``count`` of each ``gram`` per ``label`` in the whole ``text`` of all rows. Labels are strings, not null."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"grams hold 1 to {MAX_ORDER} bytes")
@@ -47,7 +44,7 @@ def count_grams(texts: DataFrame, order: int, read: Reader = flat_bytes) -> Data
         tallies = []
         for batch in slices(batches, "text"):
             for label in batch["label"].unique():
-                grams = byte_grams(*read(batch["text"].filter(pc.equal(batch["label"], label))), order)
+                grams = byte_grams(*flat_bytes(batch["text"].filter(pc.equal(batch["label"], label))), order)
                 grams, counts = np.unique(grams, return_counts=True)
                 tallies.append(pa.table({"label": pa.repeat(label, len(grams)), "gram": grams, "count": counts}))
             if sum(map(len, tallies)) > _TALLY_ROWS:

@@ -16,24 +16,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import (
-    distinct,
-    factorize,
-    flat_bytes,
-    locate,
-    numbers,
-    offsets_of,
-    portions,
-    ranges,
-    run_sums,
-)
+from gridframe.llm.arrays import distinct, factorize, locate, numbers, offsets_of, portions, run_sums
 from gridframe.llm.byte_grams import byte_grams, count_grams, last_bytes
 from gridframe.llm.exchange import Blocks, answer_from, block_count, by_task
 from gridframe.llm.frames import SLICE_SIZE, derive, store, task_count
-from gridframe.llm.words import fingerprint_words, word_bounds
+from gridframe.llm.words import echoed_bytes
 
 _BROADCAST_ORDER = 2
-_DITTO = 0xFE
 _SALTS = 16
 _SHARD_FACTOR, _SHARD_MODULUS = 1_327_217_885, 2**31 - 1
 
@@ -53,7 +42,7 @@ class KneserNeyModel:
     @classmethod
     def fit(cls, trusted: DataFrame, order: int = 5) -> "KneserNeyModel":
         """Count the whole ``text`` of all rows. Without any text the model is uniform over the 256 bytes."""
-        highest = store(count_grams(trusted.selectExpr("'' AS label", "text"), order, modelled_bytes).drop("label"))
+        highest = store(count_grams(trusted.selectExpr("'' AS label", "text"), order).drop("label"))
         counts = highest.selectExpr(f"{order} AS n", "gram", "count")
         if order > 1:
             suffixes = ", ".join(f"{n}, gram & {last_bytes(n + 1)}L" for n in range(1, order))
@@ -68,7 +57,9 @@ class KneserNeyModel:
     def score(
         self, rows: DataFrame, block_bytes: int = 32 << 20, shard_grams: int = 2_000_000, blocks_per_replica: int = 512
     ) -> DataFrame:
-        """For rows of ``key`` (any type) and ``text``: the ``key``, the number of ``symbols`` and their total ``bits``.
+        """For rows of ``key`` (any type) and ``text``: the ``key``, and the text's ``size`` in bytes and in ``bits``.
+
+        ``echoed`` counts the bytes that only repeat the word before them, which an n-gram is too short to notice.
 
         Each block of text asks the shards for the cost of its distinct n-grams. The shards are replicated for every
         ``blocks_per_replica`` blocks, so the questions that meet in one task do not grow with the corpus.
@@ -81,8 +72,8 @@ class KneserNeyModel:
 
         def question(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             asked = np.zeros(0, np.int64)
-            for grams, _ in _block_grams(block, order):
-                asked = distinct(np.concatenate([asked, grams]))
+            for data, offsets in _unpacked(block):
+                asked = distinct(np.concatenate([asked, byte_grams(data, offsets, order)]))
             shards = (asked >> 8) % (_SALTS << 16) * _SHARD_FACTOR % _SHARD_MODULUS % shard_count
             by_shard = np.argsort(shards, kind="stable")
             return shards[by_shard], asked[by_shard]
@@ -99,12 +90,15 @@ class KneserNeyModel:
         def total(block: pa.Table, costs: np.ndarray) -> dict:
             _, asked = question(block)
             by_gram = np.argsort(asked)
-            asked, costs, symbols, bits = asked[by_gram], costs[by_gram], [], []
-            for grams, offsets in _block_grams(block, order):
-                grams, places = factorize(grams)
-                symbols.append(np.diff(offsets))
-                bits.append(run_sums(costs[np.searchsorted(asked, grams)].take(places), offsets))
-            return {"key": block["key"], "symbols": np.concatenate(symbols), "bits": np.concatenate(bits)}
+            asked, costs, bits, echoed = asked[by_gram], costs[by_gram], [], []
+            for data, offsets in _unpacked(block):
+                grams, places = factorize(byte_grams(data, offsets, order))
+                rising, own_costs = np.argsort(grams), np.empty(len(grams), np.float32)
+                own_costs[rising] = costs[np.searchsorted(asked, grams[rising])]
+                bits.append(run_sums(own_costs.take(places), offsets))
+                echoed.append(echoed_bytes(data, offsets))
+            measured = {"bits": np.concatenate(bits), "echoed": np.concatenate(echoed)}
+            return {"key": block["key"], "size": block["size"], **measured}
 
         packed = derive(rows.select("key", "text"), ["text"], "size long, packed binary", _compressor)
         blocks = Blocks.deal(packed, ["key", "size"], count)
@@ -120,30 +114,10 @@ class KneserNeyModel:
         packets = blocks.ask(question).selectExpr("*", f"block % {replicas} * {shard_count} + shard AS task")
         tasks = shard_count * replicas
         answers = answer_from(by_task(packets, "task", tasks), by_task(shards, "task", tasks), np.int64, reply)
-        schema = f"key {rows.schema['key'].dataType.simpleString()}, symbols long, bits double"
+        schema = f"key {rows.schema['key'].dataType.simpleString()}, size long, bits double, echoed long"
         return blocks.meet(answers, np.float32, total, schema)
 
 
-def modelled_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that the model sees, and each text's offsets.
-
-    A word that repeats the word before it becomes one ditto mark, together with the space between them. An n-gram is
-    too short to notice such stammering, and this way the model learns how rare it is in trusted text.
-    """
-    data, offsets = flat_bytes(texts)
-    starts, ends, word_offsets = word_bounds(data, offsets)
-    alike = np.zeros(len(starts) + 1, bool)
-    alike[1:-1] = (np.diff(ends - starts) == 0) & (np.diff(data[ends - 1]) == 0)
-    alike[word_offsets] = False
-    words = np.flatnonzero(alike)
-    earlier = fingerprint_words(data, starts[words - 1], ends[words - 1])
-    words = words[fingerprint_words(data, starts[words], ends[words]) == earlier]
-    dropped = ranges(ends[words - 1] + 1, ends[words] - ends[words - 1] - 1)
-    data = data.copy()
-    data[ends[words - 1]] = _DITTO
-    return np.delete(data, dropped), offsets - np.searchsorted(dropped, offsets)
-
-
 def _discounts(grams_by_count: np.ndarray) -> np.ndarray:
     """The amounts taken off counts of 0, 1, 2 and more, from how many grams have the counts 1 to 4."""
     if grams_by_count[1:5].all():
@@ -179,9 +153,9 @@ def _compressor():
     return pack
 
 
-def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for start, end in portions(offsets_of(numbers(block["size"])), SLICE_SIZE):
-        texts = pa.array(map(decompress, block["packed"][start:end].to_pylist()), pa.large_binary())
-        data, offsets = modelled_bytes(texts)
-        yield byte_grams(data, offsets, order), offsets
+def _unpacked(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes and offsets of a block's texts, a slice at a time."""
+    decompress, offsets = zstandard.ZstdDecompressor().decompress, offsets_of(numbers(block["size"]))
+    for start, end in portions(offsets, SLICE_SIZE):
+        data = b"".join(map(decompress, block["packed"][start:end].to_pylist()))
+        yield np.frombuffer(data, np.uint8), offsets[start : end + 1] - offsets[start]

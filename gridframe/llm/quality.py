@@ -14,7 +14,8 @@ def classify_quality(
     trusted_ids: DataFrame,
     order: int = 5,
     quantile: float = 0.9,
-    tolerance: float = 1.4,
+    tolerance: float = 1.8,
+    max_echo: float = 0.5,
     folds: int = 5,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``lang``, ``perplexity`` per byte, its language's ``max_perplexity`` and ``keep``.
@@ -22,7 +23,8 @@ def classify_quality(
     Documents whose ``doc_id`` is in ``trusted_ids`` are trusted. One of ``folds`` of them, chosen by text so that
     copies stay together, is held out, and a Kneser-Ney model is trained on all the others. A language's limit is
     ``tolerance`` times the ``quantile`` of its held-out perplexities; a bare quantile would reject a fixed share of
-    good text. A language without held-out text, or a null one, takes the quantile over all languages.
+    good text. A language without held-out text, or a null one, takes the quantile over all languages. One word
+    said over and over is easy to predict, so a text also goes if such ``echo`` exceeds the share ``max_echo`` of it.
 
     Null or empty text has no perplexity and is rejected. Without any held-out text there is no limit and all other
     text is kept. A document exactly at its limit is kept. Every row is scored and returned, whether its ``doc_id`` is
@@ -36,7 +38,7 @@ def classify_quality(
     training = among(documents.select("doc_id", "text").where(~held_out(F.xxhash64("text"))), trusted_ids, "doc_id")
     keyed = documents.selectExpr("struct(doc_id, lang, xxhash64(text) AS text_hash) AS key", "text")
     scored = KneserNeyModel.fit(training, order).score(keyed)
-    scores = store(scored.selectExpr("key.*", "try_divide(bits, symbols) AS entropy"))
+    scores = store(scored.selectExpr("key.*", "try_divide(bits, size) AS entropy", "try_divide(echoed, size) AS echo"))
 
     samples = scores.where(held_out(F.col("text_hash")) & F.isnotnull("entropy")).join(trusted_ids, "doc_id", "semi")
     own_and_all = samples.selectExpr("explode(array_distinct(array(lang, NULL))) AS lang", "entropy")
@@ -46,8 +48,8 @@ def classify_quality(
         scores.join(usual, "lang", "left")
         .withColumn("perplexity", F.pow(2, "entropy"))
         .withColumn("max_perplexity", tolerance * F.pow(2, F.coalesce("usual", F.lit(overall).cast("double"))))
-        .withColumn("keep", F.expr("coalesce(perplexity <= max_perplexity, perplexity IS NOT NULL)"))
-        .select("doc_id", "lang", "perplexity", "max_perplexity", "keep", "text_hash")
+        .withColumn("keep", F.expr(f"(perplexity > max_perplexity) IS NOT TRUE AND (echo <= {max_echo}) IS TRUE"))
+        .select("doc_id", "lang", "perplexity", "max_perplexity", "echo", "keep", "text_hash")
     )
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-from gridframe.llm.arrays import chained, offsets_of, portions
+from gridframe.llm.arrays import chained, offsets_of, opens_run, portions, run_sums
 
 _SHORT_WORD_BYTES = 32
 _PORTION_BYTES = 1 << 18
@@ -49,6 +49,14 @@ def word_fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return np.concatenate(prints), offsets_of(np.concatenate(counts))
 
 
+def echoed_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each text belong to a word, or the space before it, that equals the word before that."""
+    starts, ends, word_offsets = word_bounds(data, offsets)
+    echoes = np.append(~opens_run(fingerprint_words(data, starts, ends)), False)
+    echoes[word_offsets] = False
+    return run_sums(np.diff(ends, prepend=0) * echoes[:-1], word_offsets, np.int64)
+
+
 def window_fingerprints(words: np.ndarray, length: int) -> np.ndarray:
     """The fingerprint of the ``length`` words from each place on, by doubling: two windows name the one they cover."""
     windows, covered = words, 1

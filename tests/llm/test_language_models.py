@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from gridframe.llm.kneser_ney import KneserNeyModel, modelled_bytes
+from gridframe.llm.arrays import flat_bytes
+from gridframe.llm.kneser_ney import KneserNeyModel
 from gridframe.llm.language_id import LanguageModel
 from gridframe.llm.quality import classify_quality
+from gridframe.llm.words import echoed_bytes
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, TEXTS, cluttered, prose, table
 from tests.tables import rows_of
 
@@ -69,8 +71,8 @@ def textbook_ppm(texts, depth):
     return probability
 
 
-def as_modelled(text):
-    return modelled_bytes(pa.array([text], pa.string()))[0].tobytes()
+def utf8(text):
+    return (text or "").encode()
 
 
 @pytest.mark.parametrize("order, blocks_per_replica", [(5, 512), (3, 3), (1, 512)])
@@ -78,21 +80,20 @@ def test_sharded_scores_equal_textbook_kneser_ney(spark, order, blocks_per_repli
     chance = random.Random(order)
     trusted = [prose(chance, 25, lang) for lang in list(SYLLABLES) * 8] + ODD_TEXTS[:9]
     texts = [*trusted[:3], *(prose(chance, 30, lang) for lang in SYLLABLES), *ODD_TEXTS, "ka ka ka"]
-    probability = textbook_kneser_ney(list(map(as_modelled, trusted)), order)
+    probability = textbook_kneser_ney(list(map(utf8, trusted)), order)
     assert sum(probability(b"kave"[5 - order :] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     model = KneserNeyModel.fit(table(spark, TEXTS, enumerate(trusted)), order)
     rows = table(spark, "key long, text string", enumerate(texts))
     scores = model.score(rows, block_bytes=1000, blocks_per_replica=blocks_per_replica)
     expected = [
         (key, len(data), pytest.approx(-sum(math.log2(probability(gram)) for gram in grams_of(data, order))))
-        for key, data in enumerate(map(as_modelled, texts))
+        for key, data in enumerate(map(utf8, texts))
     ]
     assert rows_of(scores) == expected
 
 
-def test_a_repeated_word_is_modelled_as_a_ditto_mark_within_its_text():
-    data, offsets = modelled_bytes(pa.array(["so so\n so to go go", None, "go on"]))
-    assert (data.tobytes(), offsets.tolist()) == (b"so\xfe\xfe to go\xfego on", [0, 11, 11, 16])
+def test_a_word_echoes_only_the_one_before_it_in_its_own_text():
+    assert echoed_bytes(*flat_bytes(pa.array(["so so\n so to so go go", None, "go on"]))).tolist() == [10, 0, 0]
 
 
 def test_quality_keeps_unseen_prose_and_rejects_junk_by_the_limit_of_its_language(spark):
@@ -102,7 +103,7 @@ def test_quality_keeps_unseen_prose_and_rejects_junk_by_the_limit_of_its_languag
     # Deliberately corrupted text, made up for the test.
     junk = [rows[0][1].upper(), rows[0][1].replace(" ", "### "), "skol " * 80 + "ka " * 80, chance.randbytes(90).hex()]
     rows += [(doc_id, text, "north") for doc_id, text in enumerate([*junk, None, ""], start=1000)]
-    trusted = table(spark, "doc_id long", [(doc_id,) for doc_id in [*range(180), 5, None, 9999]])
+    trusted = table(spark, "doc_id long", [(doc_id,) for doc_id in [*range(180), 5, 1002, None, 9999]])
     verdicts = classify_quality(cluttered(table(spark, DOCUMENTS, rows), "keep", "key"), trusted).collect()
     assert len(verdicts) == len(rows)
     assert sorted(row.doc_id for row in verdicts if not row.keep) == list(range(1000, 1006))
