@@ -78,7 +78,7 @@ class Line:
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page, with ``furniture`` settled for their blocks.
 
-    A mark on an element around all the prose of a page, as a page-wide form has, does not make it furniture.
+    A mark does not make furniture of a wrapper around the main element, the titled article or all prose of a page.
     """
     lines = _LineReader().read(html)
     before = list(accumulate((line.plain_chars for line in lines), initial=0))
@@ -119,7 +119,7 @@ class _LineReader(HTMLParser):
         self._lines: list[Line] = []
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
-        self._after_break = False
+        self._after_break = self._found_core = False
 
     def read(self, html: str) -> list[Line]:
         # The parser gives up on marked sections that it does not know; browsers take them all for comments.
@@ -172,6 +172,14 @@ class _LineReader(HTMLParser):
         element.in_main = parent.in_main or tag == "main" or attrs.get("role") == "main"
         self._open = element
         self._open_tags[tag] += 1
+        if not self._found_core and (tag == "main" or tag == "h1" and element.article):
+            self._unmark_wrappers()
+
+    def _unmark_wrappers(self) -> None:
+        self._found_core, element = True, self._open.article or self._open
+        while element:
+            element.marked &= element.tag not in ("article", "div", "form")
+            element = element.parent
 
     def _pop(self) -> str:
         element = self._open

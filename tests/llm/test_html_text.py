@@ -30,6 +30,7 @@ LAYOUTS = {
     "divs": f"<div>{LINKS}</div><div>{''.join(f'<div>{text}</div>' for text in BLOCKS)}</div><div>Our rights</div>",
     "unclosed": f"<nav>{LINKS}</nav><article>{''.join(f'<p><b>{text}<br>' for text in BLOCKS)}</article><footer>Ours",
     "inside_a_form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
+    "marked_wrapper": f'<div class="content-sidebar"><article class="comments-open">{BODY}</article></div><p>Ours',
     "bare": f"{LINKS}{BODY}<div><a href='/'>Home</a> | <a href='/'>Imprint</a></div>",
     "sections": f"<div>{LINKS}</div><div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
     "parts": f"<div>{LINKS}</div><div><div>{BODY.replace('<h2>', f'</div><div>{LINKS}</div><div><h2>')}</div></div>",
