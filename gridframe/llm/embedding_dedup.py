@@ -23,13 +23,15 @@ from gridframe.llm.frames import slices, store, task_count
 from gridframe.llm.vectors import is_finite, matrix
 
 _UNIT = 2.0**22
-_CELL_RADII = 4
+_WIDEST_CELL_RADII = 4
+_THINNING_PER_CUT = 1.5
+_ROWS_AT_ONCE = 128
 _CELL = ["family", "block", "cell"]
 _SEATS = "node long, family long, block int, cell long, moved long"
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.98, block_dimensions: int = 8, tile_rows: int = 1024
+    vectors: DataFrame, threshold: float = 0.98, block_dimensions: int = 8, tile_rows: int = 4096
 ) -> DataFrame:
     """Per ``vec_id``: its ``n_links``, the smallest id that links lead to (``component_id``), and whether it is that.
 
@@ -81,29 +83,23 @@ class _Subspaces:
         units = np.rint(vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True)) * _UNIT)
         return np.rint(units @ self._rotation / _UNIT)
 
-    def close(self, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
-        """Which pairs of rows of coordinates lie within the budget of ``block``."""
-        left, right = left[:, self.blocks[block]], right[:, self.blocks[block]]
-        margins = left @ right.T
-        margins -= (right * right).sum(axis=1) / 2
-        return margins >= ((left * left).sum(axis=1, keepdims=True) - self.radii[block] ** 2) / 2
+    def cells(self, coordinates: np.ndarray, cuts: np.ndarray, block: int) -> list[np.ndarray]:
+        """The grid cells of a block that each row visits: the row, the cell and the axes that it moved along.
 
-    def cells(self, coordinates: np.ndarray, depths: np.ndarray, block: int) -> list[np.ndarray]:
-        """The grid cells that each row visits, on its first ``depths`` axes of a block: row, cell and axes moved along.
-
-        A row visits its own cell and the lower neighbours within the radius. Two close rows meet in the lowest cell
-        of either on every axis, which is the only one to which they have not both moved along the same axis.
+        A row's ``cuts`` go to the axes in turn. The first makes an axis part of the grid, and later ones halve its cell
+        width down to the radius. A row visits its own cell and the lower neighbours within the radius. Two close rows
+        meet in the lowest cell of either on every axis, the only one to which they have not both moved along one axis.
         """
-        radius, rows = self.radii[block], np.arange(len(depths))
+        radius, axes, rows = self.radii[block], self.blocks[block], np.arange(len(cuts))
         cells, moved, spent = np.ones(len(rows), np.uint64), np.zeros(len(rows), np.int64), np.zeros(len(rows))
-        for depth, axis in enumerate(self.blocks[block][: depths.max()]):
-            gridded = depths[rows] > depth
-            steps, inside = np.divmod(coordinates[rows, axis], _CELL_RADII * radius)
-            down = np.flatnonzero(gridded & (spent + inside**2 <= radius**2))
+        for turn, axis in enumerate(axes[: cuts.max()]):
+            widths = radius * np.maximum(_WIDEST_CELL_RADII / 2.0 ** ((cuts[rows] - turn - 1) // len(axes)), 1)
+            steps, inside = np.divmod(coordinates[rows, axis], widths)
+            down = np.flatnonzero((cuts[rows] > turn) & (spent + inside**2 < radius**2))
             steps = np.concatenate([steps, steps[down] - 1]).astype(np.int64).view(np.uint64)
             rows, cells = np.concatenate([rows, rows[down]]), np.concatenate([cells, cells[down]])
-            cells = np.where(depths[rows] > depth, chained(cells, steps), cells)
-            moved = np.concatenate([moved, moved[down] | 1 << depth])
+            cells = np.where(cuts[rows] > turn, chained(cells, steps), cells)
+            moved = np.concatenate([moved, moved[down] | 1 << turn])
             spent = np.concatenate([spent, (spent + inside**2)[down]])
         return [rows, cells.view(np.int64), moved]
 
@@ -119,11 +115,10 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
 
 
 def _seats(nodes: DataFrame, threshold: float, block_dimensions: int, tile_rows: int) -> DataFrame:
-    """The cells that each vector visits in each block. A label gets one more grid axis for every doubling in size."""
+    """The cells that each vector visits in each block. The larger a label, the more often its grid is cut."""
     nodes = nodes.withColumn("dimensions", F.size("embedding"))
-    families = nodes.groupBy("label", "dimensions").agg(
-        F.min("node").alias("family"), F.greatest(F.ceil(F.log2(F.count("*") / tile_rows)), F.lit(0)).alias("depth")
-    )
+    cuts = F.greatest(F.ceil(F.log(_THINNING_PER_CUT, F.count("*") / tile_rows)), F.lit(0))
+    families = nodes.groupBy("label", "dimensions").agg(F.min("node").alias("family"), cuts.alias("cuts"))
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subspaces_of = _subspaces_by_length(threshold, block_dimensions)
@@ -132,7 +127,7 @@ def _seats(nodes: DataFrame, threshold: float, block_dimensions: int, tile_rows:
                 subspaces = subspaces_of(part["dimensions"][0].as_py())
                 coordinates = subspaces.coordinates(_scaled(part["embedding"]))
                 for block in range(len(subspaces.blocks)):
-                    rows, cells, moved = subspaces.cells(coordinates, numbers(part["depth"]), block)
+                    rows, cells, moved = subspaces.cells(coordinates, numbers(part["cuts"]), block)
                     place = {"block": np.full(len(rows), block, np.int32), "cell": cells, "moved": moved}
                     yield pa.record_batch({name: part[name].take(rows) for name in ("node", "family")} | place)
 
@@ -156,22 +151,39 @@ def _verify(seated: DataFrame, threshold: float, block_dimensions: int) -> DataF
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subspaces_of = _subspaces_by_length(threshold, block_dimensions)
         for pair in groups(batches, *meeting):
-            vectors, block = _scaled(pair["embedding"]), pair["block"][0].as_py()
-            subspaces = subspaces_of(vectors.shape[1])
-            coordinates, moved = subspaces.coordinates(vectors), numbers(pair["moved"])
-            left, right = (np.flatnonzero(numbers(pair["tile"]) == numbers(pair[side])) for side in ("high", "low"))
-            found = subspaces.close(coordinates[left], coordinates[right], block) & (left[:, None] > right)
-            rows, columns = found.any(axis=1), found.any(axis=0)
-            left, right, found = left[rows], right[columns], found[rows][:, columns]
-            found &= (moved[left, None] & moved[right]) == 0
-            for earlier in range(block):
-                if found.any():
-                    found &= ~subspaces.close(coordinates[left], coordinates[right], earlier)
-            if found.any():
-                squares = (vectors * vectors).sum(axis=1)
-                cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-                rows, columns = np.nonzero(found & (cosines >= threshold))
-                yield link_summary(numbers(pair["node"]), numbers(pair["copies"]), left[rows], right[columns])
+            vectors = _scaled(pair["embedding"])
+            for links in _links(pair, vectors, subspaces_of(vectors.shape[1]), threshold):
+                yield link_summary(numbers(pair["node"]), numbers(pair["copies"]), *links)
 
     by_meeting = seated.repartition(task_count(seated.sparkSession), *meeting)
     return by_meeting.sortWithinPartitions(*meeting, "tile", "node").mapInArrow(compare, LINK_SUMMARY)
+
+
+def _links(
+    pair: pa.RecordBatch, vectors: np.ndarray, subspaces: _Subspaces, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links that a pair of tiles owns: close in its block and in no earlier one, and meeting in its cell."""
+    block, moved, squares = pair["block"][0].as_py(), numbers(pair["moved"]), (vectors * vectors).sum(axis=1)
+    high, low = (np.flatnonzero(numbers(pair["tile"]) == numbers(pair[side])) for side in ("high", "low"))
+    coordinates = subspaces.coordinates(vectors)
+    parts = [np.ascontiguousarray(coordinates[:, axes]) for axes in subspaces.blocks[: block + 1]]
+    for start in range(0, len(high), _ROWS_AT_ONCE):
+        left = high[start : start + _ROWS_AT_ONCE]
+        right = low[low < left[-1]]
+        found = _within(parts[block][left], parts[block][right], subspaces.radii[block])
+        right, found = right[found.any(axis=0)], found[:, found.any(axis=0)]
+        found &= (left[:, None] > right) & (moved[left, None] & moved[right] == 0)
+        for part, radius in zip(parts[:block], subspaces.radii):
+            if found.any():
+                found &= ~_within(part[left], part[right], radius)
+        if found.any():
+            cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
+            rows, columns = np.nonzero(found & (cosines >= threshold))
+            yield left[rows], right[columns]
+
+
+def _within(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
+    """Which pairs of rows lie within ``radius`` of each other."""
+    margins = left @ right.T
+    margins -= (right * right).sum(axis=1) / 2
+    return margins >= ((left * left).sum(axis=1, keepdims=True) - radius**2) / 2

@@ -53,7 +53,7 @@ def test_boxes_and_a_propagated_bound_prune_the_tree():
     assert Counting.compared <= 16 < unbounded < 200
 
 
-@pytest.mark.parametrize("dimensions, threshold, block, tile", [(32, 0.98, 8, 1024), (13, 0.98, 4, 8), (3, 0.999, 2, 16)])
+@pytest.mark.parametrize("dimensions, threshold, block, tile", [(32, 0.98, 8, 999), (13, 0.98, 4, 8), (3, 0.99, 2, 16)])
 def test_near_duplicates_match_all_pairs(spark, dimensions, threshold, block, tile):
     chance = np.random.default_rng(dimensions)
     centres = chance.standard_normal((12, dimensions))[np.minimum(chance.integers(0, 18, 400), 11)]
