@@ -12,12 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from tokenizers import Regex, pre_tokenizers
 
-from gridframe.llm.arrays import binaries, flat_bytes, flat_lists, lists, offsets_of
+from gridframe.llm.arrays import binaries, flat_bytes, flat_lists, lists, numbers, offsets_of
 from gridframe.llm.frames import derive
 from gridframe.llm.token_cache import ENCODING_SLICE, SPLIT_PATTERN, Encoder, cached
 
@@ -66,41 +67,42 @@ class ByteBpe:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its token ``ids``."""
-        processor = _share(rows, self._processor)
+        vocabulary = self._broadcast(rows)
 
         def prepare():
-            encode = _encoder(processor.value)
+            encode = _encoder(*vocabulary.value)
             return lambda texts: [lists(*encode(texts))]
 
         return derive(rows, ["text"], "ids array<int>", prepare, ENCODING_SLICE)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace ``ids`` by the ``decoded`` bytes, which need not be valid UTF-8 for a part of a text."""
-        tokens = _share(rows, self._tokens)
+        vocabulary = self._broadcast(rows)
 
-        def decode(ids: pa.Array) -> list[pa.Array]:
-            return [_decode(tokens.value, *flat_lists(ids))]
+        def prepare():
+            _, tokens = vocabulary.value
+            return lambda ids: [_decode(tokens, *flat_lists(ids))]
 
-        return derive(rows, ["ids"], "decoded binary", lambda: decode)
+        return derive(rows, ["ids"], "decoded binary", prepare)
 
     def round_trip(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``ids`` and the bytes ``decoded`` from them, in one pass."""
-        processor, tokens = _share(rows, self._processor), _share(rows, self._tokens)
+        vocabulary = self._broadcast(rows)
 
         def prepare():
-            encode = _encoder(processor.value)
+            processor, tokens = vocabulary.value
+            encode = _encoder(processor, tokens)
 
             def there_and_back(texts: pa.Array) -> list[pa.Array]:
                 ids, offsets = encode(texts)
-                return [lists(ids, offsets), _decode(tokens.value, ids, offsets)]
+                return [lists(ids, offsets), _decode(tokens, ids, offsets)]
 
             return there_and_back
 
         return derive(rows, ["text"], "ids array<int>, decoded binary", prepare, ENCODING_SLICE)
 
-
-def _share(rows: DataFrame, vocabulary) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(vocabulary)
+    def _broadcast(self, rows: DataFrame) -> Broadcast:
+        return rows.sparkSession.sparkContext.broadcast((self._processor, self._tokens))
 
 
 def _to_piece(token: bytes) -> str:
@@ -111,17 +113,18 @@ def _to_bytes(piece: str) -> bytes:
     return b"" if piece.isascii() else bytes(ord(character) - 0x100 for character in piece)
 
 
-def _encoder(processor: SentencePieceProcessor) -> Encoder:
-    split = regex.compile(SPLIT_PATTERN).findall
+def _encoder(processor: SentencePieceProcessor, tokens: pa.BinaryArray) -> Encoder:
+    # Regular expression engines differ in the Unicode version that they know. This one agrees with tiktoken's.
+    split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pre_tokens = list(map(split, texts.to_numpy(zero_copy_only=False)))
-        pieces = [_to_piece(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
+        pieces = [_to_piece(pre_token.encode()) for pre_token, _ in chain.from_iterable(pre_tokens)]
         ids = processor.encode(pieces, num_threads=1)
         offsets = offsets_of(list(map(len, ids)))[offsets_of(list(map(len, pre_tokens)))]
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets
 
-    return cached(encode)
+    return cached(encode, numbers(pc.binary_length(tokens)))
 
 
 def _decode(tokens: pa.BinaryArray, ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

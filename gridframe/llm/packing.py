@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gridframe.llm.arrays import binaries, flat_bytes, offsets_of, owners_of
+from gridframe.llm.arrays import binaries, offsets_of, owners_of
 from gridframe.llm.best_fit import BinPlan, size_histogram
 from gridframe.llm.configurations import solve_configurations
 from gridframe.llm.frames import slices, store, unwrap
-from gridframe.llm.token_cache import ENCODING_SLICE, Encoder, cached, safe_cuts
-
-_CHUNKS_PER_CALL = 128
+from gridframe.llm.token_cache import ENCODING_SLICE, Encoder, cached
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -159,12 +157,4 @@ def _encoder(tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> Encoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return ids, offsets_of([len(encoding) for encoding in encodings])
 
-    def encode_chunks(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Chunks that cannot affect each other share a call, and their tokens are told apart by their bytes."""
-        data, offsets = flat_bytes(chunks)
-        apart = ~safe_cuts(data)[offsets]
-        apart[::_CHUNKS_PER_CALL] = True
-        ids, _ = encode_texts(binaries(data, offsets[apart]).cast(pa.string()))
-        return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
-
-    return encode_texts if token_bytes is None else cached(encode_chunks)
+    return encode_texts if token_bytes is None else cached(encode_texts, token_bytes)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from gridframe.llm.arrays import binaries, flat_bytes
+from gridframe.llm.arrays import binaries, flat_bytes, offsets_of
 
 # The pre-tokens of byte-level BPE vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,40 +19,52 @@ ENCODING_SLICE = 4 << 20
 # Texts in; all their token ids in a row, and the offsets of each text, out.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_CHUNKS_PER_TEXT = 128
+
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _BEFORE_LAST_OF_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
 
-def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Whether each place in ``data``, its end included, has a space or line feed after a surely visible character."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
-    after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
-    cuts[after_wide[np.isin(data[after_wide - 2], _BEFORE_LAST_OF_SPACE)]] = False
-    return cuts
+def cached(encode: Encoder, token_bytes: np.ndarray, max_chunks: int = 750_000) -> Encoder:
+    """An encoder with the results of ``encode`` that remembers about ``max_chunks`` chunks before it starts afresh.
 
-
-def cached(encode: Encoder, max_chunks: int = 750_000) -> Encoder:
-    """An encoder with the results of ``encode`` that remembers about ``max_chunks`` chunks before it starts afresh."""
+    ``token_bytes`` tells how many bytes of text each token id stands for.
+    """
     known: dict[bytes, bytes] = {}
     known_bytes = 0
 
+    def encode_new(chunks: list[bytes]) -> np.ndarray:
+        """Chunks that cannot affect each other are encoded as one text, and their tokens told apart by their bytes."""
+        data, offsets = flat_bytes(pa.array(chunks, pa.binary()))
+        apart = ~_safe_cuts(data)[offsets]
+        apart[::_CHUNKS_PER_TEXT] = True
+        ids, _ = encode(binaries(data, offsets[apart]).cast(pa.string()))
+        return binaries(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)).to_numpy(zero_copy_only=False)
+
     def encode_by_chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         nonlocal known_bytes
         if len(known) > max_chunks or known_bytes > 32 * max_chunks:
             known.clear()
             known_bytes = 0
         data, text_offsets = flat_bytes(texts)
-        cuts = safe_cuts(data)
+        cuts = _safe_cuts(data)
         cuts[text_offsets] = True
         chunk_offsets = np.flatnonzero(cuts)
         chunks = binaries(data, chunk_offsets).dictionary_encode()
         vocabulary = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         if new := [chunk for chunk in vocabulary if chunk not in known]:
-            fresh = pa.array(new, pa.string())
-            known.update(zip(new, binaries(*encode(fresh)).to_numpy(zero_copy_only=False)))
-            known_bytes += fresh.nbytes
+            known.update(zip(new, encode_new(new)))
+            known_bytes += sum(map(len, new))
         ids, id_offsets = flat_bytes(pa.array(list(map(known.get, vocabulary)), pa.binary()).take(chunks.indices))
         return ids.view(np.int32), id_offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4
 
     return encode_by_chunk
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each place in ``data``, its end included, has a space or line feed after a surely visible character."""
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
+    cuts[after_wide[np.isin(data[after_wide - 2], _BEFORE_LAST_OF_SPACE)]] = False
+    return cuts

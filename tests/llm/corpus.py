@@ -26,9 +26,9 @@ ODD_TEXTS = [
     "one",
     "  leading and trailing  \n\n",
     "it's we'll THEY'RE 12345 67.8 ...!?",
-    "no\xa0break\xa0   wide　  spaces\x85   here   too   \x1c \x1f  x",
-    "nul\x00byte \x00 ﻿mark",
-    "日本語のテキスト 🙂👍🏽 é ÀÉÎ",
+    "no\xa0break\xa0 \u2003 wide\u3000  spaces\x85 \u2028 here\u1680  too\u205f  \x1c \x1f  x",
+    "nul\x00byte \x00 \ufeffmark",
+    "日本語のテキスト 🙂👍🏽 e\u0301 ÀÉÎ",
     "<|endoftext|> <unk> ▁ Ġ",
     "x" * 5000,
 ]

@@ -19,9 +19,10 @@ from tests.tables import rows_of
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(3)
-    signs = [*" \n\t\r'sdtl.1aéЖ日🙂\x00\x1c\x85\xa0     　​", "  ", "'ll", " '"]
+    signs = [*" \n\t\r'sdtl.1aéЖ日🙂\x00\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b", "  ", "'ll", " '"]
     jumbles = ["".join(chance.choices(signs, k=chance.randrange(40))) for _ in range(1500)]
-    return [*ODD_TEXTS, *jumbles, prose(chance, 60_000, "south")]
+    every_script = "".join(f"{chr(code)}'s " for code in range(0, 0x40000, 29) if not 0xD800 <= code < 0xE000)
+    return [*ODD_TEXTS, *jumbles, every_script, prose(chance, 60_000, "south")]
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
