@@ -49,6 +49,8 @@ _SETS = "doc_id long, size long, digest binary, signature long, tokens array<lon
 _FINGERPRINT_BITS = 56
 _EXACT_FREQUENCIES = 64
 
+_TILES_PER_SHARE = 16
+
 
 def jaccard_classes(
     documents: DataFrame,
@@ -197,7 +199,8 @@ def _tiles(sets: DataFrame, tile_sets: int, tile_tokens: int) -> DataFrame:
 def _meetings(tiled: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets (``node``) that each pair of tiles (``high``, ``low``) has to compare, by a join on prefix n-grams.
 
-    Two tiles meet over an n-gram if their sizes and the n-gram's best positions allow the threshold at all.
+    Two tiles meet over an n-gram if their sizes and the n-gram's best positions allow the threshold at all. An n-gram
+    that many tiles have is joined in as many salted shares as it takes to keep each small.
     """
     above, below = threshold.numerator, threshold.denominator
     postings = store(
@@ -211,12 +214,17 @@ def _meetings(tiled: DataFrame, threshold: Fraction) -> DataFrame:
             F.collect_list("node").alias("nodes"),
         )
     )
-    feasible = f"""a.token = b.token AND a.tile > b.tile
+    shares = postings.groupBy("token").count().where("count > 1")
+    shares = store(shares.selectExpr("token", f"ceil(count / {_TILES_PER_SHARE}) AS shares"))
+    shared = store(postings.join(shares, "token"))
+    probes = shared.selectExpr("*", "pmod(xxhash64(tile), shares) AS share")
+    partners = shared.selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+    feasible = f"""a.token = b.token AND a.share = b.share AND a.tile > b.tile
         AND {below} * least(a.largest, b.largest) >= {above} * greatest(a.smallest, b.smallest)
         AND {above + below} * least(a.rest, b.rest) >= {above} * (a.smallest + b.smallest)"""
     across = (
-        postings.alias("a")
-        .join(postings.alias("b"), F.expr(feasible))
+        probes.alias("a")
+        .join(partners.alias("b"), F.expr(feasible))
         .selectExpr("a.tile AS high", "b.tile AS low", "concat(a.nodes, b.nodes) AS nodes")
     )
     within = postings.where("size(nodes) > 1").selectExpr("tile AS high", "tile AS low", "nodes")

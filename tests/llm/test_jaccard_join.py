@@ -27,7 +27,7 @@ def alike(left, right, threshold):
     return bool(left) and len(left & right) >= threshold * len(left | right)
 
 
-@pytest.mark.parametrize("ngram, threshold, tile_sets", [(3, "0.9", 512), (5, "0.8", 7), (1, "0.5", 16)])
+@pytest.mark.parametrize("ngram, threshold, tile_sets", [(3, "0.9", 512), (5, "0.8", 7), (1, "0.5", 2)])
 def test_classes_match_all_pairs(spark, ngram, threshold, tile_sets):
     chance = random.Random(ngram)
     originals = [prose(chance, length) for length in (3, 8, 20, 45, 45, 90, 200, 200)]
