@@ -46,13 +46,16 @@ class Grid:
         for origin, offer in offers:
             sent = 0.0
             while need and offer - sent > _RESIDUE_MW and origin not in stranded:
-                target, path = (origin, []) if origin in need else self._nearest(origin, need, room, stranded)
-                if target is None:
-                    break
-                amount = min(offer - sent, need[target], *[room[arc] for arc in path])
-                for arc in path:
-                    room[arc] -= amount
-                    room[arc ^ 1] += amount
+                if origin in need:
+                    target, amount = origin, min(offer - sent, need[origin])
+                else:
+                    target, path = self._nearest(origin, need, room, stranded)
+                    if target is None:
+                        break
+                    amount = min(offer - sent, need[target], *[room[arc] for arc in path])
+                    for arc in path:
+                        room[arc] -= amount
+                        room[arc ^ 1] += amount
                 sent += amount
                 need[target] -= amount
                 if need[target] <= _RESIDUE_MW:

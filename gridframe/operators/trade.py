@@ -186,17 +186,17 @@ def _solve(
 ) -> Iterator[tuple[float, float, list[float]]]:
     """For each hour: the MW left unmet, the cost and the line flows when the offers are taken cheapest first."""
     grid = Grid(packed_lines)
-    feeders = _arrays(hours["feeders"]) if "feeders" in hours.column_names else None
-    for needed, offered in zip(_arrays(hours["needs"]), _arrays(hours["offers"])):
+    feeders = _records(hours["feeders"], 4) if "feeders" in hours.column_names else None
+    for (zones, needed), (costs, origins, offered) in zip(_records(hours["needs"], 2), _records(hours["offers"], 3)):
         if feeders:
-            grid = Grid(np.concatenate([packed_lines, next(feeders)]))
-        need = dict(needed.reshape(-1, 2).tolist())
-        stack = sorted(offered.reshape(-1, 3).tolist())
-        taken, flows = grid.serve(need, [offer[1:] for offer in stack], yielding)
-        yield sum(need.values()) - sum(taken), sum([offer[0] * mw for offer, mw in zip(stack, taken) if mw], 0.0), flows
+            grid = Grid(np.concatenate([packed_lines, np.transpose(next(feeders)).ravel()]))
+        taken, flows = grid.serve(dict(zip(map(int, zones), needed)), zip(map(int, origins), offered), yielding)
+        yield sum(needed) - sum(taken), sum([cost * mw for cost, mw in zip(costs, taken) if mw], 0.0), flows
 
 
-def _arrays(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    for chunk in column.chunks:
-        numbers = chunk.values.to_numpy()
-        yield from (numbers[start:end] for start, end in pairwise(chunk.offsets.to_pylist()))
+def _records(column: pa.ChunkedArray, width: int) -> Iterator[list[list[float]]]:
+    """Each hour's flat array as ``width`` lists, one per field, with the records in rising order."""
+    lists = column.combine_chunks()
+    fields, counts = lists.flatten().to_numpy().reshape(-1, width).T, lists.value_lengths().to_numpy() // width
+    fields = fields[:, np.lexsort([*fields[::-1], np.repeat(np.arange(len(counts)), counts)])].tolist()
+    return ([field[start:end] for field in fields] for start, end in pairwise([0, *np.cumsum(counts).tolist()]))

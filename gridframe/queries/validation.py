@@ -11,11 +11,10 @@ from gridframe.sources.tables import read_table
 def validate_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, missing columns and unreadable numbers in the raw cases."""
     raw = case_files.RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))
-    cells = case_files.checked_cells(raw.lines)
     return validation.file_findings(
-        case_files.missing_files(case_files.file_account(raw, cells.limit(0))),
+        case_files.missing_files(case_files.expected_files(raw)),
         case_files.missing_columns(raw.lines),
-        case_files.unreadable_numbers(raw.lines, cells),
+        case_files.unreadable_numbers(raw.lines, case_files.checked_cells(raw.lines)),
     )
 
 

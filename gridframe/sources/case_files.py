@@ -157,39 +157,36 @@ def case_settings(raw: RawCases, settings: DataFrame | None = None) -> DataFrame
     return cases if settings is None else cases.join(settings.selectExpr("case_id", *SETTINGS), CASE, "left")
 
 
+def expected_files(raw: RawCases) -> DataFrame:
+    """For every case and expected file, the ``revision`` read and its ``column_count``; nulls for an absent file."""
+    width = "coalesce(array_size(header), 0) AS column_count"
+    expected = raw.cases.selectExpr("case_id", f"explode(array({literals(layout.CASE_PATHS)})) AS file_path")
+    return expected.join(raw.lines.where("row_idx = 0").selectExpr(*FILE, "revision", width), FILE, "left")
+
+
 def file_account(raw: RawCases, cells: DataFrame) -> DataFrame:
-    """For every case and expected file, the revision read and its size and gaps; nulls for an absent file.
+    """``expected_files`` with the rows and gaps of those that are present.
 
     The hourly files are measured from their ``checked_cells``, so that they need not be cut up again.
     """
     filled = "size(array_remove(slice(cells, 1, size(header)), ''))"
-    found = (
-        stacked(
-            raw.lines.where("row_idx = 0").selectExpr(*FILE, "revision", "array_size(header) AS width"),
-            raw.lines.where("row_idx > 0 AND NOT wide").selectExpr(
-                *FILE, "true AS opens", f"size(header) - {filled} AS gaps", "size(cells) <> size(header) AS ragged"
-            ),
-            cells.selectExpr(
-                *_SHEET_FILE, "col_idx = 1 AS opens", "int(cell_value IS NULL AND unreadable IS NULL) AS gaps", "ragged"
-            ),
-        )
+    of_lists = raw.lines.where("row_idx > 0 AND NOT wide").selectExpr(
+        *FILE, "true AS opens", f"size(header) - {filled} AS gaps", "size(cells) <> size(header) AS ragged"
+    )
+    of_series = cells.selectExpr(
+        *_SHEET_FILE, "col_idx = 1 AS opens", "int(cell_value IS NULL AND unreadable IS NULL) AS gaps", "ragged"
+    )
+    counts = {"row_count": "count_if(opens)", "null_cells": "sum(gaps)", "ragged_rows": "count_if(opens AND ragged)"}
+    if_present = (f"if(max(column_count) >= 0, coalesce({count}, 0), NULL) AS {name}" for name, count in counts.items())
+    return (
+        stacked(expected_files(raw), of_lists, of_series)
         .groupBy(*FILE)
-        .agg(
-            *exprs(
-                "max(revision) AS revision",
-                "coalesce(max(width), 0) AS column_count",
-                "count_if(opens) AS row_count",
-                "coalesce(sum(gaps), 0) AS null_cells",
-                "count_if(opens AND ragged) AS ragged_rows",
-            )
-        )
+        .agg(*exprs("max(revision) AS revision", "max(column_count) AS column_count", *if_present))
     )
-    expected = raw.cases.selectExpr("case_id", f"explode(array({literals(layout.CASE_PATHS)})) AS file_path")
-    return expected.join(found, FILE, "left")
 
 
 def missing_files(account: DataFrame) -> DataFrame:
-    """The required files of a ``file_account`` that are absent or have no lines."""
+    """The required ones of ``expected_files``, or of a ``file_account``, that are absent or have no lines."""
     return account.where(f"{one_of('file_path', layout.REQUIRED_PATHS)} AND coalesce(column_count, 0) = 0")
 
 
