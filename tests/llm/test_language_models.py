@@ -89,7 +89,7 @@ def test_sharded_scores_equal_textbook_kneser_ney(spark, order, blocks_per_repli
         (key, len(data), pytest.approx(-sum(math.log2(probability(gram)) for gram in grams_of(data, order))))
         for key, data in enumerate(map(utf8, texts))
     ]
-    assert rows_of(scores) == expected
+    assert rows_of(scores, "key", "size", "bits") == expected
 
 
 def test_a_word_echoes_only_the_one_before_it_in_its_own_text():
