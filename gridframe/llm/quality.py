@@ -1,6 +1,6 @@
 """A quality classifier: perplexity under a model of trusted text, against a limit for each language."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.frames import among, store
@@ -42,7 +42,9 @@ def classify_quality(
 
     samples = scores.where(held_out(F.col("text_hash")) & F.isnotnull("entropy")).join(trusted_ids, "doc_id", "semi")
     own_and_all = samples.selectExpr("explode(array_distinct(array(lang, NULL))) AS lang", "entropy")
-    usual = store(_quantiles(own_and_all, quantile))
+    # In steps of a thousandth of a bit, the exact quantile needs only a small histogram, however many rows there are.
+    steps = F.percentile(F.ceil(F.col("entropy") * _STEPS_PER_BIT), quantile)
+    usual = store(own_and_all.groupBy("lang").agg((steps / _STEPS_PER_BIT).alias("usual")))
     overall = usual.where("lang IS NULL").agg(F.max("usual")).first()[0]
     return (
         scores.join(usual, "lang", "left")
@@ -51,16 +53,3 @@ def classify_quality(
         .withColumn("keep", F.expr(f"(perplexity > max_perplexity) IS NOT TRUE AND (echo <= {max_echo}) IS TRUE"))
         .select("doc_id", "lang", "perplexity", "max_perplexity", "echo", "keep", "text_hash")
     )
-
-
-def _quantiles(samples: DataFrame, quantile: float) -> DataFrame:
-    """The quantile of ``entropy`` per language, rounded up to a thousandth of a bit, from a histogram of all rows."""
-    language = Window.partitionBy("lang")
-    return (
-        samples.groupBy("lang", F.ceil(F.col("entropy") * _STEPS_PER_BIT).alias("step"))
-        .count()
-        .withColumn("share", F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language))
-        .where(F.col("share") >= quantile)
-        .groupBy("lang")
-        .agg((F.min("step") / _STEPS_PER_BIT).alias("usual"))
-    )
