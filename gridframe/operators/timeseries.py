@@ -162,9 +162,9 @@ def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar:
 
 def forecast_windows(
     hours: DataFrame,
-    series: Sequence[str],
-    values: Sequence[str],
     layouts: Mapping[str, tuple[int | None, int | None]] = FORECAST_LAYOUTS,
+    series: Sequence[str] = ("zone_no",),
+    values: Sequence[str] = ("demand_mw",),
 ) -> DataFrame:
     """Cut any hourly ``values`` into look-ahead windows of ``horizon`` hours that start every ``interval`` hours.
 

@@ -49,7 +49,7 @@ def regulation_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zonal load in look-ahead blocks: one per year, and overlapping days."""
-    return timeseries.forecast_windows(GridModel.from_parquet(spark, data_dir).loads, ["zone_no"], ["demand_mw"])
+    return timeseries.forecast_windows(GridModel.from_parquet(spark, data_dir).loads)
 
 
 def availability_reserve_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def availability_reserve_windows(spark: SparkSession, data_dir: str) -> DataFram
         model.availability.selectExpr(*HOUR, *place, "kind", "resource AS series", "cf", "available_mw AS mw"),
         reserve.selectExpr(*HOUR, *place, "'requirement' AS kind", "'regulation' AS series", "requirement_mw AS mw"),
     )
-    return timeseries.forecast_windows(hours, ["kind", "series"], ["cf", "mw"])
+    return timeseries.forecast_windows(hours, series=["kind", "series"], values=["cf", "mw"])
 
 
 def series_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
