@@ -93,10 +93,11 @@ def _without_twins(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fragments that have to go on, and those that another document has word for word, without their text.
 
     Such twins recur at every length that fits into them. One document's copy goes on, for other fragments to meet.
+    The holders are stored before the join, or Spark could not split a fragment that very many documents have.
     """
     named = fragments.withColumn("digest", F.unhex(F.md5("text")))
     holders = named.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    marked = named.join(holders.where("first < last").hint("merge"), "digest", "left")
+    marked = named.join(store(holders.where("first < last")).hint("merge"), "digest", "left")
     marked = store(marked.withColumn("text", F.expr("if(doc_id > first, NULL, text)")).drop("digest", "last"))
     return marked.dropna(subset="text").drop("first"), marked.dropna(subset="first").drop("first", "text")
 
