@@ -172,7 +172,7 @@ def _joinable(sets: DataFrame, distinct_sets: DataFrame, threshold: Fraction) ->
     return (
         sets.where("size(tokens) > 0")
         .selectExpr("doc_id AS node", "size", "signature", "tokens")
-        .join(distinct_sets.drop("digest"), "node")
+        .join(distinct_sets.drop("digest").hint("merge"), "node")
         .withColumn("tokens", F.expr(f"if(copies > 1, filter(tokens, token -> token >= {exclusive}), tokens)"))
         .withColumn("prefix", F.expr(f"int(size(tokens) - {least_overlap} + 1)"))
         .where("prefix > 0")
@@ -244,7 +244,7 @@ def _verify(tiled: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataF
             yield link_summary(numbers(pair["node"]), numbers(pair["copies"]), *links)
 
     return (
-        meetings.join(tiled.drop("prefix"), "node")
+        meetings.join(tiled.drop("prefix").hint("merge"), "node")
         .repartition(task_count(tiled.sparkSession), "high", "low")
         .sortWithinPartitions("high", "low", "tile", "node")
         .mapInArrow(compare, LINK_SUMMARY)
