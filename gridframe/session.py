@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     # Most jobs share their first stages. Under equal class names they share the compiled code, too.
     "spark.sql.codegen.useIdInClassName": "false",
-    # Adaptive execution describes the whole plan anew after every stage, which takes seconds in the long form.
-    "spark.sql.ui.explainMode": "SIMPLE",
     # Rows reach partitioned tables already gathered by folder, so the writer need not sort them again.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Alert keys are remembered for good, so they belong on disk and not on the heap.
