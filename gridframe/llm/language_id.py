@@ -21,6 +21,7 @@ from gridframe.llm.frames import derive, store
 
 UNDETERMINED = "und"
 
+_GRADES_PER_DOUBLING = 4
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -57,16 +58,19 @@ class LanguageModel:
             .agg(F.sum("count").alias("count"))
         )
         share = max_nodes // max(nodes.where("level = 0").select("label").distinct().count(), 1)
-        at_least_as_common = F.sum("nodes").over(Window.partitionBy("label").orderBy(F.desc("count")))
+        nodes = nodes.withColumn("grade", F.floor(F.log2("count") * _GRADES_PER_DOUBLING))
+        at_least_as_common = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("grade")))
         floors = (
-            nodes.groupBy("label", "count")
-            .agg(F.count("*").alias("nodes"))
+            nodes.groupBy("label", "grade")
+            .count()
             .withColumn("nodes", at_least_as_common)
             .where(f"nodes <= {share}")
             .groupBy("label")
-            .agg(F.min("count").alias("floor"))
+            .agg(F.min("grade").alias("floor"))
         )
-        kept = nodes.join(floors, "label").where("count >= floor").drop("floor").toArrow().sort_by("gram")
+        # Only a language that keeps a node has a floor, so there are at most ``max_nodes`` floors to broadcast.
+        kept = nodes.join(F.broadcast(floors), "label").where("grade >= floor").drop("grade", "floor")
+        kept = kept.toArrow().sort_by("gram")
         languages = sorted(kept["label"].unique().to_pylist())
         return cls(depth, {lang: _tree(kept.filter(pc.field("label") == lang), depth) for lang in languages})
 
