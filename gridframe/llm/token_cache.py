@@ -14,7 +14,7 @@ from gridframe.llm.arrays import binaries, flat_bytes, offsets_of
 # The pre-tokens of byte-level BPE vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODING_SLICE = 4 << 20
+ENCODING_SLICE = 2 << 20
 
 # Texts in; all their token ids in a row, and the offsets of each text, out.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
