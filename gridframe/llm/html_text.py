@@ -8,6 +8,7 @@ region that holds most of it is widened to its element, so that the headings and
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ _ARTICLES = ("article", "main")
 _PAGE = ("", "html", "body")
 _FAVOUR = 3
 _BOX_LINES = 4
+_BYLINE_CHARS = 48
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -51,7 +54,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         if not chosen and (title := _title_before(lines, home)):
             chosen.append(title)
         chosen += _article_lines(lines, content, home)
-    return "\n\n".join(line.text for line in chosen)
+    return "\n\n".join(line.text for line in _without_remarks(lines, chosen))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -81,11 +84,12 @@ def _container(line: Line) -> Element:
 def _main_region(lines: list[Line], content: np.ndarray) -> list[Element]:
     """The container with the most content, widened to the article around it or else to its like siblings.
 
-    Content counts for more where the page declares an article, and under a main heading.
+    Content counts for more where the page declares an article and under a main heading, and for less under a byline.
     """
     weights: Counter[Element] = Counter()
     for at in np.flatnonzero(content):
-        weights[_container(lines[at])] += content[at]
+        signed = _signed_box(lines, lines[at])
+        weights[signed or _container(lines[at])] += content[at] / (_FAVOUR if signed else 1)
 
     def merit(container: Element) -> float:
         headed = (_title_before(lines, container) or lines[container.first]).block.tag == "h1"
@@ -134,8 +138,8 @@ def _title_before(lines: list[Line], home: Element) -> Line | None:
 def _article_lines(lines: list[Line], content: np.ndarray, home: Element) -> Iterator[Line]:
     """The lines of a region that read as its text, going by the characters of ``content`` in each.
 
-    Links are left out, and so are nested articles, small boxes around a link (teasers and comments), and stray labels
-    in elements of a kind that carries little of the content.
+    Links are left out, and so are nested articles, small boxes around a link (teasers and comments), headings over
+    nothing but links, and stray labels in elements of a kind that carries little of the content.
     """
     own, carried = range(home.first, home.end), Counter()
     for at in own:
@@ -146,10 +150,47 @@ def _article_lines(lines: list[Line], content: np.ndarray, home: Element) -> Ite
         is_boxed = is_small and any(map(_is_link, lines[box.first : box.end])) and block.tag not in TABLE
         if block.furniture or block.article is not home.article or block.tag != "h1" and (is_boxed or _is_link(line)):
             continue
+        if (below := _headed_by(lines, line)) and all(map(_is_link, below)):
+            continue
         carries_text = 4 * carried[block.tag] >= carried.total() and (content[at] or home.tag not in _PAGE)
         if block.tag in PROSE or block.tag in TABLE or carries_text or block is home and content[at]:
             yield line
 
 
+def _signed_box(lines: list[Line], line: Line) -> Element | None:
+    """The small box around a line, if it is shaped like a reader's remark: a short byline, and then a paragraph."""
+    box = line.block if line.block.end - line.block.first > 1 else line.block.parent
+    if box and (box.tag == "div" or box.tag == "li" and not box.article) and 1 < box.end - box.first <= _BOX_LINES:
+        byline, opening = lines[box.first : box.first + 2]
+        is_byline = byline.block.tag in ("div", "li") and len(byline.text) <= _BYLINE_CHARS
+        if is_byline and opening.block.tag == "p" and not _title_before(lines, box):
+            return box
+    return None
+
+
+def _without_remarks(lines: list[Line], chosen: list[Line]) -> list[Line]:
+    """``chosen`` without the thread of signed boxes at its end and the heading of that thread.
+
+    A single signed box is a thread only under a heading of its own, and a text that is all thread stays.
+    """
+    end, thread = len(chosen), set()
+    while end and (box := _signed_box(lines, chosen[end - 1])):
+        end -= 1
+        thread.add(box)
+    if not thread or all(line.block.tag in ("h1", *_SUBHEADINGS) for line in chosen[:end]):
+        return chosen
+    if any(line is chosen[end] for line in _headed_by(lines, chosen[end - 1])):
+        return chosen[: end - 1]
+    return chosen[:end] if len(thread) > 1 else chosen
+
+
+def _headed_by(lines: list[Line], line: Line) -> list[Line]:
+    """The other lines of the container that a subheading opens; none for any other line."""
+    if line.block.tag not in _SUBHEADINGS:
+        return []
+    box = _container(line)
+    return lines[box.first + 1 : box.end] if lines[box.first] is line else []
+
+
 def _is_link(line: Line) -> bool:
     return line.plain_chars <= len(line.text) * (0.2 if line.block.tag == "p" else 0.5)

@@ -17,6 +17,7 @@ BODY = "".join(f"<{tag}>{text}</{tag}>" for tag, text in zip("h1 p p p p h2 p p"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(9)) + "</ul>"
 REMARK = prose(CHANCE, 45, "south")
 COMMENT = f'<div><a href="/reader">A reader</a> <span>today</span><p>{REMARK}</p><a href="#">Reply</a></div>'
+SIGNED = f"<b>A reader</b> <span>today</span><p>{REMARK}</p>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}<footer>By us</footer>
@@ -38,6 +39,10 @@ LAYOUTS = {
     "title_outside": f"<div>{LINKS}</div>{BODY.replace('</h1>', '</h1><div>')}</div>",
     "comments_inside": f"<article>{BODY.replace('<h2>', '<div>Buy now</div><h2>')}<div>{COMMENT * 3}</div></article>",
     "comments_beside": f"<main><div>{BODY}</div><div>{COMMENT * 3}</div></main>",
+    "unlinked_comments": f"<div>{BODY}<div><h3>Your views</h3>{f'<div>{SIGNED}</div>' * 3}</div></div>",
+    "one_unlinked_comment": f"<article>{BODY}<div><h3>Your views</h3><div>{SIGNED}</div></div></article>",
+    "long_listed_thread": f"<div><div>{BODY}</div><div><h3>Your views</h3><ol>{f'<li>{SIGNED}' * 40}</ol></div></div>",
+    "headed_links": f"<article>{BODY.replace('<h2>', f'<div><h3>Read on</h3>{LINKS}</div><h2>')}</article>",
     "interrupted": "<article>"
     + BODY.replace("<h2>", f'<div class="ad-slot">{REMARK}</div><form>Your mail <input></form>{LINKS}<h2>')
     + f'<p hidden>{REMARK}</p><div style="display: none">{REMARK}</div><noscript>Allow scripts</noscript></article>',
@@ -50,6 +55,20 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- note -->{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        (f"<div><p>{REMARK}</p><div><b>Note</b><p>Mind.</p></div><p>End.</p></div>", [REMARK, "Mind.", "End."]),
+        (f"<h1>Title</h1><div><div>By us</div><p>{REMARK}</p></div>", ["Title", REMARK]),
+        (f"<article><p>{REMARK}<ol><li>One<p>Cut.<li>Two<p>Fry.</ol>", [REMARK, "One", "Cut.", "Two", "Fry."]),
+        (f"<article><header><h2>Title</h2><div>By us</div></header><p>{REMARK}", ["Title", REMARK]),
+    ],
+    ids=["note", "byline", "steps", "header"],
+)
+def test_labelled_parts_of_an_article_are_not_taken_for_remarks(page, blocks):
+    assert main_text(page) == "\n\n".join(blocks)
+
+
 def test_references_are_decoded_once_and_inline_markup_leaves_no_trace():
     page = """<article><p>  Fish &amp; ch<i>ips</i>,\n\t<a href="/">caf&eacute;</a> &#8364;5<br>&amp;lt; 1 < 2 </p>
         <ul><li>one<li>two</ul><pre>a\n  b</pre></article>"""
