@@ -41,6 +41,16 @@ def shard_evenly(
     return _shard(rows, group, size, order, precision_bits, lambda histogram: tightest_plan(histogram, shard_count))
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write rows that have ``shard`` and ``slot`` as Parquet, one folder ``shard=<n>`` each, under the new ``path``.
+
+    A shard's files, taken in the order of their names, hold its rows in the order of their slots. Tasks write ranges
+    of slots, so a large shard is written by many. A ``path`` that exists is refused, and no rows give no folders.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path, mode="errorifexists")
+
+
 def tightest_plan(histogram: dict[int, int], bin_count: int) -> BinPlan:
     """Search upwards from an even share, in doubling steps and then by bisection, for a capacity that suffices."""
 

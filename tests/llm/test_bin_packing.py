@@ -5,15 +5,18 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from gridframe.llm.balanced_tree import BalancedTree
 from gridframe.llm.best_fit import BinPlan, seats
 from gridframe.llm.configurations import solve_configurations
 from gridframe.llm.packing import assemble_sequences, linear_grouping, pack_pieces
-from gridframe.llm.sharding import shard_by_capacity, shard_evenly
+from gridframe.llm.sharding import shard_by_capacity, shard_evenly, write_shards
+from tests import tables
 from tests.llm.corpus import cluttered, table
 from tests.tables import rows_of
 
@@ -125,6 +128,19 @@ def test_even_shards_around_a_group_that_holds_a_third_of_the_rows(spark):
     assert sum(map(len, slots.values())) == 3000 and all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_shards_are_written_in_slot_order_and_a_large_one_by_many_tasks(spark, tmp_path):
+    sharded = spark.range(2000).selectExpr("int(id < 100) AS shard", "if(id < 100, id, 1999 - id) AS slot")
+    with tables.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_shards(sharded, f"{tmp_path}/shards")
+    files = [sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")) for shard in range(2)]
+    slots = [[slot for file in own for slot in pq.read_table(file)["slot"].to_pylist()] for own in files]
+    assert slots == [list(range(1900)), list(range(100))] and len(files[0]) > 4
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded, f"{tmp_path}/shards")
+    write_shards(sharded.limit(0), f"{tmp_path}/none")
+    assert not list(tmp_path.glob("none/shard=*"))
+
+
 def test_nothing_to_pack(spark):
     assert pack_pieces(table(spark, PIECES, [])).collect() == []
     assert shard_evenly(table(spark, MEMBERS, []), "owner", "size", ["doc_id"], 4).collect() == []
