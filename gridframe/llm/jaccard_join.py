@@ -6,8 +6,9 @@
 4. Each pair of tiles that met runs the length, positional and suffix filters and verifies what is left. A pair of
    sets belongs to one pair of tiles, so it is verified once.
 
-Pairs never become rows: a task reports each set's number of links and one set that it is connected to. The work is
-quadratic only in the size of a group of distinct sets that are really alike, and it is spread over the tile pairs.
+Pairs never become rows: a task reports each set's number of links and one set that it is connected to. Counting the
+links is quadratic in a group of distinct sets that are really alike, and is spread over the tile pairs. Where only
+the groups are wanted, sets that are connected already are not compared, and such a group takes linear work.
 """
 
 from collections.abc import Iterator
@@ -34,10 +35,11 @@ from gridframe.llm.arrays import (
     opens_run,
     run_sums,
 )
-from gridframe.llm.components import LINK_SUMMARY, classes, link_summary
+from gridframe.llm.components import LINK_SUMMARY, classes, connected_components, link_summary
 from gridframe.llm.exchange import Blocks, answer, block_count, fingerprint_shards
 from gridframe.llm.frames import store, task_count
-from gridframe.llm.set_filters import RankedSets, prefix_lengths, similar_pairs
+from gridframe.llm.prefix_index import PrefixIndex
+from gridframe.llm.set_filters import RankedSets, Settled, prefix_lengths, similar_pairs
 from gridframe.llm.words import window_fingerprints, word_fingerprints
 
 # Within a shard, frequencies are kept by 32 bits of the fingerprint. N-grams that agree in them share a frequency,
@@ -49,8 +51,6 @@ _SETS = "doc_id long, size long, digest binary, signature long, tokens array<lon
 _FINGERPRINT_BITS = 56
 _EXACT_FREQUENCIES = 64
 
-_TILES_PER_SHARE = 16
-
 
 def jaccard_classes(
     documents: DataFrame,
@@ -59,6 +59,7 @@ def jaccard_classes(
     block_bytes: int = 6 << 20,
     tile_sets: int = 512,
     tile_tokens: int = 200_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per ``doc_id``: its ``n_shingles``, the ``n_links`` to other documents, and the smallest id it reaches.
 
@@ -66,6 +67,7 @@ def jaccard_classes(
     runs of ``ngram`` words, or its whole sequence if it has fewer. Two documents link if the Jaccard similarity of
     their sets is ``threshold`` or more, and ``component_id`` is the smallest ``doc_id`` that links lead to. A tile has
     at most ``tile_sets`` sets and about ``tile_tokens`` n-grams; like ``block_bytes``, they never change the result.
+    Without ``count_links`` there is no ``n_links``, and the other columns are the same.
 
     Null, empty or blank text has an empty set and links with nothing. Rows with the same ``doc_id`` are one document
     with the union of their sets, and rows without one are left out. Other columns are ignored. No rows give no rows.
@@ -79,17 +81,15 @@ def jaccard_classes(
         sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     tiled = store(_tiles(_joinable(sets, distinct_sets, ratio), tile_sets, tile_tokens))
-    labels = classes(distinct_sets, _verify(tiled, _meetings(tiled, ratio), ratio))
-    return (
-        sets.select("doc_id", "size", "digest")
-        .join(labels, "digest", "left")
-        .selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(n_links, 0) AS n_links",
-        )
-    )
+    index = PrefixIndex.build(tiled, ratio)
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+    if count_links:
+        labels = classes(distinct_sets, _verify(tiled, index.all_meetings(), ratio))
+        columns.append("coalesce(n_links, 0) AS n_links")
+    else:
+        labels = distinct_sets.join(_roots(tiled, index), "node", "left")
+        labels = labels.withColumn("component_id", F.coalesce("root", "node"))
+    return sets.select("doc_id", "size", "digest").join(labels, "digest", "left").selectExpr(*columns)
 
 
 def _shingle_sets(block: pa.Table, ngram: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -196,51 +196,33 @@ def _tiles(sets: DataFrame, tile_sets: int, tile_tokens: int) -> DataFrame:
     return ordered.mapInArrow(cut, StructType([*ordered.schema, StructField("tile", LongType())]))
 
 
-def _meetings(tiled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets (``node``) that each pair of tiles (``high``, ``low``) has to compare, by a join on prefix n-grams.
-
-    Two tiles meet over an n-gram if their sizes and the n-gram's best positions allow the threshold at all. An n-gram
-    that many tiles have is joined in as many salted shares as it takes to keep each small.
-    """
-    above, below = threshold.numerator, threshold.denominator
-    postings = store(
-        tiled.selectExpr("tile", "node", "size", "size(tokens) AS stored", "slice(tokens, 1, prefix) AS prefix")
-        .selectExpr("tile", "node", "size", "stored", "posexplode(prefix) AS (place, token)")
-        .groupBy("token", "tile")
-        .agg(
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.max(F.expr("bigint(stored - place)")).alias("rest"),
-            F.collect_list("node").alias("nodes"),
-        )
-    )
-    shares = postings.groupBy("token").count().where("count > 1")
-    shares = store(shares.selectExpr("token", f"ceil(count / {_TILES_PER_SHARE}) AS shares"))
-    shared = store(postings.join(shares, "token"))
-    probes = shared.selectExpr("*", "pmod(xxhash64(tile), shares) AS share")
-    partners = shared.selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
-    feasible = f"""a.token = b.token AND a.share = b.share AND a.tile > b.tile
-        AND {below} * least(a.largest, b.largest) >= {above} * greatest(a.smallest, b.smallest)
-        AND {above + below} * least(a.rest, b.rest) >= {above} * (a.smallest + b.smallest)"""
-    across = (
-        probes.alias("a")
-        .join(partners.alias("b"), F.expr(feasible))
-        .selectExpr("a.tile AS high", "b.tile AS low", "concat(a.nodes, b.nodes) AS nodes")
+def _roots(tiled: DataFrame, index: PrefixIndex) -> DataFrame:
+    """Each linked ``node`` but the smallest of its component, with that ``root``, without verifying every link."""
+    if index.crowded.isEmpty():
+        return connected_components(_verify(tiled, index.all_meetings(), index.threshold))
+    first = store(index.first_meetings())
+    roots = connected_components(_verify(tiled, first, index.threshold))
+    labelled = tiled.select("tile", "node").join(roots, "node", "left")
+    labelled = store(labelled.withColumn("root", F.coalesce("root", "node")))
+    remaining = (
+        index.remaining_meetings(labelled)
+        .join(first.withColumn("met", F.lit(True)), ["high", "low", "node"], "left")
+        .fillna(False, "met")
+        .join(labelled.drop("tile"), "node")
     )
-    within = postings.where("size(nodes) > 1").selectExpr("tile AS high", "tile AS low", "nodes")
-    members = F.array_distinct(F.flatten(F.collect_set("nodes")))
-    pairs = across.union(within).groupBy("high", "low").agg(members.alias("nodes"))
-    return pairs.select("high", "low", F.explode("nodes").alias("node"))
+    return connected_components(roots.unionByName(_verify(tiled, remaining, index.threshold).drop("links")))
 
 
 def _verify(tiled: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The link summaries of all tile pairs."""
+    """The link summaries of all tile pairs. If ``meetings`` has ``root`` and ``met``, settled pairs are passed over."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in groups(batches, "high", "low"):
             tile = numbers(pair["tile"])
             sets = RankedSets(*flat_lists(pair["tokens"]), numbers(pair["size"]))
-            links = similar_pairs(sets, np.flatnonzero(tile == tile[-1]), np.flatnonzero(tile == tile[0]), threshold)
+            settled = Settled(numbers(pair["root"]), numbers(pair["met"])) if "root" in pair.schema.names else None
+            sides = np.flatnonzero(tile == tile[-1]), np.flatnonzero(tile == tile[0])
+            links = similar_pairs(sets, *sides, threshold, settled)
             yield link_summary(numbers(pair["node"]), numbers(pair["copies"]), *links)
 
     return (

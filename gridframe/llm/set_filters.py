@@ -21,6 +21,17 @@ class RankedSets(NamedTuple):
     sizes: np.ndarray
 
 
+class Settled(NamedTuple):
+    """What an earlier pass found. Sets with equal ``roots`` are connected, and two that ``met`` were compared."""
+
+    roots: np.ndarray
+    met: np.ndarray
+
+    def open_among(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` whose link with ``probe`` is unknown and would join two components."""
+        return others[(self.roots[others] != self.roots[probe]) & ~(self.met[others] & self.met[probe])]
+
+
 def prefix_lengths(sizes: np.ndarray, stored: np.ndarray, threshold: Fraction) -> np.ndarray:
     """How many stored tokens lie in the prefix, of which any two sets that reach ``threshold`` share a token."""
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -28,7 +39,7 @@ def prefix_lengths(sizes: np.ndarray, stored: np.ndarray, threshold: Fraction) -
 
 
 def similar_pairs(
-    sets: RankedSets, probes: np.ndarray, indexed: np.ndarray, threshold: Fraction
+    sets: RankedSets, probes: np.ndarray, indexed: np.ndarray, threshold: Fraction, settled: Settled | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of one set in ``probes`` and an earlier one in ``indexed`` whose similarity reaches ``threshold``."""
     vocabulary, tokens = np.unique(sets.tokens, return_inverse=True)
@@ -54,6 +65,8 @@ def similar_pairs(
         # Prefix and length filters: a common prefix token, and sizes that allow the threshold.
         others = np.flatnonzero(overlap)
         others = others[below * np.minimum(sizes[others], size) >= above * np.maximum(sizes[others], size)]
+        if settled:
+            others = settled.open_among(probe, others)
         if not len(others):
             continue
         place_in_probe[own] = np.arange(len(own))

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from gridframe.llm.arrays import offsets_of
 from gridframe.llm.components import connected_components
 from gridframe.llm.jaccard_join import jaccard_classes
-from gridframe.llm.set_filters import RankedSets, similar_pairs
+from gridframe.llm.prefix_index import PrefixIndex
+from gridframe.llm.set_filters import RankedSets, Settled, similar_pairs
 from tests import tables
 from tests.llm.corpus import ODD_TEXTS, TEXTS, cluttered, edited, linked_classes, prose, table, words_of
 from tests.tables import rows_of
@@ -42,6 +43,37 @@ def test_classes_match_all_pairs(spark, ngram, threshold, tile_sets):
     assert rows_of(classes, "doc_id", "n_shingles", "n_links", "component_id") == expected
 
 
+def test_groups_match_all_pairs_when_links_are_not_counted(spark):
+    chance = random.Random(8)
+    original = prose(chance, 60)
+    rival = edited(chance, original, 6)
+    texts = [edited(chance, text, chance.randrange(1, 5)) for text in [original, original, rival] * 110] + ODD_TEXTS
+    sets = {doc_id: shingles(text, 3) for doc_id, text in enumerate(texts)}
+    links = [pair for pair in combinations(sets, 2) if alike(*map(sets.get, pair), Fraction("0.8"))]
+    expected = [(doc_id, len(sets[doc_id]), root) for doc_id, (_, root) in linked_classes(sets, links).items()]
+    documents = table(spark, TEXTS, enumerate(texts))
+    assert rows_of(jaccard_classes(documents, 3, 0.8, tile_sets=2, count_links=False)) == expected
+
+
+def test_a_large_group_meets_along_a_tree_and_then_only_its_strays(spark):
+    tiles = 400
+    sets = ["id AS node", "id AS tile", "10L AS size", "sequence(1L, 10L) AS tokens", "3 AS prefix"]
+    index = PrefixIndex.build(spark.range(tiles).selectExpr(*sets), Fraction("0.8"))
+    first = set(rows_of(index.first_meetings(), "high", "low"))
+    degrees, roots = zip(*linked_classes(range(tiles), first).values())
+    assert len(first) == tiles - 1 and set(roots) == {0} and max(degrees) < tiles / 5
+    labelled = spark.range(tiles).selectExpr("id AS node", "id AS tile", "if(id = 7, id, 0) AS root")
+    remaining = set(rows_of(index.remaining_meetings(labelled), "high", "low"))
+    assert remaining == {(max(tile, 7), min(tile, 7)) for tile in range(tiles) if tile != 7}
+
+
+def test_pairs_that_are_connected_or_were_compared_are_passed_over():
+    sizes, everyone = np.ones(4, int), np.arange(4)
+    settled = Settled(roots=np.array([0, 0, 2, 3]), met=np.array([True, False, True, False]))
+    pairs = similar_pairs(RankedSets(sizes, offsets_of(sizes), sizes), everyone, everyone, Fraction(1), settled)
+    assert list(zip(*pairs)) == [(2, 1), (3, 0), (3, 1), (3, 2)]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=9), st.integers(1, 10))
 def test_filters_lose_no_pair_and_report_each_once(sets, tenths):
