@@ -3,6 +3,9 @@
 A stage is a function ``(spark, docs, sf_dir)``. ``sf_dir`` is the folder of Parquet tables that holds ``documents`` and
 ``labels``. All stages but the last return the columns of their input. Decisions grow with the corpus, so they are
 merged with the documents and never broadcast.
+
+In every stage, texts of any length are read whole, further columns pass through whatever their names (the last stage
+ignores them), and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,11 +20,16 @@ from gridframe.llm.substring_dedup import strip_repeats
 from gridframe.llm.tables import read_table, tokenizer_file, trusted_ids
 
 MIN_LANGUAGE_SCORE = 0.65
+MAX_BITS_PER_BYTE = 8
 PASSAGE_WORDS = 50
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that read unlike those labelled good, and those with null or empty text."""
+    """Drop the documents that read unlike those labelled good, and those with null or empty text.
+
+    A document exactly at its limit stays, and a null ``lang`` takes the limit of all languages. A null ``doc_id`` is
+    judged like any other. Rows with the same id and text stay or go together.
+    """
     rejected = classify_quality(docs, trusted_ids(spark, sf_dir)).where("NOT keep").select("doc_id", "text_hash")
     same_row = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
     return unwrap(wrap(docs).join(rejected.hint("merge"), same_row, "left_anti"))
@@ -30,25 +38,34 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, or that are not clearly in one of the languages named in ``lang``.
 
-    If no document names a language, none is known and none stays.
+    The score only compares the known languages with each other, so a text also goes if the best of them cannot
+    compress it. Null or empty text goes, and so does a tie. A row with a null ``lang`` teaches nothing but is judged,
+    and repeated rows are judged alike. If no document names a language, none is known and none stays.
     """
     predicted = LanguageModel.fit(docs).predict(wrap(docs).select("row", "row.text"))
-    return unwrap(predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
+    return unwrap(predicted.where((F.col("lang_pred") != UNDETERMINED) & is_clear))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents whose five-word shingles are 80 percent alike, keep the one with the smallest id.
 
-    Of rows with the same id the first by text stays, and rows without an id go.
+    Exactly 80 percent is alike. Null or empty text is like no other and stays. Of rows with the same id the first by
+    text stays, and rows without an id go.
     """
-    firsts = jaccard_classes(docs, ngram=5, threshold=0.8).where("doc_id = component_id").select("doc_id")
+    classes = jaccard_classes(docs, ngram=5, threshold=0.8, count_links=False)
+    firsts = classes.where("doc_id = component_id").select("doc_id")
     kept = wrap(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id").join(firsts.hint("merge"), "doc_id", "semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
     return unwrap(kept.withColumn("copy", copy).where("copy = 1"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has, and drop documents that lose every word."""
+    """Cut passages of 50 words or more that an earlier document has, and drop documents that lose every word.
+
+    ``n_chars`` follows the new text. Null or empty text and rows without an id stay as they are, and rows with the same
+    id take nothing from each other.
+    """
     texts = wrap(docs).select("row.doc_id", "row.text", F.col("row").withField("text", F.lit("")).alias("row"))
     stripped = strip_repeats(texts, PASSAGE_WORDS, first_length=13, max_length=PASSAGE_WORDS)
     left = stripped.where("n_removed = 0 OR n_removed < n_words")
@@ -57,7 +74,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ``ids`` and its place in sequences of 2,048 tokens."""
+    """Every piece of every document with its token ``ids`` and its place in sequences of 2,048 tokens.
+
+    Null or empty text is one piece of one token. Every row is packed, whether its ``doc_id`` is null or repeated.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
 
 

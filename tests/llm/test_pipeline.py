@@ -51,6 +51,35 @@ def test_text_without_a_clear_language_goes(spark, corpus_dir):
     assert rows_of(kept) == rows[:2]
 
 
+def test_a_script_that_no_known_language_can_compress_goes(spark, corpus_dir):
+    rows = [(1, CLEAN[1] * 9, "north"), (2, CLEAN[2], "south"), (3, CLEAN[3], None), (4, "日本語のテキスト" * 20, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, rows), corpus_dir)
+    assert rows_of(kept) == rows[:3]
+
+
+@pytest.mark.parametrize(
+    "name, left",
+    [
+        ("quality_classifier", [3, 3, 4, None]),
+        ("language_id", [3, 3, 4, None]),
+        ("ngram_jaccard_join", [1, 2, 3, 4]),
+        ("substring_dedup", [1, 2, 3, 3, 4, None]),
+        ("best_fit_packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_odd_rows_have_a_defined_result_in_each_stage_alone(spark, corpus_dir, name, left):
+    rows = [(1001, None, None), (1002, "", "north"), *[(1003, CLEAN[1], "north")] * 2, (None, CLEAN[3], "north")]
+    rows += [(1004, prose(random.Random(1), 60_000), None)]
+    docs = table(spark, DOCUMENTS, rows).selectExpr("*", "bigint(NULL) AS n_chars")
+    docs = cluttered(docs, "row", "keep", "text_hash", "copy", "component_id", "bits_per_byte", "spans", "a.b")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    if name == "best_fit_packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id - 1000")] == left
+
+
 def test_run_packs_what_is_left(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir)
     assert rows_of(packed, "doc_id", "length * 4 = length(ids)") == [(doc_id, True) for doc_id in [*CLEAN, 204]]
