@@ -63,7 +63,8 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
 
     ``cautious_offer_mw`` reads hydro budgets hour by hour instead. A zone without units keeps one row with a null
     ``resource``. One shuffle by zone and week serves to gather each hour's weather-dependent offers into a map, to join
-    the stack and to dispatch, so the far more numerous unit-hours are never shuffled.
+    the stack and to dispatch, so the far more numerous unit-hours are never shuffled. The stack grows by units and
+    weeks, so it is merged, which can spill, and not hashed.
     """
 
     def gathered(offer: str, where: str) -> str:
@@ -75,7 +76,7 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
         gathered("cf_hourly_min * capacity_mw", "kind = 'hydro'") + " AS cautious_offers",
         keys=_AUCTION,
     )
-    return hours.join(lookup(stack), _ZONE_WEEK, "left").selectExpr(
+    return hours.join(stack.hint("merge"), _ZONE_WEEK, "left").selectExpr(
         "* EXCEPT (offers, cautious_offers)",
         f"coalesce(try_element_at(offers, unit_no), {_FULL_OFFER}) AS offer_mw",
         "coalesce(try_element_at(cautious_offers, unit_no), offer_mw) AS cautious_offer_mw",

@@ -90,7 +90,8 @@ def test_dispatch_scans_each_sheet_once_and_never_shuffles_unit_hours(spark, sam
     scans = [line for line in plan.splitlines() if "series_cells.parquet" in line]
     assert all(re.search(r"PushedFilters: \[.*(EqualTo|In)\(sheet", scan) for scan in scans)
     assert sum("variability" in scan for scan in scans) == 1
-    assert "Exchange" not in plan[: plan.index("ShuffledHashJoin")]
+    above, last_join = re.search(r"(.*?)(\w+Join [^\n]*)", plan, re.DOTALL).groups()
+    assert "Exchange" not in above and re.match(r"SortMergeJoin .*\bweek#", last_join)
 
 
 def test_a_case_that_holds_all_cells_is_spread_over_all_tasks(spark, sample_dir):
