@@ -8,7 +8,7 @@
 
 Pairs never become rows: a task reports each set's number of links and one set that it is connected to. Counting the
 links is quadratic in a group of distinct sets that are really alike, and is spread over the tile pairs. Where only
-the groups are wanted, sets that are connected already are not compared, and such a group takes linear work.
+the groups are wanted, a linear first pass connects most of such a group, and just the rest is compared with all of it.
 """
 
 from collections.abc import Iterator
