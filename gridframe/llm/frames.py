@@ -1,4 +1,4 @@
-"""DataFrame helpers that the operators share: task counts, stored steps, batch mapping and numbering."""
+"""DataFrame helpers that the operators share: task counts, stored steps, batch mapping, numbering and joins."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gridframe.llm.arrays import numbers, offsets_of, portions
 from gridframe.workspace import new_folder
 
 SLICE_SIZE = 1 << 20
 
+_ROWS_PER_TASK = 4_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STORAGE = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.block.row.count.limit": 1_000_000}
 
@@ -116,13 +117,38 @@ def among(rows: DataFrame, ids: DataFrame, key: str, max_words: int = 1 << 21) -
     return rows.where(is_set(bit)).join(ids.hint("merge"), key, "left_semi")
 
 
+def join_back(rows: DataFrame, groups: DataFrame, key: str, size: str, salt_by: Column) -> DataFrame:
+    """Left-join ``rows`` to the stored ``groups``, which have one row per ``key`` with its number of rows, ``size``.
+
+    A group beyond one task's fair share of all rows is copied once per such share, and its rows are dealt to the copies
+    by a hash of ``salt_by``. There are fewer of these groups than tasks, so their keys can be broadcast.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    fair_share = max(1, math.ceil(total / task_count(rows.sparkSession, total, _ROWS_PER_TASK)))
+    shares = F.greatest(F.ceil(F.col(size) / fair_share), F.lit(1))
+    large = groups.where(F.col(size) > fair_share).select(key, shares.alias("shares"))
+    salt = F.coalesce(F.pmod(F.xxhash64(salt_by), F.col("shares")), F.lit(0))
+    dealt = rows.join(F.broadcast(large), key, "left").withColumn("salt", salt).drop("shares")
+    copied = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied.hint("merge"), [key, "salt"], "left").drop("salt")
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """A 128-bit hash of the values, as a struct of ``high`` and ``low``. It guards against chance, not forgery."""
+    return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
+
+
 def wrap(rows: DataFrame) -> DataFrame:
     """Each row as one struct ``row``, so that none of its columns can clash with a working column."""
     return rows.select(F.struct("*").alias("row"))
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
-    """The fields of the struct ``row`` as columns, followed by ``added``, which replace fields of the same name."""
-    fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    passed = [F.col("row")[name].alias(name) for name in fields]
+    """The fields of the struct ``row`` as columns, followed by ``added``, which replace fields of the same name.
+
+    Fields are taken by position, so their names may repeat.
+    """
+    fields = rows.schema["row"].dataType.fields
+    by_place = F.col("row").cast(StructType([StructField(str(at), field.dataType) for at, field in enumerate(fields)]))
+    passed = [by_place[str(at)].alias(field.name) for at, field in enumerate(fields) if field.name.lower() not in added]
     return rows.select(*passed, *(column.alias(name) for name, column in added.items()))

@@ -8,7 +8,7 @@ from gridframe.sources.tables import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """Scan ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

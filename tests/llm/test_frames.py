@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import gridframe
 from gridframe.llm import queries
-from gridframe.llm.frames import among, numbered, store
+from gridframe.llm.frames import among, join_back, numbered, store, unwrap, wrap
 from tests.llm.corpus import DOCUMENTS, VECTORS, table
 from tests.tables import rows_of, settings
 
@@ -53,6 +53,21 @@ def test_a_key_that_holds_nearly_all_rows_is_numbered_in_many_tasks(spark):
     assert max(count for _, count in rows_of(rows.groupBy("task").count())) < 2000
 
 
+def test_a_group_that_holds_nearly_all_rows_is_joined_in_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "least(id, 5) AS key")
+    groups = store(rows.where("key > 0").groupBy("key").count())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = store(join_back(rows, groups, "key", "count", F.col("id")).withColumn("task", F.spark_partition_id()))
+    assert rows_of(joined, "id", "count") == [(0, None), *((n, 1 if n < 5 else 3995) for n in range(1, 4000))]
+    assert max(count for _, count in rows_of(joined.groupBy("task").count())) < 2000
+
+
+def test_columns_of_one_name_come_out_of_their_wrapping(spark):
+    rows = spark.range(1).selectExpr("1 AS a", "'x' AS a", "struct(2 AS b, 3 AS b) AS `row.A`", "4 AS new")
+    unwrapped = unwrap(wrap(rows), new=F.lit(5))
+    assert (unwrapped.columns, unwrapped.first()) == (rows.columns, (1, "x", (2, 3), 5))
+
+
 @pytest.mark.parametrize("max_words", [1, 1 << 21])
 def test_rows_among_ids_are_exact_however_full_the_bitmap(spark, max_words):
     ids = table(spark, "id int", [(None,), (3,), *((number,) for number in range(-300, 900, 3))])
