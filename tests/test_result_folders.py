@@ -1,8 +1,10 @@
 """Writing result folders: exact round trips, refusal to overwrite, and finishing a stopped study."""
 
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from gridframe.jobs.results import load_results, report_unserved_energy
 from gridframe.jobs.study import complete_study, export_schedules
@@ -14,6 +16,7 @@ from gridframe.sources.layout import RESULT_FILES
 from gridframe.sources.result_files import folder_inventory, result_lines, result_values
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.stored import StoredTable
+from gridframe.workspace import materialize
 from tests.example_case import write_folder
 from tests.tables import frame, hour, rows_of
 
@@ -88,6 +91,39 @@ def test_large_files_are_read_in_splits_with_the_same_lines(spark, tmp_path):
         assert rows_of(read(blocks)) == rows_of(read(whole))
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7])
+def test_a_file_may_be_cut_at_any_byte(spark, tmp_path, split_bytes):
+    chance, mark = random.Random(4), "\N{BYTE ORDER MARK}"
+    pieces = ["\n", "\n", "\r\n", "\r", ",", '"', "1", "é", mark]
+    texts = ["", mark, mark + "\r\n", *("".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(80))]
+    write_folder(tmp_path, {f"run_{run}/results_1998/flows.csv": text for run, text in enumerate(texts)})
+    blocks = materialize(ResultFolders(spark, tmp_path, split_bytes=split_bytes).scan().where("file_name <> ''"))
+    whole = frame(spark, FILES, [(run, "results_1998", "flows.csv", text) for run, text in enumerate(texts)])
+    for read in (result_lines, folder_inventory):
+        assert rows_of(read(blocks)) == rows_of(read(whole))
+
+
+def test_no_task_reads_a_large_file_whole(spark, tmp_path):
+    text = "DateTime,1\n" + "".join(f"{hour(number)},{number}\n" for number in range(8760))
+    write_folder(tmp_path, {"results_1998/flows.csv": text})
+    blocks = ResultFolders(spark, tmp_path, split_bytes=1024).scan()
+    sizes = blocks.selectExpr("spark_partition_id() AS task", "length(csv_text) AS size").groupBy("task").sum("size")
+    assert max(size for _, size in sizes.collect()) < len(text) / 4
+
+
+def test_a_filter_on_year_and_variable_opens_no_other_file(spark, tmp_path):
+    names = [f"results_{year}/{name}" for year in (1998, 1999) for name in ("flows.csv", "curtailment.csv")]
+    write_folder(tmp_path, {name: f"DateTime,a\nnoon,{at}\nnight,9\n" for at, name in enumerate(names)})
+    values = result_values(result_lines(ResultFolders(spark, tmp_path, split_bytes=8).scan()))
+    for name in names[1:3]:
+        (tmp_path / name).unlink()
+    first = values.where("weather_year = 1998 AND variable = 'flow'")
+    last = values.where("weather_year > 1998 AND variable <> 'flow'")
+    assert rows_of(first.union(last), "weather_year", "mw") == [(1998, 0), (1998, 9), (1999, 3), (1999, 9)]
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        values.collect()
+
+
 def test_a_task_that_dies_while_writing_leaves_no_file_that_counts(spark, tmp_path):
     def dying_lines():
         yield b"DateTime\n"
