@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.jobs.audit import UnknownCaseError, audit_results, of_cases
 from gridframe.jobs.conversion import convert_cases, screen_cases
+from gridframe.jobs.prepare import prepare_tables
 from gridframe.jobs.study import coupled_values, run_study, screening_values, store_study
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
 from gridframe.operators import unserved
@@ -17,6 +18,7 @@ from gridframe.sources import result_files
 from gridframe.sources.case_files import RawCases
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.stored import StoredTable
+from gridframe.sources.tables import Tables
 from gridframe.workspace import materialize
 
 _DISPATCHERS = {"merit": screening_values, "coupled": coupled_values}
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         return 0 if options.command(build_session(options.master), options) else 1
     except FileExistsError as error:
-        print(f"{error} Choose another --out, or pass --resume.", file=sys.stderr)
+        print(f"{error} Choose another --out, or finish a study with --resume.", file=sys.stderr)
     except (FileNotFoundError, UnknownCaseError) as error:
         print(error, file=sys.stderr)
     return 2
@@ -78,7 +80,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Print the non-served energy of every result folder."""
-    lines = unserved.unserved_lines(ResultFolders(spark, options.results).scan(["thermal"]), "run_name")
+    lines = unserved.unserved_lines(_result_files(spark, options), "run_name")
     report = unserved.report_lines(materialize(unserved.folder_totals(lines, "run_name")))
     for row in report.orderBy("run_name", "folder").toLocalIterator():
         print(f"{row.run_name}: {row.line}" if row.run_name else row.line)
@@ -87,12 +89,18 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> bool:
     """List the result folders that are incomplete."""
-    inventory = result_files.folder_inventory(ResultFolders(spark, options.results).scan(), "run_name")
+    inventory = result_files.folder_inventory(_result_files(spark, options), "run_name")
     incomplete = materialize(inventory.where("NOT is_complete"))
     _show(incomplete, options, RESULT_FOLDER)
     return incomplete.isEmpty()
 
 
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Copy the model's Parquet tables with the hourly cells in sorted buckets, which later queries need not shuffle."""
+    prepare_tables(spark, Tables.from_parquet(spark, options.data), options.out, options.buckets)
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query over a folder of Parquet tables."""
     rows = QUERIES[options.name](spark, options.data)
@@ -115,6 +123,11 @@ def _read_cases(spark: SparkSession, options: argparse.Namespace) -> tuple[RawCa
     return raw, settings
 
 
+def _result_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    files = ResultFolders(spark, options.results).scan()
+    return files.where(files.weather_year.isin(options.years)) if options.years else files
+
+
 def _all_converted(spark: SparkSession, conversion_dir: str, options: argparse.Namespace, raw: RawCases) -> bool:
     if StoredTable(spark, f"{conversion_dir}/verdicts").read().where("status = 'rejected'").isEmpty():
         return True
@@ -145,6 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--results", required=True, help="folder that holds the result folders, at any depth")
 
+    years = argparse.ArgumentParser(add_help=False)
+    years.add_argument("--years", type=int, nargs="+", help="open only the folders of these weather years")
+
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--data", required=True, help="folder with the input tables")
+
     parser = argparse.ArgumentParser(prog="gridframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -164,10 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, cases)
     audit = add("audit", _audit, cases, results)
     audit.add_argument("--case", help="name of the case that year folders directly under --results belong to")
-    add("report", _report, results)
-    add("inventory", _inventory, results)
-    query = add("query", _query)
+    add("report", _report, results, years)
+    add("inventory", _inventory, results, years)
+    prepare = add("prepare", _prepare, tables)
+    prepare.add_argument("--out", required=True, help="new folder to pass as --data from now on")
+    prepare.add_argument("--buckets", type=int, help="number of buckets (default: by the size of the cells)")
+    query = add("query", _query, tables)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder with the input tables")
     query.add_argument("--out", help="write the result to this new Parquet folder instead of printing it")
     return parser

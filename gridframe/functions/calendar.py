@@ -33,6 +33,17 @@ def rows_before(year: str) -> str:
     return f"if(carry_rows, coalesce(({year} - first_year) * {_FIXED_HOURS}, {whole}), 0L)"
 
 
+def year_holding(row: str) -> str:
+    """The year that series row ``row`` falls into if the years follow each other without end.
+
+    Whole years start within two days of a multiple of their mean length, so the guess from that is one late at most.
+    """
+    mean_hours = (3 * COMMON_YEAR_HOURS + LEAP_YEAR_HOURS) // 4
+    guess = f"(first_year + ({row} + {2 * HOURS_PER_DAY}) div {mean_hours})"
+    whole = f"{guess} - int({rows_before(guess)} >= {row})"
+    return f"try_cast(coalesce(first_year + ({row} - 1) div {_FIXED_HOURS}, {whole}) AS INT)"
+
+
 def year_range(first: str, last: str) -> str:
     """The array of years from ``first`` to ``last``; null, not a countdown, if ``last`` is smaller."""
     return f"if({first} <= {last}, sequence(int({first}), int({last})), NULL)"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.calendar import HOURS_PER_DAY, hour_stamp
 from gridframe.functions.expressions import exprs, literal, over
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT, ZONE_HOUR
-from gridframe.operators.dispatch import supply_margin
+from gridframe.operators.dispatch import supply_margin, with_demand
 from gridframe.operators.joins import lookup
 from gridframe.operators.timeseries import available_power
 from gridframe.workspace import materialize
@@ -78,7 +78,7 @@ def synthetic_shortfalls(years: DataFrame, resources: DataFrame) -> DataFrame:
     loads = hours.where("kind = 'demand'").selectExpr(*ZONE_HOUR, "value AS demand_mw")
     factors = hours.where("kind <> 'demand'").selectExpr(*HOUR, "series AS resource", "value AS cf")
     return (
-        supply_margin(loads, available_power(factors.join(lookup(resources), UNIT)), resources)
+        supply_margin(with_demand(loads, available_power(factors.join(lookup(resources), UNIT))), resources)
         .groupBy(*HOUR)
         .agg(*exprs("sum(shortfall_mw) AS mw"))
         .groupBy(*CASE_YEAR)

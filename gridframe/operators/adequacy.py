@@ -16,11 +16,10 @@ PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
 _SKETCH_ACCURACY = 2000
 
 
-def residual_load(loads: DataFrame, renewables: DataFrame) -> DataFrame:
-    """Each case's hourly demand less the availability of its ``renewables``, over all zones."""
+def residual_load(inputs: DataFrame) -> DataFrame:
+    """Each case's hourly demand less the availability of the renewables among its ``inputs``, over all zones."""
     return (
-        stacked(loads.selectExpr(*HOUR, "demand_mw"), renewables.selectExpr(*HOUR, "available_mw"))
-        .groupBy(*HOUR)
+        inputs.groupBy(*HOUR)
         .agg(*exprs("sum(demand_mw) AS demand_mw", f"{total('available_mw')} AS renewable_mw"))
         .where("demand_mw IS NOT NULL")
         .selectExpr("*", "round(demand_mw - renewable_mw, 6) AS residual_mw")

@@ -16,11 +16,11 @@ from gridframe.operators.schedule import ROUTE
 FLOW_EXCESS = snap("greatest(0D, mw - forward_mw, -mw - reverse_mw)")
 
 
-def area_balance(schedule: DataFrame, known: DataFrame, loads: DataFrame, must_run: DataFrame) -> DataFrame:
+def area_balance(schedule: DataFrame, known: DataFrame, inputs: DataFrame) -> DataFrame:
     """Supply, storage and trade against demand in every zone, for the hours in which the case has a schedule.
 
     A line has one route per end, so a single join books its flow in both zones, and a single shuffle by hour serves
-    to add up the schedule, the ``must_run`` availability and the demand, and to tell whether the hour was solved.
+    to add up the schedule and the demand and must-run availability in ``inputs``, and to tell if the hour was solved.
     """
     ends = """if(quantity = 'flow',
                  array(struct(to_zone AS booked_zone, 1 AS sign), struct(from_zone AS booked_zone, -1 AS sign)),
@@ -29,7 +29,7 @@ def area_balance(schedule: DataFrame, known: DataFrame, loads: DataFrame, must_r
         *HOUR, "booked_zone AS zone_no", "quantity", "sign * mw AS mw"
     )
     return (
-        stacked(booked, loads.selectExpr(*ZONE_HOUR, "demand_mw"), must_run.selectExpr(*ZONE_HOUR, "available_mw"))
+        stacked(booked, inputs.selectExpr(*ZONE_HOUR, "demand_mw", "available_mw"))
         .repartition(*HOUR)
         .groupBy(*ZONE_HOUR)
         .agg(

@@ -11,54 +11,50 @@ from pyspark.sql import DataFrame
 from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, over
 from gridframe.functions.numeric import positive_part, snap, total
-from gridframe.keys import CASE, CASE_YEAR, HOUR, ZONE, ZONE_HOUR, ZONE_YEAR
+from gridframe.keys import CASE_YEAR, HOUR, ZONE, ZONE_HOUR, ZONE_YEAR
 from gridframe.operators.joins import lookup, stacked
-from gridframe.operators.timeseries import calendar_weeks
+from gridframe.operators.timeseries import calendar_weeks, each_year
 
 _IS_SUPPLY = "kind IN ('thermal', 'hydro', 'vre')"
 _FULL_OFFER = positive_part("capacity_mw")
 
 # Offers are partitioned by zone and week. Naming the week beside the hour lets Spark see that no shuffle is needed.
 _ZONE_WEEK = [*ZONE_YEAR, "week"]
-_AUCTION = [*ZONE_HOUR, "week"]
+_AUCTION = [*_ZONE_WEEK, "ts"]
 
 
-def net_load(loads: DataFrame, availability: DataFrame) -> DataFrame:
+def with_demand(loads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Hourly demand and the units' hourly ``rows`` in one table, like the ``inputs`` that the operators here take."""
+    return stacked(loads.selectExpr(*ZONE_HOUR, "demand_mw"), rows)
+
+
+def net_load(inputs: DataFrame) -> DataFrame:
     """Each zone's hourly demand less its fixed rooftop output, split into ``net_mw`` and ``surplus_mw``."""
-    return _zone_hours(_with_demand(loads, availability))
+    return _zone_hours(inputs)
 
 
 def with_extra_demand(loads: DataFrame, extra: DataFrame) -> DataFrame:
     """Add the ``mw`` of all ``extra`` rows, which may be negative, to the demand of their zone and hour."""
     return (
-        _with_demand(loads, extra.selectExpr(*ZONE_HOUR, "mw"))
+        with_demand(loads, extra.selectExpr(*ZONE_HOUR, "mw"))
         .groupBy(*ZONE_HOUR)
         .agg(*exprs(f"max(demand_mw) + {total('mw')} AS demand_mw"))
     )
 
 
-def supply_stack(units: DataFrame, calendar: DataFrame, shed_last: bool = False) -> DataFrame:
+def supply_stack(fleet: DataFrame, shed_last: bool = False) -> DataFrame:
     """Rank each zone's dispatchable units by cost, ties by name; with ``shed_last``, unmet demand after all others.
 
-    The stack is repeated per week, so that the hours of a large zone do not meet in one task.
+    The stack is repeated for each week of the units' study period, so that the hours of a large zone do not meet in one
+    task, and it is ranked where it will meet them.
     """
     order = f"{shed_last} AND kind = 'unserved', marginal_cost NULLS LAST, resource"
-    return (
-        units.where(f"{_IS_SUPPLY} OR kind = 'unserved'")
-        .selectExpr(
-            *ZONE,
-            "resource",
-            "unit_no",
-            "kind",
-            "capacity_mw",
-            "marginal_cost",
-            f"row_number() {over(ZONE, order)} AS merit_rank",
-        )
-        .join(calendar_weeks(calendar), CASE)
-    )
+    unit = ["zone_no", "resource", "unit_no", "kind", "capacity_mw", "marginal_cost"]
+    weeks = calendar_weeks(each_year(fleet.where(f"{_IS_SUPPLY} OR kind = 'unserved'"), *unit), *unit)
+    return weeks.selectExpr("*", f"row_number() {over(_ZONE_WEEK, order)} AS merit_rank")
 
 
-def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -> DataFrame:
+def hourly_offers(inputs: DataFrame, stack: DataFrame) -> DataFrame:
     """One row per zone-hour and unit of the stack, with ``offer_mw``: what is available, else the full capacity.
 
     ``cautious_offer_mw`` reads hydro budgets hour by hour instead. A zone without units keeps one row with a null
@@ -71,7 +67,7 @@ def hourly_offers(loads: DataFrame, availability: DataFrame, stack: DataFrame) -
         return f"map_from_entries(collect_list(struct(unit_no, {positive_part(offer)})) FILTER (WHERE {where}))"
 
     hours = _zone_hours(
-        _with_demand(loads, availability).selectExpr("*", f"{week_of('ts')} AS week").repartition(*_ZONE_WEEK),
+        inputs.selectExpr("*", f"{week_of('ts')} AS week").repartition(*_ZONE_WEEK),
         gathered("available_mw", _IS_SUPPLY) + " AS offers",
         gathered("cf_hourly_min * capacity_mw", "kind = 'hydro'") + " AS cautious_offers",
         keys=_AUCTION,
@@ -99,7 +95,7 @@ def merit_order_dispatch(offers: DataFrame) -> DataFrame:
     )
 
 
-def supply_margin(loads: DataFrame, availability: DataFrame, resources: DataFrame) -> DataFrame:
+def supply_margin(inputs: DataFrame, resources: DataFrame) -> DataFrame:
     """Each zone's hourly spare or lacking supply, and ``eligible_mw``, the part of its supply that may regulate.
 
     Supply is the zone's whole capacity less what the weather withholds, so this needs neither costs nor a row per
@@ -110,7 +106,7 @@ def supply_margin(loads: DataFrame, availability: DataFrame, resources: DataFram
     withheld = (f"{total(lost, units)} AS {name}_withheld" for name, units in groups.items())
     installed = (f"{total(_FULL_OFFER, units)} AS {name}_installed" for name, units in groups.items())
     hours = (
-        _zone_hours(_with_demand(loads, availability), *withheld)
+        _zone_hours(inputs, *withheld)
         .join(lookup(resources.groupBy(*ZONE).agg(*exprs(*installed))), ZONE, "left")
         .selectExpr(
             "*",
@@ -184,10 +180,6 @@ def shortfall_by_pass(margins: DataFrame, exports: DataFrame, storage_moves: Dat
     )
 
 
-def _with_demand(loads: DataFrame, rows: DataFrame) -> DataFrame:
-    return stacked(loads.selectExpr(*ZONE_HOUR, "demand_mw"), rows)
-
-
 def _zone_hours(rows: DataFrame, *aggregates: str, keys: Sequence[str] = ZONE_HOUR) -> DataFrame:
     """Net load and any further ``aggregates`` from demand and availability rows, in one aggregation and no join."""
     must_run = total("available_mw", "kind = 'must_run'")

@@ -6,9 +6,10 @@ all other columns, so a query joins only the files it needs. The ``*_units`` fun
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.expressions import exprs, literal, literals, one_of
+from gridframe.functions.expressions import exprs, literal, literals, one_of, over
 from gridframe.functions.numeric import ratio
 from gridframe.keys import CASE, UNIT
+from gridframe.operators.joins import stacked
 from gridframe.operators.lookups import attach_fuel_price, attach_mapping
 from gridframe.operators.rows import first_rows, leading_rows
 from gridframe.sources.layout import PLAIN_HEAT_RATE, ROOFTOP_MARK, UNSERVED_MARK
@@ -30,6 +31,9 @@ MINUTES_PER_HOUR = 60
 IS_SUPPORTED = f"(kind <> 'must_run' OR contains(resource, {literal(ROOFTOP_MARK)}))"
 
 _KIND_ORDER = f"array_position(array({literals(UNIT_KINDS)}), kind)"
+_PRECEDENCE = f"{_KIND_ORDER}, row_idx"
+_UNIT_NUMBER = f"row_idx * {len(UNIT_KINDS)} + {_KIND_ORDER} AS unit_no"
+_UNSERVED_NAME = f"concat({literal(UNSERVED_MARK)}, '_', zone_no)"
 
 
 def listed_rows(resource_rows: DataFrame) -> DataFrame:
@@ -39,24 +43,31 @@ def listed_rows(resource_rows: DataFrame) -> DataFrame:
 
 def listed_resources(rows: DataFrame) -> DataFrame:
     """One of the listed rows per name. ``unit_no`` tells a case's units apart more cheaply than their names do."""
-    named = first_rows(rows.where("resource IS NOT NULL"), UNIT, f"{_KIND_ORDER}, row_idx")
-    return named.selectExpr("*", f"row_idx * {len(UNIT_KINDS)} + {_KIND_ORDER} AS unit_no")
+    return first_rows(rows.where("resource IS NOT NULL"), UNIT, _PRECEDENCE).selectExpr("*", _UNIT_NUMBER)
 
 
-def unserved_rows(zones: DataFrame) -> DataFrame:
-    """A pseudo-generator ``VoLL_<zone number>`` for each zone, in the shape of a listed row."""
-    return zones.selectExpr(
-        "case_id",
-        "'unserved' AS kind",
-        "bigint(zone_no) AS row_idx",
-        f"concat({literal(UNSERVED_MARK)}, '_', zone_no) AS resource",
-        "zone_no",
-    )
+def unserved_names(zones: DataFrame) -> DataFrame:
+    """The name ``VoLL_<zone number>`` of each zone's pseudo-generator, as ``resource``."""
+    return zones.selectExpr("case_id", f"{_UNSERVED_NAME} AS resource")
 
 
-def with_unserved_units(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Like ``listed_resources``, plus each zone's pseudo-generator unless a resource has taken its name."""
-    return listed_resources(rows.unionByName(unserved_rows(zones), allowMissingColumns=True))
+def roster(resource_rows: DataFrame, network_rows: DataFrame) -> DataFrame:
+    """``listed_resources``, and for each zone a row of kind ``load`` and its pseudo-generator unless the name is taken.
+
+    The zones count as a sixth list of units, so that one pass settles where all lists end.
+    """
+    zones = network_rows.selectExpr(
+        "case_id", "'unserved' AS kind", "row_idx", "network_zones AS resource", "int(row_idx) AS zone_no"
+    )
+    lists = stacked(resource_rows.where(one_of("kind", RESOURCE_KINDS)), zones)
+    roles = "array_compact(array(if(place = 1, kind, NULL), if(kind = 'unserved', 'load', NULL)))"
+    return (
+        leading_rows(lists, "resource", ["case_id", "kind"])
+        .selectExpr("* EXCEPT (resource)", f"if(kind = 'unserved', {_UNSERVED_NAME}, resource) AS resource")
+        .where("resource IS NOT NULL")
+        .selectExpr("*", _UNIT_NUMBER, f"row_number() {over(UNIT, _PRECEDENCE)} AS place")
+        .selectExpr("* EXCEPT (kind, place)", f"explode({roles}) AS kind")
+    )
 
 
 def attach_capacity(units: DataFrame, capacity_rows: DataFrame) -> DataFrame:
@@ -93,12 +104,12 @@ def attach_heat_rate(units: DataFrame, cases: DataFrame, *case_columns: str) ->
     )
 
 
-def attach_marginal_cost(units: DataFrame, cases: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``marginal_cost`` per MWh, with the fuel columns behind it. ``cases`` must carry ``voll``.
+def attach_marginal_cost(units: DataFrame, cases: DataFrame, prices: DataFrame, *case_columns: str) -> DataFrame:
+    """Add ``marginal_cost`` per MWh, the fuel columns behind it and any ``case_columns``. ``cases`` carry ``voll``.
 
     Thermal units pay for fuel alone, unmet demand costs the value of lost load, and rooftop output has no price.
     """
-    return attach_fuel_price(attach_heat_rate(units, cases, "voll"), prices).selectExpr(
+    return attach_fuel_price(attach_heat_rate(units, cases, "voll", *case_columns), prices).selectExpr(
         "* EXCEPT (voll)",
         """CASE kind WHEN 'thermal' THEN heat_rate * fuel_price
                      WHEN 'unserved' THEN voll

@@ -37,7 +37,7 @@ def unit_routes(units: DataFrame) -> DataFrame:
     """One row per unit and quantity that a schedule may hold for it, with its result ``variable``."""
     quantities = "if(kind = 'storage', array('charge', 'discharge'), array('output'))"
     return (
-        units.where("kind <> 'must_run'")
+        units.where("kind NOT IN ('must_run', 'load')")
         .selectExpr("*", "resource AS component", f"explode({quantities}) AS quantity")
         .selectExpr(
             "*", "CASE kind WHEN 'storage' THEN quantity WHEN 'vre' THEN 'renewable' ELSE 'thermal' END AS variable"

@@ -1,7 +1,8 @@
 """Hourly series: from positional cells to stamped demand, availability and reserve requirements.
 
-A single case can hold a large share of all cells, so cells are never joined on ``case_id`` alone. The calendar is first
-attached to the zones or units, and reaches the cells through a join on the column name.
+A single case can hold a large share of all cells, so cells are never joined on ``case_id`` alone. They are merged with
+the zone or unit that owns their column, and each works out its hour from the study period that its owner brings along.
+Nothing is hashed or broadcast, and cells that are stored in buckets are not moved at all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,25 +16,53 @@ from gridframe.functions.calendar import (
     rows_before,
     salts_between,
     weeks_between,
+    year_holding,
     year_hours,
     year_range,
 )
-from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, over
-from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT_YEAR, ZONE, ZONE_HOUR
-from gridframe.operators.joins import lookup
+from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, one_of, over
+from gridframe.keys import CASE, CASE_YEAR, HOUR, ZONE, ZONE_HOUR
 from gridframe.operators.lookups import attach_regulation_fraction
 from gridframe.sources.layout import DEMAND_PREFIX, LOAD_PREFIX
 
 DEMAND_SERIES = f"concat({literal(DEMAND_PREFIX)}, zone_no)"
 
+# What places a series row in time: three of the case's settings, and the array of the years that are studied.
+PERIOD = ["first_year", "hours_per_year", "carry_rows", "years"]
+
+# The sheets in which each kind of owner has a column.
+OWNED_SHEETS = {
+    "load": ("demand",),
+    "vre": ("variability",),
+    "must_run": ("variability",),
+    "hydro": ("variability", "budget"),
+}
+
 # Horizon and interval in hours; None stands for the length of the weather year.
 FORECAST_LAYOUTS = {"whole": (None, None), "rolling": (24, 12)}
 
 
-def weather_year_calendar(cases: DataFrame) -> DataFrame:
-    """Each weather year's range of series rows, and its first and last hour."""
-    return cases.selectExpr("*", f"explode({year_range('first_year', 'last_year')}) AS weather_year").selectExpr(
+def study_periods(cases: DataFrame) -> DataFrame:
+    """Add ``years``, the array of each case's weather years."""
+    return cases.selectExpr("*", f"{year_range('first_year', 'last_year')} AS years")
+
+
+def narrowed_periods(periods: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The periods with only the ``chosen`` cases and weather years. Each year keeps its series rows."""
+    wanted = chosen.groupBy(*CASE).agg(*exprs("collect_set(weather_year) AS wanted"))
+    return periods.join(wanted, CASE).selectExpr("* EXCEPT (years, wanted)", "array_intersect(years, wanted) AS years")
+
+
+def attach_period(owners: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add the ``PERIOD`` of their case to zones or units, unless they carry it already."""
+    return owners if "years" in owners.columns else owners.join(periods.selectExpr(*CASE, *PERIOD), CASE)
+
+
+def each_year(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns once for each weather year of the row's period, with its series rows and hours."""
+    return rows.selectExpr("*", "explode(years) AS weather_year").selectExpr(
         *CASE_YEAR,
+        *kept,
         f"{year_hours('weather_year')} AS hour_count",
         f"{rows_before('weather_year')} + 1 AS start_row",
         "start_row + hour_count - 1 AS end_row",
@@ -42,13 +71,18 @@ def weather_year_calendar(cases: DataFrame) -> DataFrame:
     )
 
 
-def calendar_weeks(calendar: DataFrame) -> DataFrame:
+def weather_year_calendar(cases: DataFrame) -> DataFrame:
+    """Each weather year's range of series rows, and its first and last hour."""
+    return each_year(study_periods(cases))
+
+
+def calendar_weeks(calendar: DataFrame, *kept: str) -> DataFrame:
     """One row per weather year and ``week`` in it, to copy what belongs to a case to where each week's hours are."""
-    return calendar.selectExpr(*CASE_YEAR, f"explode({weeks_between('first_ts', 'last_ts')}) AS week")
+    return calendar.selectExpr(*CASE_YEAR, *kept, f"explode({weeks_between('first_ts', 'last_ts')}) AS week")
 
 
-def slice_series(cells: DataFrame, calendar: DataFrame, *on: str) -> DataFrame:
-    """Stamp every cell with its hour, once for each calendar row whose range holds it and that matches it ``on``.
+def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Stamp every cell with its hour, whether it has an owner or not, once for each year whose range holds it.
 
     Adds ``weather_year``, ``ts``, ``hour_no`` (hours since the year began) and the year's ``hour_count``. The range
     join runs as an equi-join on blocks of a week's rows, so a cell meets only the years that reach into its block, and
@@ -58,7 +92,7 @@ def slice_series(cells: DataFrame, calendar: DataFrame, *on: str) -> DataFrame:
     years = calendar.selectExpr("*", f"explode({blocks}) AS block")
     return (
         cells.selectExpr("*", f"pmod(row_idx div {HOURS_PER_WEEK}, {WEEK_SALTS}) AS block")
-        .join(lookup(years), ["case_id", *on, "block"])
+        .join(years.hint("merge"), ["case_id", "block"])
         .where("row_idx BETWEEN start_row AND end_row")
         .selectExpr(
             "* EXCEPT (block, start_row, end_row, first_ts, last_ts)",
@@ -68,15 +102,28 @@ def slice_series(cells: DataFrame, calendar: DataFrame, *on: str) -> DataFrame:
     )
 
 
-def owned_series(cells: DataFrame, owners: DataFrame, calendar: DataFrame, on: str) -> DataFrame:
-    """Join zones or units with the cells that match them in column ``on``, cut into weather years by the same join."""
-    return slice_series(cells, owners.join(calendar, CASE), on)
+def owned_series(cells: DataFrame, owners: DataFrame, on: str = "series") -> DataFrame:
+    """Join zones or units that carry their ``PERIOD`` with the cells that match them in column ``on``.
 
+    Adds the columns that ``slice_series`` adds. The unit of work is one column of one file.
+    """
+    return (
+        cells.join(owners.hint("merge"), ["case_id", on])
+        .selectExpr("*", f"explode(if(carry_rows, array({year_holding('row_idx')}), years)) AS weather_year")
+        .selectExpr(
+            "*",
+            f"{year_hours('weather_year')} AS hour_count",
+            f"row_idx - 1 - {rows_before('weather_year')} AS hour_no",
+        )
+        .where("array_contains(years, weather_year) AND hour_no >= 0 AND hour_no < hour_count")
+        .selectExpr(f"* EXCEPT ({', '.join(PERIOD)})", f"{hour_stamp('weather_year', 'hour_no')} AS ts")
+    )
 
-def zonal_loads(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
+
+def zonal_loads(cells: DataFrame, zones: DataFrame, periods: DataFrame) -> DataFrame:
     """Each zone's hourly demand, from the demand column that bears its number."""
-    loads = zones.selectExpr(*ZONE, f"{DEMAND_SERIES} AS series")
-    return owned_series(cells.where("sheet = 'demand'"), loads, calendar, "series").selectExpr(
+    loads = attach_period(zones.selectExpr(*ZONE, f"{DEMAND_SERIES} AS series"), periods)
+    return owned_series(cells.where("sheet = 'demand'"), loads).selectExpr(
         *ZONE_HOUR,
         f"concat({literal(LOAD_PREFIX)}, zone_no) AS load_name",
         "cell_value AS demand_mw",
@@ -85,7 +132,7 @@ def zonal_loads(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> Data
     )
 
 
-def demand_extract(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
+def demand_extract(cells: DataFrame, zones: DataFrame, periods: DataFrame) -> DataFrame:
     """The last columns of the demand file, one per zone, taken by position as the result folders want them."""
     demand = cells.where("sheet = 'demand'")
     columns = (
@@ -96,7 +143,7 @@ def demand_extract(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> D
         .selectExpr("case_id", "col_idx", "int(col_idx - width + count) AS slot")
         .where("slot >= 1")
     )
-    return owned_series(demand, columns, calendar, "col_idx").selectExpr(
+    return owned_series(demand, attach_period(columns, periods), "col_idx").selectExpr(
         *HOUR,
         "series",
         "slot",
@@ -105,31 +152,34 @@ def demand_extract(cells: DataFrame, zones: DataFrame, calendar: DataFrame) -> D
     )
 
 
-def capacity_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add hourly ``cf`` to wind, solar and rooftop units: the variability column that bears their name."""
-    return _profiles(cells, units, calendar).selectExpr("* EXCEPT (is_budget, cell_value)", "cell_value AS cf")
-
-
-def hydro_factors(cells: DataFrame, units: DataFrame, calendar: DataFrame, hourly_budget: bool = False) -> DataFrame:
-    """Add hourly ``cf`` to hydro units, for the hours that have both a variability and an energy-budget cell.
+def hourly_inputs(cells: DataFrame, owners: DataFrame, kinds: Sequence[str], hourly_budget: bool = False) -> DataFrame:
+    """The hours of all ``owners`` of the given kinds, in one pass over the cells. The owners carry their ``PERIOD``.
 
-    ``cf`` follows one sheet all year (``chosen_sheet``): the one that is lower in the first hour in which they differ.
-    ``cf_hourly_min`` is the other reading, the lower value of each hour, and ``hourly_budget`` makes it the ``cf``.
-    Pairing the sheets by a window reuses the partitioning of the join, where a second join would shuffle again.
+    A load gets ``demand_mw``. A unit gets ``cf`` and ``available_mw`` from the variability column that bears its name.
+    Hydro has only the hours with both a variability and an energy-budget cell, and follows one sheet all year
+    (``chosen_sheet``): the one that is lower in the first hour in which they differ. ``cf_hourly_min`` is the other
+    reading, the lower value of each hour, and ``hourly_budget`` makes it the ``cf``.
     """
-    order = "hour_no, is_budget DESC"
-    by_hour = over(UNIT_YEAR, order)
-    first_difference = "min_by(budget < cell_value, if(budget <> cell_value, hour_no, NULL))"
-    return (
-        _profiles(cells, units, calendar)
-        .selectExpr("*", f"lag(hour_no) {by_hour} = hour_no AS paired", f"lag(cell_value) {by_hour} AS budget")
-        .where("paired")
-        .selectExpr("*", f"{first_difference} {over(UNIT_YEAR, order, WHOLE_GROUP)} AS budget_wins")
-        .selectExpr(
-            "* EXCEPT (is_budget, cell_value, paired, budget, budget_wins)",
-            "if(budget_wins, 'budget', 'variability') AS chosen_sheet",
-            "CASE WHEN budget < cell_value THEN budget WHEN budget >= cell_value THEN cell_value END AS cf_hourly_min",
-            "cf_hourly_min AS cf" if hourly_budget else "if(budget_wins, budget, cell_value) AS cf",
+    sheets = sorted({sheet for kind in kinds for sheet in OWNED_SHEETS[kind]})
+    values = cells.where(one_of("sheet", sheets)).selectExpr(
+        "case_id", "series", "row_idx", "sheet = 'demand' AS is_demand", "sheet = 'budget' AS is_budget", "cell_value"
+    )
+    named = owners.where(one_of("kind", kinds)).selectExpr(
+        "* EXCEPT (row_idx, resource)", f"if(kind = 'load', {DEMAND_SERIES}, resource) AS series"
+    )
+    hours = owned_series(values, named).where(
+        "CASE WHEN is_demand THEN kind = 'load' WHEN is_budget THEN kind = 'hydro' ELSE kind <> 'load' END"
+    )
+    factor = "cell_value"
+    if "hydro" in kinds:
+        hours = _against_budget(hours)
+        factor = f"if(kind = 'hydro', {'cf_hourly_min' if hourly_budget else 'cf_yearly'}, cell_value)"
+    return available_power(
+        hours.selectExpr(
+            "* EXCEPT (series, is_demand, is_budget, cell_value)",
+            "series AS resource",
+            "if(is_demand, cell_value, NULL) AS demand_mw",
+            f"if(is_demand, NULL, {factor}) AS cf",
         )
     )
 
@@ -139,7 +189,7 @@ def available_power(factors: DataFrame) -> DataFrame:
     return factors.selectExpr("*", "cf * capacity_mw AS available_mw")
 
 
-def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar: DataFrame, *kept: str) -> DataFrame:
+def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, periods: DataFrame, *kept: str) -> DataFrame:
     """The hourly regulation reserve, a fraction of the listed zones' demand, with any ``kept`` columns of the hour.
 
     A zone listed twice counts twice, and an hour in which any listed zone lacks its demand has no requirement.
@@ -153,7 +203,7 @@ def regulation_requirement(cells: DataFrame, reserve_rows: DataFrame, calendar:
     )
     complete = "sum(weight) FILTER (WHERE cell_value IS NOT NULL) = max(listed)"
     return (
-        owned_series(cells.where("sheet = 'demand'"), listings, calendar, "series")
+        owned_series(cells.where("sheet = 'demand'"), attach_period(listings, periods))
         .groupBy(*HOUR, *kept)
         .agg(*exprs(f"if({complete}, sum(weight * cell_value), NULL) AS basis_mw", "max(reg_fraction) AS fraction"))
         .selectExpr(*HOUR, "basis_mw", "basis_mw * fraction AS requirement_mw", *kept)
@@ -198,13 +248,19 @@ def forecast_windows(
     )
 
 
-def _profiles(cells: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each unit's variability cells, and a hydro unit's budget cells as well.
-
-    The cell side is the same whatever the units, so a plan that asks for several kinds scans and shuffles it once.
-    """
-    profiles = cells.where("sheet IN ('variability', 'budget')").selectExpr(
-        "case_id", "series AS resource", "row_idx", "sheet = 'budget' AS is_budget", "cell_value"
+def _against_budget(hours: DataFrame) -> DataFrame:
+    """Fold each hydro hour's budget row into its variability row. Windows do so where the join has left the rows."""
+    year, order = ["case_id", "series", "is_demand", "weather_year"], "hour_no, is_budget DESC"
+    first_difference = "min_by(budget < cell_value, if(budget <> cell_value, hour_no, NULL))"
+    budget = f"if(paired, lag(cell_value) {over(year, order)}, NULL) AS budget"
+    return (
+        hours.selectExpr("*", f"lag(hour_no) {over(year, order)} = hour_no AS paired", budget)
+        .where("paired OR kind <> 'hydro'")
+        .selectExpr("*", f"{first_difference} {over(year, order, WHOLE_GROUP)} AS budget_wins")
+        .selectExpr(
+            "* EXCEPT (paired, budget, budget_wins)",
+            "if(budget_wins, 'budget', 'variability') AS chosen_sheet",
+            "if(budget_wins, budget, cell_value) AS cf_yearly",
+            "CASE WHEN budget < cell_value THEN budget WHEN budget >= cell_value THEN cell_value END AS cf_hourly_min",
+        )
     )
-    owners = units.selectExpr("* EXCEPT (row_idx)", "kind = 'hydro' AS has_budget")
-    return owned_series(profiles, owners, calendar, "resource").where("has_budget OR NOT is_budget").drop("has_budget")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import exprs, literal, one_of
 from gridframe.keys import CASE, SERIES, UNIT, ZONE
-from gridframe.operators.fleet import IS_SUPPORTED, unserved_rows
+from gridframe.operators.fleet import IS_SUPPORTED, unserved_names
 from gridframe.operators.joins import stacked
 from gridframe.operators.network import FLOW_SIGN
 from gridframe.operators.rows import leading_rows
@@ -36,7 +36,7 @@ def file_findings(absent_files: DataFrame, absent_columns: DataFrame, unreadable
 def fleet_findings(rows: DataFrame, resources: DataFrame, zones: DataFrame, cases: DataFrame) -> DataFrame:
     """Gaps and repeated names among the listed ``rows``, and ``resources`` that cannot be built."""
     segmented = cases.selectExpr("case_id", f"array_contains(thermal_header, {literal(SECOND_FUEL_SEGMENT)}) AS curved")
-    names = rows.selectExpr(*UNIT).unionByName(unserved_rows(zones).selectExpr(*UNIT))
+    names = rows.selectExpr(*UNIT).unionByName(unserved_names(zones))
     return stacked(
         _broken(rows, ragged_gap=("resource IS NULL", "kind")),
         _repeated(names, "resource"),

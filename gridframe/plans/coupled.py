@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gridframe.keys import UNIT_HOUR, ZONE_HOUR
-from gridframe.operators import dispatch, exports, storage, trade
-from gridframe.plans.model import GridModel
+from gridframe.operators import dispatch, exports, fleet, storage, trade
+from gridframe.plans.model import WEATHER_KINDS, GridModel
 from gridframe.workspace import materialize, materialize_all
 
 
@@ -25,31 +25,30 @@ class CoupledDispatch:
     def __init__(self, model: GridModel):
         self._model = model
         weather = [*UNIT_HOUR, "zone_no", "unit_no", "kind", "capacity_mw", "reg_max", "cf_hourly_min", "available_mw"]
-        self._loads, self._availability, self._stack = materialize_all(
-            model.loads.selectExpr(*ZONE_HOUR, "demand_mw"),
-            model.availability.selectExpr(*weather),
-            dispatch.supply_stack(model.priced_units, model.calendar, shed_last=True),
+        self._stores = fleet.storage_ratings(model.fleet)
+        self._stack = dispatch.supply_stack(model.fleet, shed_last=True)
+        self._loads, self._availability = materialize_all(
+            model.hours_of("load").selectExpr(*ZONE_HOUR, "demand_mw"),
+            model.hours_of(*WEATHER_KINDS).selectExpr(*weather),
         )
 
     @cached_property
     def flows(self) -> DataFrame:
         """The non-zero flows."""
-        offers = dispatch.hourly_offers(self._loads, self._availability, self._stack)
-        stores = storage.working(self._model.stores)
-        return materialize(trade.least_cost_flows(offers, self._model.usable_lines, stores))
+        stores = storage.working(self._stores)
+        return materialize(trade.least_cost_flows(self._offers(self._loads), self._model.usable_lines, stores))
 
     @cached_property
     def storage_moves(self) -> DataFrame:
         """The non-zero charging (positive) and discharging (negative) of each store."""
-        return materialize(storage.storage_schedule(self._margins(self._traded_loads), self._model.stores))
+        return materialize(storage.storage_schedule(self._margins(self._traded_loads), self._stores))
 
     @cached_property
     def values(self) -> DataFrame:
         """The hourly values of all result variables but demand, idle stores and lines included."""
         model = self._model
-        loads = dispatch.with_extra_demand(self._traded_loads, self.storage_moves)
-        offers = dispatch.hourly_offers(loads, self._availability, self._stack)
-        idle = exports.idle_values(self._loads, model.stores, model.lines, model.calendar)
+        offers = self._offers(dispatch.with_extra_demand(self._traded_loads, self.storage_moves))
+        idle = exports.idle_values(self._loads, self._stores, model.lines, model.calendar)
         moved = exports.moved_values(idle, self.flows, self.storage_moves)
         return exports.dispatch_values(dispatch.merit_order_dispatch(offers)).unionByName(moved)
 
@@ -62,5 +61,8 @@ class CoupledDispatch:
     def _traded_loads(self) -> DataFrame:
         return dispatch.with_extra_demand(self._loads, trade.net_exports(self.flows))
 
+    def _offers(self, loads: DataFrame) -> DataFrame:
+        return dispatch.hourly_offers(dispatch.with_demand(loads, self._availability), self._stack)
+
     def _margins(self, loads: DataFrame) -> DataFrame:
-        return dispatch.supply_margin(loads, self._availability, self._model.resources)
+        return dispatch.supply_margin(dispatch.with_demand(loads, self._availability), self._model.fleet)

@@ -4,10 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.functions.expressions import one_of
-from gridframe.keys import CASE, CASE_YEAR
+from gridframe.keys import CASE
 from gridframe.operators import adequacy, attributes, dispatch, fleet, lookups, network, timeseries, validation
-from gridframe.operators.joins import lookup, stacked
+from gridframe.operators.joins import lookup
 from gridframe.sources.tables import Tables
 from gridframe.workspace import materialize, materialize_all
 
@@ -15,9 +14,9 @@ WEATHER_KINDS = ("vre", "must_run", "hydro")
 
 
 class GridModel:
-    """Each attribute is a logical plan, built on first use; nothing runs until an action does.
+    """Each attribute is a logical plan, built on first use. Nothing but the ``fleet`` is computed before an action.
 
-    Assigning to an attribute, say another calendar or a materialized copy, makes later plans build on that instead.
+    Assigning to an attribute, say other periods or a materialized copy, makes later plans build on that instead.
     With ``hourly_budget``, hydro is limited by the lower of its two series in each hour, not by one series all year.
     """
 
@@ -31,8 +30,8 @@ class GridModel:
         return cls(Tables.from_parquet(spark, data_dir))
 
     def with_stored_entities(self) -> "GridModel":
-        """The same model with its zones, lines and units computed once, for jobs that run several actions on it."""
-        return self._assembled(self.tables, self.calendar, *materialize_all(self.zones, self.lines, self.priced_units))
+        """The same model with its zones, lines and fleet computed once, for jobs that run several actions on it."""
+        return self._assembled(self.tables, self.periods, *materialize_all(self.zones, self.lines, self._priced_roster))
 
     def restricted_to(self, cases: DataFrame) -> "GridModel":
         """The model of the given cases alone. Cells reach a model only through their owners, and need no filter."""
@@ -41,12 +40,13 @@ class GridModel:
             return rows.join(cases, CASE, "left_semi")
 
         tables = Tables(lambda table: self.cells if table == "series_cells" else chosen(self.tables[table]))
-        return self._assembled(tables, *map(chosen, (self.calendar, self.zones, self.lines, self.priced_units)))
+        return self._assembled(tables, *map(chosen, (self.periods, self.zones, self.lines, self.fleet)))
 
     def for_years(self, years: DataFrame) -> "GridModel":
-        """The same model with a calendar of only the given cases and weather years."""
-        calendar = materialize(self.calendar.join(years, CASE_YEAR, "left_semi"))
-        return self._assembled(self.tables, calendar, self.zones, self.lines, self.priced_units)
+        """The same model for only the given cases and weather years."""
+        periods = materialize(timeseries.narrowed_periods(self.periods, years))
+        narrowed = timeseries.attach_period(self.fleet.drop(*timeseries.PERIOD), periods)
+        return self._assembled(self.tables, periods, self.zones, self.lines, narrowed)
 
     @property
     def cases(self) -> DataFrame:
@@ -58,10 +58,15 @@ class GridModel:
         """The cells of the wide hourly files."""
         return self.tables["series_cells"]
 
+    @cached_property
+    def periods(self) -> DataFrame:
+        """The cases with the array of the ``years`` that are studied."""
+        return timeseries.study_periods(self.cases)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """Each weather year's rows and hours."""
-        return timeseries.weather_year_calendar(self.cases)
+        return timeseries.each_year(self.periods)
 
     @cached_property
     def parameters(self) -> DataFrame:
@@ -127,13 +132,17 @@ class GridModel:
     @cached_property
     def units(self) -> DataFrame:
         """``resources`` and the pseudo-generators for unmet demand."""
-        roster = fleet.with_unserved_units(self.listed_rows, self.zones)
-        return fleet.attach_capacity(roster, self.tables["capacity_rows"])
+        return self._roster.where("kind <> 'load'")
 
     @cached_property
     def priced_units(self) -> DataFrame:
         """``units`` with their costs."""
-        return fleet.attach_marginal_cost(self.units, lookups.attach_voll(self.cases, self.cells), self.fuel_prices)
+        return self._priced_roster.where("kind <> 'load'")
+
+    @cached_property
+    def fleet(self) -> DataFrame:
+        """``priced_units`` and each zone's load with their study period, stored once for all branches of a plan."""
+        return materialize(self._priced_roster)
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -143,17 +152,17 @@ class GridModel:
     @cached_property
     def loads(self) -> DataFrame:
         """Hourly demand per zone."""
-        return timeseries.zonal_loads(self.cells, self.zones, self.calendar)
+        return timeseries.zonal_loads(self.cells, self.zones, self.periods)
 
     @cached_property
     def demand_extract(self) -> DataFrame:
         """The demand columns that result folders hold."""
-        return timeseries.demand_extract(self.cells, self.zones, self.calendar)
+        return timeseries.demand_extract(self.cells, self.zones, self.periods)
 
     @cached_property
     def requirement(self) -> DataFrame:
         """The hourly regulation requirement."""
-        return timeseries.regulation_requirement(self.cells, self.tables["reserve_rows"], self.calendar)
+        return timeseries.regulation_requirement(self.cells, self.tables["reserve_rows"], self.periods)
 
     @cached_property
     def availability(self) -> DataFrame:
@@ -162,14 +171,12 @@ class GridModel:
 
     def availability_of(self, units: DataFrame, *kinds: str) -> DataFrame:
         """``availability`` for those of ``units`` that are of the given kinds."""
-        parts = []
-        if unbudgeted := [kind for kind in kinds if kind != "hydro"]:
-            renewable = units.where(one_of("kind", unbudgeted))
-            parts.append(timeseries.capacity_factors(self.cells, renewable, self.calendar))
-        if "hydro" in kinds:
-            hydro = units.where("kind = 'hydro'")
-            parts.append(timeseries.hydro_factors(self.cells, hydro, self.calendar, self.hourly_budget))
-        return timeseries.available_power(stacked(*parts))
+        owners = timeseries.attach_period(units, self.periods)
+        return timeseries.hourly_inputs(self.cells, owners, kinds, self.hourly_budget).drop("demand_mw")
+
+    def hours_of(self, *kinds: str) -> DataFrame:
+        """The hourly demand or availability of the stored ``fleet``'s members of the given kinds, in one table."""
+        return timeseries.hourly_inputs(self.cells, self.fleet, kinds, self.hourly_budget)
 
     @cached_property
     def renewable_profiles(self) -> DataFrame:
@@ -177,16 +184,10 @@ class GridModel:
         names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
         return self.cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
 
-    @cached_property
-    def rooftop_output(self) -> DataFrame:
-        """``availability`` of the must-run units, all of which is produced."""
-        return self.availability_of(self.resources, "must_run")
-
     @cached_property
     def offers(self) -> DataFrame:
         """What each dispatchable unit offers in each hour of its zone."""
-        stack = dispatch.supply_stack(self.priced_units, self.calendar)
-        return dispatch.hourly_offers(self.loads, self.availability, stack)
+        return dispatch.hourly_offers(self.hours_of("load", *WEATHER_KINDS), dispatch.supply_stack(self.fleet))
 
     @cached_property
     def dispatch(self) -> DataFrame:
@@ -196,12 +197,12 @@ class GridModel:
     @cached_property
     def margins(self) -> DataFrame:
         """Each zone's hourly spare or lacking supply."""
-        return dispatch.supply_margin(self.loads, self.availability, self.resources)
+        return dispatch.supply_margin(self.hours_of("load", *WEATHER_KINDS), self.fleet)
 
     @cached_property
     def residual_load(self) -> DataFrame:
         """Each case's hourly demand after wind and solar."""
-        return adequacy.residual_load(self.loads, self.availability_of(self.resources, "vre", "must_run"))
+        return adequacy.residual_load(self.hours_of("load", "vre", "must_run"))
 
     @cached_property
     def fleet_findings(self) -> DataFrame:
@@ -245,11 +246,21 @@ class GridModel:
             }
         )
 
+    @cached_property
+    def _roster(self) -> DataFrame:
+        listed = fleet.roster(self.tables["resource_rows"], self.tables["network_rows"])
+        return fleet.attach_capacity(listed, self.tables["capacity_rows"])
+
+    @cached_property
+    def _priced_roster(self) -> DataFrame:
+        cases = lookups.attach_voll(self.periods, self.cells)
+        return fleet.attach_marginal_cost(self._roster, cases, self.fuel_prices, *timeseries.PERIOD)
+
     def _assembled(
-        self, tables: Tables, calendar: DataFrame, zones: DataFrame, lines: DataFrame, priced_units: DataFrame
+        self, tables: Tables, periods: DataFrame, zones: DataFrame, lines: DataFrame, stored_fleet: DataFrame
     ) -> "GridModel":
         model = GridModel(tables, self.hourly_budget)
-        model.calendar, model.zones, model.lines = calendar, zones, lines
-        model.units = model.priced_units = priced_units
-        model.resources = priced_units.where("kind <> 'unserved'")
+        model.periods, model.zones, model.lines = periods, zones, lines
+        model.fleet = model._priced_roster = model._roster = stored_fleet
+        model.resources = model.units.where("kind <> 'unserved'")
         return model

@@ -65,7 +65,7 @@ class SolvedStudy:
     @cached_property
     def area_balance(self) -> DataFrame:
         """Each zone's hourly power balance."""
-        return audit.area_balance(self.values, self.routes, self.model.loads, self.model.rooftop_output)
+        return audit.area_balance(self.values, self._stored_routes, self.model.hours_of("load", "must_run"))
 
     @cached_property
     def flow_audit(self) -> DataFrame:
@@ -105,7 +105,7 @@ class SolvedStudy:
         model.zones, model.units, model.lines, study.current = materialize_all(
             self.model.zones, self.model.units, self.model.lines, self.current.drop("attempt", "written_at")
         )
-        model.calendar, model.resources = self.model.calendar, model.units.where("kind <> 'unserved'")
+        model.periods, model.resources = self.model.periods, model.units.where("kind <> 'unserved'")
         study.outputs = schedule.of_quantity(study.values, "output", "resource")
         study.flows = schedule.of_quantity(study.values, "flow", "line_name")
         faults = {
@@ -119,3 +119,7 @@ class SolvedStudy:
         }
         notes = {"interface_notes": study.interface_flows.where("excess_mw > 0")}
         return audit.audit_summary(study.current, faults, notes)
+
+    @cached_property
+    def _stored_routes(self) -> DataFrame:
+        return schedule.routes(self.model.fleet, self.model.lines)

@@ -11,7 +11,7 @@ from gridframe.plans.model import GridModel
 def net_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's hourly demand less its fixed rooftop output."""
     model = GridModel.from_parquet(spark, data_dir)
-    return dispatch.net_load(model.loads, model.rooftop_output)
+    return dispatch.net_load(model.hours_of("load", "must_run"))
 
 
 def merit_order_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:

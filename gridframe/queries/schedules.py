@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.jobs.coverage import check_coverage
 from gridframe.jobs.merges import ScheduleTable
 from gridframe.jobs.study import export_schedules
-from gridframe.keys import CASE_YEAR
 from gridframe.operators import audit, fleet, lookups, reports, schedule
 from gridframe.plans.solved import SolvedStudy
 from gridframe.sources.deliveries import delivery_batches
@@ -128,6 +127,4 @@ def shortage_risk_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the merit-order estimate lies from the solver's schedule."""
     study = SolvedStudy.from_parquet(spark, data_dir)
-    solved_years = study.feed.select(*CASE_YEAR).distinct()
-    study.model.calendar = study.model.calendar.join(solved_years, CASE_YEAR, "left_semi")
-    return reports.screening_gap(study.model.dispatch, study.outputs)
+    return reports.screening_gap(study.model.for_years(study.feed).dispatch, study.outputs)

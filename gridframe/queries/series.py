@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.jobs.prepare import prepare_tables
 from gridframe.keys import HOUR, UNIT_HOUR, ZONE_HOUR
 from gridframe.operators import quality, timeseries
 from gridframe.operators.joins import stacked
 from gridframe.plans.model import GridModel
+from gridframe.sources.tables import Tables
+from gridframe.workspace import new_folder
 
 
 def weather_year_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,13 @@ def available_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.selectExpr(*UNIT_HOUR, "kind", "zone_no", "cf", "available_mw")
 
 
+def prepared_available_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cells in sorted buckets for repeated studies, and give ``available_power`` without moving them."""
+    prepared_dir = new_folder(spark, "prepared")
+    prepare_tables(spark, Tables.from_parquet(spark, data_dir), prepared_dir)
+    return available_power(spark, prepared_dir)
+
+
 def regulation_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly regulation reserve that the listed zones' demand calls for."""
     return GridModel.from_parquet(spark, data_dir).requirement
@@ -55,7 +65,7 @@ def forecast_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_reserve_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's availability and the regulation requirement, in the same look-ahead blocks as the load."""
     model, place = GridModel.from_parquet(spark, data_dir), ["hour_no", "hour_count"]
-    reserve = timeseries.regulation_requirement(model.cells, model.tables["reserve_rows"], model.calendar, *place)
+    reserve = timeseries.regulation_requirement(model.cells, model.tables["reserve_rows"], model.periods, *place)
     hours = stacked(
         model.availability.selectExpr(*HOUR, *place, "kind", "resource AS series", "cf", "available_mw AS mw"),
         reserve.selectExpr(*HOUR, *place, "'requirement' AS kind", "'regulation' AS series", "requirement_mw AS mw"),

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Rows reach partitioned tables already gathered by folder, so the writer need not sort them again.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A bucket of cells is one sorted file per sheet, so a merge need not sort it again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.sources.bucketing.maxBuckets": "1000000",
     # Alert keys are remembered for good, so they belong on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.execution.arrow.pyspark.enabled": "true",

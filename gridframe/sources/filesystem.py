@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import quote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
@@ -14,10 +15,16 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 16
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system through which Spark reaches ``path``, and the path as an object for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark would assume, so that tasks resolve it to the same place."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    files, location = hadoop_path(spark, path)
+    return files.makeQualified(location).toString()
 
 
 class Folder:

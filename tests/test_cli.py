@@ -33,6 +33,8 @@ def test_a_study_is_written_once_resumed_on_request_and_reported(case_dir, tmp_p
     assert main(["report", "--results", str(out)]) == 0
     # Trade brings 10 MW north in the third hour, and the battery returns 10 * 0.9 * 0.8 MWh in the second.
     assert capsys.readouterr().out == "base: nse for 1998 is 110.0\nbase: nse for 1999 is 92.8\n"
+    assert main(["report", "--results", str(out), "--years", "1999"]) == 0
+    assert capsys.readouterr().out == "base: nse for 1999 is 92.8\n"
     assert main(["inventory", "--results", str(out)]) == 0
 
 

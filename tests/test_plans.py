@@ -23,16 +23,13 @@ from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.tables import read_table
 from gridframe.sources.wide_csv import wide_lines
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import plan_of
 from tests.running import run_selected
 from tests.tables import rows_of, settings, write_tables
 
 QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def detailed_plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
@@ -84,6 +81,21 @@ def test_hourly_rows_are_never_gathered_by_case_and_year_alone(empty_runs, name)
     assert shuffled and not [columns for columns in shuffled if re.search(r"\b(ts|cell_value)#", columns)]
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("merit_order_dispatch", 11, 15), ("screening_unserved_energy", 11, 17), ("available_power", 5, 10)],
+)
+def test_all_jobs_of_a_query_together_scan_and_shuffle_little(empty_runs, name, scans, shuffles):
+    plans = "".join(empty_runs[name].result()[1])
+    assert plans.count("FileScan") <= scans and plans.count("Exchange ") <= shuffles
+    assert "ShuffledHashJoin" not in plans
+
+
+@pytest.mark.parametrize("name", ["merit_order_dispatch", "area_balance", "coupled_dispatch", "firm_capacity_need"])
+def test_the_fleet_is_built_once_for_all_branches_of_a_query(empty_runs, name):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*endcap#", "".join(empty_runs[name].result()[1]))) == 1
+
+
 def test_dispatch_scans_each_sheet_once_and_never_shuffles_unit_hours(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000, "spark.sql.adaptive.enabled": False}):
         plan = plan_of(QUERIES["merit_order_dispatch"](spark, sample_dir))
