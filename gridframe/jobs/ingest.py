@@ -22,7 +22,7 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
     lists = {
         **{table: case_files.list_table(raw.lines, table) for table in FIELDS},
         "missing_columns": case_files.missing_columns(raw.lines),
-        "study_cases": case_files.case_settings(raw, settings),
+        "study_cases": case_files.case_settings(raw.cases, raw.lines.where("row_idx = 0 AND NOT wide"), settings),
     }
 
     def publish(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -30,7 +30,7 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
 
     def publish_hourly() -> dict[str, DataFrame]:
         # The hourly files are gathered while they are still text, which is far smaller than their cells.
-        texts = gathered(raw.texts, buckets, "file_path") if buckets > 1 else raw.texts
+        texts = gathered(raw.texts, buckets, "file_path")
         table = StoredTable(spark, f"{out_dir}/series_cells")
         cells = table.publish(case_files.checked_cells(explode_lines(texts)), ["sheet"], buckets)
         derived = {

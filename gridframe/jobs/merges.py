@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import literal, over
-from gridframe.keys import CASE, CASE_YEAR
+from gridframe.keys import CASE, HOUR
 from gridframe.operators.schedule import latest_attempts
 from gridframe.sources.case_files import RawCases, list_table
 from gridframe.sources.layout import CAPACITY_PATH
-from gridframe.sources.stored import BucketedTable
+from gridframe.sources.stored import MergedTable
 from gridframe.sources.tables import conform
 
 
 class ScheduleTable:
     """The current schedule: the highest attempt of every value. A delivery costs what it holds."""
 
-    def __init__(self, spark: SparkSession, path: str, bucket_count: int):
-        self._table = BucketedTable(spark, path, [*CASE_YEAR, "date(ts)"], bucket_count, latest_attempts)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergedTable(spark, path, HOUR, latest_attempts)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new values, update corrected ones and ignore lower attempts."""
@@ -32,8 +32,8 @@ class CapacityTable:
     A hidden row 0 per case records the revision, so that a revision without lines still holds off older ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_count: int):
-        self._table = BucketedTable(spark, path, CASE, bucket_count, _highest_revision)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergedTable(spark, path, [*CASE, "row_idx"], _highest_revision)
 
     def merge(self, case_files: DataFrame) -> None:
         """Replace all rows of each case for which ``case_files`` holds a higher revision of the capacity file."""

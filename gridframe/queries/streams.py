@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.plans.model import GridModel
-from gridframe.sources.stored import merge_buckets_for
 from gridframe.sources.tables import read_table
 from gridframe.streaming import monitors
 from gridframe.streaming.inbox import replay
@@ -40,5 +39,4 @@ def stream_flow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_rule(spark: SparkSession, data_dir: str, table: str, rule: LedgerRule) -> DataFrame:
     deliveries, state_dir = read_table(spark, data_dir, table), new_folder(spark, "monitor")
-    monitor = LedgerMonitor(spark, rule, state_dir, merge_buckets_for(deliveries))
-    return replay(monitor, deliveries, table, f"{state_dir}/inbox")
+    return replay(LedgerMonitor(spark, rule, state_dir), deliveries, table, f"{state_dir}/inbox")

@@ -1,7 +1,7 @@
 """Raw case folders: their CSV files as typed tables, and an account of what could not be read."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from gridframe.sources.tables import SCHEMAS
 from gridframe.workspace import concurrently, materialize
 
 FILE = ["case_id", "file_path"]
+SHEET_PATHS = {file.part: file.path for file in layout.files_of("series_cells")}
 
 _SPECIAL_CELLS = {
     ("network_rows", "zone_name"): "get(cells, 0)",
@@ -32,8 +33,7 @@ def _holds(table: str) -> str:
 
 
 _WIDE = f"{_holds('series_cells')} AS wide"
-_SHEET_PATHS = {file.part: file.path for file in layout.files_of("series_cells")}
-_SHEET_FILE = ["case_id", f"{recode('sheet', _SHEET_PATHS)} AS file_path"]
+_SHEET_FILE = ["case_id", f"{recode('sheet', SHEET_PATHS)} AS file_path"]
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,10 @@ class RawCases:
         """The numbered lines of all files."""
         return explode_lines(self.texts)
 
+    def as_revision(self, revision: int) -> "RawCases":
+        """The same files under a revision number, which folders do not have of their own."""
+        return replace(self, texts=self.texts.selectExpr("* EXCEPT (revision)", f"int({revision}) AS revision"))
+
     def staged(self) -> "RawCases":
         """Settle the revisions once and keep the small list files apart from the hourly ones, for repeated use."""
         if self.is_staged:
@@ -115,7 +119,7 @@ def series_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def checked_cells(lines: DataFrame) -> DataFrame:
+def checked_cells(lines: DataFrame, *kept: str) -> DataFrame:
     """``series_cells`` as the model needs them, with all that the quarantine and the account need to know as well.
 
     Of repeated headers only the first keeps its name. ``unreadable`` holds the ``column_name`` and ``cell_text`` of a
@@ -135,23 +139,20 @@ def checked_cells(lines: DataFrame) -> DataFrame:
             *SCHEMAS["series_cells"],
             "if(cell_value IS NULL AND cell <> '', struct(heading AS column_name, cell AS cell_text), NULL) unreadable",
             "ragged",
+            *kept,
         )
     )
 
 
-def case_settings(raw: RawCases, settings: DataFrame | None = None) -> DataFrame:
-    """One row per case with what its files say about it, and its calendar ``settings`` if given."""
-    from_files = (
-        raw.lines.where("row_idx = 0 AND NOT wide")
-        .groupBy("case_id")
-        .agg(
-            *exprs(
-                f"max(file_path = {literal(layout.EXPANSION_PATH)}) AS expanded",
-                f"first(header) FILTER (WHERE file_path = {literal(layout.THERMAL_PATH)}) AS thermal_header",
-            )
+def case_settings(cases: DataFrame, headers: DataFrame, settings: DataFrame | None = None) -> DataFrame:
+    """One row per case with what the ``headers`` of its files say about it, and its calendar ``settings`` if given."""
+    from_files = headers.groupBy("case_id").agg(
+        *exprs(
+            f"max(file_path = {literal(layout.EXPANSION_PATH)}) AS expanded",
+            f"first(header) FILTER (WHERE file_path = {literal(layout.THERMAL_PATH)}) AS thermal_header",
         )
     )
-    cases = raw.cases.join(from_files, CASE, "left").selectExpr(
+    cases = cases.join(from_files, CASE, "left").selectExpr(
         "* EXCEPT (expanded)", "coalesce(expanded, false) AS has_expansion"
     )
     return cases if settings is None else cases.join(settings.selectExpr("case_id", *SETTINGS), CASE, "left")

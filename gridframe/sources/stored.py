@@ -8,7 +8,7 @@ deleted, and ``superseded`` tells what housekeeping may remove. Of two writers a
 import json
 import math
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,15 +16,12 @@ from pyspark.sql.types import StructType
 from gridframe.sources.filesystem import Folder, qualified
 from gridframe.workspace import concurrently, estimated_bytes, splittable_writer
 
-# Merge buckets are read and compacted whole, so they are kept small. Case buckets are cut up further, by sheet or year.
-MERGE_BUCKET_BYTES = 128 << 20
+# A case bucket is cut up further, by sheet or year.
 CASE_BUCKET_BYTES = 1 << 30
-MIN_MERGE_BUCKETS = 4
-MAX_CASE_BUCKETS = 16384
 
 
 class _CommittedFolders:
-    """The notes that say which data folders make up a table."""
+    """The notes that say which data folders make up a table, and how many writes each of these ``parts`` holds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,9 +35,8 @@ class _CommittedFolders:
 
     def superseded(self) -> list[str]:
         """The data folders that the table no longer uses."""
-        written = {entry.base_name for entry in self._folder.entries("data")}
-        used = {folder.split("/")[1] for folders in self._last_commit()["parts"].values() for folder in folders}
-        return [f"{self.path}/data/{name}" for name in sorted(written - used)]
+        written = {f"data/{entry.base_name}" for entry in self._folder.entries("data")}
+        return [f"{self.path}/{folder}" for folder in sorted(written - self._last_commit()["parts"].keys())]
 
     def _last_commit(self) -> dict:
         """The notes are numbered without gaps, so the last is found in doubling steps, without listing them."""
@@ -52,9 +48,9 @@ class _CommittedFolders:
             self._known = json.loads(self._folder.read(_note_name(number)))
         return self._known
 
-    def _commit(self, previous: dict, schema: StructType, parts: dict[str, list[str]], bucket_count: int) -> None:
+    def _commit(self, previous: dict, schema: StructType, parts: dict[str, int], case_buckets: int = 0) -> None:
         number = previous["number"] + 1
-        note = {"number": number, "schema": schema.jsonValue(), "parts": parts, "bucket_count": bucket_count}
+        note = {"number": number, "schema": schema.jsonValue(), "parts": parts, "case_buckets": case_buckets}
         self._folder.create("commits")
         try:
             self._folder.write_new(self.spark, _note_name(number), json.dumps(note).encode())
@@ -62,92 +58,86 @@ class _CommittedFolders:
             raise RuntimeError(f"Another job has changed {self.path} in the meantime.") from error
         self._known = note
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         splittable_writer(rows).partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _scan(self, commit: dict, parts: Collection[str], condition: str = "true") -> DataFrame:
+    def _scan(self, commit: dict, folders: Sequence[str] = ()) -> DataFrame:
         if not commit["number"]:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         schema = StructType.fromJson(commit["schema"])
-        folders = [f"{self.path}/{folder}" for part in parts for folder in commit["parts"].get(part, [])]
-        return self.spark.read.schema(schema).parquet(*folders).where(condition).selectExpr(*schema.names)
+        paths = [f"{self.path}/{folder}" for folder in folders or commit["parts"]]
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
 
 class StoredTable(_CommittedFolders):
     """A table that is always written as a whole."""
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), case_buckets: int = 1) -> DataFrame:
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), case_buckets: int = 0) -> DataFrame:
         """Replace the table by ``rows``, with a folder for each value of ``partition_by``, and return it.
 
         With ``case_buckets``, the cases are dealt into that many folders, so that one can be read alone.
         """
         previous = self._last_commit()
-        if case_buckets > 1:
+        if case_buckets:
             rows, partition_by = _with_case_bucket(rows, case_buckets), ["case_bucket", *partition_by]
-        self._commit(previous, rows.schema, {"all": [self._write(rows, partition_by)]}, case_buckets)
+        self._commit(previous, rows.schema, {self._write(rows, partition_by): 1}, case_buckets)
         return self.read()
 
     def read(self, case_id: int | None = None) -> DataFrame:
         """The current rows, or only those of one case."""
         commit = self._last_commit()
         condition = "true" if case_id is None else f"case_id = {case_id}"
-        if case_id is not None and commit.get("bucket_count", 1) > 1:
-            condition += f" AND case_bucket = {case_id % commit['bucket_count']}"
-        return self._scan(commit, ["all"], condition).drop("case_bucket")
+        if case_id is not None and commit.get("case_buckets"):
+            condition += f" AND case_bucket = {case_id % commit['case_buckets']}"
+        return self._scan(commit).where(condition).drop("case_bucket")
 
 
-class BucketedTable(_CommittedFolders):
-    """A table cut into hash buckets of its ``bucket_by`` expressions, to which a merge only appends its own rows.
+class MergedTable(_CommittedFolders):
+    """A table to which a merge adds one folder of its own rows, in files that each hold a range of ``sort_by``.
 
-    ``resolve`` reduces old and new rows to those that count when they are read. A bucket that has gathered more than
-    ``max_appends`` folders is rewritten as one. An existing table keeps the ``bucket_count`` it was made with.
+    ``resolve`` reduces old and new rows to those that count. Whenever ``fan_in`` folders hold equally many merges they
+    are rewritten as one, so the folders, and the rewrites of a row, grow with the logarithm of the number of merges.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        bucket_by: Sequence[str],
-        bucket_count: int,
-        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_appends: int = 8,
+        sort_by: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
     ):
         super().__init__(spark, path)
-        self.bucket_count = self._last_commit().get("bucket_count", bucket_count)
-        self._bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {self.bucket_count}) AS bucket"
-        self._resolve, self._max_appends = resolve, max_appends
-
-    def read(self, buckets: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows of the given buckets, or of all, and of these only the ones that match ``keys`` if given."""
-        commit = self._last_commit()
-        rows = self._scan(commit, commit["parts"] if buckets is None else buckets)
-        return self._resolve(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
-
-    def merge(self, batch: DataFrame) -> set[str]:
-        """Add ``batch`` and return the buckets it touched. If ``resolve`` ignores repeats, so does the table."""
-        touched = self.replace((), self._resolve(batch))
-        if crowded := {bucket for bucket in touched if len(self._known["parts"][bucket]) > self._max_appends}:
-            self.replace(crowded, self.read(crowded))
-        return touched
-
-    def replace(self, buckets: Collection[str], rows: DataFrame) -> set[str]:
-        """Empty ``buckets`` and add ``rows`` in one step. Returns the buckets that got rows."""
-        previous = self._last_commit()
-        folder = self._write(rows.selectExpr("*", self._bucket).hint("rebalance", "bucket"), ["bucket"])
-        written = {entry.base_name.partition("bucket=")[2] for entry in self._folder.entries(folder)} - {""}
-        parts = {bucket: folders for bucket, folders in previous["parts"].items() if bucket not in buckets}
-        parts |= {bucket: [*parts.get(bucket, []), f"{folder}/bucket={bucket}"] for bucket in written}
-        self._commit(previous, rows.schema, parts, self.bucket_count)
-        return written
+        self._sort_by, self._resolve, self._fan_in = sort_by, resolve, fan_in
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match the stored ``keys``. Row groups outside their bounds are skipped."""
+        rows = self._scan(self._last_commit())
+        if keys is not None:
+            bounds = keys.selectExpr(*(f"struct(min({name}), max({name}))" for name in keys.columns)).first()
+            for name, (lowest, highest) in zip(keys.columns, bounds):
+                rows = rows.where(rows[name].between(lowest, highest))
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return self._resolve(rows)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Add ``batch``. If ``resolve`` ignores repeats, so does the table."""
+        previous, merges = self._last_commit(), 1
+        parts = dict(previous["parts"])
+        while len(peers := [folder for folder, held in parts.items() if held == merges]) >= self._fan_in - 1:
+            batch = self._resolve(batch).unionByName(self._scan(previous, peers))
+            merges += sum(map(parts.pop, peers))
+        rows = self._resolve(batch).repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
+        self._commit(previous, rows.schema, {**parts, self._write(rows): merges})
 
 
 def publish_all(
     tables: Mapping[str, DataFrame],
     out_dir: str,
     partition_by: Mapping[str, Sequence[str]] | None = None,
-    case_buckets: int = 1,
+    case_buckets: int = 0,
 ) -> dict[str, DataFrame]:
     """Publish ``tables`` side by side under their names, and return the stored ones."""
     spark = next(iter(tables.values())).sparkSession
@@ -166,14 +156,9 @@ def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFram
     return together.sortWithinPartitions(*folder, "case_id").drop("case_bucket")
 
 
-def merge_buckets_for(source: DataFrame) -> int:
-    """The bucket count for a ``BucketedTable`` about as large as the files that ``source`` scans."""
-    return max(MIN_MERGE_BUCKETS, math.ceil(estimated_bytes(source) / MERGE_BUCKET_BYTES))
-
-
 def case_buckets_for(source: DataFrame) -> int:
     """The number of case buckets for tables that are made from the files that ``source`` scans."""
-    return min(max(1, math.ceil(estimated_bytes(source) / CASE_BUCKET_BYTES)), MAX_CASE_BUCKETS)
+    return max(1, math.ceil(estimated_bytes(source) / CASE_BUCKET_BYTES))
 
 
 def _note_name(number: int) -> str:

@@ -7,11 +7,14 @@ touches are worked out again.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from time import time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridframe.sources.stored import BucketedTable
+from gridframe.functions.expressions import over
+from gridframe.operators.joins import stacked
+from gridframe.sources.stored import MergedTable
 from gridframe.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -23,10 +26,10 @@ class LedgerRule:
 
     ``select`` narrows the stream without state, where filters still reach the scan. ``record`` turns a batch into
     ledger rows, ``resolve`` reduces old and new ledger rows regardless of order and repeats, and ``summarize`` gives
-    the summary. The ledger and the summary both have the columns in ``bucket_by``.
+    the summary. The ledger and the summary both have the columns in ``keys``.
     """
 
-    bucket_by: Sequence[str]
+    keys: Sequence[str]
     resolve: Step
     summarize: Step
     select: Step = lambda stream: stream
@@ -36,11 +39,11 @@ class LedgerRule:
 class LedgerMonitor:
     """Keeps the summary of a ``LedgerRule`` under ``state_dir``, together with its ledger and stream checkpoint."""
 
-    def __init__(self, spark: SparkSession, rule: LedgerRule, state_dir: str, bucket_count: int):
+    def __init__(self, spark: SparkSession, rule: LedgerRule, state_dir: str):
         self._rule = rule
         self._checkpoint = f"{state_dir}/checkpoint"
-        self._ledger = BucketedTable(spark, f"{state_dir}/ledger", rule.bucket_by, bucket_count, rule.resolve)
-        self._summary = BucketedTable(spark, f"{state_dir}/summary", rule.bucket_by, self._ledger.bucket_count)
+        self._ledger = MergedTable(spark, f"{state_dir}/ledger", rule.keys, rule.resolve)
+        self._summary = MergedTable(spark, f"{state_dir}/summary", rule.keys, self._latest_batch)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query that applies ``stream``, resuming where it last stopped. Choose a trigger and start it."""
@@ -49,14 +52,21 @@ class LedgerMonitor:
 
     def read(self) -> DataFrame:
         """The summary as of the last batch."""
-        return self._summary.read()
+        return self._summary.read().where("is_summary").drop("is_summary", "batch")
 
-    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
-        """Both steps are atomic and idempotent, so a batch that is cut off anywhere can simply run again."""
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Both steps are atomic and idempotent, so a batch that is cut off anywhere can simply run again.
+
+        Every key that the batch touches also gets a hidden row, which supersedes a summary that has become empty.
+        """
         rule = self._rule
         records = materialize(rule.record(batch))
-        touched, keys = self._ledger.merge(records), records.select(*rule.bucket_by).distinct()
-        summary = rule.summarize(self._ledger.read(touched, keys))
-        if self._summary.exists():
-            summary = summary.unionByName(self._summary.read(touched).join(keys, keys.columns, "left_anti"))
-        self._summary.replace(touched, summary)
+        self._ledger.merge(records)
+        keys = materialize(records.select(*rule.keys).distinct())
+        summary = rule.summarize(self._ledger.read(keys)).selectExpr("*", "true AS is_summary")
+        self._summary.merge(stacked(summary, keys).selectExpr("*", f"struct({batch_id}L, {time_ns()}L) AS batch"))
+
+    def _latest_batch(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from the last batch that touched it, and from one attempt if that ran more than once."""
+        ranked = rows.selectExpr("*", f"rank() {over(self._rule.keys, 'batch DESC')} AS place")
+        return ranked.where("place = 1").drop("place")

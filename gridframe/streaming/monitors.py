@@ -46,7 +46,7 @@ def _readiness(arrivals: DataFrame) -> DataFrame:
 
 # Over case files: when each case had all its required files, and whether any was revised since.
 CASE_READINESS = LedgerRule(
-    bucket_by=CASE,
+    keys=CASE,
     select=lambda files: files.selectExpr(
         "case_id", "file_path", "written_at AS first_at", "revision", "written_at AS revised_at"
     ),
@@ -56,7 +56,7 @@ CASE_READINESS = LedgerRule(
 
 # Over result files: each run's non-served energy so far.
 RUN_UNSERVED_ENERGY = LedgerRule(
-    bucket_by=["run_id"],
+    keys=["run_id"],
     select=lambda files: files.where(f"file_name = {literal(RESULT_FILES['thermal'])}"),
     record=_folder_totals,
     resolve=lambda totals: totals.dropDuplicates(RESULT_FOLDER),
@@ -65,7 +65,7 @@ RUN_UNSERVED_ENERGY = LedgerRule(
 
 # Over the solver's feed: energy per component and day, with corrections replacing what they correct.
 DAILY_ENERGY = LedgerRule(
-    bucket_by=[*CASE_YEAR, "energy_date"],
+    keys=[*CASE_YEAR, "energy_date"],
     select=lambda feed: feed.selectExpr("*", "date(ts) AS energy_date"),
     resolve=lambda feed: latest_attempts(feed, [*SCHEDULE_VALUE, "energy_date"]),
     summarize=reports.daily_energy,
@@ -73,7 +73,7 @@ DAILY_ENERGY = LedgerRule(
 
 # Over the solver's feed: episodes of unmet demand, which late hours may join and corrections may split.
 SHORTAGE_EPISODES = LedgerRule(
-    bucket_by=[*CASE_YEAR, "component"],
+    keys=[*CASE_YEAR, "component"],
     select=lambda feed: feed.where(reports.IS_UNSERVED_OUTPUT),
     resolve=latest_attempts,
     summarize=reports.shortage_episodes,

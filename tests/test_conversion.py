@@ -7,7 +7,7 @@ from gridframe.jobs.ingest import ingest_cases
 from gridframe.operators import validation
 from gridframe.plans.model import GridModel
 from gridframe.sources.case_files import RawCases
-from gridframe.sources.stored import StoredTable
+from gridframe.sources.stored import CASE_BUCKET_BYTES, StoredTable
 from gridframe.sources.tables import Tables, read_table
 from tests.example_case import CASE, changed, raw_tables, renamed, without
 from tests.tables import rows_of, series_of, write_tables
@@ -66,8 +66,7 @@ def data_dir(tmp_path_factory):
 def stored(spark, data_dir):
     raw = RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("gridframe.sources.stored.CASE_BUCKET_BYTES", 1)
-        patch.setattr("gridframe.sources.stored.MAX_CASE_BUCKETS", 3)
+        patch.setattr("gridframe.sources.stored.estimated_bytes", lambda rows: 3 * CASE_BUCKET_BYTES)
         convert_cases(raw, read_table(spark, data_dir, "study_cases"), f"{data_dir}/out")
 
     def read(table: str, case: str | None = None):

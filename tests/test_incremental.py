@@ -8,15 +8,17 @@ from threading import Barrier
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridframe.functions.expressions import exprs
 from gridframe.jobs.merges import CapacityTable, ScheduleTable
 from gridframe.sources.deliveries import delivery_batches
 from gridframe.sources.layout import CAPACITY_PATH
-from gridframe.sources.stored import BucketedTable, StoredTable
+from gridframe.sources.stored import MergedTable, StoredTable
 from gridframe.sources.tables import read_table, schema_of
 from gridframe.streaming.inbox import catch_up, read_inbox
 from gridframe.streaming.ledger import LedgerMonitor
 from gridframe.streaming.monitors import DAILY_ENERGY, SHORTAGE_EPISODES, FlowAlerts
-from tests.tables import delivered, frame, hour, rows_of
+from tests.plans import plan_of
+from tests.tables import delivered, frame, hour, rows_of, settings
 
 
 def feed(spark, *values, component="VoLL_1", quantity="output"):
@@ -78,8 +80,9 @@ def test_of_commits_that_race_only_one_succeeds(spark, tmp_path):
 
 
 def test_a_corrected_hour_is_all_that_its_merge_writes(spark, tmp_path):
-    table = ScheduleTable(spark, str(tmp_path), 8)
-    table.merge(feed(spark, *((number, 1.0, 1) for number in range(8760))))
+    table = ScheduleTable(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.merge(feed(spark, *((number, 1.0, 1) for number in range(8760))))
     before = set(table.read().inputFiles())
     table.merge(feed(spark, (4000, 5.0, 2)))
     after = set(table.read().inputFiles())
@@ -87,18 +90,33 @@ def test_a_corrected_hour_is_all_that_its_merge_writes(spark, tmp_path):
     assert rows_of(table.read(), "count(*)", "sum(mw)") == [(8760, 8764)]
 
 
-def test_only_a_crowded_bucket_is_rewritten(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), ["id"], 4, lambda rows: rows.distinct())
-    table.merge(spark.range(40))
-    before = set(table.read().inputFiles())
-    reopened = BucketedTable(spark, str(tmp_path), ["id"], 99, lambda rows: rows.distinct(), max_appends=2)
-    assert [len(reopened.merge(spark.range(40, 41))) for _ in range(2)] == [1, 1]
-    after = set(reopened.read().inputFiles())
-    assert (len(after), len(before - after), table.read().count()) == (4, 1, 41)
+def test_only_folders_of_equally_many_merges_are_rewritten(spark, tmp_path):
+    folders = []
+    for merges in range(1, 10):
+        table = MergedTable(spark, str(tmp_path), ["id"], lambda rows: rows.distinct(), fan_in=3)
+        table.merge(spark.range(merges - 1, merges + 1))
+        folders.append({file.rpartition("/")[0] for file in table.read().inputFiles()})
+        assert rows_of(table.read()) == [(number,) for number in range(merges + 1)]
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2, 3, 4, 1] and folders[2] < folders[7]
+
+
+def test_a_commit_note_does_not_grow_with_the_table_and_files_hold_ranges(spark, tmp_path):
+    for files in (1, 20):
+        table = MergedTable(spark, f"{tmp_path}/{files}", ["id"], lambda rows: rows)
+        layout = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": files}
+        with settings(spark, layout):
+            table.merge(spark.range(100 * files).repartition(3))
+    assert len({note.stat().st_size for note in tmp_path.glob("*/commits/*.json")}) == 1
+    by_file = table.read().selectExpr("id", "input_file_name() AS file").groupBy("file")
+    assert rows_of(by_file.agg(*exprs("max(id) - min(id) + 1 - count(*) AS gaps")), "gaps") == [(0,)] * 20
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        chosen = table.read(spark.range(150, 160, 9))
+        assert "GreaterThanOrEqual(id,150), LessThanOrEqual(id,159)" in plan_of(chosen)
+    assert rows_of(chosen) == [(150,), (159,)]
 
 
 def test_the_highest_attempt_wins_even_without_a_value(spark, tmp_path):
-    table = ScheduleTable(spark, str(tmp_path), 2)
+    table = ScheduleTable(spark, str(tmp_path))
     corrections = feed(spark, (0, float("nan"), 2), (1, 7.0, 3))
     for batch in (corrections, feed(spark, (0, 1.0, 1), (1, 2.0, 1), (2, 3.0, 1), (2, 3.0, 1)), corrections):
         table.merge(batch)
@@ -113,7 +131,7 @@ def test_an_empty_revision_still_holds_off_older_ones(spark, tmp_path):
         ]
         return frame(spark, schema_of("case_files"), rows)
 
-    table = CapacityTable(spark, str(tmp_path), 2)
+    table = CapacityTable(spark, str(tmp_path))
     first = files((1, 1, "a,1\nb,2\n"), (2, 1, "c,3\nd,4\n"), (3, 1, "e,5\ne,5\n"))
     for batch in (first, files((1, 3, ""), (2, 2, "d,9\n")), first):
         table.merge(batch)
@@ -126,7 +144,7 @@ def test_an_empty_revision_still_holds_off_older_ones(spark, tmp_path):
 
 def test_late_hours_join_episodes_and_corrections_split_or_remove_them(spark, tmp_path):
     def after(*values):
-        monitor = LedgerMonitor(spark, SHORTAGE_EPISODES, str(tmp_path), 2)
+        monitor = LedgerMonitor(spark, SHORTAGE_EPISODES, str(tmp_path))
         deliver(monitor, feed(spark, *values), tmp_path)
         return rows_of(monitor.read(), "hour(start_ts)", "hour_count", "energy_mwh")
 
@@ -137,17 +155,17 @@ def test_late_hours_join_episodes_and_corrections_split_or_remove_them(spark, tm
 
 
 def test_a_stop_between_ledger_and_summary_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
-    monitor = LedgerMonitor(spark, DAILY_ENERGY, str(tmp_path), 2)
+    monitor = LedgerMonitor(spark, DAILY_ENERGY, str(tmp_path))
     deliver(monitor, feed(spark, (0, 1.0, 1), (1, 2.0, 1)), tmp_path)
-    replace = BucketedTable.replace
+    merge = MergedTable.merge
 
-    def stop_before_summary(table, buckets, rows):
+    def stop_before_summary(table, rows):
         if table.path.endswith("summary"):
             raise RuntimeError("stopped")
-        return replace(table, buckets, rows)
+        merge(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BucketedTable, "replace", stop_before_summary)
+        patch.setattr(MergedTable, "merge", stop_before_summary)
         deliver(monitor, feed(spark, (1, 5.0, 2), (2, 10.0, 1)), tmp_path)
     assert rows_of(monitor.read(), "energy_mwh") == [(3,)]
 
@@ -162,7 +180,7 @@ def test_only_the_days_that_a_batch_touches_are_summed_again(spark, tmp_path):
         summed.append(current.count())
         return DAILY_ENERGY.summarize(current)
 
-    monitor = LedgerMonitor(spark, dataclasses.replace(DAILY_ENERGY, summarize=summarize), str(tmp_path), 1)
+    monitor = LedgerMonitor(spark, dataclasses.replace(DAILY_ENERGY, summarize=summarize), str(tmp_path))
     deliver(monitor, feed(spark, *((number, 1.0, 1) for number in range(72))), tmp_path)
     deliver(monitor, feed(spark, (30, 5.0, 2)), tmp_path)
     assert summed == [72, 24]
