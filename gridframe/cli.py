@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.jobs.audit import UnknownCaseError, audit_results, of_cases
 from gridframe.jobs.conversion import convert_cases, screen_cases
 from gridframe.jobs.prepare import prepare_tables
+from gridframe.jobs.refresh import CaseStore
 from gridframe.jobs.study import coupled_values, run_study, screening_values, store_study
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
 from gridframe.operators import unserved
 from gridframe.queries.catalog import QUERIES
 from gridframe.session import build_session
 from gridframe.sources import result_files
-from gridframe.sources.case_files import RawCases
+from gridframe.sources.case_files import FILE, RawCases
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.stored import StoredTable
 from gridframe.sources.tables import Tables
@@ -65,6 +66,14 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _all_converted(spark, options.out, options, raw)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Bring stored cases up to date with their folders, and list the files that changed and the years they affect."""
+    raw, settings = _read_cases(spark, options)
+    report = CaseStore(spark, options.out).refresh(raw.as_revision(options.revision), settings)
+    _show(report.where("header_changed OR first_touched_row IS NOT NULL"), options, FILE, raw)
+    return True
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check result folders against the cases that they were solved for. Every planned value must be there."""
     raw, settings = _read_cases(spark, options)
@@ -181,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("convert", _convert, cases)
     add("validate", _validate, cases)
+    refresh = add("refresh", _refresh, cases)
+    refresh.add_argument("--revision", type=int, required=True, help="number of this delivery, higher than the last")
     audit = add("audit", _audit, cases, results)
     audit.add_argument("--case", help="name of the case that year folders directly under --results belong to")
     add("report", _report, results, years)

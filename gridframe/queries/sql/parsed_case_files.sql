@@ -1,12 +1,2 @@
--- The highest revision of each known file as a list of lines, each a list of cells.
-SELECT case_id, file_path, revision, part, needed,
-       list_transform(
-           list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'),
-               lambda line: line <> ''),
-           lambda line: list_transform(
-               regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
-               lambda raw: nullif(
-                   if(raw LIKE '"%', replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"')
-                                     || regexp_replace(raw, '^"(?:[^"]|"")*"?', ''), raw), ''))) AS grid
-FROM case_files JOIN expected_case_files USING (file_path)
-QUALIFY row_number() OVER (PARTITION BY case_id, file_path ORDER BY revision DESC) = 1
+-- The highest revision of each known file.
+SELECT * FROM parsed_case_revisions QUALIFY revision = max(revision) OVER (PARTITION BY case_id, file_path)
