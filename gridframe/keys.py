@@ -2,6 +2,7 @@
 
 CASE = ["case_id"]
 CASE_YEAR = ["case_id", "weather_year"]
+CASE_WEEK = [*CASE_YEAR, "week"]
 HOUR = [*CASE_YEAR, "ts"]
 
 ZONE = ["case_id", "zone_no"]

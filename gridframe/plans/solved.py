@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import audit, reports, schedule
+from gridframe.operators import audit, reports, schedule, tracing
 from gridframe.plans.model import GridModel
 from gridframe.workspace import materialize_all
 
@@ -67,6 +67,11 @@ class SolvedStudy:
         """Each zone's hourly power balance."""
         return audit.area_balance(self.values, self._stored_routes, self.model.hours_of("load", "must_run"))
 
+    @cached_property
+    def supply_origins(self) -> DataFrame:
+        """Each zone's yearly served load by the zone that supplied it."""
+        return tracing.supply_origins(self.values, self._stored_routes, self.model.hours_of("load", "must_run"))
+
     @cached_property
     def flow_audit(self) -> DataFrame:
         """Flows against line limits."""
