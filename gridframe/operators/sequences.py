@@ -32,7 +32,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, ties: str)
     higher bands are added as an offset. ``rows`` is read twice, so pass a materialized frame if it is costly.
     """
     band = [*keys, "band"]
-    banded = rows.selectExpr("*", f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E}) AS band")
+    banded = rows.selectExpr("*", _band(value))
     offsets = (
         banded.groupBy(*band)
         .count()
@@ -47,6 +47,32 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, ties: str)
     )
 
 
+def lower_medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact ``median``, the lower of two, and ``group_size``, from distinct values with their ``count``.
+
+    The sizes of narrow bands tell which one holds the median, and only that band is sorted. ``counts`` is read twice.
+    """
+    band, banded = [*keys, "band"], counts.selectExpr("*", _band(value))
+    holds_middle = "2 * lower < group_size AND 2 * (lower + count) >= group_size"
+    middle_bands = (
+        banded.groupBy(*band)
+        .agg(*exprs("sum(count) AS count"))
+        .selectExpr(
+            "*",
+            f"coalesce(sum(count) {over(keys, 'band', BEFORE_CURRENT)}, 0) AS lower",
+            f"sum(count) {over(keys)} AS group_size",
+        )
+        .where(holds_middle)
+        .selectExpr(*band, "lower AS in_lower_bands", "group_size")
+    )
+    return (
+        banded.join(middle_bands, band)
+        .selectExpr("*", f"in_lower_bands + coalesce(sum(count) {over(band, value, BEFORE_CURRENT)}, 0) AS lower")
+        .where(holds_middle)
+        .selectExpr(*keys, f"{value} AS median", "group_size")
+    )
+
+
 def overlapping_blocks(cells: DataFrame, reach: int, block_rows: int) -> DataFrame:
     """Add ``block`` and ``is_own``, copying the rows within ``reach`` of a block's edge into the neighbouring block.
 
@@ -90,3 +116,7 @@ def whole_days(hours: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .agg(*exprs(f"sort_array(collect_list(struct(ts, {value} AS value))).value AS profile"))
         .where(f"size(profile) = {HOURS_PER_DAY}")
     )
+
+
+def _band(value: str) -> str:
+    return f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E}) AS band"
