@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from gridframe.functions.calendar import HOURS_PER_DAY
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, literal, over
 from gridframe.keys import SERIES
 from gridframe.operators.joins import lookup
@@ -13,6 +14,10 @@ from gridframe.workspace import materialize
 SPIKE_FACTOR = 6
 STUCK_ODDS = 1e6
 
+# Availability that has rested at least this often may do so for this many times its usual length.
+HABITUAL_RESTS = 3
+REST_FACTOR = 3
+
 _BLOCK = [*SERIES, "block"]
 _SCORED = f"""if(sheet = 'demand', startswith(series, {literal(DEMAND_PREFIX)}), series <> {literal(TIME_INDEX_HEADER)})
               AND sheet IN ('demand', 'variability', 'budget') AND cell_value IS NOT NULL"""
@@ -23,9 +28,10 @@ def anomaly_scores(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
 
     ``spike_score`` weighs how far the cell sticks out from its neighbours against the series' usual hourly step.
     ``stuck_score`` weighs the stretch of equal values around it against how often the series repeats a value at all.
-    Both norms are robust, so a fault does not hide itself. Zero, full availability and constant series are never stuck.
+    Both norms are robust, so a fault does not hide itself. A constant series is never stuck, and availability may
+    rest at zero or one for a day, or for a few times as long as it usually does.
     """
-    context = _with_stretches(materialize(_context(cells.where(_SCORED), block_rows)))
+    context = _without_rests(materialize(_with_stretches(materialize(_context(cells.where(_SCORED), block_rows)))))
     return context.join(lookup(normal_behaviour(context)), SERIES).selectExpr(
         *SERIES,
         "row_idx",
@@ -96,8 +102,17 @@ def _context(cells: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _with_stretches(context: DataFrame) -> DataFrame:
-    """Add ``stuck_hours``, the whole length of each cell's stretch, over however many blocks it runs."""
-    may_rest = "cell_value = 0 OR cell_value = 1 AND sheet <> 'demand'"
+    """Add ``equal_hours``, the whole length of each cell's stretch, over however many blocks it runs."""
     return context.join(lookup(beyond_blocks(context, SERIES, "first_row", "last_row")), _BLOCK).selectExpr(
-        "*", f"if({may_rest}, 1, coalesce(last_row, later) - coalesce(first_row, earlier) + 1) AS stuck_hours"
+        "* EXCEPT (first_row, last_row, earlier, later)",
+        "coalesce(last_row, later) - coalesce(first_row, earlier) + 1 AS equal_hours",
     )
+
+
+def _without_rests(context: DataFrame) -> DataFrame:
+    """Add ``stuck_hours``: the ``equal_hours``, but only 1 during a night, a calm or a spell of full availability."""
+    rests = "sheet <> 'demand' AND cell_value IN (0, 1)"
+    usual = f"if(count(*) >= {HABITUAL_RESTS}, exp(avg(ln(equal_hours))), NULL) AS usual_rest"
+    habits = context.where(f"opens AND {rests}").groupBy(*SERIES).agg(*exprs(usual))
+    is_usual = f"{rests} AND equal_hours <= greatest({HOURS_PER_DAY}, {REST_FACTOR} * usual_rest)"
+    return context.join(lookup(habits), SERIES, "left").selectExpr("*", f"if({is_usual}, 1, equal_hours) stuck_hours")

@@ -4,12 +4,12 @@ Random-hyperplane signatures (Charikar, 2002) propose candidates, so unrelated p
 candidates' correlation is then computed exactly. For that, profiles are cut into tiles of a bounded number of profiles
 and rows, which keeps every task small however wide or long a case is.
 
-A pair is judged on the rows that it shares, so its signatures must not depend on the others. Each profile names a
-window, its longest run of rows, and every profile of the case is signed on each distinct window. Missing rows are
-interpolated, and half of the bands see the values with their extremes clipped, where a lone spike cannot turn them.
+A pair is judged on the rows that it shares, and signatures speak only for the rows that they were taken on: the usual
+rows of the case, which most of its profiles have. Where that is not what a pair shares, its tiles are compared in full.
+This is so for a *patchy* profile, which lacks usual rows or hangs on a few spikes that a partner may lack, and between
+two *longer* ones, which have further rows.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.calendar import HOURS_PER_DAY
-from gridframe.functions.expressions import exprs
+from gridframe.functions.expressions import exprs, over
 from gridframe.keys import CASE
 from gridframe.workspace import materialize
 
@@ -27,13 +26,13 @@ from gridframe.workspace import materialize
 BANDS = 24
 BITS_PER_BAND = 12
 
-_CLIPPED_SHARE = 0.02
-_BRIDGED_ROWS = 6
-_WINDOW_STEPS = 16
+# A signed profile may lack this share of the usual rows, and no such share may hold more than that of its variance.
+_LACKING_SHARE = 0.01
+_LOSABLE_VARIANCE = 0.15
 
 _PROFILE = ["case_id", "series"]
-_PAIR = ["case_id", "resource_a", "resource_b"]
-_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+_TILE_PAIR = ["case_id", "tile_a", "tile_b"]
+_IN_FULL = "'patchy' IN (tile_a.sort, tile_b.sort) OR tile_a.sort = 'longer' AND tile_b.sort = 'longer'"
 
 
 def correlated_pairs(
@@ -43,143 +42,143 @@ def correlated_pairs(
 
     Every reported pair is exact; a few may be missed, and more so for thresholds well below the default.
     """
+
+    def qualifying(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for batch in chunks:
+            sums += batch["sums"].flatten().to_numpy().reshape(len(batch), 6, -1).sum(axis=0)
+        correlations = _correlations(*sums)
+        kept = np.flatnonzero((sums[0] >= min_hours) & (correlations >= threshold))
+        pairs = {"case_id": pa.repeat(batch["case_id"][0], len(kept)), "pair": batch["pairs"][0].values.take(kept)}
+        yield pa.record_batch({**pairs, "hours": sums[0, kept], "correlation": correlations[kept]})
+
+    cells = profiles.where("cell_value IS NOT NULL")
     pieces = materialize(
-        profiles.where("cell_value IS NOT NULL")
-        .selectExpr("*", f"row_idx div {tile_rows} AS chunk")
-        .groupBy(*_PROFILE, "chunk")
-        .agg(*exprs("collect_list(struct(row_idx, cell_value)) AS cells"))
+        cells.join(_row_usage(cells).hint("merge"), ["case_id", "row_idx"])
+        .groupBy(*_PROFILE, "usual_count", *exprs(f"row_idx div {tile_rows} AS chunk"))
+        .agg(*exprs("collect_list(struct(row_idx, cell_value, is_usual)) AS cells"))
     )
-    whole = materialize(_whole_profiles(pieces, min_hours, tile_profiles))
-    candidates = materialize(_candidates(materialize(_signatures(whole, min_hours))))
-    paired = candidates.selectExpr("case_id", "explode(array(resource_a, resource_b)) AS series").distinct()
-    needed = whole.select(*_PROFILE, "median", "tile").join(paired, _PROFILE, "left_semi")
-    scatter = "sum_{0}{1} - sum_{0} * sum_{1} / n".format
+    signed = materialize(_signed_profiles(pieces, min_hours, tile_profiles))
+    work = _candidates(signed).unionByName(_full_comparisons(signed))
     return (
-        _shared_sums(candidates, pieces.join(needed, _PROFILE))
-        .where(f"n >= {min_hours}")
-        .selectExpr("*", f"{scatter('a', 'a')} AS aa", f"{scatter('b', 'b')} AS bb", f"{scatter('a', 'b')} AS ab")
+        _shared_sums(work, pieces.join(signed.drop("keys"), _PROFILE))
+        .groupBy(*_TILE_PAIR)
+        .applyInArrow(qualifying, "case_id bigint, pair struct<a: string, b: string>, hours double, correlation double")
         .selectExpr(
-            *_PAIR,
-            "bigint(n) AS shared_hours",
-            "if(aa > 1e-12 * sum_aa AND bb > 1e-12 * sum_bb, least(1D, ab / sqrt(aa) / sqrt(bb)), NULL) AS correlation",
+            "case_id",
+            "least(pair.a, pair.b) AS resource_a",
+            "greatest(pair.a, pair.b) AS resource_b",
+            "bigint(hours) AS shared_hours",
+            "correlation",
         )
-        .where(f"correlation >= {threshold}D")
     )
 
 
-def _whole_profiles(pieces: DataFrame, min_hours: int, tile_profiles: int) -> DataFrame:
-    """One row per profile that varies: its ``rows`` and values in order, its ``median``, ``window`` and ``tile``."""
-
-    @F.pandas_udf("median double, window array<bigint>")
-    def describe(rows: pd.Series, values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"median": values.map(np.median), "window": rows.map(_window)})
-
-    tiles = pieces.groupBy("case_id").agg(*exprs(f"int(ceil(count(DISTINCT series) / {tile_profiles})) AS tile_count"))
+def _row_usage(cells: DataFrame) -> DataFrame:
+    """Whether each row ``is_usual``: over half as full as the fullest, and the case's count of such rows."""
     return (
-        pieces.groupBy(*_PROFILE)
-        .agg(*exprs("sort_array(flatten(collect_list(cells))) AS cells"))
-        .selectExpr(*_PROFILE, "cells.row_idx AS rows", "cells.cell_value AS profile")
-        .where(f"size(rows) >= {min_hours} AND array_min(profile) < array_max(profile)")
-        .join(pieces.select(*_PROFILE).distinct().join(tiles, CASE), _PROFILE)
-        .withColumn("described", describe("rows", "profile"))
-        .selectExpr("* EXCEPT (described)", "described.*", "pmod(hash(series), tile_count) AS tile")
+        cells.groupBy("case_id", "row_idx")
+        .count()
+        .selectExpr("case_id", "row_idx", f"2 * count > max(count) {over(CASE)} AS is_usual")
+        .selectExpr("*", f"count_if(is_usual) {over(CASE)} AS usual_count")
     )
 
 
-def _window(row_idx: np.ndarray) -> list[int]:
-    """The first and last row of the longest run without a wide gap, rounded outwards so that like runs coincide."""
-    run = max(np.split(row_idx, np.flatnonzero(np.diff(row_idx) > _BRIDGED_ROWS + 1) + 1), key=len)
-    run = run if len(run) >= min(len(row_idx) / 2, HOURS_PER_DAY) else row_idx
-    step = 1 << max(int((run[-1] - run[0] + 1) // _WINDOW_STEPS).bit_length() - 1, 0)
-    return [(run[0] - 1) // step * step + 1, -(-run[-1] // step) * step]
+def _signed_profiles(pieces: DataFrame, min_hours: int, tile_profiles: int) -> DataFrame:
+    """One row per profile that varies, with its ``median``, band ``keys`` and ``tile`` among those of its sort."""
 
+    @F.pandas_udf("median double, keys array<int>")
+    def describe(rows: pd.Series, values: pd.Series, usual: pd.Series, usual_counts: pd.Series) -> pd.DataFrame:
+        profiles = zip(rows, values, usual, usual_counts)
+        keys = [_band_keys(at[mask], own[mask], count) for at, own, mask, count in profiles]
+        return pd.DataFrame({"median": values.map(np.median), "keys": pd.Series(keys, dtype=object)})
 
-def _signatures(whole: DataFrame, min_hours: int) -> DataFrame:
-    """The band ``keys`` of each profile on every ``window`` of its case that it reaches, and whether it is its own."""
-
-    @F.pandas_udf("array<int>")
-    def sign(rows: pd.Series, values: pd.Series, windows: pd.Series) -> pd.Series:
-        return pd.Series([_band_keys(*profile) for profile in zip(rows, values, windows)], dtype=object)
-
-    spans = whole.selectExpr(*_PROFILE, "rows[0] AS low", "element_at(rows, -1) AS high", "window AS own")
-    reached = spans.join(whole.select("case_id", "window").distinct(), CASE).where(
-        f"window = own OR least(high, window[1]) - greatest(low, window[0]) + 1 >= {min_hours // 2}"
-    )
+    place = f"(row_number() {over(['case_id', 'sort'], 'series')} - 1) div {tile_profiles}"
     return (
-        whole.drop("window")
-        .join(reached.selectExpr(*_PROFILE, "window", "window = own AS is_own"), _PROFILE)
-        .select(*_PROFILE, "tile", "tile_count", "window", "is_own", sign("rows", "profile", "window").alias("keys"))
+        pieces.groupBy(*_PROFILE, "usual_count")
+        .agg(*exprs("sort_array(flatten(collect_list(cells))) AS cells"))
+        .where(f"size(cells) >= {min_hours} AND array_min(cells.cell_value) < array_max(cells.cell_value)")
+        .withColumn("described", describe("cells.row_idx", "cells.cell_value", "cells.is_usual", "usual_count"))
+        .selectExpr(*_PROFILE, "described.*", "array_min(cells.is_usual) AS only_usual")
+        .selectExpr("*", "CASE WHEN keys IS NULL THEN 'patchy' WHEN only_usual THEN 'usual' ELSE 'longer' END AS sort")
+        .selectExpr(*_PROFILE, "median", "keys", f"struct(sort, {place} AS place) AS tile")
     )
 
 
-def _band_keys(row_idx: np.ndarray, profile: np.ndarray, window: np.ndarray, rows_at_once: int = 4096) -> np.ndarray:
-    """On which side of each hyperplane the centred profile lies. A plane's signs are hashes of the row numbers."""
-    rows, ordered = np.arange(window[0], window[1] + 1), np.sort(profile)
-    if len(rows) > _WINDOW_STEPS * len(row_idx):
-        rows = row_idx
-    extremes = math.ceil(_CLIPPED_SHARE * len(profile))
-    clipped = np.clip(profile, ordered[extremes], ordered[-1 - extremes])
-    views = np.array([np.interp(rows, row_idx, values) for values in (profile, clipped)])
-    views -= views.mean(axis=1, keepdims=True)
+def _band_keys(rows: np.ndarray, values: np.ndarray, usual_count: int, rows_at_once: int = 4096) -> np.ndarray | None:
+    """On which side of each hyperplane the centred values lie; None if patchy. A plane's signs are hashes of rows."""
+    slack = int(_LACKING_SHARE * usual_count)
+    if len(rows) < usual_count - slack:
+        return None
+    centred = values - values.mean()
+    squares = np.sort(centred**2)[::-1]
+    if squares[:slack].sum() > _LOSABLE_VARIANCE * squares.sum():
+        return None
     bit_count = BANDS * BITS_PER_BAND
-    words, sides = np.arange(-(-bit_count // 64)), np.zeros((2, bit_count))
+    words, sides = np.arange(-(-bit_count // 64)), np.zeros(bit_count)
     for start in range(0, len(rows), rows_at_once):
         part = slice(start, start + rows_at_once)
         hashes = pd.util.hash_array((rows[part, None] * len(words) + words).ravel())
-        sides += views[:, part] @ np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64 * len(words))[:, :bit_count]
-    sides = np.concatenate([sides[0, : bit_count // 2], sides[1, bit_count // 2 :]])
+        sides += centred[part] @ np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64 * len(words))[:, :bit_count]
     return (sides > 0).reshape(BANDS, BITS_PER_BAND) @ (1 << np.arange(BITS_PER_BAND))
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """The pairs that share a band on the window of either. Joining by tile as well splits full buckets."""
-    bucket = ["case_id", "window", "band", "key", "probe_tile"]
-    banded = signed.selectExpr("*", "struct(series, tile) AS profile", "posexplode(keys) AS (band, key)")
-    probes = banded.where("is_own").selectExpr("*", "tile AS probe_tile", "profile AS probe")
-    partners = banded.selectExpr("*", "explode(sequence(0, tile_count - 1)) AS probe_tile")
+    """For each two tiles, the ``pairs`` that share a band. Joining by tile as well splits full buckets."""
+    bucket = ["case_id", "band", "key"]
+    banded = signed.selectExpr("*", "posexplode(keys) AS (band, key)")
+    probes = banded.selectExpr(*bucket, "tile AS tile_a", "series AS a")
+    partners = banded.selectExpr(*bucket, "tile AS tile_b", "series AS b").join(probes.drop("a").distinct(), bucket)
     return (
-        probes.selectExpr(*bucket, "probe")
-        .join(partners.selectExpr(*bucket, "profile", "is_own"), bucket)
-        .where("probe.series < profile.series OR NOT is_own")
-        .selectExpr("case_id", "least(probe, profile) AS a", "greatest(probe, profile) AS b")
-        .selectExpr(
-            "case_id", "a.series AS resource_a", "b.series AS resource_b", "a.tile AS tile_a", "b.tile AS tile_b"
-        )
-        .distinct()
+        probes.join(partners.where(f"NOT ({_IN_FULL})"), [*bucket, "tile_a"])
+        .where("tile_a < tile_b OR tile_a = tile_b AND a < b")
+        .groupBy(*_TILE_PAIR)
+        .agg(*exprs("sort_array(collect_set(struct(a, b))) AS pairs"))
     )
 
 
-def _shared_sums(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
-    """For each candidate, the count, sums and sums of products over the rows that both profiles have."""
+def _full_comparisons(signed: DataFrame) -> DataFrame:
+    """The tiles for which signatures cannot speak, two by two, with all their ``pairs``."""
+    rosters = signed.groupBy("case_id", "tile").agg(*exprs("sort_array(collect_list(series)) AS names"))
+    pairs = "flatten(transform(names_a, a -> transform(names_b, b -> named_struct('a', a, 'b', b))))"
+    return (
+        rosters.toDF("case_id", "tile_a", "names_a")
+        .join(rosters.toDF("case_id", "tile_b", "names_b"), CASE)
+        .where(f"tile_a <= tile_b AND ({_IN_FULL})")
+        .selectExpr(*_TILE_PAIR, f"filter({pairs}, pair -> tile_a < tile_b OR pair.a < pair.b) AS pairs")
+        .where("size(pairs) > 0")
+    )
+
+
+def _shared_sums(work: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per two tiles and chunk, the ``sums`` of their pairs over shared rows: count, values and their products."""
     tiles = pieces.groupBy("case_id", "tile", "chunk").agg(
         *exprs("collect_list(struct(series, median, cells)) AS content")
     )
-    work = (
-        candidates.groupBy("case_id", "tile_a", "tile_b")
-        .agg(*exprs("collect_list(struct(resource_a, resource_b)) AS pairs"))
-        .join(pieces.selectExpr("case_id", "tile AS tile_a", "chunk").distinct(), ["case_id", "tile_a"])
-    )
+    work = work.join(pieces.selectExpr("case_id", "tile AS tile_a", "chunk").distinct(), ["case_id", "tile_a"])
     for side in "ab":
         content = tiles.selectExpr("case_id", f"tile AS tile_{side}", "chunk", f"content AS content_{side}")
         work = work.join(content, ["case_id", f"tile_{side}", "chunk"])
-    schema = ", ".join(["case_id bigint, resource_a string, resource_b string", *(f"{name} double" for name in _SUMS)])
-    sums = work.mapInArrow(_multiply_tiles, schema).where("n > 0")
-    return sums.groupBy(*_PAIR).agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
+    return work.mapInArrow(_multiply_tiles, work.selectExpr(*_TILE_PAIR, "pairs", "array(double(NULL)) AS sums").schema)
 
 
 def _multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = []
+        sums = []
         for pairs, tile_a, tile_b in zip(batch["pairs"], batch["content_a"], batch["content_b"]):
             rows = np.unique(np.concatenate([_cells(tile.values, "row_idx") for tile in (tile_a, tile_b)]))
-            a, has_a, i = _matrix(tile_a.values, rows, pairs.values.field("resource_a"))
-            b, has_b, j = _matrix(tile_b.values, rows, pairs.values.field("resource_b"))
+            a, has_a, i = _matrix(tile_a.values, rows, pairs.values.field("a"))
+            b, has_b, j = _matrix(tile_b.values, rows, pairs.values.field("b"))
             factors = ((has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b))
-            parts.append([(left @ right.T)[i, j] for left, right in factors])
-        if parts:
-            case_ids = batch["case_id"].take(batch["pairs"].value_parent_indices())
-            columns = [case_ids, *batch["pairs"].flatten().flatten(), *np.concatenate(parts, axis=1)]
-            yield pa.record_batch(columns, names=[*_PAIR, *_SUMS])
+            sums.append(np.concatenate([(left @ right.T)[i, j] for left, right in factors]))
+        yield batch.select([*_TILE_PAIR, "pairs"]).append_column("sums", pa.array(sums, pa.list_(pa.float64())))
+
+
+def _correlations(count: np.ndarray, a: np.ndarray, b: np.ndarray, *products: np.ndarray) -> np.ndarray:
+    """Pearson's correlation from ``_shared_sums``; NaN where a side is constant."""
+    aa, bb, ab = products - np.array([a * a, b * b, a * b]) / np.maximum(count, 1)
+    spreads = np.sqrt(np.where([aa, bb] > 1e-12 * np.array(products[:2]), [aa, bb], np.nan))
+    return np.minimum(1, ab / spreads[0] / spreads[1])
 
 
 def _matrix(tile: pa.StructArray, rows: np.ndarray, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

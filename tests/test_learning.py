@@ -93,6 +93,35 @@ def test_a_spike_or_a_hole_in_rows_that_are_not_shared_hides_no_pair(spark):
     assert rows_of(pairs, "resource_a", "resource_b", "correlation") == expected
 
 
+@pytest.mark.parametrize("shared", [24, 100, 200])
+def test_profiles_that_overlap_only_at_their_ends_are_paired(spark, shared):
+    profiles = {}
+    for number in range(20):
+        late, early = breeze(400, number), breeze(400, number)
+        late[: 100 + number], early[100 + number + shared :] = np.nan, np.nan
+        profiles |= {f"a{number}": late, f"b{number}": early}
+    pairs = similar_profiles.correlated_pairs(cells(spark, **profiles)).where("correlation > 0.999999")
+    assert rows_of(pairs, "resource_a", "resource_b", "shared_hours") == sorted(
+        (f"a{number}", f"b{number}", shared) for number in range(20)
+    )
+
+
+@pytest.mark.parametrize("gap_shares", [[0.004], [0, 0, 0.01, 0.1, 0.6]], ids=["few gaps", "any gaps"])
+def test_noisy_twins_with_random_gaps_are_nearly_all_found(spark, gap_shares):
+    chance, profiles = np.random.default_rng(3), {}
+    for number in range(60):
+        # Every fifth pair is alike only for the sake of rows that most profiles lack.
+        common = np.append(chance.normal(size=600), chance.normal(0, 9, 0 if number % 5 else 300))
+        for twin in "ab":
+            values = common + 0.22 * common.std() * chance.normal(size=len(common))
+            values[chance.random(len(values)) < chance.choice(gap_shares)] = np.nan
+            profiles[f"{twin}{number}"] = values
+    series = cells(spark, **profiles)
+    expected = all_correlated_pairs(series.toPandas())
+    found = {row[:3] for row in similar_profiles.correlated_pairs(series, tile_profiles=16, tile_rows=256).collect()}
+    assert found <= expected.keys() and len(found) >= 0.95 * len(expected) > 30
+
+
 def test_one_longer_profile_does_not_make_every_pair_a_candidate(spark):
     profiles = cells(spark, longer=breeze(440, 99), **{f"wind{number}": breeze(400, number) for number in range(40)})
     assert similar_profiles.correlated_pairs(profiles, threshold=-1).count() < 30
@@ -238,6 +267,19 @@ def test_long_stuck_stretches_are_flagged_with_their_whole_length(spark, block_r
     ]
 
 
+def test_long_stretches_of_zero_are_stuck_but_nights_and_unused_series_are_not(spark):
+    demand, wind, dark = 900 + 200 * breeze(1000, 1), breeze(1000, 2), sunshine(1000)
+    demand[400:700], wind[100:400], dark[498:799] = 0, 0, 0
+    series = cells(spark, sun=sunshine(1000), one_night=sunshine(24), dark=dark, wind=wind, unbuilt=np.zeros(1000))
+    series = series.unionByName(cells(spark, "demand", Demand_MW_z1=demand, Demand_MW_z2=np.zeros(1000)))
+    flagged = anomalies.anomaly_scores(series, 256).where("anomaly IS NOT NULL")
+    assert rows_of(flagged.groupBy("series", "anomaly").count()) == [
+        ("Demand_MW_z1", "stuck", 300),
+        ("dark", "stuck", 301),
+        ("wind", "stuck", 300),
+    ]
+
+
 @pytest.mark.parametrize("block_rows", [4096, 50])
 def test_planted_spikes_and_stuck_values_are_the_only_anomalies(spark, block_rows):
     wind, sun = breeze(300, 3), sunshine(300) * breeze(300, 4)
