@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import UP_TO_CURRENT, WHOLE_GROUP, exprs, over
 from gridframe.functions.numeric import positive_part, ratio, snap, total
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT, ZONE
-from gridframe.operators.joins import stacked
 from gridframe.operators.sequences import hourly_stretches, rank_descending
 
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)

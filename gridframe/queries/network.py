@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import topology
+from gridframe.operators import bridges, topology
 from gridframe.plans.model import GridModel
 
 
@@ -36,3 +36,9 @@ def transfer_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most power that each zone can exchange with zone 1 over all paths together."""
     model = GridModel.from_parquet(spark, data_dir)
     return topology.transfer_capability(model.zones, model.usable_lines)
+
+
+def critical_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose loss alone splits the grid, and the energy that the zones cut off would then lack."""
+    model = GridModel.from_parquet(spark, data_dir)
+    return bridges.critical_lines(model.usable_lines, model.margins, model.calendar)

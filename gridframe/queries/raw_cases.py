@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.jobs.conversion import convert_cases
 from gridframe.jobs.ingest import ingest_cases
 from gridframe.jobs.merges import CapacityTable
+from gridframe.jobs.refresh import CaseStore
 from gridframe.jobs.study import run_study
-from gridframe.sources.case_files import RawCases, list_table, series_cells
+from gridframe.operators.rows import first_rows
+from gridframe.sources.case_files import FILE, RawCases, list_table, series_cells
 from gridframe.sources.deliveries import delivery_batches
-from gridframe.sources.stored import merge_buckets_for
 from gridframe.sources.tables import read_table
 from gridframe.workspace import new_folder
 
@@ -41,11 +42,19 @@ def weather_year_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered capacity files, batch by batch, into a stored table, and return that table."""
     files = read_table(spark, data_dir, "case_files")
-    table = CapacityTable(spark, new_folder(spark, "capacity"), merge_buckets_for(files))
+    table = CapacityTable(spark, new_folder(spark, "capacity"))
     for batch in delivery_batches(files):
         table.merge(batch)
     return table.read()
 
 
+def case_revision_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cases as first delivered, apply only what their latest revisions change, and report those changes."""
+    files, settings = read_table(spark, data_dir, "case_files"), read_table(spark, data_dir, "study_cases")
+    store = CaseStore(spark, new_folder(spark, "cases"))
+    store.refresh(RawCases.from_deliveries(first_rows(files, FILE, "revision")), settings)
+    return store.refresh(RawCases.from_deliveries(files), settings)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> RawCases:
     return RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.jobs.results import load_results, reconcile_results, report_unserved_energy
+from gridframe.learning.tail_risk import shortage_tails
 from gridframe.operators import unserved
 from gridframe.sources.result_files import folder_inventory
 from gridframe.sources.tables import read_table
@@ -29,6 +30,11 @@ def unserved_energy_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return unserved.expectation_confidence(unserved.folder_totals(_lines(spark, data_dir)))
 
 
+def shortage_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmet power that each run exceeds in only one hour per century, from a fit to its deepest shortages."""
+    return shortage_tails(_lines(spark, data_dir))
+
+
 def shortage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive hours of unmet demand as events with length, depth and energy."""
     return unserved.shortage_events(_lines(spark, data_dir))

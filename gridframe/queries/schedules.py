@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.jobs.coverage import check_coverage
 from gridframe.jobs.merges import ScheduleTable
 from gridframe.jobs.study import export_schedules
-from gridframe.operators import audit, fleet, lookups, reports, schedule
+from gridframe.operators import audit, fleet, lookups, rainflow, reports, schedule
 from gridframe.plans.solved import SolvedStudy
 from gridframe.sources.deliveries import delivery_batches
-from gridframe.sources.stored import merge_buckets_for
 from gridframe.sources.tables import read_table
 from gridframe.workspace import new_folder
 
@@ -16,7 +15,7 @@ from gridframe.workspace import new_folder
 def schedule_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, batch by batch, into a stored table of current values, and return that table."""
     feed = read_table(spark, data_dir, "schedule_feed")
-    table = ScheduleTable(spark, new_folder(spark, "schedule"), merge_buckets_for(feed))
+    table = ScheduleTable(spark, new_folder(spark, "schedule"))
     for batch in delivery_batches(feed):
         table.merge(batch)
     return table.read()
@@ -47,6 +46,11 @@ def area_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return SolvedStudy.from_parquet(spark, data_dir).area_balance
 
 
+def zone_supply_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each zone's served demand was made in which zone, traced along the flows."""
+    return SolvedStudy.from_parquet(spark, data_dir).supply_origins
+
+
 def flow_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow against its line's limits."""
     return SolvedStudy.from_parquet(spark, data_dir).flow_audit
@@ -119,6 +123,12 @@ def storage_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.storage_utilisation(state, study.unserved)
 
 
+def storage_cycle_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's yearly cycles by depth: the wear in a schedule that was solved without cycling limits."""
+    study = SolvedStudy.from_parquet(spark, data_dir)
+    return rainflow.cycle_depths(audit.storage_state(study.values, study.model.stores, "energy_mwh"))
+
+
 def shortage_risk_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and hours of the day in which each zone goes short."""
     return reports.shortage_risk_by_hour(SolvedStudy.from_parquet(spark, data_dir).unserved)
