@@ -2,18 +2,22 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 from itertools import accumulate
 
 # HTML element names by the part they play in a page.
-PROSE = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary ul".split()
-)
+PAGE = frozenset(["", "html", "body"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split())
 TABLE = frozenset("table tbody td tfoot th thead tr".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _SECTIONS = frozenset("article body center details div fieldset hr html main section".split())
-BLOCKS = PROSE | TABLE | _SECTIONS | _FURNITURE
+_LAYOUT = _SECTIONS | _FURNITURE | {"td"}
+BLOCKS = PROSE | TABLE | _LAYOUT
+_NAMEABLE = BLOCKS - PAGE - HEADINGS - {"main"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -29,15 +33,18 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Words in a class, id or ARIA role that mark page furniture, and words that say the name is about something else.
+# A class, id or ARIA role names furniture if it has one of the first words and no others than those of both lists.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+_PLACE_WORDS = frozenset(
+    """area articles bar block body bottom box buttons col column container form global inline inner item left legal
+    links list main outer page panel posts primary privacy reader right secondary section site slot sticky stories text
+    thread top unit user wrap wrapper""".split()
 )
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,21 +66,52 @@ class Element:
     block: "Element | None" = None
     article: "Element | None" = None
 
+    @property
+    def size(self) -> int:
+        """The number of lines."""
+        return self.end - self.first
+
     @property
     def make(self) -> tuple[str, str]:
         """What elements from the same place in a template have in common."""
         return self.tag, self.classes
 
+    @cached_property
+    def group(self) -> "Element":
+        """The nearest list, table or other element at or above this one that has several lines."""
+        return self._nearest(lambda element: element.size > 1 and element.tag not in TABLE - {"table", "td"})
+
+    @cached_property
+    def container(self) -> "Element":
+        """The nearest article, or part of the page's layout that has several lines."""
+        return self._nearest(lambda element: element.tag == "article" or element.size > 1 and element.tag in _LAYOUT)
+
+    def _nearest(self, is_wanted: Callable[["Element"], bool]) -> "Element":
+        element = self
+        while element.parent and not is_wanted(element):
+            element = element.parent
+        return element
 
-@dataclass
+
+@dataclass(eq=False)
 class Line:
-    """A block's text, the characters of it that are no link, and the tags since the line before."""
+    """A block's text, the characters of it that are links, and its tags, the block's own two included."""
 
     text: str
-    plain_chars: int
+    link_chars: int
     tags: int
     block: Element
 
+    @property
+    def chars(self) -> int:
+        """The characters that count as text. All links together count as one."""
+        return max(len(self.text) - self.link_chars, 1)
+
+    @property
+    def is_link(self) -> bool:
+        """Whether links are most of the line, or nearly all of a paragraph."""
+        return self.link_chars >= len(self.text) * (0.8 if self.block.tag == "p" else 0.5)
+
 
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page, with ``furniture`` settled for their blocks.
@@ -81,26 +119,23 @@ def read_lines(html: str) -> list[Line]:
     A mark does not make furniture of a wrapper around the main element, the titled article or all prose of a page.
     """
     lines = _LineReader().read(html)
-    before = list(accumulate((line.plain_chars for line in lines), initial=0))
+    before = list(accumulate((len(line.text) - line.link_chars for line in lines), initial=0))
     for line in lines:
         unsettled, element = [], line.block
         while element.furniture is None:
             unsettled.append(element)
             element = element.parent
         for element in reversed(unsettled):
-            holds_all = element.end - element.first > 1 and before[element.end] - before[element.first] == before[-1]
+            holds_all = element.size > 1 and before[element.end] - before[element.first] == before[-1]
             wraps_page = holds_all and element.tag in ("div", "form")
             element.furniture = element.parent.furniture or element.marked and not wraps_page
     return lines
 
 
 def _names_furniture(attrs: dict[str, str | None]) -> bool:
-    for name in " ".join(attrs.get(attribute) or "" for attribute in ("class", "id", "role")).split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        marks = words & _FURNITURE_WORDS
-        if marks and not words & _QUALIFIERS and not (marks == {"header"} and words & _ARTICLE_WORDS):
-            return True
-    return False
+    names = " ".join(attrs.get(attribute) or "" for attribute in ("class", "id", "role")).split()
+    words = ({word.lower() for word in _NAME_WORD.findall(name)} - _PLACE_WORDS for name in names)
+    return any(own and own <= _FURNITURE_WORDS for own in words)
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
@@ -137,7 +172,7 @@ class _LineReader(HTMLParser):
             self._end_line()
         elif tag == "a":
             self.handle_endtag("a")
-        self._tags += 1
+        self._tags += tag not in BLOCKS and not self._open.invisible
         if tag == "br" and not self._open.invisible:
             if self._after_break:
                 self._end_line()
@@ -148,7 +183,7 @@ class _LineReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
-            self._tags += 1
+            self._tags += tag not in BLOCKS and not self._open.invisible
             while self._pop() != tag:
                 pass
 
@@ -162,11 +197,12 @@ class _LineReader(HTMLParser):
     def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent = self._open
         element = Element(tag, parent, len(self._lines), classes=attrs.get("class") or "")
-        named = bool(attrs) and tag not in ("html", "body", "main") and _names_furniture(attrs)
+        named = bool(attrs) and tag in _NAMEABLE and _names_furniture(attrs)
         heads_article = tag == "header" and (parent.article or parent.in_main)
         element.marked = not heads_article and (tag in _FURNITURE or named)
-        element.invisible = parent.invisible or tag in _INVISIBLE or named and tag not in BLOCKS or _is_hidden(attrs)
-        element.link = parent.link or tag == "a" and "href" in attrs
+        element.invisible = parent.invisible or tag in _INVISIBLE or _is_hidden(attrs)
+        is_anchor = parent.block.tag in HEADINGS and (attrs.get("href") or "").startswith("#")
+        element.link = parent.link or tag == "a" and "href" in attrs and not is_anchor
         element.block = element if tag in BLOCKS and not element.invisible else parent.block
         element.article = element if tag == "article" else parent.article
         element.in_main = parent.in_main or tag == "main" or attrs.get("role") == "main"
@@ -202,7 +238,6 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self._lines.append(Line(text, max(len(text) - self._link_chars, 0), self._tags, self._open.block))
-            self._tags = 0
+            self._lines.append(Line(text, self._link_chars, self._tags + 2, self._open.block))
         self._parts.clear()
-        self._link_chars, self._after_break = 0, False
+        self._tags, self._link_chars, self._after_break = 0, 0, False

@@ -1,37 +1,32 @@
 """Main-text extraction from HTML by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The events of the standard library's parser cut a page into lines, one per block of text. A line's ratio is its
-characters of prose per tag; links and what the markup declares to be page furniture count as no prose. The ratios are
-smoothed with a Gaussian kernel and split into two clusters, and the lines of the upper cluster are the content. The
-region that holds most of it is widened to its element, so that the headings and short paragraphs of an article stay.
+The events of the standard library's parser cut a page into lines, one per block of text, and a line's ratio is its
+characters per tag. The ratios are smoothed with a Gaussian kernel, which lifts headings and short lines to the level of
+the text that they stand in, and weighted by what the markup says of each line. Clustering then finds the threshold
+between content and the rest. The runs of content that reach the page's weightiest text are kept, each of them whole.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridframe.llm.frames import derive
-from gridframe.llm.html_lines import BLOCKS, PROSE, TABLE, Element, Line, read_lines
+from gridframe.llm.html_layout import lay_out
+from gridframe.llm.html_lines import read_lines
 
-_ARTICLES = ("article", "main")
-_PAGE = ("", "html", "body")
-_FAVOUR = 3
-_BOX_LINES = 4
-_BYLINE_CHARS = 48
-_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+# A page whose best text has less than one character in five tags has no content.
+LEAST_RATIO = 0.2
+STEPS_PER_FLOW = 8
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Replace ``html`` by the page's main ``text`` and its ``n_chars``, row for row and without a shuffle.
 
     Blocks come in page order, joined by two line feeds, with character references decoded and white space inside a
-    block turned into one space. ``sigma`` is the width of the smoothing, in lines. Null, empty or textless pages give
-    empty text, and broken markup is read as far as it goes. Of two equal regions the first wins. Repeated rows stay,
-    and other columns pass through unless a result column has their name.
+    block turned into one space. ``sigma`` is the width of the smoothing, as a share of the flow of text around a line.
+    Null, empty or textless pages give empty text, pages of any length are read whole, and broken markup as far as it
+    goes. Of two equal regions the first wins. Repeated rows stay, and other columns pass through unless a result column
+    has their name.
     """
 
     def extract(pages: pa.Array) -> list[list]:
@@ -43,18 +38,26 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
-    lines = read_lines(html)
-    prose = np.array([0 if line.block.furniture else line.plain_chars for line in lines], float)
-    if not prose.any():
+    if not (lines := read_lines(html)):
+        return ""
+    layout = lay_out(lines)
+    chars, tags = np.array([(line.chars, line.tags) for line in lines], float).T
+    ratios = layout.weights * local_means(chars / tags, layout.weights * chars, layout.positions, sigma)
+    if (best := ratios[layout.in_core].max()) < LEAST_RATIO:
         return ""
-    ratios = smooth(np.log1p(prose / [max(line.tags, 1) for line in lines]), sigma) * (prose > 0)
-    content = prose * (ratios >= cluster_threshold(ratios))
-    chosen = []
-    for home in _main_region(lines, content):
-        if not chosen and (title := _title_before(lines, home)):
-            chosen.append(title)
-        chosen += _article_lines(lines, content, home)
-    return "\n\n".join(line.text for line in _without_remarks(lines, chosen))
+    # Text that is denser than the core's is no more of an article for that, and must not raise the threshold.
+    levels = np.sqrt(np.minimum(ratios, best))
+    is_content = levels >= cluster_threshold(levels)
+    runs = np.cumsum(~is_content)
+    kept = is_content & np.isin(runs, runs[is_content & layout.in_home])
+    return "\n\n".join(lines[at].text for at in np.flatnonzero(kept))
+
+
+def local_means(values: np.ndarray, masses: np.ndarray, positions: np.ndarray, sigma: float) -> np.ndarray:
+    """At each position, the mean of ``values`` weighted by their ``masses`` and a Gaussian of their distance."""
+    steps = (positions * STEPS_PER_FLOW).astype(int)
+    sums, totals = (smooth(np.bincount(steps, part), sigma * STEPS_PER_FLOW) for part in (masses * values, masses))
+    return sums[steps] / totals[steps]
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -69,128 +72,3 @@ def cluster_threshold(values: np.ndarray) -> float:
     ordered = np.sort(values)[::-1]
     explained = np.cumsum(ordered) ** 2 / np.arange(1, len(ordered) + 1)
     return ordered[explained.argmax()]
-
-
-def _container(line: Line) -> Element:
-    """The element in which a line is one paragraph among others."""
-    element = line.block
-    while element.parent and element.tag not in _ARTICLES:
-        if element.tag in BLOCKS and element.tag not in PROSE and element.end - element.first > 1:
-            break
-        element = element.parent
-    return element
-
-
-def _main_region(lines: list[Line], content: np.ndarray) -> list[Element]:
-    """The container with the most content, widened to the article around it or else to its like siblings.
-
-    Content counts for more where the page declares an article and under a main heading, and for less under a byline.
-    """
-    weights: Counter[Element] = Counter()
-    for at in np.flatnonzero(content):
-        signed = _signed_box(lines, lines[at])
-        weights[signed or _container(lines[at])] += content[at] / (_FAVOUR if signed else 1)
-
-    def merit(container: Element) -> float:
-        headed = (_title_before(lines, container) or lines[container.first]).block.tag == "h1"
-        return weights[container] * _FAVOUR ** (bool(container.article) + container.in_main + headed)
-
-    best = max(weights, key=merit)
-    if best.article:
-        return [best.article]
-    with_paragraphs = {lines[at].block.parent for at in np.flatnonzero(content) if lines[at].block.tag == "p"}
-    while best.parent and best.parent.tag not in _PAGE and (best.parent in with_paragraphs or _only_wraps(best)):
-        best = best.parent
-    return _like_siblings(lines, best) if best.parent else [best]
-
-
-def _only_wraps(element: Element) -> bool:
-    return (element.parent.first, element.parent.end) == (element.first, element.end)
-
-
-def _like_siblings(lines: list[Line], best: Element) -> list[Element]:
-    """The parts of an article that stands in several elements of one make.
-
-    Elements without a class are too common to go by, unless they hold no links and share a parent within the page.
-    """
-    parts, at, parent = [], best.parent.first, best.parent
-    while at < parent.end:
-        child = lines[at].block
-        while child and child.parent is not parent:
-            child = child.parent
-        if child and child.make == best.make:
-            plain = parent.tag not in _PAGE and not any(map(_is_link, lines[child.first : child.end]))
-            if child is best or best.classes or best.tag == "section" or plain and best.tag == "div":
-                parts.append(child)
-        at = max(child.end if child else 0, at + 1)
-    return parts or [best]
-
-
-def _title_before(lines: list[Line], home: Element) -> Line | None:
-    """The main heading that stands right before an element which has none of its own."""
-    if home.first and lines[home.first].block.tag != "h1":
-        line = lines[home.first - 1]
-        if line.block.tag == "h1" and line.plain_chars and not line.block.furniture:
-            return line
-    return None
-
-
-def _article_lines(lines: list[Line], content: np.ndarray, home: Element) -> Iterator[Line]:
-    """The lines of a region that read as its text, going by the characters of ``content`` in each.
-
-    Links are left out, and so are nested articles, small boxes around a link (teasers and comments), headings over
-    nothing but links, and stray labels in elements of a kind that carries little of the content.
-    """
-    own, carried = range(home.first, home.end), Counter()
-    for at in own:
-        carried[lines[at].block.tag] += content[at]
-    for at in own:
-        line, block, box = lines[at], lines[at].block, _container(lines[at])
-        is_small = box.end - box.first <= _BOX_LINES and 2 * content[box.first : box.end].sum() < carried.total()
-        is_boxed = is_small and any(map(_is_link, lines[box.first : box.end])) and block.tag not in TABLE
-        if block.furniture or block.article is not home.article or block.tag != "h1" and (is_boxed or _is_link(line)):
-            continue
-        if (below := _headed_by(lines, line)) and all(map(_is_link, below)):
-            continue
-        carries_text = 4 * carried[block.tag] >= carried.total() and (content[at] or home.tag not in _PAGE)
-        if block.tag in PROSE or block.tag in TABLE or carries_text or block is home and content[at]:
-            yield line
-
-
-def _signed_box(lines: list[Line], line: Line) -> Element | None:
-    """The small box around a line, if it is shaped like a reader's remark: a short byline, and then a paragraph."""
-    box = line.block if line.block.end - line.block.first > 1 else line.block.parent
-    if box and (box.tag == "div" or box.tag == "li" and not box.article) and 1 < box.end - box.first <= _BOX_LINES:
-        byline, opening = lines[box.first : box.first + 2]
-        is_byline = byline.block.tag in ("div", "li") and len(byline.text) <= _BYLINE_CHARS
-        if is_byline and opening.block.tag == "p" and not _title_before(lines, box):
-            return box
-    return None
-
-
-def _without_remarks(lines: list[Line], chosen: list[Line]) -> list[Line]:
-    """``chosen`` without the thread of signed boxes at its end and the heading of that thread.
-
-    A single signed box is a thread only under a heading of its own, and a text that is all thread stays.
-    """
-    end, thread = len(chosen), set()
-    while end and (box := _signed_box(lines, chosen[end - 1])):
-        end -= 1
-        thread.add(box)
-    if not thread or all(line.block.tag in ("h1", *_SUBHEADINGS) for line in chosen[:end]):
-        return chosen
-    if any(line is chosen[end] for line in _headed_by(lines, chosen[end - 1])):
-        return chosen[: end - 1]
-    return chosen[:end] if len(thread) > 1 else chosen
-
-
-def _headed_by(lines: list[Line], line: Line) -> list[Line]:
-    """The other lines of the container that a subheading opens; none for any other line."""
-    if line.block.tag not in _SUBHEADINGS:
-        return []
-    box = _container(line)
-    return lines[box.first + 1 : box.end] if lines[box.first] is line else []
-
-
-def _is_link(line: Line) -> bool:
-    return line.plain_chars <= len(line.text) * (0.2 if line.block.tag == "p" else 0.5)

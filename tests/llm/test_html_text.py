@@ -1,12 +1,18 @@
 """The article of a page is extracted whole and alone, however the page is laid out. All pages are made up."""
 
+import math
 import random
+import re
+from itertools import groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridframe.llm import html_text
+from gridframe.llm.html_layout import lay_out
+from gridframe.llm.html_lines import read_lines
 from gridframe.llm.html_text import cluster_threshold, extract_main_text, main_text, smooth
 from tests.llm.corpus import cluttered, prose, table
 from tests.tables import rows_of
@@ -42,6 +48,7 @@ LAYOUTS = {
     "unlinked_comments": f"<div>{BODY}<div><h3>Your views</h3>{f'<div>{SIGNED}</div>' * 3}</div></div>",
     "one_unlinked_comment": f"<article>{BODY}<div><h3>Your views</h3><div>{SIGNED}</div></div></article>",
     "long_listed_thread": f"<div><div>{BODY}</div><div><h3>Your views</h3><ol>{f'<li>{SIGNED}' * 40}</ol></div></div>",
+    "bare_comments": f"<article>{BODY}<h2>Comments (2)</h2><p>{REMARK}</p><p>{REMARK}</p></article>",
     "headed_links": f"<article>{BODY.replace('<h2>', f'<div><h3>Read on</h3>{LINKS}</div><h2>')}</article>",
     "interrupted": "<article>"
     + BODY.replace("<h2>", f'<div class="ad-slot">{REMARK}</div><form>Your mail <input></form>{LINKS}<h2>')
@@ -58,8 +65,8 @@ def test_the_article_and_nothing_else(layout):
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        (f"<div><p>{REMARK}</p><div><b>Note</b><p>Mind.</p></div><p>End.</p></div>", [REMARK, "Mind.", "End."]),
-        (f"<h1>Title</h1><div><div>By us</div><p>{REMARK}</p></div>", ["Title", REMARK]),
+        (f"<div><p>{REMARK}</p><div><b>Note</b><p>Mind.</p></div><p>End.</p></div>", [REMARK, "Note", "Mind.", "End."]),
+        (f"<h1>Title</h1><div><div>By us</div><p>{REMARK}</p></div>", ["Title", "By us", REMARK]),
         (f"<article><p>{REMARK}<ol><li>One<p>Cut.<li>Two<p>Fry.</ol>", [REMARK, "One", "Cut.", "Two", "Fry."]),
         (f"<article><header><h2>Title</h2><div>By us</div></header><p>{REMARK}", ["Title", REMARK]),
     ],
@@ -69,6 +76,69 @@ def test_labelled_parts_of_an_article_are_not_taken_for_remarks(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+def paragraphs(count: int, tag: str = "p") -> str:
+    return "".join(f"<{tag}>{prose(CHANCE, CHANCE.randint(25, 60))}.</{tag}>" for _ in range(count))
+
+
+ARTICLES = {
+    "lead_and_body": f'<div class="lead">{paragraphs(2)}</div><div class="body">{paragraphs(3)}</div>',
+    "long_lead": f'<div class="lead">{paragraphs(6)}</div><div class="body">{paragraphs(2)}</div>',
+    "sections_named_like_furniture": f"""{paragraphs(2)}<section id="related-work"><h2>Before</h2>{paragraphs(1)}
+        </section><section id="discussion"><h2 id="side-effects">After</h2>{paragraphs(2)}</section>""",
+    "named_spans": f"""{paragraphs(2)}<p>closed at <span class="share-price">41.20</span></p>
+        <pre><code><span>x</span> <span class="comment"># why</span></code></pre>""",
+    "linked_heading_and_cell": f"""{paragraphs(2)}<h2><a href="#two">Two</a></h2>{paragraphs(1)}
+        <table><tr><td><a href="/a">A</a></td><td>1</td></tr><tr><td><a href="/b">B</a></td><td>2</td></tr></table>""",
+    "one_div_among_paragraphs": f"{paragraphs(3)}{paragraphs(1, 'div')}<div>Indeed.</div>{paragraphs(2)}",
+    "questions": paragraphs(3) + f"<div><div>And why?</div>{paragraphs(1)}</div>" * 2,
+    "long_list_at_the_end": f"{paragraphs(1)}<ul>{'<li>item</li>' * 300}</ul>",
+}
+FRAMES = {
+    "article": f"<nav>{LINKS}</nav><article>{{}}</article><footer>{REMARK}</footer>",
+    "div": f"<div>{LINKS}</div><div>{{}}</div><div>Our rights</div>",
+    "body": f"<nav>{LINKS}</nav>{{}}<footer>{REMARK}</footer>",
+}
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("article", ARTICLES)
+def test_no_part_of_an_article_is_lost(article, frame):
+    markup = f"<h1>A title</h1>{ARTICLES[article]}"
+    blocks = map(str.strip, re.split("<[^>]*>", re.sub("</?(a|span|code)\\b[^>]*>", "", markup)))
+    assert main_text(f"<html><body>{FRAMES[frame].format(markup)}") == "\n\n".join(filter(None, blocks))
+
+
+def plain_main_text(page: str) -> str:
+    """Ratio, smoothing, clustering and runs, each by its definition."""
+    lines = read_lines(page)
+    weights, positions, in_core, in_home = lay_out(lines)
+    positions, ratios = np.floor(positions * html_text.STEPS_PER_FLOW) / html_text.STEPS_PER_FLOW, []
+    for weight, here in zip(weights, positions):
+        nearness = [math.exp(-((there - here) ** 2) / 2) * (abs(there - here) <= 3) for there in positions]
+        masses = weights * nearness * [line.chars for line in lines]
+        ratios.append(weight * np.average([line.chars / line.tags for line in lines], weights=masses))
+    levels = np.sqrt(np.minimum(ratios, max(np.extract(in_core, ratios))))
+
+    def scatter(threshold):
+        upper = levels[levels >= threshold]
+        return (levels[levels < threshold] ** 2).sum() + ((upper - upper.mean()) ** 2).sum()
+
+    is_content = levels >= min(levels, key=scatter)
+    runs = [list(run) for content, run in groupby(range(len(lines)), is_content.item) if content]
+    return "\n\n".join(lines[at].text for run in runs if in_home[run].any() for at in run)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_extraction_equals_the_plain_method(layout):
+    assert main_text(LAYOUTS[layout]) == plain_main_text(LAYOUTS[layout])
+
+
+def test_smoothing_saves_the_short_lines_and_the_threshold_drops_the_rest(monkeypatch):
+    assert main_text(LAYOUTS["unnamed"], sigma=1e-3) == f"{BLOCKS[1]}\n\n{BLOCKS[6]}"
+    monkeypatch.setattr(html_text, "cluster_threshold", lambda levels: 0)
+    assert {"Section number 0", "Buy now", REMARK, "Our rights"} < set(main_text(LAYOUTS["unnamed"]).split("\n\n"))
+
+
 def test_references_are_decoded_once_and_inline_markup_leaves_no_trace():
     page = """<article><p>  Fish &amp; ch<i>ips</i>,\n\t<a href="/">caf&eacute;</a> &#8364;5<br>&amp;lt; 1 < 2 </p>
         <ul><li>one<li>two</ul><pre>a\n  b</pre></article>"""
