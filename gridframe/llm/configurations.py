@@ -7,26 +7,25 @@ _MIN_GAIN = 1e-6
 
 
 def solve_configurations(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 2e-4, max_rounds: int = 200
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 2e-4
 ) -> tuple[np.ndarray, np.ndarray]:
     """Configurations (one per row, counting the items of each size) and the fractional number of bins of each.
 
     Column generation: a simplex basis is improved with the configurations that a knapsack over the dual prices
-    proposes, until the bins are within ``gap`` of a lower bound. Every basis meets the demand, so the answer is a
-    valid packing even if ``max_rounds`` ends the search first.
+    proposes, until the bins are within ``gap`` of a lower bound or no configuration improves on them.
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     # Equal demands make most pivots degenerate. Less than a thousandth of an item on top of each sets them apart.
     bins = inverse @ (demand + np.random.default_rng(0).uniform(0, 1e-3, len(sizes)))
     lower_bound = float(sizes @ demand) / capacity
-    for _ in range(max_rounds):
+    while True:
         prices = inverse.sum(axis=0)
         worth = np.maximum(prices, 0)
         proposals = _best_fillings(sizes, worth, capacity)
         lower_bound = max(lower_bound, worth @ demand / (proposals @ worth).max())
-        if bins.sum() <= lower_bound * (1 + gap) + 0.5:
-            break
+        if bins.sum() <= lower_bound * (1 + gap) + 0.5 or (proposals @ prices - 1).max() <= _MIN_GAIN:
+            return basis, bins
         while (gains := proposals @ prices - 1).max() > _MIN_GAIN:
             entering = proposals[gains.argmax()]
             used = np.flatnonzero(entering)
@@ -39,7 +38,6 @@ def solve_configurations(
             bins = np.maximum(bins - limits[leaving] * direction, 0)
             prices -= gains.max() * pivot_row
             basis[leaving], inverse[leaving], bins[leaving] = entering, pivot_row, limits[leaving]
-    return basis, bins
 
 
 def _best_fillings(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> np.ndarray:
