@@ -28,6 +28,25 @@ class BinPlan:
         self._placements: list[tuple[int, int, int, int, int, int]] = []
         self._runs = BalancedTree()
 
+    @classmethod
+    def of_contents(cls, capacity: int, bins: Sequence[Counter[int]]) -> "BinPlan":
+        """The finished plan whose bins hold the given numbers of items of each size."""
+        plan = cls(capacity)
+        plan.bin_count = len(bins)
+        for number, held in enumerate(bins):
+            room = capacity
+            for size, count in held.items():
+                room = plan._place(size, count, room, number, 1)
+        return plan
+
+    def contents(self) -> list[Counter[int]]:
+        """For each bin, its number of items of each size."""
+        bins = [Counter() for _ in range(self.bin_count)]
+        for size, _, items, first_bin, per_bin, _ in self._placements:
+            for held in bins[first_bin : first_bin + items // per_bin]:
+                held[size] += per_bin
+        return bins
+
     def open_bins(self, bins: int, sizes: Iterable[int]) -> None:
         """Add ``bins`` bins that each hold one item of every size listed."""
         first_bin, room = self.bin_count, self.capacity

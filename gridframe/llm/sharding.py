@@ -6,13 +6,15 @@ Sizes are planned with ``precision_bits`` significant bits, rounded up, so the h
 """
 
 import math
+from bisect import insort
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.best_fit import BinPlan, size_histogram
-from gridframe.llm.frames import numbered, store, unwrap, wrap
+from gridframe.llm.frames import join_back, numbered, store, unwrap, wrap
 
 _CAPACITY_TOLERANCE = 1e-4
 
@@ -35,10 +37,18 @@ def shard_by_capacity(
 def shard_evenly(
     rows: DataFrame, group: str, size: str, order: Sequence[str], shard_count: int, precision_bits: int = 11
 ) -> DataFrame:
-    """Like ``shard_by_capacity``, with about the least capacity at which ``shard_count`` shards hold everything."""
+    """Like ``shard_by_capacity``, with about the least capacity at which ``shard_count`` shards hold everything.
+
+    Best fit fills some shards to the brim and may leave others empty, so the plan is then ``levelled``. A shard stays
+    empty only if there are fewer groups than shards.
+    """
     if shard_count < 1:
         raise ValueError("shard_count must be positive")
-    return _shard(rows, group, size, order, precision_bits, lambda histogram: tightest_plan(histogram, shard_count))
+
+    def planner(histogram: dict[int, int]) -> BinPlan:
+        return levelled(tightest_plan(histogram, shard_count), shard_count)
+
+    return _shard(rows, group, size, order, precision_bits, planner)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -71,6 +81,27 @@ def tightest_plan(histogram: dict[int, int], bin_count: int) -> BinPlan:
     return best
 
 
+def levelled(plan: BinPlan, bin_count: int) -> BinPlan:
+    """``plan`` over ``bin_count`` bins, after moving items from the fullest to the emptiest while that narrows the gap.
+
+    In the end no bin holds an item that is smaller than its lead over the emptiest.
+    """
+    bins = plan.contents() + [Counter() for _ in range(bin_count - plan.bin_count)]
+    ranked = sorted((sum(size * count for size, count in held.items()), number) for number, held in enumerate(bins))
+    while len(ranked) > 1:
+        (least, taker), (most, giver) = ranked[0], ranked.pop()
+        gap = most - least
+        moves = [(size, min(max(gap // (2 * size), 1), count)) for size, count in bins[giver].items() if size < gap]
+        if moves:
+            size, count = min(moves, key=lambda move: abs(gap - 2 * math.prod(move)))
+            bins[giver] -= {size: count}
+            bins[taker] += {size: count}
+            del ranked[0]
+            insort(ranked, (least + size * count, taker))
+            insort(ranked, (most - size * count, giver))
+    return BinPlan.of_contents(plan.capacity, bins)
+
+
 def _even_share(histogram: dict[int, int], bin_count: int) -> int:
     """The mean load of the bins that remain once every item above that mean has a bin to itself."""
     total = sum(size * count for size, count in histogram.items())
@@ -89,14 +120,15 @@ def _shard(
     precision_bits: int,
     planner: Callable[[dict[int, int]], BinPlan],
 ) -> DataFrame:
-    members = store(wrap(rows))
+    members = store(wrap(rows)).withColumn("group", F.struct(F.col("row")[group].alias("name")))
+    total = F.greatest(F.sum(F.greatest(F.col("row")[size], F.lit(0))), F.lit(1)).cast("long")
     dropped_bits = f"greatest(length(bin(total)) - {precision_bits}, 0)"
     totals = store(
-        members.groupBy(F.col("row")[group].alias("group"))
-        .agg(F.greatest(F.sum(F.greatest(F.col("row")[size], F.lit(0))), F.lit(1)).cast("long").alias("total"))
-        .selectExpr("group", f"shiftleft(shiftright(total - 1, {dropped_bits}) + 1, {dropped_bits}) AS planned")
+        members.groupBy("group")
+        .agg(total.alias("total"), F.count("*").alias("rows"))
+        .selectExpr("group", "rows", f"shiftleft(shiftright(total - 1, {dropped_bits}) + 1, {dropped_bits}) AS planned")
     )
     plan = planner(size_histogram(totals, F.col("planned")))
-    homes = plan.assign(totals, F.col("planned"), ["group"]).selectExpr("row.group", "int(bin) AS bin")
-    sharded = store(unwrap(members.join(homes, F.col("row")[group].eqNullSafe(homes["group"])), shard=F.col("bin")))
-    return unwrap(numbered(sharded, F.col("shard"), order), slot=F.col("number"))
+    homes = store(plan.assign(totals, F.col("planned"), ["group"]).selectExpr("row.group", "row.rows", "int(bin) bin"))
+    joined = join_back(members, homes, "group", "rows", F.struct(*(F.col("row")[name] for name in order)))
+    return unwrap(numbered(store(unwrap(joined, shard=F.col("bin"))), F.col("shard"), order), slot=F.col("number"))

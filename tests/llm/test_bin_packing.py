@@ -1,6 +1,7 @@
 """Best fit on histograms, sequence packing and sharding."""
 
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
@@ -15,9 +16,10 @@ from gridframe.llm.balanced_tree import BalancedTree
 from gridframe.llm.best_fit import BinPlan, seats
 from gridframe.llm.configurations import solve_configurations
 from gridframe.llm.packing import assemble_sequences, linear_grouping, pack_pieces
-from gridframe.llm.sharding import shard_by_capacity, shard_evenly, write_shards
+from gridframe.llm.queries import document_shards
+from gridframe.llm.sharding import levelled, shard_by_capacity, shard_evenly, tightest_plan, write_shards
 from tests import tables
-from tests.llm.corpus import cluttered, table
+from tests.llm.corpus import TEXTS, cluttered, table
 from tests.tables import rows_of
 
 PIECES = "doc_id long, piece int, length long, ids binary"
@@ -44,6 +46,14 @@ def plain_best_fit_decreasing(sizes, capacity):
     return bins
 
 
+def all_loads(sizes, bin_count):
+    """The sorted loads of every way to deal the items into so many bins."""
+    ways = {(0,) * bin_count}
+    for size in sizes:
+        ways = {tuple(sorted([*way[:at], way[at] + size, *way[at + 1 :]])) for way in ways for at in range(bin_count)}
+    return ways
+
+
 def test_tree_acts_like_a_sorted_list_and_stays_balanced():
     chance, tree, keys = random.Random(0), BalancedTree(), []
     for key in [*range(2000), *chance.sample(range(2000, 9000), 3000)]:
@@ -68,6 +78,40 @@ def test_linear_grouping_seats_every_item_within_the_capacity(histogram, group_c
     assert all(0 < sum(held) <= 60 for held in bins)
 
 
+def test_linear_grouping_is_nearly_always_optimal_and_never_more_than_a_bin_off():
+    chance, excess = random.Random(1), Counter()
+    for _ in range(150):
+        sizes = chance.choices(range(3, 31), k=chance.randint(1, 8))
+        fewest = min(np.count_nonzero(loads) for loads in all_loads(sizes, len(sizes)) if loads[-1] <= 40)
+        excess[linear_grouping(Counter(sizes), 40, 512, 1 / 4).bin_count - fewest] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 145
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=8), st.integers(1, 4))
+def test_even_plans_come_close_to_the_best_of_all_assignments(sizes, bin_count):
+    bins = contents(levelled(tightest_plan(Counter(sizes), bin_count), bin_count), sizes)
+    loads = sorted(map(sum, bins))
+    assert len(bins) == bin_count and loads[-1] <= 1.22 * min(way[-1] for way in all_loads(sizes, bin_count))
+    assert all(sum(held) - loads[0] <= min(held) for held in bins if held)
+
+
+@pytest.mark.parametrize("texts", [39, 41, 100, 1001, 10**12 + 1])
+def test_groups_of_one_size_fill_all_shards_to_within_one(texts):
+    counts = [held.total() for held in levelled(tightest_plan({26: texts}, 40), 40).contents()]
+    assert (len(counts), sum(counts)) == (40, texts) and max(counts) - min(counts) == 1
+
+
+def test_null_empty_repeated_and_equally_long_texts_are_sharded(spark, tmp_path):
+    texts = [None, "", "é", "é", *(f"{number:020}" for number in range(98))]
+    table(spark, TEXTS, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(document_shards(spark, str(tmp_path)).collect())
+    assert [(row.size, row.text_crc32) for row in rows[:3]] == [(16, 0), (16, 0), (18, zlib.crc32("é".encode()))]
+    assert rows[0].shard == rows[1].shard and rows[2].shard == rows[3].shard
+    groups = Counter(row.shard for row in [rows[0], *rows[3:]])
+    assert sorted(groups) == list(range(40)) and set(groups.values()) == {2, 3}
+
+
 def test_configurations_find_the_perfect_packing_that_best_fit_decreasing_misses():
     histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
     configurations, bins = solve_configurations(np.array(list(histogram)), np.array(list(histogram.values())), 100)
