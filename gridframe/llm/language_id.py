@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import factorize, flat_bytes, locate, numbers, run_sums
@@ -21,7 +21,6 @@ from gridframe.llm.frames import derive, store
 
 UNDETERMINED = "und"
 
-_GRADES_PER_DOUBLING = 4
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -44,35 +43,29 @@ class LanguageModel:
     trees: dict[str, list[tuple[np.ndarray, ...]]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, depth: int = 3, max_nodes: int = 2_000_000) -> "LanguageModel":
-        """Count contexts of up to ``depth`` bytes in the whole ``text`` of every example that has a ``lang``.
-
-        The languages share ``max_nodes`` equally, which bounds the model at 48 bytes a node. A tree that is larger
-        sheds its rarest nodes, whose bytes are then coded in a shorter context. Repeated examples count each time.
+    def fit(
+        cls, examples: DataFrame, depth: int = 3, max_examples: int = 200_000, max_nodes: int = 8_000_000
+    ) -> "LanguageModel":
+        """Count contexts of up to ``depth`` bytes in the whole ``text`` of the examples that have a ``lang``.
+
+        About ``max_examples`` labelled rows are used at most: the commonest languages are thinned to equal numbers, by
+        a hash of the text, and the others are kept whole. Repeated examples count each time. Every context that these
+        rows have is in the model, so code lengths are exact. The model takes up to 48 bytes a node on every executor,
+        and one of more than ``max_nodes`` is refused with a ``ValueError`` before it is collected.
         """
-        longest = count_grams(examples.selectExpr("string(lang) AS label", "text").dropna(), depth + 1)
+        labelled = examples.selectExpr("string(lang) AS label", "text").dropna(subset="label")
+        longest = count_grams(_thinned(labelled, max_examples).dropna(), depth + 1)
         suffixes = ", ".join(f"{length}, gram & {last_bytes(length + 1)}L" for length in range(depth + 1))
         nodes = store(
             longest.selectExpr("label", "count", f"stack({depth + 1}, {suffixes}) AS (level, gram)")
             .groupBy("label", "level", "gram")
             .agg(F.sum("count").alias("count"))
         )
-        share = max_nodes // max(nodes.where("level = 0").select("label").distinct().count(), 1)
-        nodes = nodes.withColumn("grade", F.floor(F.log2("count") * _GRADES_PER_DOUBLING))
-        at_least_as_common = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("grade")))
-        floors = (
-            nodes.groupBy("label", "grade")
-            .count()
-            .withColumn("nodes", at_least_as_common)
-            .where(f"nodes <= {share}")
-            .groupBy("label")
-            .agg(F.min("grade").alias("floor"))
-        )
-        # Only a language that keeps a node has a floor, so there are at most ``max_nodes`` floors to broadcast.
-        kept = nodes.join(F.broadcast(floors), "label").where("grade >= floor").drop("grade", "floor")
-        kept = kept.toArrow().sort_by("gram")
-        languages = sorted(kept["label"].unique().to_pylist())
-        return cls(depth, {lang: _tree(kept.filter(pc.field("label") == lang), depth) for lang in languages})
+        if (node_count := nodes.count()) > max_nodes:
+            raise ValueError(f"The trees have {node_count} nodes. Lower max_examples or depth, or raise max_nodes.")
+        held = nodes.toArrow().sort_by("gram")
+        languages = sorted(held["label"].unique().to_pylist())
+        return cls(depth, {lang: _tree(held.filter(pc.field("label") == lang), depth) for lang in languages})
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes under each language (column, in the order of ``trees``)."""
@@ -82,8 +75,8 @@ class LanguageModel:
         """Replace ``text`` by ``lang_pred``, its posterior ``score`` under equal priors, and ``bits_per_byte``.
 
         A text that is null or has no letter is ``und`` with score 0 and no bits, and so is every text if no language
-        was learned. Ties go to the first language by name. Every row is returned, repeats too, and other columns
-        pass through unless a result column has their name.
+        was learned. Texts of any length are coded whole, and ties go to the first language by name. Every row is
+        returned, repeats too, and other columns pass through unless a result column has their name.
         """
         trees, depth = rows.sparkSession.sparkContext.broadcast(self.trees), self.depth
 
@@ -102,6 +95,22 @@ class LanguageModel:
         return derive(rows, ["text"], "lang_pred string, score double, bits_per_byte double", lambda: classify)
 
 
+def _thinned(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the rows at most. Each label keeps all its rows, or the same quota as every larger one."""
+    sizes = store(labelled.groupBy("label").agg(F.count("*").alias("rows")))
+    labels_by_size = sorted(sizes.groupBy("rows").count().collect())
+    labels_left, rows_left = sum(labels for _, labels in labels_by_size), max_rows
+    if labels_left > max_rows:
+        raise ValueError(f"{labels_left} languages cannot be learned from {max_rows} examples")
+    for rows, labels in labels_by_size:
+        if rows * labels_left <= rows_left:
+            labels_left, rows_left = labels_left - labels, rows_left - rows * labels
+    quota = rows_left / labels_left if labels_left else max_rows
+    # There are no more labels than ``max_rows``, which bounds the broadcast.
+    drawn = labelled.join(F.broadcast(sizes), "label").where(F.pmod(F.xxhash64("text"), F.col("rows")) < quota)
+    return drawn.drop("rows")
+
+
 def _tree(nodes: pa.Table, depth: int) -> list[tuple[np.ndarray, ...]]:
     levels: list[_Level] = []
     for length in range(depth + 1):
