@@ -25,6 +25,7 @@ def classify_quality(
     ``tolerance`` times the ``quantile`` of its held-out perplexities; a bare quantile would reject a fixed share of
     good text. A language without held-out text, or a null one, takes the quantile over all languages. One word
     said over and over is easy to predict, so a text also goes if such ``echo`` exceeds the share ``max_echo`` of it.
+    ``fluent`` is the verdict by perplexity alone, ``varied`` that by echo. Texts of any length are scored whole.
 
     Null or empty text has no perplexity and is rejected. Without any held-out text there is no limit and all other
     text is kept. A document exactly at its limit is kept. Every row is scored and returned, whether its ``doc_id`` is
@@ -50,6 +51,8 @@ def classify_quality(
         scores.join(usual, "lang", "left")
         .withColumn("perplexity", F.pow(2, "entropy"))
         .withColumn("max_perplexity", tolerance * F.pow(2, F.coalesce("usual", F.lit(overall).cast("double"))))
-        .withColumn("keep", F.expr(f"(perplexity > max_perplexity) IS NOT TRUE AND (echo <= {max_echo}) IS TRUE"))
-        .select("doc_id", "lang", "perplexity", "max_perplexity", "echo", "keep", "text_hash")
+        .withColumn("fluent", F.expr("perplexity IS NOT NULL AND (perplexity > max_perplexity) IS NOT TRUE"))
+        .withColumn("varied", F.expr(f"(echo > {max_echo}) IS NOT TRUE"))
+        .withColumn("keep", F.col("fluent") & F.col("varied"))
+        .select("doc_id", "lang", "perplexity", "max_perplexity", "echo", "keep", "fluent", "varied", "text_hash")
     )

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -111,6 +112,20 @@ def test_quality_keeps_unseen_prose_and_rejects_junk_by_the_limit_of_its_languag
     assert limits["east"] < min(limits["north"], limits["south"]) and limits[None] == limits["west"] > limits["east"]
 
 
+def test_limits_are_plain_quantiles_and_each_reason_to_reject_has_its_column(spark):
+    chance = random.Random(3)
+    rows = [(doc_id, prose(chance, 40, lang), lang) for doc_id, lang in enumerate(list(SYLLABLES) * 100)]
+    # Deliberately corrupted text, made up for the test.
+    rows += [(300, "skol " * 99, "north"), (301, rows[0][1].upper(), "north")]
+    trusted = spark.range(300).toDF("doc_id")
+    *good, echoing, shouting = sorted(classify_quality(table(spark, DOCUMENTS, rows), trusted, quantile=0.7).collect())
+    for lang in SYLLABLES:
+        held_out = [row for row in good if row.lang == lang and row.text_hash % 5 == 0]
+        limit = 1.8 * 2 ** np.quantile(np.log2([row.perplexity for row in held_out]), 0.7)
+        assert held_out[0].max_perplexity == pytest.approx(limit, rel=1e-3)
+    assert [(row.fluent, row.varied, row.keep) for row in (echoing, shouting)] == [(1, 0, 0), (0, 1, 0)]
+
+
 def test_without_trusted_text_all_that_has_text_is_kept(spark):
     documents, nobody = table(spark, DOCUMENTS, [(1, "word", "north"), (2, None, None)]), table(spark, TEXTS, [])
     verdicts = rows_of(classify_quality(documents, nobody), "perplexity", "max_perplexity", "keep")
@@ -136,13 +151,24 @@ def test_code_lengths_equal_textbook_ppm(spark, examples, depth):
         assert bits.tolist() == pytest.approx([-sum(math.log2(probability(gram)) for gram in own) for own in grams])
 
 
-@pytest.mark.parametrize("max_nodes", [2_000_000, 300])
-def test_languages_of_held_out_text_are_recognised(spark, examples, max_nodes):
+def test_only_common_languages_are_thinned_and_a_model_is_whole_or_refused(spark):
+    rows = [(None, f"{n:04}", lang) for lang, count in [("a", 3000), ("b", 900), ("c", 90)] for n in range(count)]
+    examples = table(spark, DOCUMENTS, rows + [(None, "1234", f"stray {number}") for number in range(10)])
+    model = LanguageModel.fit(examples, max_examples=700)
+    learned = {lang: tree[0][1].sum() / 4 for lang, tree in model.trees.items()}
+    assert (learned["c"], learned["stray 0"]) == (90, 1)
+    assert [learned["a"], learned["b"]] == pytest.approx([300] * 2, 0.15)
+    assert all(level[1].sum() == 4 * learned[lang] for lang, tree in model.trees.items() for level in tree)
+    with pytest.raises(ValueError, match="max_nodes"):
+        LanguageModel.fit(examples, max_nodes=300)
+
+
+@pytest.mark.parametrize("max_examples", [200_000, 16])
+def test_languages_of_held_out_text_are_recognised(spark, examples, max_examples):
     chance = random.Random(12)
     rows = [(1, prose(chance, words, lang), lang) for words in (3, 3, 20, 100_000) for lang in SYLLABLES]
     rows += [(None, text, "und") for text in (None, "", " 123 ... 🙂")]
-    model = LanguageModel.fit(table(spark, DOCUMENTS, examples), max_nodes=max_nodes)
-    assert sum(len(level[0]) for tree in model.trees.values() for level in tree) <= max_nodes
+    model = LanguageModel.fit(table(spark, DOCUMENTS, examples), max_examples=max_examples)
     predicted = model.predict(cluttered(table(spark, DOCUMENTS, rows), "score")).collect()
     assert [row.lang_pred for row in predicted] == [lang for _, _, lang in rows]
     assert all(row.score == 0 if row.lang == "und" else 0.9 < row.score <= 1 for row in predicted)

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridframe.llm import queries, statements
+from gridframe.llm.quality import classify_quality
 from gridframe.llm.tables import read_table, tokenizer_file
 from tests.comparison import assert_same_rows
 from tests.tables import rows_of
@@ -42,6 +43,15 @@ def test_quality_agrees_with_the_labels(spark, sample_dir):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir):
+    documents, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    labels = labels.join(documents.selectExpr("doc_id", "crc32(text) % 2 = 0 AS is_seen"), "doc_id")
+    judged = classify_quality(documents, labels.where("is_seen AND quality = 1")).join(labels, "doc_id")
+    unseen = judged.where("NOT is_seen").selectExpr("quality", "int(keep) AS kept")
+    kept = dict(rows_of(unseen.groupBy("quality").avg("kept")))
+    assert kept[1] > 0.97 and kept[0] < 0.1
+
+
 def test_held_out_languages_are_recognised(spark, sample_dir):
     languages = column(sample_dir, "documents", "doc_id", "lang")
     predicted = queries.document_languages(spark, sample_dir).where("held_out").collect()
