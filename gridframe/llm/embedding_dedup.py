@@ -2,10 +2,11 @@
 
 Two unit vectors with cosine t or more lie within the squared distance 2 - 2t. A rotation keeps that distance and
 spreads it over all coordinates. Cut into blocks, the two must then be close in at least one: within the block's
-proportional share of that budget. Each block is range-joined on a grid, and every candidate is verified by its exact
-cosine in the first block that finds it. No link is missed.
+proportional share of that budget. Each block is range-joined by a sweep within the cells of a grid, and every candidate
+is verified by its exact cosine in the first block that finds it. No link is missed.
 
-Equal vectors collapse first and crowded cells are cut into tiles. Pairs never become rows: a task reports each
+The range join moves only ids and the block's coordinates in 16 bits. Whole vectors are fetched for its candidates
+alone. Equal vectors collapse first and crowded cells are cut into tiles. Pairs never become rows: a task reports each
 vector's number of links and one vector that it is connected to.
 """
 
@@ -17,21 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import chained, groups, numbers
-from gridframe.llm.components import LINK_SUMMARY, classes, link_summary
-from gridframe.llm.frames import slices, store, task_count
+from gridframe.llm.arrays import binaries, chained, flat_bytes, groups, numbers, opens_run, owners_of
+from gridframe.llm.components import LINK_SUMMARY, classes, link_summary, local_roots
+from gridframe.llm.frames import fingerprint, join_back, slices, store, task_count
 from gridframe.llm.vectors import is_finite, matrix
 
 _UNIT = 2.0**22
+_COARSE_STEP = 2.0**8
 _WIDEST_CELL_RADII = 4
 _THINNING_PER_CUT = 1.5
 _ROWS_AT_ONCE = 128
+_PACKETS_PER_TILE = 8
 _CELL = ["family", "block", "cell"]
-_SEATS = "node long, family long, block int, cell long, moved long"
+_MEETING = [*_CELL, "high", "low"]
+_PACKETS = "family long, dimensions int, block int, cell long, seats long, records binary"
+_CANDIDATES = "family long, block int, cell long, high int, low int, tile int, bundle long, node long, moved long"
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.98, block_dimensions: int = 8, tile_rows: int = 4096
+    vectors: DataFrame, threshold: float = 0.98, block_dimensions: int = 8, tile_rows: int = 16384
 ) -> DataFrame:
     """Per ``vec_id``: its ``n_links``, the smallest id that links lead to (``component_id``), and whether it is that.
 
@@ -55,10 +60,14 @@ def embedding_classes(
         members.dropna(subset="point").groupBy("point").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     nodes = points.selectExpr("node", "copies", "point.*")
-    seats = store(_seats(nodes, threshold, block_dimensions, tile_rows))
-    summaries = _verify(_tile_pairs(seats, tile_rows).join(nodes.drop("label"), "node"), threshold, block_dimensions)
+    packets = store(_packets(nodes, threshold, block_dimensions, tile_rows))
+    candidates = store(_range_join(_tile_pairs(packets, tile_rows), threshold, block_dimensions))
+    summaries = _verify(candidates.join(nodes.drop("label").hint("merge"), "node"), threshold, block_dimensions)
+    labels = store(classes(points.select(fingerprint("point").alias("key"), "node", "copies"), summaries))
+    keyed = members.dropna(subset="point").select("vec_id", fingerprint("point").alias("key"))
     return (
-        members.join(classes(points, summaries), "point", "left")
+        join_back(keyed, labels, "key", "copies", F.col("vec_id"))
+        .unionByName(members.where("point IS NULL").select("vec_id"), allowMissingColumns=True)
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .selectExpr("*", "vec_id = component_id AS kept")
     )
@@ -83,6 +92,11 @@ class _Subspaces:
         units = np.rint(vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True)) * _UNIT)
         return np.rint(units @ self._rotation / _UNIT)
 
+    def record(self, block: int) -> np.dtype:
+        """What the range join knows of a vector in a cell of this block."""
+        axes = len(self.blocks[block])
+        return np.dtype([("node", "<i8"), ("moved", "u1" if axes <= 8 else "<i8"), ("place", "<i2", (axes,))])
+
     def cells(self, coordinates: np.ndarray, cuts: np.ndarray, block: int) -> list[np.ndarray]:
         """The grid cells of a block that each row visits: the row, the cell and the axes that it moved along.
 
@@ -114,49 +128,113 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _seats(nodes: DataFrame, threshold: float, block_dimensions: int, tile_rows: int) -> DataFrame:
-    """The cells that each vector visits in each block. The larger a label, the more often its grid is cut."""
-    nodes = nodes.withColumn("dimensions", F.size("embedding"))
-    cuts = F.greatest(F.ceil(F.log(_THINNING_PER_CUT, F.count("*") / tile_rows)), F.lit(0))
-    families = nodes.groupBy("label", "dimensions").agg(F.min("node").alias("family"), cuts.alias("cuts"))
-
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packets(nodes: DataFrame, threshold: float, block_dimensions: int, tile_rows: int) -> DataFrame:
+    """The ``records`` of the vectors that visit each cell, a few to a row. A larger label's grid is cut more often."""
+    nodes = nodes.withColumn("kin", F.struct("label", F.size("embedding").alias("dimensions")))
+    cuts = F.greatest(F.ceil(F.log(_THINNING_PER_CUT, F.count("*") / tile_rows)), F.lit(1))
+    families = nodes.groupBy("kin").agg(F.min("node").alias("family"), cuts.alias("cuts"), F.count("*").alias("size"))
+    packet_rows = max(tile_rows // _PACKETS_PER_TILE, 1)
+
+    def pack(part: pa.RecordBatch, subspaces: _Subspaces) -> Iterator[pa.RecordBatch]:
+        coordinates, family = subspaces.coordinates(_scaled(part["embedding"])), numbers(part["family"])
+        for block, axes in enumerate(subspaces.blocks):
+            visits = subspaces.cells(coordinates, numbers(part["cuts"]), block)
+            rows, cells, moved = np.array(visits)[:, np.lexsort([visits[1], family[visits[0]]])]
+            records = np.empty(len(rows), subspaces.record(block))
+            records["node"], records["moved"] = numbers(part["node"])[rows], moved
+            records["place"] = np.rint(coordinates[:, axes] / _COARSE_STEP)[rows]
+            starts = np.flatnonzero(opens_run(family[rows], cells, np.arange(len(rows)) // packet_rows))
+            offsets = np.append(starts, len(rows))
+            yield pa.record_batch(
+                {name: part[name].take(rows[starts]) for name in ("family", "dimensions")}
+                | {"block": np.full(len(starts), block, np.int32), "cell": cells[starts], "seats": np.diff(offsets)}
+                | {"records": binaries(records, offsets)}
+            )
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subspaces_of = _subspaces_by_length(threshold, block_dimensions)
         for batch in slices(batches, "embedding"):
             for part in groups([batch.sort_by("dimensions")], "dimensions"):
-                subspaces = subspaces_of(part["dimensions"][0].as_py())
-                coordinates = subspaces.coordinates(_scaled(part["embedding"]))
-                for block in range(len(subspaces.blocks)):
-                    rows, cells, moved = subspaces.cells(coordinates, numbers(part["cuts"]), block)
-                    place = {"block": np.full(len(rows), block, np.int32), "cell": cells, "moved": moved}
-                    yield pa.record_batch({name: part[name].take(rows) for name in ("node", "family")} | place)
+                yield from pack(part, subspaces_of(part["dimensions"][0].as_py()))
 
-    return nodes.join(store(families), ["label", "dimensions"]).drop("label", "copies").mapInArrow(seat, _SEATS)
+    placed = join_back(nodes, store(families), "kin", "size", F.col("node"))
+    return placed.select("node", "embedding", "kin.dimensions", "family", "cuts").mapInArrow(pack_all, _PACKETS)
 
 
-def _tile_pairs(seats: DataFrame, tile_rows: int) -> DataFrame:
-    """Each seat once for every pair of tiles (``high``, ``low``) of its cell that includes its own ``tile``."""
-    crowds = store(seats.groupBy(*_CELL).count().where("count > 1"))
+def _tile_pairs(packets: DataFrame, tile_rows: int) -> DataFrame:
+    """Each packet once for every pair of tiles (``high``, ``low``) of its cell that includes its own ``tile``."""
+    crowds = store(packets.groupBy(*_CELL).agg(F.sum("seats").alias("seats")).where("seats > 1"))
     return (
-        seats.join(crowds.selectExpr(*_CELL, f"int(ceil(count / {tile_rows})) AS tiles"), _CELL)
-        .selectExpr("*", "int(pmod(xxhash64(node), tiles)) AS tile", "explode(sequence(0, tiles - 1)) AS partner")
-        .selectExpr(*_CELL, "greatest(tile, partner) AS high", "least(tile, partner) AS low", "tile", "node", "moved")
+        packets.join(crowds.selectExpr(*_CELL, f"int(ceil(seats / {tile_rows})) AS tiles"), _CELL)
+        .selectExpr("*", "int(pmod(xxhash64(records), tiles)) AS tile", "explode(sequence(0, tiles - 1)) AS partner")
+        .selectExpr("* EXCEPT (seats, tiles, partner)", "greatest(tile, partner) AS high", "least(tile, partner) low")
     )
 
 
-def _verify(seated: DataFrame, threshold: float, block_dimensions: int) -> DataFrame:
-    """The link summaries of all tile pairs."""
-    meeting = [*_CELL, "high", "low"]
+def _range_join(packets: DataFrame, threshold: float, block_dimensions: int) -> DataFrame:
+    """The vectors that have a candidate in a pair of tiles. A vector and its candidates share a small ``bundle``."""
+
+    def sweep_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subspaces_of = _subspaces_by_length(threshold, block_dimensions)
+        for pair in groups(batches, *_MEETING):
+            subspaces, block = subspaces_of(pair["dimensions"][0].as_py()), pair["block"][0].as_py()
+            data, offsets = flat_bytes(pair["records"])
+            records = data.view(subspaces.record(block))
+            packet = owners_of(offsets // records.itemsize)
+            high, low = ((numbers(pair["tile"]) == numbers(pair[side]))[packet] for side in ("high", "low"))
+            roots = _sweep(records, high, low, subspaces.radii[block] / _COARSE_STEP)
+            sizes = np.bincount(roots)
+            found, bundles = np.flatnonzero(sizes[roots] > 1), np.cumsum(sizes * (sizes > 1)) // (2 * _ROWS_AT_ONCE)
+            yield pa.record_batch(
+                {name: pair[name].take(packet[found]) for name in (*_MEETING, "tile")}
+                | {"bundle": bundles[roots[found]], "node": records["node"][found]}
+                | {"moved": records["moved"][found].astype(np.int64)}
+            )
+
+    by_meeting = packets.repartition(task_count(packets.sparkSession), *_MEETING)
+    return by_meeting.sortWithinPartitions(*_MEETING, "records").mapInArrow(sweep_all, _CANDIDATES)
+
+
+def _sweep(records: np.ndarray, high: np.ndarray, low: np.ndarray, radius: float) -> np.ndarray:
+    """For each record, the first that it reaches by steps between a ``high`` and a ``low`` one within ``radius``.
+
+    Both sides are sorted along the last axis, which the grid cuts last, and a strip of one meets only the stretch of
+    the other that lies within reach. The reach allows for the rounding of the coordinates.
+    """
+    places, moved = records["place"].astype(np.float64), records["moved"]
+    reach, along = radius + np.sqrt(places.shape[1]), places[:, -1]
+    order = np.argsort(along)
+    lefts, rights = order[high[order]], order[low[order]]
+    # With these two further columns, one product gives (reach squared - distance squared) / 2.
+    halves, ones = (places * places).sum(axis=1) / 2, np.ones(len(places))
+    probes = np.column_stack([places, reach**2 / 2 - halves, ones])
+    partners, stops = np.column_stack([places, ones, -halves])[rights], along[rights]
+    roots = np.arange(len(records))
+    for start in range(0, len(lefts), _ROWS_AT_ONCE):
+        strip = lefts[start : start + _ROWS_AT_ONCE]
+        nearest = along[strip[0]] - (1 if high.all() and low.all() else reach + 1)
+        first, end = np.searchsorted(stops, [nearest, along[strip[-1]] + reach + 1])
+        columns, rows = np.divmod(np.flatnonzero(partners[first:end] @ probes[strip].T >= 0), len(strip))
+        left, right = strip[rows], rights[first + columns]
+        joins = (roots[left] != roots[right]) & (moved[left] & moved[right] == 0)
+        if joins.any():
+            roots = local_roots(len(roots), roots[left[joins]], roots[right[joins]])[roots]
+    return roots
+
+
+def _verify(candidates: DataFrame, threshold: float, block_dimensions: int) -> DataFrame:
+    """The link summaries of all bundles."""
+    bundle = [*_MEETING, "bundle"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subspaces_of = _subspaces_by_length(threshold, block_dimensions)
-        for pair in groups(batches, *meeting):
+        for pair in groups(batches, *bundle):
             vectors = _scaled(pair["embedding"])
             for links in _links(pair, vectors, subspaces_of(vectors.shape[1]), threshold):
                 yield link_summary(numbers(pair["node"]), numbers(pair["copies"]), *links)
 
-    by_meeting = seated.repartition(task_count(seated.sparkSession), *meeting)
-    return by_meeting.sortWithinPartitions(*meeting, "tile", "node").mapInArrow(compare, LINK_SUMMARY)
+    by_bundle = candidates.repartition(task_count(candidates.sparkSession), *bundle)
+    return by_bundle.sortWithinPartitions(*bundle, "tile", "node").mapInArrow(compare, LINK_SUMMARY)
 
 
 def _links(
