@@ -57,6 +57,7 @@ class ByteBpe:
 
     Null text or ids count as empty, and special tokens in a text are ordinary text. An id that is null or names no
     token decodes to nothing. Repeated rows stay, and other columns pass through unless a result column has their name.
+    Texts of any length are encoded whole.
     """
 
     def __init__(self, ranks: dict[bytes, int]):

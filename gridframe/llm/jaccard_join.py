@@ -37,7 +37,7 @@ from gridframe.llm.arrays import (
 )
 from gridframe.llm.components import LINK_SUMMARY, classes, connected_components, link_summary
 from gridframe.llm.exchange import Blocks, answer, block_count, fingerprint_shards
-from gridframe.llm.frames import store, task_count
+from gridframe.llm.frames import join_back, store, task_count
 from gridframe.llm.prefix_index import PrefixIndex
 from gridframe.llm.set_filters import RankedSets, Settled, prefix_lengths, similar_pairs
 from gridframe.llm.words import window_fingerprints, word_fingerprints
@@ -71,6 +71,7 @@ def jaccard_classes(
 
     Null, empty or blank text has an empty set and links with nothing. Rows with the same ``doc_id`` are one document
     with the union of their sets, and rows without one are left out. Other columns are ignored. No rows give no rows.
+    Texts of any length are read whole.
     """
     if not 0 < threshold <= 1 or ngram < 1:
         raise ValueError("threshold must lie above 0 and up to 1, and ngram must be positive")
@@ -89,7 +90,9 @@ def jaccard_classes(
     else:
         labels = distinct_sets.join(_roots(tiled, index), "node", "left")
         labels = labels.withColumn("component_id", F.coalesce("root", "node"))
-    return sets.select("doc_id", "size", "digest").join(labels, "digest", "left").selectExpr(*columns)
+    members = sets.select("doc_id", "size", "digest")
+    labelled = join_back(members.where("size > 0"), store(labels), "digest", "copies", F.col("doc_id"))
+    return labelled.unionByName(members.where("size = 0"), allowMissingColumns=True).selectExpr(*columns)
 
 
 def _shingle_sets(block: pa.Table, ngram: int) -> tuple[np.ndarray, list[np.ndarray]]:

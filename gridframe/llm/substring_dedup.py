@@ -40,7 +40,7 @@ def strip_repeats(
     word takes the white space after it along, and all else stays as it is. Adds ``n_words``, ``n_removed`` and
     ``longest_shared``: the greatest of ``window``, twice that and so on at which the document shares a passage with
     any other, or 0. The doubling runs from ``first_length`` until nothing recurs or ``max_length`` is reached; neither
-    changes what is removed.
+    changes what is removed. Texts of any length are read whole, each within one task.
 
     Null text stays null and has no words. Rows with the same ``doc_id`` take nothing from each other, and a row
     without one takes no part and stays whole. Every row is returned, and other columns pass through unless a result

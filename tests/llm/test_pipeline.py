@@ -51,6 +51,12 @@ def test_text_without_a_clear_language_goes(spark, corpus_dir):
     assert rows_of(kept) == rows[:2]
 
 
+def test_a_corpus_that_names_no_language_stays_with_a_warning(spark, corpus_dir):
+    rows = [(1, CLEAN[1], None), (2, None, None)]
+    with pytest.warns(UserWarning, match="No document names its language"):
+        assert rows_of(corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, rows), corpus_dir)) == rows
+
+
 def test_a_script_that_no_known_language_can_compress_goes(spark, corpus_dir):
     rows = [(1, CLEAN[1] * 9, "north"), (2, CLEAN[2], "south"), (3, CLEAN[3], None), (4, "日本語のテキスト" * 20, None)]
     kept = corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, rows), corpus_dir)
@@ -71,7 +77,7 @@ def test_odd_rows_have_a_defined_result_in_each_stage_alone(spark, corpus_dir, n
     rows = [(1001, None, None), (1002, "", "north"), *[(1003, CLEAN[1], "north")] * 2, (None, CLEAN[3], "north")]
     rows += [(1004, prose(random.Random(1), 60_000), None)]
     docs = table(spark, DOCUMENTS, rows).selectExpr("*", "bigint(NULL) AS n_chars")
-    docs = cluttered(docs, "row", "keep", "text_hash", "copy", "component_id", "bits_per_byte", "spans", "a.b")
+    docs = cluttered(docs, "row", "keep", "text_hash", "copy", "component_id", "bits_per_byte", "spans", "a.b", "a.b")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
     if name == "best_fit_packing":
         result = result.where("piece = 0")
