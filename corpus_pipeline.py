@@ -8,6 +8,8 @@ In every stage, texts of any length are read whole, further columns pass through
 ignores them), and no rows give no rows.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +42,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The score only compares the known languages with each other, so a text also goes if the best of them cannot
     compress it. Null or empty text goes, and so does a tie. A row with a null ``lang`` teaches nothing but is judged,
-    and repeated rows are judged alike. If no document names a language, none is known and none stays.
+    and repeated rows are judged alike. If no document names a language, all stay, with a warning.
     """
-    predicted = LanguageModel.fit(docs).predict(wrap(docs).select("row", "row.text"))
+    model = LanguageModel.fit(docs)
+    if not model.trees:
+        warnings.warn("No document names its language, so none is dropped for it.", stacklevel=2)
+        return docs
+    predicted = model.predict(wrap(docs).select("row", "row.text"))
     is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
     return unwrap(predicted.where((F.col("lang_pred") != UNDETERMINED) & is_clear))
 
