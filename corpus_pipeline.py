@@ -59,7 +59,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Exactly 80 percent is alike. Null or empty text is like no other and stays. Of rows with the same id the first by
     text stays, and rows without an id go.
     """
-    firsts = jaccard_classes(docs, ngram=5, threshold=0.8).where("doc_id = component_id").select("doc_id")
+    groups = jaccard_classes(docs, ngram=5, threshold=0.8, count_links=False)
+    firsts = groups.where("doc_id = component_id").select("doc_id")
     kept = wrap(docs).selectExpr("row", "bigint(row.doc_id) AS doc_id").join(firsts.hint("merge"), "doc_id", "semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
     return unwrap(kept.withColumn("copy", copy).where("copy = 1"))
