@@ -111,9 +111,10 @@ def _shingle_sets(block: pa.Table, ngram: int) -> tuple[np.ndarray, list[np.ndar
 
 
 def _ranked_sets(texts: DataFrame, ngram: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """Each document's set ``size`` and ``digest``, its least fingerprint, and its shared ``tokens`` if they can matter.
+    """Each document's set ``size`` and ``digest``, and its ``signature`` and shared ``tokens`` if they can matter.
 
-    They matter for the first of equal sets in a block, if its prefix reaches a shared n-gram.
+    They matter for the first of equal sets in a block, if its prefix reaches a shared n-gram. The signature is the
+    least fingerprint among the n-grams as common as the end of the prefix, so a near copy's own edits do not change it.
     """
     blocks = Blocks.deal(texts, ["doc_id"], max(block_count(texts, block_bytes), 1))
     shard_count = blocks.count
@@ -131,18 +132,19 @@ def _ranked_sets(texts: DataFrame, ngram: int, threshold: Fraction, block_bytes:
         order, offsets = np.argsort(shingles), offsets_of(sizes)
         frequency = np.empty(len(shingles), np.uint8)
         frequency[order] = answered[np.cumsum(_opens_record(shingles[order])) - 1]
-        reaches = prefix_lengths(sizes, run_sums(frequency > 1, offsets, np.int64), threshold) > 0
+        prefixes = prefix_lengths(sizes, run_sums(frequency > 1, offsets, np.int64), threshold)
         digests = list(map(xxhash.xxh3_128_digest, sets))
-        tokens = [np.zeros(0, np.int64)] * len(sets)
-        for at in {digests[at]: at for at in np.flatnonzero(reaches)[::-1]}.values():
+        tokens, signatures = [np.zeros(0, np.int64)] * len(sets), np.zeros(len(sets), np.uint64)
+        for at in {digests[at]: at for at in np.flatnonzero(prefixes)[::-1]}.values():
             own = frequency[offsets[at] : offsets[at + 1]].astype(np.int64)
             ranked = own << _FINGERPRINT_BITS | (sets[at] >> np.uint64(64 - _FINGERPRINT_BITS)).view(np.int64)
             tokens[at] = np.sort(ranked[own > 1])
+            signatures[at] = sets[at][np.argmax(own >= tokens[at][prefixes[at] - 1] >> _FINGERPRINT_BITS)]
         return {
             "doc_id": doc_ids,
             "size": sizes,
             "digest": digests,
-            "signature": [int(own[0]) >> 1 if len(own) else 0 for own in sets],
+            "signature": signatures.view(np.int64),
             "tokens": lists(np.concatenate(tokens), offsets_of(list(map(len, tokens)))),
         }
 
@@ -185,7 +187,7 @@ def _joinable(sets: DataFrame, distinct_sets: DataFrame, threshold: Fraction) ->
 def _tiles(sets: DataFrame, tile_sets: int, tile_tokens: int) -> DataFrame:
     """Add each set's ``tile``, named after its first set.
 
-    Sets are sorted by their least fingerprint, which similar sets are likely to share, and cut into tiles in that
+    Sets are sorted by their signature, which similar sets are likely to share, and cut into tiles in that
     order. This only saves work: any assignment to tiles gives the same links.
     """
 
