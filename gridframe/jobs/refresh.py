@@ -70,7 +70,7 @@ class CaseStore:
 
         def current(table: str) -> DataFrame:
             if table == "study_cases":
-                return case_files.case_settings(self._cases.read(), self._tree.read().where("block = 0"), settings)
+                return case_files.described_cases(self._cases.read(), self._tree.read().where("block = 0"), settings)
             reader = self._spark.read.schema(f"{schema_of(table)}, file_path string, batch bigint")
             rows = reader.parquet(f"{self._path}/{table}").selectExpr("*", f"{block_of('row_idx', BLOCK_ROWS)} block")
             return rows.join(self._tree.read(), [*NODE, "batch"], "left_semi").select(*SCHEMAS[table])

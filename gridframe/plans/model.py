@@ -184,10 +184,17 @@ class GridModel:
         names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
         return self.cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
 
+    @cached_property
+    def inputs(self) -> DataFrame:
+        """``loads`` and ``availability`` in one table: from one pass over the cells, unless either is at hand."""
+        if vars(self).keys() & {"loads", "availability"}:
+            return dispatch.with_demand(self.loads, self.availability)
+        return self.hours_of("load", *WEATHER_KINDS)
+
     @cached_property
     def offers(self) -> DataFrame:
         """What each dispatchable unit offers in each hour of its zone."""
-        return dispatch.hourly_offers(self.hours_of("load", *WEATHER_KINDS), dispatch.supply_stack(self.fleet))
+        return dispatch.hourly_offers(self.inputs, dispatch.supply_stack(self.fleet))
 
     @cached_property
     def dispatch(self) -> DataFrame:
@@ -197,7 +204,7 @@ class GridModel:
     @cached_property
     def margins(self) -> DataFrame:
         """Each zone's hourly spare or lacking supply."""
-        return dispatch.supply_margin(self.hours_of("load", *WEATHER_KINDS), self.fleet)
+        return dispatch.supply_margin(self.inputs, self.fleet)
 
     @cached_property
     def residual_load(self) -> DataFrame:

@@ -144,8 +144,13 @@ def checked_cells(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def case_settings(cases: DataFrame, headers: DataFrame, settings: DataFrame | None = None) -> DataFrame:
-    """One row per case with what the ``headers`` of its files say about it, and its calendar ``settings`` if given."""
+def case_settings(raw: RawCases, settings: DataFrame | None = None) -> DataFrame:
+    """One row per case with what its files say about it, and its calendar ``settings`` if given."""
+    return described_cases(raw.cases, raw.lines.where("row_idx = 0 AND NOT wide"), settings)
+
+
+def described_cases(cases: DataFrame, headers: DataFrame, settings: DataFrame | None) -> DataFrame:
+    """``case_settings`` from a table with the ``header`` of each file."""
     from_files = headers.groupBy("case_id").agg(
         *exprs(
             f"max(file_path = {literal(layout.EXPANSION_PATH)}) AS expanded",
