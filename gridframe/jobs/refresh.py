@@ -4,6 +4,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.functions.expressions import exprs
 from gridframe.keys import CASE
 from gridframe.operators import revisions
 from gridframe.operators.joins import stacked
@@ -16,13 +17,11 @@ from gridframe.sources.csv_lines import explode_lines, in_blocks
 from gridframe.sources.layout import FIELDS
 from gridframe.sources.stored import MergedTable
 from gridframe.sources.tables import SCHEMAS, Tables, schema_of
-from gridframe.workspace import concurrently, materialize, materialize_all, splittable_writer, spread
+from gridframe.workspace import materialize, materialize_all, splittable_writer, spread
 
 # A week of hourly lines. Trees that were cut differently cannot be compared, so this is part of the stored format.
 BLOCK_ROWS = 168
 
-_TYPED_TABLES = ["series_cells", *FIELDS]
-
 
 class CaseStore:
     """The typed tables of raw cases under ``path``, with the hash tree of every file's current revision.
@@ -83,19 +82,14 @@ class CaseStore:
 
     def _append(self, texts: DataFrame, changed: DataFrame, batch: int) -> None:
         """Type and store the lines of the changed blocks. The others are dropped before they are cut into cells."""
-        wanted = changed.groupBy(*FILE).agg({"block": "collect_list"}).toDF(*FILE, "blocks")
-        lines = explode_lines(texts.join(wanted, FILE))
+        wanted = changed.groupBy(*FILE).agg(*exprs("collect_list(block) AS blocks"))
+        lines = explode_lines(materialize(texts.join(wanted, FILE), "wide"))
         lines = lines.where(f"array_contains(blocks, {block_of('row_idx', BLOCK_ROWS)})")
-
-        def append(table: str) -> None:
-            if table == "series_cells":
-                rows = case_files.checked_cells(lines, "file_path").drop("unreadable", "ragged")
-            else:
-                rows = case_files.list_table(lines, table, "file_path")
+        typed = {table: case_files.list_table(lines, table, "file_path") for table in FIELDS}
+        typed["series_cells"] = case_files.checked_cells(lines, "file_path").drop("unreadable", "ragged")
+        for table, rows in typed.items():
             splittable_writer(rows).parquet(f"{self._path}/{table}/batch={batch}")
 
-        concurrently(self._spark, append, _TYPED_TABLES)
-
 
 def _empty_tree(raw: RawCases) -> DataFrame:
     blocks = revisions.hashed_blocks(raw.lines, BLOCK_ROWS)
