@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     # Most jobs share their first stages. Under equal class names they share the compiled code, too.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Lists are collected for far more keys than an object hash table may hold, so it would end in a sort anyway.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
     # Rows reach partitioned tables already gathered by folder, so the writer need not sort them again.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A bucket of cells is one sorted file per sheet, so a merge need not sort it again.
