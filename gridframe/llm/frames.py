@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from gridframe.llm.arrays import numbers, offsets_of, portions
-from gridframe.workspace import new_folder
+from gridframe.workspace import new_folder, parallelism
 
 SLICE_SIZE = 1 << 20
 
@@ -23,8 +23,7 @@ _STORAGE = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.bloc
 
 def task_count(spark: SparkSession, amount: float = 0, per_task: float = 1) -> int:
     """Enough tasks to keep the cluster busy and to give each about ``per_task`` of ``amount`` at most."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, partitions, math.ceil(amount / per_task))
+    return max(parallelism(spark), math.ceil(amount / per_task))
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ import pyarrow as pa
 from gridframe.llm.arrays import flat_lists
 
 
-def is_finite(column: str) -> str:
-    """SQL that holds if a vector has components and all are finite numbers."""
-    return f"size({column}) > 0 AND forall({column}, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+def is_finite(column: str, bound: float = np.inf) -> str:
+    """SQL that holds if a vector has components and all are finite numbers, smaller in size than ``bound``."""
+    return f"size({column}) > 0 AND forall({column}, x -> x IS NOT NULL AND abs(x) < double('{bound}'))"
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

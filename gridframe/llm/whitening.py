@@ -18,6 +18,8 @@ from gridframe.llm.vectors import is_finite, matrix
 
 # An eigenvalue this far below the largest is too close to rounding error to divide by.
 _LEAST_VARIANCE_RATIO = 1e-11
+# Squares of larger entries could overflow, and one such vector would spoil the whole covariance.
+_LARGEST_ENTRY = 1e140
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,12 @@ def whiten_embeddings(rows: DataFrame, components: int | None = None, count_copi
     """Add ``whitened`` to ``rows`` (``vec_id``, ``embedding``): the leading principal components at unit variance.
 
     With ``count_copies`` every row weighs the same in the fit, otherwise every distinct vector. A vector that is null,
-    empty, holds a null or non-finite number, or has another length than most rows (on a tie, the greater) takes no part
-    and gets null. Rows are kept even if repeated or without an id, and other columns pass through unless they are named
-    ``whitened``. Among equal variances the axes are any orthogonal ones. No rows give no rows and a model without axes.
+    empty, holds a null, a non-finite number or one beyond 1e140, or has another length than most rows (on a tie, the
+    greater) takes no part and gets null. Rows are kept even if repeated or without an id, and other columns pass
+    through unless they are named ``whitened``. Among equal variances the axes are any orthogonal ones. No rows give no
+    rows and a model without axes.
     """
-    usable = rows.select("embedding").where(is_finite("embedding"))
+    usable = rows.select("embedding").where(is_finite("embedding", _LARGEST_ENTRY))
     groups = store(usable.groupBy("embedding").agg(F.count("*").alias("copies")))
     lengths = groups.groupBy(F.size("embedding").alias("length")).agg(F.sum("copies").alias("rows"))
     dimension = lengths.agg(F.max(F.struct("rows", "length"))["length"]).first()[0] or 0
@@ -92,7 +95,7 @@ def whiten_embeddings(rows: DataFrame, components: int | None = None, count_copi
     model = Whitening.fit(distinct, components)
     whitened = store(model.transform(distinct.withColumn("key", fingerprint("embedding"))))
     # Unusable vectors are keyed by their id, which matches nothing and keeps them from meeting in one task.
-    is_fitted = F.expr(f"size(row.embedding) = {dimension} AND {is_finite('row.embedding')}")
+    is_fitted = F.expr(f"size(row.embedding) = {dimension} AND {is_finite('row.embedding', _LARGEST_ENTRY)}")
     key = F.when(is_fitted, fingerprint("row.embedding")).otherwise(fingerprint(F.lit("unusable"), "row.vec_id"))
     joined = join_back(wrap(rows).withColumn("key", key), whitened, "key", "copies", F.col("row.vec_id"))
     return WhitenedEmbeddings(unwrap(joined, whitened=F.col("whitened")), model, distinct, whitened)

@@ -91,6 +91,7 @@ def test_run_packs_what_is_left(spark, corpus_dir):
     assert rows_of(packed, "doc_id", "length * 4 = length(ids)") == [(doc_id, True) for doc_id in [*CLEAN, 204]]
 
 
+@pytest.mark.filterwarnings("ignore:No document names its language")
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents(spark, corpus_dir, name, stage):
     assert stage(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0), corpus_dir).collect() == []

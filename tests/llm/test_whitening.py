@@ -37,7 +37,7 @@ def test_vectors_far_from_zero_of_which_a_third_are_one(spark, count_copies):
 
 
 def test_odd_vectors_take_no_part_and_keep_their_rows(spark):
-    odd = [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
+    odd = [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e200, 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [2.0, 0.0]), (1, [2.0, -0.0]), (2, [-2.0, 0.0]), (3, [0.0, 1.0]), (None, [0.0, -1.0])]
     rows = table(spark, "vec_id long, embedding array<double>", usable + [(9, vector) for vector in odd])
     result = whiten_embeddings(cluttered(rows, "key", "key", "salt", "row", "whitened"), count_copies=False)
