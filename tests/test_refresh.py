@@ -8,13 +8,14 @@ from gridframe.cli import main
 from gridframe.jobs.ingest import ingest_cases
 from gridframe.jobs.refresh import BLOCK_ROWS, CaseStore
 from gridframe.operators.rows import first_rows
+from gridframe.plans.model import GridModel
 from gridframe.sources.case_files import FILE, SHEET_PATHS, RawCases
 from gridframe.sources.layout import CAPACITY_PATH, FIELDS
 from gridframe.sources.stored import MergedTable
 from gridframe.sources.tables import read_table, schema_of
 from tests import example_case
 from tests.comparison import assert_same_rows
-from tests.tables import delivered, frame, rows_of
+from tests.tables import delivered, frame, rows_of, series_of
 
 DEMAND, FUELS, VARIABILITY = (SHEET_PATHS[sheet] for sheet in ("demand", "fuels", "variability"))
 SETTINGS = "case_id bigint, first_year int, last_year int, hours_per_year int, carry_rows boolean"
@@ -118,3 +119,11 @@ def test_an_edited_case_folder_is_refreshed_from_the_command_line(spark, tmp_pat
     assert listing.count(".csv") == 1 and CAPACITY_PATH in listing
     capacities = CaseStore(spark, f"{tmp_path}/store").tables()["capacity_rows"]
     assert rows_of(capacities.where("resource = 'oil_s'"), "endcap") == [(70,)]
+
+
+def test_only_the_stale_years_are_dispatched_again(spark, tmp_path):
+    store, settings = CaseStore(spark, str(tmp_path)), frame(spark, SETTINGS, [(0, 1998, 2000, 2, True)])
+    deliver(spark, store, 1, example_case.CASE)
+    deliver(spark, store, 2, example_case.changed(VARIABILITY, "3,0.25", "3,0.5"))
+    schedule = GridModel(store.tables(settings)).for_years(store.stale_years()).dispatch
+    assert series_of(schedule.where("resource = 'wind_n'"), "weather_year", "offer_mw") == {1999: [40, 60]}
