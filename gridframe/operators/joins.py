@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def lookup(entities: DataFrame) -> DataFrame:
-    """Mark the side of a join that has one row for many hourly rows: it is hashed per partition, and nothing is sorted.
+    """Mark the side of a join that has one row for many hourly rows. The sides are merged, so both can spill.
 
     Left to itself, Spark takes well-compressed hourly files for small and joined entity lists for huge, and broadcasts
-    the hours. With this hint neither side is broadcast, since both grow with the data, and a skewed key is still split.
+    the hours. With this hint neither side is broadcast or held in a hash table, since both grow with the data.
     """
-    return entities.hint("shuffle_hash")
+    return entities.hint("merge")
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

@@ -33,6 +33,14 @@ class GridModel:
         """The same model with its zones, lines and fleet computed once, for jobs that run several actions on it."""
         return self._assembled(self.tables, self.periods, *materialize_all(self.zones, self.lines, self._priced_roster))
 
+    def with_stored_units(self) -> "GridModel":
+        """The same model with its units computed once, for plans that need them in several branches, but no costs."""
+        model = GridModel(self.tables, self.hourly_budget)
+        model.periods, model.zones, model.lines = self.periods, self.zones, self.lines
+        model._roster = materialize(self._roster)
+        model.resources = model.units.where("kind <> 'unserved'")
+        return model
+
     def restricted_to(self, cases: DataFrame) -> "GridModel":
         """The model of the given cases alone. Cells reach a model only through their owners, and need no filter."""
 

@@ -22,6 +22,10 @@ class SolvedStudy:
         model = GridModel.from_parquet(spark, data_dir)
         return cls(model, model.tables["schedule_feed"])
 
+    def with_stored_units(self) -> "SolvedStudy":
+        """The same study, for checks that meet the model's units in several branches."""
+        return SolvedStudy(self.model.with_stored_units(), self.feed)
+
     @cached_property
     def current(self) -> DataFrame:
         """The latest attempt of every value, present or not."""

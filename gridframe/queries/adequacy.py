@@ -20,7 +20,7 @@ def residual_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_hour_capacity_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather-dependent unit's mean availability in the tightest five percent of its case's hours."""
     model = GridModel.from_parquet(spark, data_dir)
-    return adequacy.capacity_credit(model.availability, materialize(model.residual_load))
+    return adequacy.capacity_credit(model.hours_of(*WEATHER_KINDS), materialize(model.residual_load))
 
 
 def renewable_droughts(spark: SparkSession, data_dir: str) -> DataFrame:

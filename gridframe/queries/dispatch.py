@@ -33,7 +33,7 @@ def screening_unserved_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def unserved_energy_with_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's yearly unserved energy when its storage is kept for shortages."""
     model = GridModel.from_parquet(spark, data_dir)
-    return storage.unserved_with_storage(model.margins, model.stores)
+    return storage.unserved_with_storage(model.margins, fleet.storage_ratings(model.fleet))
 
 
 def unserved_energy_with_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def unserved_energy_with_reserve(spark: SparkSession, data_dir: str) -> DataFram
     """Each hour's unserved power with trade when the regulation requirement must be held back first."""
     model = GridModel.from_parquet(spark, data_dir)
     return trade.unserved_with_reserve(
-        model.margins, model.requirement, fleet.storage_reserve(model.resources), model.usable_lines
+        model.margins, model.requirement, fleet.storage_reserve(model.fleet), model.usable_lines
     )
 
 

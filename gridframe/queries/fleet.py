@@ -67,4 +67,4 @@ def reserve_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_fleet_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scenario builds, retires or resizes compared with its base case."""
     model = GridModel.from_parquet(spark, data_dir)
-    return fleet.fleet_diff(model.resources, model.cases)
+    return fleet.fleet_diff(model.with_stored_units().resources, model.cases)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.keys import HOUR
 from gridframe.learning import anomalies, demand_shapes, gap_filling, shortage_risk, similar_profiles, weather_years
 from gridframe.learning import representative_days as days
+from gridframe.operators.fleet import storage_ratings
 from gridframe.operators.timeseries import slice_series
 from gridframe.plans.model import GridModel
 from gridframe.plans.solved import SolvedStudy
@@ -30,7 +31,7 @@ def demand_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of unmet demand in every zone and hour, unsolved cases included, learned from the solved years."""
     study = SolvedStudy.from_parquet(spark, data_dir)
-    features = shortage_risk.risk_features(study.model.margins, study.model.stores, study.model.lines)
+    features = shortage_risk.risk_features(study.model.margins, storage_ratings(study.model.fleet), study.model.lines)
     return shortage_risk.learn_shortage_risk(features, study.unserved, new_folder(spark, "risk"))
 
 
@@ -54,6 +55,6 @@ def synthetic_weather_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_unserved_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortage that each case's fleet would see in its synthetic weather years."""
-    model = GridModel.from_parquet(spark, data_dir)
+    model = GridModel.from_parquet(spark, data_dir).with_stored_units()
     years = materialize(weather_years.synthetic_years(model.loads, model.availability))
     return weather_years.synthetic_shortfalls(years, model.resources)

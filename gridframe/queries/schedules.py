@@ -68,12 +68,12 @@ def storage_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regulation_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unused capacity of regulation members against the hourly requirement."""
-    return SolvedStudy.from_parquet(spark, data_dir).regulation_headroom
+    return SolvedStudy.from_parquet(spark, data_dir).with_stored_units().regulation_headroom
 
 
 def output_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every generator's output against what it had available."""
-    return SolvedStudy.from_parquet(spark, data_dir).output_audit
+    return SolvedStudy.from_parquet(spark, data_dir).with_stored_units().output_audit
 
 
 def thermal_cycling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def line_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's yearly throughput and cycles, and its delivery during shortage."""
-    study = SolvedStudy.from_parquet(spark, data_dir)
+    study = SolvedStudy.from_parquet(spark, data_dir).with_stored_units()
     state = audit.storage_state(study.values, study.model.stores, "zone_no", "energy_mwh", "eff_out")
     return reports.storage_utilisation(state, study.unserved)
 

@@ -29,11 +29,31 @@ from tests.tables import rows_of, settings, write_tables
 
 QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
+BRANCHING_QUERIES = [
+    "area_balance",
+    "case_fleet_diff",
+    "coupled_dispatch",
+    "firm_capacity_need",
+    "merit_order_dispatch",
+    "output_limit_audit",
+    "peak_hour_capacity_credit",
+    "regulation_headroom",
+    "shortage_risk_model",
+    "storage_utilisation",
+    "synthetic_unserved_energy",
+    "unserved_energy_with_reserve",
+    "unserved_energy_with_storage",
+]
+
 
 def detailed_plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def fleet_builds(plans: list[str]) -> int:
+    return len(re.findall(r"FileScan parquet \[[^\]]*endcap#", "".join(plans)))
+
+
 def assert_evenly_spread(rows):
     sizes = [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
@@ -59,7 +79,8 @@ def empty_runs(request, spark, tmp_path_factory):
         return rows.columns, plans, rows.collect(), details
 
     nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}
-    with pytest.MonkeyPatch.context() as patch, settings(spark, nothing_is_small):
+    whole_plans = {"spark.sql.debug.maxToStringFields": 1000}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, nothing_is_small | whole_plans):
         patch.setattr(DataFrameWriter, "parquet", recording_write)
         return run_selected(request, run)
 
@@ -70,7 +91,7 @@ def test_empty_tables_give_the_documented_columns_by_plans_that_scale(empty_runs
     assert rows == []
     assert f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(columns)} |" in QUERY_GUIDE.read_text()
     for plan in plans:
-        assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|ShuffledHashJoin|BatchEvalPython", plan)
         assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
 
 
@@ -88,12 +109,16 @@ def test_hourly_rows_are_never_gathered_by_case_and_year_alone(empty_runs, name)
 def test_all_jobs_of_a_query_together_scan_and_shuffle_little(empty_runs, name, scans, shuffles):
     plans = "".join(empty_runs[name].result()[1])
     assert plans.count("FileScan") <= scans and plans.count("Exchange ") <= shuffles
-    assert "ShuffledHashJoin" not in plans
 
 
-@pytest.mark.parametrize("name", ["merit_order_dispatch", "area_balance", "coupled_dispatch", "firm_capacity_need"])
+@pytest.mark.parametrize("name", BRANCHING_QUERIES)
 def test_the_fleet_is_built_once_for_all_branches_of_a_query(empty_runs, name):
-    assert len(re.findall(r"FileScan parquet \[[^\]]*endcap#", "".join(empty_runs[name].result()[1]))) == 1
+    assert fleet_builds(empty_runs[name].result()[1]) == 1
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_query_builds_the_fleet_twice_in_one_plan(empty_runs, name):
+    assert all(fleet_builds([plan]) <= 1 for plan in empty_runs[name].result()[1])
 
 
 def test_dispatch_scans_each_sheet_once_and_never_shuffles_unit_hours(spark, sample_dir):
