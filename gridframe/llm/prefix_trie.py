@@ -6,6 +6,8 @@ and their nodes are written where they lie. Only the others are shuffled and gro
 No step walks the trie level by level. A node is *owned* by its smallest member, so a conversation owns one unbroken
 *branch* at the end of its path, if any. A node's subtree is the rest of its owner's branch together with the whole
 branches of its other members, which turns every subtree total into a sum over members.
+
+No step gathers a conversation either: depths, digests and savings are running totals over blocks of its turns.
 """
 
 import hashlib
@@ -23,9 +25,11 @@ from gridframe.llm.count_min import SKETCH_BYTES, CountMinSketch
 from gridframe.llm.frames import fingerprint, join_back, slices, store
 
 NODE_FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+BLOCK_TURNS = 1 << 16
 
 _NODE = [*NODE_FIGURES, "n_ends", "digest"]
-_TURN_ORDER = "content IS NULL, turn NULLS FIRST, role, content"
+_TURN_ORDER = "turn NULLS FIRST, role, content"
+_FIRST_BLOCK = -(1 << 63)
 _IDS_PER_CHUNK = 4096
 _HASHES_PER_BATCH = 10_000
 
@@ -63,23 +67,29 @@ class PrefixTrie:
         )
 
 
-def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, sketch_bytes: int = SKETCH_BYTES) -> PrefixTrie:
+def prefix_trie(
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    sketch_bytes: int = SKETCH_BYTES,
+    block_turns: int = BLOCK_TURNS,
+) -> PrefixTrie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), with a node for every distinct opening.
 
     Turns are ordered by ``turn``, null first, and ties by role and then by a hash of the text. A null role or text is
     empty, a repeated row is a further turn, and rows without a ``conv_id`` and all other columns are ignored. Texts of
     any length are hashed whole where they are read, and never shuffled. ``conv_ids`` may name conversations without
-    turns, which end at the root. No conversations give no nodes. The result does not depend on ``sketch_bytes``.
+    turns, which end at the root. No conversations give no nodes. A task orders the turns of ``block_turns`` successive
+    turn numbers at a time. The result depends neither on that nor on ``sketch_bytes``.
     """
-    ordered = _ordered(turns, conv_ids)
-    prefixes = store(_prefixes(ordered))
+    hashed = _hashed(turns, block_turns)
+    prefixes = store(_prefixes(store(hashed.drop("text")), conv_ids))
     sketch = CountMinSketch.of(prefixes, "digest", sketch_bytes)
     in_tail = (F.col("depth") > 0) & sketch.is_single("parent")
     screened = prefixes.withColumns({"in_tail": in_tail, "is_single": in_tail | sketch.is_single("digest")})
 
     members = screened.where("NOT is_single")
-    forks = store(_with_branches(members, screened.where("is_single AND NOT in_tail")))
-    totals = store(_with_subtree_totals(forks, members))
+    forks = store(_forks(members, screened.where("is_single AND NOT in_tail")))
+    totals = store(_with_subtree_totals(forks, members, block_turns))
     heads = _as_single(forks.where("is_single"))
     tails = _as_single(screened.where("in_tail")).selectExpr("*", "conv_id AS parent_conv_id")
     linked = store(_with_parents(totals.unionByName(heads), totals))
@@ -87,62 +97,86 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, sketch_byte
         grouped=linked.where("NOT is_single").select(*_NODE),
         singles=linked.where("is_single").select(*_NODE).unionByName(tails.select(*_NODE)),
         endings=screened.where("n_ends = 1").select("conv_id", "digest", "is_single"),
-        turns=ordered.where("content IS NOT NULL").select("conv_id", "depth", "role", "text"),
+        turns=_with_depths(hashed).select("conv_id", "depth", "role", "text"),
     )
 
 
-def _ordered(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each turn with its ``depth`` and the hash of its ``content``. The rows of ``conv_ids`` follow, without one."""
-    rows = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    ).withColumns({"content": fingerprint("role", "text"), "bytes": F.octet_length("text").cast("long")})
-    if conv_ids is not None:
-        rows = rows.unionByName(conv_ids.selectExpr("bigint(conv_id) AS conv_id"), allowMissingColumns=True)
-    depth = f"bigint(row_number() {over(['conv_id'], _TURN_ORDER)}) AS depth"
-    return rows.where("conv_id IS NOT NULL").selectExpr("*", depth)
+def _hashed(turns: DataFrame, block_turns: int) -> DataFrame:
+    """Each turn with the hash of its ``content``, its ``bytes`` and its ``block``, which rises with ``turn``."""
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
+        "bigint(conv_id) AS conv_id",
+        f"coalesce(floor(double(turn) / {block_turns}), {_FIRST_BLOCK}L) AS block",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
+    )
+    return rows.withColumns({"content": fingerprint("role", "text"), "bytes": F.octet_length("text").cast("long")})
+
+
+def _running(rows: DataFrame, order: str, function: str, **values: str) -> DataFrame:
+    """Add each value's ``sum`` or ``bit_xor`` over a conversation up to the row, and ``final_<name>`` over all of it.
+
+    Every ``block`` is scanned on its own, starting from the total of the blocks before it. ``rows`` is read twice.
+    """
+    block = ["conv_id", "block"]
+    earlier, whole = (over(["conv_id"], "block", frame) for frame in (BEFORE_CURRENT, WHOLE_GROUP))
+    totals = rows.groupBy(*block).agg(*exprs(*(f"{function}({value}) AS {name}" for name, value in values.items())))
+    starts = totals.selectExpr(
+        *block,
+        *(f"coalesce({function}({name}) {earlier}, 0) AS start_{name}" for name in values),
+        *(f"{function}({name}) {whole} AS final_{name}" for name in values),
+    )
+    so_far, plus = over(block, order, UP_TO_CURRENT), {"sum": "+", "bit_xor": "^"}[function]
+    return rows.join(starts.hint("merge"), block).selectExpr(
+        "*", *(f"start_{name} {plus} {function}({value}) {so_far} AS {name}" for name, value in values.items())
+    )
 
 
-def _prefixes(ordered: DataFrame) -> DataFrame:
+def _with_depths(hashed: DataFrame) -> DataFrame:
+    return _running(hashed, _TURN_ORDER, "sum", depth="1")
+
+
+def _prefixes(hashed: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     """One row per conversation and depth from 0. A prefix's digest combines a hash of each turn with its depth."""
-    so_far, whole = (over(["conv_id"], _TURN_ORDER, frame) for frame in (UP_TO_CURRENT, WHOLE_GROUP))
-    root = "struct(0L AS depth, 0L AS bytes, nothing AS digest, nothing AS parent)"
-    parent = "struct(high ^ link.high AS high, low ^ link.low AS low)"
-    own = f"struct(depth, bytes, struct(high, low) AS digest, {parent} AS parent)"
-    return (
-        ordered.withColumn("link", fingerprint("depth", "content"))
-        .selectExpr(
-            "*",
-            f"bit_xor(link.high) {so_far} AS high",
-            f"bit_xor(link.low) {so_far} AS low",
-            f"count(content) {whole} AS length",
-            "struct(0L AS high, 0L AS low) AS nothing",
-        )
-        .selectExpr("conv_id", "length", f"inline(if(depth = 1, array({root}, {own}), array({own})))")
-        .where("depth <= length")
-        .selectExpr("* EXCEPT (length)", "bigint(depth = length) AS n_ends")
+    links = _with_depths(hashed).withColumn("link", fingerprint("depth", "content"))
+    openings = _running(links, "depth", "bit_xor", high="link.high", low="link.low").selectExpr(
+        "conv_id",
+        "depth",
+        "bytes",
+        "struct(high, low) AS digest",
+        "struct(high ^ link.high AS high, low ^ link.low AS low) AS parent",
+        "bigint(depth = final_depth) AS n_ends",
+    )
+    ids = hashed.selectExpr("conv_id", "0L AS n_ends")
+    if conv_ids is not None:
+        ids = ids.union(conv_ids.selectExpr("bigint(conv_id)", "1L").dropna())
+    nothing = "struct(0L AS high, 0L AS low)"
+    roots = ids.groupBy("conv_id").agg(F.min("n_ends").alias("n_ends"))
+    return openings.unionByName(
+        roots.selectExpr("*", "0L AS depth", "0L AS bytes", f"{nothing} AS digest", f"{nothing} AS parent")
     )
 
 
-def _with_branches(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """The nodes of ``members`` and the ``heads`` of tails, each with what its owner's branch saves and ends in."""
+def _forks(members: DataFrame, heads: DataFrame) -> DataFrame:
+    """The nodes of ``members`` and the ``heads`` of tails, each with the bytes that are ``saved`` by it alone."""
     grouped = members.groupBy("digest", "parent", "depth", "bytes", "is_single").agg(
         *exprs("min(conv_id) AS conv_id", "count(*) AS n_convs", "sum(n_ends) AS n_ends")
     )
-    above, branch = (over(["conv_id"], "depth", frame) for frame in (BEFORE_CURRENT, WHOLE_GROUP))
     return grouped.unionByName(heads.selectExpr("* EXCEPT (in_tail)", "1L AS n_convs")).selectExpr(
-        "*",
-        f"coalesce(sum((n_convs - 1) * bytes) {above}, 0) AS saved_above",
-        f"sum((n_convs - 1) * bytes) {branch} AS branch_saved",
-        f"max(n_convs IN (1, n_ends)) {branch} AS has_leaf",
-        f"min(depth) {branch} AS branch_depth",
+        "* EXCEPT (bytes)", "(n_convs - 1) * bytes AS saved"
     )
 
 
-def _with_subtree_totals(forks: DataFrame, members: DataFrame) -> DataFrame:
+def _with_subtree_totals(forks: DataFrame, members: DataFrame, block_turns: int) -> DataFrame:
     """The grouped nodes with their totals. A member brings a child if it goes on and owns the next node."""
-    branches = forks.where("depth = branch_depth").select("conv_id", "branch_saved", "has_leaf", "branch_depth")
+    branches = forks.groupBy("conv_id").agg(
+        *exprs("sum(saved) AS branch_saved", "max(n_convs IN (1, n_ends)) AS has_leaf", "min(depth) AS branch_depth")
+    )
+    block = f"depth div {block_turns} AS block"
+    members = store(members.selectExpr("conv_id", block, "digest", "depth", "n_ends"))
+    copied = members.select("conv_id", "block").distinct().join(branches.hint("merge"), "conv_id")
     sums = (
-        members.join(branches.hint("merge"), "conv_id")
+        members.join(copied.hint("merge"), ["conv_id", "block"])
         .groupBy("digest")
         .agg(
             *exprs(
@@ -152,9 +186,12 @@ def _with_subtree_totals(forks: DataFrame, members: DataFrame) -> DataFrame:
             )
         )
     )
-    return forks.where("NOT is_single").join(sums.hint("merge"), "digest").selectExpr(
-        "* EXCEPT (bytes, saved_above, branch_saved, has_leaf, branch_depth, members_saved)",
-        "members_saved - saved_above AS saved_tokens",
+    grouped = forks.where("NOT is_single").selectExpr("*", block)
+    return (
+        _running(grouped, "depth", "sum", saved_so_far="saved")
+        .join(sums.hint("merge"), "digest")
+        .selectExpr(*forks.columns, "n_children", "n_leaves", "members_saved - saved_so_far + saved AS saved_tokens")
+        .drop("saved")
     )
 
 

@@ -74,6 +74,20 @@ def test_a_conversation_that_a_third_of_all_repeat(spark):
     assert figures(trie_of(spark, conversations)) == plain_trie(conversations)
 
 
+def test_two_conversations_that_hold_most_turns_are_taken_block_by_block(spark):
+    long = [("user", str(at % 7)) for at in range(300)]
+    conversations = {n: [*long[: 5 * (n % 9)], ("assistant", str(n % 4))] for n in range(20)}
+    conversations |= {7: long, 11: [*long[:250], ("user", "bye")], 12: []}
+    assert figures(trie_of(spark, conversations, block_turns=8)) == plain_trie(conversations)
+
+
+def test_equal_openings_meet_wherever_their_blocks_end(spark):
+    numberings = {1: [None, -9, 0, 1], 2: [0, 1, 2, 3], 3: [3, 4, 100, 1 << 62]}
+    rows = [(conv_id, turn, "user", text) for conv_id, own in numberings.items() for turn, text in zip(own, "abcd")]
+    expected = plain_trie(dict.fromkeys(numberings, [("user", text) for text in "abcd"]))
+    assert figures(prefix_trie(table(spark, TURNS, rows), block_turns=4)) == expected
+
+
 def test_nulls_repeats_long_texts_and_other_columns(spark):
     long = "é" * 1_000_000
     rows = [
