@@ -11,6 +11,7 @@ from gridframe.jobs.conversion import convert_cases, screen_cases
 from gridframe.jobs.prepare import prepare_tables
 from gridframe.jobs.refresh import CaseStore
 from gridframe.jobs.study import coupled_values, run_study, screening_values, store_study
+from gridframe.jobs.update import LivingStudy
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
 from gridframe.operators import unserved
 from gridframe.queries.catalog import QUERIES
@@ -74,6 +75,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Start a study or bring it up to date with its case folders, solving only the weather years that need it."""
+    raw, settings = _read_cases(spark, options)
+    study = LivingStudy(spark, options.out, _DISPATCHERS[options.dispatch], options.hourly_budget)
+    _show(study.update(raw.as_revision(options.revision), settings), options, CASE_YEAR, raw)
+    return _all_converted(spark, f"{options.out}/conversion", options, raw)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check result folders against the cases that they were solved for. Every planned value must be there."""
     raw, settings = _read_cases(spark, options)
@@ -164,6 +173,14 @@ def _parser() -> argparse.ArgumentParser:
     cases.add_argument("--hourly-budget", action="store_true", help="limit hydro by its lower series in each hour")
     cases.add_argument("--capacity-folder", default="results", help="subfolder with the built capacities")
 
+    dispatch = argparse.ArgumentParser(add_help=False)
+    dispatch.add_argument(
+        "--dispatch", choices=_DISPATCHERS, default="merit", help="isolated zones (default), or with trade and storage"
+    )
+
+    revision = argparse.ArgumentParser(add_help=False)
+    revision.add_argument("--revision", type=int, required=True, help="number of this delivery, higher than the last")
+
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--results", required=True, help="folder that holds the result folders, at any depth")
 
@@ -181,17 +198,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    study = add("study", _study, cases)
+    study = add("study", _study, cases, dispatch)
     output = study.add_mutually_exclusive_group()
     output.add_argument("--resume", action="store_true", help="keep finished year folders and complete the others")
     output.add_argument("--parquet", action="store_true", help="store one long table instead of year folders")
-    study.add_argument(
-        "--dispatch", choices=_DISPATCHERS, default="merit", help="isolated zones (default), or with trade and storage"
-    )
     add("convert", _convert, cases)
     add("validate", _validate, cases)
-    refresh = add("refresh", _refresh, cases)
-    refresh.add_argument("--revision", type=int, required=True, help="number of this delivery, higher than the last")
+    add("refresh", _refresh, cases, revision)
+    add("update", _update, cases, dispatch, revision)
     audit = add("audit", _audit, cases, results)
     audit.add_argument("--case", help="name of the case that year folders directly under --results belong to")
     add("report", _report, results, years)

@@ -23,13 +23,16 @@ def screen_cases(
 
     Stores the ingested tables under ``inputs/``, and the tables ``findings`` and ``verdicts``.
     """
-    spark = settings.sparkSession
     inputs = ingest_cases(raw, f"{out_dir}/inputs", settings)
-    model = GridModel(Tables(inputs.__getitem__), hourly_budget).with_stored_entities()
-
     of_files = validation.file_findings(
         missing_files(inputs["file_account"]), inputs["missing_columns"], inputs["unreadable_numbers"]
     )
+    return screen_model(GridModel(Tables(inputs.__getitem__), hourly_budget), of_files, out_dir)
+
+
+def screen_model(model: GridModel, of_files: DataFrame, out_dir: str) -> tuple[GridModel, DataFrame]:
+    """``screen_cases`` for cases that are typed already, given the findings ``of_files``."""
+    spark, model = of_files.sparkSession, model.with_stored_entities()
     findings = validation.combined_findings({"files": of_files}).unionByName(model.findings)
     findings = StoredTable(spark, f"{out_dir}/findings").publish(findings.hint("rebalance", "case_id"))
     verdicts = StoredTable(spark, f"{out_dir}/verdicts").publish(validation.verdicts(model.cases, findings))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import exprs
 from gridframe.keys import CASE
-from gridframe.operators import revisions
+from gridframe.operators import revisions, validation
 from gridframe.operators.joins import stacked
 from gridframe.operators.revisions import NODE, REVISION, block_of
 from gridframe.operators.rows import first_rows
@@ -22,6 +22,8 @@ from gridframe.workspace import materialize, materialize_all, splittable_writer,
 # A week of hourly lines. Trees that were cut differently cannot be compared, so this is part of the stored format.
 BLOCK_ROWS = 168
 
+_UNREADABLE = "case_id bigint, row_idx bigint, column_name string, needed boolean"
+
 
 class CaseStore:
     """The typed tables of raw cases under ``path``, with the hash tree of every file's current revision.
@@ -64,31 +66,66 @@ class CaseStore:
             self._tree.merge(stacked(roots, leaves).selectExpr("*", f"{batch}L AS batch"))
         return report
 
-    def tables(self, settings: DataFrame | None = None) -> Tables:
-        """The current input tables, as a full ingest would give them. ``study_cases`` takes any calendar settings."""
+    def tables(self, settings: DataFrame | None = None, cases: DataFrame | None = None) -> Tables:
+        """The current input tables of all or the given ``cases``, as a full ingest would give them.
+
+        ``study_cases`` takes any calendar settings.
+        """
 
         def current(table: str) -> DataFrame:
             if table == "study_cases":
-                return case_files.described_cases(self._cases.read(), self._tree.read().where("block = 0"), settings)
-            reader = self._spark.read.schema(f"{schema_of(table)}, file_path string, batch bigint")
-            rows = reader.parquet(f"{self._path}/{table}").selectExpr("*", f"{block_of('row_idx', BLOCK_ROWS)} block")
-            return rows.join(self._tree.read(), [*NODE, "batch"], "left_semi").select(*SCHEMAS[table])
+                return case_files.described_cases(_of(self._cases, cases), self._roots(cases), settings)
+            return self._current(table, schema_of(table), cases).select(*SCHEMAS[table])
 
         return Tables(current)
 
+    def file_findings(self, cases: DataFrame | None = None) -> DataFrame:
+        """The missing files, missing columns and unreadable numbers of the current revisions. No text is read again."""
+        headers = case_files.header_lines(self._roots(cases))
+        return validation.file_findings(
+            case_files.missing_files(case_files.expected_files(_of(self._cases, cases), headers)),
+            case_files.missing_columns(headers),
+            self._current("unreadable_numbers", _UNREADABLE, cases),
+        )
+
+    def digests(self) -> DataFrame:
+        """One ``digest`` per case, over the content of all its current files."""
+        return self._roots().groupBy(*CASE).agg(*exprs("bit_xor(xxhash64(file_path, digest)) AS digest"))
+
     def stale_years(self) -> DataFrame:
-        """The weather years that must be solved again, each with the file and ``new_revision`` that made it so."""
-        return self._stale.read()
+        """The weather years that any applied revision affected, each with that file and its ``new_revision``."""
+        noted = self._stale.read()
+        applied = noted.join(self._roots().select(*FILE, "revision"), FILE).where("new_revision <= revision")
+        return applied.select(*noted.columns)
+
+    def _roots(self, cases: DataFrame | None = None) -> DataFrame:
+        return _of(self._tree, cases).where("block = 0")
+
+    def _current(self, table: str, schema: str, cases: DataFrame | None) -> DataFrame:
+        """The rows of ``table`` that count: those whose batch the tree names for their block."""
+        rows = self._spark.read.schema(f"{schema}, file_path string, batch bigint").parquet(f"{self._path}/{table}")
+        blocked = rows.selectExpr("*", f"{block_of('row_idx', BLOCK_ROWS)} AS block")
+        return blocked.join(_of(self._tree, cases), [*NODE, "batch"], "left_semi")
 
     def _append(self, texts: DataFrame, changed: DataFrame, batch: int) -> None:
         """Type and store the lines of the changed blocks. The others are dropped before they are cut into cells."""
         wanted = changed.groupBy(*FILE).agg(*exprs("collect_list(block) AS blocks"))
         lines = explode_lines(materialize(texts.join(wanted, FILE), "wide"))
         lines = lines.where(f"array_contains(blocks, {block_of('row_idx', BLOCK_ROWS)})")
-        typed = {table: case_files.list_table(lines, table, "file_path") for table in FIELDS}
-        typed["series_cells"] = case_files.checked_cells(lines, "file_path").drop("unreadable", "ragged")
-        for table, rows in typed.items():
-            splittable_writer(rows).parquet(f"{self._path}/{table}/batch={batch}")
+
+        def write(table: str, rows: DataFrame) -> DataFrame:
+            folder = f"{self._path}/{table}/batch={batch}"
+            splittable_writer(rows).parquet(folder)
+            return self._spark.read.schema(rows.schema).parquet(folder)
+
+        for table in FIELDS:
+            write(table, case_files.list_table(lines, table, "file_path"))
+        cells = write("series_cells", case_files.checked_cells(lines, "file_path").drop("ragged"))
+        write("unreadable_numbers", case_files.unreadable_numbers(lines, cells))
+
+
+def _of(table: MergedTable, cases: DataFrame | None) -> DataFrame:
+    return table.read() if cases is None else table.read().join(cases, CASE, "left_semi")
 
 
 def _empty_tree(raw: RawCases) -> DataFrame:

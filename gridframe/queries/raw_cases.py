@@ -6,10 +6,13 @@ from gridframe.jobs.conversion import convert_cases
 from gridframe.jobs.ingest import ingest_cases
 from gridframe.jobs.merges import CapacityTable
 from gridframe.jobs.refresh import CaseStore
-from gridframe.jobs.study import run_study
+from gridframe.jobs.study import run_study, written_totals
+from gridframe.jobs.update import LivingStudy
+from gridframe.keys import CASE_YEAR
 from gridframe.operators.rows import first_rows
 from gridframe.sources.case_files import FILE, RawCases, list_table, series_cells
 from gridframe.sources.deliveries import delivery_batches
+from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.tables import read_table
 from gridframe.workspace import new_folder
 
@@ -56,5 +59,14 @@ def case_revision_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(RawCases.from_deliveries(files), settings)
 
 
+def study_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study the cases as first delivered, solve again only the years that revisions affect, and total all years."""
+    files, settings = read_table(spark, data_dir, "case_files"), read_table(spark, data_dir, "study_cases")
+    out_dir = new_folder(spark, "study")
+    LivingStudy(spark, out_dir).update(RawCases.from_deliveries(first_rows(files, FILE, "revision")), settings)
+    years = LivingStudy(spark, out_dir).update(RawCases.from_deliveries(files), settings)
+    return years.join(written_totals(ResultFolders(spark, out_dir), years), CASE_YEAR)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> RawCases:
     return RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))

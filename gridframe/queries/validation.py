@@ -12,7 +12,7 @@ def validate_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, missing columns and unreadable numbers in the raw cases."""
     raw = case_files.RawCases.from_deliveries(read_table(spark, data_dir, "case_files"))
     return validation.file_findings(
-        case_files.missing_files(case_files.expected_files(raw)),
+        case_files.missing_files(case_files.expected_files(raw.cases, raw.lines)),
         case_files.missing_columns(raw.lines),
         case_files.unreadable_numbers(raw.lines, case_files.checked_cells(raw.lines)),
     )

@@ -163,11 +163,16 @@ def described_cases(cases: DataFrame, headers: DataFrame, settings: DataFrame |
     return cases if settings is None else cases.join(settings.selectExpr("case_id", *SETTINGS), CASE, "left")
 
 
-def expected_files(raw: RawCases) -> DataFrame:
+def header_lines(headers: DataFrame) -> DataFrame:
+    """Row 0 of each file, as in ``RawCases.lines``, from a table with its ``revision`` and ``header``."""
+    return headers.selectExpr(*FILE, "revision", "header", "0L AS row_idx", _WIDE)
+
+
+def expected_files(cases: DataFrame, lines: DataFrame) -> DataFrame:
     """For every case and expected file, the ``revision`` read and its ``column_count``; nulls for an absent file."""
     width = "coalesce(array_size(header), 0) AS column_count"
-    expected = raw.cases.selectExpr("case_id", f"explode(array({literals(layout.CASE_PATHS)})) AS file_path")
-    return expected.join(raw.lines.where("row_idx = 0").selectExpr(*FILE, "revision", width), FILE, "left")
+    expected = cases.selectExpr("case_id", f"explode(array({literals(layout.CASE_PATHS)})) AS file_path")
+    return expected.join(lines.where("row_idx = 0").selectExpr(*FILE, "revision", width), FILE, "left")
 
 
 def file_account(raw: RawCases, cells: DataFrame) -> DataFrame:
@@ -185,7 +190,7 @@ def file_account(raw: RawCases, cells: DataFrame) -> DataFrame:
     counts = {"row_count": "count_if(opens)", "null_cells": "sum(gaps)", "ragged_rows": "count_if(opens AND ragged)"}
     if_present = (f"if(max(column_count) >= 0, coalesce({count}, 0), NULL) AS {name}" for name, count in counts.items())
     return (
-        stacked(expected_files(raw), of_lists, of_series)
+        stacked(expected_files(raw.cases, raw.lines), of_lists, of_series)
         .groupBy(*FILE)
         .agg(*exprs("max(revision) AS revision", "max(column_count) AS column_count", *if_present))
     )

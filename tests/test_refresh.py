@@ -9,12 +9,13 @@ from gridframe.jobs.ingest import ingest_cases
 from gridframe.jobs.refresh import BLOCK_ROWS, CaseStore
 from gridframe.operators.rows import first_rows
 from gridframe.plans.model import GridModel
+from gridframe.queries.statements import statement
 from gridframe.sources.case_files import FILE, SHEET_PATHS, RawCases
 from gridframe.sources.layout import CAPACITY_PATH, FIELDS
 from gridframe.sources.stored import MergedTable
 from gridframe.sources.tables import read_table, schema_of
 from tests import example_case
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.tables import delivered, frame, rows_of, series_of
 
 DEMAND, FUELS, VARIABILITY = (SHEET_PATHS[sheet] for sheet in ("demand", "fuels", "variability"))
@@ -49,6 +50,7 @@ def test_refreshed_tables_equal_a_full_ingest_and_a_further_run_changes_nothing(
     for table in ("series_cells", *FIELDS):
         assert_same_rows(refreshed[table].toArrow(), ingested[table].toArrow())
     assert rows_of(refreshed["study_cases"]) == rows_of(ingested["study_cases"])
+    assert_same_rows(store.file_findings().toArrow(), run_sql(mixed_dir, statement("validate_case_files")))
 
 
 def test_changes_and_stale_years_by_hand(spark, tmp_path):
@@ -96,7 +98,7 @@ def test_only_changed_blocks_are_written_and_a_stopped_refresh_leaves_no_trace(s
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(MergedTable, "merge", stop_before_the_tree)
         deliver(spark, store, 2, year(4000), hours_per_year=3000)
-    assert totals() == [(8760, 8760)]
+    assert totals() == [(8760, 8760)] and store.stale_years().isEmpty()
 
     before = set(tmp_path.glob("series_cells/*"))
     assert deliver(spark, store, 2, year(4000), hours_per_year=3000) == [(0, False, 0, 0, 1, 8759, 4000, 1)]
