@@ -85,7 +85,7 @@ def prefix_trie(
     prefixes = store(_prefixes(store(hashed.drop("text")), conv_ids))
     sketch = CountMinSketch.of(prefixes, "digest", sketch_bytes)
     in_tail = (F.col("depth") > 0) & sketch.is_single("parent")
-    screened = prefixes.withColumns({"in_tail": in_tail, "is_single": in_tail | sketch.is_single("digest")})
+    screened = store(prefixes.withColumns({"in_tail": in_tail, "is_single": in_tail | sketch.is_single("digest")}))
 
     members = screened.where("NOT is_single")
     forks = store(_forks(members, screened.where("is_single AND NOT in_tail")))
@@ -173,7 +173,7 @@ def _with_subtree_totals(forks: DataFrame, members: DataFrame, block_turns: int)
         *exprs("sum(saved) AS branch_saved", "max(n_convs IN (1, n_ends)) AS has_leaf", "min(depth) AS branch_depth")
     )
     block = f"depth div {block_turns} AS block"
-    members = store(members.selectExpr("conv_id", block, "digest", "depth", "n_ends"))
+    members = members.selectExpr("*", block)
     copied = members.select("conv_id", "block").distinct().join(branches.hint("merge"), "conv_id")
     sums = (
         members.join(copied.hint("merge"), ["conv_id", "block"])
