@@ -20,16 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, WHOLE_GROUP, exprs, over
+from gridframe.functions.expressions import exprs
 from gridframe.llm.count_min import SKETCH_BYTES, CountMinSketch
 from gridframe.llm.frames import fingerprint, join_back, slices, store
+from gridframe.llm.running import BLOCK_ROWS, ordered_blocks, running_totals
 
 NODE_FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
-BLOCK_TURNS = 1 << 16
 
 _NODE = [*NODE_FIGURES, "n_ends", "digest"]
-_TURN_ORDER = "turn NULLS FIRST, role, content"
-_FIRST_BLOCK = -(1 << 63)
+_TURN_ORDER = ["turn", "role", "content"]
 _IDS_PER_CHUNK = 4096
 _HASHES_PER_BATCH = 10_000
 
@@ -41,12 +40,14 @@ class PrefixTrie:
     A node has the ``digest`` of its turns and is also named by ``conv_id``, its smallest member, and ``depth``. It has
     ``n_convs`` members, of which ``n_ends`` end there, and ``n_children``. Its subtree, itself included, has
     ``n_leaves`` childless nodes and saves ``saved_tokens``: each node's UTF-8 bytes of text, once for every member but
-    one. ``parent_conv_id`` is null for the root. ``endings`` gives the last ``digest`` of each ``conv_id``.
+    one. ``parent_conv_id`` is null for the root. ``endings`` gives the last ``digest`` of each ``conv_id``,
+    ``places`` the hash of the ``content`` at each of its depths, and ``turns`` the role and text behind those hashes.
     """
 
     grouped: DataFrame
     singles: DataFrame
     endings: DataFrame
+    places: DataFrame
     turns: DataFrame
 
     @property
@@ -56,7 +57,9 @@ class PrefixTrie:
 
     def with_turns(self) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn: the conversations with every opening once."""
-        return self.nodes.join(self.turns.hint("merge"), ["conv_id", "depth"], "left")
+        placed = self.nodes.join(self.places.hint("merge"), ["conv_id", "depth"], "left")
+        texts = store(self.turns.groupBy("content", "role", "text").count())
+        return join_back(placed, texts, "content", "count", F.col("digest")).drop("content", "count")
 
     def with_ending_hashes(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the SHA-256 of the ids that end there, in rising order and comma-joined."""
@@ -71,18 +74,19 @@ def prefix_trie(
     turns: DataFrame,
     conv_ids: DataFrame | None = None,
     sketch_bytes: int = SKETCH_BYTES,
-    block_turns: int = BLOCK_TURNS,
+    block_turns: int = BLOCK_ROWS,
 ) -> PrefixTrie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), with a node for every distinct opening.
 
     Turns are ordered by ``turn``, null first, and ties by role and then by a hash of the text. A null role or text is
     empty, a repeated row is a further turn, and rows without a ``conv_id`` and all other columns are ignored. Texts of
     any length are hashed whole where they are read, and never shuffled. ``conv_ids`` may name conversations without
-    turns, which end at the root. No conversations give no nodes. A task orders the turns of ``block_turns`` successive
-    turn numbers at a time. The result depends neither on that nor on ``sketch_bytes``.
+    turns, which end at the root. No conversations give no nodes. A task orders about ``block_turns`` turns of one
+    conversation at a time, even if all bear one number. The result depends neither on that nor on ``sketch_bytes``.
     """
-    hashed = _hashed(turns, block_turns)
-    prefixes = store(_prefixes(store(hashed.drop("text")), conv_ids))
+    hashed = _hashed(turns)
+    blocks = ordered_blocks(store(hashed.drop("text")), "conv_id", _TURN_ORDER, block_turns)
+    prefixes = store(_prefixes(blocks, conv_ids))
     sketch = CountMinSketch.of(prefixes, "digest", sketch_bytes)
     in_tail = (F.col("depth") > 0) & sketch.is_single("parent")
     screened = store(prefixes.withColumns({"in_tail": in_tail, "is_single": in_tail | sketch.is_single("digest")}))
@@ -97,49 +101,27 @@ def prefix_trie(
         grouped=linked.where("NOT is_single").select(*_NODE),
         singles=linked.where("is_single").select(*_NODE).unionByName(tails.select(*_NODE)),
         endings=screened.where("n_ends = 1").select("conv_id", "digest", "is_single"),
-        turns=_with_depths(hashed).select("conv_id", "depth", "role", "text"),
+        places=_with_depths(blocks).select("conv_id", "depth", "content"),
+        turns=hashed.select("content", "role", "text"),
     )
 
 
-def _hashed(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Each turn with the hash of its ``content``, its ``bytes`` and its ``block``, which rises with ``turn``."""
+def _hashed(turns: DataFrame) -> DataFrame:
+    """Each turn with the hash of its ``content`` and its ``bytes``."""
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
-        "bigint(conv_id) AS conv_id",
-        f"coalesce(floor(double(turn) / {block_turns}), {_FIRST_BLOCK}L) AS block",
-        "turn",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
+        "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
     return rows.withColumns({"content": fingerprint("role", "text"), "bytes": F.octet_length("text").cast("long")})
 
 
-def _running(rows: DataFrame, order: str, function: str, **values: str) -> DataFrame:
-    """Add each value's ``sum`` or ``bit_xor`` over a conversation up to the row, and ``final_<name>`` over all of it.
-
-    Every ``block`` is scanned on its own, starting from the total of the blocks before it. ``rows`` is read twice.
-    """
-    block = ["conv_id", "block"]
-    earlier, whole = (over(["conv_id"], "block", frame) for frame in (BEFORE_CURRENT, WHOLE_GROUP))
-    totals = rows.groupBy(*block).agg(*exprs(*(f"{function}({value}) AS {name}" for name, value in values.items())))
-    starts = totals.selectExpr(
-        *block,
-        *(f"coalesce({function}({name}) {earlier}, 0) AS start_{name}" for name in values),
-        *(f"{function}({name}) {whole} AS final_{name}" for name in values),
-    )
-    so_far, plus = over(block, order, UP_TO_CURRENT), {"sum": "+", "bit_xor": "^"}[function]
-    return rows.join(starts.hint("merge"), block).selectExpr(
-        "*", *(f"start_{name} {plus} {function}({value}) {so_far} AS {name}" for name, value in values.items())
-    )
-
-
 def _with_depths(hashed: DataFrame) -> DataFrame:
-    return _running(hashed, _TURN_ORDER, "sum", depth="1")
+    return running_totals(hashed, "conv_id", _TURN_ORDER, "sum", depth="1")
 
 
 def _prefixes(hashed: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     """One row per conversation and depth from 0. A prefix's digest combines a hash of each turn with its depth."""
     links = _with_depths(hashed).withColumn("link", fingerprint("depth", "content"))
-    openings = _running(links, "depth", "bit_xor", high="link.high", low="link.low").selectExpr(
+    openings = running_totals(links, "conv_id", ["depth"], "bit_xor", high="link.high", low="link.low").selectExpr(
         "conv_id",
         "depth",
         "bytes",
@@ -188,7 +170,7 @@ def _with_subtree_totals(forks: DataFrame, members: DataFrame, block_turns: int)
     )
     grouped = forks.where("NOT is_single").selectExpr("*", block)
     return (
-        _running(grouped, "depth", "sum", saved_so_far="saved")
+        running_totals(grouped, "conv_id", ["depth"], "sum", saved_so_far="saved")
         .join(sums.hint("merge"), "digest")
         .selectExpr(*forks.columns, "n_children", "n_leaves", "members_saved - saved_so_far + saved AS saved_tokens")
         .drop("saved")

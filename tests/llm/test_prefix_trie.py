@@ -88,6 +88,14 @@ def test_equal_openings_meet_wherever_their_blocks_end(spark):
     assert figures(prefix_trie(table(spark, TURNS, rows), block_turns=4)) == expected
 
 
+def test_conversations_whose_turns_all_bear_one_number_are_cut_up_too(spark):
+    said, answered = ("user", "again"), ("assistant", "yes")
+    conversations = {1: [answered] * 40 + [said] * 110, 2: [answered] * 40 + [said] * 70, 3: [answered, said]}
+    rows = [(conv_id, None, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    random.Random(4).shuffle(rows)
+    assert figures(prefix_trie(table(spark, TURNS, rows), block_turns=30)) == plain_trie(conversations)
+
+
 def test_nulls_repeats_long_texts_and_other_columns(spark):
     long = "é" * 1_000_000
     rows = [
