@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import lists, numbers
@@ -44,6 +44,18 @@ class Whitening:
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
         return cls(weight, mean, axes[:, kept] * signs, variances[kept], float(covariance.trace()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that ``save`` wrote, bit for bit."""
+        weight, mean, axes, variances, total_variance = spark.read.parquet(path).first()
+        columns = np.reshape(axes, (len(mean), len(variances)))
+        return cls(weight, np.array(mean), columns, np.array(variances), total_variance)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new Parquet folder ``path``, so that later vectors can join the same space."""
+        fields = {name: [np.ravel(value) if np.ndim(value) else value] for name, value in vars(self).items()}
+        spark.createDataFrame(pa.table(fields)).write.parquet(path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis's share of the total variance."""
@@ -85,20 +97,20 @@ def whiten_embeddings(rows: DataFrame, components: int | None = None, count_copi
     through unless they are named ``whitened``. Among equal variances the axes are any orthogonal ones. No rows give no
     rows and a model without axes.
     """
-    usable = rows.select("embedding").where(is_finite("embedding", _LARGEST_ENTRY))
-    groups = store(usable.groupBy("embedding").agg(F.count("*").alias("copies")))
+    groups = _copies(rows)
     lengths = groups.groupBy(F.size("embedding").alias("length")).agg(F.sum("copies").alias("rows"))
     dimension = lengths.agg(F.max(F.struct("rows", "length"))["length"]).first()[0] or 0
-    weight = F.col("copies") if count_copies else F.lit(1)
-    distinct = groups.where(F.size("embedding") == dimension).withColumn("weight", weight)
+    distinct = _weighted(groups, dimension, count_copies)
+    return _joined_back(rows, distinct, Whitening.fit(distinct, components))
 
-    model = Whitening.fit(distinct, components)
-    whitened = store(model.transform(distinct.withColumn("key", fingerprint("embedding"))))
-    # Unusable vectors are keyed by their id, which matches nothing and keeps them from meeting in one task.
-    is_fitted = F.expr(f"size(row.embedding) = {dimension} AND {is_finite('row.embedding', _LARGEST_ENTRY)}")
-    key = F.when(is_fitted, fingerprint("row.embedding")).otherwise(fingerprint(F.lit("unusable"), "row.vec_id"))
-    joined = join_back(wrap(rows).withColumn("key", key), whitened, "key", "copies", F.col("row.vec_id"))
-    return WhitenedEmbeddings(unwrap(joined, whitened=F.col("whitened")), model, distinct, whitened)
+
+def apply_whitening(rows: DataFrame, model: Whitening, count_copies: bool = True) -> WhitenedEmbeddings:
+    """``whiten_embeddings`` under an earlier ``model``, for queries or new rows that must lie in the same space.
+
+    Odd rows fare as they do there, and a vector of another length than the model's gets null. ``identity_error`` then
+    tells how far the covariance of these vectors has drifted from that of the fitted ones.
+    """
+    return _joined_back(rows, _weighted(_copies(rows), len(model.mean), count_copies), model)
 
 
 def weighted_covariance(vectors: DataFrame, column: str) -> tuple[int, np.ndarray, np.ndarray]:
@@ -124,6 +136,26 @@ def weighted_covariance(vectors: DataFrame, column: str) -> tuple[int, np.ndarra
     return round(weight), mean + moments[0], moments[1:] - np.outer(moments[0], moments[0])
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    usable = rows.select("embedding").where(is_finite("embedding", _LARGEST_ENTRY))
+    return store(usable.groupBy("embedding").agg(F.count("*").alias("copies")))
+
+
+def _weighted(groups: DataFrame, dimension: int, count_copies: bool) -> DataFrame:
+    weight = F.col("copies") if count_copies else F.lit(1)
+    return groups.where(F.size("embedding") == dimension).withColumn("weight", weight)
+
+
+def _joined_back(rows: DataFrame, distinct: DataFrame, model: Whitening) -> WhitenedEmbeddings:
+    """Whiten each of the ``distinct`` vectors once, and hand the result to all its rows."""
+    whitened = store(model.transform(distinct.withColumn("key", fingerprint("embedding"))))
+    # Unusable vectors are keyed by their id, which matches nothing and keeps them from meeting in one task.
+    is_fitted = F.expr(f"size(row.embedding) = {len(model.mean)} AND {is_finite('row.embedding', _LARGEST_ENTRY)}")
+    key = F.when(is_fitted, fingerprint("row.embedding")).otherwise(fingerprint(F.lit("unusable"), "row.vec_id"))
+    joined = join_back(wrap(rows).withColumn("key", key), whitened, "key", "copies", F.col("row.vec_id"))
+    return WhitenedEmbeddings(unwrap(joined, whitened=F.col("whitened")), model, distinct, whitened)
+
+
 def _summed(vectors: DataFrame, column: str, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``measure`` over all slices of vectors and weights. Spark adds up the tasks' sums, entry by entry."""
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from gridframe.llm.whitening import whiten_embeddings
+from gridframe.llm.whitening import Whitening, apply_whitening, whiten_embeddings
 from tests.llm.corpus import VECTORS, cluttered, table
 from tests.tables import rows_of
 
@@ -68,3 +68,22 @@ def test_directions_without_variance_are_left_out(spark, points, expected):
 def test_equal_variances_still_give_the_identity(spark):
     result = whiten_embeddings(vectors_of(spark, np.vstack([np.eye(3), -np.eye(3)]).tolist()))
     assert len(result.model.variances) == 3 and result.identity_error() < 1e-9
+
+
+def test_later_vectors_join_the_space_of_a_saved_model_and_show_their_drift(spark, tmp_path):
+    chance = np.random.default_rng(6)
+    fitted = chance.normal(size=(200, 6)) @ chance.normal(size=(6, 6)) + 1e5
+    whiten_embeddings(vectors_of(spark, fitted.tolist()), 4).model.save(spark, str(tmp_path / "model"))
+    twice_as_wide = 2 * fitted - fitted.mean(axis=0)
+    odd = [None, [math.nan] * 6, *[[1.0, 2.0]] * 300]
+    later = vectors_of(spark, twice_as_wide.tolist() + odd)
+    result = apply_whitening(later, Whitening.load(spark, str(tmp_path / "model")))
+    whitened = [row.whitened for row in sorted(result.rows.collect())]
+    np.testing.assert_allclose(whitened[:200], plainly_whitened(fitted, twice_as_wide)[0][:, :4], atol=1e-7)
+    assert whitened[200:] == [None] * len(odd)
+    assert result.identity_error() == pytest.approx(2**2 - 1)
+
+
+def test_a_model_without_axes_can_be_saved(spark, tmp_path):
+    Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0).save(spark, str(tmp_path / "model"))
+    assert Whitening.load(spark, str(tmp_path / "model")).axes.shape == (0, 0)
