@@ -2,21 +2,27 @@
 
 from pyspark.sql import SparkSession
 
-from gridframe.sources.cell_buckets import write_cell_buckets
+from gridframe.plans.model import GridModel
+from gridframe.sources.cell_buckets import CELL_BUCKETS, FLEET_BUCKETS, bucket_count_for
 from gridframe.sources.layout import FIELDS
 from gridframe.sources.tables import Tables, conform, table_path
 from gridframe.workspace import concurrently
 
 
 def prepare_tables(spark: SparkSession, tables: Tables, out_dir: str, bucket_count: int | None = None) -> None:
-    """Copy the input tables of the grid model into the new data folder ``out_dir``, with the hourly cells in buckets.
+    """Copy the input tables of the grid model into the new data folder ``out_dir``, and add their priced fleet.
 
-    This shuffles the cells once. Every model of that folder then attaches demand and availability without moving them.
+    This shuffles the cells once and builds the fleet once, into the same buckets. Every model of that folder then finds
+    demand and availability without a shuffle, and reads no resource, capacity or fuel file to dispatch.
     """
 
-    def copy(table: str) -> None:
-        tables[table].write.parquet(table_path(out_dir, table))
+    def store(table: str) -> None:
+        if table == "fleet":
+            FLEET_BUCKETS.write(GridModel(tables).priced_roster, table_path(out_dir, table), bucket_count)
+        else:
+            tables[table].write.parquet(table_path(out_dir, table))
 
     cells = conform(tables["series_cells"], "series_cells")
-    write_cell_buckets(cells, table_path(out_dir, "series_cells"), bucket_count)
-    concurrently(spark, copy, ["study_cases", *FIELDS])
+    bucket_count = bucket_count or bucket_count_for(cells)
+    CELL_BUCKETS.write(cells, table_path(out_dir, "series_cells"), bucket_count)
+    concurrently(spark, store, ["fleet", "study_cases", *FIELDS])

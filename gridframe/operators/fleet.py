@@ -12,6 +12,7 @@ from gridframe.keys import CASE, UNIT
 from gridframe.operators.joins import stacked
 from gridframe.operators.lookups import attach_fuel_price, attach_mapping
 from gridframe.operators.rows import first_rows, leading_rows
+from gridframe.operators.timeseries import DEMAND_SERIES
 from gridframe.sources.layout import PLAIN_HEAT_RATE, ROOFTOP_MARK, UNSERVED_MARK
 
 # A name that is listed several times belongs to the earliest kind.
@@ -54,7 +55,8 @@ def unserved_names(zones: DataFrame) -> DataFrame:
 def roster(resource_rows: DataFrame, network_rows: DataFrame) -> DataFrame:
     """``listed_resources``, and for each zone a row of kind ``load`` and its pseudo-generator unless the name is taken.
 
-    The zones count as a sixth list of units, so that one pass settles where all lists end.
+    The zones count as a sixth list of units, so that one pass settles where all lists end. A load is named after its
+    demand column, so every member finds its hours under its own name.
     """
     zones = network_rows.selectExpr(
         "case_id", "'unserved' AS kind", "row_idx", "network_zones AS resource", "int(row_idx) AS zone_no"
@@ -67,6 +69,7 @@ def roster(resource_rows: DataFrame, network_rows: DataFrame) -> DataFrame:
         .where("resource IS NOT NULL")
         .selectExpr("*", _UNIT_NUMBER, f"row_number() {over(UNIT, _PRECEDENCE)} AS place")
         .selectExpr("* EXCEPT (kind, place)", f"explode({roles}) AS kind")
+        .withColumn("resource", *exprs(f"if(kind = 'load', {DEMAND_SERIES}, resource)"))
     )
 
 

@@ -164,9 +164,7 @@ def hourly_inputs(cells: DataFrame, owners: DataFrame, kinds: Sequence[str], hou
     values = cells.where(one_of("sheet", sheets)).selectExpr(
         "case_id", "series", "row_idx", "sheet = 'demand' AS is_demand", "sheet = 'budget' AS is_budget", "cell_value"
     )
-    named = owners.where(one_of("kind", kinds)).selectExpr(
-        "* EXCEPT (row_idx, resource)", f"if(kind = 'load', {DEMAND_SERIES}, resource) AS series"
-    )
+    named = owners.where(one_of("kind", kinds)).selectExpr("* EXCEPT (row_idx, resource)", "resource AS series")
     hours = owned_series(values, named).where(
         "CASE WHEN is_demand THEN kind = 'load' WHEN is_budget THEN kind = 'hydro' ELSE kind <> 'load' END"
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.keys import CASE
 from gridframe.operators import adequacy, attributes, dispatch, fleet, lookups, network, timeseries, validation
 from gridframe.operators.joins import lookup
-from gridframe.sources.tables import Tables
+from gridframe.sources.cell_buckets import FLEET_BUCKETS
+from gridframe.sources.tables import Tables, table_path
 from gridframe.workspace import materialize, materialize_all
 
 WEATHER_KINDS = ("vre", "must_run", "hydro")
@@ -26,12 +27,13 @@ class GridModel:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "GridModel":
-        """The model of the loaded cases in ``data_dir``."""
-        return cls(Tables.from_parquet(spark, data_dir))
+        """The model of the loaded cases in ``data_dir``. A prepared folder brings its fleet along."""
+        tables, stored = Tables.from_parquet(spark, data_dir), FLEET_BUCKETS.read(spark, table_path(data_dir, "fleet"))
+        return cls(tables) if stored is None else PreparedModel(tables, stored)
 
     def with_stored_entities(self) -> "GridModel":
         """The same model with its zones, lines and fleet computed once, for jobs that run several actions on it."""
-        return self._assembled(self.tables, self.periods, *materialize_all(self.zones, self.lines, self._priced_roster))
+        return self._assembled(self.tables, self.periods, *materialize_all(self.zones, self.lines, self.priced_roster))
 
     def with_stored_units(self) -> "GridModel":
         """The same model with its units computed once, for plans that need them in several branches, but no costs."""
@@ -145,12 +147,12 @@ class GridModel:
     @cached_property
     def priced_units(self) -> DataFrame:
         """``units`` with their costs."""
-        return self._priced_roster.where("kind <> 'load'")
+        return self.priced_roster.where("kind <> 'load'")
 
     @cached_property
     def fleet(self) -> DataFrame:
         """``priced_units`` and each zone's load with their study period, stored once for all branches of a plan."""
-        return materialize(self._priced_roster)
+        return materialize(self.priced_roster)
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -267,7 +269,8 @@ class GridModel:
         return fleet.attach_capacity(listed, self.tables["capacity_rows"])
 
     @cached_property
-    def _priced_roster(self) -> DataFrame:
+    def priced_roster(self) -> DataFrame:
+        """The plan that builds the ``fleet``, for a job that stores it in a place of its own."""
         cases = lookups.attach_voll(self.periods, self.cells)
         return fleet.attach_marginal_cost(self._roster, cases, self.fuel_prices, *timeseries.PERIOD)
 
@@ -276,6 +279,47 @@ class GridModel:
     ) -> "GridModel":
         model = GridModel(tables, self.hourly_budget)
         model.periods, model.zones, model.lines = periods, zones, lines
-        model.fleet = model._priced_roster = model._roster = stored_fleet
+        model.fleet = model.priced_roster = model._roster = stored_fleet
         model.resources = model.units.where("kind <> 'unserved'")
         return model
+
+
+class PreparedModel(GridModel):
+    """A model whose fleet lies ready in the buckets of its cells, so that no plan builds it or shuffles to find hours.
+
+    Assigning something that the fleet is made from, such as other fuel prices, makes later plans build it afresh.
+    """
+
+    _FLEET_SOURCES = frozenset({"tables", "periods", "fuel_prices", "listed_rows", "resources", "priced_roster"})
+
+    def __init__(self, tables: Tables, stored_fleet: DataFrame, hourly_budget: bool = False):
+        super().__init__(tables, hourly_budget)
+        self._stored: DataFrame | None = stored_fleet
+
+    def __setattr__(self, name: str, value: object) -> None:
+        super().__setattr__(name, value)
+        if name in self._FLEET_SOURCES:
+            self._stored = None
+
+    @cached_property
+    def fleet(self) -> DataFrame:
+        return super().fleet if self._stored is None else self._stored
+
+    @cached_property
+    def priced_roster(self) -> DataFrame:
+        return super().priced_roster if self._stored is None else self._stored
+
+    @cached_property
+    def resources(self) -> DataFrame:
+        return self._in_place_of(super().resources).where("kind NOT IN ('load', 'unserved')")
+
+    @cached_property
+    def _roster(self) -> DataFrame:
+        return self._in_place_of(super()._roster)
+
+    def availability_of(self, units: DataFrame, *kinds: str) -> DataFrame:
+        owners = self._in_place_of(units, *timeseries.PERIOD) if units is self.resources else units
+        return super().availability_of(owners, *kinds)
+
+    def _in_place_of(self, members: DataFrame, *further: str) -> DataFrame:
+        return members if self._stored is None else self._stored.selectExpr(*members.columns, *further)

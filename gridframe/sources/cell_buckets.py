@@ -1,55 +1,79 @@
-"""Hourly cells in a Parquet table that is bucketed and sorted by the column they come from.
+"""Hourly cells, and the fleet that owns them, in Parquet tables that are bucketed and sorted alike.
 
-Zones and units find their hours by ``case_id`` and ``series``. Cells that are stored this way meet them where they lie,
-so only the short list of owners is shuffled, however many studies read the table.
+Zones and units find their hours by their case and the name of their column. Cells and owners that are stored this way
+meet where they lie, so neither is shuffled, however many studies read them.
 
-Spark knows buckets only from its catalog. The table is an external one, and an empty file in its folder bears its name
-and bucket count, from which any later session can declare it again.
+Spark knows buckets only from its catalog. The tables are external ones, and a small file in each folder bears the
+table's name and bucket count, from which any later session can declare it again.
 """
 
 import math
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.expressions import literal
+from gridframe.keys import UNIT
 from gridframe.sources.filesystem import hadoop_path, qualified
 from gridframe.workspace import estimated_bytes, parallelism, splittable_writer
 
 BUCKET_BYTES = 256 << 20
 
-_COLUMN = ["case_id", "series"]
 _MARK = "_buckets-"
 
 
-def write_cell_buckets(cells: DataFrame, path: str, bucket_count: int | None = None) -> None:
-    """Store ``cells`` in the new folder ``path``, with a subfolder per sheet and in it one sorted file per bucket.
-
-    By default there are enough buckets for all cores, and about one per ``BUCKET_BYTES`` of the files behind ``cells``.
-    """
-    spark, name = cells.sparkSession, f"gridframe_cells_{uuid.uuid4().hex}"
-    files, folder = hadoop_path(spark, path)
-    if files.exists(folder):
-        raise FileExistsError(f"The folder {path} exists already.")
-    bucket_count = bucket_count or max(parallelism(spark), math.ceil(estimated_bytes(cells) / BUCKET_BYTES))
-    writer = splittable_writer(cells.repartition(bucket_count, *_COLUMN)).partitionBy("sheet")
-    writer.bucketBy(bucket_count, *_COLUMN).sortBy(*_COLUMN, "row_idx").saveAsTable(
-        name, "parquet", path=qualified(spark, path)
-    )
-    files.createNewFile(hadoop_path(spark, f"{path}/{_MARK}{bucket_count}-{name}")[1])
-
-
-def read_cell_buckets(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The cells that ``write_cell_buckets`` stored in ``path``, or None if it holds no bucketed table."""
-    files, pattern = hadoop_path(spark, f"{path}/{_MARK}*")
-    if not (marks := files.globStatus(pattern)):
-        return None
-    bucket_count, name = marks[0].getPath().getName().removeprefix(_MARK).split("-")
-    column = ", ".join(_COLUMN)
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({literal(name)}) ({schema}) USING parquet PARTITIONED BY (sheet)
-            CLUSTERED BY ({column}) SORTED BY ({column}, row_idx) INTO {int(bucket_count)} BUCKETS
-            LOCATION {literal(qualified(spark, path))}"""
-    )
-    spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+@dataclass(frozen=True)
+class BucketLayout:
+    """A subfolder for each value of ``partition_by``, and in it one file per bucket of ``keys``, sorted by them."""
+
+    name: str
+    keys: Sequence[str]
+    then_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, path: str, bucket_count: int) -> None:
+        """Store ``rows`` in the new folder ``path``. It counts as bucketed only once it is complete."""
+        spark, name = rows.sparkSession, f"gridframe_{self.name}_{uuid.uuid4().hex}"
+        files, folder = hadoop_path(spark, path)
+        if files.exists(folder):
+            raise FileExistsError(f"The folder {path} exists already.")
+        writer = splittable_writer(rows.repartition(bucket_count, *self.keys)).partitionBy(*self.partition_by)
+        writer.bucketBy(bucket_count, *self.keys).sortBy(*self.keys, *self.then_by).saveAsTable(
+            name, "parquet", path=qualified(spark, path)
+        )
+        draft, mark = (hadoop_path(spark, f"{path}/{kind}{bucket_count}-{name}")[1] for kind in ("_draft-", _MARK))
+        with closing(files.create(draft)) as stream:
+            stream.writeUTF(", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
+        if not files.rename(draft, mark):
+            raise OSError(f"The buckets in {path} could not be marked as complete.")
+
+    def read(self, spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+        """The rows that ``write`` stored in ``path``, or None if it holds no bucketed table."""
+        files, pattern = hadoop_path(spark, f"{path}/{_MARK}*")
+        if not (marks := files.globStatus(pattern)):
+            return None
+        bucket_count, name = marks[0].getPath().getName().removeprefix(_MARK).split("-")
+        if schema is None:
+            with closing(files.open(marks[0].getPath())) as stream:
+                schema = stream.readUTF()
+        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({literal(name)}) ({schema}) USING parquet {partitions}
+                CLUSTERED BY ({", ".join(self.keys)}) SORTED BY ({", ".join([*self.keys, *self.then_by])})
+                INTO {int(bucket_count)} BUCKETS LOCATION {literal(qualified(spark, path))}"""
+        )
+        if self.partition_by:
+            spark.catalog.recoverPartitions(name)
+        return spark.table(name)
+
+
+CELL_BUCKETS = BucketLayout("cells", ["case_id", "series"], then_by=["row_idx"], partition_by=["sheet"])
+FLEET_BUCKETS = BucketLayout("fleet", UNIT)
+
+
+def bucket_count_for(cells: DataFrame) -> int:
+    """Enough buckets for all cores, and about one per ``BUCKET_BYTES`` of the files behind ``cells``."""
+    return max(parallelism(cells.sparkSession), math.ceil(estimated_bytes(cells) / BUCKET_BYTES))

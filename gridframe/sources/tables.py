@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.numeric import finite
-from gridframe.sources.cell_buckets import read_cell_buckets
+from gridframe.sources.cell_buckets import CELL_BUCKETS
 from gridframe.sources.layout import FIELDS
 
 
@@ -87,7 +87,7 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one input table under its declared schema. Cells that are stored in buckets keep them."""
     path, schema = table_path(data_dir, table), schema_of(table)
-    bucketed = read_cell_buckets(spark, path, schema) if table == "series_cells" else None
+    bucketed = CELL_BUCKETS.read(spark, path, schema) if table == "series_cells" else None
     return conform(spark.read.schema(schema).parquet(path) if bucketed is None else bucketed, table)
 
 

@@ -34,6 +34,32 @@ def test_stored_cells_reach_the_result_without_a_shuffle(spark, mixed_dir, prepa
         assert_same_rows(rows.toArrow(), run_sql(mixed_dir, statement(name)))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"), [("available_power", 2, 0), ("net_load", 2, 1), ("merit_order_dispatch", 3, 2)]
+)
+def test_a_prepared_folder_is_studied_from_its_cells_and_fleet_alone(spark, prepared_dir, name, scans, shuffles):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(QUERIES[name](spark, prepared_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (scans, shuffles)
+    assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize("attribute", ["resources", "units", "priced_units", "fleet", "availability"])
+def test_the_stored_fleet_gives_the_same_model(spark, mixed_dir, prepared_dir, attribute):
+    built, stored = (getattr(GridModel.from_parquet(spark, folder), attribute) for folder in (mixed_dir, prepared_dir))
+    assert stored.dtypes == built.dtypes
+    assert_same_rows(stored.drop("years").toArrow(), built.drop("years").toArrow())
+
+
+def test_other_fuel_prices_set_the_stored_fleet_aside(spark, prepared_dir):
+    model = GridModel.from_parquet(spark, prepared_dir)
+    model.fuel_prices = model.fuel_prices.where("false")
+    priced, units = model.fleet.where("kind = 'thermal'").selectExpr("count(marginal_cost)", "count(*)").first()
+    assert priced == 0 < units
+
+
 def test_one_sheet_is_merged_in_its_stored_order(spark, prepared_dir):
     (steps,) = steps_above(plan_of(QUERIES["zonal_loads"](spark, prepared_dir)), STORED_CELLS)
     assert "Sort" not in steps
@@ -55,8 +81,9 @@ def test_a_sheet_has_one_sorted_file_per_bucket(prepared_dir):
 
 
 def test_a_catalog_that_never_saw_the_table_finds_its_buckets(spark, mixed_dir, prepared_dir):
-    (mark,) = Path(prepared_dir, "series_cells.parquet").glob("_buckets-*")
-    spark.sql(f"DROP TABLE {mark.name.rpartition('-')[2]}")
+    for table in ("series_cells", "fleet"):
+        (mark,) = Path(prepared_dir, f"{table}.parquet").glob("_buckets-*")
+        spark.sql(f"DROP TABLE {mark.name.rpartition('-')[2]}")
     rows = QUERIES["merit_order_dispatch"](spark, prepared_dir)
     assert [steps.count("Exchange") for steps in steps_above(plan_of(rows), STORED_CELLS)] == [1]
     assert_same_rows(rows.toArrow(), run_sql(mixed_dir, statement("merit_order_dispatch")))
