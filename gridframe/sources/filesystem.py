@@ -52,6 +52,11 @@ class Folder:
         """A file's length in bytes."""
         return self._files.get_file_info(self._full(path)).size or 0
 
+    def stamp(self, path: str) -> str:
+        """A file's length and time of last change, which differ once it has been written to."""
+        info = self._files.get_file_info(self._full(path))
+        return f"{info.size} bytes at {info.mtime_ns}"
+
     def open(self, path: str) -> NativeFile:
         """A file, for reading at any position."""
         return self._files.open_input_file(self._full(path))
