@@ -10,10 +10,12 @@ from gridframe.jobs.audit import UnknownCaseError, audit_results, of_cases
 from gridframe.jobs.conversion import convert_cases, screen_cases
 from gridframe.jobs.prepare import prepare_tables
 from gridframe.jobs.refresh import CaseStore
+from gridframe.jobs.running_report import RunningReport
 from gridframe.jobs.study import coupled_values, run_study, screening_values, store_study
 from gridframe.jobs.update import LivingStudy
 from gridframe.keys import CASE, CASE_YEAR, RESULT_FOLDER
-from gridframe.operators import unserved
+from gridframe.operators import scenarios, unserved
+from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
 from gridframe.session import build_session
 from gridframe.sources import result_files
@@ -98,9 +100,14 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Print the non-served energy of every result folder."""
-    lines = unserved.unserved_lines(_result_files(spark, options), "run_name")
-    report = unserved.report_lines(materialize(unserved.folder_totals(lines, "run_name")))
-    for row in report.orderBy("run_name", "folder").toLocalIterator():
+    if options.state:
+        running = RunningReport(spark, ResultFolders(spark, options.results), options.state)
+        running.update()
+        totals = _of_years(running.totals(), options)
+    else:
+        lines = unserved.unserved_lines(_result_files(spark, options), "run_name")
+        totals = materialize(unserved.folder_totals(lines, "run_name"))
+    for row in unserved.report_lines(totals).orderBy("run_name", "folder").toLocalIterator():
         print(f"{row.run_name}: {row.line}" if row.run_name else row.line)
     return True
 
@@ -114,19 +121,36 @@ def _inventory(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Copy the model's Parquet tables with the hourly cells in sorted buckets, which later queries need not shuffle."""
+    """Copy the model's Parquet tables with cells and fleet in sorted buckets, which later queries need not shuffle."""
     prepare_tables(spark, Tables.from_parquet(spark, options.data), options.out, options.buckets)
     return True
 
 
+def _what_if(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Dispatch a folder of Parquet tables under several scenarios at once, and total each weather year."""
+    offers = GridModel.from_parquet(spark, options.data).offers
+    schedule = scenarios.scenario_dispatch(offers, dict(options.scenario or scenarios.STRESS_TESTS))
+    _deliver(scenarios.scenario_totals(schedule), options)
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query over a folder of Parquet tables."""
-    rows = QUERIES[options.name](spark, options.data)
+    _deliver(QUERIES[options.name](spark, options.data), options)
+    return True
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         rows.write.parquet(options.out)
     else:
         rows.show(options.rows, truncate=False)
-    return True
+
+
+def _scenario(text: str) -> tuple[str, scenarios.Scenario]:
+    name, _, factors = text.partition(":")
+    pairs = (pair.split("=") for pair in factors.split(",") if pair)
+    return name, scenarios.Scenario(**{field: float(factor) for field, factor in pairs})
 
 
 def _read_cases(spark: SparkSession, options: argparse.Namespace) -> tuple[RawCases, DataFrame]:
@@ -142,8 +166,11 @@ def _read_cases(spark: SparkSession, options: argparse.Namespace) -> tuple[RawCa
 
 
 def _result_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    files = ResultFolders(spark, options.results).scan()
-    return files.where(files.weather_year.isin(options.years)) if options.years else files
+    return _of_years(ResultFolders(spark, options.results).scan(), options)
+
+
+def _of_years(rows: DataFrame, options: argparse.Namespace) -> DataFrame:
+    return rows.where(rows.weather_year.isin(options.years)) if options.years else rows
 
 
 def _all_converted(spark: SparkSession, conversion_dir: str, options: argparse.Namespace, raw: RawCases) -> bool:
@@ -190,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="folder with the input tables")
 
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--out", help="write the result to this new Parquet folder instead of printing it")
+
     parser = argparse.ArgumentParser(prog="gridframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -208,12 +238,19 @@ def _parser() -> argparse.ArgumentParser:
     add("update", _update, cases, dispatch, revision)
     audit = add("audit", _audit, cases, results)
     audit.add_argument("--case", help="name of the case that year folders directly under --results belong to")
-    add("report", _report, results, years)
+    report = add("report", _report, results, years)
+    report.add_argument("--state", help="keep the totals of all years in this folder, and read only files that changed")
     add("inventory", _inventory, results, years)
     prepare = add("prepare", _prepare, tables)
     prepare.add_argument("--out", required=True, help="new folder to pass as --data from now on")
     prepare.add_argument("--buckets", type=int, help="number of buckets (default: by the size of the cells)")
-    query = add("query", _query, tables)
+    add("what-if", _what_if, tables, stored).add_argument(
+        "--scenario",
+        type=_scenario,
+        action="append",
+        metavar="NAME:FACTOR=N,...",
+        help="factors on demand, fuel_price, renewables, hydro and thermal (default: a set of stress tests)",
+    )
+    query = add("query", _query, tables, stored)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("--out", help="write the result to this new Parquet folder instead of printing it")
     return parser

@@ -20,7 +20,7 @@ _FULL_OFFER = positive_part("capacity_mw")
 
 # Offers are partitioned by zone and week. Naming the week beside the hour lets Spark see that no shuffle is needed.
 _ZONE_WEEK = [*ZONE_YEAR, "week"]
-_AUCTION = [*_ZONE_WEEK, "ts"]
+AUCTION = [*_ZONE_WEEK, "ts"]
 
 
 def with_demand(loads: DataFrame, rows: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def hourly_offers(inputs: DataFrame, stack: DataFrame) -> DataFrame:
         inputs.selectExpr("*", f"{week_of('ts')} AS week").repartition(*_ZONE_WEEK),
         gathered("available_mw", _IS_SUPPLY) + " AS offers",
         gathered("cf_hourly_min * capacity_mw", "kind = 'hydro'") + " AS cautious_offers",
-        keys=_AUCTION,
+        keys=AUCTION,
     )
     return hours.join(stack.hint("merge"), _ZONE_WEEK, "left").selectExpr(
         "* EXCEPT (offers, cautious_offers)",
@@ -79,13 +79,14 @@ def hourly_offers(inputs: DataFrame, stack: DataFrame) -> DataFrame:
     )
 
 
-def merit_order_dispatch(offers: DataFrame) -> DataFrame:
-    """Add ``mw``: the net load that the earlier units leave over, up to the unit's offer. Likewise ``cautious_mw``."""
-    earlier = over(_AUCTION, "merit_rank", BEFORE_CURRENT)
+def accepted(offer: str, ahead: str) -> str:
+    """The part of ``offer`` that the net load needs after the offers ``ahead`` of it."""
+    return snap(f"least({offer}, {positive_part(f'net_mw - coalesce({ahead}, 0)')})")
 
-    def accepted(offer: str, ahead: str) -> str:
-        return snap(f"least({offer}, {positive_part(f'net_mw - coalesce({ahead}, 0)')})")
 
+def merit_order_dispatch(offers: DataFrame) -> DataFrame:
+    """Add ``mw``: the net load that the earlier units leave over, up to the unit's offer. Likewise ``cautious_mw``."""
+    earlier = over(AUCTION, "merit_rank", BEFORE_CURRENT)
     return offers.selectExpr(
         "*", f"sum(offer_mw) {earlier} AS ahead_mw", f"sum(cautious_offer_mw) {earlier} AS cautious_ahead_mw"
     ).selectExpr(
@@ -120,7 +121,7 @@ def supply_margin(inputs: DataFrame, resources: DataFrame) -> DataFrame:
 def priced_supply_margin(dispatch: DataFrame) -> DataFrame:
     """``supply_margin`` with the unit that sets the zone's price: the last one that runs."""
     marginal = "if(mw > 0, merit_rank, NULL)"
-    hours = dispatch.groupBy(*_AUCTION).agg(
+    hours = dispatch.groupBy(*AUCTION).agg(
         *exprs(
             "max(demand_mw) AS demand_mw",
             f"max(must_run_mw) + {total('offer_mw', _IS_SUPPLY)} AS supply_mw",
@@ -133,7 +134,7 @@ def priced_supply_margin(dispatch: DataFrame) -> DataFrame:
 
 def offers_with_margin(offers: DataFrame) -> DataFrame:
     """Each unit's hourly offer beside the supply margin of its zone."""
-    supply = f"must_run_mw + sum(if({_IS_SUPPLY}, offer_mw, 0)) {over(_AUCTION)} AS supply_mw"
+    supply = f"must_run_mw + sum(if({_IS_SUPPLY}, offer_mw, 0)) {over(AUCTION)} AS supply_mw"
     return _with_margin(offers.selectExpr("*", supply), "week", "resource", "kind", "capacity_mw", "offer_mw")
 
 
@@ -146,7 +147,7 @@ def screening_totals(dispatch: DataFrame) -> DataFrame:
         "curtailed_mwh": total("offer_mw - mw", "kind = 'vre'"),
     }
     return (
-        dispatch.groupBy(*_AUCTION)
+        dispatch.groupBy(*AUCTION)
         .agg(*exprs(*(f"{measure} AS {name}" for name, measure in measures.items())))
         .groupBy(*HOUR)
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in measures)))

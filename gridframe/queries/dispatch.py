@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.jobs.prepare import prepare_tables
 from gridframe.keys import HOUR, UNIT_HOUR
-from gridframe.operators import dispatch, fleet, storage, trade
+from gridframe.operators import dispatch, fleet, scenarios, storage, trade
 from gridframe.plans.coupled import CoupledDispatch
 from gridframe.plans.model import GridModel
+from gridframe.sources.tables import Tables
+from gridframe.workspace import new_folder
 
 
 def net_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +23,18 @@ def merit_order_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.selectExpr(*UNIT_HOUR, "zone_no", "kind", "offer_mw", "mw")
 
 
+def prepared_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cells and fleet in the same buckets, and give ``merit_order_dispatch`` from these two tables alone."""
+    prepared_dir = new_folder(spark, "prepared")
+    prepare_tables(spark, Tables.from_parquet(spark, data_dir), prepared_dir)
+    return merit_order_dispatch(spark, prepared_dir)
+
+
+def dispatch_stress_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather year's shortage and cost with more demand, dearer fuel, or less wind and sun, water or plant."""
+    return scenarios.scenario_totals(scenarios.scenario_dispatch(GridModel.from_parquet(spark, data_dir).offers))
+
+
 def zonal_supply_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's hourly spare or lacking supply, and the unit that sets its price."""
     return dispatch.priced_supply_margin(GridModel.from_parquet(spark, data_dir).dispatch)
