@@ -55,8 +55,7 @@ def unserved_names(zones: DataFrame) -> DataFrame:
 def roster(resource_rows: DataFrame, network_rows: DataFrame) -> DataFrame:
     """``listed_resources``, and for each zone a row of kind ``load`` and its pseudo-generator unless the name is taken.
 
-    The zones count as a sixth list of units, so that one pass settles where all lists end. A load is named after its
-    demand column, so every member finds its hours under its own name.
+    The zones count as a sixth list of units, so that one pass settles where all lists end.
     """
     zones = network_rows.selectExpr(
         "case_id", "'unserved' AS kind", "row_idx", "network_zones AS resource", "int(row_idx) AS zone_no"
@@ -69,10 +68,14 @@ def roster(resource_rows: DataFrame, network_rows: DataFrame) -> DataFrame:
         .where("resource IS NOT NULL")
         .selectExpr("*", _UNIT_NUMBER, f"row_number() {over(UNIT, _PRECEDENCE)} AS place")
         .selectExpr("* EXCEPT (kind, place)", f"explode({roles}) AS kind")
-        .withColumn("resource", *exprs(f"if(kind = 'load', {DEMAND_SERIES}, resource)"))
     )
 
 
+def name_loads(members: DataFrame) -> DataFrame:
+    """Name each load of a ``roster`` after its demand column, so that every member finds its hours by its name."""
+    return members.withColumn("resource", *exprs(f"if(kind = 'load', {DEMAND_SERIES}, resource)"))
+
+
 def attach_capacity(units: DataFrame, capacity_rows: DataFrame) -> DataFrame:
     """Add ``capacity_mw`` and ``energy_mwh`` from the first capacity row of each name, even where that is blank."""
     built = capacity_rows.groupBy(*UNIT).agg(

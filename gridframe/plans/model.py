@@ -266,7 +266,8 @@ class GridModel:
     @cached_property
     def _roster(self) -> DataFrame:
         listed = fleet.roster(self.tables["resource_rows"], self.tables["network_rows"])
-        return fleet.attach_capacity(listed, self.tables["capacity_rows"])
+        # Loads are named last, since the join by name reuses the partitions in which the roster was made.
+        return fleet.name_loads(fleet.attach_capacity(listed, self.tables["capacity_rows"]))
 
     @cached_property
     def priced_roster(self) -> DataFrame:
