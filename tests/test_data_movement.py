@@ -10,6 +10,7 @@ from gridframe import workspace
 from gridframe.jobs.study import folder_values
 from gridframe.operators.bundles import bundled, regrouped
 from gridframe.plans.model import GridModel
+from gridframe.queries.catalog import QUERIES
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.wide_csv import wide_lines
 from tests.small_cases import Cases
@@ -72,3 +73,8 @@ def test_a_study_shuffles_no_single_hours_on_the_way_to_its_lines(spark, case_di
     files = ResultFolders.files_of(model.calendar.select("case_id", "weather_year"))
     moved = shuffles(wide_lines(files, folder_values(model)))
     assert not [columns for columns in moved if columns & {"ts", "cell_value"}]
+
+
+def test_an_audit_shuffles_no_single_hours_of_units_or_lines(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["schedule_audit_summary"](spark, case_dir))
+    assert not [columns for columns in moved if "ts" in columns and columns & {"component", "resource", "line_name"}]
