@@ -1,7 +1,7 @@
 """What-if studies: the merit order under other demand, fuel prices, weather or plant, for any number of them at once.
 
-The scenarios fan out only after the offers have been gathered by zone and week. Each then ranks and fills its own stack
-where the offers lie, so all of them together scan and shuffle what a single dispatch does.
+The scenarios share the offers that have been gathered by zone and week, so all of them together scan and shuffle what a
+single dispatch does. The offers are sorted once per fuel price, and fan out into a row per scenario only after that.
 """
 
 import math
@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, literal, over
 from gridframe.functions.numeric import exceeds, positive_part, snap, total
-from gridframe.keys import CASE_YEAR, HOUR
+from gridframe.keys import CASE_YEAR
 from gridframe.operators.dispatch import AUCTION, accepted
 
 _SCENARIO_AUCTION = [*AUCTION, "scenario"]
 
-_OFFER_FACTOR = """CASE kind WHEN 'thermal' THEN thermal_factor WHEN 'hydro' THEN hydro_factor
-                             WHEN 'vre' THEN renewables_factor ELSE 1D END"""
-
 
 @dataclass(frozen=True)
 class Scenario:
@@ -53,19 +50,26 @@ def scenario_dispatch(offers: DataFrame, scenarios: Mapping[str, Scenario] = STR
     """
     if not scenarios:
         raise ValueError("Give at least one scenario.")
-    earlier = over(_SCENARIO_AUCTION, "marginal_cost NULLS LAST, resource", BEFORE_CURRENT)
+    costs = {_cost(scenario): f"cost_{number}" for number, scenario in enumerate(scenarios.values())}
+    ahead = (
+        f"{_offered_ahead(scenario, costs[_cost(scenario)])} AS ahead_{number}"
+        for number, scenario in enumerate(scenarios.values())
+    )
+    each = (_as_struct(*named, f"ahead_{number}") for number, named in enumerate(scenarios.items()))
     return (
-        offers.selectExpr("*", f"inline(array({', '.join(map(_as_struct, scenarios, scenarios.values()))}))")
+        offers.selectExpr("*", *(f"{cost} AS {name}" for cost, name in costs.items()))
+        .selectExpr("*", *ahead)
+        .selectExpr("*", f"inline(array({', '.join(each)}))")
         .selectExpr(
             *_SCENARIO_AUCTION,
             "resource",
             "kind",
             f"{positive_part(snap('demand_mw * demand_factor - must_run_mw * renewables_factor'))} AS net_mw",
             "demand_mw * demand_factor AS demand_mw",
-            f"offer_mw * {_OFFER_FACTOR} AS offer_mw",
-            "marginal_cost * if(kind = 'thermal', fuel_price_factor, 1D) AS marginal_cost",
+            "scaled_offer_mw AS offer_mw",
+            "scaled_cost AS marginal_cost",
+            "ahead_mw",
         )
-        .selectExpr("*", f"sum(offer_mw) {earlier} AS ahead_mw")
         .selectExpr("* EXCEPT (ahead_mw)", f"{accepted('offer_mw', 'ahead_mw')} AS mw")
     )
 
@@ -83,13 +87,33 @@ def scenario_totals(schedule: DataFrame) -> DataFrame:
     return (
         schedule.groupBy(*_SCENARIO_AUCTION)
         .agg(*exprs(*(f"{measure} AS {name}" for name, measure in measures.items())))
-        .groupBy(*HOUR, "scenario")
+        # Only shortages are added up over the zones hour by hour. All other hours go straight into one sum.
+        .groupBy(*CASE_YEAR, "scenario", *exprs("if(nse_mwh > 0, ts, NULL) AS short_ts"))
         .agg(*exprs(*sums))
         .groupBy(*CASE_YEAR, "scenario")
         .agg(*exprs(*sums, f"count_if({exceeds('nse_mwh')}) AS short_hours", "max(nse_mwh) AS peak_nse_mw"))
     )
 
 
-def _as_struct(name: str, scenario: Scenario) -> str:
-    factors = (f"double('{float(factor)}') AS {field}_factor" for field, factor in asdict(scenario).items())
-    return f"struct({literal(name)} AS scenario, {', '.join(factors)})"
+def _number(factor: float) -> str:
+    return f"double('{float(factor)}')"
+
+
+def _offer(scenario: Scenario) -> str:
+    factors = {"thermal": scenario.thermal, "hydro": scenario.hydro, "vre": scenario.renewables}
+    branches = " ".join(f"WHEN {literal(kind)} THEN {_number(factor)}" for kind, factor in factors.items())
+    return f"offer_mw * CASE kind {branches} ELSE 1D END"
+
+
+def _cost(scenario: Scenario) -> str:
+    return f"marginal_cost * if(kind = 'thermal', {_number(scenario.fuel_price)}, 1D)"
+
+
+def _offered_ahead(scenario: Scenario, cost: str) -> str:
+    return f"sum({_offer(scenario)}) {over(AUCTION, f'{cost} NULLS LAST, resource', BEFORE_CURRENT)}"
+
+
+def _as_struct(name: str, scenario: Scenario, ahead: str) -> str:
+    factors = ", ".join(f"{_number(factor)} AS {field}_factor" for field, factor in asdict(scenario).items())
+    offer = f"{_offer(scenario)} AS scaled_offer_mw, {_cost(scenario)} AS scaled_cost, {ahead} AS ahead_mw"
+    return f"struct({literal(name)} AS scenario, {factors}, {offer})"

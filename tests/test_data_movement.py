@@ -13,6 +13,7 @@ from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.wide_csv import wide_lines
+from tests.plans import plan_of, steps_above
 from tests.small_cases import Cases
 from tests.tables import frame, hour, settings
 
@@ -78,3 +79,8 @@ def test_a_study_shuffles_no_single_hours_on_the_way_to_its_lines(spark, case_di
 def test_an_audit_shuffles_no_single_hours_of_units_or_lines(spark, case_dir, shuffles):
     moved = shuffles(QUERIES["schedule_audit_summary"](spark, case_dir))
     assert not [columns for columns in moved if "ts" in columns and columns & {"component", "resource", "line_name"}]
+
+
+def test_scenarios_fan_out_after_the_last_sort(spark, case_dir):
+    (later,) = steps_above(plan_of(QUERIES["dispatch_stress_tests"](spark, case_dir)), "Generate inline.*as_planned")
+    assert "Sort" not in later
