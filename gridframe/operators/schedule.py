@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.expressions import exprs, literal
 from gridframe.functions.numeric import snap
-from gridframe.keys import CASE_YEAR, HOUR, SCHEDULE_VALUE, UNIT_HOUR
+from gridframe.keys import CASE_YEAR, HOUR, SCHEDULE_VALUE, UNIT, UNIT_HOUR
 from gridframe.operators.bundles import regrouped
-from gridframe.operators.joins import lookup
+from gridframe.operators.joins import lookup, stacked
 
 ROUTE = ["case_id", "component", "quantity"]
 
@@ -77,6 +77,11 @@ def yearly_energy(schedule: DataFrame, units: DataFrame) -> DataFrame:
 def curtailment(outputs: DataFrame, availability: DataFrame) -> DataFrame:
     """The wind and solar power that a schedule left unused. Dispatch above availability gives a negative value."""
     possible = availability.where("kind = 'vre' AND available_mw IS NOT NULL")
-    return outputs.join(possible.hint("merge"), UNIT_HOUR).selectExpr(
-        *UNIT_HOUR, "available_mw", "mw AS dispatched_mw", f"{snap('available_mw - mw')} AS curtailed_mw"
+    both = stacked(outputs.selectExpr(*UNIT_HOUR, "mw"), possible.selectExpr(*UNIT_HOUR, "available_mw"))
+    return (
+        regrouped(both, UNIT, "ts", "mw", "available_mw")
+        .groupBy(*UNIT_HOUR)
+        .agg(*exprs("max(available_mw) AS available_mw", "max(mw) AS mw", "max(available_mw IS NULL) AS scheduled"))
+        .where("scheduled AND available_mw IS NOT NULL")
+        .selectExpr(*UNIT_HOUR, "available_mw", "mw AS dispatched_mw", f"{snap('available_mw - mw')} AS curtailed_mw")
     )

@@ -84,3 +84,8 @@ def test_an_audit_shuffles_no_single_hours_of_units_or_lines(spark, case_dir, sh
 def test_scenarios_fan_out_after_the_last_sort(spark, case_dir):
     (later,) = steps_above(plan_of(QUERIES["dispatch_stress_tests"](spark, case_dir)), "Generate inline.*as_planned")
     assert "Sort" not in later
+
+
+def test_an_export_shuffles_no_single_hours_of_wind_and_solar(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["result_folder_export"](spark, case_dir))
+    assert not [columns for columns in moved if {"ts", "resource"} <= columns]
