@@ -15,7 +15,7 @@ class ScheduleTable:
     """The current schedule: the highest attempt of every value. A delivery costs what it holds."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, HOUR, latest_attempts)
+        self._table = MergedTable(spark, path, HOUR, latest_attempts, resolves_by_range=True)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new values, update corrected ones and ignore lower attempts."""

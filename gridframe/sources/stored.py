@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridframe.sources.filesystem import Folder, qualified
-from gridframe.workspace import concurrently, estimated_bytes, splittable_writer
+from gridframe.workspace import concurrently, estimated_bytes, in_ranges, portioned, splittable_writer
 
 # A case bucket is cut up further, by sheet or year.
 CASE_BUCKET_BYTES = 1 << 30
@@ -99,6 +99,9 @@ class MergedTable(_CommittedFolders):
 
     ``resolve`` reduces old and new rows to those that count. Whenever ``fan_in`` folders hold equally many merges they
     are rewritten as one, so the folders, and the rewrites of a row, grow with the logarithm of the number of merges.
+
+    With ``resolves_by_range``, ``resolve`` compares only rows that are equal in ``sort_by``. They are then portioned
+    first and resolved afterwards, so no task builds a hash table of all that it scans.
     """
 
     def __init__(
@@ -108,9 +111,11 @@ class MergedTable(_CommittedFolders):
         sort_by: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
+        resolves_by_range: bool = False,
     ):
         super().__init__(spark, path)
         self._sort_by, self._resolve, self._fan_in = sort_by, resolve, fan_in
+        self._resolves_by_range = resolves_by_range
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match the stored ``keys``. Row groups outside their bounds are skipped."""
@@ -119,7 +124,11 @@ class MergedTable(_CommittedFolders):
             bounds = keys.selectExpr(*(f"struct(min({name}), max({name}))" for name in keys.columns)).first()
             for name, (lowest, highest) in zip(keys.columns, bounds):
                 rows = rows.where(rows[name].between(lowest, highest))
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if self._resolves_by_range:
+            rows = portioned(rows, *self._sort_by)
+        if keys is not None:
+            # A semi join would be moved below the partitioning, and shuffle the rows a second time.
+            rows = rows.join(keys.distinct(), keys.columns).selectExpr(*rows.columns)
         return self._resolve(rows)
 
     def merge(self, batch: DataFrame) -> None:
@@ -127,11 +136,17 @@ class MergedTable(_CommittedFolders):
         previous, merges = self._last_commit(), 1
         parts = dict(previous["parts"])
         while len(peers := [folder for folder, held in parts.items() if held == merges]) >= self._fan_in - 1:
-            batch = self._resolve(batch).unionByName(self._scan(previous, peers))
+            batch = self._resolved(batch).unionByName(self._scan(previous, peers))
             merges += sum(map(parts.pop, peers))
-        rows = self._resolve(batch).repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
+        rows = self._resolved(batch).sortWithinPartitions(*self._sort_by)
         self._commit(previous, rows.schema, {**parts, self._write(rows): merges})
 
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        """The rows that count, in ranges of ``sort_by``."""
+        if self._resolves_by_range:
+            return self._resolve(in_ranges(rows, *self._sort_by))
+        return self._resolve(rows).repartitionByRange(*self._sort_by)
+
 
 def publish_all(
     tables: Mapping[str, DataFrame],

@@ -96,6 +96,15 @@ def portioned(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     return rows.repartition(max(parallelism(rows.sparkSession), needed), *keys)
 
 
+def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition into ranges of ``keys`` for writing, with more tasks the more is scanned.
+
+    Up to two portions are left to adaptive execution, which gathers them so that they make few files.
+    """
+    needed = math.ceil(scanned_bytes(rows) / TASK_FILE_BYTES)
+    return rows.repartitionByRange(needed, *keys) if needed > 2 else rows.repartitionByRange(*keys)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small jobs do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridframe import workspace
+from gridframe.jobs.merges import ScheduleTable
 from gridframe.jobs.study import folder_values
 from gridframe.operators.bundles import bundled, regrouped
 from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
 from gridframe.sources.result_folders import ResultFolders
+from gridframe.sources.tables import read_table
 from gridframe.sources.wide_csv import wide_lines
 from tests.plans import plan_of, steps_above
 from tests.small_cases import Cases
@@ -89,3 +91,11 @@ def test_scenarios_fan_out_after_the_last_sort(spark, case_dir):
 def test_an_export_shuffles_no_single_hours_of_wind_and_solar(spark, case_dir, shuffles):
     moved = shuffles(QUERIES["result_folder_export"](spark, case_dir))
     assert not [columns for columns in moved if {"ts", "resource"} <= columns]
+
+
+def test_a_schedule_is_portioned_before_its_attempts_are_settled(spark, case_dir, tmp_path, shuffles):
+    table = ScheduleTable(spark, str(tmp_path))
+    table.merge(read_table(spark, case_dir, "schedule_feed"))
+    (steps,) = steps_above(plan_of(table.read()), "FileScan")
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+    assert len(shuffles(table.read())) == 2 and table.read().count() == 96
