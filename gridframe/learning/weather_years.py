@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.calendar import HOURS_PER_DAY, hour_stamp
 from gridframe.functions.expressions import exprs, literal, over
 from gridframe.keys import CASE, CASE_YEAR, HOUR, UNIT, ZONE_HOUR
+from gridframe.operators.bundles import regrouped
 from gridframe.operators.dispatch import supply_margin, with_demand
 from gridframe.operators.joins import lookup
 from gridframe.operators.timeseries import available_power
@@ -77,6 +78,7 @@ def synthetic_shortfalls(years: DataFrame, resources: DataFrame) -> DataFrame:
     hours = years.selectExpr("*", "draw_no AS weather_year", f"{hour_stamp('2001', 'hour_no')} AS ts")
     loads = hours.where("kind = 'demand'").selectExpr(*ZONE_HOUR, "value AS demand_mw")
     factors = hours.where("kind <> 'demand'").selectExpr(*HOUR, "series AS resource", "value AS cf")
+    factors = regrouped(factors, UNIT, "ts", "cf")
     return (
         supply_margin(with_demand(loads, available_power(factors.join(lookup(resources), UNIT))), resources)
         .groupBy(*HOUR)

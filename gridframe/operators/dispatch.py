@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.expressions import BEFORE_CURRENT, exprs, over
 from gridframe.functions.numeric import positive_part, snap, total
 from gridframe.keys import CASE_YEAR, HOUR, ZONE, ZONE_HOUR, ZONE_YEAR
-from gridframe.operators.bundles import by_week
+from gridframe.operators.bundles import by_week, regrouped
 from gridframe.operators.joins import lookup, stacked
 from gridframe.operators.timeseries import calendar_weeks, each_year
 
@@ -108,8 +108,12 @@ def supply_margin(inputs: DataFrame, resources: DataFrame) -> DataFrame:
     lost = f"{_FULL_OFFER} - {positive_part('available_mw')}"
     withheld = (f"{total(lost, units)} AS {name}_withheld" for name, units in groups.items())
     installed = (f"{total(_FULL_OFFER, units)} AS {name}_installed" for name, units in groups.items())
+    needed = inputs.selectExpr(*ZONE_HOUR, "kind", "capacity_mw", "reg_max", *_AMOUNTS)
+    balance = ["demand_mw", "must_run_mw", *(f"{name}_withheld" for name in groups)]
     hours = (
-        _zone_hours(inputs, *withheld)
+        _zone_hours(by_week(needed, *_AMOUNTS, keys=_ZONE_WEEK), *withheld, keys=AUCTION)
+        .selectExpr(*ZONE_HOUR, *balance)
+        .transform(regrouped, ZONE, "ts", *balance)
         .join(lookup(resources.groupBy(*ZONE).agg(*exprs(*installed))), ZONE, "left")
         .selectExpr(
             "*",

@@ -99,3 +99,8 @@ def test_a_schedule_is_portioned_before_its_attempts_are_settled(spark, case_dir
     (steps,) = steps_above(plan_of(table.read()), "FileScan")
     assert steps.index("Exchange") < steps.index("HashAggregate")
     assert len(shuffles(table.read())) == 2 and table.read().count() == 96
+
+
+def test_drawn_hours_reach_their_units_and_zones_in_bundles(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["synthetic_unserved_energy"](spark, case_dir))
+    assert not [columns for columns in moved if "ts" in columns and columns & {"resource", "zone_no"}]
