@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from gridframe.sources import case_files
 from gridframe.sources.case_files import RawCases
-from gridframe.sources.csv_lines import explode_lines
+from gridframe.sources.csv_lines import explode_lines, in_blocks
 from gridframe.sources.layout import FIELDS
-from gridframe.sources.stored import StoredTable, case_buckets_for, gathered, publish_all
+from gridframe.sources.stored import StoredTable, case_buckets_for, dealt_by_size, gathered, publish_all
 from gridframe.workspace import concurrently
 
 
@@ -30,7 +30,8 @@ def ingest_cases(raw: RawCases, out_dir: str, settings: DataFrame | None = None)
 
     def publish_hourly() -> dict[str, DataFrame]:
         # The hourly files are gathered while they are still text, which is far smaller than their cells.
-        texts = gathered(raw.texts, buckets, "file_path")
+        folder = [f"pmod(case_id, {buckets})", "file_path"]
+        texts = dealt_by_size(in_blocks(raw.texts.where("wide")), folder, ["case_id", "lines_before"])
         table = StoredTable(spark, f"{out_dir}/series_cells")
         cells = table.publish(case_files.checked_cells(explode_lines(texts)), ["sheet"], buckets)
         derived = {

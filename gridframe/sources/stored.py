@@ -13,12 +13,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridframe.functions.expressions import exprs
 from gridframe.sources.filesystem import Folder, qualified
-from gridframe.workspace import concurrently, estimated_bytes, in_ranges, portioned, splittable_writer
+from gridframe.workspace import concurrently, estimated_bytes, in_ranges, parallelism, portioned, splittable_writer
 
 # A case bucket is cut up further, by sheet or year.
 CASE_BUCKET_BYTES = 1 << 30
 
+# This much CSV text is about a million cells.
+TASK_TEXT_BYTES = 4 << 20
+_LEAST_TEXT_BYTES = 1 << 20
+
 
 class _CommittedFolders:
     """The notes that say which data folders make up a table, and how many writes each of these ``parts`` holds."""
@@ -171,6 +176,26 @@ def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFram
     return together.sortWithinPartitions(*folder, "case_id").drop("case_bucket")
 
 
+def dealt_by_size(texts: DataFrame, folder: Sequence[str], file: Sequence[str]) -> DataFrame:
+    """Give each task about ``TASK_TEXT_BYTES`` of ``csv_text``, since a writer sorts all the cells made from it.
+
+    The future folders, told apart by the expressions in ``folder``, are laid end to end by size and cut into equal
+    portions, so each is written by few tasks. One size per folder is collected.
+    """
+    key = f"xxhash64({', '.join(folder)})"
+    sized = texts.selectExpr(f"{key} AS folder", "coalesce(octet_length(csv_text), 0) + 1 AS size")
+    spans, whole = [], 0
+    for name, size in sorted(sized.groupBy("folder").sum("size").collect()):
+        spans.append(f"{name}L, array({whole}L, {size}L)")
+        whole += size
+    if not spans:
+        return texts
+    portion = min(TASK_TEXT_BYTES, max(_LEAST_TEXT_BYTES, math.ceil(whole / parallelism(texts.sparkSession))))
+    span = f"map({', '.join(spans)})[{key}]"
+    task = f"int(({span}[0] + pmod(xxhash64({', '.join(file)}), {span}[1])) div {portion})"
+    return texts.repartitionById(math.ceil(whole / portion), *exprs(task))
+
+
 def case_buckets_for(source: DataFrame) -> int:
     """The number of case buckets for tables that are made from the files that ``source`` scans."""
     return max(1, math.ceil(estimated_bytes(source) / CASE_BUCKET_BYTES))

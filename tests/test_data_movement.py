@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridframe import workspace
+from gridframe.jobs.ingest import ingest_cases
 from gridframe.jobs.merges import ScheduleTable
 from gridframe.jobs.study import folder_values
 from gridframe.operators.bundles import bundled, regrouped
 from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
+from gridframe.sources.case_files import SHEET_PATHS, RawCases
 from gridframe.sources.result_folders import ResultFolders
 from gridframe.sources.tables import read_table
 from gridframe.sources.wide_csv import wide_lines
@@ -104,3 +106,11 @@ def test_a_schedule_is_portioned_before_its_attempts_are_settled(spark, case_dir
 def test_drawn_hours_reach_their_units_and_zones_in_bundles(spark, case_dir, shuffles):
     moved = shuffles(QUERIES["synthetic_unserved_energy"](spark, case_dir))
     assert not [columns for columns in moved if "ts" in columns and columns & {"resource", "zone_no"}]
+
+
+def test_the_cells_of_one_sheet_are_written_by_more_tasks_as_the_texts_grow(spark, tmp_path, monkeypatch):
+    files = [(case_id, SHEET_PATHS["demand"], 1, "a,b\n1,2\n") for case_id in range(12)]
+    files = frame(spark, "case_id bigint, file_path string, revision int, csv_text string", files)
+    monkeypatch.setattr("gridframe.sources.stored.TASK_TEXT_BYTES", 20)
+    cells = ingest_cases(RawCases.from_deliveries(files), str(tmp_path))["series_cells"]
+    assert len(cells.inputFiles()) > 2 and cells.count() == 24
