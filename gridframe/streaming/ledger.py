@@ -26,7 +26,8 @@ class LedgerRule:
 
     ``select`` narrows the stream without state, where filters still reach the scan. ``record`` turns a batch into
     ledger rows, ``resolve`` reduces old and new ledger rows regardless of order and repeats, and ``summarize`` gives
-    the summary. The ledger and the summary both have the columns in ``keys``.
+    the summary. The ledger and the summary both have the columns in ``keys``, and only ledger rows that are equal in
+    them are resolved against each other.
     """
 
     keys: Sequence[str]
@@ -42,7 +43,7 @@ class LedgerMonitor:
     def __init__(self, spark: SparkSession, rule: LedgerRule, state_dir: str):
         self._rule = rule
         self._checkpoint = f"{state_dir}/checkpoint"
-        self._ledger = MergedTable(spark, f"{state_dir}/ledger", rule.keys, rule.resolve)
+        self._ledger = MergedTable(spark, f"{state_dir}/ledger", rule.keys, rule.resolve, resolves_by_range=True)
         self._summary = MergedTable(spark, f"{state_dir}/summary", rule.keys, self._latest_batch)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

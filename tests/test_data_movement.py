@@ -114,3 +114,8 @@ def test_the_cells_of_one_sheet_are_written_by_more_tasks_as_the_texts_grow(spar
     monkeypatch.setattr("gridframe.sources.stored.TASK_TEXT_BYTES", 20)
     cells = ingest_cases(RawCases.from_deliveries(files), str(tmp_path))["series_cells"]
     assert len(cells.inputFiles()) > 2 and cells.count() == 24
+
+
+def test_a_ledger_is_portioned_before_its_attempts_are_settled(spark, case_dir, shuffles):
+    moved = [columns for columns in shuffles(QUERIES["stream_daily_energy"](spark, case_dir)) if "ts" in columns]
+    assert len(moved) == 2 and all({"mw", "attempt"} <= columns for columns in moved)
