@@ -8,7 +8,7 @@ from gridframe.keys import RESULT_FOLDER
 from gridframe.operators import reconciliation, unserved
 from gridframe.sources import result_files as files
 from gridframe.sources.layout import RESULT_FILES
-from gridframe.sources.stored import StoredTable, publish_all
+from gridframe.sources.stored import StoredTable, dealt_by_size, publish_all
 from gridframe.workspace import materialize
 
 
@@ -26,8 +26,9 @@ def load_results(result_files: DataFrame, out_dir: str) -> DataFrame:
     far smaller than their cells. The table ``suspect_lines`` lists the lines that are worth a look.
     """
     texts = files.distinct_files(result_files).selectExpr("*", f"{folder_year('folder')} AS year")
+    texts = dealt_by_size(texts, ["file_name", "year"], [*RESULT_FOLDER, "lines_before"])
     tables = {
-        "result_values": files.result_values(files.result_lines(texts.hint("rebalance", "file_name", "year"))),
+        "result_values": files.result_values(files.result_lines(texts)),
         "suspect_lines": files.suspect_lines(files.result_lines(files.known_files(result_files))).distinct(),
     }
     return publish_all(tables, out_dir, {"result_values": ["variable", "weather_year"]})["result_values"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from gridframe import workspace
 from gridframe.jobs.ingest import ingest_cases
 from gridframe.jobs.merges import ScheduleTable
+from gridframe.jobs.results import load_results
 from gridframe.jobs.study import folder_values
 from gridframe.operators.bundles import bundled, regrouped
 from gridframe.plans.model import GridModel
@@ -119,3 +120,11 @@ def test_the_cells_of_one_sheet_are_written_by_more_tasks_as_the_texts_grow(spar
 def test_a_ledger_is_portioned_before_its_attempts_are_settled(spark, case_dir, shuffles):
     moved = [columns for columns in shuffles(QUERIES["stream_daily_energy"](spark, case_dir)) if "ts" in columns]
     assert len(moved) == 2 and all({"mw", "attempt"} <= columns for columns in moved)
+
+
+def test_the_results_of_one_year_are_written_by_more_tasks_as_the_texts_grow(spark, tmp_path, monkeypatch):
+    files = [(run_id, "results_1998", "demand.csv", "a,b\n1,2\n") for run_id in range(12)]
+    files = frame(spark, "run_id bigint, folder string, file_name string, csv_text string", files)
+    monkeypatch.setattr("gridframe.sources.stored.TASK_TEXT_BYTES", 20)
+    values = load_results(workspace.materialize(files.coalesce(1)), str(tmp_path))
+    assert len(values.inputFiles()) > 2 and values.count() == 24
