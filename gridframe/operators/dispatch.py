@@ -38,8 +38,10 @@ def with_extra_demand(loads: DataFrame, extra: DataFrame) -> DataFrame:
     """Add the ``mw`` of all ``extra`` rows, which may be negative, to the demand of their zone and hour."""
     return (
         with_demand(loads, extra.selectExpr(*ZONE_HOUR, "mw"))
-        .groupBy(*ZONE_HOUR)
+        .transform(by_week, "demand_mw", "mw", keys=_ZONE_WEEK)
+        .groupBy(*AUCTION)
         .agg(*exprs(f"max(demand_mw) + {total('mw')} AS demand_mw"))
+        .drop("week")
     )
 
 
@@ -174,7 +176,8 @@ def shortfall_by_pass(margins: DataFrame, exports: DataFrame, storage_moves: Dat
             exports.selectExpr(*ZONE_HOUR, "mw AS sent_mw"),
             storage_moves.selectExpr(*ZONE_HOUR, "mw AS stored_mw"),
         )
-        .groupBy(*ZONE_HOUR)
+        .transform(by_week, "margin_mw", "sent_mw", "stored_mw", keys=_ZONE_WEEK)
+        .groupBy(*AUCTION)
         .agg(*exprs(*(f"{total(name)} AS {name}" for name in ("margin_mw", "sent_mw", "stored_mw"))))
         .groupBy(*CASE_YEAR)
         .agg(

@@ -128,3 +128,8 @@ def test_the_results_of_one_year_are_written_by_more_tasks_as_the_texts_grow(spa
     monkeypatch.setattr("gridframe.sources.stored.TASK_TEXT_BYTES", 20)
     values = load_results(workspace.materialize(files.coalesce(1)), str(tmp_path))
     assert len(values.inputFiles()) > 2 and values.count() == 24
+
+
+def test_flows_and_storage_moves_reach_their_zones_in_bundles(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["coupled_unserved_energy"](spark, case_dir))
+    assert not [columns for columns in moved if {"ts", "zone_no"} <= columns]
