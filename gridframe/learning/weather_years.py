@@ -18,13 +18,14 @@ from gridframe.operators.bundles import regrouped
 from gridframe.operators.dispatch import supply_margin, with_demand
 from gridframe.operators.joins import lookup
 from gridframe.operators.timeseries import available_power
-from gridframe.workspace import materialize
+from gridframe.workspace import materialize, portioned
 
 # How far a day's level typically lies from its seasonal mean, as a share of that mean.
 DEMAND_SPREAD = 0.05
 WEATHER_SPREAD = 0.2
 
 _SERIES = ["case_id", "kind", "series"]
+_SEASON = [*_SERIES, "season"]
 _BLOCK = [*CASE_YEAR, "block"]
 
 
@@ -50,11 +51,13 @@ def synthetic_years(
     blocks = recorded.where("kind = 'demand'").groupBy(*_BLOCK)
     blocks = materialize(blocks.agg(*exprs("max(array_max(map_keys(by_hour))) + 1 AS hours")))
     surprise = f"({_uniform(seed, 'kind')} - 0.5) * sqrt(12) * if(kind = 'demand', {DEMAND_SPREAD}, {WEATHER_SPREAD})"
+    uses = _donors(blocks, draws, season_blocks, seed).groupBy(*_BLOCK)
+    uses = uses.agg(*exprs("collect_list(struct(draw_no, target_block, target_hours, weight)) AS uses"))
     return (
-        _history(recorded, blocks, season_blocks)
-        .join(_donors(blocks, draws, season_blocks, seed), _BLOCK)
+        _history(recorded, blocks.join(uses, _BLOCK, "left"), season_blocks, draws)
+        .selectExpr("* EXCEPT (uses)", "inline(uses)")
         .where("hour < target_hours")
-        .groupBy("case_id", "draw_no", "target_block", "hour", "kind", "series", "zone_no")
+        .groupBy(*_SEASON, "draw_no", "target_block", "hour", "zone_no")
         .agg(*exprs("max(normal) AS normal", "sum(weight * (value - normal)) AS anomaly", "max(days) AS sample_days"))
         .selectExpr("*", f"greatest(0D, normal * (1 + {surprise} / sqrt(greatest(sample_days, 1))) + anomaly) AS drawn")
         .selectExpr(
@@ -89,20 +92,25 @@ def synthetic_shortfalls(years: DataFrame, resources: DataFrame) -> DataFrame:
     )
 
 
-def _history(recorded: DataFrame, blocks: DataFrame, season_blocks: int) -> DataFrame:
+def _history(recorded: DataFrame, blocks: DataFrame, season_blocks: int, draws: int) -> DataFrame:
     """Every hour of every series with its ``value`` and its ``normal``, the season's mean at that time of day.
 
     An empty factor was recorded as no output, as in the screening of real years. An hour that a series lacks takes
     the normal value, and a time of day that it never has takes the mean level of the series.
+
+    Whole blocks are gathered by series and season, with the ``uses`` that the draws make of them. Donors come from
+    their target's season, so no single hour is shuffled from here on.
     """
-    series, cycle = [*_SERIES, "zone_no"], over([*_SERIES, f"block div {season_blocks}", f"hour % {HOURS_PER_DAY}"])
+    series, cycle = [*_SERIES, "zone_no"], over([*_SEASON, f"hour % {HOURS_PER_DAY}"])
     return (
         recorded.groupBy(*series)
         .agg(*exprs("round(avg(level), 9) AS mean_level"))
         .join(blocks, CASE)
         .join(recorded.hint("merge"), [*series, "weather_year", "block"], "left")
+        .selectExpr("*", f"block div {season_blocks} AS season")
+        .transform(portioned, *_SEASON, growth=draws)
         .selectExpr("*", "explode(sequence(0, hours - 1)) AS hour")
-        .selectExpr(*series, "weather_year", "block", "hour", "mean_level", "try_element_at(by_hour, hour) AS real")
+        .selectExpr(*series, "season", "uses", "hour", "mean_level", "try_element_at(by_hour, hour) AS real")
         .selectExpr("*", f"coalesce(avg(real) {cycle}, mean_level) AS normal", f"count(real) {cycle} AS days")
         .selectExpr("*", "coalesce(real, normal) AS value")
     )

@@ -133,3 +133,8 @@ def test_the_results_of_one_year_are_written_by_more_tasks_as_the_texts_grow(spa
 def test_flows_and_storage_moves_reach_their_zones_in_bundles(spark, case_dir, shuffles):
     moved = shuffles(QUERIES["coupled_unserved_energy"](spark, case_dir))
     assert not [columns for columns in moved if {"ts", "zone_no"} <= columns]
+
+
+def test_years_are_drawn_without_shuffling_single_hours(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["synthetic_weather_years"](spark, case_dir))
+    assert not [columns for columns in moved if "hour" in columns]
