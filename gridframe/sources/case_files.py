@@ -14,8 +14,10 @@ from gridframe.keys import CASE
 from gridframe.operators.joins import stacked
 from gridframe.operators.rows import first_rows
 from gridframe.sources import layout
-from gridframe.sources.csv_lines import explode_cells, explode_lines, scan_texts
+from gridframe.sources.byte_ranges import with_text
+from gridframe.sources.csv_lines import explode_cells, explode_lines
 from gridframe.sources.file_tasks import matching_folders
+from gridframe.sources.filesystem import root_of
 from gridframe.sources.tables import SCHEMAS
 from gridframe.workspace import concurrently, materialize
 
@@ -233,19 +235,18 @@ def unreadable_numbers(lines: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _folder_texts(folders: DataFrame, case_dirs: Sequence[str], paths: Mapping[str, str]) -> DataFrame:
-    """The text of every file that is present. The listing decides that, since a scan overlooks files without lines."""
+    """The text of every file that is present, in blocks. Spark's own readers would list them all in one process."""
+    files = folders.selectExpr("case_id", "folder", "explode(present) AS found").selectExpr(
+        "case_id", "concat(folder, '/', found) AS path", f"{recode('found', paths)} AS file_path"
+    )
 
-    def plain(path: str) -> str:
-        return f"regexp_replace({path}, '/+', '/') AS path"
+    def below(root: str) -> DataFrame:
+        own = files.where(f"startswith(path, {literal(root)})")
+        return with_text(own.selectExpr(*FILE, f"substr(path, {len(root) + 1}) AS path"), root)
 
-    names = ",".join(path.rpartition("/")[2] for path in paths)
-    blocks = scan_texts(folders.sparkSession, case_dirs, f"{{{names}}}").selectExpr("* EXCEPT (path)", plain("path"))
-    return (
-        folders.selectExpr("case_id", "folder", "explode(present) AS found")
-        .selectExpr("case_id", plain("concat(folder, '/', found)"), f"{recode('found', paths)} AS file_path")
-        .join(blocks, "path", "left")
-        .fillna({"lines_before": 0, "csv_text": ""})
-        .selectExpr("* EXCEPT (path)", "1 AS revision", _WIDE)
+    roots = sorted({root_of(folders.sparkSession, pattern) for pattern in case_dirs})
+    return stacked(*map(below, roots)).selectExpr(
+        *FILE, "lines_before", r"concat(csv_text, '\n') AS csv_text", "1 AS revision", _WIDE
     )
 
 

@@ -1,6 +1,7 @@
 """Plain file access on shared storage, for the files that Spark's writers cannot name themselves."""
 
 import os
+import re
 import uuid
 from collections.abc import Iterable
 from urllib.parse import quote, urlsplit
@@ -27,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def root_of(spark: SparkSession, path: str) -> str:
+    """The scheme and host with which ``path`` begins once it is ``qualified``, and the slash after them."""
+    return re.match(r"[^:]+:(//[^/]*)?", qualified(spark, path))[0] + "/"
+
+
 class Folder:
     """A folder given by a qualified path. Its methods take paths relative to it."""
 
@@ -111,4 +117,4 @@ class Folder:
     def _full(self, path: str) -> str:
         if ".." in path.split("/"):
             raise ValueError(f"The path {path} leads out of {self._base}.")
-        return f"{self._base}/{path}" if path else self._base
+        return f"{self._base.rstrip('/')}/{path}" if path else self._base

@@ -20,7 +20,7 @@ from gridframe.sources.tables import read_table
 from gridframe.sources.wide_csv import wide_lines
 from tests.plans import plan_of, steps_above
 from tests.small_cases import Cases
-from tests.tables import frame, hour, settings
+from tests.tables import frame, hour, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -142,3 +142,12 @@ def test_years_are_drawn_without_shuffling_single_hours(spark, case_dir, shuffle
 
 def test_curtailment_shuffles_no_single_hours(spark, case_dir, shuffles):
     assert not [columns for columns in shuffles(QUERIES["curtailment"](spark, case_dir)) if "ts" in columns]
+
+
+def test_case_folders_are_read_without_a_listing_in_one_process(spark, tmp_path, monkeypatch):
+    file = tmp_path / "case_7" / SHEET_PATHS["demand"]
+    file.parent.mkdir(parents=True)
+    file.write_bytes(b"a,b\r\n\r\n1,2\r")
+    monkeypatch.delattr(type(spark.read), "text")
+    lines = RawCases.from_folders(spark, [f"{tmp_path}/*"]).lines
+    assert rows_of(lines, "case_id", "row_idx", "cells") == [(7, 0, ["a", "b"]), (7, 1, ["1", "2"])]
