@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.calendar import HOURS_PER_DAY
 from gridframe.functions.expressions import UP_TO_CURRENT, exprs, literal, over
 from gridframe.keys import SERIES
+from gridframe.operators.bundles import regrouped
 from gridframe.operators.joins import lookup
 from gridframe.operators.sequences import beyond_blocks, overlapping_blocks, shifted
 from gridframe.sources.layout import DEMAND_PREFIX, TIME_INDEX_HEADER
@@ -19,6 +20,7 @@ HABITUAL_RESTS = 3
 REST_FACTOR = 3
 
 _BLOCK = [*SERIES, "block"]
+_IN_CONTEXT = ["row_idx", "cell_value", "opens", "step", "expected_value", "equal_hours"]
 _SCORED = f"""if(sheet = 'demand', startswith(series, {literal(DEMAND_PREFIX)}), series <> {literal(TIME_INDEX_HEADER)})
               AND sheet IN ('demand', 'variability', 'budget') AND cell_value IS NOT NULL"""
 
@@ -31,7 +33,8 @@ def anomaly_scores(cells: DataFrame, block_rows: int = 4096) -> DataFrame:
     Both norms are robust, so a fault does not hide itself. A constant series is never stuck, and availability may
     rest at zero or one for a day, or for a few times as long as it usually does.
     """
-    context = _without_rests(materialize(_with_stretches(materialize(_context(cells.where(_SCORED), block_rows)))))
+    stretches = materialize(_with_stretches(_context(cells.where(_SCORED), block_rows)))
+    context = _without_rests(regrouped(stretches, SERIES, *_IN_CONTEXT))
     return context.join(lookup(normal_behaviour(context)), SERIES).selectExpr(
         *SERIES,
         "row_idx",
@@ -73,7 +76,8 @@ def _context(cells: DataFrame, block_rows: int) -> DataFrame:
     by_row = over(_BLOCK, "row_idx")
     neighbours = {"before_2": -2, "before": -1, "after": 1, "after_2": 2}
     return (
-        overlapping_blocks(cells, 2, block_rows)
+        overlapping_blocks(cells.selectExpr(*SERIES, "row_idx", "cell_value"), 2, block_rows)
+        .transform(regrouped, _BLOCK, "row_idx", "cell_value")
         .selectExpr("*", *(f"{shifted('cell_value', rows, by_row)} AS {name}" for name, rows in neighbours.items()))
         .selectExpr("*", "is_own AND NOT before <=> cell_value AS opens")
         .selectExpr("*", "if(is_own AND NOT after <=> cell_value, row_idx, NULL) AS closing")

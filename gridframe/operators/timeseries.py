@@ -21,7 +21,7 @@ from gridframe.functions.calendar import (
     year_range,
 )
 from gridframe.functions.expressions import WHOLE_GROUP, exprs, literal, one_of, over
-from gridframe.keys import CASE, CASE_YEAR, HOUR, ZONE, ZONE_HOUR
+from gridframe.keys import CASE, CASE_YEAR, HOUR, SERIES, ZONE, ZONE_HOUR
 from gridframe.operators.bundles import bundled, unbundled
 from gridframe.operators.lookups import attach_regulation_fraction
 from gridframe.sources.layout import DEMAND_PREFIX, LOAD_PREFIX
@@ -95,9 +95,12 @@ def slice_series(cells: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     blocks = salts_between(f"start_row div {HOURS_PER_WEEK}", f"end_row div {HOURS_PER_WEEK}")
     years = calendar.selectExpr("*", f"explode({blocks}) AS block")
+    varying = ["row_idx", *(name for name in cells.columns if name not in (*SERIES, "col_idx", "row_idx"))]
+    bundles = bundled(cells.selectExpr("*", f"pmod(row_idx div {HOURS_PER_WEEK}, {WEEK_SALTS}) AS block"), *varying)
     return (
-        cells.selectExpr("*", f"pmod(row_idx div {HOURS_PER_WEEK}, {WEEK_SALTS}) AS block")
+        portioned(bundles, "case_id", "block")
         .join(years.hint("merge"), ["case_id", "block"])
+        .transform(unbundled, *varying)
         .where("row_idx BETWEEN start_row AND end_row")
         .selectExpr(
             "* EXCEPT (block, start_row, end_row, first_ts, last_ts)",

@@ -151,3 +151,8 @@ def test_case_folders_are_read_without_a_listing_in_one_process(spark, tmp_path,
     monkeypatch.delattr(type(spark.read), "text")
     lines = RawCases.from_folders(spark, [f"{tmp_path}/*"]).lines
     assert rows_of(lines, "case_id", "row_idx", "cells") == [(7, 0, ["a", "b"]), (7, 1, ["1", "2"])]
+
+
+def test_scoring_shuffles_no_single_cells(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["series_anomaly_scores"](spark, case_dir))
+    assert not [columns for columns in moved if "cell_value" in columns]
