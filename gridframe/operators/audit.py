@@ -8,7 +8,7 @@ from gridframe.functions.calendar import whole_hours_between
 from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs, literal, over
 from gridframe.functions.numeric import exceeds, positive_part, snap, total
 from gridframe.keys import CASE_YEAR, HOUR, LINE, LINE_HOUR, UNIT, UNIT_HOUR, UNIT_YEAR, ZONE_HOUR
-from gridframe.operators.bundles import regrouped
+from gridframe.operators.bundles import by_week, regrouped
 from gridframe.operators.fleet import MINUTES_PER_HOUR
 from gridframe.operators.joins import lookup, stacked
 from gridframe.operators.schedule import ROUTE
@@ -20,7 +20,7 @@ FLOW_EXCESS = snap("greatest(0D, mw - forward_mw, -mw - reverse_mw)")
 def area_balance(schedule: DataFrame, known: DataFrame, inputs: DataFrame) -> DataFrame:
     """Supply, storage and trade against demand in every zone, for the hours in which the case has a schedule.
 
-    A line has one route per end, so a single join books its flow in both zones, and a single shuffle by hour serves
+    A line has one route per end, so a single join books its flow in both zones, and a single shuffle by week serves
     to add up the schedule and the demand and must-run availability in ``inputs``, and to tell if the hour was solved.
     """
     ends = """if(quantity = 'flow',
@@ -31,8 +31,8 @@ def area_balance(schedule: DataFrame, known: DataFrame, inputs: DataFrame) -> Da
     )
     return (
         stacked(booked, inputs.selectExpr(*ZONE_HOUR, "demand_mw", "available_mw"))
-        .repartition(*HOUR)
-        .groupBy(*ZONE_HOUR)
+        .transform(by_week, "mw", "demand_mw", "available_mw")
+        .groupBy(*ZONE_HOUR, "week")
         .agg(
             *exprs(
                 snap(total("mw", "quantity = 'output'")) + " AS generation_mw",
@@ -43,10 +43,10 @@ def area_balance(schedule: DataFrame, known: DataFrame, inputs: DataFrame) -> Da
                 "count(mw) > 0 AS scheduled",
             )
         )
-        .selectExpr("*", f"max(scheduled) {over(HOUR)} AS solved")
+        .selectExpr("*", f"max(scheduled) {over([*HOUR, 'week'])} AS solved")
         .where("solved AND demand_mw IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (scheduled, solved)",
+            "* EXCEPT (week, scheduled, solved)",
             f"{snap('generation_mw + must_run_mw + storage_mw + import_mw - demand_mw')} AS residual_mw",
         )
     )

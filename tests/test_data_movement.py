@@ -156,3 +156,7 @@ def test_case_folders_are_read_without_a_listing_in_one_process(spark, tmp_path,
 def test_scoring_shuffles_no_single_cells(spark, case_dir, shuffles):
     moved = shuffles(QUERIES["series_anomaly_scores"](spark, case_dir))
     assert not [columns for columns in moved if "cell_value" in columns]
+
+
+def test_the_area_balance_shuffles_no_single_hours(spark, case_dir, shuffles):
+    assert not [columns for columns in shuffles(QUERIES["area_balance"](spark, case_dir)) if "ts" in columns]
