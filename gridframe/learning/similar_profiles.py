@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.expressions import exprs, over
 from gridframe.keys import CASE
+from gridframe.operators.bundles import regrouped
 from gridframe.workspace import materialize
 
 # Profiles that correlate at 0.95 share one of these bands with a chance of 99.96 percent, unrelated ones of 0.6.
@@ -31,6 +32,7 @@ _LACKING_SHARE = 0.01
 _LOSABLE_VARIANCE = 0.15
 
 _PROFILE = ["case_id", "series"]
+_CHUNK = ["case_id", "chunk"]
 _TILE_PAIR = ["case_id", "tile_a", "tile_b"]
 _IN_FULL = "'patchy' IN (tile_a.sort, tile_b.sort) OR tile_a.sort = 'longer' AND tile_b.sort = 'longer'"
 
@@ -53,9 +55,12 @@ def correlated_pairs(
         yield pa.record_batch({**pairs, "hours": sums[0, kept], "correlation": correlations[kept]})
 
     cells = profiles.where("cell_value IS NOT NULL")
+    cells = cells.selectExpr(*_PROFILE, "row_idx", "cell_value", f"row_idx div {tile_rows} AS chunk")
+    cells = regrouped(cells, _CHUNK, "row_idx", "cell_value")
     pieces = materialize(
-        cells.join(_row_usage(cells).hint("merge"), ["case_id", "row_idx"])
-        .groupBy(*_PROFILE, "usual_count", *exprs(f"row_idx div {tile_rows} AS chunk"))
+        cells.join(_row_usage(cells).hint("merge"), _CHUNK)
+        .selectExpr("* EXCEPT (rare_rows)", "NOT array_contains(rare_rows, row_idx) AS is_usual")
+        .groupBy(*_PROFILE, "usual_count", "chunk")
         .agg(*exprs("collect_list(struct(row_idx, cell_value, is_usual)) AS cells"))
     )
     signed = materialize(_signed_profiles(pieces, min_hours, tile_profiles))
@@ -75,12 +80,14 @@ def correlated_pairs(
 
 
 def _row_usage(cells: DataFrame) -> DataFrame:
-    """Whether each row ``is_usual``: over half as full as the fullest, and the case's count of such rows."""
+    """Per chunk its ``rare_rows``, at most half as full as the fullest, and the case's count of the usual ones."""
     return (
-        cells.groupBy("case_id", "row_idx")
+        cells.groupBy(*_CHUNK, "row_idx")
         .count()
-        .selectExpr("case_id", "row_idx", f"2 * count > max(count) {over(CASE)} AS is_usual")
+        .selectExpr(*_CHUNK, "row_idx", f"2 * count > max(count) {over(CASE)} AS is_usual")
         .selectExpr("*", f"count_if(is_usual) {over(CASE)} AS usual_count")
+        .groupBy(*_CHUNK, "usual_count")
+        .agg(*exprs("collect_list(row_idx) FILTER (WHERE NOT is_usual) AS rare_rows"))
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.keys import CASE
 from gridframe.operators import adequacy, attributes, dispatch, fleet, lookups, network, timeseries, validation
-from gridframe.operators.joins import lookup
 from gridframe.sources.cell_buckets import FLEET_BUCKETS
 from gridframe.sources.tables import Tables, table_path
 from gridframe.workspace import materialize, materialize_all
@@ -192,7 +191,8 @@ class GridModel:
     def renewable_profiles(self) -> DataFrame:
         """The variability cells of wind, solar and rooftop units over the whole file, with no calendar."""
         names = self.resources.where("kind IN ('vre', 'must_run')").selectExpr("case_id", "resource AS series")
-        return self.cells.where("sheet = 'variability'").join(lookup(names), ["case_id", "series"], "left_semi")
+        owned = timeseries.with_owners(self.cells.where("sheet = 'variability'"), names.distinct())
+        return owned.selectExpr(*self.cells.columns)
 
     @cached_property
     def inputs(self) -> DataFrame:

@@ -160,3 +160,9 @@ def test_scoring_shuffles_no_single_cells(spark, case_dir, shuffles):
 
 def test_the_area_balance_shuffles_no_single_hours(spark, case_dir, shuffles):
     assert not [columns for columns in shuffles(QUERIES["area_balance"](spark, case_dir)) if "ts" in columns]
+
+
+def test_profiles_are_cut_into_pieces_without_shuffling_single_cells(spark, case_dir, shuffles):
+    pairs = QUERIES["correlated_renewable_pairs"](spark, case_dir)
+    assert not [columns for columns in shuffles(pairs) if "cell_value" in columns]
+    assert rows_of(pairs) == [(1, "more wind", "wind", 48, 1)]
