@@ -12,13 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import exprs, over
 from gridframe.functions.numeric import exceeds, positive_part, total
 from gridframe.keys import CASE_WEEK, HOUR, ZONE_HOUR, ZONE_YEAR
+from gridframe.operators.bundles import by_week
 from gridframe.operators.joins import stacked
 from gridframe.operators.schedule import ROUTE
-from gridframe.workspace import spread
 
 # The mixes of a large grid are worked out for as many origins at a time as make this many numbers.
 MIX_ENTRIES = 1 << 23
@@ -61,7 +60,7 @@ def _zone_balances(schedule: DataFrame, known: DataFrame, inputs: DataFrame) ->
     )
     given = inputs.selectExpr(*ZONE_HOUR, "zone_no AS sender", "demand_mw", "available_mw")
     return (
-        spread(stacked(booked, given).selectExpr("*", f"{week_of('ts')} AS week"), *CASE_WEEK)
+        by_week(stacked(booked, given), "mw", "unserved_mw", "demand_mw", "available_mw")
         .groupBy(*CASE_WEEK, "ts", "zone_no", "sender")
         .agg(
             *exprs(

@@ -166,3 +166,7 @@ def test_profiles_are_cut_into_pieces_without_shuffling_single_cells(spark, case
     pairs = QUERIES["correlated_renewable_pairs"](spark, case_dir)
     assert not [columns for columns in shuffles(pairs) if "cell_value" in columns]
     assert rows_of(pairs) == [(1, "more wind", "wind", 48, 1)]
+
+
+def test_tracing_shuffles_no_single_hours(spark, case_dir, shuffles):
+    assert not [columns for columns in shuffles(QUERIES["zone_supply_tracing"](spark, case_dir)) if "ts" in columns]
