@@ -116,8 +116,8 @@ def regulation_headroom(
     )
     installed = members.groupBy("case_id").agg(*exprs(f"sum({positive_part('capacity_mw')}) AS installed_mw"))
     return (
-        stacked(used, withheld)
-        .groupBy(*HOUR)
+        by_week(stacked(used, withheld), "used_mw", "withheld_mw")
+        .groupBy(*HOUR, "week")
         .agg(*exprs(f"sum(used_mw) + {total('withheld_mw')} AS taken_mw"))
         .where("taken_mw IS NOT NULL")
         .join(requirement, HOUR)

@@ -170,3 +170,8 @@ def test_profiles_are_cut_into_pieces_without_shuffling_single_cells(spark, case
 
 def test_tracing_shuffles_no_single_hours(spark, case_dir, shuffles):
     assert not [columns for columns in shuffles(QUERIES["zone_supply_tracing"](spark, case_dir)) if "ts" in columns]
+
+
+def test_used_and_withheld_capacity_reach_their_hour_in_bundles(spark, case_dir, shuffles):
+    moved = shuffles(QUERIES["regulation_headroom"](spark, case_dir))
+    assert [columns for columns in moved if {"used_mw_run", "withheld_mw_run"} <= columns]
