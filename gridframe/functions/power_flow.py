@@ -1,13 +1,18 @@
 """Lossless transport of power over one case's lines in one hour: the small kernel behind the trade operators."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
 # Amounts below this many MW are rounding residue and open no path.
 _RESIDUE_MW = 1e-9
 
+# A stranded zone counts as seen by every later search.
+_STRANDED = np.iinfo(np.int64).max
+
 
 class Grid:
     """Zones joined by lines. Line i has arc 2i in its forward direction and arc 2i + 1 in reverse.
@@ -82,3 +87,113 @@ class Grid:
                 queue.append(neighbour)
         stranded.update(queue)
         return None, []
+
+
+class GridHours(NamedTuple):
+    """Some hours of one grid, whose zones are numbered from 0.
+
+    ``ends`` and ``limits`` have a row per line: start and end zone, forward and reverse limit. ``yielding`` marks
+    zones. The others have a row per hour: each zone's ``need``, and the ``origins`` and MW ``offered``, in turn.
+    """
+
+    ends: np.ndarray
+    limits: np.ndarray
+    yielding: np.ndarray
+    need: np.ndarray
+    origins: np.ndarray
+    offered: np.ndarray
+
+
+def hourly_flows(grids: Sequence[GridHours]) -> list[np.ndarray]:
+    """For each grid, the flows of ``Grid.serve`` by hour and line. All hours take their next path at the same time."""
+    parts, zone_count = [], 0
+    for ends, limits, yielding, need, origins, offered in grids:
+        hours, zones = need.shape
+        firsts = np.arange(zone_count, zone_count := zone_count + need.size, zones)[:, None]
+        repeated = (limits[None].repeat(hours, axis=0), yielding[None].repeat(hours, axis=0))
+        parts.append((firsts.repeat(zones), firsts + ends.ravel(), *repeated, need, firsts + origins, offered))
+    hour_of, tails, limits, yielding, need, origins, offered = (np.concatenate(part, axis=None) for part in zip(*parts))
+    flows = _Hours(hour_of, tails, limits).serve(need, origins, offered, yielding)
+    shapes = [(len(grid.need), len(grid.ends)) for grid in grids]
+    pieces = np.split(flows, np.cumsum([hours * lines for hours, lines in shapes]))
+    return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+
+
+class _Hours:
+    """Many hours as one network, in which each has zones and arcs of its own. An hour is named by its first zone."""
+
+    def __init__(self, hour_of: np.ndarray, tails: np.ndarray, limits: np.ndarray):
+        self._hour_of, self._limits, self._room = hour_of, limits, limits.copy()
+        self._tails, self._heads = tails, tails[np.arange(len(tails)) ^ 1]
+        self._arcs, self._degrees = tails.argsort(kind="stable"), np.bincount(tails, minlength=len(hour_of))
+        self._arcs_end = self._degrees.cumsum()
+        self._came_by, self._seen_by, self._targets = np.zeros((3, len(hour_of)), np.int64)
+
+    def serve(self, need: np.ndarray, origins: np.ndarray, offered: np.ndarray, yielding: np.ndarray) -> np.ndarray:
+        self._send(origins, offered, need)
+        need[yielding] = 0.0
+        givers = (yielding & (self._needy_zones(need)[self._hour_of] > 0)).nonzero()[0]
+        arcs = self._arcs_from(givers)
+        gains = iter((self._room[arcs] - self._limits[arcs]).tolist())
+        self._send(givers, np.array([sum(islice(gains, count), 0.0) for count in self._degrees[givers].tolist()]), need)
+        return self._limits[::2] - self._room[::2]
+
+    def _send(self, origins: np.ndarray, offered: np.ndarray, need: np.ndarray) -> None:
+        """Use up ``need`` and room. ``turns`` holds the offer that each unfinished hour has come to."""
+        origins, offered = origins[offered > _RESIDUE_MW], offered[offered > _RESIDUE_MW]
+        hours, needy, sent = self._hour_of[origins], self._needy_zones(need), np.zeros(len(offered))
+        turns, is_last = np.diff(hours, prepend=-1).nonzero()[0], np.diff(hours, append=-1) != 0
+        self._seen_by[:] = search = 0
+        while len(turns := turns[needy[hours[turns]] > 0]):
+            targets = self._nearest(origins[turns], need, search := search + 1)
+            found = targets >= 0
+            senders, targets = turns[found], targets[found]
+            wanted = np.minimum(offered[senders] - sent[senders], need[targets])
+            amounts = self._carry(origins[senders], targets, wanted)
+            sent[senders] += amounts
+            need[targets] -= amounts
+            needy[hours[senders]] -= ~(need[targets] > _RESIDUE_MW)
+            done = ~(found & (offered[turns] - sent[turns] > _RESIDUE_MW))
+            turns = (turns + done)[~(done & is_last[turns])]
+
+    def _nearest(self, origins: np.ndarray, need: np.ndarray, search: int) -> np.ndarray:
+        """The closest zone in need for each of ``origins``, or -1, in which case all that it reaches is stranded."""
+        hour_of, targets = self._hour_of, self._targets
+        targets[hour_of[origins]] = -1
+        zones, passed = origins[self._seen_by[origins] < search], []
+        while len(zones):
+            self._seen_by[zones] = search
+            # Of several values for one place the last is kept, so they are assigned backwards and the first wins.
+            hits = zones[need[zones] > _RESIDUE_MW][::-1]
+            targets[hour_of[hits]] = hits
+            passed.append(zones[targets[hour_of[zones]] < 0])
+            arcs = self._arcs_from(passed[-1])
+            arcs = arcs[(self._room[arcs] > _RESIDUE_MW) & (self._seen_by[self._heads[arcs]] < search)]
+            zones = self._heads[arcs]
+            self._came_by[zones[::-1]] = arcs[::-1]
+            zones = zones[self._came_by[zones] == arcs]
+        zones = np.concatenate([zones, *passed])
+        self._seen_by[zones[targets[hour_of[zones]] < 0]] = _STRANDED
+        return targets[hour_of[origins]]
+
+    def _carry(self, origins: np.ndarray, zones: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """Move as much of ``amounts`` to ``zones`` as the paths of the last search have room for, and return that."""
+        paths, steps = np.arange(len(zones)), []
+        while (away := zones != origins[paths]).any():
+            paths, arcs = paths[away], self._came_by[zones[away]]
+            amounts[paths] = np.minimum(amounts[paths], self._room[arcs])
+            steps.append((paths, arcs))
+            zones = self._tails[arcs]
+        if steps:
+            paths, arcs = map(np.concatenate, zip(*steps))
+            self._room[arcs] -= amounts[paths]
+            self._room[arcs ^ 1] += amounts[paths]
+        return amounts
+
+    def _arcs_from(self, zones: np.ndarray) -> np.ndarray:
+        degrees = self._degrees[zones]
+        shifts = (self._arcs_end[zones] - degrees.cumsum()).repeat(degrees)
+        return self._arcs[shifts + np.arange(len(shifts))]
+
+    def _needy_zones(self, need: np.ndarray) -> np.ndarray:
+        return np.bincount(self._hour_of[need > _RESIDUE_MW], minlength=len(need))

@@ -5,6 +5,8 @@ only in shortage, one after another by name. Their levels are clamped at both en
 so Spark packs the margins of one zone and one weather year into an array and a small loop walks it.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from gridframe.functions.expressions import BEFORE_CURRENT, UP_TO_CURRENT, exprs
 from gridframe.functions.numeric import exceeds, positive_part, snap
 from gridframe.keys import ZONE, ZONE_HOUR, ZONE_YEAR
 from gridframe.operators.joins import lookup
+from gridframe.operators.runs import RUN, Run, dealt, in_weeks, map_each, merged, runs_where
 from gridframe.workspace import materialize
 
 _RATINGS = ("capacity_mw", "energy_mwh", "eff_in", "eff_out")
@@ -80,21 +83,21 @@ def unserved_with_storage(margins: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def storage_schedule(margins: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each store's hourly ``mw``: positive while it charges, negative while it discharges. Idle hours give no row."""
+    """Each store's weekly runs, from those of its zone's margin: positive while it charges, else negative.
 
-    @F.pandas_udf("array<double>")
-    def hourly_use(years: pd.Series, fleets: pd.Series) -> pd.Series:
-        return pd.Series([_operate(year, fleet)[0] for year, fleet in zip(years, fleets)], dtype=object)
+    Idle hours are left out.
+    """
 
-    return (
-        _zone_years(margins)
-        .join(_fleets(stores), ZONE)
-        .select(*ZONE_YEAR, "hours", "stores", hourly_use("hours.margin_mw", "stores").alias("moves"))
-        .selectExpr("*", "posexplode_outer(moves) AS (position, mw)")
-        .where("mw <> 0")
-        .selectExpr("*", "hours[position % size(hours)].ts AS ts", "stores[int(position div size(hours))] AS store")
-        .selectExpr(*ZONE_HOUR, "store.resource", "mw")
-    )
+    def schedule(weeks: list[Run], fleet: list[tuple]) -> Iterator[tuple]:
+        hours, year = merged(weeks)
+        moves, _ = _operate(year, [dict(zip(_RATINGS, ratings)) for _, *ratings in fleet])
+        for (resource, *_), mw in zip(fleet, moves.reshape(len(fleet), len(hours))):
+            for week in in_weeks(hours[mw != 0], mw[mw != 0]):
+                yield resource, *week
+
+    years = dealt(margins, *ZONE).groupBy(*ZONE_YEAR).agg(*exprs(f"{runs_where()} AS weeks"))
+    stocked = years.join(_fleets(stores), ZONE)
+    return map_each(stocked, ZONE_YEAR, ["weeks", "stores"], schedule, f"resource string, week bigint, {RUN}")
 
 
 def working(stores: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def _fleets(stores: DataFrame) -> DataFrame:
     return lookup(working(stores).groupBy(*ZONE).agg(*exprs(by_name)))
 
 
-def _operate(year: np.ndarray, stores: np.ndarray) -> tuple[np.ndarray, float]:
+def _operate(year: np.ndarray, stores: Iterable[dict]) -> tuple[np.ndarray, float]:
     """All hourly moves of the first store, then of the second and so on, and the energy left at the end of the year."""
     margins, moves, remaining = year.tolist(), [], 0.0
     for store in stores:

@@ -2,10 +2,11 @@
 
 Each hour of each case is a small network-flow problem of its own. Spark gathers the hour's zones or offers into one
 row and settles the hours in which trade can change nothing. The others are grouped by week with the case's lines, so a
-grid crosses into Python once for up to 168 hours, and ``Grid.serve`` solves each exactly.
+grid crosses into Python once for up to 168 hours, and ``Grid.serve`` solves each exactly. Line flows are wanted for
+every hour, so there the hours stay in weekly arrays and ``hourly_flows`` solves thousands of them side by side.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,20 +15,23 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.calendar import week_of
 from gridframe.functions.expressions import exprs
-from gridframe.functions.numeric import TOLERANCE, positive_part, snap, total
-from gridframe.functions.power_flow import Grid
+from gridframe.functions.numeric import TOLERANCE, positive_part, snap, snapped, total
+from gridframe.functions.power_flow import Grid, GridHours, hourly_flows
 from gridframe.keys import CASE, CASE_YEAR, HOUR
 from gridframe.operators.joins import lookup, stacked
-from gridframe.operators.topology import ordered_lines
+from gridframe.operators.runs import RUN, all_hours, dealt, map_together
+from gridframe.operators.topology import LINE_NUMBERS, ordered_lines
 from gridframe.workspace import materialize_all, spread
 
 _RESERVE_NODE = 0
-_ONCE_PER_ZONE = "coalesce(merit_rank, 1) = 1"
 _WEEK = [*CASE_YEAR, "week"]
 
 # An hour's problem, as flat arrays: (zone, MW), then (cost, zone, MW), and optionally further lines of that hour alone.
 _PROBLEM = ("needs", "offers", "feeders")
 
+# Weeks are solved side by side until their hours hold this many offers and lines, which bounds a task's arrays.
+_SOLVED_AT_ONCE = 1 << 19
+
 
 def unserved_with_trade(margins: DataFrame, lines: DataFrame) -> DataFrame:
     """Each hour's unserved power with isolated zones, with trade within line limits, and with unlimited trade."""
@@ -116,39 +120,79 @@ def cost_with_trade(dispatch: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def least_cost_flows(offers: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """The non-zero line flows with which the real units serve as much load as they can, at the least cost.
+    """Each line's weekly run of the non-zero flows with which ``weekly_offers`` serve most load, at the least cost.
 
     Rooftop surplus is sent first and units without a cost last. Demand that stays unmet remains in its own zone. Scarce
     imports go first to the zones without any of ``stores``, since the others may help themselves, and then to the
     nearest zone and the lowest zone number. Line numbers play no part.
     """
 
-    def route(hours: pa.Table, case_lines: pa.Table) -> pa.Table:
-        case_lines, packed = ordered_lines(case_lines)
-        stocked = set(case_lines["stocked"].combine_chunks().flatten().to_pylist())
-        flows = np.array([flows for _, _, flows in _solve(hours, packed, stocked)]).reshape(len(hours), len(case_lines))
-        hour, line = np.nonzero(flows)
-        columns = {name: hours[name].take(hour) for name in HOUR}
-        columns |= {name: case_lines[name].take(line) for name in ("line_name", "from_zone", "to_zone")}
-        return pa.table(columns | {"mw": flows[hour, line]})
-
-    surplus = _gathered("double('-Infinity'), zone_no, surplus_mw", f"{_ONCE_PER_ZONE} AND surplus_mw > 0")
-    supply = _gathered("coalesce(marginal_cost, double('Infinity')), zone_no, offer_mw", "kind <> 'unserved'")
-    hours = offers.groupBy(*HOUR).agg(
-        *exprs(f"{_gathered('zone_no, net_mw', _ONCE_PER_ZONE)} AS needs", f"concat({surplus}, {supply}) AS offers")
-    )
+    def route(weeks: Iterable[tuple[list, list]]) -> Iterator[list[tuple]]:
+        for portion in _in_portions((case_lines, *_week_problem(zones, case_lines)) for zones, case_lines in weeks):
+            for (case_lines, hours, _), flows in zip(portion, hourly_flows([problem for *_, problem in portion])):
+                used = zip(case_lines, flows.T, flows.T != 0, flows.any(axis=0))
+                yield [(name, start, end, hours[at], mw[at]) for (start, end, _, _, name, *_), mw, at, on in used if on]
+
+    costs = "transform(units, unit -> if(unit.kind = 'unserved', NULL, nvl(unit.marginal_cost, double('Infinity'))))"
+    zone = f"struct(zone_no, ts_run, demand_mw_run, must_run_mw_run, {costs} AS costs, offers) AS zone"
+    weeks = dealt(offers.selectExpr(*_WEEK, zone), *_WEEK).groupBy(*_WEEK).agg(*exprs("collect_list(zone) AS zones"))
     for end in ("from_zone", "to_zone"):
         stocked_ends = stores.selectExpr("case_id", f"zone_no AS {end}", f"zone_no AS stocked_{end}").distinct()
         lines = lines.join(stocked_ends, ["case_id", end], "left")
-    lines = lines.selectExpr("*", "array_compact(array(stocked_from_zone, stocked_to_zone)) AS stocked")
-    hours, lines = materialize_all(hours.where("size(needs) > 2"), lines)
-    shape = hours.selectExpr(*HOUR, "'' AS line_name", "0 AS from_zone", "0 AS to_zone", "0D AS mw")
-    return _week_by_week(hours, lines, route, shape)
+    line = f"struct({', '.join(LINE_NUMBERS)}, line_name, stocked_from_zone, stocked_to_zone)"
+    grids = lines.groupBy(*CASE).agg(*exprs(f"sort_array(collect_list({line})) AS lines"))
+    weekly_grids = grids.join(offers.select(*_WEEK).distinct().toDF(*_WEEK), CASE)
+    problems = weeks.where("size(zones) > 1").join(lookup(weekly_grids), _WEEK)
+    made = f"line_name string, from_zone int, to_zone int, {RUN}"
+    return map_together(problems, _WEEK, ["zones", "lines"], route, made)
 
 
 def net_exports(flows: DataFrame) -> DataFrame:
-    """Each flow twice: as ``mw`` that leaves its start zone, and negated for its end zone."""
-    return flows.selectExpr(*HOUR, "stack(2, from_zone, mw, to_zone, -mw) AS (zone_no, mw)")
+    """Each run of flows twice: as it leaves its start zone, and negated for its end zone."""
+    ends = "stack(2, from_zone, mw_run, to_zone, transform(mw_run, mw -> -mw)) AS (zone_no, mw_run)"
+    return flows.selectExpr(*_WEEK, "ts_run", ends)
+
+
+def _week_problem(zones: list[tuple], lines: list[tuple]) -> tuple[np.ndarray, GridHours]:
+    """The hours of one case's week and their flow problems, with the offers in order of cost, zone and size."""
+    numbers = sorted({zone[0] for zone in zones} | {end for line in lines for end in line[:2]})
+    nodes, stocked = {number: node for node, number in enumerate(numbers)}, {end for line in lines for end in line[-2:]}
+    hours = all_hours(zone[1] for zone in zones)
+    costs = np.concatenate([np.full(len(nodes), -np.inf), *(zone[4] for zone in zones)])
+    origins, offered, first = np.arange(len(costs)), np.zeros((len(hours), len(costs))), len(nodes)
+    balance = np.zeros((len(hours), len(nodes)))
+    for number, clock, demand, must_run, unit_costs, offers in zones:
+        at = slice(None) if len(clock) == len(hours) else hours.searchsorted(clock)
+        units = slice(first, first := first + len(unit_costs))
+        balance[at, nodes[number]] = demand - must_run
+        origins[units], offered[at, units] = nodes[number], offers.reshape(len(unit_costs), len(clock)).T
+    balance = snapped(balance)
+    need = np.maximum(balance, 0.0)
+    offered[:, : len(nodes)] = need - balance
+    real = ~np.isnan(costs)
+    keys = np.empty((3, len(hours), real.sum()))
+    keys[0], keys[1], keys[2] = offered[:, real], origins[real], costs[real]
+    order = np.lexsort(keys)
+    return hours, GridHours(
+        ends=np.array([(nodes[line[0]], nodes[line[1]]) for line in lines]),
+        limits=np.array([line[2:4] for line in lines]),
+        yielding=np.array([number in stocked for number in numbers]),
+        need=need,
+        origins=origins[real][order],
+        offered=keys[0][np.arange(len(hours))[:, None], order],
+    )
+
+
+def _in_portions(weeks: Iterable[tuple[list, np.ndarray, GridHours]]) -> Iterator[list[tuple]]:
+    portion, size = [], 0
+    for lines, hours, problem in weeks:
+        portion.append((lines, hours, problem))
+        size += problem.offered.size + len(hours) * len(lines)
+        if size >= _SOLVED_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def _gathered(numbers: str, where: str = "true") -> str:
@@ -181,16 +225,14 @@ def _week_by_week(
     return weeks.applyInArrow(solve, shape.schema.toNullable())
 
 
-def _solve(
-    hours: pa.Table, packed_lines: np.ndarray, yielding: Collection[int] = ()
-) -> Iterator[tuple[float, float, list[float]]]:
+def _solve(hours: pa.Table, packed_lines: np.ndarray) -> Iterator[tuple[float, float, list[float]]]:
     """For each hour: the MW left unmet, the cost and the line flows when the offers are taken cheapest first."""
     grid = Grid(packed_lines)
     feeders = _records(hours["feeders"], 4) if "feeders" in hours.column_names else None
     for (zones, needed), (costs, origins, offered) in zip(_records(hours["needs"], 2), _records(hours["offers"], 3)):
         if feeders:
             grid = Grid(np.concatenate([packed_lines, np.transpose(next(feeders)).ravel()]))
-        taken, flows = grid.serve(dict(zip(map(int, zones), needed)), zip(map(int, origins), offered), yielding)
+        taken, flows = grid.serve(dict(zip(map(int, zones), needed)), zip(map(int, origins), offered))
         yield sum(needed) - sum(taken), sum([cost * mw for cost, mw in zip(costs, taken) if mw], 0.0), flows
 
 

@@ -4,10 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from gridframe.keys import UNIT_HOUR, ZONE_HOUR
-from gridframe.operators import dispatch, exports, fleet, storage, trade
+from gridframe.keys import LINE_HOUR, ZONE_HOUR
+from gridframe.operators import dispatch, exports, fleet, storage, trade, weekly_dispatch
+from gridframe.operators.bundles import unbundled
 from gridframe.plans.model import WEATHER_KINDS, GridModel
-from gridframe.workspace import materialize, materialize_all
+from gridframe.workspace import materialize
 
 
 class CoupledDispatch:
@@ -20,49 +21,50 @@ class CoupledDispatch:
     The schedule respects all line, storage and availability limits, and balances but for rooftop surplus that has
     nowhere to go. It does not shift energy for profit and holds back no reserves, so its unserved energy is an upper
     bound on the least possible without reserves.
+
+    From the cells to the last pass a series travels as one row per week. Only the results are unfolded into hours.
     """
 
     def __init__(self, model: GridModel):
         self._model = model
-        weather = [*UNIT_HOUR, "zone_no", "unit_no", "kind", "capacity_mw", "reg_max", "cf_hourly_min", "available_mw"]
         self._stores = fleet.storage_ratings(model.fleet)
-        self._stack = dispatch.supply_stack(model.fleet, shed_last=True)
-        self._loads, self._availability = materialize_all(
-            model.hours_of("load").selectExpr(*ZONE_HOUR, "demand_mw"),
-            model.hours_of(*WEATHER_KINDS).selectExpr(*weather),
-        )
+        stack = dispatch.listed_stack(model.fleet, shed_last=True)
+        self._offers = materialize(weekly_dispatch.weekly_offers(model.weeks_of("load", *WEATHER_KINDS), stack))
 
     @cached_property
     def flows(self) -> DataFrame:
         """The non-zero flows."""
-        stores = storage.working(self._stores)
-        return materialize(trade.least_cost_flows(self._offers(self._loads), self._model.usable_lines, stores))
+        return unbundled(self._flow_runs, "ts", "mw").selectExpr(*LINE_HOUR, "from_zone", "to_zone", "mw")
 
     @cached_property
     def storage_moves(self) -> DataFrame:
         """The non-zero charging (positive) and discharging (negative) of each store."""
-        return materialize(storage.storage_schedule(self._margins(self._traded_loads), self._stores))
+        return unbundled(self._storage_runs, "ts", "mw").selectExpr(*ZONE_HOUR, "resource", "mw")
 
     @cached_property
     def values(self) -> DataFrame:
         """The hourly values of all result variables but demand, idle stores and lines included."""
-        model = self._model
-        offers = self._offers(dispatch.with_extra_demand(self._traded_loads, self.storage_moves))
-        idle = exports.idle_values(self._loads, self._stores, model.lines, model.calendar)
-        moved = exports.moved_values(idle, self.flows, self.storage_moves)
-        return exports.dispatch_values(dispatch.merit_order_dispatch(offers)).unionByName(moved)
+        offers = weekly_dispatch.with_extra_demand(self._traded_offers, self._storage_runs)
+        schedule = unbundled(weekly_dispatch.merit_order_dispatch(offers), "ts", "offer_mw", "mw")
+        moved = exports.moved_values(self._offers, self._stores, self._model.lines, self._flow_runs, self._storage_runs)
+        return exports.dispatch_values(schedule).unionByName(moved)
 
     @cached_property
     def unserved_by_pass(self) -> DataFrame:
         """Each weather year's unserved energy with isolated zones, after trade, and after storage as well."""
-        return dispatch.shortfall_by_pass(self._margins(self._loads), trade.net_exports(self.flows), self.storage_moves)
+        runs = (weekly_dispatch.supply_margin(self._offers), trade.net_exports(self._flow_runs))
+        margins, sent = (unbundled(weeks, "ts", "mw") for weeks in runs)
+        return dispatch.shortfall_by_pass(margins.withColumnRenamed("mw", "margin_mw"), sent, self.storage_moves)
 
     @cached_property
-    def _traded_loads(self) -> DataFrame:
-        return dispatch.with_extra_demand(self._loads, trade.net_exports(self.flows))
+    def _flow_runs(self) -> DataFrame:
+        stores = storage.working(self._stores)
+        return materialize(trade.least_cost_flows(self._offers, self._model.usable_lines, stores))
 
-    def _offers(self, loads: DataFrame) -> DataFrame:
-        return dispatch.hourly_offers(dispatch.with_demand(loads, self._availability), self._stack)
+    @cached_property
+    def _traded_offers(self) -> DataFrame:
+        return weekly_dispatch.with_extra_demand(self._offers, trade.net_exports(self._flow_runs))
 
-    def _margins(self, loads: DataFrame) -> DataFrame:
-        return dispatch.supply_margin(dispatch.with_demand(loads, self._availability), self._model.fleet)
+    @cached_property
+    def _storage_runs(self) -> DataFrame:
+        return materialize(storage.storage_schedule(weekly_dispatch.supply_margin(self._traded_offers), self._stores))
