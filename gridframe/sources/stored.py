@@ -170,9 +170,13 @@ def publish_all(
 
 
 def gathered(rows: DataFrame, case_buckets: int, *partition_by: str) -> DataFrame:
-    """Bring the rows of each future folder together in order of case. Spark splits a folder that is large."""
-    folder = ["case_bucket", *partition_by]
-    together = _with_case_bucket(rows, case_buckets).hint("rebalance", *folder)
+    """Bring the rows of each future folder together in order of case. A large folder is split over several tasks.
+
+    Spark would split by compressed size, at which a task gets millions of hourly rows to sort. Rows with a ``ts`` are
+    therefore cut into ranges, whose number grows with the input and which may end in the middle of a large case.
+    """
+    folder, rows = ["case_bucket", *partition_by], _with_case_bucket(rows, case_buckets)
+    together = in_ranges(rows, *folder, "case_id", "ts") if "ts" in rows.columns else rows.hint("rebalance", *folder)
     return together.sortWithinPartitions(*folder, "case_id").drop("case_bucket")
 
 

@@ -16,6 +16,7 @@ from gridframe.plans.model import GridModel
 from gridframe.queries.catalog import QUERIES
 from gridframe.sources.case_files import SHEET_PATHS, RawCases
 from gridframe.sources.result_folders import ResultFolders
+from gridframe.sources.stored import StoredTable, gathered
 from gridframe.sources.tables import read_table
 from gridframe.sources.wide_csv import wide_lines
 from tests.plans import plan_of, steps_above
@@ -175,3 +176,14 @@ def test_tracing_shuffles_no_single_hours(spark, case_dir, shuffles):
 def test_used_and_withheld_capacity_reach_their_hour_in_bundles(spark, case_dir, shuffles):
     moved = shuffles(QUERIES["regulation_headroom"](spark, case_dir))
     assert [columns for columns in moved if {"used_mw_run", "withheld_mw_run"} <= columns]
+
+
+def test_one_year_of_one_case_is_sorted_and_written_in_even_portions(spark, tmp_path, monkeypatch):
+    stamp = "timestampadd(HOUR, id % 1000, TIMESTAMP_NTZ '1998-01-01') AS ts"
+    hours = workspace.materialize(spark.range(6000).selectExpr("1L AS case_id", "1998 AS weather_year", stamp, "id"))
+    monkeypatch.setattr(workspace, "TASK_FILE_BYTES", workspace.scanned_bytes(hours) // 6 + 1)
+    table = StoredTable(spark, str(tmp_path))
+    stored = table.publish(gathered(hours, 2, "weather_year"), ["weather_year"], 2)
+    sizes = Counter(stored.selectExpr("input_file_name()").collect())
+    assert len(sizes) == 6 and max(sizes.values()) < 1500
+    assert rows_of(table.read(case_id=1)) == rows_of(hours)
